@@ -1,0 +1,132 @@
+"""Cutting lineage in loops, so that plans stay small and the loss of an executor costs little."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from ripplekit.operators.frames import observed
+from ripplekit.session import new_folder, shared_folder
+from ripplekit.sources.folders import Folder
+from ripplekit.sources.versions import VersionedTables
+
+# A checkpoint inherits the size estimate of its plan. In a loop that joins its state with itself the
+# estimate squares at every step, until merely multiplying it stalls planning. A written table resets it.
+_CUTS_PER_WRITTEN_TABLE = 7
+
+_scratch: ContextVar[list[DataFrame | Folder]] = ContextVar("scratch")
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Delete the checkpoints and scratch tables made inside the block when it ends.
+
+    A job's report may read such data, so consume it inside the block. Stored tables are never affected.
+    """
+    made: list[DataFrame | Folder] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for data in made:
+            release(data)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder."""
+    shared_folder(rows.sparkSession)
+    rows = rows.checkpoint()
+    _scratch.get([]).append(rows)
+    return rows
+
+
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint and its number of rows, from one pass."""
+    rows, observation = observed(rows, n="count(*)")
+    return checkpoint(rows), observation.get["n"]
+
+
+def release(data: DataFrame | Folder) -> None:
+    """Delete a result of `checkpoint`, or a scratch folder of this run, that nothing will read again."""
+    if isinstance(data, Folder):
+        data.discard()
+    elif (path := data._jdf.queryExecution().logical().rdd().getCheckpointFile()).isDefined():
+        Folder(data.sparkSession, path.get()).discard()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: slower to start, yet Spark knows its size and can skip columns."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    _scratch.get([]).append(Folder(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Progress:
+    """Carries the state of one loop from step to step, keeping only the latest state on disk.
+
+    With a ``folder``, every state is written there as a table, and a later `Progress` on the same folder
+    goes on after the last finished step. Without one, states are checkpoints, which keep their partitioning.
+
+    ``step`` counts finished steps, and ``history`` has the measures of each `advance`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self._resumable = folder is not None
+        self._store = VersionedTables(spark, folder or new_folder(spark, "loop"))
+        self._observations: list[Observation] = []
+        self._own_state: DataFrame | Folder | None = None
+        self.step: int = self._store.latest.notes.get("step", 0)
+        self.history: list[dict] = self._store.latest.notes.get("history", [])
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute a table that saved states depend on, such as vertex numbers, once for all restarts."""
+        if not self._resumable:
+            return checkpoint(rows)
+        if name not in self._store.latest.tables:
+            with self._store.new_version() as version:
+                version.replace(name, rows)
+        return self._store.latest.read(name)
+
+    def saved_state(self, default: DataFrame | None = None) -> DataFrame | None:
+        """The state that an earlier attempt left, or ``default`` if it finished no step."""
+        return self._store.latest.read("state") if self.step else default
+
+    def measure(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
+        """Add totals over ``rows`` to the history entry of the next `advance`.
+
+        No shuffle may lie between ``rows`` and the state: only in the last stage of a job does Spark count
+        a retried task once.
+        """
+        rows, observation = observed(rows, **aggregates)
+        self._observations.append(observation)
+        return rows
+
+    def advance(self, state: DataFrame, steps: int = 1) -> DataFrame:
+        """Compute the state that lies ``steps`` further on and return it without its lineage."""
+        superseded = self._own_state
+        if self._resumable or (len(self.history) + 1) % _CUTS_PER_WRITTEN_TABLE == 0:
+            with self._store.new_version() as version:
+                state = version.replace("state", state)
+                self._record(steps)
+                version.notes.update(step=self.step, history=self.history)
+            self._own_state = Folder(state.sparkSession, version.folders("state")[0])
+            if not self._resumable:
+                _scratch.get([]).append(Folder(state.sparkSession, version.path))
+        else:
+            state = self._own_state = checkpoint(state)
+            self._record(steps)
+        if superseded is not None:
+            release(superseded)
+        return state
+
+    def _record(self, steps: int) -> None:
+        self.step += steps
+        measures = {name: value for seen in self._observations for name, value in seen.get.items()}
+        self.history = [*self.history, measures]
+        self._observations = []

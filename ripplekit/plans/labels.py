@@ -1,0 +1,102 @@
+"""Importing labels into the user table, and keeping track of the label lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ripplekit.operators.iteration import counted_checkpoint, scratch_table
+from ripplekit.operators.risk import steps
+from ripplekit.operators.risk.labels import (
+    IS_CLOSE,
+    compare_snapshots,
+    compare_with_snapshot,
+    current_labels,
+    latest_snapshot,
+    without,
+)
+from ripplekit.sources.snapshots import Snapshots
+from ripplekit.sources.versions import Version
+from ripplekit.sources.workspace import Workspace
+
+_SNAPSHOT_NOTE = "label_snapshot"
+
+
+def label_import_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mark every label in the user table, inserting those it lacks, and save the label list.
+
+    Returns every user afterwards, with the ``action`` taken.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    labels, n_labels = counted_checkpoint(current_labels(workspace.table("post_mortem")))
+    return _import(workspace, labels, labels, {"label_import_full": {"n_labels": n_labels}})
+
+
+def label_import_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mark only the labels that the last saved list lacks, and save the current list for the next run.
+
+    Returns the newly marked users. Nobody is unmarked.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    labels, n_labels = counted_checkpoint(current_labels(workspace.table("post_mortem")))
+    new, n_new = counted_checkpoint(without(labels, saved_labels(workspace)))
+    notes = {"label_import_incremental": {"n_labels": n_labels, "n_new_labels": n_new}}
+    return _import(workspace, new, labels, notes).where("action <> 'unchanged'")
+
+
+def label_status_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Preview an import: which labels are new, kept or withdrawn, and whether the user table marks them."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    reports, users = workspace.tables("post_mortem", "wallet_users")
+    marked = users.where("scoring.abuse_score > 0").selectExpr("user_id", "true AS is_marked")
+    statuses = compare_with_snapshot(reports, saved_labels(workspace))
+    return statuses.join(marked, "user_id", "left").fillna({"is_marked": False})
+
+
+def label_snapshot_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the delivered label lists and the current one, and report how each differs from the one before.
+
+    The current list is stamped one day after the last delivered one, so repeating the job adds nothing.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    delivered, reports = workspace.tables("label_snapshots", "post_mortem")
+    next_day = "coalesce(max(snapshot_ts) + INTERVAL 1 DAY, CAST(current_date() AS TIMESTAMP_NTZ))"
+    current = reports.where(IS_CLOSE).select(delivered.selectExpr(next_day).scalar().alias("snapshot_ts"), "user_id")
+    snapshots = _snapshots(workspace)
+    snapshots.add(delivered)
+    snapshots.add(current)
+    return compare_snapshots(snapshots.read(), snapshots.names()).selectExpr(
+        "snapshot_ts", "substring_index(snapshot, '.', 1) AS snapshot_name", "n_rows", "n_users", "n_added", "n_dropped"
+    )
+
+
+def saved_labels(workspace: Workspace) -> DataFrame:
+    """The labels of the latest import: the snapshot that the stored users go with, or else the last delivered one.
+
+    Without any history there are none.
+    """
+    name = workspace.notes.get(_SNAPSHOT_NOTE)
+    if name is None and workspace.has_table("label_snapshots"):
+        return latest_snapshot(workspace.table("label_snapshots"))
+    return _snapshots(workspace).read().where(F.col("snapshot") == name).select("user_id")
+
+
+def save_labels(workspace: Workspace, version: Version, labels: DataFrame) -> None:
+    """Save a timestamped snapshot that counts as imported exactly when ``version`` takes effect.
+
+    A job that stops in between thus neither loses a label nor imports one twice.
+    """
+    version.notes[_SNAPSHOT_NOTE] = _snapshots(workspace).add_current(labels)
+
+
+def _snapshots(workspace: Workspace) -> Snapshots:
+    return Snapshots(workspace.spark, f"{workspace.output_dir}/snapshots")
+
+
+def _import(workspace: Workspace, to_mark: DataFrame, to_save: DataFrame, notes: dict) -> DataFrame:
+    users = scratch_table(steps.import_labels(workspace.table("wallet_users"), to_mark))
+    with workspace.new_version() as version:
+        version.replace("wallet_users", users.drop("action"))
+        save_labels(workspace, version, to_save)
+        version.notes.update(notes)
+    return users.select("user_id", "action", "is_whitelist", "scoring.*")

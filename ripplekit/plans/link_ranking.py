@@ -1,0 +1,212 @@
+"""PageRank and HITS on a raw link table."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ripplekit.functions.draws import uniform
+from ripplekit.functions.numeric import is_positive, number, zero_below
+from ripplekit.operators.frames import aggregate
+from ripplekit.operators.graph import hits, pagerank
+from ripplekit.operators.graph.model import Graph, sum_parallel, with_probability
+from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
+from ripplekit.operators.graph.validation import audit_outflow, judge_links, with_usable_weight
+from ripplekit.operators.graph.vectors import scale_to_one
+from ripplekit.operators.iteration import Progress, checkpoint
+from ripplekit.operators.ordering import top
+from ripplekit.operators.skew import lookup
+from ripplekit.sources.workspace import Workspace
+
+_TABLES = ("link_vertices", "link_edges")
+
+
+def pagerank_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Rank all vertices with a fixed number of PageRank iterations, letting rank leak at dead ends.
+
+    Writes ``pagerank`` and ``rejected_links``. A stopped run goes on after its last saved iteration.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    progress = Progress(spark, workspace.progress_folder("pagerank", _TABLES, damping, iterations))
+    ranks = pagerank.iterate(_graph(workspace, progress), iterations, damping, progress=progress)
+    return _publish(workspace, "pagerank", _with_share(ranks.selectExpr("id AS vertex_id", "rank")))
+
+
+def hits_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = 50) -> DataFrame:
+    """The routine HITS run: `hits_scores` with half as many iterations."""
+    return hits_scores(spark, data_dir, output_dir, iterations=iterations)
+
+
+def hits_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = hits.ITERATIONS
+) -> DataFrame:
+    """Give every vertex its HITS authority and hub score.
+
+    Writes ``hits`` and ``rejected_links``. A stopped run goes on after its last saved iteration.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    progress = Progress(spark, workspace.progress_folder("hits", _TABLES, iterations))
+    scores = hits.hits(_graph(workspace, progress), iterations, progress=progress)
+    return _publish(workspace, "hits", scores.selectExpr("id AS vertex_id", "authority", "hub"))
+
+
+def link_transition_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``link_transitions``: one row per linked pair, with probabilities that sum to 1 for each source."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    rows = _usable_rows(workspace).selectExpr("src", "dst", "1L AS n_rows", "weight")
+    links = sum_parallel(rows)
+    for end in ("src", "dst"):
+        links = lookup(links, _vertices(workspace).selectExpr(f"id AS {end}"), end, "left_semi", like=rows)
+    return workspace.store("link_transitions", with_probability(checkpoint(links.select(*rows.columns))))
+
+
+def link_stochastic_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check that each vertex's outbound weights sum to 1, and show where rank would leak."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    return audit_outflow(_vertices(workspace), workspace.table("link_edges")).withColumnRenamed("id", "vertex_id")
+
+
+def pagerank_step_from_prior(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, damping: float = DAMPING
+) -> DataFrame:
+    """Scale the vertices' prior weights to sum 1, or start evenly without any, and push them one step."""
+    graph = _graph(Workspace(spark, data_dir, output_dir))
+    prior = f"if({is_positive('prior_weight')}, prior_weight, 0D)"
+    total = graph.vertices.selectExpr(f"sum({prior})").first()[0]
+    start = f"{prior} / {number(total)}" if total else pagerank.even_share(graph)
+    pushed = pagerank.push_once(graph, start, damping)
+    return pushed.selectExpr("id AS vertex_id", f"{start} AS start_rank", "inflow", "rank")
+
+
+def pagerank_random_start(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = 42,
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Run PageRank from a seeded random start, to confirm that the ranking does not depend on the start."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    drawn = _vertices(workspace).selectExpr("id", f"{uniform('id', seed, 'start rank')} AS start_rank")
+    graph = Graph.of(scale_to_one(drawn, "start_rank"), _usable_rows(workspace).select("src", "dst", "weight"))
+    ranks = pagerank.iterate(graph, iterations, damping, start="start_rank")
+    return _with_share(ranks.selectExpr("id AS vertex_id", "start_rank", "rank"))
+
+
+def pagerank_convergence_trace(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """How fast PageRank settles and how much rank leaks at each iteration. A change below 1e-9 is given as 0."""
+    trace = pagerank.trace(_graph(Workspace(spark, data_dir, output_dir)), iterations, damping)
+    return trace.withColumn("share_change", F.expr(zero_below("share_change", 1e-9)))
+
+
+def pagerank_converged(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    damping: float = DAMPING,
+    tolerance: float = pagerank.TOLERANCE,
+    max_iterations: int = pagerank.MAX_ITERATIONS,
+) -> DataFrame:
+    """Write ``stationary_ranks``: PageRank to convergence, with the rank of dead ends spread evenly."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    solution = pagerank.solve(_graph(workspace), damping, tolerance=tolerance, max_iterations=max_iterations)
+    return _store_solution(workspace, solution)
+
+
+def pagerank_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: str = "2025-07-01",
+    damping: float = DAMPING,
+    tolerance: float = pagerank.TOLERANCE,
+) -> DataFrame:
+    """Update ``stationary_ranks`` for the links added ``since`` a time, starting from the stored ranks.
+
+    If none are stored, the earlier links are ranked and stored first. The stored ranks are replaced only once
+    the refresh has finished. Returns both ranks, and each vertex's number of new inbound rows.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    is_new = f"coalesce(added_at >= TIMESTAMP_NTZ'{datetime.fromisoformat(since)}', false)"
+    rows = _usable_rows(workspace).selectExpr(
+        "src", "dst", "weight", f"if({is_new}, 0D, weight) AS earlier_weight", f"bigint({is_new}) AS n_new"
+    )
+    current = Graph.of(_vertices(workspace).select("id"), rows)
+    if not workspace.is_stored("stationary_ranks"):
+        links = current.links.where("earlier_weight > 0").selectExpr("src", "dst", "earlier_weight AS weight")
+        earlier = Graph(current.vertices, links, current.n_vertices)
+        _store_solution(workspace, pagerank.solve(earlier, damping, tolerance=tolerance))
+
+    stored = workspace.table("stationary_ranks").toDF("id", "rank_before")
+    started = Graph(current.vertices.join(stored, "id", "left"), current.links, current.n_vertices)
+    start = f"coalesce(rank_before, {pagerank.even_share(current)})"
+    refreshed = pagerank.solve(started, damping, tolerance=tolerance, start=start)
+    _store_solution(workspace, refreshed)
+    arrivals = aggregate(current.links.withColumnRenamed("dst", "node"), "node", n_new="sum(n_new)")
+    return refreshed.ranks.join(arrivals, "node", "left").selectExpr(
+        "id AS vertex_id", "rank_before", "rank AS rank_after", "coalesce(n_new, 0) AS n_new_links"
+    )
+
+
+def approx_pagerank_top(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 50,
+    damping: float = DAMPING,
+    relative_error: float = 0.05,
+) -> DataFrame:
+    """The ``k`` highest-ranked vertices, iterating only until their ranks are provably within the error."""
+    graph = _graph(Workspace(spark, data_dir, output_dir))
+    ranks = pagerank.solve(graph, damping, tolerance=relative_error, leaders=k).ranks
+    return top(ranks, k, [F.desc("rank"), F.col("id")]).selectExpr("id AS vertex_id", "place", "rank AS est_rank")
+
+
+def _vertices(workspace: Workspace) -> DataFrame:
+    return workspace.table("link_vertices").withColumnRenamed("vertex_id", "id")
+
+
+def _usable_rows(workspace: Workspace) -> DataFrame:
+    return with_usable_weight(workspace.table("link_edges"))
+
+
+def _graph(workspace: Workspace, progress: Progress | None = None) -> Graph:
+    return Graph.of(_vertices(workspace), _usable_rows(workspace).select("src", "dst", "weight"), progress)
+
+
+def _with_share(ranks: DataFrame) -> DataFrame:
+    return scale_to_one(checkpoint(ranks).selectExpr("*", "rank AS rank_share"), "rank_share")
+
+
+def _publish(workspace: Workspace, name: str, scores: DataFrame) -> DataFrame:
+    judged = judge_links(_vertices(workspace), workspace.table("link_edges"))
+    with workspace.new_version() as version:
+        version.replace("rejected_links", judged.where("reason IS NOT NULL"))
+        return version.replace(name, scores)
+
+
+def _store_solution(workspace: Workspace, solution: pagerank.Solution) -> DataFrame:
+    with workspace.new_version() as version:
+        version.notes["stationary_ranks"] = {"iterations": solution.iterations, "converged": solution.converged}
+        return version.replace("stationary_ranks", solution.ranks.selectExpr("id AS vertex_id", "rank"))

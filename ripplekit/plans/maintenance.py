@@ -1,0 +1,62 @@
+"""Upkeep of the edge tables and of document collections."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from ripplekit.operators.frames import stack
+from ripplekit.operators.risk import feed
+from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS
+from ripplekit.operators.risk.labels import IS_CLOSE
+from ripplekit.sources.collections import Collection
+from ripplekit.sources.workspace import Workspace
+
+
+def merge_feed_into_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring both edge tables up to date from the ledger feed, counting no transaction twice.
+
+    Feed rows that cannot be used go to ``rejected_feed``. Returns what happened to each pair in the feed.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    deliveries = workspace.table("wallet_feed")
+    merged = {kind.table: feed.merge(deliveries, workspace.table(kind.table), kind) for kind in (TRANSFERS, PAYMENTS)}
+    with workspace.new_version() as version:
+        version.replace("rejected_feed", feed.rejected(deliveries))
+        for table, rewrite in merged.items():
+            version.replace(table, rewrite.edges)
+    return stack(*(rewrite.report for rewrite in merged.values()))
+
+
+def compact_transfer_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold parallel transfer edges and repeated entries, which inflate the risk sent. Returns a row per pair."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    compacted = feed.compact(workspace.table("transfers"), TRANSFERS)
+    workspace.store("transfers", compacted.edges)
+    return compacted.report
+
+
+def collection_save_and_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, format: str = "json"
+) -> DataFrame:
+    """Prove that a collection format keeps the investigation reports intact under every save mode.
+
+    The trial has a new folder of its own, so ``overwrite`` replaces only what it wrote itself. Returns the
+    collection as loaded at the end, which must equal the reports.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    reports = workspace.table("post_mortem")
+    collection = Collection(f"{workspace.output_dir}/collections/reports-{uuid.uuid4().hex[:8]}", format)
+    collection.save(reports)
+    collection.save(reports.where(IS_CLOSE), "overwrite")
+    collection.save(reports.where(f"({IS_CLOSE}) IS NOT TRUE"), "append")
+    collection.save(reports, "ignore")
+    try:
+        collection.save(reports, "error")
+    except AnalysisException as refusal:
+        if refusal.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        return collection.load(spark, reports.schema)
+    raise RuntimeError(f"format {format!r} wrote to an existing collection in mode 'error'")

@@ -1,0 +1,50 @@
+"""Jobs on very many separate graphs that arrive as dense matrices. All write ``rejected_matrices``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ripplekit.operators.graph.matrices import Matrices
+from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
+from ripplekit.sources.workspace import Workspace
+
+
+def matrix_to_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, orientation: str = "column_to_row"
+) -> DataFrame:
+    """Write the well-formed matrices as ``matrix_edges`` and ``matrix_vertices``.
+
+    A cell links its column to its row, or the other way with ``orientation="row_to_column"``.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    matrices = Matrices.checked(workspace.table("matrix_rows"))
+    edges = matrices.edges(orientation)
+    with workspace.new_version() as version:
+        version.replace("rejected_matrices", matrices.rejected())
+        version.replace("matrix_vertices", matrices.vertices())
+        return version.replace("matrix_edges", edges)
+
+
+def matrix_pagerank_batch(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """PageRank on each well-formed matrix whose columns all sum to 1."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    matrices = Matrices.checked(workspace.table("matrix_rows"), require_stochastic=True)
+    workspace.store("rejected_matrices", matrices.rejected())
+    return matrices.pagerank(iterations, damping)
+
+
+def matrix_hits_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = 50
+) -> DataFrame:
+    """HITS on each well-formed matrix."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    matrices = Matrices.checked(workspace.table("matrix_rows"))
+    workspace.store("rejected_matrices", matrices.rejected())
+    return matrices.hits(iterations)

@@ -1,0 +1,201 @@
+"""Training, checking and applying two-layer sigmoid networks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import asdict
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from ripplekit.operators.frames import observed, small_frame
+from ripplekit.operators.iteration import scratch_table
+from ripplekit.operators.learning import descent
+from ripplekit.operators.learning.backprop import training_set
+from ripplekit.operators.learning.classifier import CountClassifier, fit_network
+from ripplekit.operators.learning.examples import ZERO_OR_ONE, unusable, usable
+from ripplekit.operators.learning.network import HIDDEN_UNITS, Network
+from ripplekit.operators.risk.edges import user_profile
+from ripplekit.operators.risk.labels import current_labels, with_is_label
+from ripplekit.sources.versions import VersionedTables
+from ripplekit.sources.workspace import Workspace
+
+WIDTH = 5
+STEPS = 1500
+
+# The weights that scoring and single steps start from unless they are given others.
+W1 = tuple(tuple(0.1 * (i + 1) + 0.05 * j for j in range(HIDDEN_UNITS)) for i in range(WIDTH))
+W2 = (0.2, -0.1, 0.3, -0.4)
+
+ACTIVITY_COUNTS = ("in_transactions", "out_transactions", "n_payments", "n_devices")
+
+
+def network_training_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = 42,
+    hidden_units: int = HIDDEN_UNITS,
+    steps: int = STEPS,
+    width: int = WIDTH,
+    save_every: int = 500,
+    stalled_above: float = 0.05,
+    max_starts: int = 3,
+) -> DataFrame:
+    """Train by full-batch back-propagation from random weights, and give the output for every usable example.
+
+    A start that ends with a mean squared error above ``stalled_above`` is drawn again, and the best is kept.
+    Unusable rows go to ``rejected_network_examples``. The weights are saved along the way, so that a stopped
+    run goes on after its last saved step, and at the end for `load_network`.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    rows = workspace.table("network_examples")
+    run_id = workspace.fingerprint(["network_examples"], seed, hidden_units, steps, width, save_every)
+    run = workspace.notes.get("network_training", {})
+    if run.get("id") != run_id:
+        workspace.store("rejected_network_examples", unusable(rows, width, ZERO_OR_ONE))
+        run = {"id": run_id, "starts": []}
+
+    examples = usable(rows, width, ZERO_OR_ONE)
+    starts = list(run["starts"])
+    with training_set(examples, width) as cached:
+        for index in range(max_starts):
+            if index == len(starts):
+                drawn = Network.random(width, hidden_units, np.random.default_rng([seed, index]))
+                starts.append({"step": 0, "network": asdict(drawn), "mean_loss": None})
+            while (more := min(save_every, steps - starts[index]["step"])) > 0:
+                network = descent.descend(cached, Network(**starts[index]["network"]), more)
+                loss = descent.mean_loss(cached, network)
+                starts[index] = {"step": starts[index]["step"] + more, "network": asdict(network), "mean_loss": loss}
+                workspace.record("network_training", {"id": run_id, "starts": starts})
+            if (starts[index]["mean_loss"] or 0) <= stalled_above:
+                break
+    workspace.record("network", min(starts, key=lambda start: start["mean_loss"] or 0)["network"])
+    return load_network(spark, workspace.output_dir).score(examples).select("example_id", "y", "output")
+
+
+def load_network(spark: SparkSession, output_dir: str) -> Network:
+    """The network that `network_training_run` last finished in a folder."""
+    return Network(**VersionedTables(spark, output_dir).latest.notes["network"])
+
+
+def network_forward(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    w1: Sequence[Sequence[float]] = W1,
+    w2: Sequence[float] = W2,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Write ``network_outputs``: every example's hidden units and output, null where its features are unusable.
+
+    The network is the given weights, of any size, or the one that training saved in ``model_dir``.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    network = load_network(spark, model_dir) if model_dir else Network(w1, w2)
+    units = [f"hidden[{j}] AS h{j}" for j in range(network.n_hidden)]
+    scored = network.score(workspace.table("network_examples"))
+    return workspace.store("network_outputs", scored.selectExpr("example_id", *units, "output"))
+
+
+def network_backprop_step(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    w1: Sequence[Sequence[float]] = W1,
+    w2: Sequence[float] = W2,
+) -> DataFrame:
+    """One back-propagation step from given weights, with the gradient summed over all examples, weight by weight."""
+    network = Network(w1, w2)
+    rows = Workspace(spark, data_dir, output_dir).table("network_examples")
+    with training_set(usable(rows, network.n_inputs, ZERO_OR_ONE), network.n_inputs) as cached:
+        _, [gradient] = cached.evaluate(network.vector)
+    return _per_weight(
+        spark, network, weight_before=network.vector, delta=0 - gradient, weight_after=network.vector - gradient
+    )
+
+
+def network_wide_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    label: int = 0,
+    steps: int = 25,
+    width: int = 64,
+) -> DataFrame:
+    """Learn to tell the embeddings of one ``label`` from the rest, from fixed weights, so that results repeat."""
+    embeddings = Workspace(spark, data_dir, output_dir).table("embeddings")
+    rows = embeddings.selectExpr("CAST(embedding AS ARRAY<DOUBLE>) AS features", f"double(label = {int(label)}) AS y")
+    start = Network(
+        [[(1 + (7 * i + 3 * j) % 11) / 12 for j in range(HIDDEN_UNITS)] for i in range(width)],
+        [(j + 1) / 5 for j in range(HIDDEN_UNITS)],
+    )
+    with training_set(usable(rows, width, ZERO_OR_ONE), width) as cached:
+        trained = descent.descend(cached, start, steps)
+    return _per_weight(spark, trained, weight=trained.vector, moved=trained.vector - start.vector)
+
+
+def network_holdout_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = 42,
+    hidden_units: int = HIDDEN_UNITS,
+    width: int = WIDTH,
+) -> DataFrame:
+    """Train on four fifths of the examples and classify the fifth whose ids are divisible by 5.
+
+    Writes ``holdout_predictions``, and records their accuracy and mean squared error.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    examples, held_out = usable(workspace.table("network_examples"), width, ZERO_OR_ONE), "(example_id % 5 = 0)"
+    network = fit_network(examples.where(f"NOT {held_out}"), width, hidden_units, seed)
+    scored = network.score(examples.where(held_out))
+    predictions, quality = observed(
+        scored.selectExpr("example_id", "y", "output", "int(output >= 0.5) AS predicted"),
+        n_examples="count(*)",
+        accuracy="avg(double(predicted = y))",
+        mean_squared_error="avg(pow(y - output, 2))",
+    )
+    with workspace.new_version() as version:
+        predictions = version.replace("holdout_predictions", predictions)
+        version.notes["network_holdout_evaluation"] = {**quality.get, "network": asdict(network)}
+    return predictions
+
+
+def abuse_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = 42,
+    hidden_units: int = HIDDEN_UNITS,
+) -> DataFrame:
+    """Learn from activity counts alone which users look like labels, and score users held out from training.
+
+    Those are the users whose id ends in 0 or 5. Weights and scaling are saved for `load_abuse_classifier`.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    profiles = user_profile(*workspace.tables("wallet_users", "transfers", "device_payments"))
+    users = scratch_table(with_is_label(profiles, current_labels(workspace.table("post_mortem"))))
+    held_out = "(right(user_id, 1) IN ('0', '5'))"
+    classifier = CountClassifier.fit(users.where(f"NOT {held_out}"), ACTIVITY_COUNTS, "is_label", hidden_units, seed)
+    workspace.record("abuse_classifier", asdict(classifier))
+    return classifier.score(users.where(held_out)).select("user_id", "is_label", "score")
+
+
+def load_abuse_classifier(spark: SparkSession, output_dir: str) -> CountClassifier:
+    """The classifier that `abuse_classifier` last saved in a folder; it scores the result of ``user_degrees``."""
+    saved = VersionedTables(spark, output_dir).latest.notes["abuse_classifier"]
+    return CountClassifier(saved["scaling"], Network(**saved["network"]))
+
+
+def _per_weight(spark: SparkSession, network: Network, **vectors: np.ndarray) -> DataFrame:
+    rows = ((*address, *values) for address, *values in zip(network.addresses(), *vectors.values()))
+    schema = ", ".join(["layer INT, from_unit INT, to_unit INT", *(f"{name} DOUBLE" for name in vectors)])
+    return small_frame(spark, rows, schema)

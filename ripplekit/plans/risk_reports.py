@@ -1,0 +1,173 @@
+"""Reports on what a full risk run does or would do. None of them changes the stored scores."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ripplekit.functions.numeric import number
+from ripplekit.operators.frames import aggregate, small_frame, stack
+from ripplekit.operators.iteration import checkpoint
+from ripplekit.operators.ordering import top
+from ripplekit.operators.risk import steps
+from ripplekit.operators.risk.attribution import attribute, direct_contributions
+from ripplekit.operators.risk.labels import current_labels, with_is_label, without
+from ripplekit.operators.risk.propagation import compare_rules, propagate
+from ripplekit.operators.risk.rules import Rules
+from ripplekit.plans.labels import saved_labels
+from ripplekit.plans.risk_runs import starting_state, wallet_routes
+from ripplekit.sources.workspace import Workspace
+
+_ROUND_COUNTS = {
+    "users_sharing": "BIGINT",
+    "devices_sharing": "BIGINT",
+    "transfer_recipients": "BIGINT",
+    "payment_recipients": "BIGINT",
+    "device_recipients": "BIGINT",
+    "score_added": "DOUBLE",
+    "is_quiet": "BOOLEAN",
+}
+
+
+def risk_review_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, length: int = 100
+) -> DataFrame:
+    """The riskiest users who are neither labels nor whitelisted, with the graph that most of their risk came by."""
+    labels, run = _full_run(Workspace(spark, data_dir, output_dir))
+    candidates = without(propagate(*run).users().where("risk > 0 AND NOT whitelisted"), labels)
+    return top(candidates, length, [F.round("risk", 9).desc(), F.col("user_id")]).selectExpr(
+        "place",
+        "user_id",
+        "risk",
+        "transfer_score",
+        "device_score",
+        "if(device_score - transfer_score > 1e-9, 'device', 'transfer') AS main_channel",
+    )
+
+
+def risk_round_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many users and devices share and receive risk in each propagation round."""
+    _, run = _full_run(Workspace(spark, data_dir, output_dir))
+    rows = [(n, *(counts[name] for name in _ROUND_COUNTS)) for n, counts in enumerate(propagate(*run).rounds, 1)]
+    return small_frame(spark, rows, ", ".join(["round_no INT", *map(" ".join, _ROUND_COUNTS.items())]))
+
+
+def risk_threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    thresholds: Sequence[float] = (0.05, 0.1, 0.2),
+) -> DataFrame:
+    """How far risk travels, and in how many rounds, under each pending threshold."""
+    _, run = _full_run(Workspace(spark, data_dir, output_dir))
+    outcomes = compare_rules(*run, [Rules(pending_threshold=threshold) for threshold in thresholds])
+    summaries = (
+        outcome.state.selectExpr(
+            f"{number(threshold)} AS threshold",
+            f"{len(outcome.rounds)} AS n_rounds",
+            "count_if(kind = 'user' AND transfer_score + device_score > 0) AS users_scored",
+            "count_if(kind = 'device' AND device_score > 0) AS devices_scored",
+            "coalesce(sum(transfer_score + device_score) FILTER (WHERE kind = 'user'), 0D) AS user_total",
+            "coalesce(sum(device_score) FILTER (WHERE kind = 'device'), 0D) AS device_total",
+        )
+        for threshold, outcome in zip(thresholds, outcomes)
+    )
+    return stack(*summaries)
+
+
+def whitelist_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every user's risk with the whitelist and without it, to show what it hides or causes."""
+    _, run = _full_run(Workspace(spark, data_dir, output_dir))
+    honoured, ignored = compare_rules(*run, [Rules(), Rules(honour_whitelist=False)])
+    with_it = honoured.users().selectExpr("user_id", "whitelisted AS is_whitelisted", "risk AS risk_with")
+    return with_it.join(ignored.users().selectExpr("user_id", "risk AS risk_without"), "user_id")
+
+
+def risk_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoffs: Sequence[float] = (0, 0.01, 0.1, 0.25, 0.5, 1),
+) -> DataFrame:
+    """How well risk spread from the last saved label list, on blank scores, finds the labels reported since."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    known = checkpoint(saved_labels(workspace))
+    users = steps.import_labels(steps.reset_users(workspace.table("wallet_users"), everyone=True), known)
+    devices = steps.reset_devices(workspace.table("devices"), everyone=True)
+    scored = propagate(users, devices, wallet_routes(workspace)).users()
+
+    candidates = without(scored.where("NOT whitelisted"), known)
+    candidates = with_is_label(candidates, current_labels(workspace.table("post_mortem")))
+    per_cutoff = ", ".join(
+        f"struct({cutoff} AS cutoff, count_if(risk - {cutoff} > 1e-9) AS n_flagged,"
+        f" count_if(is_label AND risk - {cutoff} > 1e-9) AS n_hits, count_if(is_label) AS n_positives)"
+        for cutoff in map(number, cutoffs)
+    )
+    counts = aggregate(candidates, counts=f"array({per_cutoff})").selectExpr("inline(counts)")
+    return counts.selectExpr("*", "try_divide(n_hits, n_flagged) AS hit_rate", "try_divide(n_hits, n_positives) AS recall")
+
+
+def risk_direct_contributors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, per_user: int = 3
+) -> DataFrame:
+    """For each user, the labels who hand them most transfer risk directly."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    users, transfers, reports = workspace.tables("wallet_users", "transfers", "post_mortem")
+    pairs = checkpoint(direct_contributions(users, transfers, current_labels(reports)))
+    leading = top(pairs, per_user, [F.round("contribution", 12).desc(), F.col("label_id")], within=["user_id"])
+    return leading.join(aggregate(pairs, "user_id", total_contribution="sum(contribution)"), "user_id").select(
+        "user_id", "place", "label_id", "n_transactions", "contribution", "total_contribution"
+    )
+
+
+def risk_origin_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_amount: float = 0.05,
+    tolerance: float = 0.01,
+) -> DataFrame:
+    """The labels that each user's risk mainly came from, over any number of steps on both graphs."""
+    labels, run = _full_run(Workspace(spark, data_dir, output_dir))
+    return attribute(*run, labels, min_amount=min_amount, tolerance=tolerance)
+
+
+def risk_state_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Users whose stored state would distort a run: stale scores, leftover flags, and missed or odd labels."""
+    users, reports = Workspace(spark, data_dir, output_dir).tables("wallet_users", "post_mortem")
+    return steps.audit_users(users, current_labels(reports))
+
+
+def approx_score_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    levels: Sequence[float] = (0.5, 0.9, 0.95, 0.99, 0.999),
+    accuracy: int = 20_000,
+) -> DataFrame:
+    """Quantiles of each channel's positive stored scores, to set alert cutoffs. Ranks are within 1/accuracy."""
+    users, devices = Workspace(spark, data_dir, output_dir).tables("wallet_users", "devices")
+    scores = stack(
+        users.selectExpr(
+            "stack(2, 'user_transfer', scoring.transfer_score, 'user_device', scoring.device_score) AS (channel, score)"
+        ),
+        devices.selectExpr("'device' AS channel", "scoring.abuse_score AS score"),
+    )
+    wanted = f"array({', '.join(map(number, levels))})"
+    estimates = f"percentile_approx(score, {wanted}, {int(accuracy)})"
+    quantiles = aggregate(scores.where("score > 0"), "channel", n_scores="count(*)", estimates=estimates)
+    return quantiles.selectExpr("*", "posexplode(estimates) AS (position, est_score)").selectExpr(
+        "channel", f"{wanted}[position] AS level", "n_scores", "est_score"
+    )
+
+
+def _full_run(workspace: Workspace) -> tuple[DataFrame, tuple[DataFrame, DataFrame, DataFrame]]:
+    """The labels, and the users, devices and routes that a full run starts from."""
+    labels = current_labels(workspace.table("post_mortem"))
+    return labels, (*starting_state(workspace, labels), wallet_routes(workspace))

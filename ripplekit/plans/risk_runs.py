@@ -1,0 +1,206 @@
+"""Risk runs that change the stored scores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ripplekit.operators.frames import stack
+from ripplekit.operators.iteration import Progress, checkpoint, counted_checkpoint, scratch_table
+from ripplekit.operators.risk import edges, steps
+from ripplekit.operators.risk.labels import current_labels, with_is_label, without
+from ripplekit.operators.risk.propagation import SENT_MONEY_TO_RISK, Outcome, propagate
+from ripplekit.operators.risk.retraction import retract
+from ripplekit.operators.risk.rules import MAX_ROUNDS, PENDING_THRESHOLD, SHARE_THRESHOLD, Rules
+from ripplekit.plans.labels import save_labels, saved_labels
+from ripplekit.sources.collections import Collection
+from ripplekit.sources.folders import Folder
+from ripplekit.sources.versions import Version
+from ripplekit.sources.workspace import Workspace
+
+_STATE_TABLES = ("wallet_users", "devices")
+_INPUT_TABLES = ("transfers", "device_payments", "post_mortem")
+_RUN_NOTE = "risk_run"
+
+
+def risk_full_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    reset: bool = True,
+    pending_threshold: float = PENDING_THRESHOLD,
+    share_threshold: float = SHARE_THRESHOLD,
+    max_rounds: int = MAX_ROUNDS,
+) -> DataFrame:
+    """Rescore the wallet: reset earlier abusers, import all labels, and spread their risk until it dies out.
+
+    Without ``reset``, only new labels are imported, on top of the stored scores. One version holds the new
+    users and devices, the label snapshot, the edges with unknown ends, and the counts of every round. A
+    stopped run goes on after its last finished round. Returns the scores of all users and devices.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    _rescore(workspace, reset, Rules(pending_threshold, share_threshold), max_rounds)
+    return stored_scores(workspace)
+
+
+def risk_incremental_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pending_threshold: float = PENDING_THRESHOLD,
+    share_threshold: float = SHARE_THRESHOLD,
+    max_rounds: int = MAX_ROUNDS,
+) -> DataFrame:
+    """The daily update: spread the risk of labels that are new since the last snapshot on top of stored scores."""
+    options = {"pending_threshold": pending_threshold, "share_threshold": share_threshold, "max_rounds": max_rounds}
+    return risk_full_run(spark, data_dir, output_dir, reset=False, **options)
+
+
+def risk_score_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pending_threshold: float = PENDING_THRESHOLD,
+    share_threshold: float = SHARE_THRESHOLD,
+    max_rounds: int = MAX_ROUNDS,
+) -> DataFrame:
+    """Do the daily update unless it is done, and publish the scores of the users it touched as documents.
+
+    Touched users are the new labels and those who were sent anything over transfers. Each run has one folder
+    under ``published_scores``, written once. Returns the documents as loaded from there.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    _rescore(workspace, False, Rules(pending_threshold, share_threshold), max_rounds)
+    touched, users = workspace.tables("touched_users", "wallet_users")
+    documents = touched.join(users, "user_id").selectExpr(
+        "user_id", "concat('wallet_users/', user_id) AS handle", "is_new_label", *_user_scores()
+    )
+    location = Folder(spark, f"{workspace.output_dir}/published_scores").create_once(
+        f"v{workspace.notes[_RUN_NOTE]['version']:08d}", lambda draft: Collection(draft).save(documents)
+    )
+    return Collection(location).load(spark, documents.schema)
+
+
+def risk_single_round(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pending_threshold: float = PENDING_THRESHOLD,
+    share_threshold: float = SHARE_THRESHOLD,
+) -> DataFrame:
+    """Advance the stored state by one whole propagation round. Returns every channel afterwards."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    users, devices = workspace.tables(*_STATE_TABLES)
+    outcome = propagate(users, devices, wallet_routes(workspace), Rules(pending_threshold, share_threshold), 1)
+    with workspace.new_version() as version:
+        _write_state(version, outcome, users, devices)
+        version.notes["risk_single_round"] = outcome.rounds[0]
+    channels = outcome.state.selectExpr(
+        """stack(2,
+            if(kind = 'user', 'user_transfer', NULL), id, transfer_score, transfer_share, transfer_pending,
+            if(kind = 'user', 'user_device', 'device'), id, device_score, device_share, device_pending
+        ) AS (channel, id, score, share, pending)"""
+    )
+    return channels.where("channel IS NOT NULL")
+
+
+def risk_label_retraction(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pending_threshold: float = PENDING_THRESHOLD,
+    share_threshold: float = SHARE_THRESHOLD,
+    max_rounds: int = MAX_ROUNDS,
+) -> DataFrame:
+    """Unmark labels withdrawn since the last snapshot, and take an estimate of their risk out of stored scores.
+
+    Run it before the day's import, which replaces that snapshot. The withdrawn labels leave the saved list,
+    so a later report imports them again. Returns the users and devices that changed.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    users, devices = workspace.tables(*_STATE_TABLES)
+    saved = checkpoint(saved_labels(workspace))
+    withdrawn, n_withdrawn = counted_checkpoint(without(saved, current_labels(workspace.table("post_mortem"))))
+    rules = Rules(pending_threshold, share_threshold)
+    changed = retract(users, devices, wallet_routes(workspace), withdrawn, rules, max_rounds)
+    with workspace.new_version() as version:
+        version.upsert("wallet_users", changed.users.select(*users.columns), ["user_id"], first=users)
+        version.upsert("devices", changed.devices.select(*devices.columns), ["device_id"], first=devices)
+        save_labels(workspace, version, without(saved, withdrawn))
+        version.notes["risk_label_retraction"] = {"n_withdrawn": n_withdrawn}
+    effect = ["is_withdrawn", "risk_before", "risk_before - risk_after AS risk_removed", "risk_after"]
+    return stack(
+        changed.users.selectExpr("'user' AS kind", "user_id AS id", *effect),
+        changed.devices.selectExpr("'device' AS kind", "device_id AS id", *effect),
+    )
+
+
+def stored_scores(workspace: Workspace) -> DataFrame:
+    """One row per user and device with its scores, 0 where it has none."""
+    users, devices = workspace.tables(*_STATE_TABLES)
+    scores = stack(
+        users.selectExpr("'user' AS kind", "user_id AS id", *_user_scores()),
+        devices.selectExpr("'device' AS kind", "device_id AS id", "scoring.abuse_score"),
+    )
+    return scores.fillna(0.0)
+
+
+def wallet_routes(workspace: Workspace) -> DataFrame:
+    """The routes of the workspace's two edge tables."""
+    return edges.routes(*(kind.counted(workspace.table(kind.table)) for kind in (edges.TRANSFERS, edges.PAYMENTS)))
+
+
+def starting_state(workspace: Workspace, labels: DataFrame, reset: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The users and devices that a run starts from: reset if asked, and with ``labels`` imported."""
+    users, devices = workspace.tables(*_STATE_TABLES)
+    if reset:
+        users, devices = steps.reset_users(users).drop("was_reset"), steps.reset_devices(devices).drop("was_reset")
+    return steps.import_labels(users, labels).drop("action"), devices
+
+
+def _rescore(workspace: Workspace, reset: bool, rules: Rules, max_rounds: int) -> None:
+    """Do a run, unless the stored state is what the same run on the same input has left."""
+    options = (reset, rules, max_rounds)
+    identity = {
+        "input": workspace.fingerprint(_INPUT_TABLES, *options),
+        "state": workspace.versions.latest.parts(*_STATE_TABLES),
+    }
+    if workspace.notes.get(_RUN_NOTE, {}).get("identity") == identity:
+        return
+
+    labels, n_labels = counted_checkpoint(current_labels(workspace.table("post_mortem")))
+    imported, n_imported = (labels, n_labels) if reset else counted_checkpoint(without(labels, saved_labels(workspace)))
+    users, devices = starting_state(workspace, imported, reset)
+    users = scratch_table(users)
+    progress = Progress(workspace.spark, workspace.progress_folder("risk", _STATE_TABLES + _INPUT_TABLES, *options))
+    tracked = {"touched": SENT_MONEY_TO_RISK}
+    outcome = propagate(users, devices, wallet_routes(workspace), rules, max_rounds, tracked=tracked, progress=progress)
+
+    touched = with_is_label(outcome.users().where("touched").select("user_id"), imported, "full")
+    with workspace.new_version() as version:
+        _write_state(version, outcome, users, devices)
+        version.replace("touched_users", touched.withColumnRenamed("is_label", "is_new_label"))
+        if reset:
+            edge_tables = workspace.tables("transfers", "device_payments")
+            version.replace("unknown_edge_ends", edges.unknown_ends(users, devices, *edge_tables))
+        save_labels(workspace, version, labels)
+        version.notes[_RUN_NOTE] = {
+            "identity": {**identity, "state": version.parts(*_STATE_TABLES)},
+            "version": version.number,
+            "n_labels": n_labels,
+            "n_imported": n_imported,
+            "rounds": outcome.rounds,
+        }
+
+
+def _write_state(version: Version, outcome: Outcome, users: DataFrame, devices: DataFrame) -> None:
+    version.replace("wallet_users", outcome.changed_users(users, "left"))
+    version.replace("devices", outcome.changed_devices(devices, "left"))
+
+
+def _user_scores() -> list[str]:
+    return [f"coalesce(scoring.{name}, 0D) AS {name}" for name in ("abuse_score", "transfer_score", "device_score")]

@@ -1,0 +1,109 @@
+"""The steps of a risk run as jobs of their own, for repairing or inspecting the stored state."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ripplekit.operators.frames import stack
+from ripplekit.operators.iteration import checkpoint, counted_checkpoint
+from ripplekit.operators.risk import steps
+from ripplekit.operators.risk.rules import PENDING_THRESHOLD, SHARE_THRESHOLD, USER_CHANNELS, Rules
+from ripplekit.sources.workspace import Workspace
+
+
+def reset_user_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, everyone: bool = False
+) -> DataFrame:
+    """Wipe the scoring of users marked as abusers, or of everyone, before labels are imported afresh."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    users = steps.reset_users(workspace.table("wallet_users"), everyone)
+    workspace.store("wallet_users", users.drop("was_reset"))
+    return users.select("user_id", "was_reset", "is_whitelist", "scoring.*")
+
+
+def reset_device_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, everyone: bool = False
+) -> DataFrame:
+    """Wipe the scoring of devices that are flagged or hold risk, or of all, before a full run."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    devices = steps.reset_devices(workspace.table("devices"), everyone)
+    workspace.store("devices", devices.drop("was_reset"))
+    return devices.select("device_id", "was_reset", "scoring.*")
+
+
+def set_user_shares(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pending_threshold: float = PENDING_THRESHOLD,
+    share_threshold: float = SHARE_THRESHOLD,
+) -> DataFrame:
+    """Turn each active user's newly received risk into a share per transaction, and flag those who will send."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    tables = workspace.tables("wallet_users", "transfers", "device_payments")
+    users = checkpoint(steps.share_users(*tables, Rules(pending_threshold, share_threshold)))
+    workspace.store("wallet_users", users.drop("active"))
+    fields = [f"scoring.{channel}_{field}" for channel in USER_CHANNELS for field in ("share", "pending", "flag")]
+    return users.select("user_id", "active", *fields)
+
+
+def set_device_shares(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pending_threshold: float = PENDING_THRESHOLD,
+    share_threshold: float = SHARE_THRESHOLD,
+) -> DataFrame:
+    """Turn each active device's newly received risk into a share per payment, and flag those that will send."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    tables = workspace.tables("devices", "device_payments")
+    devices = checkpoint(steps.share_devices(*tables, Rules(pending_threshold, share_threshold)))
+    workspace.store("devices", devices.drop("active"))
+    return devices.select("device_id", "active", "scoring.*")
+
+
+def spread_over_transfers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pass risk from flagged receivers back to the users who sent them money. Returns the recipients."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    sent = steps.send_over_transfers(*workspace.tables("wallet_users", "transfers"))
+    return _deliver(workspace, "spread_over_transfers", sent, steps.USER_TRANSFER)
+
+
+def spread_devices_to_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pass risk from flagged devices to the users who paid with them. Returns the recipients."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    sent = steps.send_to_users(*workspace.tables("devices", "device_payments"))
+    return _deliver(workspace, "spread_devices_to_users", sent, steps.USER_DEVICE)
+
+
+def spread_users_to_devices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pass risk from flagged users to the devices they paid with. Returns the recipients."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    sent = steps.send_to_devices(*workspace.tables("wallet_users", "device_payments"))
+    return _deliver(workspace, "spread_users_to_devices", sent, steps.DEVICE)
+
+
+def clear_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lower the sending flags of users and devices, leaving all scores alone."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    users = steps.clear_user_flags(workspace.table("wallet_users"))
+    devices = steps.clear_device_flags(workspace.table("devices"))
+    with workspace.new_version() as version:
+        version.replace("wallet_users", users.drop("cleared"))
+        version.replace("devices", devices.drop("cleared"))
+    return stack(
+        users.selectExpr("'user' AS kind", "user_id AS id", "cleared", "scoring.transfer_flag", "scoring.device_flag"),
+        devices.selectExpr("'device' AS kind", "device_id AS id", "cleared", "scoring.flag AS device_flag"),
+    )
+
+
+def _deliver(workspace: Workspace, job: str, sent: DataFrame, channel: steps.Channel) -> DataFrame:
+    table = workspace.table(channel.table)
+    recipients, n_recipients = counted_checkpoint(steps.receive(table, sent, channel))
+    applied = recipients.where("status = 'applied'").select(*table.columns)
+    with workspace.new_version() as version:
+        version.upsert(channel.table, applied, [channel.key], first=table)
+        version.notes[job] = {"n_recipients": n_recipients}
+    return recipients.select(channel.key, "status", "added", f"scoring.{channel.score}", f"scoring.{channel.pending}")

@@ -1,0 +1,55 @@
+"""Graphs of who buys from whom, built from order records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ripplekit.operators.frames import aggregate
+from ripplekit.operators.graph import hits, pagerank
+from ripplekit.operators.graph.model import Graph
+from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
+from ripplekit.operators.iteration import checkpoint
+from ripplekit.operators.skew import lookup
+from ripplekit.sources.workspace import Workspace
+
+
+def trade_graph_hits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = 50
+) -> DataFrame:
+    """Score suppliers as authorities and customers as hubs, weighing each pair by its order lines."""
+    orders, lines = Workspace(spark, data_dir, output_dir).tables("orders", "lineitem")
+    supplied = aggregate(lines.where("l_suppkey IS NOT NULL"), "l_orderkey", "l_suppkey", weight="count(*)")
+    buyers = orders.where("o_custkey IS NOT NULL").withColumnRenamed("o_orderkey", "l_orderkey")
+    purchases = lookup(supplied, buyers, "l_orderkey", like=lines).selectExpr(
+        "named_struct('buys', true, 'key', o_custkey) AS src",
+        "named_struct('buys', false, 'key', l_suppkey) AS dst",
+        "weight",
+    )
+    return hits.hits(Graph.spanned_by(purchases), iterations).selectExpr(
+        "if(id.buys, 'customer', 'supplier') AS kind",
+        "id.key AS id",
+        "link_weight AS n_lines",
+        "if(id.buys, hub, authority) AS score",
+    )
+
+
+def nation_trade_pagerank(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Rank nations by PageRank over order lines, each a link from the customer's nation to the supplier's."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    nations, customers, suppliers, orders, lines = workspace.tables("nation", "customer", "supplier", "orders", "lineitem")
+    buying = lookup(orders, customers.toDF("o_custkey", "src"), "o_custkey").selectExpr("o_orderkey AS l_orderkey", "src")
+    supplied = aggregate(lines, "l_orderkey", "l_suppkey", weight="count(*)")
+    selling = lookup(supplied, suppliers.toDF("l_suppkey", "dst"), "l_suppkey", like=lines)
+    trade = checkpoint(aggregate(lookup(selling, buying, "l_orderkey", like=lines), "src", "dst", weight="sum(weight)"))
+
+    graph = Graph.of(nations.withColumnRenamed("n_nationkey", "id"), trade)
+    sold = aggregate(graph.links.withColumnRenamed("dst", "node"), "node", lines_sold="sum(weight)")
+    ranks = pagerank.iterate(graph, iterations, damping).join(sold, "node", "left")
+    return ranks.selectExpr("id AS n_nationkey", "n_name", "coalesce(lines_sold, 0) AS lines_sold", "rank")

@@ -1,0 +1,109 @@
+"""The shape of the wallet graph: degrees, loose ends, distances, groups and heavy vertices."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ripplekit.functions.numeric import number
+from ripplekit.operators.frames import aggregate, stack
+from ripplekit.operators.graph import paths, sketches
+from ripplekit.operators.graph.model import Graph
+from ripplekit.operators.iteration import scratch_table
+from ripplekit.operators.risk import edges
+from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS, device_node, kind_and_id, user_node
+from ripplekit.operators.risk.labels import current_labels, with_is_label
+from ripplekit.operators.risk.rules import IS_WHITELISTED
+from ripplekit.operators.skew import lookup
+from ripplekit.sources.workspace import Workspace
+
+
+def user_degrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each user's transactions, payments and counterparties: the divisors of risk shares."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    return edges.user_profile(*workspace.tables("wallet_users", "transfers", "device_payments"))
+
+
+def device_degrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each device's payments, users and labels, to show shared and tainted devices."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    labels = current_labels(workspace.table("post_mortem"))
+    return edges.device_profile(*workspace.tables("devices", "device_payments"), labels)
+
+
+def dangling_edge_ends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Edges that point at users or devices that do not exist, where risk would be lost."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    return edges.unknown_ends(*workspace.tables("wallet_users", "devices", "transfers", "device_payments"))
+
+
+def hops_from_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every user and device that risk could reach, how many steps away it is, and the nearest label."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    users = with_is_label(workspace.table("wallet_users"), current_labels(workspace.table("post_mortem")), "full")
+    open_to_risk = stack(
+        users.where(f"is_label OR NOT {IS_WHITELISTED}").selectExpr(
+            f"{user_node('user_id')} AS node", "if(is_label, user_id, NULL) AS start"
+        ),
+        workspace.table("devices").selectExpr(f"{device_node('device_id')} AS node"),
+    )
+    routes = edges.routes(*(kind.used(workspace.table(kind.table)) for kind in (TRANSFERS, PAYMENTS)))
+    return paths.nearest_start(open_to_risk, routes).selectExpr(*kind_and_id(), "hops", "start AS nearest_label")
+
+
+def shared_device_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each user, the group of accounts that shared devices tie them to, and how many labels it holds."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    members = scratch_table(paths.components(payment_graph(workspace)).selectExpr(*kind_and_id("id"), "component"))
+    users = members.where("kind = 'user'").selectExpr("id AS user_id", "component")
+    labelled = with_is_label(users, current_labels(workspace.table("post_mortem")))
+    groups = aggregate(
+        stack(labelled, members.where("kind = 'device'").select("component")),
+        "component",
+        group_id="min(user_id)",
+        n_users="count(user_id)",
+        n_devices="count_if(user_id IS NULL)",
+        n_labels="count_if(is_label)",
+    )
+    return lookup(users, groups, "component").drop("component")
+
+
+def approx_device_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """About how many accounts each user shares a device with, the user included."""
+    payments = PAYMENTS.used(Workspace(spark, data_dir, output_dir).table("device_payments"))
+    counts = sketches.fellow_members(payments.selectExpr("user_id AS member", "device_id AS club"))
+    return counts.toDF("user_id", "n_devices", "est_neighbours")
+
+
+def approx_label_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, steps: int = 3) -> DataFrame:
+    """About how many accounts each label could taint within some transfer steps, the label included."""
+    transfers, reports = Workspace(spark, data_dir, output_dir).tables("transfers", "post_mortem")
+    backwards = TRANSFERS.used(transfers).selectExpr("dst AS src", "src AS dst")
+    return sketches.reach(current_labels(reports).toDF("id"), backwards, steps).withColumnRenamed("id", "user_id")
+
+
+def approx_heavy_vertices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_share: float = 0.004
+) -> DataFrame:
+    """Receivers and devices with a large share of all transactions: candidates for the whitelist.
+
+    Summing per id combines before its one shuffle, so the counts come out exact at the price of an estimate.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    targets = (
+        kind.used(workspace.table(kind.table)).selectExpr(f"'{name}' AS kind", f"{kind.target} AS id", "n_entries")
+        for name, kind in (("receiver", TRANSFERS), ("device", PAYMENTS))
+    )
+    counts = aggregate(stack(*targets), "kind", "id", est_count="sum(n_entries)")
+    two_totals = F.broadcast(aggregate(counts, "kind", kind_total="sum(est_count)"))
+    return counts.join(two_totals, "kind").where(f"est_count >= {number(min_share)} * kind_total")
+
+
+def payment_graph(workspace: Workspace) -> Graph:
+    """All users and devices, with a link from each user to each device that weighs their payments."""
+    users, devices, payments = workspace.tables("wallet_users", "devices", "device_payments")
+    user, device = user_node("user_id"), device_node("device_id")
+    return Graph.of(
+        stack(users.selectExpr(f"{user} AS id"), devices.selectExpr(f"{device} AS id")),
+        PAYMENTS.used(payments).selectExpr(f"{user} AS src", f"{device} AS dst", "n_entries AS weight"),
+    )

@@ -1,0 +1,85 @@
+"""PageRank and HITS on the wallet's transfers and payments."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ripplekit.functions.numeric import number, zero_below
+from ripplekit.operators.frames import aggregate
+from ripplekit.operators.graph import hits, pagerank
+from ripplekit.operators.graph.model import Graph
+from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
+from ripplekit.operators.iteration import scratch_table
+from ripplekit.operators.ordering import top
+from ripplekit.operators.risk.edges import TRANSFERS, kind_and_id
+from ripplekit.operators.risk.labels import current_labels, with_is_label
+from ripplekit.operators.risk.rules import IS_WHITELISTED
+from ripplekit.operators.skew import lookup
+from ripplekit.plans.wallet_graph import payment_graph
+from ripplekit.sources.workspace import Workspace
+
+
+def transfer_pagerank(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, damping: float = DAMPING
+) -> DataFrame:
+    """Rank users by where the money flows, with converged PageRank over transfers weighted by amount."""
+    users, transfers = Workspace(spark, data_dir, output_dir).tables("wallet_users", "transfers")
+    amounts = transfers.selectExpr("src", "dst", "explode(transactions.amount) AS weight").where("weight > 0")
+    graph = Graph.of(users.selectExpr("user_id AS id"), amounts)
+    received = aggregate(graph.links.withColumnRenamed("dst", "node"), "node", amount_in="sum(weight)")
+    ranks = pagerank.solve(graph, damping).ranks.join(received, "node", "left")
+    return ranks.selectExpr("id AS user_id", "coalesce(amount_in, 0D) AS amount_in", "rank")
+
+
+def label_anchored_pagerank(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Closeness to the labels, by PageRank that restarts at them: risk propagation without thresholds.
+
+    Like risk, rank goes from a receiver back to the sender and never to a whitelisted user.
+    """
+    users, transfers, reports = Workspace(spark, data_dir, output_dir).tables("wallet_users", "transfers", "post_mortem")
+    vertices = scratch_table(with_is_label(users.select("user_id"), current_labels(reports), "full"))
+    whitelisted = users.where(IS_WHITELISTED).selectExpr("user_id AS src")
+    open_edges = lookup(TRANSFERS.used(transfers), whitelisted, "src", "left_anti")
+    graph = Graph.of(
+        vertices.withColumnRenamed("user_id", "id"), open_edges.selectExpr("dst AS src", "src AS dst", "n_entries AS weight")
+    )
+    restart = f"if(is_label, {number(1 / max(vertices.where('is_label').count(), 1))}, 0D)"
+    ranks = pagerank.iterate(graph, iterations, damping, restart=restart, recycle_dead_ends=True)
+    return ranks.selectExpr("id AS user_id", "is_label", f"{zero_below('rank', hits.SCORE_FLOOR)} AS rank")
+
+
+def user_device_hits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = 50
+) -> DataFrame:
+    """The most central devices (authorities) and the users concentrated on them (hubs)."""
+    scores = hits.hits(payment_graph(Workspace(spark, data_dir, output_dir)), iterations)
+    return scores.selectExpr(*kind_and_id("id"), "authority + hub AS score")
+
+
+def monthly_transfer_leaders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = 50, k: int = 20
+) -> DataFrame:
+    """Each month's leading collectors (authorities) and distributors (hubs) of transfers.
+
+    All months run side by side, as unconnected parts of one graph.
+    """
+    transfers = Workspace(spark, data_dir, output_dir).table("transfers")
+    entries = transfers.selectExpr("src", "dst", "explode(transactions.tx_at) AS tx_at").where("tx_at IS NOT NULL")
+    in_month = "named_struct('month_start', trunc(date(tx_at), 'MONTH'), 'user_id', {0}) AS {0}".format
+    graph = Graph.spanned_by(
+        entries.selectExpr(in_month("src"), in_month("dst"), "1L AS weight"), month_start="id.month_start"
+    )
+    scores = hits.hits(graph, iterations, within=["month_start"]).selectExpr(
+        "month_start", "id.user_id", "stack(2, 'authority', authority, 'hub', hub) AS (role, score)"
+    )
+    rounded = F.round("score", 12)
+    leaders = top(scores.where(rounded > 0), k, [rounded.desc(), F.col("user_id")], within=["month_start", "role"])
+    return leaders.select("month_start", "role", "place", "user_id", "score")
