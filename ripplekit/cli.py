@@ -3,43 +3,26 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import json
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from ripplekit import plans, streaming
-from ripplekit.operators.iteration import scratch_space
+from ripplekit.catalog import jobs, options_of
+from ripplekit.operators.lineage import scratch_space
 from ripplekit.session import build_session
 
-_JOB_ARGUMENTS = ["spark", "data_dir", "output_dir"]
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All public functions of the job packages that take a session and the two folders, by name."""
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:3] == _JOB_ARGUMENTS:
-                    found[name] = function
-    return dict(sorted(found.items()))
-
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ripplekit")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder with one NAME.parquet per input table")
         command.add_argument("output_dir", help="folder for table versions, models and progress")
         command.add_argument("--report", help="write the job's report to this new Parquet folder instead of showing it")
-        for option in list(inspect.signature(job).parameters.values())[3:]:
+        for option in options_of(job):
             flag = f"--{option.name.replace('_', '-')}"
             command.add_argument(flag, default=option.default, help="default: %(default)s", **_parsing(option.default))
     return parser

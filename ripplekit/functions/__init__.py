@@ -1 +1 @@
-"""Builders of Spark SQL expressions. They take and return SQL text, and all of it runs in the JVM."""
+"""Column expressions. All of them run inside Spark's generated code."""

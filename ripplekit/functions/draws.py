@@ -6,18 +6,21 @@ other values. Hashing the key gives the same draw on every run and every cluster
 
 from __future__ import annotations
 
+import math
 
-def random_bits(key: str, seed: int, name: str) -> str:
-    """A BIGINT spread evenly over its whole range. Draws with different names are independent."""
-    return f"xxhash64({int(seed)}L, '{name}', {key})"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_FRACTION_BITS = 52
 
-def uniform(key: str, seed: int, name: str) -> str:
-    """A uniform draw strictly between 0 and 1."""
-    return f"((shiftrightunsigned({random_bits(key, seed, name)}, 12) + 0.5D) / {2**52}D)"
 
+def uniform(key: str, seed: int, name: str) -> Column:
+    """A uniform draw strictly between 0 and 1. Draws with different names are independent."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed} {name}"), key), 64 - _FRACTION_BITS)
+    return (bits + 0.5) / 2.0**_FRACTION_BITS
 
-def normal(key: str, seed: int, name: str) -> str:
+
+def normal(key: str, seed: int, name: str) -> Column:
     """A standard normal draw, by the Box-Muller transform."""
-    radius = f"sqrt(-2 * ln({uniform(key, seed, f'{name} radius')}))"
-    return f"({radius} * cos(2 * pi() * {uniform(key, seed, f'{name} angle')}))"
+    radius = F.sqrt(-2 * F.log(uniform(key, seed, f"{name} radius")))
+    return radius * F.cos(math.tau * uniform(key, seed, f"{name} angle"))

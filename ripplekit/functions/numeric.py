@@ -5,63 +5,62 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-INFINITY = "double('inf')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Longer dot products become a loop, as generated code has a size limit.
 _MAX_UNROLLED_TERMS = 64
 
 
-def number(value: float) -> str:
-    """A DOUBLE literal that keeps every bit of ``value``."""
-    value = float(value)
-    return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
+def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
+    return F.coalesce(value, F.lit(0))
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: Column | str) -> Column:
     """True for an ordinary number; false, never null, for null, NaN and the infinities."""
-    return f"coalesce(abs({value}) < {INFINITY}, false)"
+    return (F.abs(value) < math.inf).eqNullSafe(True)
 
 
-def is_positive(value: str) -> str:
+def is_positive(column: str) -> Column:
     """True for a finite number above zero, otherwise false."""
-    return f"({is_finite(value)} AND {value} > 0)"
+    return is_finite(column) & (F.col(column) > 0)
 
 
-def all_finite(values: str) -> str:
+def all_finite(values: str) -> Column:
     """True for a non-empty array of ordinary numbers, otherwise false.
 
     Unlike ``forall`` this stays inside generated code: NaN sorts above infinity, and
     ``array_contains`` is null when it finds nothing in an array that holds a null.
     """
-    return (
-        f"coalesce(array_min({values}) > -{INFINITY} AND array_max({values}) < {INFINITY}"
-        f" AND NOT array_contains({values}, {INFINITY}), false)"
-    )
+    in_range = (F.array_min(values) > -math.inf) & (F.array_max(values) < math.inf)
+    return (in_range & ~F.array_contains(values, math.inf)).eqNullSafe(True)
 
 
-def is_vector(values: str, width: int) -> str:
+def is_vector(values: str, width: int) -> Column:
     """True for an array of exactly ``width`` ordinary numbers, otherwise false."""
-    return f"({all_finite(values)} AND size({values}) = {width})"
+    return all_finite(values) & (F.size(values) == width)
 
 
-def zero_below(value: str, floor: float) -> str:
-    """``value``, or 0 if its magnitude is below ``floor``."""
-    return f"if(abs({value}) < {number(floor)}, 0D, {value})"
+def zero_below(column: str, floor: float) -> Column:
+    """The column under its own name, with 0 for values whose magnitude is below ``floor``."""
+    return F.when(F.abs(column) < floor, 0.0).otherwise(F.col(column)).alias(column)
 
 
-def dot(values: str, weights: Sequence[float]) -> str:
-    """The weighted sum of an array that has one value per weight."""
-    if len(weights) <= _MAX_UNROLLED_TERMS:
-        return "(" + " + ".join(f"{values}[{i}] * {number(w)}" for i, w in enumerate(weights)) + ")"
-    products = f"zip_with({values}, array({', '.join(map(number, weights))}), (x, w) -> x * w)"
-    return f"aggregate({products}, 0D, (total, term) -> total + term)"
+def dot(values: str, weights: Sequence[float]) -> Column:
+    """The weighted sum of an array column that has one value per weight."""
+    literals = [f"double('{float(weight)!r}')" for weight in weights]
+    if len(literals) <= _MAX_UNROLLED_TERMS:
+        return F.expr(" + ".join(f"`{values}`[{i}] * {literal}" for i, literal in enumerate(literals)))
+    products = F.zip_with(values, F.expr(f"array({', '.join(literals)})"), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
 
 
-def sigmoid(value: str) -> str:
+def sigmoid(value: Column) -> Column:
     """The logistic function; it reaches 0 and 1 for very large arguments."""
-    return f"(1D / (1D + exp(-({value}))))"
+    return 1 / (1 + F.exp(-value))
 
 
-def squared_loss(error: str) -> str:
+def squared_loss(error: Column) -> Column:
     """Half the square of a prediction error."""
-    return f"(({error}) * ({error}) / 2)"
+    return error * error / 2

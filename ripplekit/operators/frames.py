@@ -1,4 +1,4 @@
-"""Shorthands for building DataFrames from SQL expressions and from small results."""
+"""Small conveniences for building DataFrames."""
 
 from __future__ import annotations
 
@@ -7,30 +7,19 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, from SQL text."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
-
-
-def aggregate(rows: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
-    """``GROUP BY keys`` with one SQL aggregate per keyword."""
-    return rows.groupBy(*keys).agg(*named(**aggregates))
+def union_all(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name, with null for a column that a frame lacks."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` compute some totals on the side, without a pass of their own."""
+def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` compute some aggregates on the side, without a pass of their own."""
     observation = Observation()
-    return rows.observe(observation, *named(**aggregates)), observation
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """The rows of all frames, matched by column name, with null for a column that a frame lacks."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    return rows.observe(observation, *(total.alias(name) for name, total in totals.items())), observation
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

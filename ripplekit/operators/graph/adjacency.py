@@ -1,95 +1,95 @@
-"""Edges laid out once for a loop that joins them at every step."""
+"""Edges that are partitioned and cached once for a loop that joins them at every step."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import named
-from ripplekit.operators.iteration import counted_checkpoint, release
-from ripplekit.operators.skew import SALT, Salting
-from ripplekit.session import partitions_for, settings
+from ripplekit.operators.frames import union_all
+from ripplekit.operators.lineage import materialize_counted, scratch_folder
+from ripplekit.operators.skew import SALT, HotKeys
+from ripplekit.session import partitions_for, sql_settings
 
 # Partitions are sized and hot keys are split before a loop starts, so re-planning at run time would only
 # lose the shared partitioning. Equal class names let all steps share one compiled and warmed-up class.
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": False,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.codegen.useIdInClassName": False,
     "spark.sql.constraintPropagation.enabled": False,
     "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
 }
 
+_EDGE_SALT = "_edge_salt"
+
+
+@contextmanager
+def pinned(edges: DataFrame, n_vertices: int = 0) -> Iterator[Adjacency]:
+    """Pin a (src, dst, ...) table and set the session up for a loop over it.
+
+    Whatever is built on the adjacency must be computed before the block ends.
+    """
+    spark = edges.sparkSession
+    with ExitStack() as cleanup:
+        folder = scratch_folder(spark)
+        cleanup.callback(folder.remove)
+        edges, n_edges = materialize_counted(edges, folder)
+        partitions = partitions_for(spark, max(n_edges, n_vertices))
+        cleanup.enter_context(sql_settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}))
+        yield Adjacency(edges, n_edges, partitions, cleanup)
+
 
-@dataclass(frozen=True)
 class Adjacency:
     """Cached edges, partitioned by ``src``, with those of hot sources spread over several partitions.
 
-    The edges never move again. A step joins one value per source to them and aggregates by ``dst``; its
+    The edges never move again. A step joins one row per source to them and aggregates by ``dst``; its
     result is partitioned the way the next step needs it, so a step costs one shuffle of combined messages.
     Hot destinations are tamed by that combining. Hot sources cost a second shuffle, of the values only.
+    A lost cache partition is rebuilt from the written table.
     """
 
-    edges: DataFrame
-    salting: Salting | None
-    partitions: int
-
-    def join(self, values: DataFrame, how: str = "inner") -> DataFrame:
+    def __init__(self, written: DataFrame, n_edges: int, partitions: int, cleanup: ExitStack):
+        self._written, self._n_edges, self._partitions, self._cleanup = written, n_edges, partitions, cleanup
+        self._hot = HotKeys.find(written, ["src"], partitions, n_edges)
+        self._recipient = F.col("dst").alias("node")
+        self._matches = F.col("src") == F.col("node")
+        keys = ["src"]
+        if self._hot:
+            written = self._hot.scatter(written, keys).withColumnRenamed(SALT, _EDGE_SALT)
+            self._matches &= F.col(_EDGE_SALT) == F.col(SALT)
+            keys.append(_EDGE_SALT)
+        self.edges = self.cache(written.repartition(partitions, *keys).sortWithinPartitions("src"))
+
+    def reversed(self) -> Adjacency:
+        """The same edges the other way, partitioned alike."""
+        turned = self._written.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+        return Adjacency(turned, self._n_edges, self._partitions, self._cleanup)
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep another table, with its partitioning, for as long as the edges."""
+        self._cleanup.callback(rows.unpersist)
+        return rows.persist()
+
+    def join(self, values: DataFrame) -> DataFrame:
         """Each edge with the rows of ``values`` whose ``node`` is its source."""
-        if self.salting:
-            values = self.salting.replicate(values, ["node"])
-        return self.edges.join(values.hint("shuffle_hash"), self._matches, how)
-
-    def step(self, values: DataFrame, message: Column, how: str = "inner") -> DataFrame:
-        """Send along all edges: one row per ``node`` reached, with the aggregate ``message``."""
-        return self.join(values, how).groupBy(self._recipient).agg(message)
-
-    @cached_property
-    def _matches(self) -> Column:
-        return F.expr(f"src = node AND edge{SALT} = {SALT}" if self.salting else "src = node")
-
-    @cached_property
-    def _recipient(self) -> Column:
-        return named(node="dst")[0]
-
-
-@contextmanager
-def laid_out(*edge_tables: DataFrame, n_vertices: int) -> Iterator[list[Adjacency]]:
-    """Lay out (src, dst, ...) tables alike, and set the session up for a loop over them.
-
-    Whatever is built on the adjacencies must be computed before the block ends.
-    """
-    spark = edge_tables[0].sparkSession
-    counted = [counted_checkpoint(edges) for edges in edge_tables]
-    partitions = partitions_for(spark, max(n_vertices, *(n for _, n in counted)))
-    adjacencies = []
-    with settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-        try:
-            for edges, n_edges in counted:
-                adjacencies.append(_lay_out(edges, n_edges, partitions))
-            yield adjacencies
-        finally:
-            for adjacency in adjacencies:
-                adjacency.edges.unpersist()
-            for edges, _ in counted:
-                release(edges)
-
-
-def attach(state: DataFrame, values: DataFrame) -> DataFrame:
-    """Left join on ``node``, without sorting, for two tables that have at most one row per node."""
-    return state.join(values.hint("shuffle_hash"), "node", "left")
-
-
-def _lay_out(edges: DataFrame, n_edges: int, partitions: int) -> Adjacency:
-    salting = Salting.of(edges, ["src"], partitions, n_edges)
-    keys = ["src"]
-    if salting:
-        edges = salting.scatter(edges, keys).withColumnRenamed(SALT, f"edge{SALT}")
-        keys.append(f"edge{SALT}")
-    arranged = edges.repartition(partitions, *keys).sortWithinPartitions("src")
-    return Adjacency(arranged.persist(), salting, partitions)
+        if self._hot:
+            values = self._hot.replicate(values, ["node"])
+        return self.edges.join(values.hint("shuffle_hash"), self._matches)
+
+    def join_many(self, values: DataFrame, most_per_node: int) -> DataFrame:
+        """As `join`, for values with many rows per node. The edges of a node with very many are sent to them."""
+        crowded = HotKeys.find(values, ["node"], self._partitions, most_per_node)
+        if crowded is None:
+            return self.join(values)
+        key = ["node"]
+        their_edges = self._written.withColumn("node", F.col("src")).where(crowded.contain(key))
+        spread = crowded.scatter(values.where(crowded.contain(key)), key)
+        joined = spread.join(crowded.replicate(their_edges, key), [*key, SALT])
+        return union_all(self.join(values.where(~crowded.contain(key))), joined)
+
+    def send(self, values: DataFrame, *aggregates: Column, where: Column | None = None) -> DataFrame:
+        """Send along all edges, or those ``where`` holds: one row per ``node`` reached, with the aggregates."""
+        messages = self.join(values)
+        return (messages if where is None else messages.where(where)).groupBy(self._recipient).agg(*aggregates)

@@ -1,4 +1,9 @@
-"""HITS: good authorities are linked from good hubs, and good hubs link to good authorities."""
+"""HITS: good authorities are linked from good hubs, and good hubs link to good authorities.
+
+From hubs of 1, an iteration sums hubs into authorities and then those new authorities into hubs, and both are
+scaled to sum 1. Scaling changes no proportion, so it is done only between blocks of iterations, and a block
+is one Spark job.
+"""
 
 from __future__ import annotations
 
@@ -8,79 +13,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import zero_below
-from ripplekit.operators.frames import aggregate
-from ripplekit.operators.graph.adjacency import attach, laid_out
-from ripplekit.operators.graph.model import Graph
-from ripplekit.operators.graph.vectors import scale_to_one
-from ripplekit.operators.iteration import Progress, checkpoint, release
-from ripplekit.operators.skew import lookup
-
+from ripplekit.operators.frames import observed, union_all
+from ripplekit.operators.graph.adjacency import pinned
+from ripplekit.operators.graph.model import Graph, attach
+from ripplekit.operators.graph.vectors import SCORE_FLOOR, normalize
+from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.skew import salted_join
+
+# The default number of iterations, and the number that routine jobs use.
 ITERATIONS = 100
+ROUTINE_ITERATIONS = 50
 
-# Final scores below this are given as 0.
-SCORE_FLOOR = 1e-30
+ROLES = ("authority", "hub")
 
-_ITERATIONS_PER_CUT = 5
+_ITERATIONS_PER_SAVE = 5
 
-# With non-negative weights, the greatest relative change of any score cannot grow from one block to the
-# next. Once it is this small, the remaining iterations would only move digits that summing in another
-# order moves too. Hubs that are far below the floor and still falling cannot reach any result.
-_SETTLED = 1e-11
-_CHANGE = f"max(if(hub < {SCORE_FLOOR * 1e-12} AND hub <= earlier, 0D, abs(hub - earlier) / greatest(hub, earlier)))"
+# With positive weights, the spread between the fastest and the slowest growing hub cannot widen. Once it is
+# this small, further iterations would move only digits far beyond any use, and they are skipped.
+_SETTLED_SPREAD = 1e-11
 
+# Hubs below this that grow more slowly than the rest can never reach the floor again.
+_NEGLIGIBLE = SCORE_FLOOR * 1e-12
 
-def hits(
-    graph: Graph,
-    iterations: int = ITERATIONS,
-    *,
-    within: Sequence[str] = (),
-    progress: Progress | None = None,
+
+def hits(graph: Graph, iterations: int = ITERATIONS, loop: Loop | None = None) -> DataFrame:
+    """The graph's vertices with their ``authority`` and ``hub``; 0 for a role in which a vertex has no link."""
+    if iterations == 0:
+        return graph.vertices.withColumns({role: F.lit(1.0) for role in ROLES})
+    scores = score_link_ends(graph.links, iterations, graph.within, loop)
+    by_role = (F.sum(F.when(F.col("role") == role, F.col("score"))).alias(role) for role in ROLES)
+    return attach(graph.vertices, scores.groupBy("node").agg(*by_role))
+
+
+def score_link_ends(
+    links: DataFrame, iterations: int = ITERATIONS, within: Sequence[str] = (), loop: Loop | None = None
 ) -> DataFrame:
-    """The graph's vertices with their ``authority`` and ``hub`` after ``iterations`` steps from hubs of 1.
+    """(role, node, score) for every ``dst`` as an authority and every ``src`` as a hub.
 
-    A step sums hubs into authorities and then those new authorities into hubs, and both are scaled to sum 1.
-    Scaling changes no proportion, so it is done once per block of steps. Without links all scores are 0.
-    To score unconnected graphs side by side, ``within`` names the vertex columns that tell them apart.
+    The two ends may come from different id spaces. ``within`` names link columns that tell separate graphs
+    apart, which must not share nodes. A resumable ``loop`` goes on after its last saved iteration.
     """
-    if iterations < 0:
-        raise ValueError("iterations must not be negative")
-    if iterations == 0:
-        return graph.vertices.selectExpr("*", "1D AS authority", "1D AS hub")
-    progress = progress or Progress(graph.links.sparkSession)
-    links = _with_unit_weights(graph, within)
-    reverse = links.selectExpr("dst AS src", "src AS dst", "weight")
-    to_authority, to_hub = F.expr("sum(weight * hub) AS authority"), F.expr("sum(weight * authority) AS hub")
-
-    with laid_out(links, reverse, n_vertices=graph.n_vertices) as [outward, inward]:
-        state = progress.saved_state(graph.vertices.selectExpr("node", *within, "1D AS hub"))
-        while (steps := min(_ITERATIONS_PER_CUT, iterations - 1 - progress.step)) and not _settled(progress):
-            hubs = state.select("node", "hub")
-            for _ in range(steps):
-                hubs = inward.step(outward.step(hubs, to_authority), to_hub)
-            raw = checkpoint(attach(state.withColumnRenamed("hub", "earlier"), hubs).fillna({"hub": 0.0}))
-            scaled = progress.measure(scale_to_one(raw, "hub", within), change=_CHANGE)
-            state = progress.advance(scaled.drop("earlier"), steps)
-            release(raw)
-        authorities = checkpoint(outward.step(state.select("node", "hub"), to_authority))
-        scores = attach(attach(graph.vertices, authorities), inward.step(authorities, to_hub))
-        scores = checkpoint(scores.fillna({"authority": 0.0, "hub": 0.0}))
-        release(authorities)
-
-    for role in ("authority", "hub"):
-        scores = scale_to_one(scores, role, within).withColumn(role, F.expr(zero_below(role, SCORE_FLOOR)))
-    return scores
-
-
-def _settled(progress: Progress) -> bool:
-    return bool(progress.history) and (progress.history[-1]["change"] or 0) <= _SETTLED
-
-
-def _with_unit_weights(graph: Graph, within: Sequence[str]) -> DataFrame:
-    """Links scaled so that each graph's heaviest weighs 1; a block can then neither overflow nor vanish."""
-    links = graph.links
+    if iterations < 1:
+        raise ValueError("too few iterations")
+    loop = loop or Loop(links.sparkSession)
+    # With the heaviest link at 1, a block's unscaled scores can neither overflow nor vanish.
+    links = normalize(links.select(*within, "src", "dst", "weight"), "weight", within, norm=F.max)
+    weighted_sum = F.sum(F.col("weight") * F.col("score")).alias("score")
+    graph_columns = [F.max(name).alias(name) for name in within]
+
+    with pinned(links) as outward:
+        inward = outward.reversed()
+        ones = outward.edges.select(F.col("src").alias("node"), F.lit(1.0).alias("score")).distinct()
+        hubs, settled = _rescale(loop.state(ones), within) if loop.step else (ones, False)
+        while not settled and (steps := min(_ITERATIONS_PER_SAVE, iterations - 1 - loop.step)):
+            grown = hubs
+            for _ in range(steps - 1):
+                grown = inward.send(outward.send(grown, weighted_sum), weighted_sum)
+            grown = inward.send(outward.send(grown, weighted_sum), weighted_sum, *graph_columns)
+            block = grown.join(hubs.toDF("node", "earlier").hint("shuffle_hash"), "node")
+            hubs, settled = _rescale(loop.save(block, steps), within)
+        authorities = outward.send(hubs, weighted_sum, *graph_columns)
+        hubs = inward.send(authorities.drop(*within), weighted_sum, *graph_columns)
+        both = (scores.withColumn("role", F.lit(role)) for role, scores in zip(ROLES, (authorities, hubs)))
+        scores = materialize(union_all(*both))
+
+    scores = normalize(scores, "score", [*within, "role"])
+    return scores.select(*within, "role", "node", zero_below("score", SCORE_FLOOR))
+
+
+def _rescale(block: DataFrame, within: Sequence[str]) -> tuple[DataFrame, bool]:
+    """A block's hubs scaled to sum 1 in each graph, and whether all graphs have settled."""
+    growth = F.try_divide("score", "earlier")
+    spread = F.try_divide(F.max(growth), F.min(F.when(F.col("earlier") >= _NEGLIGIBLE, growth))) - 1
+    totals = block.groupBy(*within).agg(
+        F.sum("score").alias("total"), (spread <= _SETTLED_SPREAD).eqNullSafe(True).alias("settled")
+    )
     if within:
-        links = checkpoint(lookup(links, graph.vertices.selectExpr("node AS src", *within), "src"))
-        links = lookup(links, aggregate(links, *within, heaviest="max(weight)"), within)
+        totals, seen = observed(totals, unsettled=F.count_if(~F.col("settled")))
+        block, total = salted_join(block, materialize(totals), within), F.col("total")
+        settled = not seen.get["unsettled"]
     else:
-        links = links.withColumn("heaviest", links.selectExpr("max(weight)").scalar())
-    return links.selectExpr("src", "dst", "weight / heaviest AS weight")
+        total, settled = totals.first()
+        total, settled = total or 1.0, settled or total is None
+    return block.select("node", (F.col("score") / total).alias("score")), settled

@@ -1,41 +1,39 @@
-"""Many separate graphs that arrive as dense matrices: rows of (matrix_id, row_index, cells)."""
+"""Many separate graphs that arrive as dense matrices: rows of (matrix_id, row_index, cells).
+
+Spark spreads the matrices over its tasks, and numpy iterates each small one in place. A matrix beyond a size
+limit is never gathered in one task: it becomes a sparse graph for the distributed operators.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import all_finite
-from ripplekit.operators.frames import aggregate, observed, stack
+from ripplekit.operators.frames import observed
 from ripplekit.operators.graph import hits, pagerank
 from ripplekit.operators.graph.model import Graph
-from ripplekit.operators.graph.validation import STOCHASTIC_TOLERANCE
-from ripplekit.operators.iteration import checkpoint
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.graph.validation import is_one
+from ripplekit.operators.graph.vectors import SCORE_FLOOR
+from ripplekit.operators.lineage import materialize
+from ripplekit.operators.skew import salted_join
 
-# Up to this size a matrix (2 MB) is iterated inside one task. Larger ones are spread out as sparse graphs.
+# A matrix with up to this many rows (2 MB) is iterated inside one task.
 DENSE_LIMIT = 512
 
 # For each orientation, which index of a cell is its link's source and which its destination.
-_ENDS = {"column_to_row": ("column_index", "row_index"), "row_to_column": ("row_index", "column_index")}
-
-_MALFORMED = f"""CASE
-    WHEN min(row_index) <> 0 OR max(row_index) <> count(*) - 1 THEN 'missing_row'
-    WHEN count(cells) < count(*) THEN 'null_row'
-    WHEN min(size(cells)) <> count(*) OR max(size(cells)) <> count(*) THEN 'not_square'
-    WHEN NOT bool_and({all_finite("cells")}) THEN 'cell_not_finite'
-    WHEN min(array_min(cells)) < 0 THEN 'negative_cell'
-END"""
+ORIENTATIONS = {"column_to_row": ("column_index", "row_index"), "row_to_column": ("row_index", "column_index")}
 
 
 @dataclass(frozen=True)
 class Matrices:
-    """Checked matrices. ``verdicts`` has, per matrix, its size and the ``reason`` to reject it, if any."""
+    """Checked matrices. ``verdicts`` has, per matrix, ``n_rows`` and the ``reason`` to reject it, if any."""
 
     rows: DataFrame
     verdicts: DataFrame
@@ -44,30 +42,34 @@ class Matrices:
     @classmethod
     def checked(cls, rows: DataFrame, *, require_stochastic: bool = False) -> Matrices:
         """Accept the matrices that are square and complete, with finite cells that are not negative."""
-        verdicts = aggregate(rows, "matrix_id", n_rows="count(*)", reason=_MALFORMED)
+        n_rows, width = F.count("*"), F.size("cells")
+        reason = (
+            F.when((F.min("row_index") != 0) | (F.max("row_index") != n_rows - 1), "missing_row")
+            .when(F.count("cells") < n_rows, "null_row")
+            .when((F.min(width) != n_rows) | (F.max(width) != n_rows), "not_square")
+            .when(~F.bool_and(all_finite("cells")), "cell_not_finite")
+            .when(F.min(F.array_min("cells")) < 0, "negative_cell")
+        )
+        verdicts = rows.groupBy("matrix_id").agg(n_rows.alias("n_rows"), reason.alias("reason"))
         if require_stochastic:
-            unscaled = _column_test(rows).where("NOT is_stochastic")
-            reason = "coalesce(max(reason), if(count(is_stochastic) > 0, 'not_stochastic', NULL))"
-            verdicts = aggregate(stack(verdicts, unscaled), "matrix_id", n_rows="max(n_rows)", reason=reason)
-        verdicts, sizes = observed(verdicts, largest="max(if(reason IS NULL, n_rows, 0))")
-        verdicts = checkpoint(verdicts.selectExpr("*", "monotonically_increasing_id() AS part"))
-        return cls(rows, verdicts, sizes.get["largest"] or 0)
+            reason = F.coalesce("reason", F.when(~F.col("is_stochastic"), "not_stochastic"))
+            verdicts = verdicts.join(_column_test(rows), "matrix_id", "left")
+            verdicts = verdicts.withColumn("reason", reason).drop("is_stochastic")
+        verdicts, sizes = observed(verdicts, largest=F.max(F.when(F.isnull("reason"), F.col("n_rows"))))
+        return cls(rows, materialize(verdicts), sizes.get["largest"] or 0)
 
     def rejected(self) -> DataFrame:
         """(matrix_id, n_rows, reason) for each matrix that was not accepted."""
-        return self.verdicts.where("reason IS NOT NULL").drop("part")
+        return self.verdicts.where("reason IS NOT NULL")
 
     def vertices(self) -> DataFrame:
         """(matrix_id, vertex) for the accepted matrices, isolated vertices included."""
-        return self._accepted().selectExpr("matrix_id", "row_index AS vertex")
+        return self._rows_of(self._accepted).select("matrix_id", F.col("row_index").alias("vertex"))
 
     def edges(self, orientation: str = "column_to_row") -> DataFrame:
         """One link per non-zero cell, marked with whether all columns of its matrix sum to 1."""
-        if orientation not in _ENDS:
-            raise ValueError(f"orientation must be one of {sorted(_ENDS)}")
-        src, dst = _ENDS[orientation]
-        marked = lookup(self._accepted(), _column_test(self.rows), "matrix_id", like=self.rows)
-        return _links(marked).selectExpr("matrix_id", f"{src} AS src", f"{dst} AS dst", "weight", "is_stochastic")
+        marked = self._rows_of(materialize(self._accepted.join(_column_test(self.rows), "matrix_id")))
+        return _links(marked, orientation).select("matrix_id", "src", "dst", "weight", "is_stochastic")
 
     def pagerank(
         self, iterations: int = pagerank.ITERATIONS, damping: float = pagerank.DAMPING, dense_limit: int = DENSE_LIMIT
@@ -76,56 +78,56 @@ class Matrices:
         ranks = self._in_tasks(partial(_dense_pagerank, iterations=iterations, damping=damping), ["rank"], dense_limit)
         if self.largest <= dense_limit:
             return ranks
-        graph = self._graph("column_to_row", dense_limit)
-        large = pagerank.iterate(graph, iterations, damping, restart="1 / n_rows", part="part")
-        return stack(ranks, large.select(*ranks.columns))
+        large = pagerank.iterate(self._as_graph("column_to_row", dense_limit), iterations, damping)
+        return ranks.union(large.select("matrix_id", "id", "rank"))
 
     def hits(self, iterations: int = hits.ITERATIONS, dense_limit: int = DENSE_LIMIT) -> DataFrame:
         """(matrix_id, vertex, authority, hub) for matrices whose cell [i][j] links i to j."""
-        kernel = partial(_dense_hits, iterations=iterations, floor=hits.SCORE_FLOOR)
-        scores = self._in_tasks(kernel, ["authority", "hub"], dense_limit)
+        scores = self._in_tasks(partial(_dense_hits, iterations=iterations), hits.ROLES, dense_limit)
         if self.largest <= dense_limit:
             return scores
-        large = hits.hits(self._graph("row_to_column", dense_limit), iterations, within=["matrix_id"])
-        return stack(scores, large.select(*scores.columns))
-
-    def _accepted(self, condition: str = "true") -> DataFrame:
-        return lookup(self.rows, self.verdicts.where(f"reason IS NULL AND {condition}").drop("reason"), "matrix_id")
-
-    def _graph(self, orientation: str, dense_limit: int) -> Graph:
-        """All matrices above the limit as one graph."""
-        rows = self._accepted(f"n_rows > {dense_limit}")
-        vertex = "named_struct('matrix_id', matrix_id, 'vertex', {})".format
-        src, dst = _ENDS[orientation]
-        return Graph.of(
-            rows.selectExpr(f"{vertex('row_index')} AS id", "matrix_id", "row_index AS vertex", "n_rows", "part"),
-            _links(rows).selectExpr(f"{vertex(src)} AS src", f"{vertex(dst)} AS dst", "weight"),
-        )
+        large = hits.hits(self._as_graph("row_to_column", dense_limit), iterations)
+        return scores.union(large.select("matrix_id", "id", *hits.ROLES))
+
+    @property
+    def _accepted(self) -> DataFrame:
+        return self.verdicts.where("reason IS NULL").drop("reason")
 
-    def _in_tasks(self, kernel: Callable, scores: list[str], dense_limit: int) -> DataFrame:
+    def _rows_of(self, matrices: DataFrame) -> DataFrame:
+        return salted_join(self.rows, matrices, "matrix_id")
+
+    def _as_graph(self, orientation: str, dense_limit: int) -> Graph:
+        """All matrices above the limit, side by side."""
+        rows = self._rows_of(self._accepted.where(F.col("n_rows") > dense_limit))
+        vertices = rows.select("matrix_id", F.col("row_index").alias("id"))
+        return Graph.of(vertices, _links(rows, orientation).select("matrix_id", "src", "dst", "weight"), ["matrix_id"])
+
+    def _in_tasks(self, kernel: Callable, scores: Sequence[str], dense_limit: int) -> DataFrame:
         """Assemble each matrix up to the limit as one row, and run ``kernel`` on batches of such rows."""
-        whole = aggregate(
-            self._accepted(f"n_rows <= {dense_limit}"),
-            "matrix_id",
-            "n_rows",
-            cells="flatten(sort_array(collect_list(struct(row_index, cells))).cells)",
-        )
+        rows = self._rows_of(self._accepted.where(F.col("n_rows") <= dense_limit))
+        in_order = F.sort_array(F.collect_list(F.struct("row_index", "cells")))
+        whole = rows.groupBy("matrix_id", "n_rows").agg(F.flatten(in_order["cells"]).alias("cells"))
         schema = ", ".join(["matrix_id BIGINT", "vertex INT", *(f"{name} DOUBLE" for name in scores)])
         return whole.mapInArrow(partial(_score_batches, kernel=kernel, scores=scores), schema)
 
 
-def _links(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "posexplode(cells) AS (column_index, weight)").where("weight <> 0")
+def _links(rows: DataFrame, orientation: str) -> DataFrame:
+    if orientation not in ORIENTATIONS:
+        raise ValueError(f"orientation must be one of {sorted(ORIENTATIONS)}")
+    cells = rows.select("*", F.posexplode("cells").alias("column_index", "weight")).where("weight <> 0")
+    return cells.withColumnsRenamed(dict(zip(ORIENTATIONS[orientation], ("src", "dst"))))
 
 
 def _column_test(rows: DataFrame) -> DataFrame:
     """(matrix_id, is_stochastic): whether every column sums to 1."""
-    cells = rows.selectExpr("matrix_id", "posexplode(cells) AS (column_index, cell)")
-    sums = aggregate(cells, "matrix_id", "column_index", total="sum(cell)")
-    return aggregate(sums, "matrix_id", is_stochastic=f"bool_and(abs(total - 1) <= {STOCHASTIC_TOLERANCE})")
+    cells = rows.select("matrix_id", F.posexplode("cells").alias("column_index", "cell"))
+    sums = cells.groupBy("matrix_id", "column_index").agg(F.sum("cell").alias("total"))
+    return sums.groupBy("matrix_id").agg(F.bool_and(is_one("total")).alias("is_stochastic"))
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], kernel: Callable, scores: list[str]) -> Iterator[pa.RecordBatch]:
+def _score_batches(
+    batches: Iterator[pa.RecordBatch], kernel: Callable, scores: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Stack the matrices of equal size, so that one numpy call advances all of them."""
     for batch in batches:
         sizes = batch["n_rows"].to_numpy()
@@ -149,7 +151,9 @@ def _dense_pagerank(matrices: np.ndarray, iterations: int, damping: float) -> li
     return [ranks]
 
 
-def _dense_hits(matrices: np.ndarray, iterations: int, floor: float) -> list[np.ndarray]:
+def _dense_hits(matrices: np.ndarray, iterations: int) -> list[np.ndarray]:
+    """Authorities and hubs, which are the last two vectors of a sequence that alternates between them."""
+
     def divided(values: np.ndarray, by: np.ndarray) -> np.ndarray:
         return values / np.where(by > 0, by, 1)
 
@@ -158,4 +162,4 @@ def _dense_hits(matrices: np.ndarray, iterations: int, floor: float) -> list[np.
     for links in [matrices.transpose(0, 2, 1), matrices] * iterations:
         sums = links @ scores[-1]
         scores = [scores[-1], divided(sums, sums.sum(axis=1, keepdims=True))]
-    return [np.where(score < floor, 0.0, score) for score in scores]
+    return [np.where(score < SCORE_FLOOR, 0.0, score) for score in scores]

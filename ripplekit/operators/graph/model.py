@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate, stack
-from ripplekit.operators.iteration import Progress, checkpoint
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.skew import salted_join
+
+ENDS = ("src", "dst")
 
 
 @dataclass(frozen=True)
@@ -16,47 +19,61 @@ class Graph:
     """A directed graph whose vertices are numbered, since loops join much faster on one BIGINT.
 
     ``vertices`` has the caller's columns and ``node``, which is never negative. ``links`` has one row per
-    pair of nodes: ``src``, ``dst``, a positive ``weight``, and whatever else the caller supplied.
+    pair of nodes: ``src``, ``dst``, a positive ``weight``, and whatever else the caller supplied. Several
+    separate graphs can be held as one; ``within`` then names the columns of both tables that tell them apart.
     """
 
     vertices: DataFrame
     links: DataFrame
     n_vertices: int
+    within: Sequence[str] = ()
 
     @classmethod
-    def of(cls, vertices: DataFrame, edges: DataFrame, progress: Progress | None = None) -> Graph:
+    def of(cls, vertices: DataFrame, edges: DataFrame, within: Sequence[str] = (), loop: Loop | None = None) -> Graph:
         """Build a graph from vertices with a unique ``id`` of any type and edges between such ids.
 
         Edges with an unknown end are left out, and parallel edges add up in every other column. A run that
-        may be resumed passes its ``progress``, so that the numbers stay the same.
+        may be resumed passes its ``loop``, so that the numbers stay the same.
         """
-        numbered = vertices.selectExpr("*", "monotonically_increasing_id() AS node")
-        numbered = progress.keep("vertices", numbered) if progress else checkpoint(numbered)
-        links = sum_parallel(edges)
-        for end in ("src", "dst"):
-            nodes = numbered.selectExpr(f"id AS {end}", "node")
-            links = lookup(links, nodes, end, like=edges).drop(end).withColumnRenamed("node", end)
-        return cls(numbered, checkpoint(links), numbered.count())
+        return cls._numbered(vertices, sum_parallel(edges, within), edges, within, loop)
 
     @classmethod
-    def spanned_by(cls, edges: DataFrame, **vertex_columns: str) -> Graph:
-        """Build the graph whose vertices are the ends of ``edges``.
-
-        Each vertex gets ``link_weight``, the weight of all its edges, and one SQL expression per keyword.
-        """
-        edges = checkpoint(sum_parallel(edges))
-        ends = stack(edges.selectExpr("src AS id", "weight"), edges.selectExpr("dst AS id", "weight"))
-        vertices = aggregate(ends, "id", link_weight="sum(weight)", **vertex_columns)
-        return cls.of(vertices, edges)
+    def spanned_by(cls, edges: DataFrame, within: Sequence[str] = ()) -> Graph:
+        """Build the graph whose vertices are the ends of ``edges``."""
+        links = materialize(sum_parallel(edges, within))
+        vertices = links.select(*within, F.explode(F.array(*ENDS)).alias("id")).distinct()
+        return cls._numbered(vertices, links, links, within, None)
 
+    def inbound_sum(self, column: str, name: str) -> DataFrame:
+        """(node, ``name``): the sum of a link column over each node's inbound links, where it has any."""
+        return self.links.groupBy(F.col("dst").alias("node")).agg(F.sum(column).alias(name))
 
-def sum_parallel(edges: DataFrame) -> DataFrame:
+    @classmethod
+    def _numbered(
+        cls, vertices: DataFrame, links: DataFrame, keys_like: DataFrame, within: Sequence[str], loop: Loop | None
+    ) -> Graph:
+        vertices = vertices.withColumn("node", F.monotonically_increasing_id())
+        vertices = loop.constant("vertices", vertices) if loop else materialize(vertices)
+        for end in ENDS:
+            nodes = vertices.select(*within, F.col("id").alias(end), "node")
+            links = salted_join(links, nodes, [*within, end], keys_like=keys_like)
+            links = links.drop(end).withColumnRenamed("node", end)
+        return cls(vertices, materialize(links), vertices.count(), within)
+
+
+def sum_parallel(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per (src, dst), with the sums of all other columns."""
-    sums = {name: f"sum({name})" for name in edges.columns if name not in ("src", "dst")}
-    return aggregate(edges, "src", "dst", **sums)
+    keys = [*within, *ENDS]
+    return edges.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in edges.columns if name not in keys))
 
 
 def with_probability(links: DataFrame) -> DataFrame:
     """Add ``probability``: a link's weight over all the weight that leaves its source."""
-    totals = aggregate(links, "src", out_weight="sum(weight)")
-    return lookup(links, totals, "src").selectExpr(*links.columns, "weight / out_weight AS probability")
+    totals = links.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    probability = F.col("weight") / F.col("out_weight")
+    return salted_join(links, totals, "src").select(*links.columns, probability.alias("probability"))
+
+
+def attach(vertices: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the numeric columns of ``values`` by ``node``, with 0 for the vertices that it lacks."""
+    return vertices.join(values, "node", "left").fillna(0, [name for name in values.columns if name != "node"])

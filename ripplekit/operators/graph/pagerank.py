@@ -1,8 +1,12 @@
 """PageRank, for a fixed number of iterations or to convergence.
 
-An iteration hands the damped share of each rank along the links and gives the rest out again evenly, or
-by a restart vector. Many iterations run as one Spark job with one stage each, and the lineage is cut
-between these blocks.
+An iteration hands the damped part of each rank along the links. The rest *leaks* and is given out again,
+evenly or by a restart vector.
+
+What leaks is a total over all vertices, and fetching a total would end the Spark job at every iteration.
+So an extra vertex, the *pool*, holds it. The pool links to each vertex by its restart share, and each vertex
+links to the pool by how much of what it sends will leak in the following iteration. An iteration is then one
+join and one weighted sum, and a block of iterations is one Spark job with a stage for each.
 """
 
 from __future__ import annotations
@@ -10,23 +14,25 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripplekit.functions.numeric import number
-from ripplekit.operators.frames import aggregate, small_frame, stack
-from ripplekit.operators.graph.adjacency import attach, laid_out
-from ripplekit.operators.graph.model import Graph, with_probability
-from ripplekit.operators.iteration import Progress, checkpoint
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.frames import union_all
+from ripplekit.operators.graph.adjacency import Adjacency, pinned
+from ripplekit.operators.graph.model import Graph, attach, with_probability
+from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.skew import salted_join
 
 DAMPING = 0.85
 ITERATIONS = 100
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 1000
 
-_ITERATIONS_PER_CUT = 10
-_INFLOW = "sum(weight * rank) AS rank"
+_ITERATIONS_PER_SAVE = 20
+_ITERATIONS_PER_TRACE = 5
+
+# Rank that circles a closed loop of 1, 2, 3, 4 or 6 vertices is back in its place after this many iterations.
+_ITERATIONS_PER_TEST = 12
 
 
 @dataclass(frozen=True)
@@ -43,54 +49,50 @@ def iterate(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     *,
-    restart: str | None = None,
-    start: str | None = None,
+    restart: Column | None = None,
+    start: Column | None = None,
     recycle_dead_ends: bool = False,
-    part: str = "0L",
-    progress: Progress | None = None,
+    loop: Loop | None = None,
 ) -> DataFrame:
     """The graph's vertices with their ``rank`` after exactly ``iterations`` steps.
 
-    ``restart`` and ``start`` are SQL expressions over the vertices that each sum to 1; the restart is even
-    by default, and the start equal to it. The rank of a vertex without outbound links is lost unless
-    ``recycle_dead_ends`` gives it out again. To rank unconnected graphs side by side, ``part`` gives each
-    a number that is not negative, and the restart sums to 1 in each.
+    ``restart`` and ``start`` are expressions over the vertices that each sum to 1; the restart is even by
+    default, and the start equal to it. The damped rank of a vertex without outbound links is lost unless
+    ``recycle_dead_ends`` gives it out again. A resumable ``loop`` goes on after its last saved iteration.
     """
     _check(damping, iterations)
-    progress = progress or Progress(graph.links.sparkSession)
-    edges, initial = _pooled(graph, damping, restart, start, recycle_dead_ends, part)
-    ranks = progress.saved_state(initial)
-    if progress.step < iterations:
-        inflow = F.expr(_INFLOW)
-        with laid_out(edges, n_vertices=graph.n_vertices) as [adjacency]:
-            while (steps := min(_ITERATIONS_PER_CUT, iterations - progress.step)) > 0:
-                for _ in range(steps):
-                    ranks = adjacency.step(ranks, inflow)
-                ranks = progress.advance(ranks, steps)
-    return graph.vertices.join(ranks, "node", "left").fillna({"rank": 0.0})
+    loop = loop or Loop(graph.links.sparkSession)
+    edges, initial = _with_pool(graph, damping, restart, start, recycle_dead_ends)
+    ranks = loop.state(initial)
+    if loop.step < iterations:
+        with pinned(edges) as adjacency:
+            while steps := min(_ITERATIONS_PER_SAVE, iterations - loop.step):
+                ranks = loop.save(_iterates(adjacency, ranks, steps)[-1], steps)
+    return attach(graph.vertices, ranks)
 
 
 def trace(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """For each iteration of `iterate`: total rank, the greatest share of it, and how far all shares moved."""
     _check(damping, iterations)
-    spark = graph.links.sparkSession
-    progress = Progress(spark)
-    edges, ranks = _pooled(graph, damping)
-    inflow = F.expr(_INFLOW)
-    rows = []
-    with laid_out(edges, n_vertices=graph.n_vertices) as [adjacency]:
-        ranks = progress.advance(ranks, 0)
-        while (steps := min(_ITERATIONS_PER_CUT, iterations - progress.step)) > 0:
-            vectors = [ranks]
-            for _ in range(steps):
-                vectors.append(adjacency.step(vectors[-1], inflow))
-            tagged = stack(*(vector.selectExpr("*", f"{i} AS step") for i, vector in enumerate(vectors)))
-            columns = {f"rank{i}": f"sum(if(step = {i}, rank, 0D))" for i in range(steps + 1)}
-            block = progress.advance(aggregate(tagged, "node", **columns), steps)
-            rows += _block_statistics(block.where("node >= 0"), steps)
-            ranks = block.selectExpr("node", f"rank{steps} AS rank")
-    schema = "iteration INT, total_rank DOUBLE, max_share DOUBLE, share_change DOUBLE"
-    return small_frame(spark, ((i, *row) for i, row in enumerate(rows, 1)), schema)
+    edges, ranks = _with_pool(graph, damping)
+    blocks = [ranks.withColumn("iteration", F.lit(0))]
+    with pinned(edges) as adjacency:
+        for done in range(0, iterations, _ITERATIONS_PER_TRACE):
+            iterates = _iterates(adjacency, ranks, min(_ITERATIONS_PER_TRACE, iterations - done))
+            numbered = (vector.withColumn("iteration", F.lit(i)) for i, vector in enumerate(iterates, done + 1))
+            blocks.append(materialize(union_all(*numbered)))
+            ranks = blocks[-1].where(F.col("iteration") == done + len(iterates)).drop("iteration")
+
+    history = union_all(*blocks).where("node >= 0")
+    one_per_iteration = F.broadcast(history.groupBy("iteration").agg(F.sum("rank").alias("total_rank")))
+    shares = history.join(one_per_iteration, "iteration").withColumn("share", F.try_divide("rank", "total_rank"))
+    change = F.abs(F.col("share") - F.lag("share").over(Window.partitionBy("node").orderBy("iteration")))
+    return (
+        shares.withColumn("change", change)
+        .where("iteration > 0")
+        .groupBy("iteration", "total_rank")
+        .agg(F.max("share").alias("max_share"), F.sum("change").alias("share_change"))
+    )
 
 
 def solve(
@@ -99,115 +101,119 @@ def solve(
     *,
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
-    start: str | None = None,
+    start: Column | None = None,
     leaders: int | None = None,
 ) -> Solution:
     """The stationary ranks, with the rank of dead ends spread evenly, so that they sum to 1 on any graph.
 
     It stops when the last block's greatest relative change of any rank, carried on as a geometric series,
     is within ``tolerance``. If only some ``leaders`` matter, it stops once the error of all ranks together
-    is provably within ``tolerance`` of the lowest of theirs. ``start``, an expression over the vertices, may
-    name earlier ranks of any scale.
+    is provably within ``tolerance`` of the lowest of theirs. ``start`` may name earlier ranks of any scale.
     """
-    _check(damping, max_iterations)
-    progress = Progress(graph.links.sparkSession)
-    state = _with_leak(graph, damping, recycle_dead_ends=True).selectExpr(
-        "node", "leak", f"double({start or 1}) AS rank"
-    )
-    # Within a block, ranks are scaled so that every vertex restarts with exactly 1. Only what arrives over
-    # links then needs carrying from step to step, and no step waits for a total.
-    inflow = F.expr("sum(weight * (1 + coalesce(inflow, 0D))) AS inflow")
-    totals = {"total": "sum(rank)", "restarted": "avg(rank * leak)"}
-    changes = {"greatest_change": "max(abs(rank - earlier) / rank)", "total_change": "sum(abs(rank - earlier))"}
-    converged = graph.n_vertices == 0
-    with laid_out(_damped(graph, damping), n_vertices=graph.n_vertices) as [adjacency]:
-        state = state.repartition(adjacency.partitions, "node")
-        state = progress.advance(progress.measure(state, **totals), 0)
-        while not converged and (steps := min(_ITERATIONS_PER_CUT, max_iterations - progress.step)) > 0:
-            unit = progress.history[-1]["restarted"] or 1
-            state = state.selectExpr("node", "leak", f"rank / {number(unit)} AS earlier")
-            arrived = state.selectExpr("node", "earlier - 1 AS inflow")
-            for _ in range(steps):
-                arrived = adjacency.step(arrived, inflow, "left")
-            state = attach(state, arrived).selectExpr("*", "1 + coalesce(inflow, 0D) AS rank")
-            state = progress.measure(state, **changes, **totals)
-            state = progress.advance(state.select("node", "leak", "rank"), steps)
-            converged = _error(state, progress.history[-1], damping**steps, leaders) <= tolerance / (1 + tolerance)
-    ranks = state.selectExpr("node", f"rank / {number(progress.history[-1]['total'] or 1)} AS rank")
-    return Solution(graph.vertices.join(ranks, "node"), progress.step, converged)
-
-
-def push_once(graph: Graph, start: str, damping: float = DAMPING) -> DataFrame:
+    _check(damping, max_iterations - 1)
+    loop = Loop(graph.links.sparkSession)
+    edges, ranks = _with_pool(graph, damping, start=start, recycle_dead_ends=True)
+    rank, change = F.col("rank"), F.col("rank") - F.col("earlier")
+    measures = {
+        "total": F.sum(F.when(F.col("node") >= 0, rank)),
+        "total_change": F.sum(F.abs(change)),
+        "greatest_change": F.max(F.abs(F.try_divide(change, rank))),
+    }
+    converged, earlier_change = False, None
+    with pinned(edges) as adjacency:
+        while not converged and (steps := min(_ITERATIONS_PER_TEST, max_iterations - loop.step)):
+            block = _iterates(adjacency, ranks, steps)[-1].join(ranks.toDF("node", "earlier").hint("shuffle_hash"), "node")
+            block = loop.save(loop.measure(block, **measures), steps)
+            measured, decay = loop.history[-1], damping**steps
+            converged = _error_left(block, measured, decay, leaders) <= tolerance / (1 + tolerance)
+            leap = _leap(measured["total_change"], earlier_change, decay)
+            ranks = block.select("node", (rank + leap * change).alias("rank"))
+            earlier_change = None if leap else measured["total_change"]
+    ranks = block.select("node", (rank / (measured["total"] or 1)).alias("rank"))
+    return Solution(attach(graph.vertices, ranks), loop.step, converged)
+
+
+def push_once(graph: Graph, start: Column, damping: float = DAMPING) -> DataFrame:
     """The vertices with the undamped ``inflow`` and the ``rank`` one step after a start that sums to 1."""
     _check(damping, 1)
-    sources = graph.vertices.selectExpr("node AS src", f"{start} AS source_rank")
-    sent = lookup(with_probability(graph.links), sources, "src", like=graph.links)
-    arrived = aggregate(sent.withColumnRenamed("dst", "node"), "node", inflow="sum(probability * source_rank)")
-    rank = f"{number(damping)} * inflow + {number(1 - damping)} * {even_share(graph)}"
-    return graph.vertices.join(arrived, "node", "left").fillna({"inflow": 0.0}).selectExpr("*", f"{rank} AS rank")
+    sources = graph.vertices.select(F.col("node").alias("src"), start.alias("source_rank"))
+    sent = salted_join(with_probability(graph.links), sources, "src", keys_like=graph.links)
+    inflow = F.sum(F.col("probability") * F.col("source_rank")).alias("inflow")
+    pushed = attach(graph.vertices, sent.groupBy(F.col("dst").alias("node")).agg(inflow))
+    return pushed.withColumn("rank", damping * F.col("inflow") + (1 - damping) * even_share(graph))
 
 
-def even_share(graph: Graph) -> str:
-    """1/N as a SQL literal."""
-    return number(1 / max(graph.n_vertices, 1))
+def even_share(graph: Graph) -> Column:
+    """1/N."""
+    return F.lit(1 / max(graph.n_vertices, 1))
 
 
 def _check(damping: float, iterations: int) -> None:
-    if not 0 <= damping <= 1 or iterations < 0:
-        raise ValueError("damping must lie between 0 and 1, and iterations must not be negative")
-
-
-def _error(state: DataFrame, measures: dict, decay: float, leaders: int | None) -> float:
-    """The relative error that is left after a block, which shrinks the summed error at least by ``decay``."""
-    to_come = decay / (1 - decay) if decay < 1 else math.inf
-    if leaders is None:
-        return measures["greatest_change"] * to_come
-    lowest = state.orderBy(F.desc("rank")).limit(leaders).selectExpr("min(rank)").first()[0]
-    return 2 * measures["total_change"] * to_come / lowest
+    if not 0 <= damping <= 1:
+        raise ValueError("damping must lie between 0 and 1")
+    if iterations < 0:
+        raise ValueError("too few iterations")
 
 
-def _damped(graph: Graph, damping: float) -> DataFrame:
-    return with_probability(graph.links).selectExpr("src", "dst", f"{number(damping)} * probability AS weight")
+def _iterates(adjacency: Adjacency, ranks: DataFrame, steps: int) -> list[DataFrame]:
+    """The (node, rank) vectors after each of the next ``steps`` iterations, none of them computed yet."""
+    inflow = F.sum(F.col("weight") * F.col("rank")).alias("rank")
+    vectors = [ranks]
+    for _ in range(steps):
+        vectors.append(adjacency.send(vectors[-1], inflow))
+    return vectors[1:]
 
 
-def _with_leak(graph: Graph, damping: float, recycle_dead_ends: bool) -> DataFrame:
-    """The vertices with ``leak``, the part of their rank that is given out again by restarts."""
-    if not recycle_dead_ends:
-        return graph.vertices.selectExpr("*", f"{number(1 - damping)} AS leak")
-    linking = graph.links.selectExpr("src AS node", f"{number(1 - damping)} AS leak").distinct()
-    return graph.vertices.join(linking, "node", "left").fillna({"leak": 1.0})
-
-
-def _pooled(
+def _with_pool(
     graph: Graph,
     damping: float,
-    restart: str | None = None,
-    start: str | None = None,
+    restart: Column | None = None,
+    start: Column | None = None,
     recycle_dead_ends: bool = False,
-    part: str = "0L",
 ) -> tuple[DataFrame, DataFrame]:
-    """Edges and start ranks of a graph on which a whole iteration is one plain weighted sum.
+    """The weighted edges and the start vector of the graph and its pool, whose node is negative."""
+    if graph.within:
+        pools = graph.vertices.groupBy(*graph.within).agg((-1 - F.min("node")).alias("pool"), F.count("*").alias("size"))
+        vertices, even = salted_join(graph.vertices, pools, graph.within), 1 / F.col("size")
+    else:
+        vertices, even = graph.vertices.withColumn("pool", F.lit(-1).cast("bigint")), even_share(graph)
+    if recycle_dead_ends:
+        linking = graph.links.select(F.col("src").alias("node")).distinct().withColumn("leak", F.lit(1.0 - damping))
+        vertices = vertices.join(linking, "node", "left").fillna({"leak": 1.0})
+    else:
+        vertices = vertices.withColumn("leak", F.lit(1.0 - damping))
+    restart = even if restart is None else restart
+    start = restart if start is None else start
+    vertices = materialize(vertices.select("node", "pool", "leak", restart.alias("restart"), start.alias("rank")))
+
+    links = with_probability(graph.links).select("src", "dst", (damping * F.col("probability")).alias("weight"))
+    restarts = vertices.where("restart > 0").select("pool", "node", "restart").toDF(*links.columns)
+    edges = links.union(restarts)
+    targets = vertices.select(F.col("node").alias("dst"), "pool", "leak")
+    leaking = salted_join(edges, targets, "dst", keys_like=graph.links)
+    to_pool = leaking.groupBy("src", "pool").agg(F.sum(F.col("weight") * F.col("leak")))
+    in_pool = vertices.groupBy("pool").agg(F.sum(F.col("rank") * F.col("leak")))
+    return edges.union(to_pool), vertices.select("node", "rank").union(in_pool)
+
+
+def _error_left(block: DataFrame, measured: dict, decay: float, leaders: int | None) -> float:
+    """The relative error after a block, which shrinks the summed error at least by the factor ``decay``."""
+    if not measured["total_change"]:
+        return 0.0
+    still_to_come = decay / (1 - decay) if decay < 1 else math.inf
+    if leaders is None:
+        return measured["greatest_change"] * still_to_come
+    lowest = block.where("node >= 0").orderBy(F.desc("rank")).limit(leaders).agg(F.min("rank")).first()[0]
+    return measured["total_change"] * still_to_come / lowest if lowest > 0 else math.inf
 
-    Restarts need a total over all vertices, which would end the Spark job at every iteration. So an extra
-    vertex, the pool, with a negative number, holds that total. It links to each vertex by its restart
-    share, and each vertex links to it by how much of what it sends will leak in the following step.
+
+def _leap(change: float | None, earlier_change: float | None, decay: float) -> float:
+    """How many times the last block's change to add at once, by Aitken extrapolation (Kamvar et al., 2003).
+
+    When the change shrinks about as slowly as damping allows, one slow part of the error dominates, and its
+    geometric series can be summed. With a ``decay`` under one half, even a wrong leap leaves the error falling.
     """
-    restart = restart or even_share(graph)
-    vertices = _with_leak(graph, damping, recycle_dead_ends).selectExpr(
-        "node", "leak", f"{restart} AS restart", f"{start or restart} AS rank", f"-1L - {part} AS pool"
-    )
-    restarts = vertices.where("restart > 0").selectExpr("pool AS src", "node AS dst", "restart AS weight")
-    edges = checkpoint(stack(_damped(graph, damping), restarts))
-    leaking = lookup(edges, vertices.selectExpr("node AS dst", "leak", "pool"), "dst")
-    to_pool = aggregate(leaking, "src", "pool", weight="sum(weight * leak)").withColumnRenamed("pool", "dst")
-    pools = aggregate(vertices, "pool", rank="sum(rank * leak)").withColumnRenamed("pool", "node")
-    return stack(edges, to_pool), stack(vertices.select("node", "rank"), pools)
-
-
-def _block_statistics(block: DataFrame, steps: int) -> list[tuple[float, float, float]]:
-    """Total, greatest share and change of shares for the columns ``rank1`` to ``rank<steps>``."""
-    totals = block.selectExpr(*(f"coalesce(sum(rank{i}), 0D)" for i in range(steps + 1))).first()
-    shares = [f"rank{i} / {number(total or 1)}" for i, total in enumerate(totals)]
-    measures = [f"array(max({new}), sum(abs({new} - {old})))" for old, new in zip(shares, shares[1:])]
-    measured = block.selectExpr(*measures).first()
-    return [(total, greatest, change or 0.0) for total, (greatest, change) in zip(totals[1:], measured)]
+    if not change or not earlier_change or decay >= 0.5:
+        return 0.0
+    ratio = min(change / earlier_change, decay)
+    return ratio / (1 - ratio) if ratio > decay / 2 else 0.0

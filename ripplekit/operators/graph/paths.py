@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate, stack
-from ripplekit.operators.graph.adjacency import attach, laid_out
-from ripplekit.operators.graph.model import Graph
-from ripplekit.operators.iteration import Progress, counted_checkpoint, scratch_table
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.graph.adjacency import pinned
+from ripplekit.operators.graph.model import ENDS, Graph
+from ripplekit.operators.lineage import Loop, materialize, materialize_counted
+from ripplekit.operators.skew import salted_join
 
+_HOPS_PER_SAVE = 5
 _HOPS_PER_CONTRACTION = 10
 
 
@@ -18,24 +18,27 @@ def nearest_start(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from all starts at once, to any depth.
 
     ``vertices`` has a unique ``node`` and ``start``, the name of a start and null for all others. Steps
-    follow (src, dst) edges between these vertices. The result has one row per reachable ``node``, with its
-    ``hops`` and the least ``start`` at that distance.
+    follow distinct (src, dst) edges between these vertices. The result has one row per reachable ``node``,
+    with its ``hops`` and the least ``start`` at that distance.
+
+    Only newly reached vertices send. The others just keep their row, over an edge of length 0 to themselves.
     """
-    progress = Progress(vertices.sparkSession)
-    state = vertices.selectExpr("node", "start", "if(start IS NULL, NULL, 0) AS hops", "start IS NOT NULL AS is_new")
-    state, n_vertices = counted_checkpoint(state)
-    with laid_out(edges.select("src", "dst"), n_vertices=n_vertices) as [adjacency]:
-        while not progress.history or progress.history[-1]["n_new"]:
-            offers = adjacency.join(state.where("is_new")).selectExpr("dst AS node", "start", "hops")
-            best = aggregate(offers, "node", offered_start="min(start)", offered_hops="min(hops) + 1")
-            state = attach(state, best).selectExpr(
-                "node",
-                "coalesce(start, offered_start) AS start",
-                "coalesce(hops, offered_hops) AS hops",
-                "hops IS NULL AND offered_hops IS NOT NULL AS is_new",
-            )
-            state = progress.advance(progress.measure(state, n_new="count_if(is_new)"))
-    return state.where("hops IS NOT NULL").drop("is_new")
+    steps = salted_join(edges, vertices.select(F.col("node").alias("dst")), "dst", "left_semi")
+    steps = steps.select(*ENDS, F.lit(1).alias("length")).union(vertices.select("node", "node", F.lit(0)))
+    carries = F.col("is_new") | (F.col("length") == 0)
+    best = F.min(F.struct((F.col("best.hops") + F.col("length")).alias("hops"), "best.start")).alias("best")
+    is_new = (F.min("length") == 1).alias("is_new")
+
+    loop = Loop(vertices.sparkSession)
+    reached = vertices.where("start IS NOT NULL").select(
+        "node", F.struct(F.lit(0).alias("hops"), "start").alias("best"), F.lit(True).alias("is_new")
+    )
+    with pinned(steps) as adjacency:
+        while not loop.history or loop.history[-1]["n_new"]:
+            for _ in range(_HOPS_PER_SAVE):
+                reached = adjacency.send(reached, best, is_new, where=carries)
+            reached = loop.save(loop.measure(reached, n_new=F.count_if("is_new")), _HOPS_PER_SAVE)
+    return reached.select("node", "best.*")
 
 
 def components(graph: Graph) -> DataFrame:
@@ -45,28 +48,33 @@ def components(graph: Graph) -> DataFrame:
     the vertices of a smaller graph, until no link is left. Numbers are scrambled anew each time, so even a
     long chain shrinks by a constant factor. ``xxhash64`` maps single BIGINTs one to one, so none collide.
     """
-    members = graph.vertices.selectExpr("node", "node AS component")
-    links, n_links = counted_checkpoint(_between_clusters(graph.links))
-    lowest = F.expr("min(cluster) AS cluster")
-    progress = Progress(links.sparkSession)
+    loop = Loop(graph.links.sparkSession)
+    members = graph.vertices.select("node", F.col("node").alias("component"))
+    links, n_links = materialize_counted(_undirected(graph.links))
     while n_links:
-        both_ways = stack(links, links.selectExpr("dst AS src", "src AS dst"))
-        loops = both_ways.selectExpr("src", "src AS dst").distinct()
-        with laid_out(stack(both_ways, loops), n_vertices=0) as [adjacency]:
-            clusters = adjacency.edges.where("src = dst").selectExpr("src AS node", "xxhash64(src) AS cluster")
-            for _ in range(min(_HOPS_PER_CONTRACTION, n_links)):
-                clusters = adjacency.step(clusters, lowest)
-            clusters = scratch_table(clusters)
-
-        moved = lookup(members, clusters.withColumnRenamed("node", "component"), "component", "left")
-        members = progress.advance(moved.selectExpr("node", "coalesce(cluster, xxhash64(component)) AS component"))
-        renamed = links
-        for end in ("src", "dst"):
-            renamed = lookup(renamed, clusters.withColumnRenamed("node", end), end, like=links)
-            renamed = renamed.drop(end).withColumnRenamed("cluster", end)
-        links, n_links = counted_checkpoint(_between_clusters(renamed))
+        clusters = _clusters(links, min(_HOPS_PER_CONTRACTION, n_links))
+        moved = salted_join(members, clusters.withColumnRenamed("node", "component"), "component", "left")
+        members = loop.save(moved.select("node", F.coalesce("cluster", F.xxhash64("component")).alias("component")))
+        contracted = links
+        for end in ENDS:
+            contracted = salted_join(contracted, clusters.withColumnRenamed("node", end), end, keys_like=links)
+            contracted = contracted.drop(end).withColumnRenamed("cluster", end)
+        links, n_links = materialize_counted(_undirected(contracted))
     return graph.vertices.join(members, "node")
 
 
-def _between_clusters(links: DataFrame) -> DataFrame:
-    return links.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+def _clusters(links: DataFrame, hops: int) -> DataFrame:
+    """(node, cluster): the lowest scrambled number within ``hops`` of each end of a link."""
+    ways = F.array(*(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a in ENDS for b in ENDS))
+    lowest = F.min("cluster").alias("cluster")
+    with pinned(links.select(F.inline(ways)).distinct()) as adjacency:
+        ends = adjacency.edges.where("src = dst")
+        clusters = ends.select(F.col("src").alias("node"), F.xxhash64("src").alias("cluster"))
+        for _ in range(hops):
+            clusters = adjacency.send(clusters, lowest)
+        return materialize(clusters)
+
+
+def _undirected(links: DataFrame) -> DataFrame:
+    """Each link between two different nodes once, from the lower to the higher."""
+    return links.where("src <> dst").select(F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")).distinct()

@@ -1,12 +1,15 @@
-"""Sizes of neighbourhoods, estimated with HyperLogLog sketches so that no pairs of vertices are listed."""
+"""Sizes of neighbourhoods, estimated with HyperLogLog sketches so that no pairs of vertices are listed.
+
+A sketch of some ``precision`` has a standard error of about ``1.04 / sqrt(2 ** precision)``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate, stack
-from ripplekit.operators.iteration import scratch_table
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.lineage import materialize
+from ripplekit.operators.skew import salted_join
 
 # When a member's other groups add less than this to its largest one, the midpoint is estimate enough.
 _NARROW_RANGE = 0.04
@@ -16,47 +19,51 @@ def reach(starts: DataFrame, edges: DataFrame, steps: int, precision: int = 12)
     """For each start ``id``: the exact ``n_direct`` other ids one step away, and ``est_reach`` within ``steps``.
 
     The ids within k steps of a vertex are the union of those within k - 1 steps of itself and its
-    successors. Sketches are built from the far end back, and only for vertices that a start will need. Their
-    standard error is about ``1.04 / sqrt(2 ** precision)``.
+    successors. Sketches are built from the far end back, and only for vertices that a start will need.
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    edges = scratch_table(edges.where("src <> dst").select("src", "dst").distinct())
-    needed = starts.selectExpr("id AS src")
+    edges = materialize(edges.where("src <> dst").select("src", "dst").distinct())
+    needed = starts.select(F.col("id").alias("src"))
     layers = []
     for _ in range(steps):
-        needed = scratch_table(needed.distinct())
-        layers.append(stack(lookup(edges, needed, "src", "left_semi"), needed.selectExpr("src", "src AS dst")))
-        needed = layers[-1].selectExpr("dst AS src")
+        needed = materialize(needed.distinct())
+        layers.append(salted_join(edges, needed, "src", "left_semi").union(needed.select("src", "src")))
+        needed = layers[-1].select(F.col("dst").alias("src"))
 
-    n_direct = "count(*) - 1"
-    sketches = aggregate(layers.pop(), "src", sketch=f"hll_sketch_agg({_hashed('dst')}, {precision})", n_direct=n_direct)
+    n_direct = (F.count("*") - 1).alias("n_direct")
+    sketches = layers.pop().groupBy("src").agg(_sketch_of("dst", precision), n_direct)
     for layer in reversed(layers):
-        onward = scratch_table(sketches.selectExpr("src AS dst", "sketch"))
-        sketches = aggregate(lookup(layer, onward, "dst"), "src", sketch="hll_union_agg(sketch)", n_direct=n_direct)
-    estimate = "greatest(hll_sketch_estimate(sketch), n_direct + 1)"
-    return sketches.selectExpr("src AS id", "n_direct", f"{estimate} AS est_reach")
+        onward = materialize(sketches.select(F.col("src").alias("dst"), "sketch"))
+        merged = F.hll_union_agg("sketch").alias("sketch")
+        sketches = salted_join(layer, onward, "dst").groupBy("src").agg(merged, n_direct)
+    estimate = F.greatest(F.hll_sketch_estimate("sketch"), F.col("n_direct") + 1)
+    return sketches.select(F.col("src").alias("id"), "n_direct", estimate.alias("est_reach"))
 
 
-def fellow_members(memberships: DataFrame, precision: int = 14) -> DataFrame:
-    """For each ``member`` of (member, club) rows: its exact ``n_clubs``, and ``est_fellows`` in any of them.
+def neighbours(memberships: DataFrame, member: str, group: str, precision: int = 14) -> DataFrame:
+    """For each ``member``: its exact ``n_groups``, and ``est_neighbours``, the members of any of those groups.
 
-    The count, which includes the member, lies between the size of its largest club and the sum of their
-    sizes. That settles it for members of one club, or of one crowded club and some small ones, so the big
-    sketch of a crowded club is copied only to the few members that need it.
+    The count, which includes the member, lies between the size of its largest group and the sum of their
+    sizes. That settles it for members of one group, or of one crowded group and some small ones, so the big
+    sketch of a crowded group is copied only to the few members that need it.
     """
-    pairs = scratch_table(memberships.select("member", "club").distinct())
-    sized = lookup(pairs, aggregate(pairs, "club", size="count(*)"), "club")
-    bounds = scratch_table(aggregate(sized, "member", n_clubs="count(*)", low="max(size)", high="sum(size - 1) + 1"))
+    pairs = materialize(memberships.select(member, group).distinct())
+    size, low, high = F.count("*").alias("size"), F.col("low"), F.col("high")
+    bounds = materialize(
+        salted_join(pairs, pairs.groupBy(group).agg(size), group)
+        .groupBy(member)
+        .agg(F.count("*").alias("n_groups"), F.max("size").alias("low"), (F.sum(F.col("size") - 1) + 1).alias("high"))
+    )
 
-    undecided = bounds.where(f"high - low > {_NARROW_RANGE} * low").select("member")
-    sketches = aggregate(pairs, "club", sketch=f"hll_sketch_agg({_hashed('member')}, {precision})", size="count(*)")
-    gathered = lookup(lookup(pairs, undecided, "member", "left_semi"), sketches.where("size > 1"), "club", like=pairs)
-    merged = aggregate(gathered, "member", estimate="hll_sketch_estimate(hll_union_agg(sketch))")
-    estimate = "least(high, greatest(low, coalesce(estimate, (low + high + 1) div 2)))"
-    return bounds.join(merged, "member", "left").selectExpr("member", "n_clubs", f"{estimate} AS est_fellows")
+    undecided = salted_join(pairs, bounds.where(high - low > _NARROW_RANGE * low).select(member), member, "left_semi")
+    sketches = pairs.groupBy(group).agg(_sketch_of(member, precision), size).where("size > 1")
+    gathered = salted_join(undecided, sketches, group, keys_like=pairs)
+    merged = gathered.groupBy(member).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
+    estimate = F.least(high, F.greatest(low, F.coalesce("estimate", F.ceil((low + high) / 2))))
+    return bounds.join(merged, member, "left").select(member, "n_groups", estimate.alias("est_neighbours"))
 
 
-def _hashed(column: str) -> str:
-    """Sketches take only some types and skip empty strings; a hash stands in for any id."""
-    return f"xxhash64({column})"
+def _sketch_of(column: str, precision: int) -> Column:
+    """Sketches take only some types and skip empty strings, so a hash stands in for the id."""
+    return F.hll_sketch_agg(F.xxhash64(column), precision).alias("sketch")

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import is_finite, is_positive
-from ripplekit.operators.frames import aggregate, stack
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.graph.model import ENDS, sum_parallel
+from ripplekit.operators.skew import salted_join
 
 # How far a sum of weights may be from 1 and still count as scaled.
 STOCHASTIC_TOLERANCE = 1e-9
 
-_REASON = f"""CASE
-    WHEN src IS NULL OR dst IS NULL THEN 'missing_end'
-    WHEN src_known IS NULL THEN 'unknown_src'
-    WHEN dst_known IS NULL THEN 'unknown_dst'
-    WHEN weight IS NULL THEN 'missing_weight'
-    WHEN NOT {is_finite("weight")} THEN 'weight_not_finite'
-    WHEN weight <= 0 THEN 'weight_not_positive'
-END"""
+
+def is_one(total: str) -> Column:
+    """Whether a sum of weights counts as 1."""
+    return F.abs(F.col(total) - 1) <= STOCHASTIC_TOLERANCE
 
 
 def with_usable_weight(rows: DataFrame) -> DataFrame:
@@ -26,34 +23,47 @@ def with_usable_weight(rows: DataFrame) -> DataFrame:
     return rows.where(is_positive("weight"))
 
 
+def usable_links(vertices: DataFrame, rows: DataFrame) -> DataFrame:
+    """(src, dst, n_rows, weight) for each pair of vertices with usable rows."""
+    rows = with_usable_weight(rows).select(*ENDS, F.lit(1).alias("n_rows"), "weight")
+    links = sum_parallel(rows)
+    for end in ENDS:
+        links = salted_join(links, vertices.select(F.col("id").alias(end)), end, "left_semi", keys_like=rows)
+    return links.select(*rows.columns)
+
+
 def judge_links(vertices: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct rows, with ``n_copies`` and the ``reason`` why one is unusable, null if it is usable."""
-    judged = aggregate(rows, *rows.columns, n_copies="count(*)")
-    for end in ("src", "dst"):
-        known = vertices.selectExpr(f"id AS {end}", f"true AS {end}_known")
-        judged = lookup(judged, known, end, "left", like=rows)
-    return judged.selectExpr(*rows.columns, "n_copies", f"{_REASON} AS reason")
+    judged = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    for end in ENDS:
+        known = vertices.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known"))
+        judged = salted_join(judged, known, end, "left", keys_like=rows)
+    reason = (
+        F.when(F.isnull("src") | F.isnull("dst"), "missing_end")
+        .when(F.isnull("src_known"), "unknown_src")
+        .when(F.isnull("dst_known"), "unknown_dst")
+        .when(F.isnull("weight"), "missing_weight")
+        .when(~is_finite("weight"), "weight_not_finite")
+        .when(F.col("weight") <= 0, "weight_not_positive")
+    )
+    return judged.select(*rows.columns, "n_copies", reason.alias("reason"))
 
 
 def audit_outflow(vertices: DataFrame, rows: DataFrame) -> DataFrame:
     """Per vertex: usable rows out and in, rejected rows, outbound weight, and whether that weight is 1."""
-    judged = judge_links(vertices, rows.select("src", "dst", "weight"))
-    ends = judged.selectExpr(
-        "stack(2, src, true, dst, false) AS (id, outbound)", "reason IS NULL AS usable", "n_copies", "weight"
+    judged = judge_links(vertices, rows.select(*ENDS, "weight"))
+    ends = judged.unpivot(["weight", "n_copies", "reason"], list(ENDS), "end", "id")
+    usable, outbound, n_copies = F.isnull("reason"), F.col("end") == "src", F.col("n_copies")
+    totals = ends.groupBy("id").agg(
+        F.sum(F.when(usable & outbound, n_copies)).alias("n_out"),
+        F.sum(F.when(usable & ~outbound, n_copies)).alias("n_in"),
+        F.sum(F.when(~usable & outbound, n_copies)).alias("n_rejected"),
+        F.sum(F.when(usable & outbound, n_copies * F.col("weight"))).alias("out_weight"),
     )
-    totals = aggregate(
-        stack(ends, vertices.selectExpr("id", "true AS is_vertex")),
-        "id",
-        is_vertex="max(is_vertex)",
-        n_out="sum(if(usable AND outbound, n_copies, 0))",
-        n_in="sum(if(usable AND NOT outbound, n_copies, 0))",
-        n_rejected="sum(if(outbound AND NOT usable, n_copies, 0))",
-        out_weight="sum(if(usable AND outbound, n_copies * weight, 0))",
+    status = (
+        F.when(F.col("n_out") + F.col("n_in") == 0, "isolated")
+        .when(F.col("n_out") == 0, "dangling")
+        .when(is_one("out_weight"), "ok")
+        .otherwise("unscaled")
     )
-    status = f"""CASE
-        WHEN n_out = 0 AND n_in = 0 THEN 'isolated'
-        WHEN n_out = 0 THEN 'dangling'
-        WHEN abs(out_weight - 1) <= {STOCHASTIC_TOLERANCE} THEN 'ok'
-        ELSE 'unscaled'
-    END"""
-    return totals.where("is_vertex").drop("is_vertex").selectExpr("*", f"{status} AS status")
+    return vertices.select("id").join(totals, "id", "left").fillna(0).withColumn("status", status)

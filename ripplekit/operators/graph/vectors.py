@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate
-from ripplekit.operators.skew import lookup
+from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.skew import salted_join
 
+# Final scores below this are given as 0.
+SCORE_FLOOR = 1e-30
 
-def scale_to_one(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
-    """Divide a column by the sum of its magnitudes, over the table or per group. All zeros stay zeros."""
-    norms = aggregate(rows, *within, _norm=f"sum(abs({column}))")
-    with_norm = lookup(rows, norms, within) if within else rows.withColumn("_norm", norms.scalar())
-    return with_norm.withColumn(column, F.expr(f"if(_norm > 0, {column} / _norm, 0D)")).drop("_norm")
+
+def normalize(
+    rows: DataFrame, column: str, within: Sequence[str] = (), norm: Callable[[Column], Column] = F.sum
+) -> DataFrame:
+    """Divide a column by the sum, or another ``norm``, of its magnitudes, over the table or per group.
+
+    All zeros stay zeros.
+    """
+    norms = rows.groupBy(*within).agg(norm(F.abs(column)).alias("_norm"))
+    with_norm = salted_join(rows, norms, within) if within else rows.withColumn("_norm", norms.scalar())
+    return with_norm.withColumn(column, or_zero(F.try_divide(column, "_norm"))).drop("_norm")

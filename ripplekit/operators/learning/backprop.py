@@ -1,4 +1,8 @@
-"""The summed squared error of networks, and its gradient, over a distributed set of examples."""
+"""The summed squared error of networks, and its gradient, over a distributed set of examples.
+
+The examples are cached as dense blocks. In a pass, each task back-propagates over its blocks with numpy and
+returns one small array of sums, so only weights and gradients ever leave the executors.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.session import partitions_for, settings
+from ripplekit.session import partitions_for, sql_settings
 
 # Rows per stored block, and values per numpy temporary; the latter keeps the work inside the CPU's cache.
 _BLOCK_ROWS = 4096
@@ -22,7 +27,9 @@ _CHUNK_VALUES = 32_768
 _WORK_PER_ROW = 20
 
 # With more tasks than this, their partial sums are added up by a shuffle before they are fetched.
-_MAX_FETCHED_PARTIALS = 256
+MAX_FETCHED_PARTIALS = 256
+
+_PARTIALS = "task INT, sums BINARY"
 
 
 @dataclass(frozen=True)
@@ -35,18 +42,24 @@ class TrainingSet:
     n_tasks: int
 
     def evaluate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per row of weights: the sum of (y - output)^2 over all examples, and its gradient, in one pass."""
+        """Per row of weights: the sum of (y - output)^2 over all examples, and its gradient, in one pass.
+
+        Partial sums are added in the order of their tasks, so that a pass repeats to the last bit.
+        """
         vectors = np.atleast_2d(vectors)
         sums = np.zeros((len(vectors), 1 + vectors.shape[1]))
-        kernel = partial(_sum_over_blocks, vectors=vectors, n_inputs=self.n_inputs)
-        partials = self.blocks.mapInArrow(kernel, "task INT, sums BINARY")
-        if self.n_tasks > _MAX_FETCHED_PARTIALS:
-            partials = partials.selectExpr("*", f"task % {_MAX_FETCHED_PARTIALS} AS lot")
-            partials = partials.groupBy("lot").applyInArrow(_add_partials, "task INT, sums BINARY")
+        partials = self.blocks.mapInArrow(partial(_sum_over_blocks, vectors=vectors, n_inputs=self.n_inputs), _PARTIALS)
+        if self.n_tasks > MAX_FETCHED_PARTIALS:
+            lots = partials.withColumn("lot", F.col("task") % MAX_FETCHED_PARTIALS)
+            partials = lots.groupBy("lot").applyInArrow(_add_partials, _PARTIALS)
         for _, values in sorted(partials.collect()):
             sums += np.frombuffer(values).reshape(sums.shape)
         return sums[:, 0], sums[:, 1:]
 
+    def mean_loss(self, vector: np.ndarray) -> float | None:
+        """The mean of (y - output)^2 under one set of weights; None without examples."""
+        return float(self.evaluate(vector)[0][0]) / self.n_examples if self.n_examples else None
+
 
 @contextmanager
 def training_set(examples: DataFrame, n_inputs: int) -> Iterator[TrainingSet]:
@@ -56,7 +69,7 @@ def training_set(examples: DataFrame, n_inputs: int) -> Iterator[TrainingSet]:
     cores = min(partitions_for(spark, n_examples * _WORK_PER_ROW), spark.sparkContext.defaultParallelism)
     n_tasks = max(cores, partitions_for(spark, n_examples))
     blocks = examples.select("features", "y").repartition(n_tasks).mapInArrow(_pack, "block BINARY")
-    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": False}):
         blocks.persist()
         try:
             yield TrainingSet(blocks, n_inputs, n_examples, n_tasks)
@@ -64,16 +77,6 @@ def training_set(examples: DataFrame, n_inputs: int) -> Iterator[TrainingSet]:
             blocks.unpersist()
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-values))
-
-
-def sigmoid_slope(activated: np.ndarray) -> np.ndarray:
-    """The derivative of the sigmoid, from its value."""
-    return activated * (1 - activated)
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in filter(len, batches):
         features = rows["features"].flatten().to_numpy().reshape(rows.num_rows, -1)
@@ -97,16 +100,25 @@ def _sum_over_blocks(batches: Iterator[pa.RecordBatch], vectors: np.ndarray, n_i
 def _back_propagate(inputs: np.ndarray, targets: np.ndarray, layers: np.ndarray) -> np.ndarray:
     """Loss and gradient of several networks on one block. Axes are (network, unit, example)."""
     w1, w2 = layers[:, :-1], layers[:, -1:]
-    hidden = sigmoid(w1.transpose(0, 2, 1) @ inputs)
-    output = sigmoid(w2 @ hidden)
+    hidden = _activate(w1.transpose(0, 2, 1), inputs)
+    output = _activate(w2, hidden)
     error = output - targets
-    blame = 2 * error * sigmoid_slope(output)
-    by_w1 = (inputs * blame) @ sigmoid_slope(hidden).transpose(0, 2, 1) * w2
-    by_w2 = blame @ hidden.transpose(0, 2, 1)
+    by_output_sum = 2 * error * (output - output**2)
+    by_w1 = (inputs * by_output_sum) @ (hidden - hidden**2).transpose(0, 2, 1) * w2
+    by_w2 = by_output_sum @ hidden.transpose(0, 2, 1)
     loss = error @ error.transpose(0, 2, 1)
     return np.hstack([part.reshape(len(layers), -1) for part in (loss, by_w1, by_w2)])
 
 
+def _activate(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The sigmoid of ``weights @ inputs``, worked out in place."""
+    values = -weights @ inputs
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    return np.reciprocal(values, out=values)
+
+
 def _add_partials(partials: pa.Table) -> pa.Table:
     partials = partials.sort_by("task")
     total = sum(np.frombuffer(values.as_buffer()) for values in partials["sums"])

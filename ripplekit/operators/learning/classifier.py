@@ -1,4 +1,7 @@
-"""Two-class models built on the sigmoid network, trained in few passes over the data."""
+"""Two-class models built on the sigmoid network, trained in few passes over the data.
+
+Where only the trained network matters and not the path to it, BFGS gets there in a few dozen passes.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +9,42 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.functions.numeric import number
 from ripplekit.operators.learning.backprop import training_set
-from ripplekit.operators.learning.descent import minimise
+from ripplekit.operators.learning.descent import LEARNING_RATE
 from ripplekit.operators.learning.network import Network
 
 # Start weights lie within this distance of 0, far enough for the hidden units to differ from the outset.
 _START_RANGE = 2.0
 
+# This much of the squared weights is added to the mean loss, which keeps the units from saturating.
+_WEIGHT_DECAY = 1e-5
+
+# A pass tries these multiples of the proposed step at once, in place of a line search.
+_STEP_LENGTHS = np.array([[0.25], [1.0], [4.0]])
+
 
 def fit_network(
     examples: DataFrame, n_inputs: int, n_hidden: int, seed: int, n_starts: int = 4, passes: int = 25
 ) -> Network:
-    """A network with a low squared error on usable (features, y) rows. Several starts guard against a stall."""
+    """A network with a low squared error on usable (features, y) rows.
+
+    Several starts guard against a stall. They share each pass, and the best is kept.
+    """
     generator = np.random.default_rng(seed)
     starts = [Network.random(n_inputs, n_hidden, generator, -_START_RANGE, _START_RANGE) for _ in range(n_starts)]
+    searches = [_Search(start.vector) for start in starts]
     with training_set(examples, n_inputs) as cached:
-        return minimise(cached, starts, passes)
+        for _ in range(passes if cached.n_examples else 0):
+            trials = np.array([search.trials() for search in searches])
+            losses, gradients = cached.evaluate(np.vstack(trials))
+            losses = losses.reshape(trials.shape[:2]) / cached.n_examples + _WEIGHT_DECAY * (trials**2).sum(axis=2)
+            gradients = gradients.reshape(trials.shape) / cached.n_examples + 2 * _WEIGHT_DECAY * trials
+            for search, *tried in zip(searches, trials, losses, gradients):
+                search.learn(*tried)
+    return Network.from_vector(min(searches, key=lambda search: search.loss).point, n_hidden)
 
 
 @dataclass(frozen=True)
@@ -37,18 +57,42 @@ class CountClassifier:
     @classmethod
     def fit(cls, rows: DataFrame, counts: Sequence[str], target: str, n_hidden: int, seed: int) -> CountClassifier:
         """Learn a boolean ``target`` from the ``counts``."""
-        spread = rows.selectExpr(*(f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in counts)).first()
+        spread = rows.agg(*(F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in counts)).first()
         scaling = {name: [mean or 0.0, deviation or 1.0] for name, (mean, deviation) in zip(counts, spread)}
-        examples = rows.selectExpr(_features(scaling), f"double({target}) AS y")
+        examples = rows.select(_features(scaling), F.col(target).cast("double").alias("y"))
         return cls(scaling, fit_network(examples, len(counts) + 1, n_hidden, seed))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, between 0 and 1."""
-        scored = self.network.score(rows.selectExpr("*", _features(self.scaling)))
-        return scored.selectExpr(*rows.columns, "output AS score")
+        scored = self.network.score(rows.select("*", _features(self.scaling)))
+        return scored.select(*rows.columns, F.col("output").alias("score"))
 
 
-def _features(scaling: Mapping[str, Sequence[float]]) -> str:
+def _features(scaling: Mapping[str, Sequence[float]]) -> Column:
     """The standardised logarithms, and a constant 1 that stands in for the biases the network lacks."""
-    scaled = [f"(log1p({name}) - {number(mean)}) / {number(deviation)}" for name, (mean, deviation) in scaling.items()]
-    return f"array({', '.join(scaled)}, 1D) AS features"
+    scaled = [(F.log1p(name) - mean) / deviation for name, (mean, deviation) in scaling.items()]
+    return F.array(*scaled, F.lit(1.0)).alias("features")
+
+
+class _Search:
+    """One BFGS descent: the best ``point`` so far, and what its steps have shown of the curvature."""
+
+    def __init__(self, point: np.ndarray):
+        self.point, self.loss, self._gradient = point, np.inf, np.zeros_like(point)
+        self._inverse_curvature = np.eye(len(point)) * LEARNING_RATE
+
+    def trials(self) -> np.ndarray:
+        return self.point - _STEP_LENGTHS * (self._inverse_curvature @ self._gradient)
+
+    def learn(self, trials: np.ndarray, losses: np.ndarray, gradients: np.ndarray) -> None:
+        """Move to the best trial or, if none is an improvement, propose shorter steps next time."""
+        best = np.argmin(np.nan_to_num(losses, nan=np.inf))
+        if not losses[best] < self.loss:
+            self._inverse_curvature *= _STEP_LENGTHS.min() / _STEP_LENGTHS.max()
+            return
+        step, gradient_change = trials[best] - self.point, gradients[best] - self._gradient
+        if (agreement := step @ gradient_change) > 1e-18:
+            projection = np.eye(len(step)) - np.outer(step, gradient_change) / agreement
+            self._inverse_curvature = projection @ self._inverse_curvature @ projection.T
+            self._inverse_curvature += np.outer(step, step) / agreement
+        self.point, self.loss, self._gradient = trials[best], losses[best], gradients[best]

@@ -1,8 +1,15 @@
-"""Choosing network weights from full-batch gradients. Only weights and gradients leave the executors."""
+"""Full-batch gradient descent for networks, with a fixed step size.
+
+On much data, each step is one Spark job. On less, starting a job costs more than its work, and steps are
+taken in parallel instead, by Newton's method on a whole stretch of the path (Lim et al., 2024, "Parallelizing
+non-linear sequential models over the sequence length"). A job takes the gradients along a guess of the next
+steps. Those whose guess proves right are done, the first one always, and the others yield a better guess.
+Every step uses a gradient over all examples, and the path is that of single steps either way.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -20,7 +27,9 @@ _MAX_WEIGHTS_TIMES_EXAMPLES_PER_TASK = 3_000_000
 # A gradient taken this close to the true weights confirms a step. Beyond the reach, guessing stops.
 _CONFIRMED = 1e-8
 _REACH = 1.0
-_STEPS_PER_CURVATURE = 32
+
+# Curvature is measured at every so many guesses, by nudging each weight this much.
+_GUESSES_PER_CURVATURE = 32
 _NUDGE = 1e-6
 
 
@@ -30,45 +39,24 @@ def descend(
     steps: int,
     learning_rate: float = LEARNING_RATE,
     lookahead: int | None = None,
-) -> Network:
-    """The network after ``steps`` steps, each against the gradient of the mean loss over all examples.
+) -> Iterator[tuple[int, Network]]:
+    """Take ``steps`` steps against the gradient of the mean loss. Yields (steps taken, network) as it goes.
 
-    On much data, each step is one Spark job. When starting a job costs more than its work, a job takes the
-    gradients along a guess of the next ``lookahead`` steps. Steps whose guess proves right are done, the
-    first one always, and the others give a better guess. The path is that of single steps either way.
+    The first pair is for no steps and the last for all. ``lookahead`` is the most steps that one job may take.
     """
-    if not examples.n_examples:
-        return network
-    rate = learning_rate / examples.n_examples
+    rate = learning_rate / max(examples.n_examples, 1)
     lookahead = lookahead or _affordable_lookahead(examples, len(network.vector))
-    guesses = network.vector[None]
-    while steps > 0:
-        path, confirmed = _follow(examples, guesses[: min(steps, lookahead)], rate, lookahead)
-        guesses, steps = path[confirmed:], steps - confirmed
-    return Network.from_vector(guesses[0], network.n_hidden)
-
-
-def minimise(examples: TrainingSet, starts: Sequence[Network], passes: int, decay: float = 1e-5) -> Network:
-    """The best network that BFGS reaches from any of the starts, for when the path there does not matter.
-
-    It lowers the mean loss plus ``decay`` times the squared weights. All starts share each pass.
-    """
-    if not examples.n_examples:
-        return starts[0]
-    searches = [_Search(start.vector) for start in starts]
-    for _ in range(passes):
-        trials = np.array([search.trials() for search in searches])
-        losses, gradients = examples.evaluate(np.vstack(trials))
-        losses = losses.reshape(trials.shape[:2]) / examples.n_examples + decay * (trials**2).sum(axis=2)
-        gradients = gradients.reshape(trials.shape) / examples.n_examples + 2 * decay * trials
-        for search, *tried in zip(searches, trials, losses, gradients):
-            search.learn(*tried)
-    return Network.from_vector(min(searches, key=lambda search: search.loss).point, starts[0].n_hidden)
-
-
-def mean_loss(examples: TrainingSet, network: Network) -> float | None:
-    """The mean of (y - output)^2; None without examples."""
-    return float(examples.evaluate(network.vector)[0][0]) / examples.n_examples if examples.n_examples else None
+    guesses, taken = network.vector[None], 0
+    yield taken, network
+    while taken < steps:
+        if not examples.n_examples:
+            confirmed = steps
+        elif lookahead == 1:
+            guesses, confirmed = guesses - rate * examples.evaluate(guesses)[1], 1
+        else:
+            guesses, confirmed = _correct(examples, guesses[: min(steps - taken, lookahead)], rate, lookahead)
+        taken += confirmed
+        yield taken, Network.from_vector(guesses[0], network.n_hidden)
 
 
 def _affordable_lookahead(examples: TrainingSet, n_weights: int) -> int:
@@ -76,51 +64,31 @@ def _affordable_lookahead(examples: TrainingSet, n_weights: int) -> int:
     return _LOOKAHEAD if n_weights <= _MAX_WEIGHTS and work <= _MAX_WEIGHTS_TIMES_EXAMPLES_PER_TASK else 1
 
 
-def _follow(examples: TrainingSet, guesses: np.ndarray, rate: float, lookahead: int) -> tuple[np.ndarray, int]:
-    """One pass: the corrected and extended path from ``guesses[0]``, and how many of its steps are certain."""
-    if lookahead == 1:
-        return np.vstack([guesses, guesses - rate * examples.evaluate(guesses)[1]]), 1
-
-    n_guesses, n_weights = guesses.shape
-    anchors = sorted({*range(0, n_guesses, _STEPS_PER_CURVATURE), n_guesses - 1})
-    nudged = guesses[anchors, None] + _NUDGE * np.eye(n_weights)
-    gradients, around = np.split(examples.evaluate(np.vstack([guesses, *nudged]))[1], [n_guesses])
-    at_anchors = (around.reshape(nudged.shape) - gradients[anchors, None]) / _NUDGE
-    curvatures = np.apply_along_axis(lambda known: np.interp(range(n_guesses), anchors, known), 0, at_anchors)
+def _correct(examples: TrainingSet, guesses: np.ndarray, rate: float, lookahead: int) -> tuple[np.ndarray, int]:
+    """One pass over a guessed path whose first weights are certain.
 
+    Returns a better and longer guess that starts at the last certain weights, and the steps up to those.
+    """
+    gradients, curvatures = _derivatives(examples, guesses)
     path, confirmed = [guesses[0]], 0
-    for step in range(n_guesses + lookahead):
-        nearest = min(step, n_guesses - 1)
+    for step in range(len(guesses) + lookahead):
+        nearest = min(step, len(guesses) - 1)
         miss = path[-1] - guesses[nearest]
         distance = np.abs(miss).max()
-        if step == confirmed == nearest and not distance > _CONFIRMED:
+        if step == confirmed == nearest and (step == 0 or distance <= _CONFIRMED):
             confirmed += 1
         elif not distance <= _REACH:
             break
         path.append(path[-1] - rate * (gradients[nearest] + miss @ curvatures[nearest]))
-    return np.array(path), confirmed
-
-
-class _Search:
-    """One BFGS descent that tries several step lengths at once."""
-
-    _LENGTHS = np.array([[0.25], [1.0], [4.0]])
+    return np.array(path[confirmed:]), confirmed
 
-    def __init__(self, point: np.ndarray):
-        self.point, self.loss, self.gradient = point, np.inf, np.zeros_like(point)
-        self._inverse_curvature = np.eye(len(point)) * LEARNING_RATE
 
-    def trials(self) -> np.ndarray:
-        return self.point - self._LENGTHS * (self._inverse_curvature @ self.gradient)
-
-    def learn(self, trials: np.ndarray, losses: np.ndarray, gradients: np.ndarray) -> None:
-        best = np.argmin(np.nan_to_num(losses, nan=np.inf))
-        if not losses[best] < self.loss:
-            self._inverse_curvature /= 16
-            return
-        moved, bent = trials[best] - self.point, gradients[best] - self.gradient
-        if (agreement := moved @ bent) > 1e-18:
-            projection = np.eye(len(moved)) - np.outer(moved, bent) / agreement
-            self._inverse_curvature = projection @ self._inverse_curvature @ projection.T
-            self._inverse_curvature += np.outer(moved, moved) / agreement
-        self.point, self.loss, self.gradient = trials[best], losses[best], gradients[best]
+def _derivatives(examples: TrainingSet, guesses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient at every guess, and the matrix of second derivatives interpolated between a few of them."""
+    n_guesses, n_weights = guesses.shape
+    anchors = sorted({*range(0, n_guesses, _GUESSES_PER_CURVATURE), n_guesses - 1})
+    nudged = guesses[anchors, None] + _NUDGE * np.eye(n_weights)
+    gradients, around = np.split(examples.evaluate(np.vstack([guesses, *nudged]))[1], [n_guesses])
+    at_anchors = (around.reshape(nudged.shape) - gradients[anchors, None]) / _NUDGE
+    blend = np.column_stack([np.interp(range(n_guesses), anchors, unit) for unit in np.eye(len(anchors))])
+    return gradients, np.tensordot(blend, at_anchors, axes=1)

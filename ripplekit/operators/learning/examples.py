@@ -3,39 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ripplekit.functions.draws import normal
-from ripplekit.functions.numeric import all_finite, dot, is_finite, is_vector, number
+from ripplekit.functions.numeric import all_finite, dot, is_finite, is_vector
 from ripplekit.operators.ordering import number_at_random
 
-ANY_NUMBER = is_finite("y")
-ZERO_OR_ONE = "coalesce(y IN (0, 1), false)"
 
+@dataclass(frozen=True)
+class Shape:
+    """What a usable example has: ``width`` finite features, and a finite target or, if ``binary``, 0 or 1."""
 
-def usable(examples: DataFrame, width: int, valid_target: str = ANY_NUMBER) -> DataFrame:
-    """The examples with exactly ``width`` finite features and a valid target."""
-    return examples.where(f"{is_vector('features', width)} AND {valid_target}")
+    width: int
+    binary: bool = False
 
+    def usable(self, examples: DataFrame) -> DataFrame:
+        return examples.where(is_vector("features", self.width) & self._has_valid_target())
 
-def unusable(examples: DataFrame, width: int, valid_target: str = ANY_NUMBER) -> DataFrame:
-    """All other examples, each with a ``reason``."""
-    reason = f"""CASE
-        WHEN features IS NULL THEN 'missing_features'
-        WHEN size(features) <> {width} THEN 'wrong_width'
-        WHEN NOT {all_finite("features")} THEN 'feature_not_finite'
-        WHEN y IS NULL THEN 'missing_target'
-        WHEN NOT {valid_target} THEN 'invalid_target'
-    END"""
-    return examples.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
+    def rejected(self, examples: DataFrame) -> DataFrame:
+        """All other examples, each with a ``reason``."""
+        reason = (
+            F.when(F.isnull("features"), "missing_features")
+            .when(F.size("features") != self.width, "wrong_width")
+            .when(~all_finite("features"), "feature_not_finite")
+            .when(F.isnull("y"), "missing_target")
+            .when(~self._has_valid_target(), "invalid_target")
+        )
+        return examples.withColumn("reason", reason).where("reason IS NOT NULL")
+
+    def _has_valid_target(self) -> Column:
+        return (F.col("y") == 0) | (F.col("y") == 1) if self.binary else is_finite("y")
 
 
 def synthesize(ids: DataFrame, weights: Sequence[float], bias: float, noise: float, seed: int) -> DataFrame:
     """One example per ``example_id``: standard normal features, and a linear target plus normal noise."""
-    features = ", ".join(normal("example_id", seed, f"feature {i}") for i in range(len(weights)))
-    target = f"{dot('features', weights)} + {number(bias)} + {number(noise)} * {normal('example_id', seed, 'noise')}"
-    return ids.selectExpr("example_id", f"array({features}) AS features").selectExpr("*", f"{target} AS y")
+    features = F.array(*(normal("example_id", seed, f"feature {i}") for i in range(len(weights))))
+    target = dot("features", weights) + bias + noise * normal("example_id", seed, "noise")
+    return ids.select("example_id", features.alias("features")).withColumn("y", target)
 
 
 def shuffle(examples: DataFrame, n_examples: int, seed: int, epoch: int) -> DataFrame:
@@ -47,5 +54,6 @@ def cut_into_batches(placed: DataFrame, n_examples: int, batch_size: int) -> Dat
     """Add ``batch_id`` for runs of consecutive places, and ``batch_size``, which is less for a short last one."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    batched = placed.selectExpr("*", f"place div {batch_size} AS batch_id")
-    return batched.selectExpr("*", f"int(least({batch_size}, {n_examples} - batch_id * {batch_size})) AS batch_size")
+    batched = placed.withColumn("batch_id", F.floor(F.col("place") / batch_size))
+    remaining = n_examples - F.col("batch_id") * batch_size
+    return batched.withColumn("batch_size", F.least(F.lit(batch_size), remaining).cast("int"))

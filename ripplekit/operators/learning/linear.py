@@ -8,16 +8,17 @@ matrix sum of z z', and Spark adds that up with ordinary, partially aggregated s
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripplekit.functions.numeric import dot, is_finite, is_vector, number, squared_loss
-from ripplekit.operators.frames import aggregate
+from ripplekit.functions.numeric import dot, is_finite, is_vector, squared_loss
+from ripplekit.operators.frames import small_frame
 
 # After scaling the moments to a unit diagonal, a smaller eigenvalue means that features are dependent.
 _RANK_TOLERANCE = 1e-12
@@ -39,17 +40,18 @@ class LinearModel:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``prediction``, ``error`` and ``loss``; each is null where what it needs is unusable."""
-        prediction = f"{dot('features', self.weights)} + {number(self.bias)}"
+        prediction = F.when(is_vector("features", len(self.weights)), dot("features", self.weights) + self.bias)
         return (
-            examples.selectExpr("*", f"if({is_vector('features', len(self.weights))}, {prediction}, NULL) AS prediction")
-            .selectExpr("*", f"if({is_finite('y')}, prediction - y, NULL) AS error")
-            .selectExpr("*", f"{squared_loss('error')} AS loss")
+            examples.withColumn("prediction", prediction)
+            .withColumn("error", F.when(is_finite("y"), F.col("prediction") - F.col("y")))
+            .withColumn("loss", squared_loss(F.col("error")))
         )
 
-    def gradient_sums(self) -> dict[str, str]:
+    def gradient_sums(self) -> dict[str, Column]:
         """Aggregates over scored examples: the summed loss and its gradient."""
-        by_weight = {f"g{i}": f"sum(error * features[{i}])" for i in range(len(self.weights))}
-        return {"loss_sum": "sum(loss)", **by_weight, "g_bias": "sum(error)"}
+        error, features = F.col("error"), F.col("features")
+        by_weight = {f"g{i}": F.sum(error * features[i]) for i in range(len(self.weights))}
+        return {"loss_sum": F.sum("loss"), **by_weight, "g_bias": F.sum(error)}
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,19 @@ class Moments:
 
     @classmethod
     def of(cls, examples: DataFrame, width: int) -> Moments:
-        return cls.from_sums(aggregate(examples, **moment_sums(width)).first())
+        return cls.from_sums(examples.agg(moment_sums(width)).first()[0])
 
     @classmethod
     def from_sums(cls, sums: Sequence[float]) -> Moments:
-        """From the values of `moment_sums`, in their order."""
+        """From a value of `moment_sums`."""
         size = math.isqrt(2 * len(sums))
         matrix = np.zeros((size, size))
         upper = np.triu_indices(size)
-        matrix[upper] = matrix[upper[::-1]] = list(sums)
+        matrix[upper] = matrix[upper[::-1]] = sums
         return cls(matrix)
 
     @classmethod
-    def none(cls, width: int) -> Moments:
+    def empty(cls, width: int) -> Moments:
         return cls(np.zeros((width + 2, width + 2)))
 
     def __add__(self, other: Moments) -> Moments:
@@ -120,44 +122,53 @@ def parameter_names(width: int) -> list[str]:
     return [*(f"w{i}" for i in range(width)), "bias"]
 
 
-def moment_sums(width: int) -> dict[str, str]:
-    """Aggregates over usable examples for the upper triangle of their moments."""
+def moment_sums(width: int) -> Column:
+    """The aggregate ``moments`` over usable examples: the upper triangle of their moments, as an array."""
     z = [*(f"features[{i}]" for i in range(width)), "1D", "y"]
-    return {f"m{i}_{j}": f"coalesce(sum({z[i]} * {z[j]}), 0D)" for i in range(len(z)) for j in range(i, len(z))}
+    sums = (f"coalesce(sum({a} * {b}), 0D)" for a, b in combinations_with_replacement(z, 2))
+    return F.expr(f"array({', '.join(sums)})").alias("moments")
+
+
+def running_moments(sums: DataFrame, order: str) -> DataFrame:
+    """Add to the ``moments`` of each row those of all earlier rows, one entry of the matrix per task."""
+    entries = sums.select(order, F.posexplode("moments").alias("entry", "value"))
+    so_far = entries.withColumn("value", F.sum("value").over(Window.partitionBy("entry").orderBy(order)))
+    in_order = F.sort_array(F.collect_list(F.struct("entry", "value")))
+    return so_far.groupBy(order).agg(in_order["value"].alias("moments"))
 
 
 def fit_groups(sums: DataFrame, width: int, min_examples: int = 1) -> DataFrame:
-    """Replace the `moment_sums` of each row by ``n_examples``, least-squares parameters and ``mean_loss``.
+    """Replace the ``moments`` of each row by ``n_examples``, least-squares parameters and ``mean_loss``.
 
     Parameters and loss are null for groups with fewer than ``min_examples``.
     """
+    results = [*parameter_names(width), "mean_loss"]
+
+    def fit_one(moments: Moments) -> list[float | None]:
+        model = moments.least_squares() if moments.n_examples >= min_examples else None
+        values = [*model.weights, model.bias, moments.mean_loss(model)] if model else [None] * len(results)
+        return [moments.n_examples, *values]
 
-    @F.pandas_udf("ARRAY<DOUBLE>")
-    def fit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([_fit_one(Moments.from_sums(row), min_examples) for row in batch], dtype=object)
+    @F.pandas_udf(", ".join(["n_examples BIGINT", *(f"{name} DOUBLE" for name in results)]))
+    def fit(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([fit_one(Moments.from_sums(row)) for row in batch], columns=["n_examples", *results])
 
-    moments = list(moment_sums(width))
-    others = [name for name in sums.columns if name not in moments]
-    fitted = sums.withColumn("fit", fit(F.expr(f"array({', '.join(moments)})")))
-    results = [f"fit[{i}] AS {name}" for i, name in enumerate([*parameter_names(width), "mean_loss"])]
-    return fitted.selectExpr(*others, f"bigint(m{width}_{width}) AS n_examples", *results)
+    others = [name for name in sums.columns if name != "moments"]
+    return sums.select(*others, fit("moments").alias("fit")).select(*others, "fit.*")
 
 
-def cross_validate(examples: DataFrame, width: int, n_folds: int) -> list[tuple]:
-    """Per fold of ``example_id``: (fold, n_train, n_test, train_loss, test_loss, baseline_loss), in one pass."""
-    folded = examples.selectExpr("*", f"pmod(example_id, {int(n_folds)}) AS fold")
-    found = {fold: Moments.from_sums(sums) for fold, *sums in aggregate(folded, "fold", **moment_sums(width)).collect()}
+def cross_validate(examples: DataFrame, width: int, n_folds: int) -> DataFrame:
+    """Per fold of ``example_id``: how least squares on the other folds does on them and on it, in one pass."""
+    if n_folds < 2:
+        raise ValueError("there must be at least 2 folds")
+    by_fold = examples.groupBy(F.pmod("example_id", n_folds)).agg(moment_sums(width)).collect()
+    found = {fold: Moments.from_sums(sums) for fold, sums in by_fold}
     rows = []
     for fold in range(n_folds):
-        test = found.get(fold, Moments.none(width))
-        train = sum((moments for other, moments in found.items() if other != fold), Moments.none(width))
+        test = found.get(fold, Moments.empty(width))
+        train = sum((moments for other, moments in sorted(found.items()) if other != fold), Moments.empty(width))
         model = train.least_squares()
         losses = train.mean_loss(model), test.mean_loss(model), test.mean_loss(train.mean_model())
         rows.append((fold, train.n_examples, test.n_examples, *losses))
-    return rows
-
-
-def _fit_one(moments: Moments, min_examples: int) -> list[float] | None:
-    model = moments.least_squares() if moments.n_examples >= min_examples else None
-    return model and [*model.weights, model.bias, moments.mean_loss(model)]
+    schema = "fold INT, n_train BIGINT, n_test BIGINT, train_loss DOUBLE, test_loss DOUBLE, baseline_loss DOUBLE"
+    return small_frame(examples.sparkSession, rows, schema)

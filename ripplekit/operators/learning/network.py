@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.functions.numeric import dot, is_vector, number, sigmoid
+from ripplekit.functions.numeric import dot, is_vector, sigmoid
 
 HIDDEN_UNITS = 4
 
@@ -60,9 +61,6 @@ class Network:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the array ``hidden`` and the ``output``, both null where ``features`` is unusable."""
-        units = ", ".join(
-            sigmoid(f"{dot('features', [w * _HEADROOM for w in weights])} * {number(1 / _HEADROOM)}")
-            for weights in zip(*self.w1)
-        )
-        hidden = examples.selectExpr("*", f"if({is_vector('features', self.n_inputs)}, array({units}), NULL) AS hidden")
-        return hidden.selectExpr("*", f"{sigmoid(dot('hidden', self.w2))} AS output")
+        sums = (dot("features", [weight * _HEADROOM for weight in weights]) / _HEADROOM for weights in zip(*self.w1))
+        hidden = F.when(is_vector("features", self.n_inputs), F.array(*map(sigmoid, sums)))
+        return examples.withColumn("hidden", hidden).withColumn("output", sigmoid(dot("hidden", self.w2)))

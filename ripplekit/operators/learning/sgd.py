@@ -1,25 +1,34 @@
 """Mini-batch gradient descent for linear models, in parallel yet with the result of a sequential run.
 
-With t = (weights, bias, -1), a batch's update is t <- (I + D) t, where D is a multiple of the batch's
-moments and does not depend on t. An epoch is therefore a product of small matrices, and a product can be
-bracketed at will: each task multiplies out its own run of batches, and the partial products are combined
-in order. Rows of one batch that land in different tasks simply add up their D.
+With t = (weights, bias, -1), a batch's update is t <- U t, where U is the identity minus a multiple of the
+batch's moments and does not depend on t. An epoch is therefore a product of small matrices, and a product can
+be bracketed at will: each task multiplies out its own runs of batches, and these *pieces* are combined in
+order. A batch whose rows land in different tasks comes in several pieces, whose moments add up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ripplekit.operators.learning.examples import shuffle
 from ripplekit.operators.learning.linear import LinearModel
+from ripplekit.operators.ordering import number_in_order
 
-# A piece is the D of a run of whole batches, or of part of one batch, that starts at ``batch_id``.
-_PIECES = "schedule INT, batch_id BIGINT, delta ARRAY<DOUBLE>"
+# The default schedule, and the deviation of random start weights.
+LEARNING_RATE = 0.03
+BATCH_SIZE = 10
+EPOCHS = 3
+START_DEVIATION = 0.01
+
+# ``batch_start`` is the place at which a piece's first batch begins.
+_PIECES = "schedule INT, batch_start BIGINT, update ARRAY<DOUBLE>"
 
 # Pieces are merged over stretches of this many rows, then over 100 times as many, and so on.
 _ROWS_PER_MERGE = 10_000_000
@@ -33,8 +42,8 @@ class Schedule:
     A short last batch divides by ``batch_size`` too, unless ``scale_short_batch`` has it use its own size.
     """
 
-    learning_rate: float = 0.03
-    batch_size: int = 10
+    learning_rate: float = LEARNING_RATE
+    batch_size: int = BATCH_SIZE
     scale_short_batch: bool = False
 
     def __post_init__(self):
@@ -49,16 +58,40 @@ class Schedule:
 class Epoch:
     """What one pass over the examples, in one order, does to any model."""
 
-    matrix: np.ndarray
+    update: np.ndarray
 
     def apply(self, model: LinearModel) -> LinearModel:
         with np.errstate(all="ignore"):
-            return LinearModel.from_vector(self.matrix @ model.vector)
+            return LinearModel.from_vector(self.update @ model.vector)
 
 
-def random_start(width: int, seed: int, deviation: float = 0.01) -> LinearModel:
+def random_start(width: int, seed: int) -> LinearModel:
     """Small normal weights and no bias."""
-    return LinearModel(np.random.default_rng(seed).normal(0, deviation, width).tolist())
+    return LinearModel(np.random.default_rng(seed).normal(0, START_DEVIATION, width).tolist())
+
+
+def train_shuffled(
+    examples: DataFrame, n_examples: int, model: LinearModel, schedule: Schedule, seed: int, epochs: Iterable[int]
+) -> Iterator[LinearModel]:
+    """Yield the model after each of the numbered ``epochs``, each of which shuffles the usable examples anew."""
+    for number in epochs:
+        [epoch] = plan_epochs(shuffle(examples, n_examples, seed, number), n_examples, len(model.weights), [schedule])
+        model = epoch.apply(model)
+        yield model
+
+
+def train_in_order(
+    examples: DataFrame, n_examples: int, start: LinearModel, schedules: Sequence[Schedule], n_epochs: int
+) -> list[list[LinearModel]]:
+    """Per schedule, the model after each epoch over the usable examples in id order. One pass serves them all."""
+    placed = number_in_order(examples, "example_id", n_examples)
+    runs = []
+    for epoch in plan_epochs(placed, n_examples, len(start.weights), schedules):
+        models = [start]
+        for _ in range(n_epochs):
+            models.append(epoch.apply(models[-1]))
+        runs.append(models[1:])
+    return runs
 
 
 def plan_epochs(
@@ -69,21 +102,17 @@ def plan_epochs(
     rows_per_merge: int = _ROWS_PER_MERGE,
 ) -> list[Epoch]:
     """The epoch under each schedule, from one pass over usable examples whose ``place`` counts from 0."""
+    size = width + 2
     cut = partial(_cut_pieces, schedules=schedules, n_examples=n_examples)
     pieces = placed.select("place", "features", "y").mapInArrow(cut, _PIECES)
-    batch_size = f"array({', '.join(str(schedule.batch_size) for schedule in schedules)})[schedule]"
     while rows_per_merge < n_examples:
-        stretches = pieces.selectExpr("*", f"batch_id * {batch_size} div {rows_per_merge} AS stretch")
-        pieces = stretches.groupBy("schedule", "stretch").applyInArrow(_merge_pieces, _PIECES)
+        stretches = pieces.withColumn("stretch", F.floor(F.col("batch_start") / rows_per_merge))
+        pieces = stretches.groupBy("schedule", "stretch").applyInArrow(lambda own: _merge_pieces(own, size), _PIECES)
         rows_per_merge *= _FAN_IN
 
     remaining = pieces.toArrow()
-    identity = np.eye(width + 2)
-    epochs = []
-    for index in range(len(schedules)):
-        own = remaining.filter(remaining["schedule"].to_numpy() == index)
-        epochs.append(Epoch(identity + _merged_delta(own) if own.num_rows else identity))
-    return epochs
+    owner = remaining["schedule"].to_numpy()
+    return [Epoch(_joined_update(remaining.filter(owner == index), size)) for index in range(len(schedules))]
 
 
 def _cut_pieces(
@@ -95,10 +124,10 @@ def _cut_pieces(
         z = np.column_stack([features, np.ones(len(places)), rows["y"].to_numpy()])
         gaps = np.flatnonzero(np.diff(places) != 1) + 1
         pieces = [
-            (index, batch_id, delta)
+            (index, batch_start, update)
             for first, run in zip(places[np.r_[0, gaps]], np.split(z, gaps))
             for index, schedule in enumerate(schedules)
-            for batch_id, delta in _pieces_of_run(run, int(first), schedule, n_examples)
+            for batch_start, update in _pieces_of_run(run, int(first), schedule, n_examples)
         ]
         yield from _as_table(pieces).to_batches()
 
@@ -110,43 +139,45 @@ def _pieces_of_run(z: np.ndarray, first: int, schedule: Schedule, n_examples: in
     tail = head + (len(z) - head) // size * size
     for start, stop in ((0, head), (head, tail), (tail, len(z))):
         if start < stop:
-            batch_id = (first + start) // size
-            divisor = min(size, n_examples - batch_id * size) if schedule.scale_short_batch else size
+            batch_start = (first + start) // size * size
+            divisor = min(size, n_examples - batch_start) if schedule.scale_short_batch else size
             grouped = z[start:stop].reshape(-1, min(size, stop - start), z.shape[1])
-            deltas = grouped.transpose(0, 2, 1) @ grouped * (-schedule.learning_rate / divisor)
-            deltas[:, -1, :] = 0
-            yield batch_id, _in_sequence(deltas)
+            with np.errstate(all="ignore"):
+                steps = grouped.transpose(0, 2, 1) @ grouped * (schedule.learning_rate / divisor)
+            steps[:, -1, :] = 0
+            yield batch_start, _in_sequence(np.eye(z.shape[1]) - steps)
 
 
-def _in_sequence(deltas: np.ndarray) -> np.ndarray:
-    """The one D that does what the given ones do one after another, by multiplying neighbours."""
+def _in_sequence(updates: np.ndarray) -> np.ndarray:
+    """The one update that does what the given ones do one after another, by multiplying neighbours."""
     with np.errstate(all="ignore"):
-        while len(deltas) > 1:
-            earlier, later = deltas[0:-1:2], deltas[1::2]
-            deltas = np.concatenate([earlier + later + later @ earlier, deltas[2 * len(later) :]])
-    return deltas[0]
+        while len(updates) > 1:
+            earlier, later = updates[0:-1:2], updates[1::2]
+            updates = np.concatenate([later @ earlier, updates[2 * len(later) :]])
+    return updates[0]
 
 
-def _merged_delta(pieces: pa.Table) -> np.ndarray:
-    """The D of pieces that together cover whole, consecutive batches."""
-    pieces = pieces.sort_by("batch_id")
-    deltas = pieces["delta"].combine_chunks().flatten().to_numpy().reshape(pieces.num_rows, -1)
-    _, starts = np.unique(pieces["batch_id"].to_numpy(), return_index=True)
-    size = round(deltas.shape[1] ** 0.5)
-    return _in_sequence(np.add.reduceat(deltas, starts).reshape(-1, size, size))
+def _joined_update(pieces: pa.Table, size: int) -> np.ndarray:
+    """The update of pieces that together cover whole, consecutive batches."""
+    if not pieces.num_rows:
+        return np.eye(size)
+    pieces = pieces.sort_by("batch_start")
+    updates = pieces["update"].combine_chunks().flatten().to_numpy().reshape(-1, size, size)
+    _, starts, n_parts = np.unique(pieces["batch_start"].to_numpy(), return_index=True, return_counts=True)
+    return _in_sequence(np.add.reduceat(updates, starts) - (n_parts - 1)[:, None, None] * np.eye(size))
 
 
-def _merge_pieces(pieces: pa.Table) -> pa.Table:
-    first = pieces["batch_id"].to_numpy().min()
-    return _as_table([(pieces["schedule"][0].as_py(), first, _merged_delta(pieces))])
+def _merge_pieces(pieces: pa.Table, size: int) -> pa.Table:
+    first = pieces["batch_start"].to_numpy().min()
+    return _as_table([(pieces["schedule"][0].as_py(), first, _joined_update(pieces, size))])
 
 
 def _as_table(pieces: list[tuple[int, int, np.ndarray]]) -> pa.Table:
-    schedules, batch_ids, deltas = zip(*pieces)
+    schedules, batch_starts, updates = zip(*pieces)
     return pa.table(
         {
             "schedule": pa.array(schedules, pa.int32()),
-            "batch_id": pa.array(batch_ids, pa.int64()),
-            "delta": pa.array([delta.ravel() for delta in deltas], pa.list_(pa.float64())),
+            "batch_start": pa.array(batch_starts, pa.int64()),
+            "update": pa.array([update.ravel() for update in updates], pa.list_(pa.float64())),
         }
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate
@@ -11,30 +10,31 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripplekit.functions.draws import random_bits
+from ripplekit.functions.draws import uniform
+from ripplekit.operators.frames import small_frame
 from ripplekit.session import partitions_for
 
+# The order is cut into ranges, several per task so that hashing them to tasks evens out.
+_RANGES_PER_TASK = 16
 _MAX_RANGES = 2**16
 
 
 def number_in_order(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Add ``place``, counting from 0 along a unique numeric ``key``. ``n_rows`` only sizes the tasks."""
-    ranges = _range_count(rows, n_rows)
-    cuts = rows.approxQuantile(key, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    n_ranges = _range_count(rows, n_rows)
+    cuts = rows.approxQuantile(key, [i / n_ranges for i in range(1, n_ranges)], 0.25 / n_ranges)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=key, outputCol="_range").transform(rows)
-    return _number_ranges(ranged.withColumn("_range", F.expr("int(_range)")), ranges, key)
+    return _number_ranges(ranged.withColumn("_range", F.col("_range").cast("int")), [key])
 
 
 def number_at_random(rows: DataFrame, key: str, n_rows: int, seed: int, name: str) -> DataFrame:
     """Add ``place``, a random permutation from 0 that depends only on the seed, the name and the keys."""
-    ranges = _range_count(rows, n_rows)
-    draw = f"shiftrightunsigned({random_bits(key, seed, name)}, 1)"
-    ranged = rows.selectExpr("*", f"int({draw} div {2**63 // ranges + 1}L) AS _range")
-    return _number_ranges(ranged, ranges, f"{draw}, {key}")
+    draw = uniform(key, seed, name)
+    return _number_ranges(rows.withColumn("_range", (draw * _range_count(rows, n_rows)).cast("int")), [draw, key])
 
 
-def top(rows: DataFrame, k: int, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
+def top(rows: DataFrame, k: int, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of the table, or of each group, with ``place`` from 1.
 
     Spark applies such a limit in every task before the shuffle, so a huge group is no burden.
@@ -42,17 +42,18 @@ def top(rows: DataFrame, k: int, order: Sequence[Column], within: Sequence[str]
     if not within:
         rows = rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {int(k)}")
+    return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
 def _range_count(rows: DataFrame, n_rows: int) -> int:
-    return min(partitions_for(rows.sparkSession, n_rows) * 4, _MAX_RANGES)
+    return min(partitions_for(rows.sparkSession, n_rows) * _RANGES_PER_TASK, _MAX_RANGES)
 
 
-def _number_ranges(ranged: DataFrame, ranges: int, order: str) -> DataFrame:
+def _number_ranges(ranged: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number each range by itself and shift it by the number of rows in earlier ranges."""
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = list(accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0))
-    offset = f"from_json('{json.dumps(offsets)}', 'ARRAY<BIGINT>')[_range]"
-    within = f"row_number() OVER (PARTITION BY _range ORDER BY {order})"
-    return ranged.selectExpr("*", f"{offset} + {within} - 1 AS place").drop("_range")
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
+    offsets = zip(sizes, accumulate(sizes.values(), initial=0))
+    at_most_max_ranges = F.broadcast(small_frame(ranged.sparkSession, offsets, "_range INT, _offset BIGINT"))
+    numbered = ranged.withColumn("place", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    shifted = numbered.join(at_most_max_ranges, "_range").withColumn("place", F.col("_offset") + F.col("place") - 1)
+    return shifted.drop("_range", "_offset")

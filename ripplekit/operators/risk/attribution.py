@@ -13,17 +13,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from ripplekit.functions.numeric import number
-from ripplekit.operators.frames import aggregate, observed, stack
-from ripplekit.operators.graph.adjacency import laid_out
-from ripplekit.operators.iteration import Progress, counted_checkpoint, scratch_table
-from ripplekit.operators.risk.edges import TRANSFERS, device_node, user_node
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.frames import union_all
+from ripplekit.operators.graph.adjacency import pinned
+from ripplekit.operators.lineage import Loop, materialize, materialize_counted
+from ripplekit.operators.risk.edges import TRANSFERS, user_node
 from ripplekit.operators.risk.labels import with_is_label, without
-from ripplekit.operators.risk.propagation import COUNTS, DIVISORS, Outcome, Tracked, propagate
-from ripplekit.operators.risk.rules import IS_WHITELISTED, MAX_ROUNDS, USER_CHANNELS, Rules, share_of
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.risk.propagation import CHANNELS, risk_graph
+from ripplekit.operators.risk.rules import Rules, is_whitelisted, share_of
+from ripplekit.operators.skew import salted_join
 
 
 def direct_contributions(users: DataFrame, transfers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -32,15 +33,19 @@ def direct_contributions(users: DataFrame, transfers: DataFrame, labels: DataFra
     A whitelisted label never divides its imported share, so it hands on 1 per transaction.
     """
     accounts = with_is_label(users.select("user_id", "is_whitelist"), labels, "full")
-    accounts = scratch_table(accounts.selectExpr("user_id", "is_label", f"{IS_WHITELISTED} AS whitelisted"))
-    receivers = accounts.where("is_label").selectExpr("user_id AS label_id", "whitelisted")
-    edges = TRANSFERS.used(transfers).withColumnsRenamed({"src": "user_id", "dst": "label_id"})
-    to_labels = lookup(edges, receivers, "label_id")
-    pairs = scratch_table(aggregate(to_labels, "user_id", "label_id", "whitelisted", n_transactions="sum(n_entries)"))
-    shares = aggregate(pairs, "label_id", share=f"if(max(whitelisted), 1D, {share_of('1D', 'sum(n_transactions)')})")
-    accepted = lookup(pairs, accounts.where("NOT whitelisted").select("user_id"), "user_id", "left_semi")
-    return lookup(accepted, shares, "label_id", like=pairs).selectExpr(
-        "user_id", "label_id", "n_transactions", "share * n_transactions AS contribution"
+    accounts = materialize(accounts.select("user_id", "is_label", is_whitelisted().alias("whitelisted")))
+    receivers = accounts.where("is_label").select(F.col("user_id").alias("label_id"), "whitelisted")
+    edges = TRANSFERS.non_empty(transfers).withColumnsRenamed({"src": "user_id", "dst": "label_id"})
+    pairs = materialize(
+        salted_join(edges, receivers, "label_id")
+        .groupBy("user_id", "label_id", "whitelisted")
+        .agg(F.sum("n_entries").alias("n_transactions"))
+    )
+    share = F.when(F.bool_or("whitelisted"), 1.0).otherwise(share_of(F.lit(1.0), F.sum("n_transactions")))
+    shares = pairs.groupBy("label_id").agg(share.alias("share"))
+    accepted = salted_join(pairs, accounts.where("NOT whitelisted").select("user_id"), "user_id", "left_semi")
+    return salted_join(accepted, shares, "label_id", keys_like=pairs).select(
+        "user_id", "label_id", "n_transactions", (F.col("share") * F.col("n_transactions")).alias("contribution")
     )
 
 
@@ -50,7 +55,6 @@ def attribute(
     routes: DataFrame,
     labels: DataFrame,
     rules: Rules = Rules(),
-    max_rounds: int = MAX_ROUNDS,
     *,
     min_amount: float = 0.05,
     tolerance: float = 0.01,
@@ -63,44 +67,33 @@ def attribute(
     ``min_amount`` is listed. The last two options affect only the running time: messages below about
     ``resolution`` are bounded, and that is refined until at most ``max_backward_users`` remain in doubt.
     """
-    routes = scratch_table(routes)
-    outcome = propagate(users, devices, routes, rules, max_rounds, tracked=_send_log())
-    flow = _Flow.of(outcome, routes, labels)
-    eligible = without(outcome.users().where("NOT whitelisted").select("user_id"), labels)
+    if not 0 < tolerance <= min_amount:
+        raise ValueError("tolerance must be positive and at most min_amount")
+    users, routes = materialize(users), materialize(routes)
+    with risk_graph(users, devices, routes) as graph:
+        send_log = graph.send_log(rules)
+    flow = _Flow.of(send_log, routes, labels)
+    owners = materialize(_with_slots(without(users.where(~is_whitelisted()).select("user_id"), labels)))
     while True:
-        amounts = scratch_table(lookup(flow.forwards(resolution), eligible, "user_id", "left_semi"))
-        in_doubt = amounts.where(f"label_id IS NULL AND amount >= {number(tolerance)}").select("user_id")
-        in_doubt, n_in_doubt = counted_checkpoint(in_doubt)
+        received = salted_join(flow.forwards(resolution), owners, "slot")
+        amounts = materialize(received.groupBy("user_id", "label_id").agg(F.sum("amount").alias("amount")))
+        too_wide = F.isnull("label_id") & (F.col("amount") >= tolerance)
+        in_doubt, n_in_doubt = materialize_counted(amounts.where(too_wide).select("user_id"))
         if n_in_doubt <= max_backward_users:
             break
         resolution /= 4
     if n_in_doubt:
-        amounts = stack(lookup(amounts, in_doubt, "user_id", "left_anti"), flow.backwards(in_doubt))
-    return amounts.where(f"label_id IS NOT NULL AND amount > 0 AND amount >= {number(min_amount - tolerance)}")
-
-
-def _send_log() -> dict[str, Tracked]:
-    """State columns that list, per channel, in which round the receipt of which round was passed on."""
-    tracked = {"round_no": Tracked("1", "round_no + 1")}
-    for c in USER_CHANNELS:
-        factor = f"if(shares, {share_of('1D', DIVISORS[c])}, 1D)"
-        send = f"struct(round_no AS sent, {c}_received AS received, {factor} AS factor)"
-        tracked[f"{c}_received"] = Tracked(
-            "0", f"CASE WHEN accepts AND {c}_added IS NOT NULL THEN round_no WHEN NOT shares THEN {c}_received END"
-        )
-        tracked[f"{c}_sends"] = Tracked(
-            "CAST(array() AS ARRAY<STRUCT<sent: INT, received: INT, factor: DOUBLE>>)",
-            f"if({c}_flag AND {c}_received IS NOT NULL, concat({c}_sends, array({send})), {c}_sends)",
-        )
-    return tracked
+        amounts = union_all(salted_join(amounts, in_doubt, "user_id", "left_anti"), flow.backwards(in_doubt))
+    return amounts.where(F.isnotnull("label_id") & (F.col("amount") > min_amount - tolerance))
 
 
-def _slot(channel: str, node: str) -> str:
-    return f"concat('{channel[0]}', {node})"
+def _slot(channel: Column | str, node: Column | str) -> Column:
+    return F.concat(F.substring(channel, 1, 1), node)
 
 
-def _user_slots(user_id: str) -> str:
-    return f"explode(array({', '.join(_slot(c, user_node(user_id)) for c in USER_CHANNELS)})) AS slot"
+def _with_slots(users: DataFrame) -> DataFrame:
+    """Two rows per user, each with the ``slot`` of one channel."""
+    return users.withColumn("slot", F.explode(F.array(*(_slot(F.lit(channel), user_node()) for channel in CHANNELS))))
 
 
 @dataclass(frozen=True)
@@ -108,8 +101,8 @@ class _Flow:
     """A finished run as a linear system.
 
     ``sends`` says that what a ``slot`` got in round ``received`` (0 for the import) left it in round
-    ``sent``, times ``factor`` per transaction. ``links`` joins slots by ``n`` transactions; their ``tier``
-    is the binary logarithm of ``n``, so that a portion need only meet links that it is large enough for.
+    ``sent``, times ``factor`` per transaction. ``links`` joins slots by ``n_entries`` transactions; their
+    ``tier`` is its binary logarithm, so that a portion need only meet links that it is large enough for.
     """
 
     sends: DataFrame
@@ -118,59 +111,62 @@ class _Flow:
     n_rounds: int
 
     @classmethod
-    def of(cls, outcome: Outcome, routes: DataFrame, labels: DataFrame) -> _Flow:
-        node = f"if(kind = 'user', {user_node('id')}, {device_node('id')})"
-        sends, links = [], []
-        for c in USER_CHANNELS:
-            sends.append(outcome.state.selectExpr(f"{_slot(c, node)} AS slot", f"inline({c}_sends)"))
-            links.append(routes.selectExpr(f"{_slot(c, 'src')} AS src", f"{_slot(c, 'dst')} AS dst", f"{COUNTS[c]} AS n"))
-        tiered = stack(*links).where("n > 0").selectExpr("*", "int(log2(n)) AS tier")
-        tiers = aggregate(tiered.withColumnRenamed("src", "slot"), "slot", top_tier="max(tier)")
-        return cls(
-            scratch_table(stack(*sends).join(tiers, "slot")),
-            tiered,
-            labels.selectExpr(_user_slots("user_id"), "user_id AS label_id"),
-            len(outcome.rounds),
+    def of(cls, send_log: DataFrame, routes: DataFrame, labels: DataFrame) -> _Flow:
+        counts = [F.col(f"{channel}_entries").alias(channel) for channel in CHANNELS]
+        links = routes.unpivot(["src", "dst"], counts, "channel", "n_entries").where("n_entries > 0")
+        links = links.select(
+            _slot("channel", "src").alias("src"),
+            _slot("channel", "dst").alias("dst"),
+            "n_entries",
+            F.log2("n_entries").cast("int").alias("tier"),
         )
+        tiers = links.groupBy(F.col("src").alias("slot")).agg(F.max("tier").alias("top_tier"))
+        sends = send_log.select(_slot("channel", "node").alias("slot"), "received", "sent", "factor")
+        sends = materialize(sends.join(tiers, "slot"))
+        imports = _with_slots(labels).withColumnRenamed("user_id", "label_id")
+        return cls(sends, links, imports, sends.agg(F.max("sent")).first()[0] or 1)
 
     def forwards(self, resolution: float) -> DataFrame:
-        """(user_id, label_id, amount), where a null label's amount bounds what any one label's lacks."""
-        portions, n_portions = counted_checkpoint(self.imports.selectExpr("*", "1D AS amount", "0 AS received"))
-        by_tier = self.links.selectExpr("concat(tier, src) AS src", "dst", "n")
-        matters = f"(label_id IS NOT NULL AND share * (shiftleft(2L, tier) - 1) >= {number(resolution)})"
-        bound = "max(if(label_id IS NULL, share, 0D)) + max(if(label_id IS NULL, 0D, share))"
+        """All receipts as (slot, label_id, amount). A null label's amount bounds what any one label's lacks."""
+        portions, n_imports = materialize_counted(self.imports.withColumns({"amount": F.lit(1.0), "received": F.lit(0)}))
+        outlet = F.concat_ws(" ", "slot", "tier")
+        share, is_bound = F.col("amount") * F.col("factor"), F.isnull("label_id")
+        followed_label = F.when(share * F.pow(2.0, F.col("tier") + 1) >= resolution, F.col("label_id"))
+        # A followed portion is alone in its group. All others fall into one with the bound, and widen it.
+        offered = (or_zero(F.max(F.when(is_bound, share))) + or_zero(F.max(F.when(~is_bound, share)))).alias("share")
+        offer_keys = [outlet.alias("node"), followed_label.alias("label_id")]
+        each_tier = F.explode(F.sequence(F.lit(0), "top_tier"))
+        arrived = F.sum(F.col("share") * F.col("n_entries")).alias("amount")
+        sent, received = F.col("sent"), F.col("received")
+
         receipts = []
-        with laid_out(by_tier, n_vertices=n_portions) as [adjacency]:
+        with pinned(self.links.withColumnRenamed("src", "slot").select(outlet.alias("src"), "dst", "n_entries")) as links:
             for round_no in range(1, self.n_rounds + 1):
-                open_sends = self.sends.where(f"received < {round_no} AND sent >= {round_no}")
-                due = lookup(portions, open_sends, ["slot", "received"], n_rows=n_portions)
-                offers = due.where(f"sent = {round_no}").selectExpr("*", "explode(sequence(0, top_tier)) AS tier")
-                offers = offers.selectExpr("concat(tier, slot) AS node", "label_id", "tier", "amount * factor AS share")
-                offers = stack(offers.where(matters), aggregate(offers.where(f"NOT {matters}"), "node", share=bound))
-                messages = adjacency.join(offers).withColumnRenamed("dst", "slot")
-                fresh = aggregate(messages, "slot", "label_id", amount="sum(share * n)", received=str(round_no))
-                waiting = due.where(f"sent > {round_no}").select(*fresh.columns)
-                portions, size = observed(stack(fresh, waiting), n="count(*)")
-                portions, n_portions = scratch_table(portions), size.get["n"]
-                receipts.append(portions.where(f"received = {round_no}"))
-        to_users = stack(*receipts).where("substring(slot, 2, 1) = 'u'")
-        to_users = to_users.selectExpr("substring(slot, 3) AS user_id", "label_id", "amount")
-        return aggregate(to_users, "user_id", "label_id", amount="sum(amount)")
+                open_sends = self.sends.where((received < round_no) & (sent >= round_no))
+                due = salted_join(portions, open_sends, ["slot", "received"])
+                offers = due.where(sent == round_no).withColumn("tier", each_tier).groupBy(*offer_keys).agg(offered)
+                messages = links.join_many(offers, most_per_node=n_imports).withColumnRenamed("dst", "slot")
+                fresh = messages.groupBy("slot", "label_id").agg(arrived).withColumn("received", F.lit(round_no))
+                portions = materialize(fresh.union(due.where(sent > round_no).select(*fresh.columns)))
+                receipts.append(portions.where(received == round_no))
+        return union_all(*receipts)
 
     def backwards(self, users: DataFrame) -> DataFrame:
         """The exact (user_id, label_id, amount) of a few users.
 
         ``worth`` is what one unit that a slot received in some round adds to a user's risk in the end.
         """
-        progress = Progress(users.sparkSession)
-        own = users.selectExpr(_user_slots("user_id"), "user_id", "1D AS worth")
-        worths = own.selectExpr("*", "0 AS received").limit(0)
-        with laid_out(self.links.selectExpr("dst AS src", "src AS dst", "n"), n_vertices=0) as [adjacency]:
+        loop = Loop(users.sparkSession)
+        own = _with_slots(users).withColumn("worth", F.lit(1.0))
+        worths = own.withColumn("received", F.lit(0)).limit(0)
+        per_share = F.sum(F.col("worth") * F.col("n_entries")).alias("worth")
+        per_receipt = (F.col("worth") * F.col("factor")).alias("worth")
+        sent, received = F.col("sent"), F.col("received")
+        with pinned(self.links.select("dst", "src", "n_entries").toDF("src", "dst", "n_entries")) as links:
             for round_no in range(self.n_rounds, 0, -1):
-                arriving = stack(own, worths.where(f"received = {round_no}")).withColumnRenamed("slot", "node")
-                pulled = adjacency.join(arriving).withColumnRenamed("dst", "slot")
-                per_share = aggregate(pulled, "slot", "user_id", worth="sum(worth * n)")
-                passed_on = per_share.join(self.sends.where(f"sent = {round_no}"), "slot")
-                passed_on = passed_on.selectExpr("slot", "user_id", "worth * factor AS worth", "received")
-                worths = progress.advance(stack(passed_on, worths.where(f"received < {round_no}")))
-        return aggregate(worths.join(self.imports, "slot"), "user_id", "label_id", amount="sum(worth)")
+                arriving = union_all(own, worths.where(received == round_no)).withColumnRenamed("slot", "node")
+                senders = links.join(arriving).withColumnRenamed("dst", "slot").groupBy("slot", "user_id").agg(per_share)
+                passed_on = senders.join(self.sends.where(sent == round_no), "slot")
+                passed_on = passed_on.select("slot", "user_id", per_receipt, "received")
+                worths = loop.save(union_all(passed_on, worths.where(received < round_no)))
+        return worths.join(self.imports, "slot").groupBy("user_id", "label_id").agg(F.sum("worth").alias("amount"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate, stack
+from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph.model import sum_parallel
-from ripplekit.operators.skew import lookup
 
 
 @dataclass(frozen=True)
@@ -26,86 +27,50 @@ class EdgeKind:
 
         Taking the length of one field's list lets the Parquet reader skip the other fields.
         """
-        length = f"coalesce(array_size({self.entries}.amount), 0)"
-        return edges.selectExpr("edge_id", self.payer, self.target, f"bigint({length}) AS n_entries")
+        n_entries = or_zero(F.array_size(f"{self.entries}.amount")).cast("bigint")
+        return edges.select("edge_id", self.payer, self.target, n_entries.alias("n_entries"))
 
-    def used(self, edges: DataFrame) -> DataFrame:
-        """As `counted`, without the edges whose list is empty."""
+    def non_empty(self, edges: DataFrame) -> DataFrame:
+        """As `counted`, without the edges whose list is null or empty."""
         return self.counted(edges).where("n_entries > 0")
 
 
 TRANSFERS = EdgeKind("transfer", "transfers", "src", "dst", "transactions")
 PAYMENTS = EdgeKind("payment", "device_payments", "user_id", "device_id", "payments")
+EDGE_KINDS = (TRANSFERS, PAYMENTS)
 
 
-def user_node(user_id: str) -> str:
-    """Users and devices have separate id spaces; a prefix lets them share one graph."""
-    return f"concat('u', {user_id})"
+def user_node(user_id: str = "user_id") -> Column:
+    """Users and devices have separate id spaces; a prefix lets them be nodes of one graph."""
+    return F.concat(F.lit("u"), user_id)
 
 
-def device_node(device_id: str) -> str:
-    return f"concat('d', {device_id})"
+def device_node(device_id: str = "device_id") -> Column:
+    return F.concat(F.lit("d"), device_id)
 
 
-def kind_and_id(node: str = "node") -> list[str]:
-    """The two columns that a user's or device's node stands for."""
-    return [f"if(startswith({node}, 'u'), 'user', 'device') AS kind", f"substring({node}, 2) AS id"]
+def is_user(node: str = "node") -> Column:
+    return F.col(node).startswith("u")
 
 
-def routes(transfers: DataFrame, payments: DataFrame) -> DataFrame:
+def id_of(node: str = "node") -> Column:
+    """The user's or device's own id."""
+    return F.substr(node, F.lit(2))
+
+
+def kind_and_id(node: str = "node") -> list[Column]:
+    """The two report columns that a node stands for."""
+    return [F.when(is_user(node), "user").otherwise("device").alias("kind"), id_of(node).alias("id")]
+
+
+def risk_routes(transfers: DataFrame, payments: DataFrame) -> DataFrame:
     """The ways that risk can travel, from counted edges: one row per (src, dst) pair of nodes.
 
-    It goes from a receiver back to the sender, with ``n_transactions`` (which may be 0), and both ways
-    between a user and a device that they have paid with, with ``n_payments``. The other count is null.
+    It goes from a receiver back to the sender, over ``transfer_entries`` (which may be 0), and both ways
+    between a user and a device that they have paid with, over ``device_entries``. The other count is null.
     """
-    backwards = transfers.selectExpr(
-        f"{user_node('dst')} AS src", f"{user_node('src')} AS dst", "n_entries AS n_transactions"
-    )
-    user, device = user_node("user_id"), device_node("device_id")
-    both_ways = payments.where("n_entries > 0").selectExpr(
-        f"stack(2, {user}, {device}, {device}, {user}) AS (src, dst)", "n_entries AS n_payments"
-    )
-    return sum_parallel(stack(backwards, both_ways))
-
-
-def user_profile(users: DataFrame, transfers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per user: transactions in and out, payments, and the distinct senders and devices behind them."""
-    pairs = aggregate(TRANSFERS.used(transfers), "src", "dst", n="sum(n_entries)")
-    ends = pairs.selectExpr("stack(2, dst, n, NULL, src, NULL, n) AS (user_id, received, sent)")
-    devices = aggregate(PAYMENTS.used(payments), "user_id", "device_id", paid="sum(n_entries)")
-    counts = aggregate(
-        stack(ends, devices.drop("device_id")),
-        "user_id",
-        in_transactions="sum(received)",
-        out_transactions="sum(sent)",
-        n_payments="sum(paid)",
-        n_senders="count(received)",
-        n_devices="count(paid)",
-    )
-    return users.select("user_id").join(counts, "user_id", "left").fillna(0)
-
-
-def device_profile(devices: DataFrame, payments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per device: its payments, its distinct users, and how many of those are labels."""
-    pairs = aggregate(PAYMENTS.used(payments), "user_id", "device_id", n="sum(n_entries)")
-    pairs = lookup(pairs, labels.selectExpr("user_id", "true AS is_label"), "user_id", "left", like=payments)
-    counts = aggregate(pairs, "device_id", n_payments="sum(n)", n_users="count(*)", n_labels="count(is_label)")
-    profile = devices.select("device_id").join(counts, "device_id", "left").fillna(0)
-    return profile.selectExpr("*", "try_divide(n_labels, n_users) AS label_share")
-
-
-def unknown_ends(users: DataFrame, devices: DataFrame, transfers: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per edge and end that names a user or device that does not exist."""
-
-    def ends(kind: EdgeKind, edges: DataFrame, target_node: str) -> DataFrame:
-        both = f"'{kind.payer}', {user_node(kind.payer)}, '{kind.target}', {target_node}"
-        return kind.counted(edges).selectExpr(
-            f"'{kind.table}' AS edge_table", "edge_id", f"stack(2, {both}) AS (edge_end, node)", "n_entries"
-        )
-
-    named = stack(ends(TRANSFERS, transfers, user_node("dst")), ends(PAYMENTS, payments, device_node("device_id")))
-    known = stack(
-        users.selectExpr(f"{user_node('user_id')} AS node"), devices.selectExpr(f"{device_node('device_id')} AS node")
-    )
-    missing = lookup(named, known, "node", "left_anti")
-    return missing.selectExpr("edge_table", "edge_id", "edge_end", "substring(node, 2) AS missing_id", "n_entries")
+    backwards = transfers.select(user_node("dst"), user_node("src"), "n_entries").toDF("src", "dst", "transfer_entries")
+    user, device = user_node(), device_node()
+    ways = F.array(*(F.struct(src.alias("src"), dst.alias("dst")) for src, dst in [(user, device), (device, user)]))
+    both_ways = payments.where("n_entries > 0").select(F.inline(ways), F.col("n_entries").alias("device_entries"))
+    return sum_parallel(union_all(backwards, both_ways))

@@ -1,29 +1,28 @@
-"""Keeping the edge tables in shape: merging the ledger feed into them, and folding their repeats."""
+"""Keeping the edge tables in shape: merging the ledger feed into them, and folding their repeats.
+
+Both edge tables are handled in the feed's terms, as (edge_id, user_id, target_id, entries).
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate, stack
-from ripplekit.operators.iteration import scratch_table
-from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS, EdgeKind
-from ripplekit.operators.skew import lookup
+from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.lineage import materialize, materialize_counted
+from ripplekit.operators.risk.edges import EDGE_KINDS, EdgeKind
+from ripplekit.operators.skew import salted_join
 
 # A list is built inside one task and stored in one row. A pair with more entries than this gets
-# parallel edges for the rest, which every job counts just like one long edge.
+# parallel edges of about this length, which every job counts just like one long edge.
 MAX_LIST_LENGTH = 1_000_000
 
+_KINDS = [kind.kind for kind in EDGE_KINDS]
 _PAIR = ["user_id", "target_id"]
 _ENTRY = ["tx_id", "amount", "tx_at"]
 
-_REASON = f"""CASE
-    WHEN kind IS NULL OR kind NOT IN ('{TRANSFERS.kind}', '{PAYMENTS.kind}') THEN 'unknown_kind'
-    WHEN user_id IS NULL THEN 'missing_user'
-    WHEN target_id IS NULL THEN 'missing_target'
-END"""
-
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -34,75 +33,92 @@ class Rewrite:
 
 
 def taken(feed: DataFrame) -> DataFrame:
-    """The deliveries that are a transfer or payment with both ends, without the time they were logged."""
-    usable = f"kind IN ('{TRANSFERS.kind}', '{PAYMENTS.kind}') AND user_id IS NOT NULL AND target_id IS NOT NULL"
-    return feed.where(usable).select("kind", *_PAIR, *_ENTRY)
+    """The deliveries that are a transfer or a payment and have both ends."""
+    return feed.where(F.col("kind").isin(_KINDS)).dropna(subset=_PAIR)
 
 
 def rejected(feed: DataFrame) -> DataFrame:
     """The other deliveries, each with a ``reason``."""
-    return feed.selectExpr("*", f"{_REASON} AS reason").where("reason IS NOT NULL")
+    reason = (
+        F.when(~F.col("kind").isin(_KINDS).eqNullSafe(True), "unknown_kind")
+        .when(F.isnull("user_id"), "missing_user")
+        .when(F.isnull("target_id"), "missing_target")
+    )
+    return feed.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def with_is_held(transactions: DataFrame, edges: DataFrame, kind: EdgeKind) -> DataFrame:
-    """Add ``is_held`` to distinct transactions: whether an edge of their pair has them already."""
-    key = [*_PAIR, "tx_id"]
-    listed = _in_feed_terms(edges, kind).selectExpr(
-        "edge_id", *_PAIR, "explode(array_distinct(entries.tx_id)) AS tx_id"
-    )
-    held = lookup(listed, transactions.select(*key), key, "left_semi").selectExpr(*key, "true AS is_held")
-    return transactions.join(held.distinct(), key, "left").fillna({"is_held": False})
+def not_held(transactions: DataFrame, edges: DataFrame, kind: EdgeKind) -> DataFrame:
+    """Those of some distinct transactions that are of this kind and on no edge of their pair."""
+    transactions = transactions.where(F.col("kind") == kind.kind)
+    return _with_is_held(transactions, _edges_of(transactions, edges, kind)).where("NOT is_held").drop("is_held")
 
 
 def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind, max_list_length: int = MAX_LIST_LENGTH) -> Rewrite:
     """Append each new transaction of one kind to its pair's first edge, or to a new edge."""
-    transactions = taken(feed).where(f"kind = '{kind.kind}'").drop("kind").distinct()
-    transactions = scratch_table(with_is_held(transactions, edges, kind))
-    arrived = aggregate(transactions, *_PAIR, n_added="count_if(NOT is_held)", n_skipped="count_if(is_held)")
-
-    counted = kind.counted(edges).toDF("edge_id", *_PAIR, "n_entries")
-    concerned = lookup(counted, arrived.select(*_PAIR), _PAIR, "left_semi")
-    stored = aggregate(concerned, *_PAIR, edge_id="min(edge_id)", n_before="sum(n_entries)")
-    pairs = scratch_table(arrived.join(stored, _PAIR, "left"))
-
-    growing = pairs.where("n_added > 0").selectExpr(*_PAIR, "edge_id", "n_added AS n_entries")
-    lists = scratch_table(_pack(transactions.where("NOT is_held"), growing, max_list_length))
-    additions = lists.where("edge_id IS NOT NULL").selectExpr("edge_id", "entries AS added")
+    transactions = taken(feed).where(F.col("kind") == kind.kind).select(*_PAIR, *_ENTRY).distinct()
+    concerned = materialize(_edges_of(transactions, edges, kind))
+    transactions = materialize(_with_is_held(transactions, concerned))
+    arrived = transactions.groupBy(*_PAIR).agg(
+        F.count_if(~F.col("is_held")).alias("n_added"), F.count_if("is_held").alias("n_skipped")
+    )
+    existing = concerned.groupBy(*_PAIR).agg(
+        F.min("edge_id").alias("edge_id"), F.sum(F.array_size("tx_ids")).alias("n_before")
+    )
+    pairs = materialize(arrived.join(existing, _PAIR, "left"))
+
+    new_entries = _with_piece(transactions.where("NOT is_held"), pairs.select(*_PAIR, "n_added"), max_list_length)
+    lists = new_entries.groupBy(*_PAIR, "piece").agg(_as_list(F.struct(*_ENTRY)))
+    lists = materialize(lists.join(pairs.select(*_PAIR, F.lit(0).alias("piece"), "edge_id"), [*_PAIR, "piece"], "left"))
+    additions = lists.where("edge_id IS NOT NULL").select("edge_id", F.col("entries").alias("added"))
     extended = _in_feed_terms(edges, kind).join(additions, "edge_id", "left")
-    extended = extended.selectExpr("edge_id", *_PAIR, "coalesce(concat(entries, added), entries, added) AS entries")
-    merged = stack(extended, _with_unused_ids(lists.where("edge_id IS NULL"), edges))
-
-    report = pairs.selectExpr(
-        f"'{kind.kind}' AS kind",
-        *_PAIR,
-        "CASE WHEN edge_id IS NULL THEN 'inserted' WHEN n_added > 0 THEN 'extended' ELSE 'unchanged' END AS action",
-        "n_added",
-        "n_skipped",
-        "coalesce(n_before, 0) + n_added AS n_total",
+    extended = extended.select("edge_id", *_PAIR, F.coalesce(F.concat("entries", "added"), "entries", "added"))
+    merged = extended.union(_with_unused_ids(lists.where("edge_id IS NULL"), edges))
+
+    action = F.when(F.isnull("edge_id"), "inserted").when(F.col("n_added") > 0, "extended").otherwise("unchanged")
+    n_total = or_zero("n_before") + F.col("n_added")
+    report = pairs.select(
+        F.lit(kind.kind).alias("kind"), *_PAIR, action.alias("action"), "n_added", "n_skipped", n_total.alias("n_total")
     )
     return Rewrite(_in_table_terms(merged, kind), report)
 
 
 def compact(edges: DataFrame, kind: EdgeKind, max_list_length: int = MAX_LIST_LENGTH) -> Rewrite:
-    """Fold the edges of each pair into its first one, without null entries and with equal entries once."""
-    listed = _in_feed_terms(edges, kind).selectExpr(*_PAIR, "explode(entries) AS entry").where("entry IS NOT NULL")
-    entries = scratch_table(listed.select(*_PAIR, "entry.*").distinct())
-    pairs = aggregate(
-        stack(kind.counted(edges).toDF("edge_id", *_PAIR, "n_entries"), entries),
-        *_PAIR,
-        edge_id="min(edge_id)",
-        n_edges="count(n_entries)",
-        n_before="sum(n_entries)",
-        n_after="count_if(n_entries IS NULL)",
-        total_amount="sum(amount)",
-        first_at="min(tx_at)",
-        last_at="max(tx_at)",
+    """Fold the edges of each pair into its first one, without null entries and with equal entries once.
+
+    A null entry is put in front of every list to stand for its edge, so one aggregation sees empty edges too.
+    """
+    with_head = F.concat(F.array(F.lit(None)), F.coalesce("entries", F.array()))
+    listed = _in_feed_terms(edges, kind).select("edge_id", *_PAIR, F.posexplode(with_head).alias("position", "entry"))
+    listed = listed.select("*", "entry.*")
+
+    lengths = kind.counted(edges).groupBy(kind.payer, kind.target).sum("n_entries").toDF(*_PAIR, "n_entries")
+    long_pairs, n_long_pairs = materialize_counted(lengths.where(F.col("n_entries") > max_list_length))
+    if n_long_pairs:
+        kept = salted_join(listed.where("entry IS NOT NULL"), long_pairs, _PAIR, "left_semi")
+        listed = _with_piece(listed, kept.select(*_PAIR, *_ENTRY).distinct().groupBy(*_PAIR).count(), max_list_length)
+    piece = F.nvl2("entry", "piece", F.lit(0)) if n_long_pairs else F.lit(0)
+    is_head = F.col("position") == 0
+    lists = materialize(
+        listed.groupBy(*_PAIR, piece.alias("piece")).agg(
+            F.min(F.when(is_head, F.col("edge_id"))).alias("edge_id"),
+            F.count_if(is_head).alias("n_edges"),
+            F.count_if(~is_head).alias("n_before"),
+            _as_list(F.col("entry")),
+        )
+    )
+
+    amounts = F.array_compact("entries.amount")
+    list_total = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount))
+    report = lists.groupBy(F.col("user_id").alias(kind.payer), F.col("target_id").alias(kind.target)).agg(
+        F.min("edge_id").alias("edge_id"),
+        F.sum("n_edges").alias("n_edges"),
+        F.sum("n_before").alias("n_before"),
+        F.sum(F.size("entries")).alias("n_after"),
+        F.sum(list_total).alias("total_amount"),
+        F.min(F.array_min("entries.tx_at")).alias("first_at"),
+        F.max(F.array_max("entries.tx_at")).alias("last_at"),
     )
-    pairs = scratch_table(pairs)
-    filled = _pack(entries, pairs.selectExpr(*_PAIR, "edge_id", "n_after AS n_entries"), max_list_length)
-    empty = pairs.where("n_after = 0").selectExpr("edge_id", *_PAIR, "array() AS entries")
-    compacted = _with_unused_ids(filled, edges).unionByName(empty)
-    return Rewrite(_in_table_terms(compacted, kind), pairs.toDF(kind.payer, kind.target, *pairs.columns[2:]))
+    return Rewrite(_in_table_terms(_with_unused_ids(lists, edges), kind), report)
 
 
 def _in_feed_terms(edges: DataFrame, kind: EdgeKind) -> DataFrame:
@@ -110,26 +126,36 @@ def _in_feed_terms(edges: DataFrame, kind: EdgeKind) -> DataFrame:
 
 
 def _in_table_terms(edges: DataFrame, kind: EdgeKind) -> DataFrame:
-    return edges.select("edge_id", *_PAIR, "entries").toDF("edge_id", kind.payer, kind.target, kind.entries)
-
-
-def _pack(entries: DataFrame, pairs: DataFrame, max_list_length: int) -> DataFrame:
-    """Gather entries into lists in time order. A pair's first list gets its ``edge_id``, any others null."""
-    piece = f"pmod(xxhash64({', '.join(_ENTRY)}), ceil(n_entries / {int(max_list_length)}))"
-    pieces = lookup(entries, pairs, _PAIR).selectExpr("*", f"{piece} AS piece")
-    in_order = "sort_array(collect_list(struct(tx_at, tx_id, amount)))"
-    lists = aggregate(
-        pieces,
-        *_PAIR,
-        "piece",
-        edge_id="if(piece = 0, min(edge_id), NULL)",
-        entries=f"transform({in_order}, e -> struct(e.tx_id, e.amount, e.tx_at))",
-    )
-    return lists.drop("piece")
+    return edges.toDF("edge_id", kind.payer, kind.target, kind.entries)
+
+
+def _edges_of(transactions: DataFrame, edges: DataFrame, kind: EdgeKind) -> DataFrame:
+    """The edges of the pairs that some transactions belong to, with their list of ``tx_ids``."""
+    listed = _in_feed_terms(edges, kind).select("edge_id", *_PAIR, F.col("entries.tx_id").alias("tx_ids"))
+    return salted_join(listed, transactions.select(*_PAIR).distinct(), _PAIR, "left_semi")
+
+
+def _with_is_held(transactions: DataFrame, concerned: DataFrame) -> DataFrame:
+    held = concerned.select(*_PAIR, F.explode("tx_ids").alias("tx_id"), F.lit(True).alias("is_held")).distinct()
+    return transactions.join(held, [*_PAIR, "tx_id"], "left").fillna({"is_held": False})
+
+
+def _with_piece(entries: DataFrame, lengths: DataFrame, max_list_length: int) -> DataFrame:
+    """Add ``piece``, which of its pair's lists an entry goes to, given a pair and its length in each row."""
+    too_long = lengths.toDF(*_PAIR, "length").where(F.col("length") > max_list_length)
+    piece = F.pmod(F.xxhash64(*_ENTRY), F.ceil(F.col("length") / max_list_length))
+    return salted_join(entries, materialize(too_long), _PAIR, "left").withColumn("piece", or_zero(piece))
+
+
+def _as_list(entry: Column) -> Column:
+    """The aggregate ``entries``: the distinct non-null entries in time order. Adding 0 makes -0.0 equal 0.0."""
+    time_first = F.struct(entry.tx_at.alias("tx_at"), entry.tx_id.alias("tx_id"), (entry.amount + 0).alias("amount"))
+    in_order = F.sort_array(F.collect_set(F.when(entry.isNotNull(), time_first)))
+    return F.transform(in_order, lambda kept: F.struct(*(kept[name].alias(name) for name in _ENTRY))).alias("entries")
 
 
 def _with_unused_ids(lists: DataFrame, edges: DataFrame) -> DataFrame:
     """Fill each null ``edge_id`` with a number of its own above all those in ``edges``."""
-    highest = edges.selectExpr("coalesce(max(edge_id), 0)").first()[0]
-    unused = f"{highest}L + 1 + monotonically_increasing_id()"
-    return lists.selectExpr(f"coalesce(edge_id, {unused}) AS edge_id", *_PAIR, "entries")
+    highest = edges.agg(F.max("edge_id")).first()[0] or 0
+    unused = F.monotonically_increasing_id() + highest + 1
+    return lists.select(F.coalesce("edge_id", unused).alias("edge_id"), *_PAIR, "entries")

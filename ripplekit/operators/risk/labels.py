@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate, small_frame, stack
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.frames import small_frame, union_all
+from ripplekit.operators.skew import salted_join
+
+# A report labels its user if it is at most this many steps from the confirmed case.
+MAX_DEPTH = 1
 
-# A report labels its user if it is at most one step from the confirmed case.
-IS_CLOSE = "depth <= 1"
+
+def is_close() -> Column:
+    """Whether a report is near enough to the confirmed case; null where its depth is."""
+    return F.col("depth") <= MAX_DEPTH
 
 
 def labelling_reports(reports: DataFrame) -> DataFrame:
     """The reports that make somebody a label."""
-    return reports.where(f"{IS_CLOSE} AND user_id IS NOT NULL")
+    return reports.where(is_close()).where("user_id IS NOT NULL")
 
 
 def current_labels(reports: DataFrame) -> DataFrame:
@@ -24,50 +32,46 @@ def current_labels(reports: DataFrame) -> DataFrame:
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The distinct ``user_id`` of the list with the greatest ``snapshot_ts``."""
-    newest = snapshots.where(F.col("snapshot_ts") == snapshots.selectExpr("max(snapshot_ts)").scalar())
+    newest = snapshots.where(F.col("snapshot_ts") == snapshots.agg(F.max("snapshot_ts")).scalar())
     return newest.where("user_id IS NOT NULL").select("user_id").distinct()
 
 
-def without(labels: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows of ``labels`` whose user is not among ``others``."""
-    return labels.join(others, "user_id", "left_anti")
+def without(users: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of a table with one row per user whose user is not among ``others``."""
+    return users.join(others, "user_id", "left_anti")
 
 
 def with_is_label(users: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
     """Add ``is_label`` to a table with one row per user; ``how="full"`` also adds the labels it lacks."""
-    return users.join(labels.selectExpr("user_id", "true AS is_label"), "user_id", how).fillna({"is_label": False})
+    marked = labels.select("user_id", F.lit(True).alias("is_label"))
+    return users.join(marked, "user_id", how).fillna({"is_label": False})
 
 
 def compare_with_snapshot(reports: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per id that is a label or was one: its ``status``, and the number and least depth of its reports."""
-    mentions = stack(
-        labelling_reports(reports).select("user_id", "depth"), snapshot.selectExpr("user_id", "true AS saved")
+    mentions = union_all(labelling_reports(reports).select("user_id", "depth"), snapshot)
+    n_reports = F.count("depth")
+    status = F.when(n_reports == 0, "withdrawn").when(n_reports == F.count("*"), "new").otherwise("kept")
+    return mentions.groupBy("user_id").agg(
+        status.alias("status"), n_reports.alias("n_reports"), F.min("depth").alias("min_depth")
     )
-    status = "CASE WHEN count(depth) = 0 THEN 'withdrawn' WHEN count(saved) = 0 THEN 'new' ELSE 'kept' END"
-    return aggregate(mentions, "user_id", status=status, n_reports="count(depth)", min_depth="min(depth)")
 
 
-def compare_snapshots(rows: DataFrame, names: list[str]) -> DataFrame:
+def compare_snapshots(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``snapshot``, in the order of ``names``: its size, and the ids it gained and lost on the one before."""
-    successors = small_frame(rows.sparkSession, zip(names, names[1:]), "snapshot STRING, successor STRING")
-    sightings = lookup(rows, successors, "snapshot", "left").selectExpr(
-        "user_id", "stack(2, snapshot, snapshot_ts, successor, NULL) AS (snapshot, snapshot_ts)"
-    )
-    members = aggregate(
-        sightings.where("snapshot IS NOT NULL"),
-        "snapshot",
-        "user_id",
-        snapshot_ts="max(snapshot_ts)",
-        n_here="count(snapshot_ts)",
-        n_before="count_if(snapshot_ts IS NULL)",
+    successors = small_frame(rows.sparkSession, pairwise(names), "snapshot STRING, successor STRING")
+    carried_over = salted_join(rows, successors, "snapshot").select(F.col("successor").alias("snapshot"), "user_id")
+    members = union_all(rows, carried_over).groupBy("snapshot", "user_id").agg(
+        F.max("snapshot_ts").alias("snapshot_ts"),
+        F.count("snapshot_ts").alias("n_rows"),
+        F.bool_or(F.isnull("snapshot_ts")).alias("was_listed"),
     )
-    changes = aggregate(
-        members,
-        "snapshot",
-        snapshot_ts="max(snapshot_ts)",
-        n_rows="sum(n_here)",
-        n_users="count(user_id) FILTER (WHERE n_here > 0)",
-        n_added="count(user_id) FILTER (WHERE n_before = 0)",
-        n_dropped="count(user_id) FILTER (WHERE n_here = 0)",
+    user, is_listed = F.col("user_id"), F.col("n_rows") > 0
+    changes = members.groupBy("snapshot").agg(
+        F.max("snapshot_ts").alias("snapshot_ts"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count(F.when(is_listed, user)).alias("n_users"),
+        F.count(F.when(~F.col("was_listed"), user)).alias("n_added"),
+        F.count(F.when(~is_listed, user)).alias("n_dropped"),
     )
     return changes.where("n_rows > 0")

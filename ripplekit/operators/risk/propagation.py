@@ -4,85 +4,80 @@ In a round, (1) whoever has enough pending risk turns it into a share per transa
 send their share along their routes, (3) recipients that exist and are not whitelisted add what they get
 to their score and keep it as their new pending risk, and (4) the flags are lowered.
 
-Users and devices are rows of one state table, a device using only the device channel. That makes a round
-one join and one aggregation over routes that stay in place, and one shuffle. Several sets of rules can run
-in the same pass, each in its own group of columns.
+Users and devices are nodes of one graph, a device using only the device channel. The routes and the stored
+scoring of all nodes are partitioned once and stay in place. The moving *state* has a row only for the nodes
+that risk has touched, and each of them keeps its row by sending it to itself. A round is therefore one
+shuffle, whose size follows the reach of the risk and not the size of the graph, and several rounds can run
+as one Spark job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate, named, stack
-from ripplekit.operators.graph.adjacency import attach, laid_out
-from ripplekit.operators.iteration import Progress
-from ripplekit.operators.risk.edges import device_node, kind_and_id, user_node
-from ripplekit.operators.risk.rules import IS_WHITELISTED, MAX_ROUNDS, USER_CHANNELS, Rules, exceeds, share_of
-from ripplekit.operators.risk.steps import DEVICE, USER_DEVICE, USER_TRANSFER, Channel, update_scoring
-from ripplekit.operators.skew import lookup
+from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.frames import union_all
+from ripplekit.operators.graph.adjacency import Adjacency, pinned
+from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.risk.edges import device_node, id_of, is_user, user_node
+from ripplekit.operators.risk.rules import Rules, exceeds, is_whitelisted, share_of
+from ripplekit.operators.risk.scoring import DEVICE_CHANNELS, USER_CHANNELS, Channel, stored, update_scoring
 
-# Per channel: the route column that it sends along, and the state column with that column's total.
-COUNTS = {"transfer": "n_transactions", "device": "n_payments"}
-DIVISORS = {"transfer": "transfer_divisor", "device": "device_divisor"}
+CHANNELS = tuple(USER_CHANNELS)
+ROUNDS_PER_SAVE = 5
 
-_FIXED = ["node", "whitelisted", "abuse_score", *DIVISORS.values()]
-_FIELDS = ("score", "share", "pending")
+_VALUES = ("score", "share", "pending")
 
-
-@dataclass(frozen=True)
-class Tracked:
-    """An extra state column, as SQL for its first value and for its value after each round.
-
-    ``update`` sees the earlier values of all tracked columns and, under the first set of rules, ``shares``
-    (took part in step 1), ``accepts``, and each channel's ``_flag`` (sent) and ``_added`` (null if none).
-    """
-
-    initial: str
-    update: str
-
-
-_CHANGED = Tracked(
-    "changed",
-    "changed OR shares OR transfer_flag OR device_flag"
-    " OR (accepts AND coalesce(transfer_added, device_added) IS NOT NULL)",
-)
-SENT_MONEY_TO_RISK = Tracked("false", "touched OR transfer_added IS NOT NULL")
+# What a node carries from round to round. ``shared_in`` and ``reached_in`` are the last round in which it
+# recomputed its shares, and in which anything was sent to a channel.
+_CARRIED = ["shared_in", *(f"{channel}_{field}" for channel in CHANNELS for field in (*_VALUES, "reached_in"))]
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """The result under one set of rules.
+    """The end of a run from ``start_users`` and ``start_devices``.
 
-    ``state`` has a row per user and device: ``kind``, ``id``, ``whitelisted``, ``abuse_score`` (of users),
-    each channel's score, share and pending, and the tracked columns. ``rounds`` has each round's counts.
+    ``state`` has a row per touched ``node``. ``counts`` has the counts of each round that was saved.
     """
 
+    start_users: DataFrame
+    start_devices: DataFrame
     state: DataFrame
-    rounds: list[dict]
-
-    def users(self) -> DataFrame:
-        """The users' rows by ``user_id``, with ``risk``, the sum of both scores."""
-        users = self.state.where("kind = 'user'").withColumnRenamed("id", "user_id").drop("kind")
-        return users.selectExpr("*", "transfer_score + device_score AS risk")
-
-    def changed_users(self, users: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows of the starting table that the run changed; with ``how="left"``, among all the others."""
-        return self._merge(users, "user", {"transfer": USER_TRANSFER, "device": USER_DEVICE}, how)
-
-    def changed_devices(self, devices: DataFrame, how: str = "inner") -> DataFrame:
-        """As `changed_users`, for devices."""
-        return self._merge(devices, "device", {"device": DEVICE}, how)
-
-    def _merge(self, table: DataFrame, kind: str, channels: Mapping[str, Channel], how: str) -> DataFrame:
-        key = channels["device"].key
-        changed = self.state.where(f"changed AND kind = '{kind}'").withColumnRenamed("id", key)
-        changes = {channel.flag: "0" for channel in channels.values()}
-        changes |= {getattr(stored, field): f"{c}_{field}" for c, stored in channels.items() for field in _FIELDS}
-        return update_scoring(table.join(changed, key, how), "changed", changes).select(*table.columns)
+    counts: list[dict]
+
+    @property
+    def n_rounds(self) -> int:
+        """The rounds that it took; any that ran after the risk had died out changed nothing."""
+        return self.counts[-1]["last_sharing_round"] or 1
+
+    def users(self, *, changed_only: bool = False) -> DataFrame:
+        """The user table afterwards, or just the rows that the run touched."""
+        return self._apply(self.start_users, "user_id", is_user(), USER_CHANNELS, changed_only)
+
+    def devices(self, *, changed_only: bool = False) -> DataFrame:
+        """The device table afterwards, or just the rows that the run touched."""
+        return self._apply(self.start_devices, "device_id", ~is_user(), DEVICE_CHANNELS, changed_only)
+
+    def reached_over_transfers(self) -> DataFrame:
+        """The ``user_id`` of all existing users who were sent anything over transfers, whitelisted or not."""
+        return self.state.where("transfer_reached_in IS NOT NULL").select(id_of().alias("user_id"))
+
+    def _apply(
+        self, table: DataFrame, key: str, own: Column, channels: Mapping[str, Channel], changed_only: bool
+    ) -> DataFrame:
+        changes = {channel.flag: F.lit(0) for channel in channels.values()}
+        for name, channel in channels.items():
+            changes |= {getattr(channel, field): F.col(f"{name}_{field}") for field in _VALUES}
+        touched = self.state.where(own).withColumn(key, id_of())
+        joined = table.join(touched, key, "inner" if changed_only else "left")
+        was_flagged = F.lit(1).isin(*(stored(channel.flag) for channel in channels.values()))
+        changed = F.isnotnull("node") & (F.col("accepts") | was_flagged)
+        return update_scoring(joined, changed, changes).select(*table.columns)
 
 
 def propagate(
@@ -90,209 +85,187 @@ def propagate(
     devices: DataFrame,
     routes: DataFrame,
     rules: Rules = Rules(),
-    max_rounds: int = MAX_ROUNDS,
-    *,
-    new_routes: DataFrame | None = None,
-    tracked: Mapping[str, Tracked] | None = None,
-    progress: Progress | None = None,
+    loop: Loop | None = None,
+    rounds_per_save: int = ROUNDS_PER_SAVE,
 ) -> Outcome:
-    """Run rounds from the given scoring until one leaves nobody with enough pending risk, or ``max_rounds``.
-
-    The first round always runs, as flags may be raised already. ``new_routes`` is the part of ``routes``
-    that arose after the stored shares were sent; it first catches up on them.
-    """
-    nodes = _nodes(users, devices)
-    if new_routes is not None:
-        nodes = _catch_up(nodes, new_routes)
-    return _run(nodes, routes, [_Lane(rules, "")], max_rounds, {"changed": _CHANGED, **(tracked or {})}, progress)[0]
+    """`RiskGraph.run` for a single run."""
+    with risk_graph(users, devices, routes) as graph:
+        return graph.run(rules, loop, rounds_per_save)
 
 
-def compare_rules(
-    users: DataFrame, devices: DataFrame, routes: DataFrame, variants: Sequence[Rules], max_rounds: int = MAX_ROUNDS
-) -> list[Outcome]:
-    """`propagate` under each set of rules, sharing every pass over the routes.
-
-    A run that has gone quiet is not changed by the further rounds that the others need.
-    """
-    lanes = [_Lane(rules, f"_{index}") for index, rules in enumerate(variants)]
-    return _run(_nodes(users, devices), routes, lanes, max_rounds, {}, None)
+@contextmanager
+def risk_graph(users: DataFrame, devices: DataFrame, routes: DataFrame) -> Iterator[RiskGraph]:
+    """Pin the stored scoring and the result of `risk_routes` for any number of runs."""
+    nodes = _nodes(users, devices)
+    to_itself = nodes.select("node", "node", F.lit(True)).toDF("src", "dst", "stays")
+    with pinned(union_all(routes, to_itself)) as adjacency:
+        divisors = adjacency.edges.groupBy(F.col("src").alias("node")).agg(
+            *(F.sum(f"{channel}_entries").alias(f"{channel}_divisor") for channel in CHANNELS)
+        )
+        yield RiskGraph(users, devices, adjacency, adjacency.cache(nodes.join(divisors.hint("shuffle_hash"), "node")))
 
 
 @dataclass(frozen=True)
-class _Lane:
-    """The SQL of a round under one set of rules, on columns that end in ``suffix`` (written ``@``)."""
-
-    rules: Rules
-    suffix: str
-
-    def initial(self) -> list[str]:
-        return self._own(f"{c}_{field} AS {c}_{field}@" for c in USER_CHANNELS for field in (*_FIELDS, "flag"))
-
-    def share(self) -> list[str]:
-        columns = [f"{self._active} AS shares@", f"{self._accepts} AS accepts@"]
-        for c in USER_CHANNELS:
-            share = share_of(f"{c}_pending@", DIVISORS[c])
-            columns += [
-                f"{c}_score@",
-                f"if({self._active}, {share}, {c}_share@) AS {c}_share@",
-                f"if({self._active}, 0D, {c}_pending@) AS {c}_pending@",
-                f"if({self._active}, {exceeds(share, self.rules.share_threshold)}, {c}_flag@) AS {c}_flag@",
-            ]
-        return self._own(columns)
-
-    def flags(self) -> list[str]:
-        return self._own(f"{c}_flag@" for c in USER_CHANNELS)
-
-    def offers(self) -> list[str]:
-        return self._own(f"if({c}_flag@, {c}_share@, NULL) AS {c}_offer@" for c in USER_CHANNELS)
-
-    def amounts(self) -> dict[str, str]:
-        """What one route carries. Null means nothing, which unlike 0 leaves pending risk as it is."""
-        return self._own_names({f"{c}_added@": f"{c}_offer@ * {COUNTS[c]}" for c in USER_CHANNELS})
-
-    def receive(self) -> list[str]:
-        columns = []
-        for c in USER_CHANNELS:
-            columns += [
-                f"{c}_score@ + coalesce({self._gained(c)}, 0D) AS {c}_score@",
-                f"{c}_share@",
-                f"coalesce({self._gained(c)}, {c}_pending@) AS {c}_pending@",
-                f"false AS {c}_flag@",
-            ]
-        return self._own(columns)
-
-    def message_counts(self) -> dict[str, str]:
-        return self._own_names(
-            {
-                "transfer_recipients@": "count(transfer_added@)",
-                "payment_recipients@": "count_if(device_added@ IS NOT NULL AND startswith(node, 'u'))",
-                "device_recipients@": "count_if(device_added@ IS NOT NULL AND startswith(node, 'd'))",
-            }
+class RiskGraph:
+    """Routes and nodes, partitioned alike and cached."""
+
+    users: DataFrame
+    devices: DataFrame
+    routes: Adjacency
+    nodes: DataFrame
+
+    def run(self, rules: Rules = Rules(), loop: Loop | None = None, rounds_per_save: int = ROUNDS_PER_SAVE) -> Outcome:
+        """Run rounds until one leaves nobody with enough pending risk, or up to the rules' limit.
+
+        The first round always runs, as flags may be raised already. A resumable ``loop`` goes on after its
+        last saved round.
+        """
+        loop = loop or Loop(self.nodes.sparkSession)
+        *_, state = _Round(self, rules).repeat(loop, rounds_per_save)
+        return Outcome(self.users, self.devices, state, loop.history)
+
+    def send_log(self, rules: Rules = Rules()) -> DataFrame:
+        """Do a run, and list who passed what on as (channel, node, received, sent, factor).
+
+        What the node got in round ``received``, or started with if that is 0, left it in round ``sent``,
+        times ``factor`` per transaction.
+        """
+        step = _Round(self, rules)
+        *before_each_round, _ = step.repeat(Loop(self.nodes.sparkSession, keep_states=True), 1)
+        shared = step.share(union_all(*before_each_round))
+        divided = F.col("shared_in") == F.col("round_no")
+        sends = (
+            shared.where(F.isnotnull(f"{channel}_offer")).select(
+                F.lit(channel).alias("channel"),
+                "node",
+                or_zero(f"{channel}_reached_in").alias("received"),
+                F.col("round_no").alias("sent"),
+                F.when(divided, share_of(F.lit(1.0), f"{channel}_divisor")).otherwise(1.0).alias("factor"),
+            )
+            for channel in CHANNELS
         )
+        return materialize(union_all(*sends))
+
+
+class _Round:
+    """The steps of a round under one set of rules. Their expressions are built once and used every round."""
+
+    def __init__(self, graph: RiskGraph, rules: Rules):
+        self._rules = rules
+        self._routes = graph.routes
+        self._nodes = graph.nodes.withColumn("accepts", ~(F.col("whitelisted") & rules.honour_whitelist))
+        self._fixed = ["node", "accepts", *(f"{channel}_divisor" for channel in CHANNELS)]
+        pending = F.greatest(*(f"{channel}_pending" for channel in CHANNELS))
+        self._is_active = F.col("accepts") & exceeds(pending, rules.pending_threshold)
+        self._sharing = self._sharing_columns()
+        self._carries, self._mail = self._mail_columns()
+        self._receiving = self._receiving_columns()
+
+    def repeat(self, loop: Loop, rounds_per_save: int) -> Iterator[DataFrame]:
+        """Yield the state that the loop starts from, and then every state that it saves."""
+        mail_counts, state_counts = self._mail_counts(), self._state_counts()
+        state = loop.state(self._first_state())
+        yield state
+        while n_rounds := min(rounds_per_save, self._rules.max_rounds - loop.step):
+            if loop.history and loop.history[-1]["is_quiet"]:
+                return
+            for _ in range(n_rounds - 1):
+                state = self.receive(self.send(self.share(state)))
+            mail = loop.measure(self.send(self.share(state)), **mail_counts)
+            state = loop.save(loop.measure(self.receive(mail), **state_counts), n_rounds)
+            yield state
+
+    def share(self, state: DataFrame) -> DataFrame:
+        """Step 1. A channel's ``offer`` is its share if it is about to send, and otherwise null."""
+        return state.withColumns(self._sharing)
+
+    def send(self, shared: DataFrame) -> DataFrame:
+        """Step 2. A channel's ``added`` is null if nothing was sent, which unlike 0 leaves pending risk alone."""
+        return self._routes.send(shared, *self._mail, where=self._carries)
+
+    def receive(self, mail: DataFrame) -> DataFrame:
+        """Steps 3 and 4. A node that is reached for the first time starts from its stored scoring."""
+        return self._nodes.join(mail.hint("shuffle_hash"), "node").select(*self._receiving)
+
+    def _first_state(self) -> DataFrame:
+        renamed = self._nodes.toDF(*(name.removeprefix("stored_") for name in self._nodes.columns))
+        never = {name: F.lit(None).cast("int") for name in _CARRIED if name.endswith("_in")}
+        starting = renamed.where(self._is_active | F.col("transfer_flag") | F.col("device_flag"))
+        return starting.withColumns({"round_no": F.lit(0), **never})
+
+    def _sharing_columns(self) -> dict[str, Column]:
+        def if_active(value: Column | float, otherwise: str) -> Column:
+            return F.when(self._is_active, value).otherwise(F.col(otherwise))
+
+        round_no = F.col("round_no") + 1
+        columns = {"round_no": round_no, "shared_in": if_active(round_no, "shared_in")}
+        for channel in CHANNELS:
+            divided = share_of(f"{channel}_pending", f"{channel}_divisor")
+            flag = if_active(exceeds(divided, self._rules.share_threshold), f"{channel}_flag")
+            columns[f"{channel}_share"] = if_active(divided, f"{channel}_share")
+            columns[f"{channel}_pending"] = if_active(0.0, f"{channel}_pending")
+            columns[f"{channel}_offer"] = F.when(flag, columns[f"{channel}_share"])
+        return columns
 
-    def state_counts(self) -> dict[str, str]:
-        gained = " + ".join(f"coalesce({self._gained(c)}, 0D)" for c in USER_CHANNELS)
-        pending = ", ".join(f"coalesce({self._gained(c)}, {c}_pending@)" for c in USER_CHANNELS)
-        enough = exceeds(f"greatest({pending})", self.rules.pending_threshold)
-        return self._own_names(
-            {
-                "users_sharing@": "count_if(shares@ AND startswith(node, 'u'))",
-                "devices_sharing@": "count_if(shares@ AND startswith(node, 'd'))",
-                "score_added@": f"coalesce(sum({gained}), 0D)",
-                "is_quiet@": f"count_if(accepts@ AND {enough}) = 0",
+    @staticmethod
+    def _mail_columns() -> tuple[Column, list[Column]]:
+        """Which routes carry anything, and how a recipient's messages are combined."""
+        stays = F.col("stays")
+        amounts = {f"{channel}_added": F.col(f"{channel}_offer") * F.col(f"{channel}_entries") for channel in CHANNELS}
+        return stays | F.isnotnull(F.coalesce(*amounts.values())), [
+            F.max("round_no").alias("round_no"),
+            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+            *(F.max(F.when(stays, F.col(name))).alias(name) for name in _CARRIED),
+        ]
+
+    def _receiving_columns(self) -> list[Column]:
+        columns, gains = {}, []
+        for channel in CHANNELS:
+            score, share, pending = (F.coalesce(f"{channel}_{field}", f"stored_{channel}_{field}") for field in _VALUES)
+            accepted = F.when(F.col("accepts"), F.col(f"{channel}_added"))
+            gains.append(or_zero(accepted))
+            columns |= {
+                f"{channel}_score": score + gains[-1],
+                f"{channel}_share": share,
+                f"{channel}_pending": F.coalesce(accepted, pending),
+                f"{channel}_flag": F.lit(False),
+                f"{channel}_reached_in": F.nvl2(f"{channel}_added", "round_no", f"{channel}_reached_in"),
             }
-        )
-
-    def is_quiet(self, counts: dict) -> bool:
-        return counts[f"is_quiet{self.suffix}"]
-
-    def outcome(self, state: DataFrame, history: list[dict], tracked: Sequence[str]) -> Outcome:
-        channels = self._own(f"{c}_{field}@ AS {c}_{field}" for c in USER_CHANNELS for field in _FIELDS)
-        n_rounds = next((n for n, counts in enumerate(history, 1) if self.is_quiet(counts)), len(history))
-        names = [*self.message_counts(), *self.state_counts()]
-        return Outcome(
-            state.selectExpr(*kind_and_id(), "whitelisted", "abuse_score", *channels, *tracked),
-            [{name.removesuffix(self.suffix): counts[name] for name in names} for counts in history[:n_rounds]],
-        )
-
-    @cached_property
-    def _accepts(self) -> str:
-        return "(NOT whitelisted)" if self.rules.honour_whitelist else "true"
-
-    @cached_property
-    def _active(self) -> str:
-        enough = exceeds("greatest(transfer_pending@, device_pending@)", self.rules.pending_threshold)
-        return f"({self._accepts} AND {enough})"
+        columns["gained"] = sum(gains)
+        kept = map(F.col, [*self._fixed, "round_no", "shared_in"])
+        return [*kept, *(column.alias(name) for name, column in columns.items())]
 
     @staticmethod
-    def _gained(channel: str) -> str:
-        return f"if(accepts@, {channel}_added@, NULL)"
-
-    def _own(self, expressions) -> list[str]:
-        return [expression.replace("@", self.suffix) for expression in expressions]
-
-    def _own_names(self, expressions: Mapping[str, str]) -> dict[str, str]:
-        return dict(zip(self._own(expressions), self._own(expressions.values())))
-
-
-def _run(
-    nodes: DataFrame,
-    routes: DataFrame,
-    lanes: Sequence[_Lane],
-    max_rounds: int,
-    tracked: Mapping[str, Tracked],
-    progress: Progress | None,
-) -> list[Outcome]:
-    if max_rounds < 1:
-        raise ValueError("max_rounds must be at least 1")
-    progress = progress or Progress(nodes.sparkSession)
-    share = [*_FIXED, *tracked, *(column for lane in lanes for column in lane.share())]
-    sending = " OR ".join(flag for lane in lanes for flag in lane.flags())
-    offers = ["node", *(column for lane in lanes for column in lane.offers())]
-    amounts = {name: amount for lane in lanes for name, amount in lane.amounts().items()}
-    recipient, totals = named(node="dst"), named(**{name: f"sum({amount})" for name, amount in amounts.items()})
-    message_counts = {name: count for lane in lanes for name, count in lane.message_counts().items()}
-    state_counts = {name: count for lane in lanes for name, count in lane.state_counts().items()}
-    receive = [*_FIXED, *(f"{column.update} AS {name}" for name, column in tracked.items())]
-    receive += [column for lane in lanes for column in lane.receive()]
-
-    def finished() -> bool:
-        quiet = progress.step > 0 and all(lane.is_quiet(progress.history[-1]) for lane in lanes)
-        return quiet or progress.step >= max_rounds
-
-    state = progress.saved_state()
-    if not finished():
-        with laid_out(routes, n_vertices=nodes.count()) as [adjacency]:
-            if state is None:
-                sums = {DIVISORS[c]: f"sum({COUNTS[c]})" for c in USER_CHANNELS}
-                divisors = aggregate(adjacency.edges.withColumnRenamed("src", "node"), "node", **sums)
-                initial = [*_FIXED, *(f"{column.initial} AS {name}" for name, column in tracked.items())]
-                initial += [column for lane in lanes for column in lane.initial()]
-                state = progress.advance(attach(nodes, divisors).selectExpr(*initial), 0)
-            while not finished():
-                shared = state.selectExpr(*share)
-                carrying = adjacency.join(shared.where(sending).selectExpr(*offers))
-                carrying = carrying.where(f"coalesce({', '.join(amounts.values())}) IS NOT NULL")
-                messages = progress.measure(carrying.groupBy(recipient).agg(*totals), **message_counts)
-                delivered = progress.measure(attach(shared, messages), **state_counts)
-                state = progress.advance(delivered.selectExpr(*receive))
-    history = progress.history[-progress.step :]
-    return [lane.outcome(state, history, list(tracked)) for lane in lanes]
+    def _mail_counts() -> dict[str, Column]:
+        """Recipients include the unknown and the whitelisted, and those who were sent 0."""
+        over_payments = F.isnotnull("device_added")
+        return {
+            "transfer_recipients": F.count("transfer_added"),
+            "payment_recipients": F.count_if(over_payments & is_user()),
+            "device_recipients": F.count_if(over_payments & ~is_user()),
+        }
+
+    def _state_counts(self) -> dict[str, Column]:
+        has_shared = F.col("shared_in") == F.col("round_no")
+        return {
+            "users_sharing": F.count_if(has_shared & is_user()),
+            "devices_sharing": F.count_if(has_shared & ~is_user()),
+            "score_added": or_zero(F.sum("gained")),
+            "is_quiet": F.count_if(self._is_active) == 0,
+            "last_sharing_round": F.max("shared_in"),
+        }
 
 
 def _nodes(users: DataFrame, devices: DataFrame) -> DataFrame:
-    """Both tables as flat rows of one, with 0 for every null."""
-
-    def flat(name: str, stored: Channel) -> list[str]:
-        values = [f"coalesce(scoring.{getattr(stored, field)}, 0D) AS {name}_{field}" for field in _FIELDS]
-        return [*values, f"scoring.{stored.flag} <=> 1 AS {name}_flag"]
-
-    return stack(
-        users.selectExpr(
-            f"{user_node('user_id')} AS node",
-            f"{IS_WHITELISTED} AS whitelisted",
-            "coalesce(scoring.abuse_score, 0D) AS abuse_score",
-            *flat("transfer", USER_TRANSFER),
-            *flat("device", USER_DEVICE),
-        ),
-        devices.selectExpr(
-            f"{device_node('device_id')} AS node",
-            "false AS whitelisted",
-            "0D AS abuse_score",
-            *(f"0D AS transfer_{field}" for field in _FIELDS),
-            "false AS transfer_flag",
-            *flat("device", DEVICE),
-        ),
-    ).selectExpr("*", "false AS changed")
-
-
-def _catch_up(nodes: DataFrame, new_routes: DataFrame) -> DataFrame:
-    """Send stored shares over new routes, except those of flagged channels, which are about to send anyway."""
-    sent_before = [f"if({c}_flag, 0D, {c}_share) AS {c}_share" for c in USER_CHANNELS]
-    shares = nodes.selectExpr("node AS src", *sent_before).where("transfer_share > 0 OR device_share > 0")
-    amounts = {f"{c}_added": f"sum({c}_share * {COUNTS[c]})" for c in USER_CHANNELS}
-    missed = aggregate(lookup(new_routes, shares, "src").withColumnRenamed("dst", "node"), "node", **amounts)
-    gained = {c: f"if(whitelisted, 0D, coalesce({c}_added, 0D))" for c in USER_CHANNELS}
-    changes = {f"{c}_{field}": f"{c}_{field} + {gained[c]}" for c in USER_CHANNELS for field in ("score", "pending")}
-    changes["changed"] = f"{' + '.join(gained.values())} > 0"
-    return nodes.join(missed, "node", "left").selectExpr(*(f"{changes.get(name, name)} AS {name}" for name in nodes.columns))
+    """Both tables as flat rows of one, with 0 or false for every null."""
+
+    def flat(channels: Mapping[str, Channel]) -> Iterator[Column]:
+        for name, channel in channels.items():
+            yield from (stored(getattr(channel, field)).alias(f"stored_{name}_{field}") for field in _VALUES)
+            yield (stored(channel.flag) == 1).alias(f"stored_{name}_flag")
+
+    nodes = union_all(
+        users.select(user_node().alias("node"), is_whitelisted().alias("whitelisted"), *flat(USER_CHANNELS)),
+        devices.select(device_node().alias("node"), *flat(DEVICE_CHANNELS)),
+    )
+    return nodes.fillna(0.0).fillna(False)

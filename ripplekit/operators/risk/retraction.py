@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ripplekit.operators.iteration import checkpoint
+from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.lineage import materialize
 from ripplekit.operators.risk import steps
 from ripplekit.operators.risk.propagation import propagate
-from ripplekit.operators.risk.rules import MAX_ROUNDS, Rules
-from ripplekit.operators.risk.steps import DEVICE, USER_DEVICE, USER_TRANSFER, Channel
+from ripplekit.operators.risk.rules import Rules
+from ripplekit.operators.risk.scoring import DEVICE_CHANNELS, USER_CHANNELS, Channel, stored, update_scoring
 
 
 @dataclass(frozen=True)
@@ -22,12 +25,7 @@ class Retraction:
 
 
 def retract(
-    users: DataFrame,
-    devices: DataFrame,
-    routes: DataFrame,
-    withdrawn: DataFrame,
-    rules: Rules = Rules(),
-    max_rounds: int = MAX_ROUNDS,
+    users: DataFrame, devices: DataFrame, routes: DataFrame, withdrawn: DataFrame, rules: Rules = Rules()
 ) -> Retraction:
     """Unmark withdrawn labels and subtract the risk that they spread when they are the only ones.
 
@@ -36,34 +34,37 @@ def retract(
     until the next full run. No score falls below 0, nor that of a remaining abuser below 1. Labels that
     are not marked are skipped, so a repeat takes out nothing more.
     """
-    marked = withdrawn.join(users.where("scoring.abuse_score > 0"), "user_id", "left_semi")
+    is_abuser, is_withdrawn = stored("abuse_score") > 0, F.col("is_withdrawn")
+    marked = withdrawn.join(users.where(is_abuser), "user_id", "left_semi")
     alone = steps.import_labels(steps.reset_users(users, everyone=True), marked)
-    spread = propagate(alone, steps.reset_devices(devices, everyone=True), routes, rules, max_rounds)
-    footprint = spread.state.where("transfer_score + device_score > 0").selectExpr(
-        "*", "abuse_score > 0 AS is_withdrawn"
+    spread = propagate(materialize(alone), steps.reset_devices(devices, everyone=True), routes, rules)
+
+    caused = F.col("scoring").alias("caused")
+    reached_users = users.join(
+        spread.users(changed_only=True).select("user_id", caused, is_abuser.alias("is_withdrawn")), "user_id"
+    )
+    reached_devices = devices.join(
+        spread.devices(changed_only=True).select("device_id", caused, F.lit(False).alias("is_withdrawn")), "device_id"
     )
+    unmarked = update_scoring(reached_users, is_withdrawn, {"abuse_score": F.lit(0)})
     return Retraction(
-        _subtract(users, footprint.where("kind = 'user'"), {"transfer": USER_TRANSFER, "device": USER_DEVICE}),
-        _subtract(devices, footprint.where("kind = 'device'"), {"device": DEVICE}),
+        _subtract(unmarked, USER_CHANNELS, floor=F.when(is_abuser, 1.0).otherwise(0.0)),
+        _subtract(reached_devices, DEVICE_CHANNELS, floor=F.lit(0.0)),
     )
 
 
-def _subtract(table: DataFrame, footprint: DataFrame, channels: dict[str, Channel]) -> DataFrame:
-    key = channels["device"].key
-    changes, floor = {}, "0D"
-    if "transfer" in channels:
-        changes["abuse_score"] = "if(is_withdrawn, 0D, scoring.abuse_score)"
-        floor = "if(scoring.abuse_score > 0 AND NOT is_withdrawn, 1D, 0D)"
-    for name, channel in channels.items():
-        score, pending = f"scoring.{channel.score}", f"scoring.{channel.pending}"
-        changes |= {
-            channel.score: f"{score} - least({name}_score, greatest({score} - {floor}, 0D))",
-            channel.pending: f"if(is_withdrawn, 0D, {pending} - least({name}_pending, greatest({pending}, 0D)))",
-            channel.share: f"if(is_withdrawn, 0D, scoring.{channel.share})",
-            channel.flag: f"if(is_withdrawn, 0, scoring.{channel.flag})",
-        }
-    risk = " + ".join(f"coalesce(scoring.{channel.score}, 0D)" for channel in channels.values())
-    reached = table.join(footprint.withColumnRenamed("id", key), key).selectExpr("*", f"{risk} AS risk_before")
-    lowered = steps.update_scoring(reached, "true", changes)
-    lowered = lowered.selectExpr(*table.columns, "is_withdrawn", "risk_before", f"{risk} AS risk_after")
-    return checkpoint(lowered.where("is_withdrawn OR risk_after < risk_before"))
+def _subtract(reached: DataFrame, channels: Mapping[str, Channel], floor: Column) -> DataFrame:
+    """Take ``caused`` out of ``scoring``, leaving scores no lower than ``floor``, and keep the rows that change."""
+    is_withdrawn, zero = F.col("is_withdrawn"), F.lit(0)
+
+    def lowered(field: str, limit: Column) -> Column:
+        return stored(field) - F.least(f"caused.{field}", F.greatest(stored(field) - limit, zero))
+
+    changes = {}
+    for channel in channels.values():
+        changes[channel.score] = lowered(channel.score, floor)
+        changes[channel.pending] = F.when(is_withdrawn, zero).otherwise(lowered(channel.pending, zero))
+        changes |= {field: F.when(is_withdrawn, zero).otherwise(stored(field)) for field in (channel.share, channel.flag)}
+    risk = sum(or_zero(stored(channel.score)) for channel in channels.values())
+    after = update_scoring(reached.withColumn("risk_before", risk), F.lit(True), changes).withColumn("risk_after", risk)
+    return materialize(after.where("is_withdrawn OR risk_after < risk_before").drop("caused"))

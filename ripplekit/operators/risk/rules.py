@@ -1,15 +1,13 @@
-"""The rules by which risk moves, as SQL expressions shared by the single steps and by whole runs.
-
-A *channel* is four fields: ``score`` (risk gathered so far), ``pending`` (risk last received), ``share``
-(risk handed on per transaction) and ``flag`` (about to send). A user has a transfer channel and a device
-channel; a device has one.
-"""
+"""The rules by which risk moves, shared by the single steps and by whole runs."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from ripplekit.functions.numeric import number
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ripplekit.functions.numeric import or_zero
 
 # Less pending risk than this is not passed on, nor is a smaller share; a run ends after this many rounds.
 PENDING_THRESHOLD = 0.1
@@ -19,11 +17,6 @@ MAX_ROUNDS = 20
 # A computed value must beat a threshold by this much, so that the order of a sum cannot tip it over.
 MARGIN = 1e-12
 
-USER_CHANNELS = ("transfer", "device")
-
-# Only exactly 1 counts; null, 0 and other values do not.
-IS_WHITELISTED = "(is_whitelist <=> 1)"
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -31,14 +24,26 @@ class Rules:
 
     pending_threshold: float = PENDING_THRESHOLD
     share_threshold: float = SHARE_THRESHOLD
+    max_rounds: int = MAX_ROUNDS
     honour_whitelist: bool = True
 
+    def __post_init__(self):
+        if min(self.pending_threshold, self.share_threshold) < 0:
+            raise ValueError("thresholds must not be negative")
+        if self.max_rounds < 1:
+            raise ValueError("max_rounds must be at least 1")
+
+
+def is_whitelisted() -> Column:
+    """Only exactly 1 counts; null, 0 and other values do not."""
+    return F.col("is_whitelist").eqNullSafe(1)
+
 
-def exceeds(value: str, threshold: float) -> str:
+def exceeds(value: Column, threshold: float) -> Column:
     """Whether a computed value is clearly above a threshold."""
-    return f"({value} > {number(threshold + MARGIN)})"
+    return value > threshold + MARGIN
 
 
-def share_of(pending: str, n_entries: str) -> str:
+def share_of(pending: Column | str, n_entries: Column | str) -> Column:
     """Pending risk divided over the transactions it will follow, with one more part that stays behind."""
-    return f"(coalesce({pending}, 0D) / (1 + coalesce({n_entries}, 0)))"
+    return or_zero(pending) / (or_zero(n_entries) + 1)

@@ -9,15 +9,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplekit.functions.numeric import number
-from ripplekit.operators.frames import aggregate
-from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS
+from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS, EdgeKind
 from ripplekit.operators.risk.labels import with_is_label
-from ripplekit.operators.risk.rules import IS_WHITELISTED, USER_CHANNELS, Rules, exceeds, share_of
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.risk.rules import Rules, exceeds, is_whitelisted, share_of
+from ripplekit.operators.risk.scoring import DEVICE, USER_DEVICE, USER_TRANSFER, Channel, stored, update_scoring
+from ripplekit.operators.skew import salted_join
 from ripplekit.sources.schemas import DEVICE_SCORING, USER_SCORING
 
 # An import sets all of these to 1; the average belongs to another system.
@@ -25,32 +25,21 @@ _IMPORTED_FIELDS = [name for name in USER_SCORING if name != "avg_abuse_score"]
 
 
 @dataclass(frozen=True)
-class Channel:
-    """Where one channel lives: its table, that table's key, its fields, and who may not receive on it."""
-
-    table: str
-    key: str
-    score: str
-    share: str
-    pending: str
-    flag: str
-    exempt: str = "false"
-
-
-USER_TRANSFER, USER_DEVICE = (
-    Channel("wallet_users", "user_id", f"{c}_score", f"{c}_share", f"{c}_pending", f"{c}_flag", IS_WHITELISTED)
-    for c in USER_CHANNELS
-)
-DEVICE = Channel("devices", "device_id", "abuse_score", "share", "pending", "flag")
-
-
-def update_scoring(table: DataFrame, where: str, changes: Mapping[str, str]) -> DataFrame:
-    """Set scoring fields to SQL expressions on the rows that match, creating ``scoring`` where it is null."""
-    fields = ", ".join(
-        f"'{field.name}', CAST({changes.get(field.name, f'scoring.{field.name}')} AS {field.dataType.simpleString()})"
-        for field in table.schema["scoring"].dataType
-    )
-    return table.withColumn("scoring", F.expr(f"if({where}, named_struct({fields}), scoring)"))
+class Direction:
+    """One way over an edge table: from the ``source`` channel at one end to the ``target`` at the other."""
+
+    edges: EdgeKind
+    sender: str
+    source: Channel
+    recipient: str
+    target: Channel
+    empty_edges_send: bool = False
+
+
+RECEIVERS_TO_SENDERS = Direction(TRANSFERS, "dst", USER_TRANSFER, "src", USER_TRANSFER, empty_edges_send=True)
+DEVICES_TO_USERS = Direction(PAYMENTS, "device_id", DEVICE, "user_id", USER_DEVICE)
+USERS_TO_DEVICES = Direction(PAYMENTS, "user_id", USER_DEVICE, "device_id", DEVICE)
+DIRECTIONS = (RECEIVERS_TO_SENDERS, DEVICES_TO_USERS, USERS_TO_DEVICES)
 
 
 def reset_users(users: DataFrame, everyone: bool = False) -> DataFrame:
@@ -58,58 +47,48 @@ def reset_users(users: DataFrame, everyone: bool = False) -> DataFrame:
 
     By default, users who hold only risk that was passed on to them keep it.
     """
-    marked = "true" if everyone else "scoring.abuse_score > 0 OR scoring.avg_abuse_score > 0"
-    return _update_and_mark(users, "was_reset", marked, dict.fromkeys(USER_SCORING, "0"))
+    return _update_and_mark(users, "was_reset", _is_marked() | everyone, dict.fromkeys(USER_SCORING, F.lit(0)))
 
 
 def reset_devices(devices: DataFrame, everyone: bool = False) -> DataFrame:
     """Zero the scoring of devices that are flagged or hold risk, or of all; adds ``was_reset``."""
-    risky = "true" if everyone else "scoring.flag = 1 OR scoring.abuse_score > 0"
-    return _update_and_mark(devices, "was_reset", risky, dict.fromkeys(DEVICE_SCORING, "0"))
+    risky = (stored("flag") == 1) | (stored("abuse_score") > 0)
+    return _update_and_mark(devices, "was_reset", risky | everyone, dict.fromkeys(DEVICE_SCORING, F.lit(0)))
 
 
 def import_labels(users: DataFrame, labels: DataFrame) -> DataFrame:
     """Mark distinct labels as abusers, whitelisted or not, inserting unknown ones; adds ``action``."""
-    merged = with_is_label(users.selectExpr("*", "true AS existed"), labels, "full")
-    action = "CASE WHEN NOT is_label THEN 'unchanged' WHEN existed THEN 'updated' ELSE 'inserted' END"
-    marked = update_scoring(merged, "is_label", dict.fromkeys(_IMPORTED_FIELDS, "1"))
-    return marked.selectExpr(*users.columns, f"{action} AS action")
+    merged = with_is_label(users.withColumn("existed", F.lit(True)), labels, "full")
+    action = F.when(~F.col("is_label"), "unchanged").when(F.col("existed"), "updated").otherwise("inserted")
+    marked = update_scoring(merged, F.col("is_label"), dict.fromkeys(_IMPORTED_FIELDS, F.lit(1)))
+    return marked.select(*users.columns, action.alias("action"))
 
 
 def share_users(users: DataFrame, transfers: DataFrame, payments: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Turn pending risk into shares, on both channels once either has enough; adds ``active``."""
-    inbound = TRANSFERS.counted(transfers).withColumnRenamed("dst", "user_id")
-    counted, changes = users, {}
-    for channel, edges in ((USER_TRANSFER, inbound), (USER_DEVICE, PAYMENTS.counted(payments))):
-        divisor = f"n_{channel.share}"
-        counted = counted.join(aggregate(edges, "user_id", **{divisor: "sum(n_entries)"}), "user_id", "left")
-        changes |= _shared(channel, divisor, rules)
-    enough = f"greatest(scoring.transfer_pending, scoring.device_pending) > {number(rules.pending_threshold)}"
-    shared = _update_and_mark(counted, "active", f"NOT {IS_WHITELISTED} AND {enough}", changes)
-    return shared.select(*users.columns, "active")
+    outlets = {RECEIVERS_TO_SENDERS: transfers, USERS_TO_DEVICES: payments}
+    return _share(users, _has_risk_to_share(rules), outlets, rules)
 
 
 def share_devices(devices: DataFrame, payments: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Turn the pending risk of devices into shares; adds ``active``."""
-    counts = aggregate(PAYMENTS.counted(payments), "device_id", n="sum(n_entries)")
-    enough = f"scoring.pending > {number(rules.pending_threshold)}"
-    counted = devices.join(counts, "device_id", "left")
-    return _update_and_mark(counted, "active", enough, _shared(DEVICE, "n", rules)).drop("n")
-
+    return _share(devices, stored("pending") > rules.pending_threshold, {DEVICES_TO_USERS: payments}, rules)
 
-def send_over_transfers(users: DataFrame, transfers: DataFrame) -> DataFrame:
-    """(user_id, added) for the senders of money to flagged receivers. An empty edge sends 0."""
-    return _send(users, USER_TRANSFER, TRANSFERS.counted(transfers), "dst", "src").toDF("user_id", "added")
 
+def send(direction: Direction, senders: DataFrame, counted_edges: DataFrame, who: Column | None = None) -> DataFrame:
+    """``added`` for each recipient: the sum of share times entries over its edges from flagged senders.
 
-def send_to_users(devices: DataFrame, payments: DataFrame) -> DataFrame:
-    """(user_id, added) for those who paid with flagged devices."""
-    return _send(devices, DEVICE, PAYMENTS.used(payments), "device_id", "user_id")
-
-
-def send_to_devices(users: DataFrame, payments: DataFrame) -> DataFrame:
-    """(device_id, added) for the devices that flagged users paid with."""
-    return _send(users, USER_DEVICE, PAYMENTS.used(payments), "user_id", "device_id")
+    ``who`` chooses other senders than the flagged ones.
+    """
+    source = direction.source
+    sending = senders.where(stored(source.flag) == 1 if who is None else who)
+    shares = sending.select(source.key, or_zero(stored(source.share))).toDF(direction.sender, "share")
+    edges = counted_edges if direction.empty_edges_send else counted_edges.where("n_entries > 0")
+    return (
+        salted_join(edges, shares, direction.sender)
+        .groupBy(F.col(direction.recipient).alias(direction.target.key))
+        .agg(F.sum(F.col("share") * F.col("n_entries")).alias("added"))
+    )
 
 
 def receive(table: DataFrame, sent: DataFrame, channel: Channel) -> DataFrame:
@@ -118,52 +97,79 @@ def receive(table: DataFrame, sent: DataFrame, channel: Channel) -> DataFrame:
     Adds ``added`` and ``status``. Only rows with status ``applied`` have changed; recipients that are
     ``whitelisted`` or ``unknown`` are listed for the record.
     """
-    status = f"CASE WHEN known IS NULL THEN 'unknown' WHEN {channel.exempt} THEN 'whitelisted' ELSE 'applied' END"
-    recipients = sent.join(table.selectExpr("*", "true AS known"), channel.key, "left")
-    changes = {channel.score: f"coalesce(scoring.{channel.score}, 0D) + added", channel.pending: "added"}
-    judged = recipients.selectExpr(*table.columns, "added", f"{status} AS status")
-    return update_scoring(judged, "status = 'applied'", changes)
+    status = F.when(F.isnull("known"), "unknown").when(channel.is_exempt(), "whitelisted").otherwise("applied")
+    recipients = sent.join(table.withColumn("known", F.lit(True)), channel.key, "left")
+    judged = recipients.select(*table.columns, "added", status.alias("status"))
+    changes = {channel.score: or_zero(stored(channel.score)) + F.col("added"), channel.pending: F.col("added")}
+    return update_scoring(judged, F.col("status") == "applied", changes)
+
+
+def catch_up(direction: Direction, senders: DataFrame, recipients: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """The recipients' table after counted edges that are newer than the stored shares have carried them too.
+
+    What arrives is added to the score and to the pending risk. Flagged senders are left out, as they are
+    about to send over all their edges anyway.
+    """
+    source, target = direction.source, direction.target
+    has_sent = (stored(source.share) > 0) & ~stored(source.flag).eqNullSafe(1)
+    reached = recipients.join(send(direction, senders, new_edges, has_sent), target.key, "left")
+    changes = {field: or_zero(stored(field)) + F.col("added") for field in (target.score, target.pending)}
+    return update_scoring(reached, F.isnotnull("added") & ~target.is_exempt(), changes).select(*recipients.columns)
 
 
 def clear_user_flags(users: DataFrame) -> DataFrame:
     """Lower both flags of users who have either one raised; adds ``cleared``."""
-    raised = "scoring.transfer_flag = 1 OR scoring.device_flag = 1"
-    return _update_and_mark(users, "cleared", raised, {"transfer_flag": "0", "device_flag": "0"})
+    return _update_and_mark(users, "cleared", _has_raised_flag(), {"transfer_flag": F.lit(0), "device_flag": F.lit(0)})
 
 
 def clear_device_flags(devices: DataFrame) -> DataFrame:
     """Lower raised flags; adds ``cleared``."""
-    return _update_and_mark(devices, "cleared", "scoring.flag = 1", {"flag": "0"})
+    return _update_and_mark(devices, "cleared", stored("flag") == 1, {"flag": F.lit(0)})
 
 
 def audit_users(users: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(user_id, finding) for every way in which a user's stored state would distort the next run."""
-    fields = [f"coalesce(scoring.{name}, 0) AS {name}" for name in USER_SCORING]
-    state = with_is_label(users.selectExpr("user_id", "is_whitelist", "true AS known", *fields), labels, "full")
-    enough = f"greatest(transfer_pending, device_pending) > {number(rules.pending_threshold)}"
+    is_label, is_known, is_abuser = F.col("is_label"), F.isnotnull("known"), or_zero(stored("abuse_score")) > 0
+    holds_risk = F.greatest(stored("transfer_score"), stored("device_score")) > 0
     findings = {
-        "survives_reset": "greatest(transfer_score, device_score) > 0 AND greatest(abuse_score, avg_abuse_score) <= 0",
-        "flag_left": "transfer_flag = 1 OR device_flag = 1",
-        "pending_left": f"NOT {IS_WHITELISTED} AND {enough}",
-        "whitelisted_label": f"is_label AND {IS_WHITELISTED}",
-        "marked_without_label": "abuse_score > 0 AND NOT is_label",
-        "label_not_marked": "is_label AND abuse_score <= 0",
-        "label_unknown": "known IS NULL",
+        "survives_reset": holds_risk & ~_is_marked().eqNullSafe(True),
+        "flag_left": _has_raised_flag(),
+        "pending_left": _has_risk_to_share(rules),
+        "whitelisted_label": is_label & is_whitelisted(),
+        "marked_without_label": is_abuser & ~is_label,
+        "label_not_marked": is_label & is_known & ~is_abuser,
+        "label_unknown": ~is_known,
     }
-    found = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in findings.items())
-    return state.selectExpr("user_id", f"explode(array({found})) AS finding").where("finding IS NOT NULL")
+    found = F.array(*(F.when(condition, name) for name, condition in findings.items()))
+    state = with_is_label(users.withColumn("known", F.lit(True)), labels, "full")
+    return state.select("user_id", F.explode(found).alias("finding")).where("finding IS NOT NULL")
+
+
+def _is_marked() -> Column:
+    return F.greatest(stored("abuse_score"), stored("avg_abuse_score")) > 0
+
+
+def _has_raised_flag() -> Column:
+    return (stored("transfer_flag") == 1) | (stored("device_flag") == 1)
 
 
-def _update_and_mark(table: DataFrame, marker: str, condition: str, changes: Mapping[str, str]) -> DataFrame:
-    return update_scoring(table.selectExpr("*", f"coalesce({condition}, false) AS {marker}"), marker, changes)
+def _has_risk_to_share(rules: Rules) -> Column:
+    pending = F.greatest(stored("transfer_pending"), stored("device_pending"))
+    return ~is_whitelisted() & (pending > rules.pending_threshold)
 
 
-def _shared(channel: Channel, n_entries: str, rules: Rules) -> dict[str, str]:
-    share = share_of(f"scoring.{channel.pending}", n_entries)
-    return {channel.share: share, channel.flag: exceeds(share, rules.share_threshold), channel.pending: "0"}
+def _share(table: DataFrame, active: Column, outlets: Mapping[Direction, DataFrame], rules: Rules) -> DataFrame:
+    """Divide the pending risk of each direction's source channel over the entries of its edge table."""
+    counted, changes = table, {}
+    for direction, edges in outlets.items():
+        channel, divisor = direction.source, f"{direction.edges.kind}_entries"
+        by_sender = direction.edges.counted(edges).groupBy(F.col(direction.sender).alias(channel.key))
+        counted = counted.join(by_sender.agg(F.sum("n_entries").alias(divisor)), channel.key, "left")
+        share = share_of(stored(channel.pending), divisor)
+        flag = exceeds(share, rules.share_threshold)
+        changes |= {channel.share: share, channel.flag: flag, channel.pending: F.lit(0)}
+    return _update_and_mark(counted, "active", active, changes).select(*table.columns, "active")
 
 
-def _send(table: DataFrame, channel: Channel, edges: DataFrame, sender: str, recipient: str) -> DataFrame:
-    flagged = table.where(f"scoring.{channel.flag} = 1")
-    shares = flagged.selectExpr(f"{channel.key} AS {sender}", f"coalesce(scoring.{channel.share}, 0D) AS share")
-    return aggregate(lookup(edges, shares, sender), recipient, added="sum(share * n_entries)")
+def _update_and_mark(table: DataFrame, marker: str, condition: Column, changes: Mapping[str, Column]) -> DataFrame:
+    return update_scoring(table.withColumn(marker, condition.eqNullSafe(True)), F.col(marker), changes)

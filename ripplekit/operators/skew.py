@@ -5,92 +5,96 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ripplekit.session import min_rows_per_task
 
 SALT = "_salt"
 
 _BUCKETS_PER_PARTITION = 64
-_MAX_BUCKETS = 2**18
+_MAX_PARTITIONS = 4096
 
-# Splitting costs an extra shuffle in loops, so it is left to keys worth several tasks.
-_MIN_TASKS_PER_SLICE = 5
+# A hot key is cut into slices that each fill at most this part of an even partition.
+_SLICE_OF_PARTITION = 1 / 8
 
 
 @dataclass(frozen=True)
-class Salting:
+class HotKeys:
     """Into how many slices the keys of each crowded hash bucket are split.
 
     Rows are counted by bucket, not by key, so the count combines almost entirely before its shuffle and its
     result has a fixed size, whatever the number of keys.
     """
 
-    buckets: int
+    key_types: Sequence[DataType]
+    n_buckets: int
     slices: Mapping[int, int]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], partitions: int, n_rows: int | None = None
-    ) -> Salting | None:
-        """Find the keys that would fill over half of an even partition; None if there are none."""
-        least = _MIN_TASKS_PER_SLICE * min_rows_per_task(rows.sparkSession)
-        if n_rows is not None and n_rows <= least:
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None, most_per_key: int | None = None
+    ) -> HotKeys | None:
+        """The keys that would overfill an even partition, or None. A low ``most_per_key`` saves the pass."""
+        spark = rows.sparkSession
+        if most_per_key is not None and most_per_key <= min_rows_per_task(spark):
             return None
-        buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
-        counts = rows.selectExpr(f"{_bucket(keys, buckets)} AS bucket").groupBy("bucket").count().collect()
-        limit = max(least, sum(n for _, n in counts) * _BUCKETS_PER_PARTITION / buckets / 2)
-        slices = {bucket: math.ceil(4 * n / limit) for bucket, n in counts if n > limit}
-        return cls(buckets, slices) if slices else None
+        partitions = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
+        unsplit = cls([rows.schema[key].dataType for key in keys], partitions * _BUCKETS_PER_PARTITION, {})
+        counts = dict(rows.groupBy(unsplit._bucket(keys)).count().collect())
+        even = max(sum(counts.values()) / partitions, min_rows_per_task(spark))
+        slices = {bucket: math.ceil(n / even / _SLICE_OF_PARTITION) for bucket, n in counts.items() if n > even}
+        return cls(unsplit.key_types, unsplit.n_buckets, slices) if slices else None
+
+    def contain(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is one of those that are split."""
+        return self._bucket(keys).isin(list(self.slices))
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts. It depends on the row alone, so a retry repeats it."""
-        return rows.selectExpr("*", f"int(pmod(xxhash64(*), {self._slices(keys)})) AS {SALT}")
+        salt = F.when(self.contain(keys), F.pmod(F.hash(*rows.columns), self._n_slices(keys))).otherwise(0)
+        return rows.withColumn(SALT, salt)
 
     def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        return table.selectExpr("*", f"explode(sequence(0, {self._slices(keys)} - 1)) AS {SALT}")
+        last_salt = F.when(self.contain(keys), self._n_slices(keys) - 1).otherwise(0)
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+    def _bucket(self, keys: Sequence[str]) -> Column:
+        alike = (F.col(key).try_cast(key_type) for key, key_type in zip(keys, self.key_types, strict=True))
+        return F.pmod(F.xxhash64(*alike), self.n_buckets).cast("int")
 
-    def _slices(self, keys: Sequence[str]) -> str:
-        bucket = _bucket(keys, self.buckets)
-        crowded = ", ".join(map(str, self.slices))
-        pairs = ", ".join(f"{index}, {n}" for index, n in self.slices.items())
-        return f"if({bucket} IN ({crowded}), map({pairs})[{bucket}], 1)"
+    def _n_slices(self, keys: Sequence[str]) -> Column:
+        return F.create_map(*map(F.lit, chain.from_iterable(self.slices.items())))[self._bucket(keys)]
 
 
-def lookup(
+def salted_join(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    like: DataFrame | None = None,
-    n_rows: int | None = None,
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     A table within Spark's broadcast limit is left for Spark to broadcast. Beyond it, hot keys are salted.
-    Finding them takes a pass over the key columns of ``rows``, or of ``like`` where that is cheaper to read
-    and has about the same keys; ``n_rows``, if known and small, saves that pass. Rows that are equal in every
-    column share a salt, so fold or number copies first.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Finding them takes a pass over the key columns of ``rows``, or of ``keys_like`` where that is cheaper to
+    read and has about the same keys. Rows that are equal in every column share a salt, so fold copies first.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would keep the copies that salting makes of the table")
     keys = [on] if isinstance(on, str) else list(on)
-    like = rows if like is None else like
-    spark, salting = rows.sparkSession, None
-    conf = spark._jsparkSession.sessionState().conf()
-    if _size_in_bytes(table) > conf.autoBroadcastJoinThreshold():
-        salting = Salting.of(like, keys, conf.numShufflePartitions(), n_rows)
-    if salting is None:
+    hot = None if _fits_broadcast(table) else HotKeys.find(rows if keys_like is None else keys_like, keys)
+    if hot is None:
         return rows.join(table, keys, how)
-    return salting.scatter(rows, keys).join(salting.replicate(table, keys), [*keys, SALT], how).drop(SALT)
-
-
-def _bucket(keys: Sequence[str], buckets: int) -> str:
-    return f"int(pmod(xxhash64({', '.join(keys)}), {buckets}))"
+    return hot.scatter(rows, keys).join(hot.replicate(table, keys), [*keys, SALT], how).drop(SALT)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The estimate that Spark itself compares with the broadcast limit."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The size test that Spark's planner will apply; PySpark has no public way to ask for it."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -1,5 +1,6 @@
 """Batch jobs: each reads tables from a folder, runs operators, stores what it must and returns a report.
 
 Every job is called as ``job(spark, data_dir, output_dir=None, **options)``. Jobs that share an
-``output_dir`` see each other's results; without one, a job works in a new folder of its own.
+``output_dir`` see each other's results; without one, a job works in a new folder of its own. A ``.sql``
+file with a job's name states what the job returns under its default options.
 """

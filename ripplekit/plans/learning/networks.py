@@ -1,4 +1,7 @@
-"""Training, checking and applying two-layer sigmoid networks."""
+"""Training, checking and applying two-layer sigmoid networks.
+
+An example is *usable* if it has exactly ``width`` finite features and a target of 0 or 1.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +10,17 @@ from dataclasses import asdict
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import observed, small_frame
-from ripplekit.operators.iteration import scratch_table
-from ripplekit.operators.learning import descent
 from ripplekit.operators.learning.backprop import training_set
 from ripplekit.operators.learning.classifier import CountClassifier, fit_network
-from ripplekit.operators.learning.examples import ZERO_OR_ONE, unusable, usable
+from ripplekit.operators.learning.descent import descend
+from ripplekit.operators.learning.examples import Shape
 from ripplekit.operators.learning.network import HIDDEN_UNITS, Network
-from ripplekit.operators.risk.edges import user_profile
+from ripplekit.operators.lineage import materialize
 from ripplekit.operators.risk.labels import current_labels, with_is_label
+from ripplekit.operators.risk.profiles import user_profile
 from ripplekit.sources.versions import VersionedTables
 from ripplekit.sources.workspace import Workspace
 
@@ -29,6 +33,9 @@ W2 = (0.2, -0.1, 0.3, -0.4)
 
 ACTIVITY_COUNTS = ("in_transactions", "out_transactions", "n_payments", "n_devices")
 
+_TABLE = "network_examples"
+_TRAINING_NOTE = "network_training"
+
 
 def network_training_run(
     spark: SparkSession,
@@ -39,9 +46,9 @@ def network_training_run(
     hidden_units: int = HIDDEN_UNITS,
     steps: int = STEPS,
     width: int = WIDTH,
-    save_every: int = 500,
+    steps_per_save: int = 100,
     stalled_above: float = 0.05,
-    max_starts: int = 3,
+    max_starts: int = 5,
 ) -> DataFrame:
     """Train by full-batch back-propagation from random weights, and give the output for every usable example.
 
@@ -50,34 +57,35 @@ def network_training_run(
     run goes on after its last saved step, and at the end for `load_network`.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    rows = workspace.table("network_examples")
-    run_id = workspace.fingerprint(["network_examples"], seed, hidden_units, steps, width, save_every)
-    run = workspace.notes.get("network_training", {})
-    if run.get("id") != run_id:
-        workspace.store("rejected_network_examples", unusable(rows, width, ZERO_OR_ONE))
-        run = {"id": run_id, "starts": []}
-
-    examples = usable(rows, width, ZERO_OR_ONE)
-    starts = list(run["starts"])
+    rows, shape = workspace.table(_TABLE), Shape(width, binary=True)
+    run = {"id": workspace.fingerprint([_TABLE], seed, hidden_units, steps, width), "starts": []}
+    if workspace.notes.get(_TRAINING_NOTE, {}).get("id") == run["id"]:
+        run["starts"] = list(workspace.notes[_TRAINING_NOTE]["starts"])
+    else:
+        workspace.store("rejected_network_examples", shape.rejected(rows))
+
+    examples, starts, results = shape.usable(rows), run["starts"], []
     with training_set(examples, width) as cached:
         for index in range(max_starts):
             if index == len(starts):
                 drawn = Network.random(width, hidden_units, np.random.default_rng([seed, index]))
-                starts.append({"step": 0, "network": asdict(drawn), "mean_loss": None})
-            while (more := min(save_every, steps - starts[index]["step"])) > 0:
-                network = descent.descend(cached, Network(**starts[index]["network"]), more)
-                loss = descent.mean_loss(cached, network)
-                starts[index] = {"step": starts[index]["step"] + more, "network": asdict(network), "mean_loss": loss}
-                workspace.record("network_training", {"id": run_id, "starts": starts})
-            if (starts[index]["mean_loss"] or 0) <= stalled_above:
+                starts.append({"step": 0, "network": asdict(drawn)})
+            resumed_at = starts[index]["step"]
+            for taken, network in descend(cached, Network(**starts[index]["network"]), steps - resumed_at):
+                if taken and resumed_at + taken >= min(starts[index]["step"] + steps_per_save, steps):
+                    starts[index] = {"step": resumed_at + taken, "network": asdict(network)}
+                    workspace.record(_TRAINING_NOTE, run)
+            loss = cached.mean_loss(network.vector) or 0.0
+            results.append({"mean_squared_error": loss, "weights": asdict(network)})
+            if loss <= stalled_above:
                 break
-    workspace.record("network", min(starts, key=lambda start: start["mean_loss"] or 0)["network"])
-    return load_network(spark, workspace.output_dir).score(examples).select("example_id", "y", "output")
+    workspace.record("network", min(results, key=lambda result: result["mean_squared_error"]))
+    return load_network(spark, workspace.output.path).score(examples).select("example_id", "y", "output")
 
 
 def load_network(spark: SparkSession, output_dir: str) -> Network:
     """The network that `network_training_run` last finished in a folder."""
-    return Network(**VersionedTables(spark, output_dir).latest.notes["network"])
+    return Network(**VersionedTables(spark, output_dir).latest.notes["network"]["weights"])
 
 
 def network_forward(
@@ -95,9 +103,9 @@ def network_forward(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     network = load_network(spark, model_dir) if model_dir else Network(w1, w2)
-    units = [f"hidden[{j}] AS h{j}" for j in range(network.n_hidden)]
-    scored = network.score(workspace.table("network_examples"))
-    return workspace.store("network_outputs", scored.selectExpr("example_id", *units, "output"))
+    units = (F.col("hidden")[j].alias(f"h{j}") for j in range(network.n_hidden))
+    scored = network.score(workspace.table(_TABLE))
+    return workspace.store("network_outputs", scored.select("example_id", *units, "output"))
 
 
 def network_backprop_step(
@@ -110,12 +118,11 @@ def network_backprop_step(
 ) -> DataFrame:
     """One back-propagation step from given weights, with the gradient summed over all examples, weight by weight."""
     network = Network(w1, w2)
-    rows = Workspace(spark, data_dir, output_dir).table("network_examples")
-    with training_set(usable(rows, network.n_inputs, ZERO_OR_ONE), network.n_inputs) as cached:
+    examples = Shape(network.n_inputs, binary=True).usable(Workspace(spark, data_dir, output_dir).table(_TABLE))
+    with training_set(examples, network.n_inputs) as cached:
         _, [gradient] = cached.evaluate(network.vector)
-    return _per_weight(
-        spark, network, weight_before=network.vector, delta=0 - gradient, weight_after=network.vector - gradient
-    )
+    before = network.vector
+    return _per_weight(spark, network, weight_before=before, delta=0 - gradient, weight_after=before - gradient)
 
 
 def network_wide_training(
@@ -129,13 +136,14 @@ def network_wide_training(
 ) -> DataFrame:
     """Learn to tell the embeddings of one ``label`` from the rest, from fixed weights, so that results repeat."""
     embeddings = Workspace(spark, data_dir, output_dir).table("embeddings")
-    rows = embeddings.selectExpr("CAST(embedding AS ARRAY<DOUBLE>) AS features", f"double(label = {int(label)}) AS y")
+    features, target = F.col("embedding").cast("array<double>"), (F.col("label") == label).cast("double")
+    examples = Shape(width, binary=True).usable(embeddings.select(features.alias("features"), target.alias("y")))
     start = Network(
         [[(1 + (7 * i + 3 * j) % 11) / 12 for j in range(HIDDEN_UNITS)] for i in range(width)],
         [(j + 1) / 5 for j in range(HIDDEN_UNITS)],
     )
-    with training_set(usable(rows, width, ZERO_OR_ONE), width) as cached:
-        trained = descent.descend(cached, start, steps)
+    with training_set(examples, width) as cached:
+        *_, (_, trained) = descend(cached, start, steps)
     return _per_weight(spark, trained, weight=trained.vector, moved=trained.vector - start.vector)
 
 
@@ -153,18 +161,19 @@ def network_holdout_evaluation(
     Writes ``holdout_predictions``, and records their accuracy and mean squared error.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    examples, held_out = usable(workspace.table("network_examples"), width, ZERO_OR_ONE), "(example_id % 5 = 0)"
-    network = fit_network(examples.where(f"NOT {held_out}"), width, hidden_units, seed)
+    examples, held_out = Shape(width, binary=True).usable(workspace.table(_TABLE)), F.col("example_id") % 5 == 0
+    network = fit_network(examples.where(~held_out), width, hidden_units, seed)
+    y, output = F.col("y"), F.col("output")
     scored = network.score(examples.where(held_out))
     predictions, quality = observed(
-        scored.selectExpr("example_id", "y", "output", "int(output >= 0.5) AS predicted"),
-        n_examples="count(*)",
-        accuracy="avg(double(predicted = y))",
-        mean_squared_error="avg(pow(y - output, 2))",
+        scored.select("example_id", y, output, (output >= 0.5).cast("int").alias("predicted")),
+        n_examples=F.count("*"),
+        accuracy=F.avg((F.col("predicted") == y).cast("double")),
+        mean_squared_error=F.avg((y - output) ** 2),
     )
     with workspace.new_version() as version:
         predictions = version.replace("holdout_predictions", predictions)
-        version.notes["network_holdout_evaluation"] = {**quality.get, "network": asdict(network)}
+        version.notes["network_holdout_evaluation"] = {**quality.get, "weights": asdict(network)}
     return predictions
 
 
@@ -182,9 +191,9 @@ def abuse_classifier(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     profiles = user_profile(*workspace.tables("wallet_users", "transfers", "device_payments"))
-    users = scratch_table(with_is_label(profiles, current_labels(workspace.table("post_mortem"))))
-    held_out = "(right(user_id, 1) IN ('0', '5'))"
-    classifier = CountClassifier.fit(users.where(f"NOT {held_out}"), ACTIVITY_COUNTS, "is_label", hidden_units, seed)
+    users = materialize(with_is_label(profiles, current_labels(workspace.table("post_mortem"))))
+    held_out = F.substring("user_id", -1, 1).isin("0", "5")
+    classifier = CountClassifier.fit(users.where(~held_out), ACTIVITY_COUNTS, "is_label", hidden_units, seed)
     workspace.record("abuse_classifier", asdict(classifier))
     return classifier.score(users.where(held_out)).select("user_id", "is_label", "score")
 

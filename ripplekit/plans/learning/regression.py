@@ -1,48 +1,48 @@
-"""Training, checking and applying linear models on the regression examples."""
+"""Training, checking and applying linear models on the regression examples.
+
+An example is *usable* if it has exactly ``width`` finite features and a finite target. Its loss is half its
+squared error.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import zero_below
-from ripplekit.operators.frames import aggregate, small_frame, stack
-from ripplekit.operators.learning.examples import cut_into_batches, shuffle, synthesize, unusable, usable
-from ripplekit.operators.learning.linear import (
-    LinearModel,
-    Moments,
-    cross_validate,
-    fit_groups,
-    moment_sums,
-    parameter_names,
-)
-from ripplekit.operators.learning.sgd import Schedule, plan_epochs, random_start
+from ripplekit.operators.frames import small_frame, union_all
+from ripplekit.operators.learning import linear, sgd
+from ripplekit.operators.learning.examples import Shape, cut_into_batches, shuffle, synthesize
+from ripplekit.operators.learning.linear import LinearModel, Moments
+from ripplekit.operators.learning.sgd import BATCH_SIZE, EPOCHS, LEARNING_RATE, Schedule
 from ripplekit.operators.ordering import number_in_order
 from ripplekit.sources.versions import VersionedTables
 from ripplekit.sources.workspace import Workspace
 
 WIDTH = 8
+
+# A group with fewer examples gets no model of its own.
 MIN_EXAMPLES = 30
 
 # The model that scoring jobs apply unless they are given another.
 WEIGHTS = (1.5, -2.0, 0.5, 0.25, 1.0, -0.5, -1.0, 3.0)
 BIAS = 0.75
 
-# The training schedule.
-LEARNING_RATE = 0.03
-BATCH_SIZE = 10
-EPOCHS = 3
-
 # What synthetic examples are made from: weights, bias and the deviation of the noise.
 TRUE_WEIGHTS = (2.0, -3.4)
 TRUE_BIAS = 4.2
 NOISE = 0.01
 
+# Results smaller than this are given as 0.
 _ROUNDING_NOISE = 1e-12
 
+_TABLE = "regression_examples"
+_TRAINING_NOTE = "linear_training"
+
 
 def linreg_training_run(
     spark: SparkSession,
@@ -61,27 +61,25 @@ def linreg_training_run(
     `load_linear_model` and so that a stopped run goes on after its last finished epoch.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    rows, schedule = workspace.table("regression_examples"), Schedule(learning_rate, batch_size)
-    run = {"id": workspace.fingerprint(["regression_examples"], seed, schedule, epochs, width), "epochs": []}
-    if workspace.notes.get("linear_training", {}).get("id") == run["id"]:
-        run = workspace.notes["linear_training"]
-    else:
-        workspace.store("rejected_regression_examples", unusable(rows, width))
-
-    examples = usable(rows, width)
+    rows, schedule = workspace.table(_TABLE), Schedule(learning_rate, batch_size)
+    run_id = workspace.fingerprint([_TABLE], seed, schedule, epochs, width)
+    saved = workspace.notes.get(_TRAINING_NOTE, {})
+    models = [LinearModel(**model) for model in saved["epochs"]] if saved.get("id") == run_id else []
+    if not models:
+        workspace.store("rejected_regression_examples", Shape(width).rejected(rows))
+
+    examples = Shape(width).usable(rows)
     moments = Moments.of(examples, width)
-    models = [LinearModel(**saved) for saved in run["epochs"]]
-    start = models[-1] if models else random_start(width, seed)
-    for model in _shuffled_epochs(examples, moments, start, schedule, seed, range(len(models) + 1, epochs + 1)):
+    start, to_do = models[-1] if models else sgd.random_start(width, seed), range(len(models) + 1, epochs + 1)
+    for model in sgd.train_shuffled(examples, moments.n_examples, start, schedule, seed, to_do):
         models.append(model)
-        with workspace.new_version() as version:
-            version.notes["linear_training"] = {"id": run["id"], "epochs": [asdict(done) for done in models]}
+        workspace.record(_TRAINING_NOTE, {"id": run_id, "epochs": [asdict(done) for done in models]})
     return _epoch_report(spark, moments, models, "n_examples", [moments.n_examples] * epochs)
 
 
 def load_linear_model(spark: SparkSession, output_dir: str) -> LinearModel:
     """The model that `linreg_training_run` last saved in a folder."""
-    return LinearModel(**VersionedTables(spark, output_dir).latest.notes["linear_training"]["epochs"][-1])
+    return LinearModel(**VersionedTables(spark, output_dir).latest.notes[_TRAINING_NOTE]["epochs"][-1])
 
 
 def linreg_synthetic_run(
@@ -97,11 +95,10 @@ def linreg_synthetic_run(
     epochs: int = EPOCHS,
 ) -> DataFrame:
     """See whether a training schedule recovers known weights, at the size of the real example table."""
-    ids = Workspace(spark, data_dir, output_dir).table("regression_examples")
-    examples = synthesize(ids, weights, bias, NOISE, seed)
+    examples = synthesize(Workspace(spark, data_dir, output_dir).table(_TABLE), weights, bias, NOISE, seed)
     moments = Moments.of(examples, len(weights))
-    start, schedule = random_start(len(weights), seed), Schedule(learning_rate, batch_size)
-    models = list(_shuffled_epochs(examples, moments, start, schedule, seed, range(1, epochs + 1)))
+    start, schedule = sgd.random_start(len(weights), seed), Schedule(learning_rate, batch_size)
+    models = list(sgd.train_shuffled(examples, moments.n_examples, start, schedule, seed, range(1, epochs + 1)))
     return _epoch_report(spark, moments, models, "n_examples", [moments.n_examples] * epochs)
 
 
@@ -116,9 +113,8 @@ def regression_synthetic_data(
     seed: int = 42,
 ) -> DataFrame:
     """A repeatable data set from known weights and small noise, with one row per example id."""
-    ids = Workspace(spark, data_dir, output_dir).table("regression_examples")
-    features = [f"features[{i}] AS x{i}" for i in range(len(weights))]
-    return synthesize(ids, weights, bias, noise, seed).selectExpr("example_id", *features, "y")
+    examples = synthesize(Workspace(spark, data_dir, output_dir).table(_TABLE), weights, bias, noise, seed)
+    return examples.select("example_id", *(F.col("features")[i].alias(f"x{i}") for i in range(len(weights))), "y")
 
 
 def minibatch_assignment(
@@ -131,10 +127,13 @@ def minibatch_assignment(
     epochs: int = EPOCHS,
 ) -> DataFrame:
     """Each example's place and mini-batch in the random order of every epoch."""
-    ids = Workspace(spark, data_dir, output_dir).table("regression_examples").select("example_id")
+    ids = Workspace(spark, data_dir, output_dir).table(_TABLE).select("example_id")
     n_examples = ids.count()
-    orders = [shuffle(ids, n_examples, seed, epoch).selectExpr(f"{epoch} AS epoch", "*") for epoch in range(1, epochs + 1)]
-    return cut_into_batches(stack(*orders), n_examples, batch_size)
+    orders = (
+        shuffle(ids, n_examples, seed, epoch).select(F.lit(epoch).alias("epoch"), "example_id", "place")
+        for epoch in range(1, epochs + 1)
+    )
+    return cut_into_batches(union_all(*orders), n_examples, batch_size)
 
 
 def linreg_predict(
@@ -148,12 +147,12 @@ def linreg_predict(
 ) -> DataFrame:
     """Write ``predictions``: every example's prediction and loss, null where its row is unusable.
 
-    The model is the given weights and bias, or the one that training saved in ``model_dir``.
+    The model is the given weights, of any width, and bias, or the one that training saved in ``model_dir``.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     model = load_linear_model(spark, model_dir) if model_dir else LinearModel(weights, bias)
-    scored = model.score(workspace.table("regression_examples"))
-    return workspace.store("predictions", scored.selectExpr("example_id", *_denoised("prediction", "loss")))
+    results = (zero_below(name, _ROUNDING_NOISE) for name in ("prediction", "loss"))
+    return workspace.store("predictions", model.score(workspace.table(_TABLE)).select("example_id", *results))
 
 
 def linreg_batch_gradients(
@@ -167,12 +166,20 @@ def linreg_batch_gradients(
 ) -> DataFrame:
     """The summed loss and gradient of every mini-batch, in id order, at one model: to find harmful batches."""
     model = LinearModel(weights, bias)
-    examples = _usable_examples(spark, data_dir, output_dir, len(weights))
+    examples = _usable_examples(Workspace(spark, data_dir, output_dir), len(weights))
     n_examples = examples.count()
     batched = cut_into_batches(number_in_order(examples, "example_id", n_examples), n_examples, batch_size)
     sums = model.gradient_sums()
-    batches = aggregate(model.score(batched), "batch_id", first_example_id="min(example_id)", n_examples="count(*)", **sums)
-    return batches.selectExpr("batch_id", "first_example_id", "n_examples", *_denoised(*sums))
+    batches = (
+        model.score(batched)
+        .groupBy("batch_id")
+        .agg(
+            F.min("example_id").alias("first_example_id"),
+            F.count("*").alias("n_examples"),
+            *(total.alias(name) for name, total in sums.items()),
+        )
+    )
+    return batches.withColumns({name: zero_below(name, _ROUNDING_NOISE) for name in sums})
 
 
 def linreg_sgd_ordered(
@@ -187,10 +194,11 @@ def linreg_sgd_ordered(
     width: int = WIDTH,
 ) -> DataFrame:
     """Train from zero in id order, giving the very model a sequential run would. All epochs share one pass."""
-    schedule = Schedule(learning_rate, batch_size, scale_short_batch)
-    moments, [models] = _ordered_epochs(_usable_examples(spark, data_dir, output_dir, width), width, [schedule], epochs)
+    examples = _usable_examples(Workspace(spark, data_dir, output_dir), width)
+    moments, schedule = Moments.of(examples, width), Schedule(learning_rate, batch_size, scale_short_batch)
+    [models] = sgd.train_in_order(examples, moments.n_examples, LinearModel([0.0] * width), [schedule], epochs)
     n_updates = [epoch * schedule.n_batches(moments.n_examples) for epoch in range(1, epochs + 1)]
-    return _epoch_report(spark, moments, models[1:], "n_updates", n_updates)
+    return _epoch_report(spark, moments, models, "n_updates", n_updates)
 
 
 def linreg_parameter_sweep(
@@ -207,33 +215,35 @@ def linreg_parameter_sweep(
 
     Ties go to the lower rate, then to the smaller batch.
     """
+    examples = _usable_examples(Workspace(spark, data_dir, output_dir), width)
+    moments = Moments.of(examples, width)
     grid = [Schedule(float(rate), size) for rate in sorted(learning_rates) for size in sorted(batch_sizes)]
-    moments, runs = _ordered_epochs(_usable_examples(spark, data_dir, output_dir, width), width, grid, epochs)
-    losses = [moments.mean_loss(models[-1]) for models in runs]
-    best = min(range(len(grid)), key=lambda i: math.inf if losses[i] is None else round(losses[i], 9))
+    runs = sgd.train_in_order(examples, moments.n_examples, LinearModel([0.0] * width), grid, epochs)
+    losses = {schedule: moments.mean_loss(models[-1]) for schedule, models in zip(grid, runs)}
+    best = min(grid, key=lambda schedule: math.inf if losses[schedule] is None else round(losses[schedule], 9))
     rows = [
-        (schedule.learning_rate, schedule.batch_size, epochs * schedule.n_batches(moments.n_examples), losses[i], i == best)
-        for i, schedule in enumerate(grid)
+        (tried.learning_rate, tried.batch_size, epochs * tried.n_batches(moments.n_examples), loss, tried == best)
+        for tried, loss in losses.items()
     ]
-    return small_frame(spark, rows, "learning_rate DOUBLE, batch_size INT, n_updates BIGINT, mean_loss DOUBLE, is_best BOOLEAN")
+    schema = "learning_rate DOUBLE, batch_size INT, n_updates BIGINT, mean_loss DOUBLE, is_best BOOLEAN"
+    return small_frame(spark, rows, schema)
 
 
 def linreg_least_squares(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, width: int = WIDTH
 ) -> DataFrame:
-    """The best possible linear model, as the yardstick for gradient training."""
-    examples = _usable_examples(spark, data_dir, output_dir, width)
-    sums = aggregate(examples, variance="if(min(y) < max(y), var_pop(y), NULL)", **moment_sums(width))
-    return fit_groups(sums, width).selectExpr("*", "1 - try_divide(2 * mean_loss, variance) AS r_squared").drop("variance")
+    """The best possible linear model, from one pass, as the yardstick for gradient training."""
+    examples = _usable_examples(Workspace(spark, data_dir, output_dir), width)
+    variance = F.when(F.min("y") < F.max("y"), F.var_pop("y")).alias("variance")
+    fitted = linear.fit_groups(examples.agg(variance, linear.moment_sums(width)), width)
+    return fitted.withColumn("r_squared", 1 - 2 * F.try_divide("mean_loss", "variance")).drop("variance")
 
 
 def linreg_cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folds: int = 5, width: int = WIDTH
 ) -> DataFrame:
     """How least squares does on unseen examples, fold by fold, against always predicting the mean."""
-    rows = cross_validate(_usable_examples(spark, data_dir, output_dir, width), width, folds)
-    schema = "fold INT, n_train BIGINT, n_test BIGINT, train_loss DOUBLE, test_loss DOUBLE, baseline_loss DOUBLE"
-    return small_frame(spark, rows, schema)
+    return linear.cross_validate(_usable_examples(Workspace(spark, data_dir, output_dir), width), width, folds)
 
 
 def linreg_per_cohort(
@@ -244,41 +254,18 @@ def linreg_per_cohort(
     min_examples: int = MIN_EXAMPLES,
     width: int = WIDTH,
 ) -> DataFrame:
-    """Write ``cohort_models``: a least-squares model for each cohort that has enough examples."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    examples = usable(workspace.table("regression_examples"), width).where("cohort_id IS NOT NULL")
-    sums = aggregate(examples, "cohort_id", **moment_sums(width))
-    return workspace.store("cohort_models", fit_groups(sums, width, min_examples))
+    """Write ``cohort_models``: a least-squares model for each cohort that has enough examples.
 
-
-def _usable_examples(spark: SparkSession, data_dir: str, output_dir: str | None, width: int) -> DataFrame:
-    rows = Workspace(spark, data_dir, output_dir).table("regression_examples")
-    return usable(rows, width).select("example_id", "features", "y")
-
-
-def _shuffled_epochs(
-    examples: DataFrame, moments: Moments, model: LinearModel, schedule: Schedule, seed: int, epochs: range
-) -> Iterator[LinearModel]:
-    for number in epochs:
-        placed = shuffle(examples, moments.n_examples, seed, number)
-        [epoch] = plan_epochs(placed, moments.n_examples, len(model.weights), [schedule])
-        model = epoch.apply(model)
-        yield model
+    A cohort of any size is reduced to one row of moments before it is fitted.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    examples = _usable_examples(workspace, width).where("cohort_id IS NOT NULL")
+    sums = examples.groupBy("cohort_id").agg(linear.moment_sums(width))
+    return workspace.store("cohort_models", linear.fit_groups(sums, width, min_examples))
 
 
-def _ordered_epochs(
-    examples: DataFrame, width: int, schedules: Sequence[Schedule], epochs: int
-) -> tuple[Moments, list[list[LinearModel]]]:
-    """The examples' moments and, for each schedule, the zero model followed by the model after each epoch."""
-    moments = Moments.of(examples, width)
-    placed = number_in_order(examples, "example_id", moments.n_examples)
-    runs = []
-    for epoch in plan_epochs(placed, moments.n_examples, width, schedules):
-        models = [LinearModel([0.0] * width)]
-        for _ in range(epochs):
-            models.append(epoch.apply(models[-1]))
-        runs.append(models)
-    return moments, runs
+def _usable_examples(workspace: Workspace, width: int) -> DataFrame:
+    return Shape(width).usable(workspace.table(_TABLE))
 
 
 def _epoch_report(
@@ -288,9 +275,5 @@ def _epoch_report(
         (epoch, count, *model.weights, model.bias, moments.mean_loss(model))
         for epoch, (count, model) in enumerate(zip(counts, models, strict=True), 1)
     ]
-    values = [f"{name} DOUBLE" for name in (*parameter_names(moments.width), "mean_loss")]
+    values = [f"{name} DOUBLE" for name in (*linear.parameter_names(moments.width), "mean_loss")]
     return small_frame(spark, rows, ", ".join(["epoch INT", f"{counted} BIGINT", *values]))
-
-
-def _denoised(*columns: str) -> list[str]:
-    return [f"{zero_below(name, _ROUNDING_NOISE)} AS {name}" for name in columns]

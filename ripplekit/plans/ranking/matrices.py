@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ripplekit.operators.graph.hits import ROUTINE_ITERATIONS
 from ripplekit.operators.graph.matrices import Matrices
 from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
 from ripplekit.sources.workspace import Workspace
@@ -12,17 +13,14 @@ from ripplekit.sources.workspace import Workspace
 def matrix_to_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, orientation: str = "column_to_row"
 ) -> DataFrame:
-    """Write the well-formed matrices as ``matrix_edges`` and ``matrix_vertices``.
+    """Write the well-formed matrices as the sparse tables ``matrix_edges`` and ``matrix_vertices``.
 
     A cell links its column to its row, or the other way with ``orientation="row_to_column"``.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     matrices = Matrices.checked(workspace.table("matrix_rows"))
-    edges = matrices.edges(orientation)
-    with workspace.new_version() as version:
-        version.replace("rejected_matrices", matrices.rejected())
-        version.replace("matrix_vertices", matrices.vertices())
-        return version.replace("matrix_edges", edges)
+    others = {"matrix_vertices": matrices.vertices(), "rejected_matrices": matrices.rejected()}
+    return workspace.store("matrix_edges", matrices.edges(orientation), along_with=others)
 
 
 def matrix_pagerank_batch(
@@ -33,7 +31,7 @@ def matrix_pagerank_batch(
     damping: float = DAMPING,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """PageRank on each well-formed matrix whose columns all sum to 1."""
+    """PageRank on each well-formed matrix whose columns all sum to 1; a cell links its column to its row."""
     workspace = Workspace(spark, data_dir, output_dir)
     matrices = Matrices.checked(workspace.table("matrix_rows"), require_stochastic=True)
     workspace.store("rejected_matrices", matrices.rejected())
@@ -41,9 +39,9 @@ def matrix_pagerank_batch(
 
 
 def matrix_hits_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = 50
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = ROUTINE_ITERATIONS
 ) -> DataFrame:
-    """HITS on each well-formed matrix."""
+    """HITS on each well-formed matrix; a cell links its row to its column."""
     workspace = Workspace(spark, data_dir, output_dir)
     matrices = Matrices.checked(workspace.table("matrix_rows"))
     workspace.store("rejected_matrices", matrices.rejected())

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplekit.operators.iteration import counted_checkpoint, scratch_table
+from ripplekit.operators.frames import observed
+from ripplekit.operators.lineage import materialize
 from ripplekit.operators.risk import steps
 from ripplekit.operators.risk.labels import (
-    IS_CLOSE,
     compare_snapshots,
     compare_with_snapshot,
     current_labels,
+    is_close,
     latest_snapshot,
     without,
 )
@@ -28,8 +29,8 @@ def label_import_full(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns every user afterwards, with the ``action`` taken.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    labels, n_labels = counted_checkpoint(current_labels(workspace.table("post_mortem")))
-    return _import(workspace, labels, labels, {"label_import_full": {"n_labels": n_labels}})
+    labels = current_labels(workspace.table("post_mortem"))
+    return _import(workspace, to_mark=labels, to_save=labels)
 
 
 def label_import_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,17 +39,16 @@ def label_import_incremental(spark: SparkSession, data_dir: str, output_dir: str
     Returns the newly marked users. Nobody is unmarked.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    labels, n_labels = counted_checkpoint(current_labels(workspace.table("post_mortem")))
-    new, n_new = counted_checkpoint(without(labels, saved_labels(workspace)))
-    notes = {"label_import_incremental": {"n_labels": n_labels, "n_new_labels": n_new}}
-    return _import(workspace, new, labels, notes).where("action <> 'unchanged'")
+    labels = current_labels(workspace.table("post_mortem"))
+    users = _import(workspace, to_mark=without(labels, saved_labels(workspace)), to_save=labels)
+    return users.where("action <> 'unchanged'")
 
 
 def label_status_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Preview an import: which labels are new, kept or withdrawn, and whether the user table marks them."""
     workspace = Workspace(spark, data_dir, output_dir)
     reports, users = workspace.tables("post_mortem", "wallet_users")
-    marked = users.where("scoring.abuse_score > 0").selectExpr("user_id", "true AS is_marked")
+    marked = users.where("scoring.abuse_score > 0").select("user_id", F.lit(True).alias("is_marked"))
     statuses = compare_with_snapshot(reports, saved_labels(workspace))
     return statuses.join(marked, "user_id", "left").fillna({"is_marked": False})
 
@@ -60,14 +60,19 @@ def label_snapshot_history(spark: SparkSession, data_dir: str, output_dir: str |
     """
     workspace = Workspace(spark, data_dir, output_dir)
     delivered, reports = workspace.tables("label_snapshots", "post_mortem")
-    next_day = "coalesce(max(snapshot_ts) + INTERVAL 1 DAY, CAST(current_date() AS TIMESTAMP_NTZ))"
-    current = reports.where(IS_CLOSE).select(delivered.selectExpr(next_day).scalar().alias("snapshot_ts"), "user_id")
-    snapshots = _snapshots(workspace)
+    next_day = F.coalesce(F.max("snapshot_ts") + F.expr("INTERVAL 1 DAY"), F.current_date().cast("timestamp_ntz"))
+    current = reports.where(is_close()).select(delivered.agg(next_day).scalar().alias("snapshot_ts"), "user_id")
+    snapshots = snapshots_of(workspace)
     snapshots.add(delivered)
     snapshots.add(current)
-    return compare_snapshots(snapshots.read(), snapshots.names()).selectExpr(
-        "snapshot_ts", "substring_index(snapshot, '.', 1) AS snapshot_name", "n_rows", "n_users", "n_added", "n_dropped"
-    )
+    to_the_second = F.substring_index("snapshot", ".", 1).alias("snapshot_name")
+    changes = compare_snapshots(snapshots.read(), snapshots.names())
+    return changes.select("snapshot_ts", to_the_second, "n_rows", "n_users", "n_added", "n_dropped")
+
+
+def snapshots_of(workspace: Workspace) -> Snapshots:
+    """The label lists that jobs have saved."""
+    return Snapshots(workspace.output / "snapshots")
 
 
 def saved_labels(workspace: Workspace) -> DataFrame:
@@ -76,9 +81,9 @@ def saved_labels(workspace: Workspace) -> DataFrame:
     Without any history there are none.
     """
     name = workspace.notes.get(_SNAPSHOT_NOTE)
-    if name is None and workspace.has_table("label_snapshots"):
+    if name is None and workspace.delivery("label_snapshots").exists():
         return latest_snapshot(workspace.table("label_snapshots"))
-    return _snapshots(workspace).read().where(F.col("snapshot") == name).select("user_id")
+    return snapshots_of(workspace).read().where(F.col("snapshot") == name).select("user_id")
 
 
 def save_labels(workspace: Workspace, version: Version, labels: DataFrame) -> None:
@@ -86,17 +91,18 @@ def save_labels(workspace: Workspace, version: Version, labels: DataFrame) -> No
 
     A job that stops in between thus neither loses a label nor imports one twice.
     """
-    version.notes[_SNAPSHOT_NOTE] = _snapshots(workspace).add_current(labels)
+    version.notes[_SNAPSHOT_NOTE] = snapshots_of(workspace).add_current(labels)
 
 
-def _snapshots(workspace: Workspace) -> Snapshots:
-    return Snapshots(workspace.spark, f"{workspace.output_dir}/snapshots")
-
-
-def _import(workspace: Workspace, to_mark: DataFrame, to_save: DataFrame, notes: dict) -> DataFrame:
-    users = scratch_table(steps.import_labels(workspace.table("wallet_users"), to_mark))
+def _import(workspace: Workspace, to_mark: DataFrame, to_save: DataFrame) -> DataFrame:
+    users, counts = observed(
+        steps.import_labels(workspace.table("wallet_users"), to_mark),
+        n_imported=F.count_if(F.col("action") != "unchanged"),
+        n_inserted=F.count_if(F.col("action") == "inserted"),
+    )
+    users = materialize(users)
     with workspace.new_version() as version:
         version.replace("wallet_users", users.drop("action"))
         save_labels(workspace, version, to_save)
-        version.notes.update(notes)
+        version.notes["label_import"] = counts.get
     return users.select("user_id", "action", "is_whitelist", "scoring.*")

@@ -1,13 +1,18 @@
-"""The steps of a risk run as jobs of their own, for repairing or inspecting the stored state."""
+"""The steps of a risk run as jobs of their own, for repairing or inspecting the stored state.
+
+Each writes the tables that it changes as a new version.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import stack
-from ripplekit.operators.iteration import checkpoint, counted_checkpoint
+from ripplekit.operators.frames import union_all
+from ripplekit.operators.lineage import materialize, materialize_counted
 from ripplekit.operators.risk import steps
-from ripplekit.operators.risk.rules import PENDING_THRESHOLD, SHARE_THRESHOLD, USER_CHANNELS, Rules
+from ripplekit.operators.risk.rules import PENDING_THRESHOLD, SHARE_THRESHOLD, Rules
+from ripplekit.operators.risk.scoring import USER_CHANNELS, stored
 from ripplekit.sources.workspace import Workspace
 
 
@@ -42,10 +47,10 @@ def set_user_shares(
     """Turn each active user's newly received risk into a share per transaction, and flag those who will send."""
     workspace = Workspace(spark, data_dir, output_dir)
     tables = workspace.tables("wallet_users", "transfers", "device_payments")
-    users = checkpoint(steps.share_users(*tables, Rules(pending_threshold, share_threshold)))
+    users = materialize(steps.share_users(*tables, Rules(pending_threshold, share_threshold)))
     workspace.store("wallet_users", users.drop("active"))
-    fields = [f"scoring.{channel}_{field}" for channel in USER_CHANNELS for field in ("share", "pending", "flag")]
-    return users.select("user_id", "active", *fields)
+    fields = [field for channel in USER_CHANNELS.values() for field in (channel.share, channel.pending, channel.flag)]
+    return users.select("user_id", "active", *map(stored, fields))
 
 
 def set_device_shares(
@@ -59,30 +64,24 @@ def set_device_shares(
     """Turn each active device's newly received risk into a share per payment, and flag those that will send."""
     workspace = Workspace(spark, data_dir, output_dir)
     tables = workspace.tables("devices", "device_payments")
-    devices = checkpoint(steps.share_devices(*tables, Rules(pending_threshold, share_threshold)))
+    devices = materialize(steps.share_devices(*tables, Rules(pending_threshold, share_threshold)))
     workspace.store("devices", devices.drop("active"))
     return devices.select("device_id", "active", "scoring.*")
 
 
 def spread_over_transfers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass risk from flagged receivers back to the users who sent them money. Returns the recipients."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    sent = steps.send_over_transfers(*workspace.tables("wallet_users", "transfers"))
-    return _deliver(workspace, "spread_over_transfers", sent, steps.USER_TRANSFER)
+    return _spread(Workspace(spark, data_dir, output_dir), "spread_over_transfers", steps.RECEIVERS_TO_SENDERS)
 
 
 def spread_devices_to_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass risk from flagged devices to the users who paid with them. Returns the recipients."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    sent = steps.send_to_users(*workspace.tables("devices", "device_payments"))
-    return _deliver(workspace, "spread_devices_to_users", sent, steps.USER_DEVICE)
+    return _spread(Workspace(spark, data_dir, output_dir), "spread_devices_to_users", steps.DEVICES_TO_USERS)
 
 
 def spread_users_to_devices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass risk from flagged users to the devices they paid with. Returns the recipients."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    sent = steps.send_to_devices(*workspace.tables("wallet_users", "device_payments"))
-    return _deliver(workspace, "spread_users_to_devices", sent, steps.DEVICE)
+    return _spread(Workspace(spark, data_dir, output_dir), "spread_users_to_devices", steps.USERS_TO_DEVICES)
 
 
 def clear_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,19 +90,22 @@ def clear_flags(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     users = steps.clear_user_flags(workspace.table("wallet_users"))
     devices = steps.clear_device_flags(workspace.table("devices"))
     with workspace.new_version() as version:
-        version.replace("wallet_users", users.drop("cleared"))
-        version.replace("devices", devices.drop("cleared"))
-    return stack(
-        users.selectExpr("'user' AS kind", "user_id AS id", "cleared", "scoring.transfer_flag", "scoring.device_flag"),
-        devices.selectExpr("'device' AS kind", "device_id AS id", "cleared", "scoring.flag AS device_flag"),
+        version.replace_all({"wallet_users": users.drop("cleared"), "devices": devices.drop("cleared")})
+    user_flags = users.select(F.lit("user"), "user_id", "cleared", "scoring.transfer_flag", "scoring.device_flag")
+    device_flags = devices.select(F.lit("device"), "device_id", "cleared", "scoring.flag")
+    return union_all(
+        user_flags.toDF("kind", "id", "cleared", "transfer_flag", "device_flag"),
+        device_flags.toDF("kind", "id", "cleared", "device_flag"),
     )
 
 
-def _deliver(workspace: Workspace, job: str, sent: DataFrame, channel: steps.Channel) -> DataFrame:
-    table = workspace.table(channel.table)
-    recipients, n_recipients = counted_checkpoint(steps.receive(table, sent, channel))
+def _spread(workspace: Workspace, job: str, direction: steps.Direction) -> DataFrame:
+    channel = direction.target
+    senders, edges, table = workspace.tables(direction.source.table, direction.edges.table, channel.table)
+    sent = steps.send(direction, senders, direction.edges.counted(edges))
+    recipients, n_recipients = materialize_counted(steps.receive(table, sent, channel))
     applied = recipients.where("status = 'applied'").select(*table.columns)
     with workspace.new_version() as version:
-        version.upsert(channel.table, applied, [channel.key], first=table)
+        version.upsert(channel.table, applied, [channel.key], initial=table)
         version.notes[job] = {"n_recipients": n_recipients}
-    return recipients.select(channel.key, "status", "added", f"scoring.{channel.score}", f"scoring.{channel.pending}")
+    return recipients.select(channel.key, "status", "added", stored(channel.score), stored(channel.pending))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplekit.operators.frames import stack
+from ripplekit.operators.frames import union_all
 from ripplekit.operators.risk import feed
-from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS
-from ripplekit.operators.risk.labels import IS_CLOSE
+from ripplekit.operators.risk.edges import EDGE_KINDS, TRANSFERS
+from ripplekit.operators.risk.labels import is_close
+from ripplekit.session import map_concurrently
 from ripplekit.sources.collections import Collection
+from ripplekit.sources.folders import FreshFolder
 from ripplekit.sources.workspace import Workspace
 
 
@@ -22,12 +22,11 @@ def merge_feed_into_edges(spark: SparkSession, data_dir: str, output_dir: str |
     """
     workspace = Workspace(spark, data_dir, output_dir)
     deliveries = workspace.table("wallet_feed")
-    merged = {kind.table: feed.merge(deliveries, workspace.table(kind.table), kind) for kind in (TRANSFERS, PAYMENTS)}
+    merges = map_concurrently(spark, lambda kind: feed.merge(deliveries, workspace.table(kind.table), kind), EDGE_KINDS)
+    edge_tables = {kind.table: merged.edges for kind, merged in zip(EDGE_KINDS, merges)}
     with workspace.new_version() as version:
-        version.replace("rejected_feed", feed.rejected(deliveries))
-        for table, rewrite in merged.items():
-            version.replace(table, rewrite.edges)
-    return stack(*(rewrite.report for rewrite in merged.values()))
+        version.replace_all({**edge_tables, "rejected_feed": feed.rejected(deliveries)})
+    return union_all(*(merged.report for merged in merges))
 
 
 def compact_transfer_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +38,7 @@ def compact_transfer_edges(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def collection_save_and_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, format: str = "json"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, file_format: str = "json"
 ) -> DataFrame:
     """Prove that a collection format keeps the investigation reports intact under every save mode.
 
@@ -48,10 +47,10 @@ def collection_save_and_load(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     reports = workspace.table("post_mortem")
-    collection = Collection(f"{workspace.output_dir}/collections/reports-{uuid.uuid4().hex[:8]}", format)
+    collection = Collection(FreshFolder(workspace.output / "collections", "reports").path, file_format)
     collection.save(reports)
-    collection.save(reports.where(IS_CLOSE), "overwrite")
-    collection.save(reports.where(f"({IS_CLOSE}) IS NOT TRUE"), "append")
+    collection.save(reports.where(is_close()), "overwrite")
+    collection.save(reports.where(~is_close().eqNullSafe(True)), "append")
     collection.save(reports, "ignore")
     try:
         collection.save(reports, "error")
@@ -59,4 +58,4 @@ def collection_save_and_load(
         if refusal.getCondition() != "PATH_ALREADY_EXISTS":
             raise
         return collection.load(spark, reports.schema)
-    raise RuntimeError(f"format {format!r} wrote to an existing collection in mode 'error'")
+    raise RuntimeError(f"format {file_format!r} wrote to an existing collection in mode 'error'")

@@ -1,18 +1,26 @@
-"""Sessions, temporary settings, task sizing and the shared scratch folder."""
+"""Sessions and their settings, task sizing, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
 import math
 import tempfile
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MIN_ROWS_PER_TASK = "spark.ripplekit.minRowsPerTask"
 MAX_ROWS_PER_TASK = "spark.ripplekit.maxRowsPerTask"
 
+_MAX_CONCURRENT_JOBS = 6
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, options: Mapping[str, object] | None = None) -> SparkSession:
     """Get or create a session. Jobs also run on any other session; none of these settings is required."""
@@ -20,7 +28,8 @@ def build_session(master: str | None = None, options: Mapping[str, object] | Non
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Recording the Python line of every column expression costs milliseconds apiece.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),
         }
     )
@@ -28,7 +37,7 @@ def build_session(master: str | None = None, options: Mapping[str, object] | Non
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+def sql_settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block and then put the earlier ones back."""
     earlier = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
@@ -49,19 +58,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may fall back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ripplekit-"))
-        folder = context.getCheckpointDir()
-    return folder
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ripplekit-"))
+    return context.getCheckpointDir()
 
 
 def min_rows_per_task(spark: SparkSession) -> int:
@@ -69,8 +71,18 @@ def min_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_PER_TASK, "20000"))
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """A partition count for ``rows``: every core once there is work for it, and more to keep tasks small."""
-    worthwhile = min(math.ceil(rows / min_rows_per_task(spark)), spark.sparkContext.defaultParallelism)
-    needed = math.ceil(rows / int(spark.conf.get(MAX_ROWS_PER_TASK, "2000000")))
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """A partition count for ``n_rows``: every core once there is work for it, and more to keep tasks small."""
+    worthwhile = min(math.ceil(n_rows / min_rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    needed = math.ceil(n_rows / int(spark.conf.get(MAX_ROWS_PER_TASK, "2000000")))
     return max(2, worthwhile, needed)
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Call ``action`` on each item in a thread of its own, so that one job's idle cores serve the next.
+
+    The threads inherit the caller's job group and tags. The first error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+    return [call.result() for call in calls]

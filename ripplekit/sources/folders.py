@@ -5,18 +5,17 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path, which need not exist yet."""
+    """A path, which need not exist yet. Things can be added to it, but never replaced or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -37,23 +36,22 @@ class Folder:
         modified = self._files.getFileStatus(self._path).getModificationTime()
         return [self.path, summary.getLength(), summary.getFileCount(), modified]
 
-    def move_to(self, target: Folder) -> None:
-        """Rename, refusing to replace anything."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(f"could not create {target.path}; is another job writing there?")
-
     def create_once(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill the subfolder ``name`` unless it exists. Readers see all of it or none."""
         target = self / name
         if not target.exists():
-            draft = self.draft()
+            draft = FreshFolder(self, "_draft")
             write(draft.path)
-            draft.move_to(target)
+            draft._rename(target)
         return target.path
 
-    def draft(self) -> Folder:
-        """An unused, hidden path inside this folder."""
-        return self / f"_draft-{uuid.uuid4().hex}"
+    def create_many(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a folder with subfolders, and add each of those to this folder as a whole."""
+        draft = FreshFolder(self, "_draft")
+        write(draft.path)
+        for name in draft.names():
+            (draft / name)._rename(self / name)
+        draft.remove()
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open((self / name)._path)
@@ -64,14 +62,32 @@ class Folder:
 
     def create_json(self, name: str, document: dict) -> None:
         """Write a small document that appears whole or not at all."""
-        draft = self.draft()
+        draft = FreshFolder(self, "_draft")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(json.dumps(document, indent=1).encode())
         finally:
             stream.close()
-        draft.move_to(self / name)
+        draft._rename(self / name)
+
+    def _rename(self, target: Folder) -> None:
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"could not create {target.path}; is another job writing there?")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class FreshFolder(Folder):
+    """A subfolder with a new random name. It can hold only what this run wrote, so it alone may be removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
 
-    def discard(self) -> None:
-        """Delete the folder. Only for scratch data that the caller wrote itself in this run."""
+    def remove(self) -> None:
         self._files.delete(self._path, True)

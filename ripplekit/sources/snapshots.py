@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.sources.folders import Folder
@@ -12,16 +12,15 @@ from ripplekit.sources.schemas import SCHEMAS
 
 _SCHEMA = f"{SCHEMAS['label_snapshots']}, snapshot STRING"
 
-# A folder is named like 20250131_235959, followed by any fraction of a second. Going through text keeps
-# the session's time zone out of it.
-_NAME = "translate(CAST(snapshot_ts AS STRING), ' -:', '_')"
-
 
 class Snapshots:
-    """The snapshots in one folder. A stored snapshot is never changed."""
+    """The snapshots in one folder. A stored snapshot is never changed.
+
+    A snapshot is named like ``20250131_235959``, followed by any fraction of a second.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+    def __init__(self, folder: Folder):
+        self._folder = folder
 
     def names(self) -> list[str]:
         """The stored snapshots, oldest first."""
@@ -36,17 +35,15 @@ class Snapshots:
 
     def add(self, rows: DataFrame) -> None:
         """Store the lists in (snapshot_ts, user_id) rows, each one whole, skipping those stored already."""
-        named = rows.selectExpr("snapshot_ts", "user_id", f"{_NAME} AS snapshot")
-        draft = self._folder.draft()
-        named.where(~F.col("snapshot").isin(self.names())).write.partitionBy("snapshot").parquet(draft.path)
-        for name in draft.names():
-            (draft / name).move_to(self._folder / name)
-        draft.discard()
+        # Going through text, not ``date_format``, keeps the session's time zone out of the name.
+        name = F.translate(F.col("snapshot_ts").cast("string"), " -:", "_")
+        new = rows.select("snapshot_ts", "user_id", name.alias("snapshot")).where(~name.isin(self.names()))
+        self._folder.create_many(new.write.partitionBy("snapshot").parquet)
 
     def add_current(self, labels: DataFrame) -> str:
         """Store a list of user ids under the present time and return the snapshot's name."""
         now = datetime.now(timezone.utc)
-        stamp = f"TIMESTAMP_NTZ'{now:%Y-%m-%d %H:%M:%S.%f}' AS snapshot_ts"
+        stamp = F.lit(f"{now:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz").alias("snapshot_ts")
         name = f"{now:%Y%m%d_%H%M%S}" + f"{now:.%f}".rstrip(".0")
-        self._folder.create_once(f"snapshot={name}", labels.selectExpr(stamp, "user_id").write.parquet)
+        self._folder.create_once(f"snapshot={name}", labels.select(stamp, "user_id").write.parquet)
         return name

@@ -7,41 +7,45 @@ make up each table, so a job that fails half way leaves the earlier version in f
 from __future__ import annotations
 
 import copy
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ripplekit.sources.folders import Folder
+from ripplekit.session import map_concurrently
+from ripplekit.sources.folders import Folder, FreshFolder
 
 # An upserted table is rewritten as one folder when it has this many.
-_MAX_PARTS = 8
+MAX_PARTS = 8
 
 
+@dataclass
 class Version:
-    """The tables and notes of one version. Whatever a new version does not change carries over."""
+    """The tables and notes of one version. Whatever a new version does not change carries over.
 
-    def __init__(self, spark: SparkSession, path: str, number: int, tables: dict, notes: dict):
-        self.spark = spark
-        self.path = path
-        self.number = number
-        self.tables = tables
-        self.notes = notes
+    ``notes`` are small records, such as counts and model weights, that take effect along with the tables.
+    """
+
+    root: Folder
+    number: int = 0
+    tables: dict[str, dict] = field(default_factory=dict)
+    notes: dict[str, object] = field(default_factory=dict)
+    written: dict[str, FreshFolder] = field(default_factory=dict)
 
     def parts(self, *names: str) -> list[str]:
         """The subfolders behind some tables. They differ whenever one of the tables has been written."""
         return [part for name in names if name in self.tables for part in self.tables[name]["parts"]]
 
     def folders(self, name: str) -> list[str]:
-        return [f"{self.path}/{part}" for part in self.parts(name)]
+        return [(self.root / part).path for part in self.parts(name)]
 
     def read(self, name: str) -> DataFrame:
         table = self.tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        reader = self.root.spark.read.schema(StructType.fromJson(table["schema"]))
         base, *changes = [reader.parquet(folder) for folder in self.folders(name)]
         return _overlay(base, changes, table["key"]) if changes else base
 
@@ -50,48 +54,51 @@ class Version:
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._write(name, rows)]}
         return self.read(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], first: DataFrame | None = None) -> None:
-        """Insert or replace rows by a non-null key. Usually only these rows are written.
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several whole tables at the same time."""
+        map_concurrently(self.root.spark, lambda name: self.replace(name, tables[name]), tables)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], initial: DataFrame | None = None) -> None:
+        """Insert or replace rows by a unique, non-null key. Usually only these rows are written.
 
-        A table that is not stored yet starts as ``first``, or else empty.
+        A table that is not stored yet starts as ``initial``, or else empty.
         """
         table = self.tables.get(name)
         if table is None:
-            self.replace(name, rows if first is None else _overlay(first, [rows], list(key)))
-        elif len(table["parts"]) >= _MAX_PARTS:
-            self.replace(name, _overlay(self.read(name), [rows], list(key)))
+            self.replace(name, rows if initial is None else _overlay(initial, [rows], key))
+        elif len(table["parts"]) >= MAX_PARTS:
+            self.replace(name, _overlay(self.read(name), [rows], key))
         else:
             table["parts"].append(self._write(name, rows))
             table["key"] = list(key)
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/v{self.number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{part}")
-        return part
+        folder = self.written[name] = FreshFolder(self.root / name, f"v{self.number:08d}")
+        rows.write.parquet(folder.path)
+        return folder.path.removeprefix(f"{self.root.path}/")
 
 
 class VersionedTables:
     """The versions kept in one folder. There may be many readers but only one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = Folder(spark, f"{path}/_versions")
+        root = Folder(spark, path)
+        self._log = root / "_versions"
         names = self._log.names()
-        stored = self._log.read_json(names[-1]) if names else {"number": 0, "tables": {}, "notes": {}}
-        self.latest = Version(spark, path, **stored)
+        self.latest = Version(root, **self._log.read_json(names[-1])) if names else Version(root)
 
     @contextmanager
     def new_version(self) -> Iterator[Version]:
         """Yield the next version to fill in. It takes effect only if the block ends without an error."""
         last = self.latest
-        tables, notes = copy.deepcopy((last.tables, last.notes))
-        version = Version(last.spark, last.path, last.number + 1, tables, notes)
+        version = Version(last.root, last.number + 1, copy.deepcopy(last.tables), copy.deepcopy(last.notes))
         yield version
         document = {"number": version.number, "tables": version.tables, "notes": version.notes}
         self._log.create_json(f"{version.number:08d}.json", document)
         self.latest = version
 
 
-def _overlay(base: DataFrame, changes: list[DataFrame], key: list[str]) -> DataFrame:
+def _overlay(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """``base`` with the last change to each key in place of its row."""
     newest = changes[0]
     if len(changes) > 1:
@@ -99,4 +106,4 @@ def _overlay(base: DataFrame, changes: list[DataFrame], key: list[str]) -> DataF
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
         newest = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
         newest = newest.where("_age = 1").drop("_part", "_age")
-    return base.join(newest, key, "left_anti").unionByName(newest).select(*base.columns)
+    return base.join(newest, list(key), "left_anti").unionByName(newest).select(*base.columns)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplekit.session import new_folder
-from ripplekit.sources.folders import Folder
+from ripplekit.session import shared_folder
+from ripplekit.sources.folders import Folder, FreshFolder
 from ripplekit.sources.schemas import SCHEMAS
 from ripplekit.sources.versions import Version, VersionedTables
 
@@ -19,64 +19,69 @@ from ripplekit.sources.versions import Version, VersionedTables
 class Workspace:
     """Delivered tables in ``data_dir``, overlaid with the versions that jobs wrote to ``output_dir``.
 
-    ``data_dir`` holds one ``NAME.parquet`` file or folder per table and is never written to.
+    ``data_dir`` holds one ``NAME.parquet`` file or folder per table and is never written to. Without an
+    ``output_dir``, the workspace gets a new folder inside the cluster's shared one.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
-        self.data_dir = str(data_dir)
-        self.output_dir = str(output_dir) if output_dir else new_folder(spark, "output")
+        self._data = Folder(spark, data_dir)
+        if output_dir:
+            self.output = Folder(spark, output_dir)
+        else:
+            self.output = FreshFolder(Folder(spark, shared_folder(spark)), "output")
 
-    @cached_property
-    def versions(self) -> VersionedTables:
-        return VersionedTables(self.spark, self.output_dir)
+    @property
+    def version(self) -> Version:
+        """The version in force."""
+        return self._versions.latest
 
     @property
     def notes(self) -> dict:
         """Counts, models and other small records that jobs stored along with their tables."""
-        return self.versions.latest.notes
+        return self.version.notes
+
+    def delivery(self, name: str) -> Folder:
+        """Where a table is delivered."""
+        return self._data / f"{name}.parquet"
 
     def is_stored(self, name: str) -> bool:
         """Whether a job has written this table to ``output_dir``."""
-        return name in self.versions.latest.tables
-
-    def has_table(self, name: str) -> bool:
-        return self.is_stored(name) or Folder(self.spark, self._delivered(name)).exists()
+        return name in self.version.tables
 
     def table(self, name: str) -> DataFrame:
         """The latest stored version of a table, or else the delivered one under its declared schema."""
         if self.is_stored(name):
-            return self.versions.latest.read(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._delivered(name))
+            return self.version.read(name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.delivery(name).path)
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
     def new_version(self) -> AbstractContextManager[Version]:
-        return self.versions.new_version()
+        """The next version, which takes effect if its ``with`` block ends without an error."""
+        return self._versions.new_version()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write one table as a new version and return it as stored."""
+    def store(self, name: str, rows: DataFrame, along_with: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Write a table, and any others that go with it, as a new version. Returns it as stored."""
         with self.new_version() as version:
-            return version.replace(name, rows)
+            version.replace_all({name: rows, **(along_with or {})})
+        return self.table(name)
 
-    def record(self, name: str, note: dict) -> None:
+    def record(self, name: str, note: object) -> None:
         """Store one note as a new version."""
         with self.new_version() as version:
             version.notes[name] = note
 
     def fingerprint(self, tables: Sequence[str], *options: object) -> str:
         """A name for a run that stays the same for as long as its input files and options do."""
-        paths = [path for name in tables for path in self._paths(name)]
-        facts = [Folder(self.spark, path).signature() for path in paths]
-        return hashlib.sha256(json.dumps([facts, repr(options)]).encode()).hexdigest()[:16]
+        inputs = [self.version.parts(name) or self.delivery(name).signature() for name in tables]
+        return hashlib.sha256(json.dumps([inputs, repr(options)]).encode()).hexdigest()[:16]
 
     def progress_folder(self, job: str, tables: Sequence[str], *options: object) -> str:
         """Where a run saves its progress. A restart finds it; a run on other input or options does not."""
-        return f"{self.output_dir}/_progress/{job}-{self.fingerprint(tables, *options)}"
-
-    def _delivered(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        return (self.output / "_progress" / f"{job}-{self.fingerprint(tables, *options)}").path
 
-    def _paths(self, name: str) -> list[str]:
-        return self.versions.latest.folders(name) if self.is_stored(name) else [self._delivered(name)]
+    @cached_property
+    def _versions(self) -> VersionedTables:
+        return VersionedTables(self.spark, self.output.path)

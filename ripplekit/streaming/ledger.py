@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ripplekit.functions.numeric import number
-from ripplekit.operators.frames import aggregate, stack
-from ripplekit.operators.iteration import scratch_table
+from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.lineage import materialize
 from ripplekit.operators.risk import feed
+from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS
 from ripplekit.operators.risk.labels import current_labels
-from ripplekit.operators.risk.rules import IS_WHITELISTED
-from ripplekit.operators.skew import lookup
+from ripplekit.operators.risk.rules import is_whitelisted
+from ripplekit.operators.skew import salted_join
 from ripplekit.sources.workspace import Workspace
-from ripplekit.streaming.runner import Landing, append_batches, upsert_batches
+from ripplekit.streaming.landing import Landing
+from ripplekit.streaming.sinks import append_batches, upsert_batches
 
 
 def stream_edge_counts(
@@ -21,13 +23,16 @@ def stream_edge_counts(
     """Keep ``edge_counts`` up to date: the number, amount and time span of each pair's transactions."""
     landing = Landing.of(Workspace(spark, data_dir, output_dir), "wallet_feed", landing_dir)
     pair = ["kind", "user_id", "target_id"]
-    counts = aggregate(
-        feed.taken(landing.stream()).dropDuplicates(["tx_id"]),
-        *pair,
-        n_transactions="count(*)",
-        total_amount="sum(amount)",
-        first_at="min(tx_at)",
-        last_at="max(tx_at)",
+    counts = (
+        deliveries(landing)
+        .dropDuplicates(["tx_id"])
+        .groupBy(*pair)
+        .agg(
+            F.count("*").alias("n_transactions"),
+            F.sum("amount").alias("total_amount"),
+            F.min("tx_at").alias("first_at"),
+            F.max("tx_at").alias("last_at"),
+        )
     )
     return upsert_batches(landing, "edge_counts", counts, pair)
 
@@ -47,17 +52,13 @@ def stream_risk_alerts(
     workspace = Workspace(spark, data_dir, output_dir)
     landing = Landing.of(workspace, "wallet_feed", landing_dir)
     users, devices = workspace.tables("wallet_users", "devices")
-    targets = stack(
-        users.where(f"NOT {IS_WHITELISTED}").selectExpr(
-            "'transfer' AS kind", "user_id AS target_id", "scoring.transfer_score AS target_score"
-        ),
-        devices.selectExpr("'payment' AS kind", "device_id AS target_id", "scoring.abuse_score AS target_score"),
-    )
-    risky = scratch_table(targets.where(f"target_score >= {number(cutoff)}"))
-    exempt = scratch_table(users.where(IS_WHITELISTED).select("user_id"))
+    receivers = users.where(~is_whitelisted()).select(F.lit(TRANSFERS.kind), "user_id", "scoring.transfer_score")
+    targets = receivers.union(devices.select(F.lit(PAYMENTS.kind), "device_id", "scoring.abuse_score"))
+    risky = materialize(targets.toDF("kind", "target_id", "target_score").where(F.col("target_score") >= cutoff))
+    exempt = materialize(users.where(is_whitelisted()).select("user_id"))
 
-    alerts = lookup(feed.taken(landing.stream()), risky, ["kind", "target_id"], like=landing.landed)
-    alerts = lookup(alerts, exempt, "user_id", "left_anti", like=landing.landed).dropDuplicates(["tx_id"])
+    alerts = salted_join(deliveries(landing), risky, ["kind", "target_id"], keys_like=landing.landed())
+    alerts = salted_join(alerts, exempt, "user_id", "left_anti", keys_like=landing.landed()).dropDuplicates(["tx_id"])
     columns = ["tx_id", "kind", "user_id", "target_id", "amount", "tx_at", "target_score"]
     return append_batches(landing, "alerts", alerts.select(*columns))
 
@@ -68,26 +69,37 @@ def stream_hourly_label_inflow(
     """Keep ``hourly_label_inflow`` up to date: how much money goes to labels each hour. Late rows revise theirs."""
     workspace = Workspace(spark, data_dir, output_dir)
     landing = Landing.of(workspace, "wallet_feed", landing_dir)
-    labels = current_labels(workspace.table("post_mortem")).selectExpr("user_id AS target_id", "true AS to_label")
-    transfers = landing.stream().where("kind = 'transfer'").dropna(subset=["user_id", "target_id", "tx_at"])
-    transfers = lookup(transfers, scratch_table(labels), "target_id", "left", like=landing.landed)
+    labels = current_labels(workspace.table("post_mortem")).select("user_id", F.lit(True)).toDF("target_id", "to_label")
+    transfers = deliveries(landing).where(F.col("kind") == TRANSFERS.kind).where("tx_at IS NOT NULL")
+    transfers = salted_join(transfers, materialize(labels), "target_id", "left", keys_like=landing.landed())
 
     # A stream cannot count distinct values. So a transfer to a label also states the fact "this user sent in
     # this hour"; one step removes repeats of both kinds of fact, and what is left is simply counted.
-    facts = transfers.selectExpr(
-        "make_timestamp_ntz(year(tx_at), month(tx_at), day(tx_at), hour(tx_at), 0, 0) AS hour_start",
-        "stack(2, true, tx_id, false, if(to_label, user_id, NULL)) AS (is_transfer, subject)",
-        "logged_at > tx_at + INTERVAL 1 HOUR AS is_late",
-        "to_label",
-        "amount",
+    to_label, one_hour = F.col("to_label"), F.expr("INTERVAL 1 HOUR")
+    hour_start = F.col("tx_at").cast("date").cast("timestamp_ntz") + F.hour("tx_at") * one_hour
+    is_late = F.col("logged_at") > F.col("tx_at") + one_hour
+    facts = transfers.unpivot(
+        [hour_start.alias("hour_start"), is_late.alias("is_late"), "to_label", "amount"],
+        [F.col("tx_id").alias("transfer"), F.when(to_label, F.col("user_id")).alias("sender")],
+        "fact",
+        "subject",
     )
-    hours = aggregate(
-        facts.where("subject IS NOT NULL").dropDuplicates(["hour_start", "is_transfer", "subject"]),
-        "hour_start",
-        n_transfers="count_if(is_transfer)",
-        n_late="count_if(is_transfer AND is_late)",
-        n_to_labels="count_if(is_transfer AND to_label)",
-        n_senders="count_if(NOT is_transfer)",
-        amount_to_labels="coalesce(sum(if(is_transfer AND to_label, amount, NULL)), 0D)",
+    is_transfer = F.col("fact") == "transfer"
+    hours = (
+        facts.where("subject IS NOT NULL")
+        .dropDuplicates(["hour_start", "fact", "subject"])
+        .groupBy("hour_start")
+        .agg(
+            F.count_if(is_transfer).alias("n_transfers"),
+            F.count_if(is_transfer & F.col("is_late")).alias("n_late"),
+            F.count_if(is_transfer & to_label).alias("n_to_labels"),
+            F.count_if(~is_transfer).alias("n_senders"),
+            or_zero(F.sum(F.when(is_transfer & to_label, F.col("amount")))).alias("amount_to_labels"),
+        )
     )
     return upsert_batches(landing, "hourly_label_inflow", hours, ["hour_start"])
+
+
+def deliveries(landing: Landing) -> DataFrame:
+    """The stream of transfers and payments that have both ends. A transaction may still come more than once."""
+    return feed.taken(landing.stream(repeats_by="tx_id"))

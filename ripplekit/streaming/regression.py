@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate
-from ripplekit.operators.learning.examples import usable
-from ripplekit.operators.learning.linear import LinearModel, fit_groups, moment_sums
-from ripplekit.plans.regression import BIAS, MIN_EXAMPLES, WEIGHTS, WIDTH
+from ripplekit.operators.learning.examples import Shape
+from ripplekit.operators.learning.linear import LinearModel, fit_groups, moment_sums, running_moments
+from ripplekit.plans.learning.regression import BIAS, MIN_EXAMPLES, WEIGHTS, WIDTH
 from ripplekit.sources.versions import Version
 from ripplekit.sources.workspace import Workspace
-from ripplekit.streaming.runner import Landing, append_batches, commit_batches, upsert_batches
+from ripplekit.streaming.landing import Landing
+from ripplekit.streaming.sinks import append_batches, commit_batches, stored_or_empty, upsert_batches
 
 
 def stream_linreg_daily_refit(
@@ -31,20 +32,16 @@ def stream_linreg_daily_refit(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     landing = Landing.of(workspace, "regression_examples", landing_dir)
-    sums = moment_sums(width)
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        return aggregate(_with_day(usable(rows, width)), "observed_day", **sums)
+    daily_moments = _by_day(Shape(width).usable(landing.stream())).agg(moment_sums(width))
 
     def models(days: DataFrame) -> DataFrame:
-        so_far = [f"sum({name}) OVER (ORDER BY observed_day) AS {name}" for name in sums]
-        return fit_groups(days.selectExpr("observed_day", *so_far), width, min_examples)
+        return fit_groups(running_moments(days, "observed_day"), width, min_examples)
 
     def refit(version: Version, days: DataFrame) -> None:
         version.replace("daily_models", models(days))
 
-    commit_batches(landing, "daily_models", by_day(landing.stream()), "complete", refit)
-    return workspace.table("daily_models") if workspace.is_stored("daily_models") else models(by_day(landing.landed))
+    commit_batches(landing, "daily_models", daily_moments, "complete", refit)
+    return stored_or_empty(workspace, "daily_models", like=models(daily_moments))
 
 
 def stream_linreg_scoring(
@@ -61,17 +58,15 @@ def stream_linreg_scoring(
     scored = LinearModel(weights, bias).score(landing.stream())
     predictions = scored.where("prediction IS NOT NULL").select("example_id", "observed_at", "prediction")
     append_batches(landing, "streamed_predictions", predictions)
-    days = aggregate(
-        _with_day(scored),
-        "observed_day",
-        n_rows="count(*)",
-        n_scored="count(prediction)",
-        n_judged="count(error)",
-        mean_error="avg(error)",
-        mean_loss="avg(loss)",
+    days = _by_day(scored).agg(
+        F.count("*").alias("n_rows"),
+        F.count("prediction").alias("n_scored"),
+        F.count("error").alias("n_judged"),
+        F.avg("error").alias("mean_error"),
+        F.avg("loss").alias("mean_loss"),
     )
     return upsert_batches(landing, "daily_loss", days, ["observed_day"])
 
 
-def _with_day(examples: DataFrame) -> DataFrame:
-    return examples.where("observed_at IS NOT NULL").selectExpr("*", "date(observed_at) AS observed_day")
+def _by_day(examples: DataFrame) -> GroupedData:
+    return examples.where("observed_at IS NOT NULL").groupBy(F.col("observed_at").cast("date").alias("observed_day"))

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import aggregate, stack
-from ripplekit.operators.graph.model import sum_parallel
-from ripplekit.operators.iteration import scratch_table
-from ripplekit.operators.risk import edges, feed, steps
-from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS
+from ripplekit.operators.frames import union_all
+from ripplekit.operators.lineage import materialize, scratch_folder
+from ripplekit.operators.risk import feed, steps
+from ripplekit.operators.risk.edges import EDGE_KINDS, EdgeKind, risk_routes
 from ripplekit.operators.risk.labels import labelling_reports, without
 from ripplekit.operators.risk.propagation import propagate
 from ripplekit.operators.risk.rules import MAX_ROUNDS, PENDING_THRESHOLD, SHARE_THRESHOLD, Rules
-from ripplekit.plans.labels import saved_labels
-from ripplekit.plans.risk_runs import stored_scores, wallet_routes
+from ripplekit.operators.risk.scoring import all_scores
+from ripplekit.plans.risk.labels import saved_labels
+from ripplekit.plans.risk.runs import STATE_TABLES
+from ripplekit.session import map_concurrently
 from ripplekit.sources.versions import Version
 from ripplekit.sources.workspace import Workspace
-from ripplekit.streaming.runner import Landing, commit_batches, stored_or_empty
+from ripplekit.streaming.landing import Landing
+from ripplekit.streaming.ledger import deliveries
+from ripplekit.streaming.sinks import commit_batches, stored_or_empty
 
 
 def stream_label_import(
@@ -28,20 +32,21 @@ def stream_label_import(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     landing = Landing.of(workspace, "post_mortem", landing_dir)
-    saved = scratch_table(saved_labels(workspace))
-    summary = {"n_reports": "count(*)", "min_depth": "min(depth)", "first_reported_at": "min(reported_at)"}
-    reported = aggregate(labelling_reports(landing.stream()), "user_id", **summary)
-    shape = reported.selectExpr("user_id", "string(NULL) AS action", *summary)
+    saved = materialize(saved_labels(workspace))
+    summary = {"n_reports": F.count("*"), "min_depth": F.min("depth"), "first_reported_at": F.min("reported_at")}
+    by_user = labelling_reports(landing.stream()).groupBy("user_id")
+    reported = by_user.agg(*(total.alias(name) for name, total in summary.items()))
+    shape = reported.select("user_id", F.lit("").alias("action"), *summary)
 
     def mark(version: Version, batch: DataFrame) -> None:
         users = workspace.table("wallet_users")
         earlier = stored_or_empty(workspace, "streamed_labels", shape).select("user_id", "action")
-        changed = scratch_table(without(batch, saved).join(earlier, "user_id", "left"))
+        changed = materialize(without(batch, saved).join(earlier, "user_id", "left"))
         first_time = changed.where("action IS NULL").select("user_id")
-        marked = scratch_table(steps.import_labels(users.join(first_time, "user_id", "left_semi"), first_time))
-        version.upsert("wallet_users", marked.drop("action"), ["user_id"], first=users)
-        labels = changed.join(marked.selectExpr("user_id", "action AS first_action"), "user_id", "left")
-        labels = labels.selectExpr("user_id", "coalesce(action, first_action) AS action", *summary)
+        marked = materialize(steps.import_labels(users.join(first_time, "user_id", "left_semi"), first_time))
+        version.upsert("wallet_users", marked.drop("action"), ["user_id"], initial=users)
+        labels = changed.join(marked.select("user_id", F.col("action").alias("first_action")), "user_id", "left")
+        labels = labels.select("user_id", F.coalesce("action", "first_action").alias("action"), *summary)
         version.upsert("streamed_labels", labels, ["user_id"])
 
     commit_batches(landing, "label_import", reported, "update", mark)
@@ -61,42 +66,45 @@ def stream_risk_propagation(
 ) -> DataFrame:
     """Spread risk as reports and transactions arrive. Returns the scores of all users and devices.
 
-    In each batch, reported users who are not marked yet are imported. Transactions that no edge holds are
-    added to the stored ``routes``, and each carries its counterparty's present share, so that dealing with a
-    known abuser counts at once. Then risk spreads as in a daily run. Thresholds make the scores depend a
-    little on what arrives together; the next full run evens that out.
+    In each batch, every transaction that no edge holds carries its counterparty's present share, so that
+    dealing with a known abuser counts at once. It then stays in ``unmerged_transactions`` as an extra edge
+    until the edge tables have it. Reported users who are not marked yet are imported, and risk spreads as in
+    a daily run. Thresholds make the scores depend a little on what arrives together; a full run evens that out.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     reports, ledger = Landing.of(workspace, "post_mortem", reports_dir), Landing.of(workspace, "wallet_feed", feed_dir)
-    arrivals = stack(
-        labelling_reports(reports.stream()).selectExpr("'label' AS kind", "user_id", "user_id AS tx_id"),
-        feed.taken(ledger.stream()).select("kind", "user_id", "target_id", "tx_id"),
-    )
-    rules = Rules(pending_threshold, share_threshold)
+    transactions = deliveries(ledger).select("kind", "user_id", "target_id", "tx_id")
+    labels = labelling_reports(reports.stream()).select(F.lit("label").alias("kind"), "user_id")
+    rules = Rules(pending_threshold, share_threshold, max_rounds)
 
     def spread(version: Version, batch: DataFrame) -> None:
-        batch = scratch_table(batch)
-        stored_users, devices = workspace.tables("wallet_users", "devices")
-        reported = batch.where("kind = 'label'").select("user_id")
-        new_labels = without(reported, stored_users.where("scoring.abuse_score > 0"))
-        users = scratch_table(steps.import_labels(stored_users, new_labels).drop("action"))
-
-        added = scratch_table(edges.routes(*(_new_edges(workspace, batch, kind) for kind in (TRANSFERS, PAYMENTS))))
-        earlier = workspace.table("routes") if workspace.is_stored("routes") else wallet_routes(workspace)
-        routes = version.replace("routes", sum_parallel(stack(earlier, added)))
-
-        outcome = propagate(users, devices, routes, rules, max_rounds, new_routes=added)
-        version.upsert("wallet_users", outcome.changed_users(users), ["user_id"], first=stored_users)
-        version.upsert("devices", outcome.changed_devices(devices), ["device_id"], first=devices)
-        version.notes["stream_risk_propagation"] = {"rounds": outcome.rounds}
-
-    commit_batches(ledger, "risk_propagation", arrivals.dropDuplicates(["kind", "tx_id"]), "append", spread)
-    return stored_scores(workspace)
-
-
-def _new_edges(workspace: Workspace, batch: DataFrame, kind: edges.EdgeKind) -> DataFrame:
-    """One counted edge for each of the batch's transactions that the edge table does not hold."""
-    judged = feed.with_is_held(batch.where(f"kind = '{kind.kind}'"), workspace.table(kind.table), kind)
-    return judged.where("NOT is_held").selectExpr(
-        f"user_id AS {kind.payer}", f"target_id AS {kind.target}", "1L AS n_entries"
-    )
+        batch = materialize(batch, scratch_folder(spark))
+        edges = {kind: workspace.table(kind.table) for kind in EDGE_KINDS}
+        earlier = stored_or_empty(workspace, "unmerged_transactions", transactions)
+        known = union_all(earlier.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True)))
+        unmerged = union_all(*(feed.not_held(known, edges[kind], kind) for kind in EDGE_KINDS))
+        unmerged = version.replace("unmerged_transactions", unmerged)
+
+        state = {table: workspace.table(table) for table in STATE_TABLES}
+        for direction in steps.DIRECTIONS:
+            senders, recipients = workspace.table(direction.source.table), state[direction.target.table]
+            new_edges = _as_edges(unmerged.where("is_new"), direction.edges)
+            state[direction.target.table] = steps.catch_up(direction, senders, recipients, new_edges)
+        abusers = workspace.table("wallet_users").where("scoring.abuse_score > 0")
+        new_labels = without(batch.where("kind = 'label'").select("user_id"), abusers)
+        users = steps.import_labels(state["wallet_users"], new_labels).drop("action")
+        users, devices = map_concurrently(spark, materialize, [users, state["devices"]])
+
+        routes = risk_routes(*(union_all(kind.counted(edges[kind]), _as_edges(unmerged, kind)) for kind in EDGE_KINDS))
+        outcome = propagate(users, devices, routes, rules)
+        version.replace_all({"wallet_users": outcome.users(), "devices": outcome.devices()})
+        version.notes["stream_risk_propagation"] = {"n_rounds": outcome.n_rounds}
+
+    commit_batches(ledger, "risk_propagation", union_all(transactions, labels).distinct(), "append", spread)
+    return all_scores(*workspace.tables(*STATE_TABLES))
+
+
+def _as_edges(transactions: DataFrame, kind: EdgeKind) -> DataFrame:
+    """One counted edge for each transaction of a kind."""
+    own = transactions.where(F.col("kind") == kind.kind)
+    return own.select("user_id", "target_id", F.lit(1)).toDF(kind.payer, kind.target, "n_entries")

@@ -1,24 +1,17 @@
-"""Sources and sinks that let a streaming job be stopped and restarted at any point."""
+"""Sinks that let a streaming job be stopped and restarted at any point, losing and repeating nothing."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ripplekit.operators.iteration import scratch_space
-from ripplekit.session import partitions_for, settings
-from ripplekit.sources.folders import Folder
-from ripplekit.sources.schemas import SCHEMAS
+from ripplekit.operators.lineage import scratch_space
+from ripplekit.session import sql_settings
 from ripplekit.sources.versions import Version
 from ripplekit.sources.workspace import Workspace
-
-REPLAY_BATCHES = 3
-FILES_PER_BATCH = 1000
+from ripplekit.streaming.landing import Landing
 
 # No row is ever too late, so state only grows. RocksDB keeps it on disk and uploads just the changes.
 _STATE_SETTINGS = {
@@ -30,40 +23,6 @@ _STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Landing:
-    """A folder into which the Parquet files of one table arrive.
-
-    ``partitions`` is how many state partitions suit it, where its final size is known.
-    """
-
-    workspace: Workspace
-    table: str
-    path: str
-    files_per_batch: int = FILES_PER_BATCH
-    partitions: int | None = None
-
-    @classmethod
-    def of(cls, workspace: Workspace, table: str, landing_dir: str | None, batches: int = REPLAY_BATCHES) -> Landing:
-        """The given folder or, without one, a replay: the delivered table dealt into files for some batches."""
-        if landing_dir:
-            return cls(workspace, table, str(landing_dir))
-        rows = workspace.table(table)
-        partitions = partitions_for(workspace.spark, rows.count())
-        replays = Folder(workspace.spark, f"{workspace.output_dir}/replay")
-        path = replays.create_once(table, rows.repartition(batches * partitions).write.parquet)
-        return cls(workspace, table, path, max(1, math.ceil(len((replays / table).names()) / batches)), partitions)
-
-    def stream(self) -> DataFrame:
-        reader = self.workspace.spark.readStream.schema(SCHEMAS[self.table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
-
-    @cached_property
-    def landed(self) -> DataFrame:
-        """What has arrived so far, as a table; it tells joins which keys of the stream are hot."""
-        return self.workspace.spark.read.schema(SCHEMAS[self.table]).parquet(self.path)
-
-
 def commit_batches(
     landing: Landing, name: str, rows: DataFrame, mode: str, apply: Callable[[Version, DataFrame], None]
 ) -> None:
@@ -85,7 +44,7 @@ def commit_batches(
     _drain(landing, name, rows.writeStream.outputMode(mode).foreachBatch(commit))
 
 
-def upsert_batches(landing: Landing, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+def upsert_batches(landing: Landing, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep a stored table equal to a streaming aggregate, writing only the rows that a batch changes."""
     commit_batches(landing, table, rows, "update", lambda version, batch: version.upsert(table, batch, key))
     return stored_or_empty(landing.workspace, table, rows)
@@ -93,22 +52,24 @@ def upsert_batches(landing: Landing, table: str, rows: DataFrame, key: list[str]
 
 def append_batches(landing: Landing, table: str, rows: DataFrame) -> DataFrame:
     """Append a stream to a Parquet folder. Spark's file sink shows each row exactly once."""
-    workspace = landing.workspace
-    path = f"{workspace.output_dir}/{table}"
-    _drain(landing, table, rows.writeStream.format("parquet").option("path", path))
-    return workspace.spark.read.schema(rows.schema).parquet(path)
+    folder = landing.workspace.output / table
+    _drain(landing, table, rows.writeStream.format("parquet").option("path", folder.path))
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def stored_or_empty(workspace: Workspace, table: str, like: DataFrame) -> DataFrame:
     """A stream's table, which is empty as long as nothing has arrived."""
-    return workspace.table(table) if workspace.is_stored(table) else workspace.spark.createDataFrame([], like.schema)
+    if workspace.is_stored(table):
+        return workspace.table(table)
+    return workspace.spark.createDataFrame([], like.schema).limit(0)
 
 
 def _drain(landing: Landing, name: str, writer: DataStreamWriter) -> None:
+    """Work through all files that have landed, batch by batch, and stop."""
     workspace = landing.workspace
     sizing = {"spark.sql.shuffle.partitions": landing.partitions} if landing.partitions else {}
-    writer = writer.option("checkpointLocation", f"{workspace.output_dir}/_streams/{name}")
-    with settings(workspace.spark, {**_STATE_SETTINGS, **sizing}):
+    writer = writer.option("checkpointLocation", (workspace.output / "_streams" / name).path)
+    with sql_settings(workspace.spark, {**_STATE_SETTINGS, **sizing}):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
