@@ -94,8 +94,8 @@ def test_a_stopped_hits_run_goes_on(spark, odd, output, as_if_large):
     [trade.trade_graph_hits, trade.nation_trade_pagerank, wallet_jobs.user_device_hits, wallet_jobs.monthly_transfer_leaders],
 )
 def test_graphs_built_from_odd_rows(spark, odd, as_if_large, job):
-    limits = {"half_step < 100": "half_step < 6", "half_step >= 99": "half_step >= 5", "iteration < 100": "iteration < 3"}
-    three_iterations = re.sub("|".join(limits), lambda found: limits[found[0]], sql_definition(job))
+    sql = sql_definition(job).replace("half_step < 100", "half_step < 6").replace("half_step >= 99", "half_step >= 5")
+    three_iterations = re.sub(r"(iteration [<=]) 100", r"\1 3", sql)
     assert_same_rows(job(spark, odd.path, iterations=3), odd.sql(three_iterations)[1])
 
 

@@ -112,7 +112,7 @@ def test_retracting_the_only_label_undoes_its_run(spark, tmp_path, output):
     assert saved_labels(workspace).isEmpty()
 
 
-def test_retraction_leaves_remaining_abusers_marked(spark, tmp_path):
+def test_retraction_keeps_risk_from_elsewhere_and_the_marks_of_remaining_abusers(spark, tmp_path):
     abuser = {"abuse_score": 1.0, "transfer_score": 1.2, "device_score": 1.0}
     tables = small_wallet(
         tmp_path,
@@ -121,7 +121,7 @@ def test_retraction_leaves_remaining_abusers_marked(spark, tmp_path):
         label_snapshots=[(JULY, "u1"), (JULY, "u2"), (JULY, "u3"), (JULY, "gone")],
     )
     expected = [
-        ("user", "u1", True, 2.2, 2.2, 0.0),
+        ("user", "u1", True, 2.2, 2.0, 0.2),
         ("user", "u2", False, 2.2, 0.2, 2.0),
         ("user", "u3", False, 0.1, 0.1, 0.0),
     ]
