@@ -2,7 +2,7 @@
 
 From hubs of 1, an iteration sums hubs into authorities and then those new authorities into hubs, and both are
 scaled to sum 1. Scaling changes no proportion, so it is done only between blocks of iterations, and a block
-is one Spark job.
+is one Spark job. Blocks that could no longer change any proportion are skipped.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ripplekit.functions.numeric import zero_below
 from ripplekit.operators.frames import observed, union_all
 from ripplekit.operators.graph.adjacency import pinned
 from ripplekit.operators.graph.model import Graph, attach
-from ripplekit.operators.graph.vectors import SCORE_FLOOR, normalize
+from ripplekit.operators.graph.vectors import SCORE_FLOOR, has_settled, normalize
 from ripplekit.operators.lineage import Loop, materialize
 from ripplekit.operators.skew import salted_join
 
@@ -28,13 +28,6 @@ ROLES = ("authority", "hub")
 
 _ITERATIONS_PER_SAVE = 5
 
-# With positive weights, the spread between the fastest and the slowest growing hub cannot widen. Once it is
-# this small, further iterations would move only digits far beyond any use, and they are skipped.
-_SETTLED_SPREAD = 1e-11
-
-# Hubs below this that grow more slowly than the rest can never reach the floor again.
-_NEGLIGIBLE = SCORE_FLOOR * 1e-12
-
 
 def hits(graph: Graph, iterations: int = ITERATIONS, loop: Loop | None = None) -> DataFrame:
     """The graph's vertices with their ``authority`` and ``hub``; 0 for a role in which a vertex has no link."""
@@ -83,16 +76,10 @@ def score_link_ends(
 
 def _rescale(block: DataFrame, within: Sequence[str]) -> tuple[DataFrame, bool]:
     """A block's hubs scaled to sum 1 in each graph, and whether all graphs have settled."""
-    growth = F.try_divide("score", "earlier")
-    spread = F.try_divide(F.max(growth), F.min(F.when(F.col("earlier") >= _NEGLIGIBLE, growth))) - 1
-    totals = block.groupBy(*within).agg(
-        F.sum("score").alias("total"), (spread <= _SETTLED_SPREAD).eqNullSafe(True).alias("settled")
-    )
-    if within:
-        totals, seen = observed(totals, unsettled=F.count_if(~F.col("settled")))
-        block, total = salted_join(block, materialize(totals), within), F.col("total")
-        settled = not seen.get["unsettled"]
-    else:
+    totals = block.groupBy(*within).agg(F.sum("score").alias("total"), has_settled("score", "earlier").alias("settled"))
+    if not within:
         total, settled = totals.first()
-        total, settled = total or 1.0, settled or total is None
-    return block.select("node", (F.col("score") / total).alias("score")), settled
+        return block.select("node", (F.col("score") / (total or 1.0)).alias("score")), settled
+    totals, seen = observed(totals, unsettled=F.count_if(~F.col("settled")))
+    scaled = salted_join(block, materialize(totals), within).withColumn("score", F.col("score") / F.col("total"))
+    return scaled.select("node", "score"), not seen.get["unsettled"]

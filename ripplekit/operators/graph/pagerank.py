@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph.adjacency import Adjacency, pinned
 from ripplekit.operators.graph.model import Graph, attach, with_probability
+from ripplekit.operators.graph.vectors import has_settled
 from ripplekit.operators.lineage import Loop, materialize
 from ripplekit.operators.skew import salted_join
 
@@ -28,7 +29,7 @@ ITERATIONS = 100
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 1000
 
-_ITERATIONS_PER_SAVE = 20
+_ITERATIONS_PER_SAVE = 10
 _ITERATIONS_PER_TRACE = 5
 
 # Rank that circles a closed loop of 1, 2, 3, 4 or 6 vertices is back in its place after this many iterations.
@@ -58,16 +59,24 @@ def iterate(
 
     ``restart`` and ``start`` are expressions over the vertices that each sum to 1; the restart is even by
     default, and the start equal to it. The damped rank of a vertex without outbound links is lost unless
-    ``recycle_dead_ends`` gives it out again. A resumable ``loop`` goes on after its last saved iteration.
+    ``recycle_dead_ends`` gives it out again. Once a block of iterations only scales all ranks alike, the
+    remaining blocks are applied as one factor. A resumable ``loop`` goes on after its last saved iteration.
     """
     _check(damping, iterations)
     loop = loop or Loop(graph.links.sparkSession)
     edges, initial = _with_pool(graph, damping, restart, start, recycle_dead_ends)
     ranks = loop.state(initial)
-    if loop.step < iterations:
-        with pinned(edges) as adjacency:
-            while steps := min(_ITERATIONS_PER_SAVE, iterations - loop.step):
-                ranks = loop.save(_iterates(adjacency, ranks, steps)[-1], steps)
+    growth = F.max(F.try_divide("rank", "earlier"))
+    with pinned(edges) as adjacency:
+        while to_go := iterations - loop.step:
+            n_blocks = to_go // _ITERATIONS_PER_SAVE
+            if n_blocks and loop.history and loop.history[-1].get("settled"):
+                scaled = F.col("rank") * (loop.history[-1]["growth"] or 0.0) ** n_blocks
+                ranks = loop.save(ranks.withColumn("rank", scaled), n_blocks * _ITERATIONS_PER_SAVE)
+            else:
+                steps = min(_ITERATIONS_PER_SAVE, to_go)
+                block = loop.measure(_block(adjacency, ranks, steps), growth=growth, settled=has_settled("rank", "earlier"))
+                ranks = loop.save(block.drop("earlier"), steps)
     return attach(graph.vertices, ranks)
 
 
@@ -122,8 +131,7 @@ def solve(
     converged, earlier_change = False, None
     with pinned(edges) as adjacency:
         while not converged and (steps := min(_ITERATIONS_PER_TEST, max_iterations - loop.step)):
-            block = _iterates(adjacency, ranks, steps)[-1].join(ranks.toDF("node", "earlier").hint("shuffle_hash"), "node")
-            block = loop.save(loop.measure(block, **measures), steps)
+            block = loop.save(loop.measure(_block(adjacency, ranks, steps), **measures), steps)
             measured, decay = loop.history[-1], damping**steps
             converged = _error_left(block, measured, decay, leaders) <= tolerance / (1 + tolerance)
             leap = _leap(measured["total_change"], earlier_change, decay)
@@ -164,6 +172,12 @@ def _iterates(adjacency: Adjacency, ranks: DataFrame, steps: int) -> list[DataFr
     return vectors[1:]
 
 
+def _block(adjacency: Adjacency, ranks: DataFrame, steps: int) -> DataFrame:
+    """(node, rank, earlier): the ranks after ``steps`` more iterations, beside the present ones."""
+    earlier = ranks.withColumnRenamed("rank", "earlier")
+    return _iterates(adjacency, ranks, steps)[-1].join(earlier.hint("shuffle_hash"), "node", "left")
+
+
 def _with_pool(
     graph: Graph,
     damping: float,

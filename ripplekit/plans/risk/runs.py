@@ -47,9 +47,9 @@ def risk_full_run(
 ) -> DataFrame:
     """Rescore the wallet: reset earlier abusers, import all labels, and spread their risk until it dies out.
 
-    Without ``reset``, only new labels are imported, on top of the stored scores. One version holds the new
-    users and devices, the label snapshot, ``unknown_edge_ends``, and the counts of every saved round. A
-    stopped run goes on after its last saved round. Returns the scores of all users and devices.
+    One version holds the new users and devices, the label snapshot, ``unknown_edge_ends``, and the counts of
+    every saved round. A stopped run goes on after its last saved round. Without ``reset`` this is the daily
+    update instead. Returns the scores of all users and devices.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     _rescore(workspace, reset, Rules(pending_threshold, share_threshold, max_rounds), rounds_per_save)

@@ -30,6 +30,8 @@ def build_session(master: str | None = None, options: Mapping[str, object] | Non
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python line of every column expression costs milliseconds apiece.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Loops come back to the same generated code, more of it than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": 1000,
             **(options or {}),
         }
     )

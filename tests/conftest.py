@@ -17,7 +17,10 @@ def spark(tmp_path_factory):
     """The time zone is far from UTC and has daylight saving, as no result may depend on it."""
     options = {
         "spark.checkpoint.dir": tmp_path_factory.mktemp("shared"),
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": 4,
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),

@@ -44,6 +44,19 @@ def test_rank_drains_away_at_a_dead_end(spark):
     assert column(ranks, "rank") == pytest.approx([0.002922, 0.005597, 0.016601], abs=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("pairs", "damping"),
+    [([(a, b) for a in range(3) for b in range(4)], 0.85), ([(0, 1), (1, 0), (2, 0), (3, 0)], 1.0)],
+    ids=["draining", "swinging"],
+)
+def test_skipping_settled_blocks_changes_no_rank(spark, pairs, damping):
+    with watching(Loop, "save") as saves:
+        ranks = pagerank.iterate(graph_of(spark, 4, pairs), 103, damping)
+    expected = SmallGraph(range(4), [(*pair, 1) for pair in pairs]).rank_history(103, damping)[-1]
+    assert saves.call_count <= 4
+    assert column(ranks, "rank") == pytest.approx(expected, rel=1e-10, abs=0)
+
+
 def test_hits_worked_out_by_hand(spark):
     graph = graph_of(spark, 4, [(0, 1), (0, 2), (1, 2), (3, 2), (3, 0)])
     scores = hits.hits(graph, 1)
@@ -60,7 +73,7 @@ def test_a_graph_without_links(spark):
 
 
 def test_a_stopped_pagerank_run_goes_on(spark, odd, output, as_if_large):
-    options = {"damping": 0.7, "iterations": 23}
+    options = {"damping": 0.7, "iterations": 13}
     with stopped_at(Loop, "save", call=2):
         links.pagerank_run(spark, odd.path, output, **options)
     with watching(Loop, "save") as saves:
