@@ -16,10 +16,10 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` compute some aggregates on the side, without a pass of their own."""
+def observed(rows: DataFrame, *totals: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` compute named aggregates on the side, without a pass of their own."""
     observation = Observation()
-    return rows.observe(observation, *(total.alias(name) for name, total in totals.items())), observation
+    return rows.observe(observation, *totals), observation
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

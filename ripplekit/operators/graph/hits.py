@@ -80,6 +80,6 @@ def _rescale(block: DataFrame, within: Sequence[str]) -> tuple[DataFrame, bool]:
     if not within:
         total, settled = totals.first()
         return block.select("node", (F.col("score") / (total or 1.0)).alias("score")), settled
-    totals, seen = observed(totals, unsettled=F.count_if(~F.col("settled")))
+    totals, seen = observed(totals, F.count_if(~F.col("settled")).alias("unsettled"))
     scaled = salted_join(block, materialize(totals), within).withColumn("score", F.col("score") / F.col("total"))
     return scaled.select("node", "score"), not seen.get["unsettled"]

@@ -55,7 +55,7 @@ class Matrices:
             reason = F.coalesce("reason", F.when(~F.col("is_stochastic"), "not_stochastic"))
             verdicts = verdicts.join(_column_test(rows), "matrix_id", "left")
             verdicts = verdicts.withColumn("reason", reason).drop("is_stochastic")
-        verdicts, sizes = observed(verdicts, largest=F.max(F.when(F.isnull("reason"), F.col("n_rows"))))
+        verdicts, sizes = observed(verdicts, F.max(F.when(F.isnull("reason"), F.col("n_rows"))).alias("largest"))
         return cls(rows, materialize(verdicts), sizes.get["largest"] or 0)
 
     def rejected(self) -> DataFrame:

@@ -66,7 +66,7 @@ def iterate(
     loop = loop or Loop(graph.links.sparkSession)
     edges, initial = _with_pool(graph, damping, restart, start, recycle_dead_ends)
     ranks = loop.state(initial)
-    growth = F.max(F.try_divide("rank", "earlier"))
+    measures = [F.max(F.try_divide("rank", "earlier")).alias("growth"), has_settled("rank", "earlier").alias("settled")]
     with pinned(edges) as adjacency:
         while to_go := iterations - loop.step:
             n_blocks = to_go // _ITERATIONS_PER_SAVE
@@ -75,7 +75,7 @@ def iterate(
                 ranks = loop.save(ranks.withColumn("rank", scaled), n_blocks * _ITERATIONS_PER_SAVE)
             else:
                 steps = min(_ITERATIONS_PER_SAVE, to_go)
-                block = loop.measure(_block(adjacency, ranks, steps), growth=growth, settled=has_settled("rank", "earlier"))
+                block = loop.measure(_block(adjacency, ranks, steps), *measures)
                 ranks = loop.save(block.drop("earlier"), steps)
     return attach(graph.vertices, ranks)
 
@@ -123,15 +123,15 @@ def solve(
     loop = Loop(graph.links.sparkSession)
     edges, ranks = _with_pool(graph, damping, start=start, recycle_dead_ends=True)
     rank, change = F.col("rank"), F.col("rank") - F.col("earlier")
-    measures = {
-        "total": F.sum(F.when(F.col("node") >= 0, rank)),
-        "total_change": F.sum(F.abs(change)),
-        "greatest_change": F.max(F.abs(F.try_divide(change, rank))),
-    }
+    measures = [
+        F.sum(F.when(F.col("node") >= 0, rank)).alias("total"),
+        F.sum(F.abs(change)).alias("total_change"),
+        F.max(F.abs(F.try_divide(change, rank))).alias("greatest_change"),
+    ]
     converged, earlier_change = False, None
     with pinned(edges) as adjacency:
         while not converged and (steps := min(_ITERATIONS_PER_TEST, max_iterations - loop.step)):
-            block = loop.save(loop.measure(_block(adjacency, ranks, steps), **measures), steps)
+            block = loop.save(loop.measure(_block(adjacency, ranks, steps), *measures), steps)
             measured, decay = loop.history[-1], damping**steps
             converged = _error_left(block, measured, decay, leaders) <= tolerance / (1 + tolerance)
             leap = _leap(measured["total_change"], earlier_change, decay)

@@ -37,7 +37,7 @@ def nearest_start(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         while not loop.history or loop.history[-1]["n_new"]:
             for _ in range(_HOPS_PER_SAVE):
                 reached = adjacency.send(reached, best, is_new, where=carries)
-            reached = loop.save(loop.measure(reached, n_new=F.count_if("is_new")), _HOPS_PER_SAVE)
+            reached = loop.save(loop.measure(reached, F.count_if("is_new").alias("n_new")), _HOPS_PER_SAVE)
     return reached.select("node", "best.*")
 
 

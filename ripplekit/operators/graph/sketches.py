@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ripplekit.operators.frames import union_all
 from ripplekit.operators.lineage import materialize
 from ripplekit.operators.skew import salted_join
 
-# When a member's other groups add less than this to its largest one, the midpoint is estimate enough.
-_NARROW_RANGE = 0.04
+# Groups that together cannot add more than this to a member's largest one are counted by half, not merged.
+_MINOR_SHARE = 0.02
 
 
 def reach(starts: DataFrame, edges: DataFrame, steps: int, precision: int = 12) -> DataFrame:
@@ -44,24 +45,35 @@ def reach(starts: DataFrame, edges: DataFrame, steps: int, precision: int = 12)
 def neighbours(memberships: DataFrame, member: str, group: str, precision: int = 14) -> DataFrame:
     """For each ``member``: its exact ``n_groups``, and ``est_neighbours``, the members of any of those groups.
 
-    The count, which includes the member, lies between the size of its largest group and the sum of their
-    sizes. That settles it for members of one group, or of one crowded group and some small ones, so the big
-    sketch of a crowded group is copied only to the few members that need it.
+    The count includes the member. Only members with several *major* groups need sketches merged, and that is
+    done once for each set of such groups, so the big sketch of a crowded group is not copied to all its members.
     """
+    size = F.count("*").alias("size")
     pairs = materialize(memberships.select(member, group).distinct())
-    size, low, high = F.count("*").alias("size"), F.col("low"), F.col("high")
-    bounds = materialize(
-        salted_join(pairs, pairs.groupBy(group).agg(size), group)
-        .groupBy(member)
-        .agg(F.count("*").alias("n_groups"), F.max("size").alias("low"), (F.sum(F.col("size") - 1) + 1).alias("high"))
+    sized = salted_join(pairs, pairs.groupBy(group).agg(size), group)
+    members = sized.groupBy(member).agg(F.count("*").alias("n_groups"), F.max("size").alias("largest"))
+    judged = materialize(salted_join(sized, members, member, keys_like=pairs))
+
+    n_others = F.col("size") - 1
+    is_major = n_others * F.col("n_groups") > _MINOR_SHARE * F.col("largest")
+    group_set = F.when(F.count_if(is_major) > 1, F.bit_xor(F.when(is_major, F.xxhash64(group))))
+    profiles = materialize(
+        judged.groupBy(member, "n_groups", "largest").agg(
+            group_set.alias("group_set"), F.sum(F.when(is_major, 0).otherwise(n_others)).alias("n_in_minor")
+        )
     )
 
-    undecided = salted_join(pairs, bounds.where(high - low > _NARROW_RANGE * low).select(member), member, "left_semi")
+    several = profiles.where("group_set IS NOT NULL")
+    sets = salted_join(judged.where(is_major), several.select(member, "group_set"), member)
     sketches = pairs.groupBy(group).agg(_sketch_of(member, precision), size).where("size > 1")
-    gathered = salted_join(undecided, sketches, group, keys_like=pairs)
-    merged = gathered.groupBy(member).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
-    estimate = F.least(high, F.greatest(low, F.coalesce("estimate", F.ceil((low + high) / 2))))
-    return bounds.join(merged, member, "left").select(member, "n_groups", estimate.alias("est_neighbours"))
+    merged = (
+        salted_join(sets.select("group_set", group).distinct(), sketches, group, keys_like=pairs)
+        .groupBy("group_set")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_in_major"))
+    )
+    counted = union_all(salted_join(several, merged, "group_set"), profiles.where("group_set IS NULL"))
+    estimate = F.greatest("n_in_major", "largest") + F.ceil(F.col("n_in_minor") / 2)
+    return counted.select(member, "n_groups", estimate.alias("est_neighbours"))
 
 
 def _sketch_of(column: str, precision: int) -> Column:

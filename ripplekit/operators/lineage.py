@@ -53,7 +53,7 @@ def materialize(rows: DataFrame, folder: FreshFolder | None = None) -> DataFrame
 
 def materialize_counted(rows: DataFrame, folder: FreshFolder | None = None) -> tuple[DataFrame, int]:
     """As `materialize`, with the number of rows from the same pass."""
-    rows, observation = observed(rows, n_rows=F.count("*"))
+    rows, observation = observed(rows, F.count("*").alias("n_rows"))
     return materialize(rows, folder), observation.get["n_rows"]
 
 
@@ -91,13 +91,13 @@ class Loop:
         """The last saved state, or ``initial`` if no step has finished."""
         return self._store.latest.read("state") if self.step else initial
 
-    def measure(self, rows: DataFrame, /, **totals: Column) -> DataFrame:
-        """Add aggregates over ``rows`` to the history entry of the next `save`.
+    def measure(self, rows: DataFrame, *totals: Column) -> DataFrame:
+        """Add named aggregates over ``rows`` to the history entry of the next `save`.
 
         No shuffle may lie between ``rows`` and the state: only in the last stage of a job does Spark count
         a retried task once.
         """
-        rows, observation = observed(rows, **totals)
+        rows, observation = observed(rows, *totals)
         self._observations.append(observation)
         return rows
 

@@ -13,7 +13,7 @@ as one Spark job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -33,6 +33,9 @@ ROUNDS_PER_SAVE = 5
 
 _VALUES = ("score", "share", "pending")
 
+# What a node looks up anew each round: whether it may receive, and the entries on each channel's routes.
+_FIXED = ["node", "accepts", *(f"{channel}_divisor" for channel in CHANNELS)]
+
 # What a node carries from round to round. ``shared_in`` and ``reached_in`` are the last round in which it
 # recomputed its shares, and in which anything was sent to a channel.
 _CARRIED = ["shared_in", *(f"{channel}_{field}" for channel in CHANNELS for field in (*_VALUES, "reached_in"))]
@@ -96,7 +99,7 @@ def propagate(
 @contextmanager
 def risk_graph(users: DataFrame, devices: DataFrame, routes: DataFrame) -> Iterator[RiskGraph]:
     """Pin the stored scoring and the result of `risk_routes` for any number of runs."""
-    nodes = _nodes(users, devices)
+    nodes = materialize(_nodes(users, devices))
     to_itself = nodes.select("node", "node", F.lit(True)).toDF("src", "dst", "stays")
     with pinned(union_all(routes, to_itself)) as adjacency:
         divisors = adjacency.edges.groupBy(F.col("src").alias("node")).agg(
@@ -132,7 +135,7 @@ class RiskGraph:
         """
         step = _Round(self, rules)
         *before_each_round, _ = step.repeat(Loop(self.nodes.sparkSession, keep_states=True), 1)
-        shared = step.share(union_all(*before_each_round))
+        shared = step.share(materialize(union_all(*before_each_round).where(step.may_send)))
         divided = F.col("shared_in") == F.col("round_no")
         sends = (
             shared.where(F.isnotnull(f"{channel}_offer")).select(
@@ -144,7 +147,7 @@ class RiskGraph:
             )
             for channel in CHANNELS
         )
-        return materialize(union_all(*sends))
+        return union_all(*sends)
 
 
 class _Round:
@@ -154,9 +157,9 @@ class _Round:
         self._rules = rules
         self._routes = graph.routes
         self._nodes = graph.nodes.withColumn("accepts", ~(F.col("whitelisted") & rules.honour_whitelist))
-        self._fixed = ["node", "accepts", *(f"{channel}_divisor" for channel in CHANNELS)]
         pending = F.greatest(*(f"{channel}_pending" for channel in CHANNELS))
         self._is_active = F.col("accepts") & exceeds(pending, rules.pending_threshold)
+        self.may_send = self._is_active | F.col("transfer_flag") | F.col("device_flag")
         self._sharing = self._sharing_columns()
         self._carries, self._mail = self._mail_columns()
         self._receiving = self._receiving_columns()
@@ -171,13 +174,13 @@ class _Round:
                 return
             for _ in range(n_rounds - 1):
                 state = self.receive(self.send(self.share(state)))
-            mail = loop.measure(self.send(self.share(state)), **mail_counts)
-            state = loop.save(loop.measure(self.receive(mail), **state_counts), n_rounds)
+            mail = loop.measure(self.send(self.share(state)), *mail_counts)
+            state = loop.save(loop.measure(self.receive(mail), *state_counts), n_rounds)
             yield state
 
     def share(self, state: DataFrame) -> DataFrame:
         """Step 1. A channel's ``offer`` is its share if it is about to send, and otherwise null."""
-        return state.withColumns(self._sharing)
+        return state.select(*self._sharing)
 
     def send(self, shared: DataFrame) -> DataFrame:
         """Step 2. A channel's ``added`` is null if nothing was sent, which unlike 0 leaves pending risk alone."""
@@ -190,10 +193,9 @@ class _Round:
     def _first_state(self) -> DataFrame:
         renamed = self._nodes.toDF(*(name.removeprefix("stored_") for name in self._nodes.columns))
         never = {name: F.lit(None).cast("int") for name in _CARRIED if name.endswith("_in")}
-        starting = renamed.where(self._is_active | F.col("transfer_flag") | F.col("device_flag"))
-        return starting.withColumns({"round_no": F.lit(0), **never})
+        return renamed.where(self.may_send).withColumns({"round_no": F.lit(0), **never})
 
-    def _sharing_columns(self) -> dict[str, Column]:
+    def _sharing_columns(self) -> list[Column]:
         def if_active(value: Column | float, otherwise: str) -> Column:
             return F.when(self._is_active, value).otherwise(F.col(otherwise))
 
@@ -205,7 +207,7 @@ class _Round:
             columns[f"{channel}_share"] = if_active(divided, f"{channel}_share")
             columns[f"{channel}_pending"] = if_active(0.0, f"{channel}_pending")
             columns[f"{channel}_offer"] = F.when(flag, columns[f"{channel}_share"])
-        return columns
+        return _select_list([*_FIXED, *_CARRIED], columns)
 
     @staticmethod
     def _mail_columns() -> tuple[Column, list[Column]]:
@@ -232,28 +234,32 @@ class _Round:
                 f"{channel}_reached_in": F.nvl2(f"{channel}_added", "round_no", f"{channel}_reached_in"),
             }
         columns["gained"] = sum(gains)
-        kept = map(F.col, [*self._fixed, "round_no", "shared_in"])
-        return [*kept, *(column.alias(name) for name, column in columns.items())]
+        return _select_list([*_FIXED, "round_no", "shared_in"], columns)
 
     @staticmethod
-    def _mail_counts() -> dict[str, Column]:
+    def _mail_counts() -> list[Column]:
         """Recipients include the unknown and the whitelisted, and those who were sent 0."""
         over_payments = F.isnotnull("device_added")
-        return {
-            "transfer_recipients": F.count("transfer_added"),
-            "payment_recipients": F.count_if(over_payments & is_user()),
-            "device_recipients": F.count_if(over_payments & ~is_user()),
-        }
+        return [
+            F.count("transfer_added").alias("transfer_recipients"),
+            F.count_if(over_payments & is_user()).alias("payment_recipients"),
+            F.count_if(over_payments & ~is_user()).alias("device_recipients"),
+        ]
 
-    def _state_counts(self) -> dict[str, Column]:
+    def _state_counts(self) -> list[Column]:
         has_shared = F.col("shared_in") == F.col("round_no")
-        return {
-            "users_sharing": F.count_if(has_shared & is_user()),
-            "devices_sharing": F.count_if(has_shared & ~is_user()),
-            "score_added": or_zero(F.sum("gained")),
-            "is_quiet": F.count_if(self._is_active) == 0,
-            "last_sharing_round": F.max("shared_in"),
-        }
+        return [
+            F.count_if(has_shared & is_user()).alias("users_sharing"),
+            F.count_if(has_shared & ~is_user()).alias("devices_sharing"),
+            or_zero(F.sum("gained")).alias("score_added"),
+            (F.count_if(self._is_active) == 0).alias("is_quiet"),
+            F.max("shared_in").alias("last_sharing_round"),
+        ]
+
+
+def _select_list(kept: Sequence[str], computed: Mapping[str, Column]) -> list[Column]:
+    unchanged = [F.col(name) for name in kept if name not in computed]
+    return unchanged + [column.alias(name) for name, column in computed.items()]
 
 
 def _nodes(users: DataFrame, devices: DataFrame) -> DataFrame:

@@ -167,9 +167,9 @@ def network_holdout_evaluation(
     scored = network.score(examples.where(held_out))
     predictions, quality = observed(
         scored.select("example_id", y, output, (output >= 0.5).cast("int").alias("predicted")),
-        n_examples=F.count("*"),
-        accuracy=F.avg((F.col("predicted") == y).cast("double")),
-        mean_squared_error=F.avg((y - output) ** 2),
+        F.count("*").alias("n_examples"),
+        F.avg((F.col("predicted") == y).cast("double")).alias("accuracy"),
+        F.avg((y - output) ** 2).alias("mean_squared_error"),
     )
     with workspace.new_version() as version:
         predictions = version.replace("holdout_predictions", predictions)

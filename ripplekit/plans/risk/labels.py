@@ -97,8 +97,8 @@ def save_labels(workspace: Workspace, version: Version, labels: DataFrame) -> No
 def _import(workspace: Workspace, to_mark: DataFrame, to_save: DataFrame) -> DataFrame:
     users, counts = observed(
         steps.import_labels(workspace.table("wallet_users"), to_mark),
-        n_imported=F.count_if(F.col("action") != "unchanged"),
-        n_inserted=F.count_if(F.col("action") == "inserted"),
+        F.count_if(F.col("action") != "unchanged").alias("n_imported"),
+        F.count_if(F.col("action") == "inserted").alias("n_inserted"),
     )
     users = materialize(users)
     with workspace.new_version() as version:

@@ -100,7 +100,7 @@ def risk_backtest(
     """How well risk spread from the last saved label list, on blank scores, finds the labels reported since."""
     workspace = Workspace(spark, data_dir, output_dir)
     blank_users = steps.reset_users(workspace.table("wallet_users"), everyone=True)
-    users = materialize(steps.import_labels(blank_users, saved_labels(workspace)))
+    users = steps.import_labels(blank_users, saved_labels(workspace))
     devices = steps.reset_devices(workspace.table("devices"), everyone=True)
     scores = user_scores(propagate(users, devices, wallet_routes(workspace)).users())
     candidates = with_is_label(scores.where("abuse_score = 0 AND NOT is_whitelisted"), _labels(workspace))
