@@ -187,7 +187,8 @@ def _with_pool(
 ) -> tuple[DataFrame, DataFrame]:
     """The weighted edges and the start vector of the graph and its pool, whose node is negative."""
     if graph.within:
-        pools = graph.vertices.groupBy(*graph.within).agg((-1 - F.min("node")).alias("pool"), F.count("*").alias("size"))
+        pool = (-1 - F.min("node")).alias("pool")
+        pools = graph.vertices.groupBy(*graph.within).agg(pool, F.count("*").alias("size"))
         vertices, even = salted_join(graph.vertices, pools, graph.within), 1 / F.col("size")
     else:
         vertices, even = graph.vertices.withColumn("pool", F.lit(-1).cast("bigint")), even_share(graph)

@@ -128,8 +128,10 @@ class _Flow:
 
     def forwards(self, resolution: float) -> DataFrame:
         """All receipts as (slot, label_id, amount). A null label's amount bounds what any one label's lacks."""
-        portions, n_imports = materialize_counted(self.imports.withColumns({"amount": F.lit(1.0), "received": F.lit(0)}))
+        imported = self.imports.withColumns({"amount": F.lit(1.0), "received": F.lit(0)})
+        portions, n_imports = materialize_counted(imported)
         outlet = F.concat_ws(" ", "slot", "tier")
+        by_outlet = self.links.withColumnRenamed("src", "slot").select(outlet.alias("src"), "dst", "n_entries")
         share, is_bound = F.col("amount") * F.col("factor"), F.isnull("label_id")
         followed_label = F.when(share * F.pow(2.0, F.col("tier") + 1) >= resolution, F.col("label_id"))
         # A followed portion is alone in its group. All others fall into one with the bound, and widen it.
@@ -140,7 +142,7 @@ class _Flow:
         sent, received = F.col("sent"), F.col("received")
 
         receipts = []
-        with pinned(self.links.withColumnRenamed("src", "slot").select(outlet.alias("src"), "dst", "n_entries")) as links:
+        with pinned(by_outlet) as links:
             for round_no in range(1, self.n_rounds + 1):
                 open_sends = self.sends.where((received < round_no) & (sent >= round_no))
                 due = salted_join(portions, open_sends, ["slot", "received"])
@@ -165,7 +167,8 @@ class _Flow:
         with pinned(self.links.select("dst", "src", "n_entries").toDF("src", "dst", "n_entries")) as links:
             for round_no in range(self.n_rounds, 0, -1):
                 arriving = union_all(own, worths.where(received == round_no)).withColumnRenamed("slot", "node")
-                senders = links.join(arriving).withColumnRenamed("dst", "slot").groupBy("slot", "user_id").agg(per_share)
+                pulled = links.join(arriving).withColumnRenamed("dst", "slot")
+                senders = pulled.groupBy("slot", "user_id").agg(per_share)
                 passed_on = senders.join(self.sends.where(sent == round_no), "slot")
                 passed_on = passed_on.select("slot", "user_id", per_receipt, "received")
                 worths = loop.save(union_all(passed_on, worths.where(received < round_no)))

@@ -64,7 +64,8 @@ def _subtract(reached: DataFrame, channels: Mapping[str, Channel], floor: Column
     for channel in channels.values():
         changes[channel.score] = lowered(channel.score, floor)
         changes[channel.pending] = F.when(is_withdrawn, zero).otherwise(lowered(channel.pending, zero))
-        changes |= {field: F.when(is_withdrawn, zero).otherwise(stored(field)) for field in (channel.share, channel.flag)}
+        for field in (channel.share, channel.flag):
+            changes[field] = F.when(is_withdrawn, zero).otherwise(stored(field))
     risk = sum(or_zero(stored(channel.score)) for channel in channels.values())
     after = update_scoring(reached.withColumn("risk_before", risk), F.lit(True), changes).withColumn("risk_after", risk)
     return materialize(after.where("is_withdrawn OR risk_after < risk_before").drop("caused"))

@@ -73,3 +73,10 @@ def all_scores(users: DataFrame, devices: DataFrame) -> DataFrame:
         users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), *fields),
         devices.select(F.lit("device").alias("kind"), F.col("device_id").alias("id"), "scoring.abuse_score"),
     ).fillna(0.0)
+
+
+def all_risks(users: DataFrame, devices: DataFrame) -> DataFrame:
+    """(kind, id, risk) for each user and device: the sum of the scores of its channels."""
+    of_user = F.col("transfer_score") + F.col("device_score")
+    risk = F.when(F.col("kind") == "user", of_user).otherwise(F.col("abuse_score"))
+    return all_scores(users, devices).select("kind", "id", risk.alias("risk"))

@@ -15,9 +15,9 @@ from ripplekit.operators.risk.attribution import attribute, direct_contributions
 from ripplekit.operators.risk.labels import current_labels, with_is_label, without
 from ripplekit.operators.risk.propagation import Outcome, propagate, risk_graph
 from ripplekit.operators.risk.rules import Rules
-from ripplekit.operators.risk.scoring import USER_CHANNELS, all_scores, stored, user_scores
+from ripplekit.operators.risk.scoring import USER_CHANNELS, all_risks, stored, user_scores
 from ripplekit.plans.risk.labels import saved_labels
-from ripplekit.plans.risk.runs import starting_state, wallet_routes
+from ripplekit.plans.risk.runs import STATE_TABLES, starting_state, wallet_routes
 from ripplekit.session import map_concurrently
 from ripplekit.sources.workspace import Workspace
 
@@ -48,6 +48,18 @@ def risk_review_queue(
     )
 
 
+def risk_rescore_preview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_change: float = _EQUAL_RISK
+) -> DataFrame:
+    """The users and devices whose risk a full run would change by more than ``min_change``, to review beforehand."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    outcome = propagate(*_full_run_input(workspace))
+    before = all_risks(*workspace.tables(*STATE_TABLES)).withColumnRenamed("risk", "risk_before")
+    after = all_risks(outcome.users(), outcome.devices()).withColumnRenamed("risk", "risk_after")
+    both = before.join(after, ["kind", "id"], "right").fillna(0.0)
+    return both.where(F.abs(F.col("risk_after") - F.col("risk_before")) > min_change)
+
+
 def risk_round_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many users and devices share and receive risk in each propagation round of a full run."""
     outcome = propagate(*_full_run_input(Workspace(spark, data_dir, output_dir)), rounds_per_save=1)
@@ -65,8 +77,7 @@ def risk_threshold_sweep(
     """How far risk travels in a full run, and in how many propagation rounds, under each pending threshold."""
     variants = [Rules(pending_threshold=threshold) for threshold in thresholds]
     outcomes = _compare(Workspace(spark, data_dir, output_dir), variants)
-    user_risk = F.col("transfer_score") + F.col("device_score")
-    device_risk = F.when(F.col("kind") == "device", F.col("abuse_score"))
+    user_risk, device_risk = (F.when(F.col("kind") == kind, F.col("risk")) for kind in ("user", "device"))
     totals = [
         F.count_if(user_risk > 0).alias("users_scored"),
         F.count_if(device_risk > 0).alias("devices_scored"),
@@ -74,7 +85,7 @@ def risk_threshold_sweep(
         F.sum(device_risk).alias("device_total"),
     ]
     summaries = (
-        all_scores(outcome.users(), outcome.devices()).agg(
+        all_risks(outcome.users(), outcome.devices()).agg(
             F.lit(float(threshold)).alias("threshold"), F.lit(outcome.n_rounds).alias("n_rounds"), *totals
         )
         for threshold, outcome in zip(thresholds, outcomes)
@@ -165,7 +176,8 @@ def approx_score_quantiles(
     """Quantiles of each channel's positive stored scores, to set alert cutoffs. Ranks are within 1/accuracy."""
     users, devices = Workspace(spark, data_dir, output_dir).tables("wallet_users", "devices")
     by_channel = users.select(*(stored(channel.score).alias(f"user_{name}") for name, channel in USER_CHANNELS.items()))
-    scores = by_channel.unpivot([], None, "channel", "score").union(devices.select(F.lit("device"), "scoring.abuse_score"))
+    of_devices = devices.select(F.lit("device"), "scoring.abuse_score")
+    scores = by_channel.unpivot([], None, "channel", "score").union(of_devices)
     wanted = F.lit([float(level) for level in levels])
     quantiles = (
         scores.where("score > 0")

@@ -1,5 +1,6 @@
 SELECT
-    'transfers' AS edge_table, edge_id, 'src' AS edge_end, src AS missing_id, coalesce(len(transactions), 0) AS n_entries
+    'transfers' AS edge_table, edge_id, 'src' AS edge_end, src AS missing_id,
+    coalesce(len(transactions), 0) AS n_entries
 FROM transfers ANTI JOIN wallet_users ON src = user_id
 UNION ALL
 SELECT 'transfers', edge_id, 'dst', dst, coalesce(len(transactions), 0)

@@ -41,15 +41,16 @@ class Landing:
         """
         if landing_dir:
             return cls(workspace, table, str(landing_dir))
-        landing, replays = cls(workspace, table, workspace.delivery(table).path), workspace.output / "replay"
-        rows = landing.landed()
+        path, replays = workspace.delivery(table).path, workspace.output / "replay"
+        reader = workspace.spark.read.schema(SCHEMAS[table])
+        rows = reader.parquet(path)
         n_rows = rows.count()
         partitions = partitions_for(workspace.spark, n_rows)
         if (replays / table).exists() or len(rows.inputFiles()) < REPLAY_BATCHES:
             cutter = rows.write.option("maxRecordsPerFile", math.ceil(n_rows / (REPLAY_BATCHES * partitions)))
-            landing = cls(workspace, table, replays.create_once(table, cutter.parquet))
-        files_per_batch = math.ceil(len(landing.landed().inputFiles()) / REPLAY_BATCHES)
-        return cls(workspace, table, landing.path, min(files_per_batch, FILES_PER_BATCH), partitions)
+            path = replays.create_once(table, cutter.parquet)
+        files_per_batch = math.ceil(len(reader.parquet(path).inputFiles()) / REPLAY_BATCHES)
+        return cls(workspace, table, path, min(files_per_batch, FILES_PER_BATCH), partitions)
 
     def stream(self, repeats_by: str | None = None) -> DataFrame:
         """The rows as they arrive.
@@ -59,13 +60,17 @@ class Landing:
         """
         reader = self.workspace.spark.readStream.schema(SCHEMAS[self.table])
         rows = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
-        if repeats_by and HotKeys.find(self.landed(), [repeats_by]):
+        if repeats_by and HotKeys.find(self.typical_batch(), [repeats_by]):
             return rows.mapInArrow(partial(_first_of_each, key=repeats_by), rows.schema)
         return rows
 
-    def landed(self) -> DataFrame:
-        """What has arrived so far, as a table; it tells which keys of the stream are hot."""
-        return self.workspace.spark.read.schema(SCHEMAS[self.table]).parquet(self.path)
+    def typical_batch(self) -> DataFrame:
+        """A full batch's worth of the files that have arrived, as a table that tells which keys are hot."""
+        reader = self.workspace.spark.read.schema(SCHEMAS[self.table])
+        landed = reader.parquet(self.path)
+        files = sorted(landed.inputFiles())
+        stride = math.ceil(len(files) / FILES_PER_BATCH)
+        return reader.parquet(*files[::stride]) if stride > 1 else landed
 
 
 def _first_of_each(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -57,8 +57,9 @@ def stream_risk_alerts(
     risky = materialize(targets.toDF("kind", "target_id", "target_score").where(F.col("target_score") >= cutoff))
     exempt = materialize(users.where(is_whitelisted()).select("user_id"))
 
-    alerts = salted_join(deliveries(landing), risky, ["kind", "target_id"], keys_like=landing.landed())
-    alerts = salted_join(alerts, exempt, "user_id", "left_anti", keys_like=landing.landed()).dropDuplicates(["tx_id"])
+    typical = landing.typical_batch()
+    alerts = salted_join(deliveries(landing), risky, ["kind", "target_id"], keys_like=typical)
+    alerts = salted_join(alerts, exempt, "user_id", "left_anti", keys_like=typical).dropDuplicates(["tx_id"])
     columns = ["tx_id", "kind", "user_id", "target_id", "amount", "tx_at", "target_score"]
     return append_batches(landing, "alerts", alerts.select(*columns))
 
@@ -71,7 +72,7 @@ def stream_hourly_label_inflow(
     landing = Landing.of(workspace, "wallet_feed", landing_dir)
     labels = current_labels(workspace.table("post_mortem")).select("user_id", F.lit(True)).toDF("target_id", "to_label")
     transfers = deliveries(landing).where(F.col("kind") == TRANSFERS.kind).where("tx_at IS NOT NULL")
-    transfers = salted_join(transfers, materialize(labels), "target_id", "left", keys_like=landing.landed())
+    transfers = salted_join(transfers, materialize(labels), "target_id", "left", keys_like=landing.typical_batch())
 
     # A stream cannot count distinct values. So a transfer to a label also states the fact "this user sent in
     # this hour"; one step removes repeats of both kinds of fact, and what is left is simply counted.

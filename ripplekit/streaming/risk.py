@@ -69,7 +69,8 @@ def stream_risk_propagation(
     In each batch, every transaction that no edge holds carries its counterparty's present share, so that
     dealing with a known abuser counts at once. It then stays in ``unmerged_transactions`` as an extra edge
     until the edge tables have it. Reported users who are not marked yet are imported, and risk spreads as in
-    a daily run. Thresholds make the scores depend a little on what arrives together; a full run evens that out.
+    the daily update, whose place this job takes. Thresholds make the scores depend a little on what arrives
+    together; a full run evens that out.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     reports, ledger = Landing.of(workspace, "post_mortem", reports_dir), Landing.of(workspace, "wallet_feed", feed_dir)
@@ -105,6 +106,6 @@ def stream_risk_propagation(
 
 
 def _as_edges(transactions: DataFrame, kind: EdgeKind) -> DataFrame:
-    """One counted edge for each transaction of a kind."""
+    """The transactions of one kind as counted edges."""
     own = transactions.where(F.col("kind") == kind.kind)
-    return own.select("user_id", "target_id", F.lit(1)).toDF(kind.payer, kind.target, "n_entries")
+    return own.groupBy("user_id", "target_id").count().toDF(kind.payer, kind.target, "n_entries")

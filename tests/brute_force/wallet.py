@@ -19,7 +19,8 @@ def transfers(tables):
 
 
 def payments(tables):
-    return [(row["user_id"], row["device_id"], len(row["payments"])) for row in tables["device_payments"] if row["payments"]]
+    non_empty = (row for row in tables["device_payments"] if row["payments"])
+    return [(row["user_id"], row["device_id"], len(row["payments"])) for row in non_empty]
 
 
 def scoring(row):

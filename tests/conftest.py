@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from ripplekit.operators.lineage import scratch_space
-from ripplekit.session import MIN_ROWS_PER_TASK, build_session, sql_settings
+from ripplekit.session import build_session, sql_settings
 from ripplekit.sources.schemas import SCHEMAS
 from tests import odd_rows
-from tests.support import Tables
+from tests.support import AS_IF_LARGE, Tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     options = {
         "spark.checkpoint.dir": tmp_path_factory.mktemp("shared"),
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4, 2]", options)
+    session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -40,8 +40,7 @@ def _scratch():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast, and hot keys are salted."""
-    with sql_settings(spark, {MIN_ROWS_PER_TASK: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with sql_settings(spark, AS_IF_LARGE):
         yield
 
 

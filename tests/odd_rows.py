@@ -105,7 +105,7 @@ def _feed(draw, transfers, payments):
 
     hour = timedelta(hours=1)
     feed = [
-        *(row(f"f{i}", "transfer", str(draw.randint(1, 20)), HOT_RECEIVER, 1.5 * i, JULY + i * hour / 8) for i in range(30)),
+        *(row(f"f{i}", "transfer", str(i % 6), HOT_RECEIVER, 1.5 * i, JULY + i * hour / 8) for i in range(30)),
         *(row(f"p{i}", "payment", str(draw.randint(1, 20)), HOT_DEVICE) for i in range(12)),
         *[row("flood", "transfer", HOT_SENDER, HOT_RECEIVER)] * 40,
         *(row(edge[3][0]["tx_id"], "transfer", edge[1], edge[2]) for edge in transfers[:3]),

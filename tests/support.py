@@ -1,6 +1,7 @@
 """Reading test tables without Spark, comparing rows, and stopping a job half way."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -14,8 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ripplekit.session import MIN_ROWS_PER_TASK
 from ripplekit.sources.schemas import SCHEMAS
 
+# These make small tables take the paths of large ones: nothing is broadcast, and hot keys are salted.
+AS_IF_LARGE = {MIN_ROWS_PER_TASK: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 class Tables:
     """A folder of input tables. Indexing by a table's name gives its rows as dicts, which must not be changed."""
@@ -84,6 +89,18 @@ def _close(a, b, rel, absolute):
     return a == b
 
 
+@contextmanager
+def run_ahead(request, spark, run):
+    """Call ``run(session, **parameters)`` for all selected tests of a module at once; yields futures by test name.
+
+    Jobs on small tables mostly wait for planning, so they overlap well. Each gets its own session settings.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item.name: pool.submit(run, spark.newSession(), **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 class Stopped(Exception):
     """Stands for the death of a job."""
 

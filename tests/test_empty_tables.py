@@ -3,6 +3,9 @@
 import pytest
 
 from ripplekit.catalog import jobs, options_of
+from tests.support import run_ahead
+
+JOBS = jobs()
 
 # These jobs have a fixed number of rows; all others have none.
 FIXED_ROWS = {
@@ -32,10 +35,19 @@ FIRST_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, empty, name):
-    job = jobs()[name]
-    rows = job(spark, empty.path, **{option.name: 2 for option in options_of(job) if option.name == "iterations"}).collect()
+@pytest.fixture(scope="module")
+def reports(request, spark, empty):
+    def run(session, name):
+        few = {option.name: 2 for option in options_of(JOBS[name]) if option.name == "iterations"}
+        return JOBS[name](session, empty.path, **few).collect()
+
+    with run_ahead(request, spark, run) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_empty_tables(request, reports, name):
+    rows = reports[request.node.name].result()
     assert len(rows) == FIXED_ROWS.get(name, 0)
     if name in FIRST_ROWS:
         assert rows[0] == FIRST_ROWS[name]

@@ -41,7 +41,8 @@ def test_exclusive_or_is_learnt_from_four_rows(spark):
 def test_backprop_step(spark, tables):
     weights = GIVEN.vector.reshape(6, 4)
     delta = -models.network_gradient(weights, *models.arrays(usable(tables), constant=False))
-    assert_same_rows(networks.network_backprop_step(spark, tables.path), per_weight(GIVEN, weights, delta, weights + delta))
+    expected = per_weight(GIVEN, weights, delta, weights + delta)
+    assert_same_rows(networks.network_backprop_step(spark, tables.path), expected)
 
 
 def test_partial_sums_of_many_tasks_are_added_up_before_they_are_fetched(spark, odd, as_if_large, monkeypatch):
@@ -89,7 +90,8 @@ def test_stopped_training_goes_on_along_the_path_of_single_steps(spark, odd, out
     start = Network.random(5, 3, np.random.default_rng([3, 0])).vector.reshape(6, 3)
     expected = models.trained_network(start, *models.arrays(usable(odd), constant=False), steps=300)
     assert networks.load_network(spark, output).vector == pytest.approx(expected.ravel(), abs=1e-7)
-    assert networks.network_forward(spark, odd.path, model_dir=output).columns == ["example_id", "h0", "h1", "h2", "output"]
+    scored = networks.network_forward(spark, odd.path, model_dir=output)
+    assert scored.columns == ["example_id", "h0", "h1", "h2", "output"]
     rejected = Workspace(spark, odd.path, output).table("rejected_network_examples")
     assert rejected.count() == len(odd["network_examples"]) - len(usable(odd))
 
@@ -116,7 +118,8 @@ def test_weights_of_unequal_widths_are_refused():
 
 def test_held_out_examples_are_classified_well(spark, sample, output):
     rows = networks.network_holdout_evaluation(spark, sample.path, output).collect()
-    assert sorted(row[:2] for row in rows) == [(row["example_id"], row["y"]) for row in usable(sample) if row["example_id"] % 5 == 0]
+    held_out = [(row["example_id"], row["y"]) for row in usable(sample) if row["example_id"] % 5 == 0]
+    assert sorted(row[:2] for row in rows) == held_out
     assert all(row.predicted == (row.output >= 0.5) for row in rows)
     accuracy = np.mean([row.predicted == row.y for row in rows])
     assert accuracy >= (0.93 if len(rows) >= 200 else 0.8)

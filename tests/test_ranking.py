@@ -104,7 +104,12 @@ def test_a_stopped_hits_run_goes_on(spark, odd, output, as_if_large):
 
 @pytest.mark.parametrize(
     "job",
-    [trade.trade_graph_hits, trade.nation_trade_pagerank, wallet_jobs.user_device_hits, wallet_jobs.monthly_transfer_leaders],
+    [
+        trade.trade_graph_hits,
+        trade.nation_trade_pagerank,
+        wallet_jobs.user_device_hits,
+        wallet_jobs.monthly_transfer_leaders,
+    ],
 )
 def test_graphs_built_from_odd_rows(spark, odd, as_if_large, job):
     sql = sql_definition(job).replace("half_step < 100", "half_step < 6").replace("half_step >= 99", "half_step >= 5")
@@ -119,7 +124,8 @@ def iterations(request, tables):
 
 
 def test_random_start(spark, tables, iterations):
-    rows = {row.vertex_id: row for row in links.pagerank_random_start(spark, tables.path, iterations=iterations).collect()}
+    report = links.pagerank_random_start(spark, tables.path, iterations=iterations)
+    rows = {row.vertex_id: row for row in report.collect()}
     graph = SmallGraph.of_links(tables)
     start = np.array([rows[vertex].start_rank for vertex in graph.vertices])
     assert start.sum() == pytest.approx(1) and start.min() > 0 and len(set(start)) == graph.n
@@ -134,7 +140,8 @@ def test_convergence_trace(spark, tables, iterations):
     expected = [
         (i, history[i].sum(), shares[i].max(), change if change >= 1e-9 else 0.0) for i, change in enumerate(changes, 1)
     ]
-    assert_same_rows(links.pagerank_convergence_trace(spark, tables.path, iterations=iterations), expected, absolute=1e-15)
+    report = links.pagerank_convergence_trace(spark, tables.path, iterations=iterations)
+    assert_same_rows(report, expected, absolute=1e-15)
 
 
 def test_label_anchored_pagerank(spark, tables, iterations):
@@ -192,7 +199,9 @@ def test_top_ranks(spark, sample):
 
 def test_transfer_pagerank(spark, sample):
     amounts = [
-        (row["src"], row["dst"], entry["amount"]) for row in sample["transfers"] for entry in row["transactions"] or () if entry
+        (row["src"], row["dst"], entry["amount"])
+        for row in sample["transfers"]
+        for entry in filter(None, row["transactions"] or ())
     ]
     graph = SmallGraph((row["user_id"] for row in sample["wallet_users"]), amounts)
     expected = graph.rows(graph.in_weight, graph.stationary_ranks())
@@ -240,6 +249,7 @@ def test_rejected_matrices_get_a_reason(spark, odd, output):
 def test_matrix_edges_in_the_other_orientation_keep_isolated_vertices(spark, odd, output):
     edges = matrices.matrix_to_edges(spark, odd.path, output, orientation="row_to_column").drop("is_stochastic")
     accepted = well_formed_matrices(odd).items()
-    assert_same_rows(edges, [(name, *at, cell) for name, matrix in accepted for at, cell in np.ndenumerate(matrix) if cell])
+    cells = [(name, *at, cell) for name, matrix in accepted for at, cell in np.ndenumerate(matrix) if cell]
+    assert_same_rows(edges, cells)
     vertices = Workspace(spark, odd.path, output).table("matrix_vertices")
     assert_same_rows(vertices, [(name, vertex) for name, matrix in accepted for vertex in range(len(matrix))])

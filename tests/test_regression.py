@@ -27,13 +27,17 @@ def usable_frame(spark, tables):
 
 @pytest.mark.parametrize(
     ("scale_short_batch", "second_epoch"),
-    [(False, (0.66997109, -0.29841163, 0.44282121, 10.12961467)), (True, (0.71185762, -0.25698451, 0.52903565, 9.84017029))],
+    [
+        (False, (0.66997109, -0.29841163, 0.44282121, 10.12961467)),
+        (True, (0.71185762, -0.25698451, 0.52903565, 9.84017029)),
+    ],
 )
 def test_five_examples_worked_out_by_hand(spark, tmp_path, scale_short_batch, second_epoch):
     points = [(1.0, 2.0), (0.0, 1.0), (-1.0, 0.5), (2.0, -1.0), (0.5, 0.5)]
     rows = [(i, None, [a, b], 2 * a - 3.4 * b + 4.2, None) for i, (a, b) in enumerate(points)]
     tables = Tables.write(tmp_path, regression_examples=rows)
-    report = regression.linreg_sgd_ordered(spark, tables.path, batch_size=2, width=2, scale_short_batch=scale_short_batch)
+    options = {"batch_size": 2, "width": 2, "scale_short_batch": scale_short_batch}
+    report = regression.linreg_sgd_ordered(spark, tables.path, **options)
     assert_same_rows(report.where("epoch = 2"), [(2, 6, *second_epoch)], absolute=1e-8)
 
 
@@ -149,7 +153,8 @@ def test_minibatch_assignment(spark, tables):
 
 def test_a_model_of_any_width_scores(spark, tmp_path):
     rows = [(1, None, [float(i) for i in range(100)], 0.0, None), (2, None, [1.0] * 8, 0.0, None)]
-    report = regression.linreg_predict(spark, Tables.write(tmp_path, regression_examples=rows).path, weights=[2] * 100, bias=1)
+    tables = Tables.write(tmp_path, regression_examples=rows)
+    report = regression.linreg_predict(spark, tables.path, weights=[2] * 100, bias=1)
     assert_same_rows(report, [(1, 9901.0, 9901.0**2 / 2), (2, None, None)])
 
 
@@ -170,10 +175,11 @@ def test_among_equally_good_models_the_smallest_is_taken(spark, tmp_path):
 def test_cross_validation(spark, tables):
     expected = []
     for fold in range(5):
-        test, train = ([row for row in usable(tables) if (row["example_id"] % 5 == fold) == side] for side in (True, False))
+        test = [row for row in usable(tables) if row["example_id"] % 5 == fold]
+        train = [row for row in usable(tables) if row["example_id"] % 5 != fold]
         parameters, mean_only = models.least_squares(train), [0] * 8 + [models.arrays(train)[1].mean()]
-        losses = models.mean_loss(parameters, train), models.mean_loss(parameters, test), models.mean_loss(mean_only, test)
-        expected.append((fold, len(train), len(test), *losses))
+        losses = models.mean_loss(parameters, train), models.mean_loss(parameters, test)
+        expected.append((fold, len(train), len(test), *losses, models.mean_loss(mean_only, test)))
     assert_same_rows(regression.linreg_cross_validation(spark, tables.path), expected)
 
 

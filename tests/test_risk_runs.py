@@ -132,6 +132,17 @@ def test_round_metrics(spark, tables):
     assert_same_rows(reports.risk_round_metrics(spark, tables.path), wallet.full_run(tables).rounds)
 
 
+def test_rescore_preview(spark, sample):
+    def risks(run):
+        users = {("user", user): risk for user, risk in run.risks().items()}
+        return users | {("device", device): risk for device, risk in run.device_scores().items()}
+
+    before = risks(wallet.Wallet(sample, imported=()))
+    both = [(*key, before.get(key, 0.0), after) for key, after in risks(wallet.full_run(sample)).items()]
+    expected = [row for row in both if abs(row[3] - row[2]) > 1e-9]
+    assert_same_rows(reports.risk_rescore_preview(spark, sample.path), expected)
+
+
 def test_review_queue(spark, sample):
     run = wallet.full_run(sample)
     excluded = wallet.labels(sample) | run.whitelisted
@@ -190,12 +201,12 @@ def test_origin_attribution(spark, sample):
     assert_attributed(reports.risk_origin_attribution(spark, sample.path), sample)
 
 
-@pytest.mark.parametrize(("resolution", "max_backward_users"), [(0.5, 1000), (0.02, 10)])
-def test_attribution_keeps_its_promise_however_coarsely_it_starts(spark, odd, as_if_large, resolution, max_backward_users):
+@pytest.mark.parametrize(("resolution", "backwards"), [(0.5, 1000), (0.02, 10)])
+def test_attribution_keeps_its_promise_however_coarsely_it_starts(spark, odd, as_if_large, resolution, backwards):
     workspace = Workspace(spark, odd.path)
     labels = current_labels(workspace.table("post_mortem"))
     start = *runs.starting_state(workspace, labels), runs.wallet_routes(workspace)
-    report = attribute(*start, labels, Rules(max_rounds=3), resolution=resolution, max_backward_users=max_backward_users)
+    report = attribute(*start, labels, Rules(max_rounds=3), resolution=resolution, max_backward_users=backwards)
     assert_attributed(report, odd, max_rounds=3)
 
 

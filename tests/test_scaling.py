@@ -133,7 +133,8 @@ def test_a_run_survives_losing_its_cached_data_and_shuffle_files(spark, odd, mon
 
 def test_a_job_leaves_no_settings_caches_or_scratch_data_behind(spark, odd, output):
     def leftovers():
-        return spark.conf.getAll, spark.sparkContext._jsc.getPersistentRDDs().size(), set(Path(shared_folder(spark)).iterdir())
+        n_cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+        return spark.conf.getAll, n_cached, set(Path(shared_folder(spark)).iterdir())
 
     kept = materialize(spark.range(3))
     before = leftovers()

@@ -19,9 +19,10 @@ def test_a_failed_write_leaves_the_earlier_version_in_force(spark, output):
     tables = VersionedTables(spark, output)
     with tables.new_version() as version:
         version.replace("numbers", spark.range(3))
+    failing = spark.range(1).where(F.raise_error("disk full").isNull())
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"), tables.new_version() as version:
         version.notes["progress"] = "half way"
-        version.replace_all({"numbers": spark.range(5), "others": spark.range(1).where(F.raise_error("disk full").isNull())})
+        version.replace_all({"numbers": spark.range(5), "others": failing})
     for latest in (tables.latest, VersionedTables(spark, output).latest):
         assert (latest.number, latest.notes, latest.read("numbers").count()) == (1, {}, 3)
 
@@ -82,9 +83,13 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_concurrent_jobs_keep_their_order_and_the_properties_of_their_caller(spark):
     context = spark.sparkContext
+
+    def count(n):
+        return spark.range(n).count(), context.getLocalProperty("team")
+
     context.setLocalProperty("team", "risk")
     try:
-        results = map_concurrently(spark, lambda n: (spark.range(n).count(), context.getLocalProperty("team")), [3, 1, 2])
+        results = map_concurrently(spark, count, [3, 1, 2])
     finally:
         context.setLocalProperty("team", None)
     assert results == [(3, "risk"), (1, "risk"), (2, "risk")]

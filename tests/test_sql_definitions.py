@@ -3,7 +3,8 @@
 import pytest
 
 from ripplekit.catalog import jobs, sql_definition
-from tests.support import assert_same_rows
+from ripplekit.session import sql_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, run_ahead
 
 DEFINED = {name: job for name, job in jobs().items() if sql_definition(job)}
 
@@ -18,19 +19,23 @@ LONG = {
     "user_device_hits",
 }
 
+CASES = [(name, "sample") for name in DEFINED] + [(name, "odd") for name in DEFINED if name not in LONG]
 
-def compare(spark, name, tables):
-    columns, rows = tables.sql(sql_definition(DEFINED[name]))
-    report = DEFINED[name](spark, tables.path)
-    assert report.columns == columns
-    assert_same_rows(report, rows)
 
+@pytest.fixture(scope="module")
+def reports(request, spark, sample, odd):
+    def run(session, name, data):
+        with sql_settings(session, AS_IF_LARGE if data == "odd" else {}):
+            report = DEFINED[name](session, odd.path if data == "odd" else sample.path)
+            return report.columns, report.collect()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, name, sample):
-    compare(spark, name, sample)
+    with run_ahead(request, spark, run) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", sorted(DEFINED.keys() - LONG))
-def test_on_odd_rows(spark, name, odd, as_if_large):
-    compare(spark, name, odd)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_job_matches_its_sql(request, reports, name, data):
+    columns, rows = reports[request.node.name].result()
+    expected_columns, expected_rows = request.getfixturevalue(data).sql(sql_definition(DEFINED[name]))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

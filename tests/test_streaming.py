@@ -19,7 +19,12 @@ from tests.support import Stopped, Tables, assert_same_rows, dicts, stopped_at,
 
 @pytest.mark.parametrize(
     "job",
-    [ledger.stream_edge_counts, ledger.stream_hourly_label_inflow, risk.stream_label_import, regression.stream_linreg_scoring],
+    [
+        ledger.stream_edge_counts,
+        ledger.stream_hourly_label_inflow,
+        risk.stream_label_import,
+        regression.stream_linreg_scoring,
+    ],
 )
 def test_a_stream_stopped_before_and_after_a_commit_counts_everything_once(spark, odd, output, monkeypatch, job):
     with stopped_at(Folder, "create_json", call=2, error=StreamingQueryException):
@@ -100,13 +105,18 @@ def test_risk_follows_reports_and_transactions_as_they_arrive(spark, tmp_path, o
 
     def arrive(number, reports, transactions):
         write_rows(f"{folders['reports_dir']}/{number}.parquet", "post_mortem", reports)
-        write_rows(f"{folders['feed_dir']}/{number}.parquet", "wallet_feed", [(*tx, 1.0, JULY, JULY) for tx in transactions])
+        deliveries = [(*transaction, 1.0, JULY, JULY) for transaction in transactions]
+        write_rows(f"{folders['feed_dir']}/{number}.parquet", "wallet_feed", deliveries)
 
     arrive(1, [report], [])
     scores = risk.stream_risk_propagation(spark, tables.path, output, **folders)
     assert_same_rows(scores, risk_incremental_run(spark, tables.path))
 
-    new = [("new", "transfer", "late", "abuser"), ("sale", "transfer", "shop", "abuser"), ("pay", "payment", "abuser", "phone")]
+    new = [
+        ("new", "transfer", "late", "abuser"),
+        ("sale", "transfer", "shop", "abuser"),
+        ("pay", "payment", "abuser", "phone"),
+    ]
     arrive(2, [report], [*new, *new, ("old", "transfer", "early", "abuser")])
     with stopped_at(risk, "propagate", error=StreamingQueryException):
         risk.stream_risk_propagation(spark, tables.path, output, **folders)

@@ -101,7 +101,8 @@ def entries_by_pair(rows, kind):
     assert len({row["edge_id"] for row in rows}) == len(rows)
     found = defaultdict(Counter)
     for row in rows:
-        found[row[kind.payer], row[kind.target]].update(entry and tuple(entry.values()) for entry in row[kind.entries] or ())
+        entries = (entry and tuple(entry.values()) for entry in row[kind.entries] or ())
+        found[row[kind.payer], row[kind.target]].update(entries)
     return found
 
 
