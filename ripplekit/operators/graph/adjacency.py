@@ -14,9 +14,11 @@ from ripplekit.operators.skew import SALT, HotKeys
 from ripplekit.session import partitions_for, sql_settings
 
 # Partitions are sized and hot keys are split before a loop starts, so re-planning at run time would only
-# lose the shared partitioning. Equal class names let all steps share one compiled and warmed-up class.
+# lose the shared partitioning. Equal class names let all steps share one compiled and warmed-up class, and a
+# block's shuffle files go as soon as its result is written.
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": False,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     "spark.sql.codegen.useIdInClassName": False,
     "spark.sql.constraintPropagation.enabled": False,
     "spark.sql.optimizer.runtime.bloomFilter.enabled": False,

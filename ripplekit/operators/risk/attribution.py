@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ripplekit.functions.numeric import or_zero
 from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph.adjacency import pinned
-from ripplekit.operators.lineage import Loop, materialize, materialize_counted
-from ripplekit.operators.risk.edges import TRANSFERS, user_node
+from ripplekit.operators.lineage import Loop, materialize, materialize_counted, scratch_folder, scratch_space
+from ripplekit.operators.risk.edges import TRANSFERS, id_of, is_user, user_node
 from ripplekit.operators.risk.labels import with_is_label, without
 from ripplekit.operators.risk.propagation import CHANNELS, risk_graph
 from ripplekit.operators.risk.rules import Rules, is_whitelisted, share_of
@@ -73,21 +73,23 @@ def attribute(
     with risk_graph(users, devices, routes) as graph:
         send_log = graph.send_log(rules)
     flow = _Flow.of(send_log, routes, labels)
-    owners = materialize(_with_slots(without(users.where(~is_whitelisted()).select("user_id"), labels)))
+    eligible = materialize(without(users.where(~is_whitelisted()).select("user_id"), labels))
+    is_listed = F.isnotnull("label_id") & (F.col("amount") > min_amount - tolerance)
+    is_wide_bound = F.isnull("label_id") & (F.col("amount") >= tolerance)
     while True:
-        received = salted_join(flow.forwards(resolution), owners, "slot")
-        amounts = materialize(received.groupBy("user_id", "label_id").agg(F.sum("amount").alias("amount")))
-        too_wide = F.isnull("label_id") & (F.col("amount") >= tolerance)
-        in_doubt, n_in_doubt = materialize_counted(amounts.where(too_wide).select("user_id"))
+        folder = scratch_folder(users.sparkSession)
+        with scratch_space():
+            amounts = materialize(flow.forwards(resolution).where(is_listed | is_wide_bound), folder)
+        in_doubt, n_in_doubt = materialize_counted(eligible.join(amounts.where(is_wide_bound), "user_id", "left_semi"))
         if n_in_doubt <= max_backward_users:
             break
         resolution /= 4
-    if n_in_doubt:
-        amounts = union_all(salted_join(amounts, in_doubt, "user_id", "left_anti"), flow.backwards(in_doubt))
-    return amounts.where(F.isnotnull("label_id") & (F.col("amount") > min_amount - tolerance))
+    amounts = salted_join(amounts, without(eligible, in_doubt), "user_id", "left_semi")
+    return (union_all(amounts, flow.backwards(in_doubt)) if n_in_doubt else amounts).where(is_listed)
 
 
 def _slot(channel: Column | str, node: Column | str) -> Column:
+    """The channel's first letter, followed by the node."""
     return F.concat(F.substring(channel, 1, 1), node)
 
 
@@ -127,7 +129,7 @@ class _Flow:
         return cls(sends, links, imports, sends.agg(F.max("sent")).first()[0] or 1)
 
     def forwards(self, resolution: float) -> DataFrame:
-        """All receipts as (slot, label_id, amount). A null label's amount bounds what any one label's lacks."""
+        """(user_id, label_id, amount), where a null label's amount bounds what any one label's lacks."""
         imported = self.imports.withColumns({"amount": F.lit(1.0), "received": F.lit(0)})
         portions, n_imports = materialize_counted(imported)
         outlet = F.concat_ws(" ", "slot", "tier")
@@ -151,7 +153,8 @@ class _Flow:
                 fresh = messages.groupBy("slot", "label_id").agg(arrived).withColumn("received", F.lit(round_no))
                 portions = materialize(fresh.union(due.where(sent > round_no).select(*fresh.columns)))
                 receipts.append(portions.where(received == round_no))
-        return union_all(*receipts)
+        to_users = union_all(*receipts).withColumn("node", F.substr("slot", F.lit(2))).where(is_user())
+        return to_users.groupBy(id_of().alias("user_id"), "label_id").agg(F.sum("amount").alias("amount"))
 
     def backwards(self, users: DataFrame) -> DataFrame:
         """The exact (user_id, label_id, amount) of a few users.

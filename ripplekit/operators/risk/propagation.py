@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ripplekit.functions.numeric import or_zero
 from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph.adjacency import Adjacency, pinned
-from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.lineage import Loop, materialize, scratch_folder, scratch_space
 from ripplekit.operators.risk.edges import device_node, id_of, is_user, user_node
 from ripplekit.operators.risk.rules import Rules, exceeds, is_whitelisted, share_of
 from ripplekit.operators.risk.scoring import DEVICE_CHANNELS, USER_CHANNELS, Channel, stored, update_scoring
@@ -133,9 +133,10 @@ class RiskGraph:
         What the node got in round ``received``, or started with if that is 0, left it in round ``sent``,
         times ``factor`` per transaction.
         """
-        step = _Round(self, rules)
-        *before_each_round, _ = step.repeat(Loop(self.nodes.sparkSession, keep_states=True), 1)
-        shared = step.share(materialize(union_all(*before_each_round).where(step.may_send)))
+        step, folder = _Round(self, rules), scratch_folder(self.nodes.sparkSession)
+        with scratch_space():
+            *before_each_round, _ = step.repeat(Loop(folder.spark, keep_states=True), 1)
+            shared = step.share(materialize(union_all(*before_each_round).where(step.may_send), folder))
         divided = F.col("shared_in") == F.col("round_no")
         sends = (
             shared.where(F.isnotnull(f"{channel}_offer")).select(

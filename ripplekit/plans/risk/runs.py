@@ -189,16 +189,17 @@ def _rescore(workspace: Workspace, reset: bool, rules: Rules, rounds_per_save: i
     loop = Loop(workspace.spark, workspace.progress_folder("risk", STATE_TABLES + _INPUT_TABLES, reset, rules))
     outcome = propagate(users, devices, wallet_routes(workspace), rules, loop, rounds_per_save)
 
-    touched = with_is_label(outcome.reached_over_transfers(), imported, "full").toDF("user_id", "is_new_label")
+    touched = with_is_label(outcome.reached_over_transfers(), imported, "full")
+    whole_tables = {"touched_users": touched.withColumnRenamed("is_label", "is_new_label")}
+    if reset:
+        whole_tables["unknown_edge_ends"] = unknown_ends(users, devices, *workspace.tables(*EDGE_TABLES))
     with workspace.new_version() as version:
-        if reset:
-            unknown = unknown_ends(users, devices, *workspace.tables(*EDGE_TABLES))
-            state = {"wallet_users": outcome.users(), "devices": outcome.devices()}
-            version.replace_all({**state, "touched_users": touched, "unknown_edge_ends": unknown})
+        if reset or not all(map(workspace.is_stored, STATE_TABLES)):
+            whole_tables |= {"wallet_users": outcome.users(), "devices": outcome.devices()}
         else:
-            version.upsert("wallet_users", outcome.users(changed_only=True), ["user_id"], initial=users)
-            version.upsert("devices", outcome.devices(changed_only=True), ["device_id"], initial=devices)
-            version.replace("touched_users", touched)
+            version.upsert("wallet_users", outcome.users(changed_only=True), ["user_id"])
+            version.upsert("devices", outcome.devices(changed_only=True), ["device_id"])
+        version.replace_all(whole_tables)
         save_labels(workspace, version, labels)
         version.notes[_RUN_NOTE] = {
             "id": run_id,
