@@ -75,10 +75,13 @@ class Adjacency:
         return rows.persist()
 
     def join(self, values: DataFrame) -> DataFrame:
-        """Each edge with the rows of ``values`` whose ``node`` is its source."""
+        """Each edge with the rows of ``values`` whose ``node`` is its source.
+
+        The values go on the left: Spark re-analyses the right side when both read the same table.
+        """
         if self._hot:
             values = self._hot.replicate(values, ["node"])
-        return self.edges.join(values.hint("shuffle_hash"), self._matches)
+        return values.hint("shuffle_hash").join(self.edges, self._matches)
 
     def join_many(self, values: DataFrame, most_per_node: int) -> DataFrame:
         """As `join`, for values with many rows per node. The edges of a node with very many are sent to them."""

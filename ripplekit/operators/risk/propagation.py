@@ -189,7 +189,7 @@ class _Round:
 
     def receive(self, mail: DataFrame) -> DataFrame:
         """Steps 3 and 4. A node that is reached for the first time starts from its stored scoring."""
-        return self._nodes.join(mail.hint("shuffle_hash"), "node").select(*self._receiving)
+        return mail.hint("shuffle_hash").join(self._nodes, "node").select(*self._receiving)
 
     def _first_state(self) -> DataFrame:
         renamed = self._nodes.toDF(*(name.removeprefix("stored_") for name in self._nodes.columns))

@@ -32,6 +32,8 @@ def build_session(master: str | None = None, options: Mapping[str, object] | Non
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Loops come back to the same generated code, more of it than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": 1000,
+            # A loop's task holds several hash tables, and each takes a whole page however small it is.
+            "spark.buffer.pageSize": "4m",
             **(options or {}),
         }
     )

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
     """The time zone is far from UTC and has daylight saving, as no result may depend on it."""
     options = {
         "spark.checkpoint.dir": tmp_path_factory.mktemp("shared"),
-        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.artifact.isolation.enabled": "false",
