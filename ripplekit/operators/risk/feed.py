@@ -155,7 +155,11 @@ def _as_list(entry: Column) -> Column:
 
 
 def _with_unused_ids(lists: DataFrame, edges: DataFrame) -> DataFrame:
-    """Fill each null ``edge_id`` with a number of its own above all those in ``edges``."""
-    highest = edges.agg(F.max("edge_id")).first()[0] or 0
-    unused = F.monotonically_increasing_id() + highest + 1
-    return lists.select(F.coalesce("edge_id", unused).alias("edge_id"), *_PAIR, "entries")
+    """Fill each null ``edge_id`` from the widest gap after the ids of ``edges``, normally the one above them all."""
+    by_top_byte = edges.groupBy(F.shiftright("edge_id", 56)).agg(F.min("edge_id"), F.max("edge_id"))
+    spans = {0: (0, 0)} | {byte: (lowest, highest) for byte, lowest, highest in by_top_byte.collect()}
+    lows, highs = zip(*sorted(spans.values()))
+    last_used, next_used = max(zip(highs, [*lows[1:], 2**63 - 1]), key=lambda gap: gap[1] - gap[0])
+    numbered, unused = lists.withColumn("unused", F.monotonically_increasing_id() + last_used + 1), F.col("unused")
+    checked = F.when(unused < next_used, unused).otherwise(F.raise_error("no gap is wide enough for new edge ids"))
+    return numbered.select(F.coalesce("edge_id", checked).alias("edge_id"), *_PAIR, "entries")

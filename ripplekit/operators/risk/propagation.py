@@ -123,6 +123,8 @@ class RiskGraph:
         The first round always runs, as flags may be raised already. A resumable ``loop`` goes on after its
         last saved round.
         """
+        if rounds_per_save < 1:
+            raise ValueError("rounds_per_save must be at least 1")
         loop = loop or Loop(self.nodes.sparkSession)
         *_, state = _Round(self, rules).repeat(loop, rounds_per_save)
         return Outcome(self.users, self.devices, state, loop.history)

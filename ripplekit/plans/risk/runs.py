@@ -186,7 +186,8 @@ def _rescore(workspace: Workspace, reset: bool, rules: Rules, rounds_per_save: i
         imported, n_imported = materialize_counted(without(labels, saved_labels(workspace)))
     users, devices = starting_state(workspace, imported, reset)
     users = materialize(users)
-    loop = Loop(workspace.spark, workspace.progress_folder("risk", STATE_TABLES + _INPUT_TABLES, reset, rules))
+    depends_on = [*STATE_TABLES, *_INPUT_TABLES, *([] if reset else ["label_snapshots"])]
+    loop = Loop(workspace.spark, workspace.progress_folder("risk", depends_on, reset, rules))
     outcome = propagate(users, devices, wallet_routes(workspace), rules, loop, rounds_per_save)
 
     touched = with_is_label(outcome.reached_over_transfers(), imported, "full")

@@ -32,6 +32,8 @@ class Folder:
 
     def signature(self) -> list[object]:
         """Path, size, file count and modification time: enough to notice that a table was replaced."""
+        if not self.exists():
+            return [self.path]
         summary = self._files.getContentSummary(self._path)
         modified = self._files.getFileStatus(self._path).getModificationTime()
         return [self.path, summary.getLength(), summary.getFileCount(), modified]

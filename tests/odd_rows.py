@@ -95,7 +95,7 @@ def _wallet(draw):
         "wallet_users": users,
         "devices": devices,
         "transfers": [(1000 - 3 * index, *edge) for index, edge in enumerate(transfers)],
-        "device_payments": [(index - 5, *edge) for index, edge in enumerate(payments)],
+        "device_payments": [(index - 5 if index else 2**63 - 1, *edge) for index, edge in enumerate(payments)],
     }
 
 

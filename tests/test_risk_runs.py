@@ -82,6 +82,14 @@ def test_a_daily_run_that_is_stopped_or_repeated_adds_no_risk_twice(spark, odd,
         assert_same_rows(runs.risk_incremental_run(spark, odd.path, output, max_rounds=7), expected)
 
 
+def test_a_restart_on_another_label_history_starts_afresh(spark, tmp_path, output):
+    tables = small_wallet(tmp_path / "tables")
+    with stopped_at(Snapshots, "add_current"):
+        runs.risk_incremental_run(spark, tables.path, output, max_rounds=1)
+    Tables.write(tables.path, label_snapshots=[(JULY, "u1")])
+    assert runs.risk_incremental_run(spark, tables.path, output, max_rounds=1).where("transfer_score > 0").isEmpty()
+
+
 def test_the_next_day_imports_only_new_labels(spark, tmp_path, output):
     runs.risk_incremental_run(spark, small_wallet(tmp_path / "monday").path, output)
     scores = runs.risk_incremental_run(spark, small_wallet(tmp_path / "tuesday", ["u1", "u2", "new"]).path, output)
@@ -210,7 +218,7 @@ def test_attribution_keeps_its_promise_however_coarsely_it_starts(spark, odd, as
     assert_attributed(report, odd, max_rounds=3)
 
 
-@pytest.mark.parametrize("rules", [{"max_rounds": 0}, {"pending_threshold": -0.1}])
-def test_impossible_rules_are_refused(rules):
+@pytest.mark.parametrize("options", [{"max_rounds": 0}, {"pending_threshold": -0.1}, {"rounds_per_save": 0}])
+def test_impossible_options_are_refused(spark, odd, options):
     with pytest.raises(ValueError):
-        Rules(**rules)
+        runs.risk_full_run(spark, odd.path, **options)
