@@ -98,6 +98,27 @@ def _with_slots(users: DataFrame) -> DataFrame:
     return users.withColumn("slot", F.explode(F.array(*(_slot(F.lit(channel), user_node()) for channel in CHANNELS))))
 
 
+def _outlet(slot: str) -> Column:
+    """The name for those of a slot's links that are in one ``tier``."""
+    return F.concat_ws(" ", slot, "tier")
+
+
+def _offers(leaving: DataFrame, resolution: float) -> DataFrame:
+    """(node, label_id, share) for each outlet of the slots that some portions are leaving.
+
+    A portion is followed over an outlet if the longest link there would carry ``resolution`` of it. It is then
+    alone in its group. All others fall into one group with the bound, which widens by the largest of them.
+    """
+    share, is_bound = F.col("amount") * F.col("factor"), F.isnull("label_id")
+    followed = F.when(share * F.pow(2.0, F.col("tier") + 1) >= resolution, F.col("label_id"))
+    bound, largest = (or_zero(F.max(F.when(rows, share))) for rows in (is_bound, ~is_bound))
+    return (
+        leaving.withColumn("tier", F.explode(F.sequence(F.lit(0), "top_tier")))
+        .groupBy(_outlet("slot").alias("node"), followed.alias("label_id"))
+        .agg((bound + largest).alias("share"))
+    )
+
+
 @dataclass(frozen=True)
 class _Flow:
     """A finished run as a linear system.
@@ -132,14 +153,7 @@ class _Flow:
         """(user_id, label_id, amount), where a null label's amount bounds what any one label's lacks."""
         imported = self.imports.withColumns({"amount": F.lit(1.0), "received": F.lit(0)})
         portions, n_imports = materialize_counted(imported)
-        outlet = F.concat_ws(" ", "slot", "tier")
-        by_outlet = self.links.withColumnRenamed("src", "slot").select(outlet.alias("src"), "dst", "n_entries")
-        share, is_bound = F.col("amount") * F.col("factor"), F.isnull("label_id")
-        followed_label = F.when(share * F.pow(2.0, F.col("tier") + 1) >= resolution, F.col("label_id"))
-        # A followed portion is alone in its group. All others fall into one with the bound, and widen it.
-        offered = (or_zero(F.max(F.when(is_bound, share))) + or_zero(F.max(F.when(~is_bound, share)))).alias("share")
-        offer_keys = [outlet.alias("node"), followed_label.alias("label_id")]
-        each_tier = F.explode(F.sequence(F.lit(0), "top_tier"))
+        by_outlet = self.links.select(_outlet("src").alias("src"), "dst", "n_entries")
         arrived = F.sum(F.col("share") * F.col("n_entries")).alias("amount")
         sent, received = F.col("sent"), F.col("received")
 
@@ -148,7 +162,7 @@ class _Flow:
             for round_no in range(1, self.n_rounds + 1):
                 open_sends = self.sends.where((received < round_no) & (sent >= round_no))
                 due = salted_join(portions, open_sends, ["slot", "received"])
-                offers = due.where(sent == round_no).withColumn("tier", each_tier).groupBy(*offer_keys).agg(offered)
+                offers = _offers(due.where(sent == round_no), resolution)
                 messages = links.join_many(offers, most_per_node=n_imports).withColumnRenamed("dst", "slot")
                 fresh = messages.groupBy("slot", "label_id").agg(arrived).withColumn("received", F.lit(round_no))
                 portions = materialize(fresh.union(due.where(sent > round_no).select(*fresh.columns)))

@@ -67,13 +67,7 @@ def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind, max_list_length: in
     pairs = materialize(arrived.join(existing, _PAIR, "left"))
 
     new_entries = _with_piece(transactions.where("NOT is_held"), pairs.select(*_PAIR, "n_added"), max_list_length)
-    lists = new_entries.groupBy(*_PAIR, "piece").agg(_as_list(F.struct(*_ENTRY)))
-    lists = materialize(lists.join(pairs.select(*_PAIR, F.lit(0).alias("piece"), "edge_id"), [*_PAIR, "piece"], "left"))
-    additions = lists.where("edge_id IS NOT NULL").select("edge_id", F.col("entries").alias("added"))
-    extended = _in_feed_terms(edges, kind).join(additions, "edge_id", "left")
-    extended = extended.select("edge_id", *_PAIR, F.coalesce(F.concat("entries", "added"), "entries", "added"))
-    merged = extended.union(_with_unused_ids(lists.where("edge_id IS NULL"), edges))
-
+    merged = _append(_in_feed_terms(edges, kind), new_entries, first_edges=pairs.select(*_PAIR, "edge_id"))
     action = F.when(F.isnull("edge_id"), "inserted").when(F.col("n_added") > 0, "extended").otherwise("unchanged")
     n_total = or_zero("n_before") + F.col("n_added")
     report = pairs.select(
@@ -89,14 +83,15 @@ def compact(edges: DataFrame, kind: EdgeKind, max_list_length: int = MAX_LIST_LE
     """
     with_head = F.concat(F.array(F.lit(None)), F.coalesce("entries", F.array()))
     listed = _in_feed_terms(edges, kind).select("edge_id", *_PAIR, F.posexplode(with_head).alias("position", "entry"))
-    listed = listed.select("*", "entry.*")
+    listed, piece = listed.select("*", "entry.*"), F.lit(0)
 
     lengths = kind.counted(edges).groupBy(kind.payer, kind.target).sum("n_entries").toDF(*_PAIR, "n_entries")
     long_pairs, n_long_pairs = materialize_counted(lengths.where(F.col("n_entries") > max_list_length))
     if n_long_pairs:
         kept = salted_join(listed.where("entry IS NOT NULL"), long_pairs, _PAIR, "left_semi")
         listed = _with_piece(listed, kept.select(*_PAIR, *_ENTRY).distinct().groupBy(*_PAIR).count(), max_list_length)
-    piece = F.nvl2("entry", "piece", F.lit(0)) if n_long_pairs else F.lit(0)
+        piece = F.when(F.isnull("entry"), 0).otherwise(F.col("piece"))
+
     is_head = F.col("position") == 0
     lists = materialize(
         listed.groupBy(*_PAIR, piece.alias("piece")).agg(
@@ -106,10 +101,23 @@ def compact(edges: DataFrame, kind: EdgeKind, max_list_length: int = MAX_LIST_LE
             _as_list(F.col("entry")),
         )
     )
+    return Rewrite(_in_table_terms(_with_unused_ids(lists, edges), kind), _compaction_report(lists, kind))
+
+
+def _append(edges: DataFrame, new_entries: DataFrame, first_edges: DataFrame) -> DataFrame:
+    """All edges, with piece 0 of each pair's new entries on its first edge and all other pieces as new edges."""
+    lists = new_entries.groupBy(*_PAIR, "piece").agg(_as_list(F.struct(*_ENTRY)))
+    lists = materialize(lists.join(first_edges.withColumn("piece", F.lit(0)), [*_PAIR, "piece"], "left"))
+    additions = lists.where("edge_id IS NOT NULL").select("edge_id", F.col("entries").alias("added"))
+    longer = F.coalesce(F.concat("entries", "added"), "entries", "added")
+    extended = edges.join(additions, "edge_id", "left").select("edge_id", *_PAIR, longer.alias("entries"))
+    return extended.unionByName(_with_unused_ids(lists.where("edge_id IS NULL"), edges))
+
 
+def _compaction_report(lists: DataFrame, kind: EdgeKind) -> DataFrame:
     amounts = F.array_compact("entries.amount")
     list_total = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount))
-    report = lists.groupBy(F.col("user_id").alias(kind.payer), F.col("target_id").alias(kind.target)).agg(
+    return lists.groupBy(F.col("user_id").alias(kind.payer), F.col("target_id").alias(kind.target)).agg(
         F.min("edge_id").alias("edge_id"),
         F.sum("n_edges").alias("n_edges"),
         F.sum("n_before").alias("n_before"),
@@ -118,7 +126,6 @@ def compact(edges: DataFrame, kind: EdgeKind, max_list_length: int = MAX_LIST_LE
         F.min(F.array_min("entries.tx_at")).alias("first_at"),
         F.max(F.array_max("entries.tx_at")).alias("last_at"),
     )
-    return Rewrite(_in_table_terms(_with_unused_ids(lists, edges), kind), report)
 
 
 def _in_feed_terms(edges: DataFrame, kind: EdgeKind) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import observed, small_frame
-from ripplekit.operators.learning.backprop import training_set
+from ripplekit.operators.learning.backprop import TrainingSet, training_set
 from ripplekit.operators.learning.classifier import CountClassifier, fit_network
 from ripplekit.operators.learning.descent import descend
 from ripplekit.operators.learning.examples import Shape
@@ -58,23 +58,17 @@ def network_training_run(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     rows, shape = workspace.table(_TABLE), Shape(width, binary=True)
-    run = {"id": workspace.fingerprint([_TABLE], seed, hidden_units, steps, width), "starts": []}
-    if workspace.notes.get(_TRAINING_NOTE, {}).get("id") == run["id"]:
-        run["starts"] = list(workspace.notes[_TRAINING_NOTE]["starts"])
-    else:
-        workspace.store("rejected_network_examples", shape.rejected(rows))
+    run_id = workspace.fingerprint([_TABLE], seed, hidden_units, steps, width)
+    if workspace.notes.get(_TRAINING_NOTE, {}).get("id") != run_id:
+        with workspace.new_version() as version:
+            version.replace("rejected_network_examples", shape.rejected(rows))
+            version.notes[_TRAINING_NOTE] = {"id": run_id, "starts": {}}
 
-    examples, starts, results = shape.usable(rows), run["starts"], []
+    examples, results = shape.usable(rows), []
     with training_set(examples, width) as cached:
         for index in range(max_starts):
-            if index == len(starts):
-                drawn = Network.random(width, hidden_units, np.random.default_rng([seed, index]))
-                starts.append({"step": 0, "network": asdict(drawn)})
-            resumed_at = starts[index]["step"]
-            for taken, network in descend(cached, Network(**starts[index]["network"]), steps - resumed_at):
-                if taken and resumed_at + taken >= min(starts[index]["step"] + steps_per_save, steps):
-                    starts[index] = {"step": resumed_at + taken, "network": asdict(network)}
-                    workspace.record(_TRAINING_NOTE, run)
+            drawn = Network.random(width, hidden_units, np.random.default_rng([seed, index]))
+            network = _train_resumably(workspace, str(index), cached, drawn, steps, steps_per_save)
             loss = cached.mean_loss(network.vector) or 0.0
             results.append({"mean_squared_error": loss, "weights": asdict(network)})
             if loss <= stalled_above:
@@ -204,6 +198,20 @@ def load_abuse_classifier(spark: SparkSession, output_dir: str) -> CountClassifi
     return CountClassifier(saved["scaling"], Network(**saved["network"]))
 
 
+def _train_resumably(
+    workspace: Workspace, name: str, examples: TrainingSet, start: Network, steps: int, steps_per_save: int
+) -> Network:
+    """The network ``steps`` after ``start``, going on from whatever was saved under ``name``."""
+    saved = workspace.notes[_TRAINING_NOTE]["starts"].get(name, {"step": 0, "weights": asdict(start)})
+    resumed_at = saved["step"]
+    for taken, network in descend(examples, Network(**saved["weights"]), steps - resumed_at):
+        if taken and resumed_at + taken >= min(saved["step"] + steps_per_save, steps):
+            saved = {"step": resumed_at + taken, "weights": asdict(network)}
+            with workspace.new_version() as version:
+                version.notes[_TRAINING_NOTE]["starts"][name] = saved
+    return network
+
+
 def _per_weight(spark: SparkSession, network: Network, **vectors: np.ndarray) -> DataFrame:
     rows = ((*address, *values) for address, *values in zip(network.addresses(), *vectors.values()))
     schema = ", ".join(["layer INT, from_unit INT, to_unit INT", *(f"{name} DOUBLE" for name in vectors)])

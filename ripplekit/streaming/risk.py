@@ -22,6 +22,10 @@ from ripplekit.streaming.landing import Landing
 from ripplekit.streaming.ledger import deliveries
 from ripplekit.streaming.sinks import commit_batches, stored_or_empty
 
+# Reports and transactions travel in one stream, in which reports have this kind.
+_LABEL = "label"
+_UNMERGED = "unmerged_transactions"
+
 
 def stream_label_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
@@ -75,29 +79,15 @@ def stream_risk_propagation(
     workspace = Workspace(spark, data_dir, output_dir)
     reports, ledger = Landing.of(workspace, "post_mortem", reports_dir), Landing.of(workspace, "wallet_feed", feed_dir)
     transactions = deliveries(ledger).select("kind", "user_id", "target_id", "tx_id")
-    labels = labelling_reports(reports.stream()).select(F.lit("label").alias("kind"), "user_id")
+    labels = labelling_reports(reports.stream()).select(F.lit(_LABEL).alias("kind"), "user_id")
     rules = Rules(pending_threshold, share_threshold, max_rounds)
 
     def spread(version: Version, batch: DataFrame) -> None:
         batch = materialize(batch, scratch_folder(spark))
-        edges = {kind: workspace.table(kind.table) for kind in EDGE_KINDS}
-        earlier = stored_or_empty(workspace, "unmerged_transactions", transactions)
-        known = union_all(earlier.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True)))
-        unmerged = union_all(*(feed.not_held(known, edges[kind], kind) for kind in EDGE_KINDS))
-        unmerged = version.replace("unmerged_transactions", unmerged)
-
-        state = {table: workspace.table(table) for table in STATE_TABLES}
-        for direction in steps.DIRECTIONS:
-            senders, recipients = workspace.table(direction.source.table), state[direction.target.table]
-            new_edges = _as_edges(unmerged.where("is_new"), direction.edges)
-            state[direction.target.table] = steps.catch_up(direction, senders, recipients, new_edges)
-        abusers = workspace.table("wallet_users").where("scoring.abuse_score > 0")
-        new_labels = without(batch.where("kind = 'label'").select("user_id"), abusers)
-        users = steps.import_labels(state["wallet_users"], new_labels).drop("action")
-        users, devices = map_concurrently(spark, materialize, [users, state["devices"]])
-
-        routes = risk_routes(*(union_all(kind.counted(edges[kind]), _as_edges(unmerged, kind)) for kind in EDGE_KINDS))
-        outcome = propagate(users, devices, routes, rules)
+        unmerged = version.replace(_UNMERGED, _unmerged_transactions(workspace, batch))
+        users, devices = _state_after_arrivals(workspace, batch, unmerged.where("is_new"))
+        edges = (union_all(kind.counted(workspace.table(kind.table)), _as_edges(unmerged, kind)) for kind in EDGE_KINDS)
+        outcome = propagate(users, devices, risk_routes(*edges), rules)
         version.replace_all({"wallet_users": outcome.users(), "devices": outcome.devices()})
         version.notes["stream_risk_propagation"] = {"n_rounds": outcome.n_rounds}
 
@@ -105,6 +95,27 @@ def stream_risk_propagation(
     return all_scores(*workspace.tables(*STATE_TABLES))
 
 
+def _unmerged_transactions(workspace: Workspace, batch: DataFrame) -> DataFrame:
+    """All transactions so far that no edge holds; ``is_new`` marks those of this batch."""
+    known = batch.withColumn("is_new", F.lit(True))
+    if workspace.is_stored(_UNMERGED):
+        known = known.unionByName(workspace.table(_UNMERGED).withColumn("is_new", F.lit(False)))
+    return union_all(*(feed.not_held(known, workspace.table(kind.table), kind) for kind in EDGE_KINDS))
+
+
+def _state_after_arrivals(workspace: Workspace, batch: DataFrame, new_transactions: DataFrame) -> list[DataFrame]:
+    """Users and devices once new transactions have carried the stored shares and new labels are imported."""
+    state = {table: workspace.table(table) for table in STATE_TABLES}
+    for direction in steps.DIRECTIONS:
+        senders, recipients = workspace.table(direction.source.table), state[direction.target.table]
+        new_edges = _as_edges(new_transactions, direction.edges)
+        state[direction.target.table] = steps.catch_up(direction, senders, recipients, new_edges)
+    abusers = workspace.table("wallet_users").where("scoring.abuse_score > 0")
+    new_labels = without(batch.where(F.col("kind") == _LABEL).select("user_id"), abusers)
+    users = steps.import_labels(state["wallet_users"], new_labels).drop("action")
+    return map_concurrently(workspace.spark, materialize, [users, state["devices"]])
+
+
 def _as_edges(transactions: DataFrame, kind: EdgeKind) -> DataFrame:
     """The transactions of one kind as counted edges."""
     own = transactions.where(F.col("kind") == kind.kind)

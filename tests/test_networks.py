@@ -79,9 +79,9 @@ def test_training_reaches_a_low_error(spark, sample, output):
 
 def test_stopped_training_goes_on_along_the_path_of_single_steps(spark, odd, output):
     options = {"seed": 3, "hidden_units": 3, "steps": 300, "steps_per_save": 20, "max_starts": 1}
-    with stopped_at(Workspace, "record", call=2):
+    with stopped_at(Workspace, "new_version", call=3):
         networks.network_training_run(spark, odd.path, output, **options)
-    [saved] = Workspace(spark, odd.path, output).notes["network_training"]["starts"]
+    [saved] = Workspace(spark, odd.path, output).notes["network_training"]["starts"].values()
     with watching(networks, "descend") as descents, watching(TrainingSet, "evaluate") as passes:
         networks.network_training_run(spark, odd.path, output, **options)
     assert saved["step"] >= 20 and descents.call_args.args[2] == 300 - saved["step"]
@@ -100,7 +100,7 @@ def test_a_stalled_start_is_drawn_again_and_the_best_is_kept(spark, odd, output)
     networks.network_training_run(spark, odd.path, output, steps=1, max_starts=3)
     notes = Workspace(spark, odd.path, output).notes
     x, y = models.arrays(usable(odd), constant=False)
-    tried = [Network(**start["network"]).vector.reshape(6, 4) for start in notes["network_training"]["starts"]]
+    tried = [Network(**start["weights"]).vector.reshape(6, 4) for start in notes["network_training"]["starts"].values()]
     errors = {np.mean((y - models.network_output(weights, x)) ** 2) for weights in tried}
     assert len(errors) == 3 and notes["network"]["mean_squared_error"] == pytest.approx(min(errors))
 
