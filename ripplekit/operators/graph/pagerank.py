@@ -93,8 +93,7 @@ def trace(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING)
             ranks = blocks[-1].where(F.col("iteration") == done + len(iterates)).drop("iteration")
 
     history = union_all(*blocks).where("node >= 0")
-    one_per_iteration = F.broadcast(history.groupBy("iteration").agg(F.sum("rank").alias("total_rank")))
-    shares = history.join(one_per_iteration, "iteration").withColumn("share", F.try_divide("rank", "total_rank"))
+    shares = _with_total_rank(history).withColumn("share", F.try_divide("rank", "total_rank"))
     change = F.abs(F.col("share") - F.lag("share").over(Window.partitionBy("node").orderBy("iteration")))
     return (
         shares.withColumn("change", change)
@@ -178,6 +177,22 @@ def _block(adjacency: Adjacency, ranks: DataFrame, steps: int) -> DataFrame:
     return _iterates(adjacency, ranks, steps)[-1].join(earlier.hint("shuffle_hash"), "node", "left")
 
 
+def _with_total_rank(history: DataFrame) -> DataFrame:
+    """Add each iteration's total to the last digit; the drift of a plain sum would pass for a change of shares.
+
+    Ranks that are rounded to the last digit of a larger number add up exactly, and what rounding leaves is tiny.
+    """
+
+    def with_sum(rows: DataFrame, total: Column) -> DataFrame:
+        one_per_iteration = F.broadcast(rows.groupBy("iteration").agg(total))
+        return history.join(one_per_iteration, "iteration")
+
+    rank, larger = F.col("rank"), F.col("larger")
+    rounded = rank + larger - larger
+    with_larger = with_sum(history, (2 * F.sum(rank)).alias("larger"))
+    return with_sum(with_larger, (F.sum(rounded) + F.sum(rank - rounded)).alias("total_rank"))
+
+
 def _with_pool(
     graph: Graph,
     damping: float,
