@@ -1,6 +1,7 @@
 """One Spark session, and the sets of tables that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -59,12 +60,26 @@ def empty(spark, tmp_path_factory):
     return Tables.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
-@pytest.fixture(params=["sample", "odd"])
-def tables(request):
-    """The sample tables as they are, and the odd rows as if they were many."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def _finished_cases(request, spark, sample, odd, empty):
+    """Run the cases of all selected tests. Jobs on small tables mostly wait for planning, so they overlap well."""
+
+    def run(case):
+        case.tables = {"sample": sample, "odd": odd, "empty": empty}[case.data]
+        session = spark.newSession()
+        with sql_settings(session, AS_IF_LARGE if case.data == "odd" else {}), scratch_space():
+            report = case.job(session, case.tables.path, **case.options)
+            case.columns, case.rows = report.columns, report.collect()
+        return case
+
+    cases = [item.callspec.params["case"] for item in request.session.items if "case" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
+@pytest.fixture
+def case(request, _finished_cases):
+    return _finished_cases[request.param].result()
 
 
 @pytest.fixture

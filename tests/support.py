@@ -1,8 +1,9 @@
 """Reading test tables without Spark, comparing rows, and stopping a job half way."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import cache
 from pathlib import Path
 from unittest import mock
@@ -89,16 +90,26 @@ def _close(a, b, rel, absolute):
     return a == b
 
 
-@contextmanager
-def run_ahead(request, spark, run):
-    """Call ``run(session, **parameters)`` for all selected tests of a module at once; yields futures by test name.
-
-    Jobs on small tables mostly wait for planning, so they overlap well. Each gets its own session settings.
-    """
-    selected = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {item.name: pool.submit(run, spark.newSession(), **item.callspec.params) for item in selected}
-        pool.shutdown(cancel_futures=True)
+@dataclass(eq=False)
+class Case:
+    """A job to run on the ``sample``, ``odd`` or ``empty`` tables. The ``case`` fixture fills in the rest."""
+
+    job: Callable
+    data: str
+    options: dict = field(default_factory=dict)
+    tables: Tables | None = None
+    columns: list | None = None
+    rows: list | None = field(default=None, repr=False)
+
+
+def with_cases(cases):
+    """Give a test each of some cases in turn, as its ``case`` argument."""
+    return pytest.mark.parametrize("case", cases, indirect=True, ids=lambda case: f"{case.job.__name__}-{case.data}")
+
+
+def after(job, on=("sample", "odd")):
+    """Give a test the result of a job under its default options."""
+    return with_cases([Case(job, data) for data in on])
 
 
 class Stopped(Exception):

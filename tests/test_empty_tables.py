@@ -1,11 +1,7 @@
 """Every job copes with tables that have no rows."""
 
-import pytest
-
 from ripplekit.catalog import jobs, options_of
-from tests.support import run_ahead
-
-JOBS = jobs()
+from tests.support import Case, with_cases
 
 # These jobs have a fixed number of rows; all others have none.
 FIXED_ROWS = {
@@ -35,19 +31,13 @@ FIRST_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def reports(request, spark, empty):
-    def run(session, name):
-        few = {option.name: 2 for option in options_of(JOBS[name]) if option.name == "iterations"}
-        return JOBS[name](session, empty.path, **few).collect()
-
-    with run_ahead(request, spark, run) as futures:
-        yield futures
+def few_iterations(job):
+    return {option.name: 2 for option in options_of(job) if option.name == "iterations"}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(request, reports, name):
-    rows = reports[request.node.name].result()
-    assert len(rows) == FIXED_ROWS.get(name, 0)
+@with_cases([Case(job, "empty", few_iterations(job)) for job in jobs().values()])
+def test_job_on_empty_tables(case):
+    name = case.job.__name__
+    assert len(case.rows) == FIXED_ROWS.get(name, 0)
     if name in FIRST_ROWS:
-        assert rows[0] == FIRST_ROWS[name]
+        assert case.rows[0] == FIRST_ROWS[name]

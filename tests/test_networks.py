@@ -13,7 +13,7 @@ from ripplekit.plans.wallet.structure import user_degrees
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import models, wallet
 from tests.odd_rows import entry
-from tests.support import Tables, assert_same_rows, stopped_at, watching
+from tests.support import Tables, after, assert_same_rows, stopped_at, watching
 
 GIVEN = Network(networks.W1, networks.W2)
 
@@ -38,11 +38,12 @@ def test_exclusive_or_is_learnt_from_four_rows(spark):
     assert steps == 1500 and outputs == pytest.approx([0.026626, 0.976348, 0.973845, 0.027423], abs=1e-5)
 
 
-def test_backprop_step(spark, tables):
+@after(networks.network_backprop_step)
+def test_backprop_step(case):
     weights = GIVEN.vector.reshape(6, 4)
-    delta = -models.network_gradient(weights, *models.arrays(usable(tables), constant=False))
+    delta = -models.network_gradient(weights, *models.arrays(usable(case.tables), constant=False))
     expected = per_weight(GIVEN, weights, delta, weights + delta)
-    assert_same_rows(networks.network_backprop_step(spark, tables.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
 def test_partial_sums_of_many_tasks_are_added_up_before_they_are_fetched(spark, odd, as_if_large, monkeypatch):
@@ -55,17 +56,18 @@ def test_partial_sums_of_many_tasks_are_added_up_before_they_are_fetched(spark,
             assert staged == pytest.approx(expected, rel=1e-12)
 
 
-def test_wide_training(spark, tables):
+@after(networks.network_wide_training)
+def test_wide_training(case):
     rows = [
         {"example_id": row["vec_id"], "features": row["embedding"], "y": float(row["label"] == 0)}
-        for row in tables["embeddings"]
+        for row in case.tables["embeddings"]
         if row["label"] is not None
     ]
     i, j = np.indices((64, 4))
     start = np.vstack([(1 + (7 * i + 3 * j) % 11) / 12, np.arange(1, 5) / 5])
     trained = models.trained_network(start, *models.arrays(models.usable(rows, 64), constant=False), steps=25)
     expected = per_weight(Network.from_vector(start, 4), trained, trained - start)
-    assert_same_rows(networks.network_wide_training(spark, tables.path), expected, absolute=1e-14)
+    assert_same_rows(case.rows, expected, absolute=1e-14)
 
 
 def test_training_reaches_a_low_error(spark, sample, output):
@@ -159,9 +161,10 @@ def test_the_abuse_classifier_finds_a_pattern_without_seeing_held_out_labels(spa
     assert_same_rows(rescored.join(report, "user_id", "left_semi").select("user_id", "score"), report.drop("is_label"))
 
 
-def test_the_abuse_classifier_on_the_sample_tables(spark, sample):
-    rows, labels = networks.abuse_classifier(spark, sample.path).collect(), wallet.labels(sample)
-    held_out = [row["user_id"] for row in sample["wallet_users"] if row["user_id"][-1] in "05"]
+@after(networks.abuse_classifier, on=["sample"])
+def test_the_abuse_classifier_on_the_sample_tables(case):
+    rows, labels = case.rows, wallet.labels(case.tables)
+    held_out = [row["user_id"] for row in case.tables["wallet_users"] if row["user_id"][-1] in "05"]
     assert sorted(row[:2] for row in rows) == sorted((user, user in labels) for user in held_out)
     assert all(0 <= row.score <= 1 for row in rows)
     positives, negatives = (np.array([row.score for row in rows if row.is_label == side]) for side in (True, False))

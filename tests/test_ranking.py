@@ -17,7 +17,7 @@ from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
 from tests.brute_force.ranking import SmallGraph, graph_of_matrix, well_formed_matrices
 from tests.odd_rows import JULY
-from tests.support import Tables, assert_same_rows, stopped_at, watching
+from tests.support import Case, Tables, after, assert_same_rows, stopped_at, watching, with_cases
 
 # A solution to the default tolerance is at least this close to the true ranks.
 SOLVED = 1e-7
@@ -117,42 +117,41 @@ def test_graphs_built_from_odd_rows(spark, odd, as_if_large, job):
     assert_same_rows(job(spark, odd.path, iterations=3), odd.sql(three_iterations)[1])
 
 
-@pytest.fixture
-def iterations(request, tables):
+def after_iterating(job):
     """The full count on the sample tables, and a few on the odd rows, where each costs two shuffles."""
-    return 100 if request.node.callspec.params["tables"] == "sample" else 7
+    return with_cases([Case(job, "sample", {"iterations": 100}), Case(job, "odd", {"iterations": 7})])
 
 
-def test_random_start(spark, tables, iterations):
-    report = links.pagerank_random_start(spark, tables.path, iterations=iterations)
-    rows = {row.vertex_id: row for row in report.collect()}
-    graph = SmallGraph.of_links(tables)
+@after_iterating(links.pagerank_random_start)
+def test_random_start(case):
+    rows = {row.vertex_id: row for row in case.rows}
+    graph = SmallGraph.of_links(case.tables)
     start = np.array([rows[vertex].start_rank for vertex in graph.vertices])
     assert start.sum() == pytest.approx(1) and start.min() > 0 and len(set(start)) == graph.n
-    ranks = graph.rank_history(iterations, start=start)[-1]
+    ranks = graph.rank_history(start=start, **case.options)[-1]
     assert_same_rows(rows.values(), graph.rows(start, ranks, ranks / ranks.sum()))
 
 
-def test_convergence_trace(spark, tables, iterations):
-    history = SmallGraph.of_links(tables).rank_history(iterations)
+@after_iterating(links.pagerank_convergence_trace)
+def test_convergence_trace(case):
+    history = SmallGraph.of_links(case.tables).rank_history(**case.options)
     shares = [ranks / ranks.sum() for ranks in history]
     changes = np.abs(np.diff(shares, axis=0)).sum(axis=1)
     expected = [
         (i, history[i].sum(), shares[i].max(), change if change >= 1e-9 else 0.0) for i, change in enumerate(changes, 1)
     ]
-    report = links.pagerank_convergence_trace(spark, tables.path, iterations=iterations)
-    assert_same_rows(report, expected, absolute=1e-15)
+    assert_same_rows(case.rows, expected, absolute=1e-15)
 
 
-def test_label_anchored_pagerank(spark, tables, iterations):
-    labels, users = wallet.labels(tables), tables["wallet_users"]
+@after_iterating(wallet_jobs.label_anchored_pagerank)
+def test_label_anchored_pagerank(case):
+    labels, users = wallet.labels(case.tables), case.tables["wallet_users"]
     whitelisted = {row["user_id"] for row in users if row["is_whitelist"] == 1}
-    backwards = [(dst, src, n) for src, dst, n in wallet.transfers(tables) if src not in whitelisted]
+    backwards = [(dst, src, n) for src, dst, n in wallet.transfers(case.tables) if src not in whitelisted]
     graph = SmallGraph(labels | {row["user_id"] for row in users}, backwards)
     is_label = np.array([vertex in labels for vertex in graph.vertices])
-    ranks = graph.rank_history(iterations, restart=is_label / len(labels), recycle=True)[-1]
-    report = wallet_jobs.label_anchored_pagerank(spark, tables.path, iterations=iterations)
-    assert_same_rows(report, graph.rows(is_label, np.where(ranks < 1e-30, 0.0, ranks)))
+    ranks = graph.rank_history(restart=is_label / len(labels), recycle=True, **case.options)[-1]
+    assert_same_rows(case.rows, graph.rows(is_label, np.where(ranks < 1e-30, 0.0, ranks)))
 
 
 def test_without_a_usable_prior_the_step_starts_evenly(spark, tmp_path):
@@ -187,25 +186,27 @@ def test_a_refresh_replaces_the_stored_ranks_only_when_it_has_finished(spark, re
     assert_same_rows(Workspace(spark, tables.path, output).table("stationary_ranks"), current.rows(after), SOLVED)
 
 
-def test_top_ranks(spark, sample):
-    graph = SmallGraph.of_links(sample)
+@after(links.approx_pagerank_top, on=["sample"])
+def test_top_ranks(case):
+    graph = SmallGraph.of_links(case.tables)
     true = dict(graph.rows(graph.stationary_ranks()))
-    rows = links.approx_pagerank_top(spark, sample.path).collect()
-    assert [row.place for row in sorted(rows, key=lambda row: (-row.est_rank, row.vertex_id))] == list(range(1, 51))
-    assert all(row.est_rank == pytest.approx(true[row.vertex_id], rel=0.05) for row in rows)
-    lowest = min(true.pop(row.vertex_id) for row in rows)
+    in_order = sorted(case.rows, key=lambda row: (-row.est_rank, row.vertex_id))
+    assert [row.place for row in in_order] == list(range(1, 51))
+    assert all(row.est_rank == pytest.approx(true[row.vertex_id], rel=0.05) for row in case.rows)
+    lowest = min(true.pop(row.vertex_id) for row in case.rows)
     assert max(true.values()) <= 1.11 * lowest
 
 
-def test_transfer_pagerank(spark, sample):
+@after(wallet_jobs.transfer_pagerank)
+def test_transfer_pagerank(case):
     amounts = [
         (row["src"], row["dst"], entry["amount"])
-        for row in sample["transfers"]
+        for row in case.tables["transfers"]
         for entry in filter(None, row["transactions"] or ())
     ]
-    graph = SmallGraph((row["user_id"] for row in sample["wallet_users"]), amounts)
+    graph = SmallGraph((row["user_id"] for row in case.tables["wallet_users"]), amounts)
     expected = graph.rows(graph.in_weight, graph.stationary_ranks())
-    assert_same_rows(wallet_jobs.transfer_pagerank(spark, sample.path), expected, SOLVED)
+    assert_same_rows(case.rows, expected, SOLVED)
 
 
 def matrix_ranks(tables, iterations):
@@ -222,9 +223,14 @@ def matrix_scores(tables, iterations):
     return [(matrix_id, *row) for matrix_id, graph in graphs.items() for row in graph.rows(*graph.hits(iterations))]
 
 
-def test_matrix_batches(spark, tables):
-    assert_same_rows(matrices.matrix_pagerank_batch(spark, tables.path), matrix_ranks(tables, 100))
-    assert_same_rows(matrices.matrix_hits_batch(spark, tables.path), matrix_scores(tables, 50))
+@after(matrices.matrix_pagerank_batch)
+def test_pagerank_of_many_matrices(case):
+    assert_same_rows(case.rows, matrix_ranks(case.tables, 100))
+
+
+@after(matrices.matrix_hits_batch)
+def test_hits_of_many_matrices(case):
+    assert_same_rows(case.rows, matrix_scores(case.tables, 50))
 
 
 def test_matrices_too_large_for_one_task_are_ranked_as_sparse_graphs(spark, odd, as_if_large):

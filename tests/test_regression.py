@@ -14,7 +14,7 @@ from ripplekit.plans.learning import regression
 from ripplekit.session import sql_settings
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import models
-from tests.support import Tables, assert_same_rows, dicts, stopped_at, watching
+from tests.support import Tables, after, assert_same_rows, dicts, stopped_at, watching
 
 
 def usable(tables):
@@ -41,12 +41,13 @@ def test_five_examples_worked_out_by_hand(spark, tmp_path, scale_short_batch, se
     assert_same_rows(report.where("epoch = 2"), [(2, 6, *second_epoch)], absolute=1e-8)
 
 
-def test_ordered_training(spark, tables):
-    rows, parameters, expected = usable(tables), np.zeros(9), []
+@after(regression.linreg_sgd_ordered)
+def test_ordered_training(case):
+    rows, parameters, expected = usable(case.tables), np.zeros(9), []
     for epoch in (1, 2, 3):
         parameters = models.epoch(parameters, rows)
         expected.append((epoch, epoch * math.ceil(len(rows) / 10), *parameters, models.mean_loss(parameters, rows)))
-    assert_same_rows(regression.linreg_sgd_ordered(spark, tables.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
 def test_pieces_cut_anywhere_and_merged_in_stages_give_the_same_epoch(spark, odd, as_if_large):
@@ -60,8 +61,9 @@ def test_pieces_cut_anywhere_and_merged_in_stages_give_the_same_epoch(spark, odd
         assert epoch.apply(LinearModel([1.0] * 8, 1.0)).vector[:-1] == pytest.approx(expected, rel=1e-10)
 
 
-def test_parameter_sweep(spark, tables):
-    rows, losses = usable(tables), {}
+@after(regression.linreg_parameter_sweep)
+def test_parameter_sweep(case):
+    rows, losses = usable(case.tables), {}
     for rate in (0.003, 0.03, 0.1):
         for size in (10, 100, 1000):
             parameters = np.zeros(9)
@@ -70,7 +72,7 @@ def test_parameter_sweep(spark, tables):
             losses[rate, size] = models.mean_loss(parameters, rows)
     best = min(losses, key=lambda tried: round(losses[tried], 9))
     expected = [(*tried, 3 * math.ceil(len(rows) / tried[1]), loss, tried == best) for tried, loss in losses.items()]
-    assert_same_rows(regression.linreg_parameter_sweep(spark, tables.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
 def test_a_diverging_model_has_no_loss_and_is_not_the_best(spark, odd):
@@ -140,9 +142,10 @@ def test_draws_depend_on_the_seed_but_not_on_row_order_or_task_size(spark, odd,
     assert sorted(job(spark, backwards.path, seed=1).collect()) == first != other_seed
 
 
-def test_minibatch_assignment(spark, tables):
-    ids = sorted(row["example_id"] for row in tables["regression_examples"])
-    rows = sorted(regression.minibatch_assignment(spark, tables.path).collect())
+@after(regression.minibatch_assignment)
+def test_minibatch_assignment(case):
+    ids = sorted(row["example_id"] for row in case.tables["regression_examples"])
+    rows = sorted(case.rows)
     assert [row[:2] for row in rows] == [(epoch, number) for epoch in (1, 2, 3) for number in ids]
     sizes = Counter((row.epoch, row.batch_id) for row in rows)
     assert all(row.batch_id == row.place // 10 and row.batch_size == sizes[row.epoch, row.batch_id] for row in rows)
@@ -158,11 +161,12 @@ def test_a_model_of_any_width_scores(spark, tmp_path):
     assert_same_rows(report, [(1, 9901.0, 9901.0**2 / 2), (2, None, None)])
 
 
-def test_least_squares(spark, tables):
-    rows = usable(tables)
+@after(regression.linreg_least_squares)
+def test_least_squares(case):
+    rows = usable(case.tables)
     fitted = models.fitted(rows)
     r_squared = 1 - 2 * fitted[-1] / models.arrays(rows)[1].var()
-    assert_same_rows(regression.linreg_least_squares(spark, tables.path), [(*fitted, r_squared)])
+    assert_same_rows(case.rows, [(*fitted, r_squared)])
 
 
 def test_among_equally_good_models_the_smallest_is_taken(spark, tmp_path):
@@ -172,20 +176,22 @@ def test_among_equally_good_models_the_smallest_is_taken(spark, tmp_path):
     assert_same_rows(regression.linreg_least_squares(spark, tables.path), expected, absolute=1e-13)
 
 
-def test_cross_validation(spark, tables):
+@after(regression.linreg_cross_validation)
+def test_cross_validation(case):
     expected = []
     for fold in range(5):
-        test = [row for row in usable(tables) if row["example_id"] % 5 == fold]
-        train = [row for row in usable(tables) if row["example_id"] % 5 != fold]
+        test = [row for row in usable(case.tables) if row["example_id"] % 5 == fold]
+        train = [row for row in usable(case.tables) if row["example_id"] % 5 != fold]
         parameters, mean_only = models.least_squares(train), [0] * 8 + [models.arrays(train)[1].mean()]
         losses = models.mean_loss(parameters, train), models.mean_loss(parameters, test)
         expected.append((fold, len(train), len(test), *losses, models.mean_loss(mean_only, test)))
-    assert_same_rows(regression.linreg_cross_validation(spark, tables.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
-def test_models_per_cohort(spark, tables):
+@after(regression.linreg_per_cohort)
+def test_models_per_cohort(case):
     cohorts = defaultdict(list)
-    for row in usable(tables):
+    for row in usable(case.tables):
         cohorts[row["cohort_id"]].append(row)
     expected = [(cohort, *models.fitted(rows)) for cohort, rows in cohorts.items() if cohort is not None]
-    assert_same_rows(regression.linreg_per_cohort(spark, tables.path), expected, absolute=1e-11)
+    assert_same_rows(case.rows, expected, absolute=1e-11)

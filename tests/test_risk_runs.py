@@ -12,7 +12,7 @@ from ripplekit.sources.snapshots import Snapshots
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
 from tests.odd_rows import JULY, entry
-from tests.support import Tables, assert_same_rows, dicts, stopped_at, watching
+from tests.support import Tables, after, assert_same_rows, dicts, stopped_at, watching
 
 
 def small_wallet(folder, reported=("u1",), **other_tables):
@@ -70,8 +70,9 @@ def test_a_stopped_full_run_goes_on_and_records_its_work(spark, odd, output, as_
     assert workspace.table("wallet_users").where("1 IN (scoring.transfer_flag, scoring.device_flag)").isEmpty()
 
 
-def test_daily_run(spark, sample):
-    assert_same_rows(runs.risk_incremental_run(spark, sample.path), wallet.daily_run(sample).all_scores())
+@after(runs.risk_incremental_run, on=["sample"])
+def test_daily_run(case):
+    assert_same_rows(case.rows, wallet.daily_run(case.tables).all_scores())
 
 
 def test_a_daily_run_that_is_stopped_or_repeated_adds_no_risk_twice(spark, odd, output):
@@ -136,68 +137,73 @@ def test_retraction_keeps_risk_from_elsewhere_and_the_marks_of_remaining_abusers
     assert_same_rows(runs.risk_label_retraction(spark, tables.path), expected)
 
 
-def test_round_metrics(spark, tables):
-    assert_same_rows(reports.risk_round_metrics(spark, tables.path), wallet.full_run(tables).rounds)
+@after(reports.risk_round_metrics)
+def test_round_metrics(case):
+    assert_same_rows(case.rows, wallet.full_run(case.tables).rounds)
 
 
-def test_rescore_preview(spark, sample):
+@after(reports.risk_rescore_preview, on=["sample"])
+def test_rescore_preview(case):
     def risks(run):
         users = {("user", user): risk for user, risk in run.risks().items()}
         return users | {("device", device): risk for device, risk in run.device_scores().items()}
 
-    before = risks(wallet.Wallet(sample, imported=()))
-    both = [(*key, before.get(key, 0.0), after) for key, after in risks(wallet.full_run(sample)).items()]
+    before = risks(wallet.Wallet(case.tables, imported=()))
+    both = [(*key, before.get(key, 0.0), after) for key, after in risks(wallet.full_run(case.tables)).items()]
     expected = [row for row in both if abs(row[3] - row[2]) > 1e-9]
-    assert_same_rows(reports.risk_rescore_preview(spark, sample.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
-def test_review_queue(spark, sample):
-    run = wallet.full_run(sample)
-    excluded = wallet.labels(sample) | run.whitelisted
+@after(reports.risk_review_queue, on=["sample"])
+def test_review_queue(case):
+    run = wallet.full_run(case.tables)
+    excluded = wallet.labels(case.tables) | run.whitelisted
     risks = {user: risk for user, risk in run.risks().items() if risk > 0 and user not in excluded}
     expected = []
     for place, user in enumerate(sorted(risks, key=lambda user: (-round(risks[user], 9), user))[:100], 1):
         _, by_transfer, by_device = run.user_scores(user)
         channel = "device" if by_device - by_transfer > 1e-9 else "transfer"
         expected.append((place, user, risks[user], by_transfer, by_device, channel))
-    assert_same_rows(reports.risk_review_queue(spark, sample.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
-def test_threshold_sweep(spark, sample):
+@after(reports.risk_threshold_sweep, on=["sample"])
+def test_threshold_sweep(case):
     expected = []
     for threshold in (0.05, 0.1, 0.2):
-        run = wallet.full_run(sample, pending_threshold=threshold)
+        run = wallet.full_run(case.tables, pending_threshold=threshold)
         users, devices = run.risks().values(), run.device_scores().values()
         scored = [sum(risk > 0 for risk in risks) for risks in (users, devices)]
         expected.append((threshold, len(run.rounds), *scored, sum(users), sum(devices)))
-    assert_same_rows(reports.risk_threshold_sweep(spark, sample.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
-def test_whitelist_impact(spark, tables):
-    honoured, ignored = wallet.full_run(tables), wallet.full_run(tables, whitelist=False).risks()
+@after(reports.whitelist_impact)
+def test_whitelist_impact(case):
+    honoured, ignored = wallet.full_run(case.tables), wallet.full_run(case.tables, whitelist=False).risks()
     expected = [(user, user in honoured.whitelisted, risk, ignored[user]) for user, risk in honoured.risks().items()]
-    assert_same_rows(reports.whitelist_impact(spark, tables.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
-def test_backtest(spark, sample):
-    saved = wallet.saved_labels(sample)
-    run = wallet.Wallet(sample, saved, blank=True).run()
+@after(reports.risk_backtest, on=["sample"])
+def test_backtest(case):
+    saved = wallet.saved_labels(case.tables)
+    run = wallet.Wallet(case.tables, saved, blank=True).run()
     excluded = saved | run.whitelisted
     risks = {user: risk for user, risk in run.risks().items() if user not in excluded}
-    positives, expected = risks.keys() & wallet.labels(sample), []
+    positives, expected = risks.keys() & wallet.labels(case.tables), []
     for cutoff in (0.0, 0.01, 0.1, 0.25, 0.5, 1.0):
         flagged = {user for user, risk in risks.items() if risk - cutoff > 1e-9}
         hits = len(flagged & positives)
         rates = [hits / len(users) if users else None for users in (flagged, positives)]
         expected.append((cutoff, len(flagged), hits, len(positives), *rates))
-    assert_same_rows(reports.risk_backtest(spark, sample.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
-def assert_attributed(report, tables, min_amount=0.05, tolerance=0.01, **rules):
+def assert_attributed(rows, tables, min_amount=0.05, tolerance=0.01, **rules):
     run = wallet.full_run(tables, trace_origins=True, **rules)
     others = run.abuse.keys() - wallet.labels(tables)
     true = {(user, label): amount for user in others for label, amount in run.origins(user).items()}
-    rows = report.collect()
     found = {(user, label): amount for user, label, amount in rows}
     assert len(found) == len(rows)
     assert {pair for pair, amount in true.items() if amount >= min_amount} <= found.keys()
@@ -205,8 +211,9 @@ def assert_attributed(report, tables, min_amount=0.05, tolerance=0.01, **rules):
     assert all(-1e-9 <= true[pair] - amount <= tolerance for pair, amount in found.items())
 
 
-def test_origin_attribution(spark, sample):
-    assert_attributed(reports.risk_origin_attribution(spark, sample.path), sample)
+@after(reports.risk_origin_attribution, on=["sample"])
+def test_origin_attribution(case):
+    assert_attributed(case.rows, case.tables)
 
 
 @pytest.mark.parametrize(("resolution", "backwards"), [(0.5, 1000), (0.02, 10)])
@@ -215,7 +222,7 @@ def test_attribution_keeps_its_promise_however_coarsely_it_starts(spark, odd, as
     labels = current_labels(workspace.table("post_mortem"))
     start = *runs.starting_state(workspace, labels), runs.wallet_routes(workspace)
     report = attribute(*start, labels, Rules(max_rounds=3), resolution=resolution, max_backward_users=backwards)
-    assert_attributed(report, odd, max_rounds=3)
+    assert_attributed(report.collect(), odd, max_rounds=3)
 
 
 @pytest.mark.parametrize("options", [{"max_rounds": 0}, {"pending_threshold": -0.1}, {"rounds_per_save": 0}])

@@ -1,10 +1,7 @@
 """Every job that has a SQL definition returns what that SQL does."""
 
-import pytest
-
 from ripplekit.catalog import jobs, sql_definition
-from ripplekit.session import sql_settings
-from tests.support import AS_IF_LARGE, assert_same_rows, run_ahead
+from tests.support import Case, assert_same_rows, with_cases
 
 DEFINED = {name: job for name, job in jobs().items() if sql_definition(job)}
 
@@ -19,23 +16,12 @@ LONG = {
     "user_device_hits",
 }
 
-CASES = [(name, "sample") for name in DEFINED] + [(name, "odd") for name in DEFINED if name not in LONG]
-
-
-@pytest.fixture(scope="module")
-def reports(request, spark, sample, odd):
-    def run(session, name, data):
-        with sql_settings(session, AS_IF_LARGE if data == "odd" else {}):
-            report = DEFINED[name](session, odd.path if data == "odd" else sample.path)
-            return report.columns, report.collect()
-
-    with run_ahead(request, spark, run) as futures:
-        yield futures
-
 
-@pytest.mark.parametrize(("name", "data"), CASES)
-def test_job_matches_its_sql(request, reports, name, data):
-    columns, rows = reports[request.node.name].result()
-    expected_columns, expected_rows = request.getfixturevalue(data).sql(sql_definition(DEFINED[name]))
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows)
+@with_cases(
+    [Case(job, "sample") for job in DEFINED.values()]
+    + [Case(job, "odd") for name, job in DEFINED.items() if name not in LONG]
+)
+def test_job_matches_its_sql(case):
+    columns, rows = case.tables.sql(sql_definition(case.job))
+    assert case.columns == columns
+    assert_same_rows(case.rows, rows)

@@ -14,7 +14,7 @@ from ripplekit.streaming import ledger, regression, risk
 from ripplekit.streaming.landing import REPLAY_BATCHES
 from tests.brute_force import models, wallet
 from tests.odd_rows import JULY, entry
-from tests.support import Stopped, Tables, assert_same_rows, dicts, stopped_at, write_rows
+from tests.support import Stopped, Tables, after, assert_same_rows, dicts, stopped_at, write_rows
 
 
 @pytest.mark.parametrize(
@@ -77,7 +77,9 @@ def test_before_anything_has_arrived_the_result_is_empty(spark, odd, tmp_path):
         assert job(spark, odd.path, landing_dir=str(tmp_path)).isEmpty()
 
 
-def test_daily_models_cover_all_examples_up_to_their_day(spark, tables, output):
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_daily_models_cover_all_examples_up_to_their_day(spark, request, data, output):
+    tables = request.getfixturevalue(data)
     by_day, so_far, expected = defaultdict(list), [], []
     for row in models.usable(tables["regression_examples"], 8):
         if row["observed_at"]:
@@ -91,6 +93,19 @@ def test_daily_models_cover_all_examples_up_to_their_day(spark, tables, output):
     assert_same_rows(regression.stream_linreg_daily_refit(spark, tables.path, output), expected, absolute=1e-11)
 
 
+@after(risk.stream_risk_propagation, on=["sample"])
+def test_replayed_risk_marks_every_label_and_spares_the_whitelist(case):
+    before, labels = wallet.Wallet(case.tables, imported=()), wallet.labels(case.tables)
+    users = {row.id: row[2:] for row in case.rows if row.kind == "user"}
+    devices = {row.id: row.abuse_score for row in case.rows if row.kind == "device"}
+    assert len(case.rows) == len(before.abuse.keys() | labels) + len(before.device_scores())
+    assert all(users[label][0] > 0 for label in labels)
+    assert all(users[user] == before.user_scores(user) for user in before.whitelisted - labels)
+    gains = [sum(users[user][1:]) - risk for user, risk in before.risks().items() if user not in labels]
+    gains += [devices[device] - score for device, score in before.device_scores().items()]
+    assert min(gains) == 0 < max(gains)
+
+
 def test_risk_follows_reports_and_transactions_as_they_arrive(spark, tmp_path, output):
     report = ("r1", "abuser", 0, None, None)
     tables = Tables.write(

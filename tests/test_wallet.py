@@ -10,7 +10,7 @@ from ripplekit.plans.risk import reports
 from ripplekit.plans.wallet import structure, upkeep
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
-from tests.support import assert_same_rows, dicts
+from tests.support import after, assert_same_rows, dicts
 
 
 def ties(tables, users):
@@ -20,76 +20,81 @@ def ties(tables, users):
     return pairs + [(device, user) for user, device in pairs]
 
 
-def test_hops_from_labels(spark, tables):
-    labels = wallet.labels(tables)
-    users = labels | {row["user_id"] for row in tables["wallet_users"] if row["is_whitelist"] != 1}
-    backwards = [(("user", dst), ("user", src)) for src, dst, n in wallet.transfers(tables) if n and src in users]
-    onward = wallet.successors(backwards + ties(tables, users))
+@after(structure.hops_from_labels)
+def test_hops_from_labels(case):
+    labels = wallet.labels(case.tables)
+    users = labels | {row["user_id"] for row in case.tables["wallet_users"] if row["is_whitelist"] != 1}
+    backwards = [(("user", dst), ("user", src)) for src, dst, n in wallet.transfers(case.tables) if n and src in users]
+    onward = wallet.successors(backwards + ties(case.tables, users))
     found = wallet.breadth_first({("user", label): label for label in labels}, onward)
-    assert_same_rows(structure.hops_from_labels(spark, tables.path), [(*node, *how) for node, how in found.items()])
+    assert_same_rows(case.rows, [(*node, *how) for node, how in found.items()])
 
 
-def test_shared_device_groups(spark, tables):
-    users, labels = {row["user_id"] for row in tables["wallet_users"]}, wallet.labels(tables)
-    onward, expected = wallet.successors(ties(tables, users)), {}
+@after(structure.shared_device_groups)
+def test_shared_device_groups(case):
+    users, labels = {row["user_id"] for row in case.tables["wallet_users"]}, wallet.labels(case.tables)
+    onward, expected = wallet.successors(ties(case.tables, users)), {}
     for first in sorted(users):
         if first not in expected:
             group = wallet.breadth_first({("user", first): first}, onward)
             members = {name for kind, name in group if kind == "user"}
             expected |= dict.fromkeys(members, (first, len(members), len(group) - len(members), len(members & labels)))
-    report = structure.shared_device_groups(spark, tables.path)
-    assert_same_rows(report, [(user, *group) for user, group in expected.items()])
+    assert_same_rows(case.rows, [(user, *group) for user, group in expected.items()])
 
 
-def assert_estimates(report, expected, usual_error, usual_share, worst_error):
+def assert_estimates(rows, expected, usual_error, usual_share, worst_error):
     """Rows of (id, exact count, estimate) against {id: (exact count, true value)}."""
-    rows = report.collect()
     assert sorted(row[:2] for row in rows) == sorted((name, exact) for name, (exact, _) in expected.items())
     misses = [(abs(estimate - expected[name][1]), expected[name][1]) for name, _, estimate in rows]
     assert all(miss <= max(worst_error * true, 3) for miss, true in misses)
     assert sum(miss <= max(usual_error * true, 1) for miss, true in misses) >= usual_share * len(rows)
 
 
-def test_device_neighbours(spark, tables):
-    devices = wallet.successors((user, device) for user, device, _ in wallet.payments(tables))
-    users = wallet.successors((device, user) for user, device, _ in wallet.payments(tables))
+@after(structure.approx_device_neighbours)
+def test_device_neighbours(case):
+    devices = wallet.successors((user, device) for user, device, _ in wallet.payments(case.tables))
+    users = wallet.successors((device, user) for user, device, _ in wallet.payments(case.tables))
     expected = {user: (len(own), len(set().union(*map(users.get, own)))) for user, own in devices.items()}
-    assert_estimates(structure.approx_device_neighbours(spark, tables.path), expected, 0.05, 0.99, 0.25)
+    assert_estimates(case.rows, expected, 0.05, 0.99, 0.25)
 
 
-def test_label_reach(spark, tables):
-    senders = wallet.successors((dst, src) for src, dst, n in wallet.transfers(tables) if n)
+@after(structure.approx_label_reach)
+def test_label_reach(case):
+    senders = wallet.successors((dst, src) for src, dst, n in wallet.transfers(case.tables) if n)
     expected = {}
-    for label in wallet.labels(tables):
+    for label in wallet.labels(case.tables):
         reached = {label}
         for _ in range(3):
             reached = reached.union(*(senders[user] for user in reached))
         expected[label] = len(senders[label] - {label}), len(reached)
-    assert_estimates(structure.approx_label_reach(spark, tables.path), expected, 0.1, 0.95, 0.3)
+    assert_estimates(case.rows, expected, 0.1, 0.95, 0.3)
 
 
-def test_heavy_vertices(spark, tables):
+@after(structure.approx_heavy_vertices)
+def test_heavy_vertices(case):
     expected = []
-    for kind, edges in [("receiver", wallet.transfers(tables)), ("device", wallet.payments(tables))]:
+    for kind, edges in [("receiver", wallet.transfers(case.tables)), ("device", wallet.payments(case.tables))]:
         counts = Counter()
         for _, target, n in edges:
             counts[target] += n
         total = counts.total()
         expected += [(kind, target, n, total) for target, n in counts.items() if n >= 0.004 * total]
-    assert_same_rows(structure.approx_heavy_vertices(spark, tables.path), expected)
+    assert_same_rows(case.rows, expected)
 
 
-def test_score_quantiles(spark, tables):
+@after(reports.approx_score_quantiles)
+def test_score_quantiles(case):
     sources = {
         "user_transfer": ("wallet_users", "transfer_score"),
         "user_device": ("wallet_users", "device_score"),
         "device": ("devices", "abuse_score"),
     }
-    stored = {name: [wallet.scoring(row)[field] for row in tables[table]] for name, (table, field) in sources.items()}
-    positive = {name: [score for score in scores if score > 0] for name, scores in stored.items()}
-    rows = reports.approx_score_quantiles(spark, tables.path).collect()
-    assert len({row[:2] for row in rows}) == len(rows) == 5 * sum(map(bool, positive.values()))
-    for channel, level, n_scores, estimate in rows:
+    positive = {
+        name: [score for row in case.tables[table] if (score := wallet.scoring(row)[field]) > 0]
+        for name, (table, field) in sources.items()
+    }
+    assert len({row[:2] for row in case.rows}) == len(case.rows) == 5 * sum(map(bool, positive.values()))
+    for channel, level, n_scores, estimate in case.rows:
         scores = positive[channel]
         assert n_scores == len(scores) and estimate in scores
         assert sum(score < estimate for score in scores) / n_scores <= level + 0.0005
