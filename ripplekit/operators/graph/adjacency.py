@@ -24,6 +24,9 @@ _LOOP_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
 }
 
+# Salting costs a second shuffle at every step, so it is left to sources with work for several tasks.
+_TASKS_WORTH_SALTING = 3
+
 _EDGE_SALT = "_edge_salt"
 
 
@@ -54,7 +57,7 @@ class Adjacency:
 
     def __init__(self, written: DataFrame, n_edges: int, partitions: int, cleanup: ExitStack):
         self._written, self._n_edges, self._partitions, self._cleanup = written, n_edges, partitions, cleanup
-        self._hot = HotKeys.find(written, ["src"], partitions, n_edges)
+        self._hot = HotKeys.find(written, ["src"], partitions, n_edges, _TASKS_WORTH_SALTING)
         self._recipient = F.col("dst").alias("node")
         self._matches = F.col("src") == F.col("node")
         keys = ["src"]

@@ -24,8 +24,11 @@ from ripplekit.operators.graph.vectors import has_settled
 from ripplekit.operators.lineage import Loop, materialize
 from ripplekit.operators.skew import salted_join
 
+# The part of a rank that follows links, and the length of a run of fixed length.
 DAMPING = 0.85
 ITERATIONS = 100
+
+# The relative error at which a run to convergence stops, and when it gives up.
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 1000
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import dot, is_vector, sigmoid
 
+# The default width of the hidden layer.
 HIDDEN_UNITS = 4
 
 # Weighted sums are taken at this fraction of their size and then scaled back. That is exact, and huge

@@ -16,7 +16,7 @@ from ripplekit.operators.risk.edges import EDGE_KINDS, EdgeKind
 from ripplekit.operators.skew import salted_join
 
 # A list is built inside one task and stored in one row. A pair with more entries than this gets
-# parallel edges of about this length, which every job counts just like one long edge.
+# parallel edges of up to about this length, which every job counts just like one long edge.
 MAX_LIST_LENGTH = 1_000_000
 
 _KINDS = [kind.kind for kind in EDGE_KINDS]
@@ -67,9 +67,10 @@ def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind, max_list_length: in
     pairs = materialize(arrived.join(existing, _PAIR, "left"))
 
     new_entries = _with_piece(transactions.where("NOT is_held"), pairs.select(*_PAIR, "n_added"), max_list_length)
-    merged = _append(_in_feed_terms(edges, kind), new_entries, first_edges=pairs.select(*_PAIR, "edge_id"))
-    action = F.when(F.isnull("edge_id"), "inserted").when(F.col("n_added") > 0, "extended").otherwise("unchanged")
     n_total = or_zero("n_before") + F.col("n_added")
+    with_room = pairs.where(n_total <= max_list_length).select(*_PAIR, "edge_id")
+    merged = _append(_in_feed_terms(edges, kind), new_entries, with_room)
+    action = F.when(F.isnull("edge_id"), "inserted").when(F.col("n_added") > 0, "extended").otherwise("unchanged")
     report = pairs.select(
         F.lit(kind.kind).alias("kind"), *_PAIR, action.alias("action"), "n_added", "n_skipped", n_total.alias("n_total")
     )
@@ -104,10 +105,10 @@ def compact(edges: DataFrame, kind: EdgeKind, max_list_length: int = MAX_LIST_LE
     return Rewrite(_in_table_terms(_with_unused_ids(lists, edges), kind), _compaction_report(lists, kind))
 
 
-def _append(edges: DataFrame, new_entries: DataFrame, first_edges: DataFrame) -> DataFrame:
-    """All edges, with piece 0 of each pair's new entries on its first edge and all other pieces as new edges."""
+def _append(edges: DataFrame, new_entries: DataFrame, with_room: DataFrame) -> DataFrame:
+    """All edges, with each pair's new entries on its edge ``with_room`` or, without one, on new edges."""
     lists = new_entries.groupBy(*_PAIR, "piece").agg(_as_list(F.struct(*_ENTRY)))
-    lists = materialize(lists.join(first_edges.withColumn("piece", F.lit(0)), [*_PAIR, "piece"], "left"))
+    lists = materialize(lists.join(with_room, _PAIR, "left"))
     additions = lists.where("edge_id IS NOT NULL").select("edge_id", F.col("entries").alias("added"))
     longer = F.coalesce(F.concat("entries", "added"), "entries", "added")
     extended = edges.join(additions, "edge_id", "left").select("edge_id", *_PAIR, longer.alias("entries"))

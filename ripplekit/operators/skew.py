@@ -36,16 +36,25 @@ class HotKeys:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None, most_per_key: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: int | None = None,
+        most_per_key: int | None = None,
+        min_tasks: int = 1,
     ) -> HotKeys | None:
-        """The keys that would overfill an even partition, or None. A low ``most_per_key`` saves the pass."""
+        """The keys that would overfill an even partition and have work for over ``min_tasks`` tasks, or None.
+
+        A known and low ``most_per_key`` saves the pass.
+        """
         spark = rows.sparkSession
-        if most_per_key is not None and most_per_key <= min_rows_per_task(spark):
+        harmless = min_tasks * min_rows_per_task(spark)
+        if most_per_key is not None and most_per_key <= harmless:
             return None
         partitions = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
         unsplit = cls([rows.schema[key].dataType for key in keys], partitions * _BUCKETS_PER_PARTITION, {})
         counts = dict(rows.groupBy(unsplit._bucket(keys)).count().collect())
-        even = max(sum(counts.values()) / partitions, min_rows_per_task(spark))
+        even = max(sum(counts.values()) / partitions, harmless)
         slices = {bucket: math.ceil(n / even / _SLICE_OF_PARTITION) for bucket, n in counts.items() if n > even}
         return cls(unsplit.key_types, unsplit.n_buckets, slices) if slices else None
 

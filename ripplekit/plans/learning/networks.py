@@ -24,6 +24,7 @@ from ripplekit.operators.risk.profiles import user_profile
 from ripplekit.sources.versions import VersionedTables
 from ripplekit.sources.workspace import Workspace
 
+# The default number of features, and of training steps.
 WIDTH = 5
 STEPS = 1500
 

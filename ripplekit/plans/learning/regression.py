@@ -23,6 +23,7 @@ from ripplekit.operators.ordering import number_in_order
 from ripplekit.sources.versions import VersionedTables
 from ripplekit.sources.workspace import Workspace
 
+# The default number of features.
 WIDTH = 8
 
 # A group with fewer examples gets no model of its own.

@@ -161,6 +161,13 @@ def test_a_list_that_is_too_long_for_one_row_goes_on_in_parallel_edges(spark, od
     assert_same_rows(split.report, whole.report)
 
 
+def test_a_full_list_is_not_extended(spark, odd):
+    deliveries, transfers = Workspace(spark, odd.path).tables("wallet_feed", "transfers")
+    merged = dicts(feed.merge(deliveries, transfers, TRANSFERS, max_list_length=1).edges)
+    assert all(row in merged for row in odd["transfers"] if row["transactions"])
+    assert entries_by_pair(merged, TRANSFERS) == merged_entries(odd, TRANSFERS)
+
+
 def test_other_collection_formats_work_too(spark, odd):
     loaded = upkeep.collection_save_and_load(spark, odd.path, file_format="parquet")
     assert_same_rows(loaded, [row.values() for row in odd["post_mortem"]])
