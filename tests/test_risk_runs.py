@@ -99,7 +99,9 @@ def test_the_next_day_imports_only_new_labels(spark, tmp_path, output):
     assert Workspace(spark, "", output).notes["risk_run"]["n_imported"] == 2
 
 
-def test_publishing_twice_leaves_one_document_per_touched_user(spark, tables, output):
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_publishing_twice_leaves_one_document_per_touched_user(spark, request, data, output):
+    tables = request.getfixturevalue(data)
     run, new = wallet.daily_run(tables), wallet.labels(tables) - wallet.saved_labels(tables)
     touched = new | run.sent_over_transfers
     expected = [(user, f"wallet_users/{user}", user in new, *run.user_scores(user)) for user in touched]
