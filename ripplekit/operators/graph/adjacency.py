@@ -31,7 +31,7 @@ _EDGE_SALT = "_edge_salt"
 
 
 @contextmanager
-def pinned(edges: DataFrame, n_vertices: int = 0) -> Iterator[Adjacency]:
+def pinned(edges: DataFrame) -> Iterator[Adjacency]:
     """Pin a (src, dst, ...) table and set the session up for a loop over it.
 
     Whatever is built on the adjacency must be computed before the block ends.
@@ -41,7 +41,7 @@ def pinned(edges: DataFrame, n_vertices: int = 0) -> Iterator[Adjacency]:
         folder = scratch_folder(spark)
         cleanup.callback(folder.remove)
         edges, n_edges = materialize_counted(edges, folder)
-        partitions = partitions_for(spark, max(n_edges, n_vertices))
+        partitions = partitions_for(spark, n_edges)
         cleanup.enter_context(sql_settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}))
         yield Adjacency(edges, n_edges, partitions, cleanup)
 

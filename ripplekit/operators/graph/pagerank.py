@@ -24,7 +24,7 @@ from ripplekit.operators.graph.vectors import has_settled
 from ripplekit.operators.lineage import Loop, materialize
 from ripplekit.operators.skew import salted_join
 
-# The part of a rank that follows links, and the length of a run of fixed length.
+# The part of a rank that follows links, and the default number of iterations.
 DAMPING = 0.85
 ITERATIONS = 100
 

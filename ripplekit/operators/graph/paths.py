@@ -44,22 +44,21 @@ def nearest_start(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def components(graph: Graph) -> DataFrame:
     """The graph's vertices with ``component``, a number shared by those that links connect in any direction.
 
-    Every vertex joins the cluster of the lowest-numbered vertex within some hops, and the clusters become
-    the vertices of a smaller graph, until no link is left. Numbers are scrambled anew each time, so even a
+    Connected vertices are gathered into clusters, which become the vertices of a smaller graph, until no link
+    is left. At first each destination joins its lowest source, which cheaply removes most leaves. After that
+    each vertex joins the lowest-numbered one within some hops. Numbers are scrambled anew each time, so even a
     long chain shrinks by a constant factor. ``xxhash64`` maps single BIGINTs one to one, so none collide.
     """
     loop = Loop(graph.links.sparkSession)
-    members = graph.vertices.select("node", F.col("node").alias("component"))
-    links, n_links = materialize_counted(_undirected(graph.links))
+    clusters = materialize(graph.links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("cluster")))
+    joined = graph.vertices.select("node").join(clusters, "node", "left")
+    members = joined.select("node", F.coalesce("cluster", "node").alias("component"))
+    links, n_links = materialize_counted(_between_clusters(graph.links, clusters))
     while n_links:
         clusters = _clusters(links, min(_HOPS_PER_CONTRACTION, n_links))
         moved = salted_join(members, clusters.withColumnRenamed("node", "component"), "component", "left")
         members = loop.save(moved.select("node", F.coalesce("cluster", F.xxhash64("component")).alias("component")))
-        contracted = links
-        for end in ENDS:
-            contracted = salted_join(contracted, clusters.withColumnRenamed("node", end), end, keys_like=links)
-            contracted = contracted.drop(end).withColumnRenamed("cluster", end)
-        links, n_links = materialize_counted(_undirected(contracted))
+        links, n_links = materialize_counted(_between_clusters(links, clusters))
     return graph.vertices.join(members, "node")
 
 
@@ -75,6 +74,11 @@ def _clusters(links: DataFrame, hops: int) -> DataFrame:
         return materialize(clusters)
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    """Each link between two different nodes once, from the lower to the higher."""
-    return links.where("src <> dst").select(F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")).distinct()
+def _between_clusters(links: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each link between two different clusters once, from the lower to the higher. A node is its own by default."""
+    renamed = links.select(*ENDS)
+    for end in ENDS:
+        renamed = salted_join(renamed, clusters.withColumnRenamed("node", end), end, "left", keys_like=links)
+        renamed = renamed.withColumn(f"{end}_cluster", F.coalesce("cluster", end)).drop("cluster")
+    lower, higher = (pick("src_cluster", "dst_cluster") for pick in (F.least, F.greatest))
+    return renamed.where(lower < higher).select(lower.alias("src"), higher.alias("dst")).distinct()

@@ -15,8 +15,9 @@ from ripplekit.session import min_rows_per_task
 
 SALT = "_salt"
 
-_BUCKETS_PER_PARTITION = 64
+# Beyond this many partitions, a key is hot from the same share of all rows, so that the counts stay few.
 _MAX_PARTITIONS = 4096
+_BUCKETS_PER_PARTITION = 64
 
 # A hot key is cut into slices that each fill at most this part of an even partition.
 _SLICE_OF_PARTITION = 1 / 8

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ class Landing:
         """A full batch's worth of the files that have arrived, as a table that tells which keys are hot."""
         reader = self.workspace.spark.read.schema(SCHEMAS[self.table])
         landed = reader.parquet(self.path)
-        files = sorted(landed.inputFiles())
+        files = sorted(map(unquote, landed.inputFiles()))
         stride = math.ceil(len(files) / FILES_PER_BATCH)
         return reader.parquet(*files[::stride]) if stride > 1 else landed
 

@@ -15,7 +15,10 @@ from tests.support import AS_IF_LARGE, Tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC and has daylight saving, as no result may depend on it."""
+    """The time zone is far from UTC and has daylight saving, as no result may depend on it.
+
+    Spark starts in an empty folder, so that its Python workers cannot import the package from the checkout.
+    """
     options = {
         "spark.checkpoint.dir": tmp_path_factory.mktemp("shared"),
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
@@ -23,10 +26,11 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": 4,
-        "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", options)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -47,7 +51,7 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample():
     """The sample tables. TEST_TABLES chooses another folder of TEST_DATA_DIR than the smallest."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_TABLES", "sf0.001"))
+    return Tables(Path(os.environ["TEST_DATA_DIR"]).absolute() / os.environ.get("TEST_TABLES", "sf0.001"))
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ from ripplekit.plans.risk.runs import risk_incremental_run
 from ripplekit.sources.folders import Folder
 from ripplekit.sources.workspace import Workspace
 from ripplekit.streaming import ledger, regression, risk
-from ripplekit.streaming.landing import REPLAY_BATCHES
+from ripplekit.streaming.landing import REPLAY_BATCHES, Landing
 from tests.brute_force import models, wallet
 from tests.odd_rows import JULY, entry
 from tests.support import Stopped, Tables, after, assert_same_rows, dicts, stopped_at, write_rows
@@ -72,6 +72,14 @@ def test_a_table_of_several_files_is_replayed_in_place(spark, odd, tmp_path, out
     assert Workspace(spark, str(tmp_path), output).version.number == REPLAY_BATCHES
 
 
+def test_hot_keys_are_judged_from_a_bounded_number_of_files(spark, odd, tmp_path, monkeypatch):
+    folder = tmp_path / "long history"
+    for number in range(6):
+        write_rows(folder / f"{number}.parquet", "wallet_feed", odd["wallet_feed"][:1])
+    monkeypatch.setattr("ripplekit.streaming.landing.FILES_PER_BATCH", 2)
+    assert Landing.of(Workspace(spark, odd.path), "wallet_feed", str(folder)).typical_batch().count() == 2
+
+
 def test_before_anything_has_arrived_the_result_is_empty(spark, odd, tmp_path):
     for job in (ledger.stream_edge_counts, ledger.stream_risk_alerts, regression.stream_linreg_daily_refit):
         assert job(spark, odd.path, landing_dir=str(tmp_path)).isEmpty()
