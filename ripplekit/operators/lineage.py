@@ -6,9 +6,11 @@ knows their true size when it plans a join, and reads only the columns that it n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from ripplekit.session import shared_folder
 from ripplekit.sources.folders import Folder, FreshFolder
 from ripplekit.sources.versions import VersionedTables
 
+Arguments = ParamSpec("Arguments")
+
 _scratch_folders: ContextVar[list[FreshFolder]] = ContextVar("scratch_folders")
 
 
@@ -37,6 +41,23 @@ def scratch_space() -> Iterator[None]:
             folder.remove()
 
 
+def tidy(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make ``job`` remove the intermediate results that it wrote, but for those that its own result reads."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        still_needed = _scratch_folders.get([])
+        with scratch_space():
+            result = job(*args, **kwargs)
+            if written := _scratch_folders.get():
+                read = {name for file in result.inputFiles() for name in file.split("/")[:-1]}
+                still_needed.extend(folder for folder in written if folder.name in read)
+                written[:] = [folder for folder in written if folder.name not in read]
+        return result
+
+    return run
+
+
 def scratch_folder(spark: SparkSession) -> FreshFolder:
     """A new folder inside the shared one, which the enclosing `scratch_space` will remove."""
     folder = FreshFolder(Folder(spark, shared_folder(spark)), "scratch")

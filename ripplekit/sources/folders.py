@@ -89,7 +89,8 @@ class FreshFolder(Folder):
     """A subfolder with a new random name. It can hold only what this run wrote, so it alone may be removed."""
 
     def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
