@@ -49,9 +49,17 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def data_dir():
+    """The folder that holds the sample tables at each scale. Tests that need it are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"]).absolute()
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir):
     """The sample tables. TEST_TABLES chooses another folder of TEST_DATA_DIR than the smallest."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]).absolute() / os.environ.get("TEST_TABLES", "sf0.001"))
+    return Tables(data_dir / os.environ.get("TEST_TABLES", "sf0.001"))
 
 
 @pytest.fixture(scope="session")
@@ -65,11 +73,14 @@ def empty(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def _finished_cases(request, spark, sample, odd, empty):
+def _finished_cases(request, spark, odd, empty):
     """Run the cases of all selected tests. Jobs on small tables mostly wait for planning, so they overlap well."""
+    tables = {"odd": odd, "empty": empty}
+    if "TEST_DATA_DIR" in os.environ:
+        tables["sample"] = request.getfixturevalue("sample")
 
     def run(case):
-        case.tables = {"sample": sample, "odd": odd, "empty": empty}[case.data]
+        case.tables = tables[case.data]
         session = spark.newSession()
         with sql_settings(session, AS_IF_LARGE if case.data == "odd" else {}), scratch_space():
             report = case.job(session, case.tables.path, **case.options)
@@ -78,11 +89,12 @@ def _finished_cases(request, spark, sample, odd, empty):
 
     cases = [item.callspec.params["case"] for item in request.session.items if "case" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        return {case: pool.submit(run, case) for case in cases}
+        return {case: pool.submit(run, case) for case in cases if case.data in tables}
 
 
 @pytest.fixture
 def case(request, _finished_cases):
+    request.getfixturevalue(request.param.data)
     return _finished_cases[request.param].result()
 
 
