@@ -73,7 +73,7 @@ def nearest_neighbours(
     floors = index.search(queries, k, _BEAM_WIDTH, 1.0).where(F.col("rank") == k)
     floors = floors.select(F.col("query_id").alias("id"), "score")
     floored = queries.join(floors, "id", "left").select("id", "vector", F.coalesce("score", "floor").alias("floor"))
-    return staged(index.search(floored, k, width, ratio))
+    return index.filled_up(staged(index.search(floored, k, width, ratio)), queries, k)
 
 
 @dataclass(frozen=True)
@@ -171,6 +171,17 @@ class _Index:
         tiles = tiled(probes, "block", "page").cogroup(tiled(self.postings, "page", "block"))
         return _ranked(tiles.applyInArrow(lambda block, page: _best_matches(block, page, k, dimension), _MATCHES), k)
 
+    def filled_up(self, found: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+        """Let the queries whose lists held fewer than ``k`` other vectors read ever more lists, without pruning."""
+        width = 1
+        while width < len(self.router.graph.centroids):
+            served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+            if (short := queries.join(served, "id", "left_anti")).isEmpty():
+                break
+            width *= _BEAM_WIDTH
+            found = staged(_ranked(found.union(self.search(short, k, width, math.inf)).drop("rank"), k))
+        return found
+
 
 def _per_list(rows: DataFrame, lists: Column) -> DataFrame:
     return staged(rows.withColumn("list", lists)).withColumn("list", F.explode("list"))
