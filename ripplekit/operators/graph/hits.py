@@ -2,7 +2,7 @@
 
 From hubs of 1, an iteration sums hubs into authorities and then those new authorities into hubs, and both are
 scaled to sum 1. Scaling changes no proportion, so it is done only between blocks of iterations, and a block
-is one Spark job. Blocks that could no longer change any proportion are skipped.
+is one Spark job.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import zero_below
-from ripplekit.operators.frames import observed, union_all
+from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph.adjacency import pinned
 from ripplekit.operators.graph.model import Graph, attach
-from ripplekit.operators.graph.vectors import SCORE_FLOOR, has_settled, normalize
+from ripplekit.operators.graph.vectors import SCORE_FLOOR, normalize
 from ripplekit.operators.lineage import Loop, materialize
-from ripplekit.operators.skew import salted_join
 
 # The default number of iterations, and the number that routine jobs use.
 ITERATIONS = 100
@@ -57,14 +56,12 @@ def score_link_ends(
     with pinned(links) as outward:
         inward = outward.reversed()
         ones = outward.edges.select(F.col("src").alias("node"), F.lit(1.0).alias("score")).distinct()
-        hubs, settled = _rescale(loop.state(ones), within) if loop.step else (ones, False)
-        while not settled and (steps := min(_ITERATIONS_PER_SAVE, iterations - 1 - loop.step)):
-            grown = hubs
+        hubs = _rescaled(loop.state(ones), loop, within) if loop.step else ones
+        while steps := min(_ITERATIONS_PER_SAVE, iterations - 1 - loop.step):
             for _ in range(steps - 1):
-                grown = inward.send(outward.send(grown, weighted_sum), weighted_sum)
-            grown = inward.send(outward.send(grown, weighted_sum), weighted_sum, *graph_columns)
-            block = grown.join(hubs.toDF("node", "earlier").hint("shuffle_hash"), "node")
-            hubs, settled = _rescale(loop.save(block, steps), within)
+                hubs = inward.send(outward.send(hubs, weighted_sum), weighted_sum)
+            hubs = inward.send(outward.send(hubs, weighted_sum), weighted_sum, *graph_columns)
+            hubs = _rescaled(loop.save(loop.measure(hubs, F.sum("score").alias("total")), steps), loop, within)
         authorities = outward.send(hubs, weighted_sum, *graph_columns)
         hubs = inward.send(authorities.drop(*within), weighted_sum, *graph_columns)
         both = (scores.withColumn("role", F.lit(role)) for role, scores in zip(ROLES, (authorities, hubs)))
@@ -74,12 +71,8 @@ def score_link_ends(
     return scores.select(*within, "role", "node", zero_below("score", SCORE_FLOOR))
 
 
-def _rescale(block: DataFrame, within: Sequence[str]) -> tuple[DataFrame, bool]:
-    """A block's hubs scaled to sum 1 in each graph, and whether all graphs have settled."""
-    totals = block.groupBy(*within).agg(F.sum("score").alias("total"), has_settled("score", "earlier").alias("settled"))
-    if not within:
-        total, settled = totals.first()
-        return block.select("node", (F.col("score") / (total or 1.0)).alias("score")), settled
-    totals, seen = observed(totals, F.count_if(~F.col("settled")).alias("unsettled"))
-    scaled = salted_join(block, materialize(totals), within).withColumn("score", F.col("score") / F.col("total"))
-    return scaled.select("node", "score"), not seen.get["unsettled"]
+def _rescaled(hubs: DataFrame, loop: Loop, within: Sequence[str]) -> DataFrame:
+    """The hubs that ``loop`` saved last, scaled to sum 1 in each graph."""
+    if within:
+        return normalize(hubs, "score", within).select("node", "score")
+    return hubs.select("node", (F.col("score") / (loop.history[-1]["total"] or 1.0)).alias("score"))

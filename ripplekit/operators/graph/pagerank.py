@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplekit.operators.frames import union_all
+from ripplekit.operators.frames import small_frame
 from ripplekit.operators.graph.adjacency import Adjacency, pinned
 from ripplekit.operators.graph.model import Graph, attach, with_probability
-from ripplekit.operators.graph.vectors import has_settled
 from ripplekit.operators.lineage import Loop, materialize
 from ripplekit.operators.skew import salted_join
 
@@ -47,6 +47,12 @@ class Solution:
     iterations: int
     converged: bool
 
+    def checked(self) -> Solution:
+        """This solution, or an error if it has not converged."""
+        if not self.converged:
+            raise ArithmeticError(f"PageRank has not converged after {self.iterations} iterations")
+        return self
+
 
 def iterate(
     graph: Graph,
@@ -62,48 +68,40 @@ def iterate(
 
     ``restart`` and ``start`` are expressions over the vertices that each sum to 1; the restart is even by
     default, and the start equal to it. The damped rank of a vertex without outbound links is lost unless
-    ``recycle_dead_ends`` gives it out again. Once a block of iterations only scales all ranks alike, the
-    remaining blocks are applied as one factor. A resumable ``loop`` goes on after its last saved iteration.
+    ``recycle_dead_ends`` gives it out again. A resumable ``loop`` goes on after its last saved iteration.
     """
     _check(damping, iterations)
     loop = loop or Loop(graph.links.sparkSession)
     edges, initial = _with_pool(graph, damping, restart, start, recycle_dead_ends)
     ranks = loop.state(initial)
-    measures = [F.max(F.try_divide("rank", "earlier")).alias("growth"), has_settled("rank", "earlier").alias("settled")]
     with pinned(edges) as adjacency:
-        while to_go := iterations - loop.step:
-            n_blocks = to_go // _ITERATIONS_PER_SAVE
-            if n_blocks and loop.history and loop.history[-1].get("settled"):
-                scaled = F.col("rank") * (loop.history[-1]["growth"] or 0.0) ** n_blocks
-                ranks = loop.save(ranks.withColumn("rank", scaled), n_blocks * _ITERATIONS_PER_SAVE)
-            else:
-                steps = min(_ITERATIONS_PER_SAVE, to_go)
-                block = loop.measure(_block(adjacency, ranks, steps), *measures)
-                ranks = loop.save(block.drop("earlier"), steps)
+        while steps := min(_ITERATIONS_PER_SAVE, iterations - loop.step):
+            ranks = loop.save(_iterates(adjacency, ranks, steps)[-1], steps)
     return attach(graph.vertices, ranks)
 
 
 def trace(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
-    """For each iteration of `iterate`: total rank, the greatest share of it, and how far all shares moved."""
+    """For each iteration of `iterate`: total rank, the greatest share of it, and how far all shares moved.
+
+    The vectors of a block are partitioned alike. They are put side by side, reduced to their few figures, and
+    replaced by those of the next block.
+    """
     _check(damping, iterations)
+    spark = graph.links.sparkSession
     edges, ranks = _with_pool(graph, damping)
-    blocks = [ranks.withColumn("iteration", F.lit(0))]
+    loop, rows, totals = Loop(spark), [], [1.0]
     with pinned(edges) as adjacency:
-        for done in range(0, iterations, _ITERATIONS_PER_TRACE):
-            iterates = _iterates(adjacency, ranks, min(_ITERATIONS_PER_TRACE, iterations - done))
-            numbered = (vector.withColumn("iteration", F.lit(i)) for i, vector in enumerate(iterates, done + 1))
-            blocks.append(materialize(union_all(*numbered)))
-            ranks = blocks[-1].where(F.col("iteration") == done + len(iterates)).drop("iteration")
-
-    history = union_all(*blocks).where("node >= 0")
-    shares = _with_total_rank(history).withColumn("share", F.try_divide("rank", "total_rank"))
-    change = F.abs(F.col("share") - F.lag("share").over(Window.partitionBy("node").orderBy("iteration")))
-    return (
-        shares.withColumn("change", change)
-        .where("iteration > 0")
-        .groupBy("iteration", "total_rank")
-        .agg(F.max("share").alias("max_share"), F.sum("change").alias("share_change"))
-    )
+        while graph.n_vertices and (steps := min(_ITERATIONS_PER_TRACE, iterations - loop.step)):
+            names = [f"rank_{step}" for step in range(steps + 1)]
+            block = _side_by_side([ranks, *_iterates(adjacency, ranks, steps)], names)
+            block = loop.save(loop.measure(block, *(_total(name, totals[-1]) for name in names[1:])), steps)
+            totals = [totals[-1], *(loop.history[-1][name] for name in names[1:])]
+            shares = [F.try_divide(name, F.lit(total)) for name, total in zip(names, totals)]
+            figures = (F.struct(F.max(share), F.sum(F.abs(share - earlier))) for earlier, share in pairwise(shares))
+            for total, figure in zip(totals[1:], block.where("node >= 0").agg(*figures).first()):
+                rows.append((len(rows) + 1, total, *figure))
+            ranks = block.select("node", F.col(names[-1]).alias("rank"))
+    return small_frame(spark, rows, "iteration INT, total_rank DOUBLE, max_share DOUBLE, share_change DOUBLE")
 
 
 def solve(
@@ -176,24 +174,25 @@ def _iterates(adjacency: Adjacency, ranks: DataFrame, steps: int) -> list[DataFr
 
 def _block(adjacency: Adjacency, ranks: DataFrame, steps: int) -> DataFrame:
     """(node, rank, earlier): the ranks after ``steps`` more iterations, beside the present ones."""
-    earlier = ranks.withColumnRenamed("rank", "earlier")
-    return _iterates(adjacency, ranks, steps)[-1].join(earlier.hint("shuffle_hash"), "node", "left")
+    return _side_by_side([ranks, _iterates(adjacency, ranks, steps)[-1]], ["earlier", "rank"])
 
 
-def _with_total_rank(history: DataFrame) -> DataFrame:
-    """Add each iteration's total to the last digit; the drift of a plain sum would pass for a change of shares.
+def _side_by_side(vectors: list[DataFrame], names: list[str]) -> DataFrame:
+    """The nodes of the last vector, with their rank in each under its name."""
+    *earlier, joined = (vector.withColumnRenamed("rank", name) for vector, name in zip(vectors, names, strict=True))
+    for vector in earlier:
+        joined = joined.join(vector.hint("shuffle_hash"), "node", "left")
+    return joined
 
-    Ranks that are rounded to the last digit of a larger number add up exactly, and what rounding leaves is tiny.
-    """
 
-    def with_sum(rows: DataFrame, total: Column) -> DataFrame:
-        one_per_iteration = F.broadcast(rows.groupBy("iteration").agg(total))
-        return history.join(one_per_iteration, "iteration")
+def _total(name: str, at_most: float) -> Column:
+    """The sum of the vertices' ranks to the last digit; the drift of a plain sum would pass for a change of shares.
 
-    rank, larger = F.col("rank"), F.col("larger")
-    rounded = rank + larger - larger
-    with_larger = with_sum(history, (2 * F.sum(rank)).alias("larger"))
-    return with_sum(with_larger, (F.sum(rounded) + F.sum(rank - rounded)).alias("total_rank"))
+    Ranks that are rounded to the last digit of a larger number add up exactly, and what rounding leaves is tiny.
+    """
+    rank = F.when(F.col("node") >= 0, F.col(name))
+    rounded = rank + 2 * at_most - 2 * at_most
+    return (F.sum(rounded) + F.sum(rank - rounded)).alias(name)
 
 
 def _with_pool(

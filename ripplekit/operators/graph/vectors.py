@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +13,6 @@ from ripplekit.operators.skew import salted_join
 # Final scores below this are given as 0.
 SCORE_FLOOR = 1e-30
 
-# A score below this that grows more slowly than the rest stays far below the floor.
-_NEGLIGIBLE = SCORE_FLOOR * 1e-12
-
-# The relative spread of growth within which scores count as growing alike.
-_ALIKE = 1e-11
-
 
 def normalize(
     rows: DataFrame, column: str, within: Sequence[str] = (), norm: Callable[[Column], Column] = F.sum
@@ -31,14 +24,3 @@ def normalize(
     norms = rows.groupBy(*within).agg(norm(F.abs(column)).alias("_norm"))
     with_norm = salted_join(rows, norms, within) if within else rows.withColumn("_norm", norms.scalar())
     return with_norm.withColumn(column, or_zero(F.try_divide(column, "_norm"))).drop("_norm")
-
-
-def has_settled(score: str, earlier: str) -> Column:
-    """The aggregate that tells whether all scores grew alike over a block of steps; true without any.
-
-    Under positive weights, the spread between the fastest and the slowest growth cannot widen from one block
-    to the next (the Collatz-Wielandt bounds). Once it is negligible, further blocks would only scale the scores.
-    """
-    growth = F.coalesce(F.try_divide(score, earlier), F.when(F.col(score) > 0, math.inf))
-    slowest = F.min(F.when(F.col(earlier) >= _NEGLIGIBLE, growth))
-    return F.coalesce(F.max(growth) <= slowest * (1 + _ALIKE), F.count(growth) == 0)

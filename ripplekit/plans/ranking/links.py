@@ -17,14 +17,16 @@ from ripplekit.operators.graph import hits, pagerank, validation
 from ripplekit.operators.graph.model import Graph, attach, with_probability
 from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
 from ripplekit.operators.graph.vectors import normalize
-from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.lineage import Loop, materialize, tidy
 from ripplekit.operators.ordering import top
 from ripplekit.sources.workspace import Workspace
 
 _TABLES = ("link_vertices", "link_edges")
 _STATIONARY = "stationary_ranks"
+_EARLIER = "earlier_ranks"
 
 
+@tidy
 def pagerank_run(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +45,7 @@ def pagerank_run(
     return _publish(workspace, "pagerank", _with_share(ranks.select("vertex_id", "rank")))
 
 
+@tidy
 def hits_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = hits.ITERATIONS
 ) -> DataFrame:
@@ -56,11 +59,13 @@ def hits_scores(
     return _publish(workspace, "hits", scores.select("vertex_id", "authority", "hub"))
 
 
+@tidy
 def hits_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The routine HITS run: ``hits_scores`` with 50 iterations in place of 100."""
     return hits_scores(spark, data_dir, output_dir, iterations=hits.ROUTINE_ITERATIONS)
 
 
+@tidy
 def link_transition_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``link_transitions``: one row per linked pair, with probabilities that sum to 1 for each source."""
     workspace = Workspace(spark, data_dir, output_dir)
@@ -68,6 +73,7 @@ def link_transition_weights(spark: SparkSession, data_dir: str, output_dir: str
     return workspace.store("link_transitions", with_probability(links))
 
 
+@tidy
 def link_stochastic_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check that each vertex's outbound weights sum to 1, and show where rank would drain away."""
     workspace = Workspace(spark, data_dir, output_dir)
@@ -75,6 +81,7 @@ def link_stochastic_audit(spark: SparkSession, data_dir: str, output_dir: str |
     return audit.withColumnRenamed("id", "vertex_id")
 
 
+@tidy
 def pagerank_step_from_prior(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, damping: float = DAMPING
 ) -> DataFrame:
@@ -86,6 +93,7 @@ def pagerank_step_from_prior(
     return pagerank.push_once(graph, start, damping).select("vertex_id", start.alias("start_rank"), "inflow", "rank")
 
 
+@tidy
 def pagerank_random_start(
     spark: SparkSession,
     data_dir: str,
@@ -103,6 +111,7 @@ def pagerank_random_start(
     return _with_share(ranks.select("vertex_id", "start_rank", "rank"))
 
 
+@tidy
 def pagerank_convergence_trace(
     spark: SparkSession,
     data_dir: str,
@@ -119,6 +128,7 @@ def pagerank_convergence_trace(
     return trace.withColumn("share_change", zero_below("share_change", 1e-9))
 
 
+@tidy
 def pagerank_converged(
     spark: SparkSession,
     data_dir: str,
@@ -137,6 +147,7 @@ def pagerank_converged(
     return _store_solution(workspace, solution)
 
 
+@tidy
 def pagerank_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -145,30 +156,43 @@ def pagerank_refresh(
     since: str = "2025-07-01",
     damping: float = DAMPING,
     tolerance: float = pagerank.TOLERANCE,
+    max_iterations: int = pagerank.MAX_ITERATIONS,
 ) -> DataFrame:
-    """Update ``stationary_ranks`` for the links added ``since`` a time, starting from the stored ranks.
+    """Update ``stationary_ranks`` for the links added ``since`` a time, starting from the ranks before them.
 
-    If none are stored, the earlier links are ranked and stored first. The stored ranks are replaced only once
-    the refresh has finished. Returns both ranks, and each vertex's number of new inbound rows.
+    Those are kept as ``earlier_ranks``, and are worked out first unless they are stored for this cutoff and these
+    links. ``stationary_ranks`` is replaced only once the refresh has converged; it is an error if it does not.
+    Returns both ranks, and each vertex's number of new inbound rows.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     is_new = F.col("added_at") >= F.lit(str(datetime.fromisoformat(since))).cast("timestamp_ntz")
     earlier_weight = F.when(is_new, 0.0).otherwise(F.col("weight")).alias("earlier_weight")
     rows = _weighted_rows(workspace).select("src", "dst", "weight", earlier_weight, F.when(is_new, 1).alias("n_new"))
     current = Graph.of(_vertices(workspace), rows)
-    if not workspace.is_stored(_STATIONARY):
+
+    def solve_from(table: str, graph: Graph) -> pagerank.Solution:
+        start = None
+        if workspace.is_stored(table):
+            before = workspace.table(table).withColumnRenamed("rank", "rank_before")
+            graph = replace(graph, vertices=graph.vertices.join(before, "vertex_id", "left"))
+            start = F.coalesce("rank_before", pagerank.even_share(graph))
+        return pagerank.solve(graph, damping, tolerance=tolerance, max_iterations=max_iterations, start=start).checked()
+
+    earlier_id = workspace.fingerprint(_TABLES, since, damping, tolerance)
+    if workspace.notes.get(_EARLIER) != earlier_id:
         links = current.links.where("earlier_weight > 0").withColumn("weight", F.col("earlier_weight"))
-        _store_solution(workspace, pagerank.solve(replace(current, links=links), damping, tolerance=tolerance))
+        earlier = solve_from(_STATIONARY, replace(current, links=links))
+        with workspace.new_version() as version:
+            version.replace(_EARLIER, earlier.ranks.select("vertex_id", "rank"))
+            version.notes[_EARLIER] = earlier_id
 
-    before = workspace.table(_STATIONARY).withColumnRenamed("rank", "rank_before")
-    started = replace(current, vertices=current.vertices.join(before, "vertex_id", "left"))
-    start = F.coalesce("rank_before", pagerank.even_share(current))
-    refreshed = pagerank.solve(started, damping, tolerance=tolerance, start=start)
+    refreshed = solve_from(_EARLIER, current)
     _store_solution(workspace, refreshed)
     ranks = attach(refreshed.ranks, current.inbound_sum("n_new", "n_new_links"))
     return ranks.select("vertex_id", "rank_before", F.col("rank").alias("rank_after"), "n_new_links")
 
 
+@tidy
 def approx_pagerank_top(
     spark: SparkSession,
     data_dir: str,
@@ -177,10 +201,15 @@ def approx_pagerank_top(
     k: int = 50,
     damping: float = DAMPING,
     relative_error: float = 0.05,
+    max_iterations: int = pagerank.MAX_ITERATIONS,
 ) -> DataFrame:
-    """The ``k`` highest-ranked vertices, iterating only until their ranks are provably within the error."""
+    """The ``k`` highest-ranked vertices, iterating only until their ranks are provably within the error.
+
+    It is an error if ``max_iterations`` do not suffice.
+    """
     graph = _graph(Workspace(spark, data_dir, output_dir))
-    ranks = pagerank.solve(graph, damping, tolerance=relative_error, leaders=k).ranks
+    solution = pagerank.solve(graph, damping, tolerance=relative_error, max_iterations=max_iterations, leaders=k)
+    ranks = solution.checked().ranks
     return top(ranks, k, [F.desc("rank"), "vertex_id"]).select("vertex_id", "place", F.col("rank").alias("est_rank"))
 
 

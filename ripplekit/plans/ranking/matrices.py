@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ripplekit.operators.graph.hits import ROUTINE_ITERATIONS
 from ripplekit.operators.graph.matrices import Matrices
 from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
+from ripplekit.operators.lineage import tidy
 from ripplekit.sources.workspace import Workspace
 
 
+@tidy
 def matrix_to_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, orientation: str = "column_to_row"
 ) -> DataFrame:
@@ -23,6 +25,7 @@ def matrix_to_edges(
     return workspace.store("matrix_edges", matrices.edges(orientation), along_with=others)
 
 
+@tidy
 def matrix_pagerank_batch(
     spark: SparkSession,
     data_dir: str,
@@ -38,6 +41,7 @@ def matrix_pagerank_batch(
     return matrices.pagerank(iterations, damping)
 
 
+@tidy
 def matrix_hits_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = ROUTINE_ITERATIONS
 ) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ripplekit.operators.graph import hits, pagerank
 from ripplekit.operators.graph.model import Graph, attach, sum_parallel
 from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
-from ripplekit.operators.lineage import materialize
+from ripplekit.operators.lineage import materialize, tidy
 from ripplekit.operators.skew import salted_join
 from ripplekit.sources.workspace import Workspace
 
 
+@tidy
 def trade_graph_hits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = hits.ROUTINE_ITERATIONS
 ) -> DataFrame:
@@ -25,6 +26,7 @@ def trade_graph_hits(
     return scores.select(kind.alias("kind"), F.col("node").alias("id"), "n_lines", "score")
 
 
+@tidy
 def nation_trade_pagerank(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from ripplekit.operators.graph import hits, pagerank
 from ripplekit.operators.graph.model import Graph, attach
 from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
 from ripplekit.operators.graph.vectors import SCORE_FLOOR
+from ripplekit.operators.lineage import tidy
 from ripplekit.operators.ordering import top
 from ripplekit.operators.risk.edges import TRANSFERS, kind_and_id
 from ripplekit.operators.risk.labels import current_labels, with_is_label
@@ -19,17 +20,28 @@ from ripplekit.plans.wallet.structure import payment_graph
 from ripplekit.sources.workspace import Workspace
 
 
+@tidy
 def transfer_pagerank(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, damping: float = DAMPING
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    damping: float = DAMPING,
+    max_iterations: int = pagerank.MAX_ITERATIONS,
 ) -> DataFrame:
-    """Rank users by where the money flows, with converged PageRank over transfers weighted by amount."""
+    """Rank users by where the money flows, with converged PageRank over transfers weighted by amount.
+
+    It is an error if ``max_iterations`` do not suffice.
+    """
     users, transfers = Workspace(spark, data_dir, output_dir).tables("wallet_users", "transfers")
     amounts = transfers.select("src", "dst", F.explode("transactions.amount").alias("weight")).where("weight > 0")
     graph = Graph.of(users.select(F.col("user_id").alias("id")), amounts)
-    ranks = attach(pagerank.solve(graph, damping).ranks, graph.inbound_sum("weight", "amount_in"))
+    solution = pagerank.solve(graph, damping, max_iterations=max_iterations).checked()
+    ranks = attach(solution.ranks, graph.inbound_sum("weight", "amount_in"))
     return ranks.select(F.col("id").alias("user_id"), "amount_in", "rank")
 
 
+@tidy
 def label_anchored_pagerank(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +68,7 @@ def label_anchored_pagerank(
     return ranks.select(F.col("id").alias("user_id"), "is_label", zero_below("rank", SCORE_FLOOR))
 
 
+@tidy
 def user_device_hits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = hits.ROUTINE_ITERATIONS
 ) -> DataFrame:
@@ -64,6 +77,7 @@ def user_device_hits(
     return scores.select(*kind_and_id("id"), F.greatest("authority", "hub").alias("score"))
 
 
+@tidy
 def monthly_transfer_leaders(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ import pytest
 
 from ripplekit.catalog import sql_definition
 from ripplekit.operators.graph import hits, pagerank
+from ripplekit.operators.graph.adjacency import Adjacency
 from ripplekit.operators.graph.matrices import Matrices
 from ripplekit.operators.graph.model import Graph
 from ripplekit.operators.lineage import Loop
@@ -49,11 +50,11 @@ def test_rank_drains_away_at_a_dead_end(spark):
     [([(a, b) for a in range(3) for b in range(4)], 0.85), ([(0, 1), (1, 0), (2, 0), (3, 0)], 1.0)],
     ids=["draining", "swinging"],
 )
-def test_skipping_settled_blocks_changes_no_rank(spark, pairs, damping):
-    with watching(Loop, "save") as saves:
+def test_every_iteration_runs_even_after_the_ranks_have_settled(spark, pairs, damping):
+    with watching(Adjacency, "send") as steps:
         ranks = pagerank.iterate(graph_of(spark, 4, pairs), 103, damping)
     expected = SmallGraph(range(4), [(*pair, 1) for pair in pairs]).rank_history(103, damping)[-1]
-    assert saves.call_count <= 4
+    assert steps.call_count == 103
     assert column(ranks, "rank") == pytest.approx(expected, rel=1e-10, abs=0)
 
 
@@ -65,11 +66,17 @@ def test_hits_worked_out_by_hand(spark):
     assert column(hits.hits(graph, 0), "hub") == [1] * 4
 
 
+def test_every_hits_iteration_runs_on_a_graph_that_settles_at_once(spark):
+    with watching(Adjacency, "send") as half_steps:
+        scores = hits.hits(graph_of(spark, 3, [(0, 1), (0, 2)]), 50)
+    assert half_steps.call_count == 2 * 50 and column(scores, "authority") == [0, 0.5, 0.5]
+
+
 def test_a_graph_without_links(spark):
     graph = graph_of(spark, 4, [])
     assert column(pagerank.iterate(graph, 3), "rank") == pytest.approx([0.15**3 / 4] * 4)
     assert column(pagerank.solve(graph).ranks, "rank") == pytest.approx([1 / 4] * 4)
-    assert column(hits.hits(graph), "authority") == [0] * 4
+    assert column(hits.hits(graph, 7), "authority") == [0] * 4
 
 
 def test_a_stopped_pagerank_run_goes_on(spark, odd, output, as_if_large):
@@ -179,13 +186,32 @@ def test_a_refresh_replaces_the_stored_ranks_only_when_it_has_finished(spark, re
     before, after = earlier.stationary_ranks(), current.stationary_ranks()
     with stopped_at(pagerank, "solve", call=2):
         links.pagerank_refresh(spark, tables.path, output)
-    assert_same_rows(Workspace(spark, tables.path, output).table("stationary_ranks"), current.rows(before), SOLVED)
+    assert_same_rows(Workspace(spark, tables.path, output).table("earlier_ranks"), current.rows(before), SOLVED)
+    assert not Workspace(spark, tables.path, output).is_stored("stationary_ranks")
 
     n_new = np.bincount(current.dst, minlength=current.n) - np.bincount(earlier.dst, minlength=current.n)
     assert_same_rows(links.pagerank_refresh(spark, tables.path, output), current.rows(before, after, n_new), SOLVED)
     assert_same_rows(Workspace(spark, tables.path, output).table("stationary_ranks"), current.rows(after), SOLVED)
 
 
+def test_a_refresh_in_a_used_folder_still_shows_the_ranks_before_the_new_links(spark, tmp_path, output):
+    edges = [(1, 2, 1.0, None), (2, 1, 1.0, JULY)]
+    tables = Tables.write(tmp_path, link_vertices=[(1, None), (2, None)], link_edges=edges)
+    links.pagerank_converged(spark, tables.path, output, damping=0.5)
+    for n_solves in (2, 1):
+        with watching(pagerank, "solve") as solves:
+            refreshed = links.pagerank_refresh(spark, tables.path, output, damping=0.5)
+        assert_same_rows(refreshed, [(1, 0.4, 0.5, 1), (2, 0.6, 0.5, 0)], SOLVED)
+        assert solves.call_count == n_solves
+
+
+@pytest.mark.parametrize("job", [links.pagerank_refresh, links.approx_pagerank_top, wallet_jobs.transfer_pagerank])
+def test_ranks_that_have_not_converged_are_an_error(spark, odd, output, job):
+    with pytest.raises(ArithmeticError):
+        job(spark, odd.path, output, max_iterations=2)
+    assert not Workspace(spark, odd.path, output).version.tables
+
+
 @after(links.approx_pagerank_top, on=["sample"])
 def test_top_ranks(case):
     graph = SmallGraph.of_links(case.tables)
@@ -239,6 +265,13 @@ def test_matrices_too_large_for_one_task_are_ranked_as_sparse_graphs(spark, odd,
     assert_same_rows(Matrices.checked(rows).hits(7, dense_limit=1), matrix_scores(odd, 7))
 
 
+def test_dense_and_sparse_matrices_agree_after_the_full_counts(spark, odd):
+    rows = Workspace(spark, odd.path).table("matrix_rows")
+    stochastic, well_formed = Matrices.checked(rows, require_stochastic=True), Matrices.checked(rows)
+    assert_same_rows(stochastic.pagerank(100, dense_limit=0), stochastic.pagerank(100))
+    assert_same_rows(well_formed.hits(50, dense_limit=0), well_formed.hits(50))
+
+
 def test_rejected_matrices_get_a_reason(spark, odd, output):
     matrices.matrix_pagerank_batch(spark, odd.path, output)
     rejected = Workspace(spark, odd.path, output).table("rejected_matrices")
