@@ -1,23 +1,23 @@
 """The summed squared error of networks, and its gradient, over a distributed set of examples.
 
 The examples are cached as dense blocks. In a pass, each task back-propagates over its blocks with numpy and
-returns one small array of sums, so only weights and gradients ever leave the executors.
+returns one small array of sums, so only weights and gradients ever leave the executors. The blocks are an RDD
+because training makes thousands of short passes, and planning a query for each would take longer than the pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ripplekit.session import partitions_for, sql_settings
+from ripplekit.session import partitions_for
 
 # Rows per stored block, and values per numpy temporary; the latter keeps the work inside the CPU's cache.
 _BLOCK_ROWS = 4096
@@ -29,14 +29,12 @@ _WORK_PER_ROW = 20
 # With more tasks than this, their partial sums are added up by a shuffle before they are fetched.
 MAX_FETCHED_PARTIALS = 256
 
-_PARTIALS = "task INT, sums BINARY"
-
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Usable examples as dense blocks, each holding a row of values per feature and a last row of targets."""
 
-    blocks: DataFrame
+    blocks: RDD[np.ndarray]
     n_inputs: int
     n_examples: int
     n_tasks: int
@@ -46,14 +44,12 @@ class TrainingSet:
 
         Partial sums are added in the order of their tasks, so that a pass repeats to the last bit.
         """
-        vectors = np.atleast_2d(vectors)
-        sums = np.zeros((len(vectors), 1 + vectors.shape[1]))
-        partials = self.blocks.mapInArrow(partial(_sum_over_blocks, vectors=vectors, n_inputs=self.n_inputs), _PARTIALS)
+        in_task = partial(_sum_over_blocks, vectors=np.atleast_2d(vectors), n_inputs=self.n_inputs)
+        partials = self.blocks.mapPartitionsWithIndex(in_task)
         if self.n_tasks > MAX_FETCHED_PARTIALS:
-            lots = partials.withColumn("lot", F.col("task") % MAX_FETCHED_PARTIALS)
-            partials = lots.groupBy("lot").applyInArrow(_add_partials, _PARTIALS)
-        for _, values in sorted(partials.collect()):
-            sums += np.frombuffer(values).reshape(sums.shape)
+            lots = partials.groupBy(lambda numbered: numbered[0] % MAX_FETCHED_PARTIALS, MAX_FETCHED_PARTIALS)
+            partials = lots.mapValues(_add_in_order)
+        sums = _add_in_order(partials.collect())
         return sums[:, 0], sums[:, 1:]
 
     def mean_loss(self, vector: np.ndarray) -> float | None:
@@ -68,13 +64,12 @@ def training_set(examples: DataFrame, n_inputs: int) -> Iterator[TrainingSet]:
     n_examples = examples.count()
     cores = min(partitions_for(spark, n_examples * _WORK_PER_ROW), spark.sparkContext.defaultParallelism)
     n_tasks = max(cores, partitions_for(spark, n_examples))
-    blocks = examples.select("features", "y").repartition(n_tasks).mapInArrow(_pack, "block BINARY")
-    with sql_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        blocks.persist()
-        try:
-            yield TrainingSet(blocks, n_inputs, n_examples, n_tasks)
-        finally:
-            blocks.unpersist()
+    packed = examples.select("features", "y").repartition(n_tasks).mapInArrow(_pack, "block BINARY")
+    blocks = packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(n_inputs + 1, -1))
+    try:
+        yield TrainingSet(blocks.persist(StorageLevel.MEMORY_AND_DISK), n_inputs, n_examples, n_tasks)
+    finally:
+        blocks.unpersist()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,16 +80,16 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [columns[:, i : i + _BLOCK_ROWS].tobytes() for i in starts]})
 
 
-def _sum_over_blocks(batches: Iterator[pa.RecordBatch], vectors: np.ndarray, n_inputs: int) -> Iterator[pa.RecordBatch]:
+def _sum_over_blocks(
+    task: int, blocks: Iterable[np.ndarray], vectors: np.ndarray, n_inputs: int
+) -> Iterator[tuple[int, np.ndarray]]:
     layers = vectors.reshape(len(vectors), n_inputs + 1, -1)
     sums = np.zeros((len(vectors), 1 + vectors.shape[1]))
-    for batch in batches:
-        for stored in batch["block"]:
-            block = np.frombuffer(stored.as_buffer()).reshape(n_inputs + 1, -1)
-            at_once = max(1, _CHUNK_VALUES // (block.shape[1] * layers.shape[2]))
-            for i in range(0, len(vectors), at_once):
-                sums[i : i + at_once] += _back_propagate(block[:-1], block[-1], layers[i : i + at_once])
-    yield from _as_partial(TaskContext.get().partitionId(), sums).to_batches()
+    for block in blocks:
+        at_once = max(1, _CHUNK_VALUES // (block.shape[1] * layers.shape[2]))
+        for i in range(0, len(vectors), at_once):
+            sums[i : i + at_once] += _back_propagate(block[:-1], block[-1], layers[i : i + at_once])
+    yield task, sums
 
 
 def _back_propagate(inputs: np.ndarray, targets: np.ndarray, layers: np.ndarray) -> np.ndarray:
@@ -119,11 +114,5 @@ def _activate(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return np.reciprocal(values, out=values)
 
 
-def _add_partials(partials: pa.Table) -> pa.Table:
-    partials = partials.sort_by("task")
-    total = sum(np.frombuffer(values.as_buffer()) for values in partials["sums"])
-    return _as_partial(partials["task"][0].as_py(), total)
-
-
-def _as_partial(task: int, sums: np.ndarray) -> pa.Table:
-    return pa.table({"task": pa.array([task], pa.int32()), "sums": [sums.tobytes()]})
+def _add_in_order(partials: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+    return sum(sums for _, sums in sorted(partials, key=lambda numbered: numbered[0]))

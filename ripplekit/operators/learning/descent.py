@@ -1,94 +1,27 @@
-"""Full-batch gradient descent for networks, with a fixed step size.
-
-On much data, each step is one Spark job. On less, starting a job costs more than its work, and steps are
-taken in parallel instead, by Newton's method on a whole stretch of the path (Lim et al., 2024, "Parallelizing
-non-linear sequential models over the sequence length"). A job takes the gradients along a guess of the next
-steps. Those whose guess proves right are done, the first one always, and the others yield a better guess.
-Every step uses a gradient over all examples, and the path is that of single steps either way.
-"""
+"""Full-batch gradient descent for networks, with a fixed step size. Each step is one pass over all examples."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-
 from ripplekit.operators.learning.backprop import TrainingSet
 from ripplekit.operators.learning.network import Network
 
 # On the mean loss; with four examples this is a step of 1 on the summed loss.
 LEARNING_RATE = 4.0
 
-# Looking ahead takes about seven gradients per step. Up to these sizes, that costs less than starting a job.
-_LOOKAHEAD = 128
-_MAX_WEIGHTS = 128
-_MAX_WEIGHTS_TIMES_EXAMPLES_PER_TASK = 3_000_000
-
-# A gradient taken this close to the true weights confirms a step. Beyond the reach, guessing stops.
-_CONFIRMED = 1e-8
-_REACH = 1.0
-
-# Curvature is measured at every so many guesses, by nudging each weight this much.
-_GUESSES_PER_CURVATURE = 32
-_NUDGE = 1e-6
-
 
 def descend(
-    examples: TrainingSet,
-    network: Network,
-    steps: int,
-    learning_rate: float = LEARNING_RATE,
-    lookahead: int | None = None,
+    examples: TrainingSet, network: Network, steps: int, learning_rate: float = LEARNING_RATE
 ) -> Iterator[tuple[int, Network]]:
-    """Take ``steps`` steps against the gradient of the mean loss. Yields (steps taken, network) as it goes.
+    """Take ``steps`` steps against the gradient of the mean loss, which is flat if there are no examples.
 
-    The first pair is for no steps and the last for all. ``lookahead`` is the most steps that one job may take.
+    Yields (steps taken, network), first for no steps and then after each.
     """
-    rate = learning_rate / max(examples.n_examples, 1)
-    lookahead = lookahead or _affordable_lookahead(examples, len(network.vector))
-    guesses, taken = network.vector[None], 0
-    yield taken, network
-    while taken < steps:
-        if not examples.n_examples:
-            confirmed = steps
-        elif lookahead == 1:
-            guesses, confirmed = guesses - rate * examples.evaluate(guesses)[1], 1
-        else:
-            guesses, confirmed = _correct(examples, guesses[: min(steps - taken, lookahead)], rate, lookahead)
-        taken += confirmed
-        yield taken, Network.from_vector(guesses[0], network.n_hidden)
-
-
-def _affordable_lookahead(examples: TrainingSet, n_weights: int) -> int:
-    work = n_weights * examples.n_examples / examples.n_tasks
-    return _LOOKAHEAD if n_weights <= _MAX_WEIGHTS and work <= _MAX_WEIGHTS_TIMES_EXAMPLES_PER_TASK else 1
-
-
-def _correct(examples: TrainingSet, guesses: np.ndarray, rate: float, lookahead: int) -> tuple[np.ndarray, int]:
-    """One pass over a guessed path whose first weights are certain.
-
-    Returns a better and longer guess that starts at the last certain weights, and the steps up to those.
-    """
-    gradients, curvatures = _derivatives(examples, guesses)
-    path, confirmed = [guesses[0]], 0
-    for step in range(len(guesses) + lookahead):
-        nearest = min(step, len(guesses) - 1)
-        miss = path[-1] - guesses[nearest]
-        distance = np.abs(miss).max()
-        if step == confirmed == nearest and (step == 0 or distance <= _CONFIRMED):
-            confirmed += 1
-        elif not distance <= _REACH:
-            break
-        path.append(path[-1] - rate * (gradients[nearest] + miss @ curvatures[nearest]))
-    return np.array(path[confirmed:]), confirmed
-
-
-def _derivatives(examples: TrainingSet, guesses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient at every guess, and the matrix of second derivatives interpolated between a few of them."""
-    n_guesses, n_weights = guesses.shape
-    anchors = sorted({*range(0, n_guesses, _GUESSES_PER_CURVATURE), n_guesses - 1})
-    nudged = guesses[anchors, None] + _NUDGE * np.eye(n_weights)
-    gradients, around = np.split(examples.evaluate(np.vstack([guesses, *nudged]))[1], [n_guesses])
-    at_anchors = (around.reshape(nudged.shape) - gradients[anchors, None]) / _NUDGE
-    blend = np.column_stack([np.interp(range(n_guesses), anchors, unit) for unit in np.eye(len(anchors))])
-    return gradients, np.tensordot(blend, at_anchors, axes=1)
+    yield 0, network
+    for taken in range(1, steps + 1):
+        if examples.n_examples:
+            _, [gradient] = examples.evaluate(network.vector)
+            step = learning_rate / examples.n_examples * gradient
+            network = Network.from_vector(network.vector - step, network.n_hidden)
+        yield taken, network

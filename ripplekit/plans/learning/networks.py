@@ -18,7 +18,7 @@ from ripplekit.operators.learning.classifier import CountClassifier, fit_network
 from ripplekit.operators.learning.descent import descend
 from ripplekit.operators.learning.examples import Shape
 from ripplekit.operators.learning.network import HIDDEN_UNITS, Network
-from ripplekit.operators.lineage import materialize
+from ripplekit.operators.lineage import materialize, tidy
 from ripplekit.operators.risk.labels import current_labels, with_is_label
 from ripplekit.operators.risk.profiles import user_profile
 from ripplekit.sources.versions import VersionedTables
@@ -38,6 +38,7 @@ _TABLE = "network_examples"
 _TRAINING_NOTE = "network_training"
 
 
+@tidy
 def network_training_run(
     spark: SparkSession,
     data_dir: str,
@@ -83,6 +84,7 @@ def load_network(spark: SparkSession, output_dir: str) -> Network:
     return Network(**VersionedTables(spark, output_dir).latest.notes["network"]["weights"])
 
 
+@tidy
 def network_forward(
     spark: SparkSession,
     data_dir: str,
@@ -103,6 +105,7 @@ def network_forward(
     return workspace.store("network_outputs", scored.select("example_id", *units, "output"))
 
 
+@tidy
 def network_backprop_step(
     spark: SparkSession,
     data_dir: str,
@@ -120,6 +123,7 @@ def network_backprop_step(
     return _per_weight(spark, network, weight_before=before, delta=0 - gradient, weight_after=before - gradient)
 
 
+@tidy
 def network_wide_training(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +146,7 @@ def network_wide_training(
     return _per_weight(spark, trained, weight=trained.vector, moved=trained.vector - start.vector)
 
 
+@tidy
 def network_holdout_evaluation(
     spark: SparkSession,
     data_dir: str,
@@ -172,6 +177,7 @@ def network_holdout_evaluation(
     return predictions
 
 
+@tidy
 def abuse_classifier(
     spark: SparkSession,
     data_dir: str,

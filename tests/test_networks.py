@@ -30,12 +30,11 @@ def test_exclusive_or_is_learnt_from_four_rows(spark):
     rows = [([float(a), float(b), 1.0], float(a != b)) for a in (0, 1) for b in (0, 1)]
     examples = spark.createDataFrame(rows, "features ARRAY<DOUBLE>, y DOUBLE")
     start = Network(networks.W1[:3], networks.W2)
-    with training_set(examples, 3) as cached:
-        *_, (_, after_three) = descend(cached, start, 3, lookahead=1)
-        *_, (steps, trained) = descend(cached, start, 1500)
-    assert after_three.w2 == pytest.approx([0.204573, -0.09431, 0.307344, -0.390753], abs=1e-6)
-    outputs = [row.output for row in trained.score(examples).collect()]
-    assert steps == 1500 and outputs == pytest.approx([0.026626, 0.976348, 0.973845, 0.027423], abs=1e-5)
+    with training_set(examples, 3) as cached, watching(TrainingSet, "evaluate") as passes:
+        path = dict(descend(cached, start, 1500))
+    assert path[3].w2 == pytest.approx([0.204573, -0.09431, 0.307344, -0.390753], abs=1e-6)
+    outputs = [row.output for row in path[1500].score(examples).collect()]
+    assert passes.call_count == 1500 and outputs == pytest.approx([0.026626, 0.976348, 0.973845, 0.027423], abs=1e-5)
 
 
 @after(networks.network_backprop_step)
@@ -87,7 +86,7 @@ def test_stopped_training_goes_on_along_the_path_of_single_steps(spark, odd, out
     with watching(networks, "descend") as descents, watching(TrainingSet, "evaluate") as passes:
         networks.network_training_run(spark, odd.path, output, **options)
     assert saved["step"] >= 20 and descents.call_args.args[2] == 300 - saved["step"]
-    assert passes.call_count < 100
+    assert passes.call_count == 300 - saved["step"] + 1
 
     start = Network.random(5, 3, np.random.default_rng([3, 0])).vector.reshape(6, 3)
     expected = models.trained_network(start, *models.arrays(usable(odd), constant=False), steps=300)
@@ -161,12 +160,12 @@ def test_the_abuse_classifier_finds_a_pattern_without_seeing_held_out_labels(spa
     assert_same_rows(rescored.join(report, "user_id", "left_semi").select("user_id", "score"), report.drop("is_label"))
 
 
-@after(networks.abuse_classifier, on=["sample"])
-def test_the_abuse_classifier_on_the_sample_tables(case):
-    rows, labels = case.rows, wallet.labels(case.tables)
-    held_out = [row["user_id"] for row in case.tables["wallet_users"] if row["user_id"][-1] in "05"]
+def test_the_abuse_classifier_ranks_held_out_labels_high(spark, data_dir):
+    tables = Tables(data_dir / "sf0.1")
+    rows, labels = networks.abuse_classifier(spark, tables.path).collect(), wallet.labels(tables)
+    held_out = [row["user_id"] for row in tables["wallet_users"] if row["user_id"][-1] in "05"]
     assert sorted(row[:2] for row in rows) == sorted((user, user in labels) for user in held_out)
     assert all(0 <= row.score <= 1 for row in rows)
     positives, negatives = (np.array([row.score for row in rows if row.is_label == side]) for side in (True, False))
-    if len(positives) >= 100:
-        assert (np.sign(positives[:, None] - negatives).mean() + 1) / 2 >= 0.75
+    assert len(positives) >= 100
+    assert (np.sign(positives[:, None] - negatives).mean() + 1) / 2 >= 0.75
