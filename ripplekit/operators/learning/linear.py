@@ -1,27 +1,23 @@
 """Linear models: scoring, gradients and exact least squares.
 
 Write an example as z = (features, 1, y) and a model as t = (weights, bias, -1), so that its error is z.t.
-All that fitting and judging a model needs from any number of examples is their *moments*, the small
-matrix sum of z z', and Spark adds that up with ordinary, partially aggregated sums.
+All that fitting and judging a model needs from any number of examples is their triangular factor; see `factors`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import dot, is_finite, is_vector, squared_loss
 from ripplekit.operators.frames import small_frame
-
-# After scaling the moments to a unit diagonal, a smaller eigenvalue means that features are dependent.
-_RANK_TOLERANCE = 1e-12
+from ripplekit.operators.learning.factors import Factors, factors_by
 
 
 @dataclass(frozen=True)
@@ -54,121 +50,76 @@ class LinearModel:
         return {"loss_sum": F.sum("loss"), **by_weight, "g_bias": F.sum(error)}
 
 
-@dataclass(frozen=True)
-class Moments:
-    """The moments of a set of examples."""
-
-    matrix: np.ndarray
+def factor_of(examples: DataFrame, width: int) -> Factors:
+    """The factor of all usable examples, from one pass."""
+    rows = factors_by(examples, F.lit(0), width).toArrow()
+    return Factors.of(rows, width)[0] if len(rows) else Factors.empty(width)
 
-    @classmethod
-    def of(cls, examples: DataFrame, width: int) -> Moments:
-        return cls.from_sums(examples.agg(moment_sums(width)).first()[0])
 
-    @classmethod
-    def from_sums(cls, sums: Sequence[float]) -> Moments:
-        """From a value of `moment_sums`."""
-        size = math.isqrt(2 * len(sums))
-        matrix = np.zeros((size, size))
-        upper = np.triu_indices(size)
-        matrix[upper] = matrix[upper[::-1]] = sums
-        return cls(matrix)
-
-    @classmethod
-    def empty(cls, width: int) -> Moments:
-        return cls(np.zeros((width + 2, width + 2)))
-
-    def __add__(self, other: Moments) -> Moments:
-        return Moments(self.matrix + other.matrix)
-
-    @property
-    def width(self) -> int:
-        return len(self.matrix) - 2
-
-    @property
-    def n_examples(self) -> int:
-        return int(self.matrix[-2, -2])
-
-    def mean_loss(self, model: LinearModel | None) -> float | None:
-        """The mean of half the squared error; None without examples or a model, or if it is not finite."""
-        if model is None or not self.n_examples:
-            return None
-        with np.errstate(all="ignore"):
-            loss = float(model.vector @ self.matrix @ model.vector) / (2 * self.n_examples)
-        return max(loss, 0.0) if math.isfinite(loss) else None
-
-    def mean_model(self) -> LinearModel | None:
-        """The model that always predicts the mean target."""
-        if not self.n_examples:
-            return None
-        return LinearModel([0.0] * self.width, self.matrix[-2, -1] / self.n_examples)
-
-    def least_squares(self) -> LinearModel | None:
-        """The model with the least loss and, if there are several, with the least sum of squares."""
-        if not self.n_examples or not np.isfinite(self.matrix).all():
-            return None
-        products, targets = self.matrix[:-1, :-1], self.matrix[:-1, -1]
-        scale = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
-        values, vectors = np.linalg.eigh(products / np.outer(scale, scale))
-        vectors = vectors / scale[:, None]
-        fixed = values > _RANK_TOLERANCE
-        solution = vectors[:, fixed] @ (vectors[:, fixed].T @ targets / values[fixed])
-        if not fixed.all():
-            free, _ = np.linalg.qr(vectors[:, ~fixed])
-            solution -= free @ (free.T @ solution)
-        return LinearModel.from_vector([*solution, -1])
+def mean_loss(factor: Factors, model: LinearModel) -> float | None:
+    """The mean of half the squared error; None without examples, or if it is not finite."""
+    return _finite(factor.mean_loss(model.vector[:-1]))
 
 
 def parameter_names(width: int) -> list[str]:
     return [*(f"w{i}" for i in range(width)), "bias"]
 
 
-def moment_sums(width: int) -> Column:
-    """The aggregate ``moments`` over usable examples: the upper triangle of their moments, as an array."""
-    z = [*(f"features[{i}]" for i in range(width)), "1D", "y"]
-    sums = (f"coalesce(sum({a} * {b}), 0D)" for a, b in combinations_with_replacement(z, 2))
-    return F.expr(f"array({', '.join(sums)})").alias("moments")
-
-
-def running_moments(sums: DataFrame, order: str) -> DataFrame:
-    """Add to the ``moments`` of each row those of all earlier rows, one entry of the matrix per task."""
-    entries = sums.select(order, F.posexplode("moments").alias("entry", "value"))
-    so_far = entries.withColumn("value", F.sum("value").over(Window.partitionBy("entry").orderBy(order)))
-    in_order = F.sort_array(F.collect_list(F.struct("entry", "value")))
-    return so_far.groupBy(order).agg(in_order["value"].alias("moments"))
-
-
-def fit_groups(sums: DataFrame, width: int, min_examples: int = 1) -> DataFrame:
-    """Replace the ``moments`` of each row by ``n_examples``, least-squares parameters and ``mean_loss``.
+def fit_groups(factors: DataFrame, width: int, min_examples: int = 1) -> DataFrame:
+    """Replace the ``factor`` of each row by least-squares parameters and ``mean_loss``, a batch of groups at a time.
 
     Parameters and loss are null for groups with fewer than ``min_examples``.
     """
     results = [*parameter_names(width), "mean_loss"]
 
-    def fit_one(moments: Moments) -> list[float | None]:
-        model = moments.least_squares() if moments.n_examples >= min_examples else None
-        values = [*model.weights, model.bias, moments.mean_loss(model)] if model else [None] * len(results)
-        return [moments.n_examples, *values]
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stack = Factors.of(batch, width)
+            parameters = stack.least_squares()
+            values = np.vstack([parameters.T, stack.mean_loss(parameters)])
+            missing = ~np.isfinite(values) | (stack.n_examples < min_examples)
+            columns = {name: pa.array(value, mask=mask) for name, value, mask in zip(results, values, missing)}
+            yield pa.record_batch({"group": batch["group"], "n_examples": batch["n_examples"], **columns})
 
-    @F.pandas_udf(", ".join(["n_examples BIGINT", *(f"{name} DOUBLE" for name in results)]))
-    def fit(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fit_one(Moments.from_sums(row)) for row in batch], columns=["n_examples", *results])
+    kept = [f"{name} {kind}" for name, kind in factors.drop("factor").dtypes]
+    return factors.mapInArrow(fit, ", ".join([*kept, *(f"{name} DOUBLE" for name in results)]))
 
-    others = [name for name in sums.columns if name != "moments"]
-    return sums.select(*others, fit("moments").alias("fit")).select(*others, "fit.*")
+
+def fit_all(examples: DataFrame, width: int) -> DataFrame:
+    """One row: ``n_examples``, the least-squares parameters, ``mean_loss`` and ``r_squared``."""
+    factor = factor_of(examples, width)
+    parameters = factor.least_squares()
+    loss = _finite(factor.mean_loss(parameters))
+    variance = examples.agg(F.when(F.min("y") < F.max("y"), F.var_pop("y"))).first()[0]
+    r_squared = 1 - 2 * loss / variance if variance and loss is not None else None
+    values = [f"{name} DOUBLE" for name in (*parameter_names(width), "mean_loss", "r_squared")]
+    row = factor.n_examples, *map(_finite, parameters), loss, r_squared
+    return small_frame(examples.sparkSession, [row], ", ".join(["n_examples BIGINT", *values]))
 
 
 def cross_validate(examples: DataFrame, width: int, n_folds: int) -> DataFrame:
     """Per fold of ``example_id``: how least squares on the other folds does on them and on it, in one pass."""
     if n_folds < 2:
         raise ValueError("there must be at least 2 folds")
-    by_fold = examples.groupBy(F.pmod("example_id", n_folds)).agg(moment_sums(width)).collect()
-    found = {fold: Moments.from_sums(sums) for fold, sums in by_fold}
+    by_fold = factors_by(examples, F.pmod("example_id", n_folds), width).toArrow()
+    stack, nothing = Factors.of(by_fold, width), Factors.empty(width)
+    found = {fold: stack[index] for index, fold in enumerate(by_fold["group"].to_pylist())}
     rows = []
     for fold in range(n_folds):
-        test = found.get(fold, Moments.empty(width))
-        train = sum((moments for other, moments in sorted(found.items()) if other != fold), Moments.empty(width))
-        model = train.least_squares()
-        losses = train.mean_loss(model), test.mean_loss(model), test.mean_loss(train.mean_model())
-        rows.append((fold, train.n_examples, test.n_examples, *losses))
+        test = found.get(fold, nothing)
+        train = sum((found[other] for other in sorted(found) if other != fold), nothing)
+        best = train.least_squares()
+        losses = train.mean_loss(best), test.mean_loss(best), test.mean_loss(_mean_predictor(train))
+        rows.append((fold, train.n_examples, test.n_examples, *map(_finite, losses)))
     schema = "fold INT, n_train BIGINT, n_test BIGINT, train_loss DOUBLE, test_loss DOUBLE, baseline_loss DOUBLE"
     return small_frame(examples.sparkSession, rows, schema)
+
+
+def _mean_predictor(factor: Factors) -> np.ndarray:
+    """The parameters that always predict the mean target."""
+    ones, targets = factor.matrix.T[-2:]
+    return np.append(np.zeros(len(ones) - 2), ones @ targets / factor.n_examples if factor.n_examples else math.nan)
+
+
+def _finite(value: float) -> float | None:
+    return float(value) if math.isfinite(value) else None

@@ -17,8 +17,10 @@ from ripplekit.functions.numeric import zero_below
 from ripplekit.operators.frames import small_frame, union_all
 from ripplekit.operators.learning import linear, sgd
 from ripplekit.operators.learning.examples import Shape, cut_into_batches, shuffle, synthesize
-from ripplekit.operators.learning.linear import LinearModel, Moments
+from ripplekit.operators.learning.factors import Factors, factors_by
+from ripplekit.operators.learning.linear import LinearModel, factor_of, mean_loss
 from ripplekit.operators.learning.sgd import BATCH_SIZE, EPOCHS, LEARNING_RATE, Schedule
+from ripplekit.operators.lineage import tidy
 from ripplekit.operators.ordering import number_in_order
 from ripplekit.sources.versions import VersionedTables
 from ripplekit.sources.workspace import Workspace
@@ -45,6 +47,7 @@ _TABLE = "regression_examples"
 _TRAINING_NOTE = "linear_training"
 
 
+@tidy
 def linreg_training_run(
     spark: SparkSession,
     data_dir: str,
@@ -70,12 +73,12 @@ def linreg_training_run(
         workspace.store("rejected_regression_examples", Shape(width).rejected(rows))
 
     examples = Shape(width).usable(rows)
-    moments = Moments.of(examples, width)
+    factor = factor_of(examples, width)
     start, to_do = models[-1] if models else sgd.random_start(width, seed), range(len(models) + 1, epochs + 1)
-    for model in sgd.train_shuffled(examples, moments.n_examples, start, schedule, seed, to_do):
+    for model in sgd.train_shuffled(examples, factor.n_examples, start, schedule, seed, to_do):
         models.append(model)
         workspace.record(_TRAINING_NOTE, {"id": run_id, "epochs": [asdict(done) for done in models]})
-    return _epoch_report(spark, moments, models, "n_examples", [moments.n_examples] * epochs)
+    return _epoch_report(spark, factor, models, "n_examples", [factor.n_examples] * epochs)
 
 
 def load_linear_model(spark: SparkSession, output_dir: str) -> LinearModel:
@@ -83,6 +86,7 @@ def load_linear_model(spark: SparkSession, output_dir: str) -> LinearModel:
     return LinearModel(**VersionedTables(spark, output_dir).latest.notes[_TRAINING_NOTE]["epochs"][-1])
 
 
+@tidy
 def linreg_synthetic_run(
     spark: SparkSession,
     data_dir: str,
@@ -97,12 +101,13 @@ def linreg_synthetic_run(
 ) -> DataFrame:
     """See whether a training schedule recovers known weights, at the size of the real example table."""
     examples = synthesize(Workspace(spark, data_dir, output_dir).table(_TABLE), weights, bias, NOISE, seed)
-    moments = Moments.of(examples, len(weights))
+    factor = factor_of(examples, len(weights))
     start, schedule = sgd.random_start(len(weights), seed), Schedule(learning_rate, batch_size)
-    models = list(sgd.train_shuffled(examples, moments.n_examples, start, schedule, seed, range(1, epochs + 1)))
-    return _epoch_report(spark, moments, models, "n_examples", [moments.n_examples] * epochs)
+    models = list(sgd.train_shuffled(examples, factor.n_examples, start, schedule, seed, range(1, epochs + 1)))
+    return _epoch_report(spark, factor, models, "n_examples", [factor.n_examples] * epochs)
 
 
+@tidy
 def regression_synthetic_data(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +123,7 @@ def regression_synthetic_data(
     return examples.select("example_id", *(F.col("features")[i].alias(f"x{i}") for i in range(len(weights))), "y")
 
 
+@tidy
 def minibatch_assignment(
     spark: SparkSession,
     data_dir: str,
@@ -137,6 +143,7 @@ def minibatch_assignment(
     return cut_into_batches(union_all(*orders), n_examples, batch_size)
 
 
+@tidy
 def linreg_predict(
     spark: SparkSession,
     data_dir: str,
@@ -156,6 +163,7 @@ def linreg_predict(
     return workspace.store("predictions", model.score(workspace.table(_TABLE)).select("example_id", *results))
 
 
+@tidy
 def linreg_batch_gradients(
     spark: SparkSession,
     data_dir: str,
@@ -183,6 +191,7 @@ def linreg_batch_gradients(
     return batches.withColumns({name: zero_below(name, _ROUNDING_NOISE) for name in sums})
 
 
+@tidy
 def linreg_sgd_ordered(
     spark: SparkSession,
     data_dir: str,
@@ -196,12 +205,13 @@ def linreg_sgd_ordered(
 ) -> DataFrame:
     """Train from zero in id order, giving the very model a sequential run would. All epochs share one pass."""
     examples = _usable_examples(Workspace(spark, data_dir, output_dir), width)
-    moments, schedule = Moments.of(examples, width), Schedule(learning_rate, batch_size, scale_short_batch)
-    [models] = sgd.train_in_order(examples, moments.n_examples, LinearModel([0.0] * width), [schedule], epochs)
-    n_updates = [epoch * schedule.n_batches(moments.n_examples) for epoch in range(1, epochs + 1)]
-    return _epoch_report(spark, moments, models, "n_updates", n_updates)
+    factor, schedule = factor_of(examples, width), Schedule(learning_rate, batch_size, scale_short_batch)
+    [models] = sgd.train_in_order(examples, factor.n_examples, LinearModel([0.0] * width), [schedule], epochs)
+    n_updates = [epoch * schedule.n_batches(factor.n_examples) for epoch in range(1, epochs + 1)]
+    return _epoch_report(spark, factor, models, "n_updates", n_updates)
 
 
+@tidy
 def linreg_parameter_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -217,29 +227,28 @@ def linreg_parameter_sweep(
     Ties go to the lower rate, then to the smaller batch.
     """
     examples = _usable_examples(Workspace(spark, data_dir, output_dir), width)
-    moments = Moments.of(examples, width)
+    factor = factor_of(examples, width)
     grid = [Schedule(float(rate), size) for rate in sorted(learning_rates) for size in sorted(batch_sizes)]
-    runs = sgd.train_in_order(examples, moments.n_examples, LinearModel([0.0] * width), grid, epochs)
-    losses = {schedule: moments.mean_loss(models[-1]) for schedule, models in zip(grid, runs)}
+    runs = sgd.train_in_order(examples, factor.n_examples, LinearModel([0.0] * width), grid, epochs)
+    losses = {schedule: mean_loss(factor, models[-1]) for schedule, models in zip(grid, runs)}
     best = min(grid, key=lambda schedule: math.inf if losses[schedule] is None else round(losses[schedule], 9))
     rows = [
-        (tried.learning_rate, tried.batch_size, epochs * tried.n_batches(moments.n_examples), loss, tried == best)
+        (tried.learning_rate, tried.batch_size, epochs * tried.n_batches(factor.n_examples), loss, tried == best)
         for tried, loss in losses.items()
     ]
     schema = "learning_rate DOUBLE, batch_size INT, n_updates BIGINT, mean_loss DOUBLE, is_best BOOLEAN"
     return small_frame(spark, rows, schema)
 
 
+@tidy
 def linreg_least_squares(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, width: int = WIDTH
 ) -> DataFrame:
-    """The best possible linear model, from one pass, as the yardstick for gradient training."""
-    examples = _usable_examples(Workspace(spark, data_dir, output_dir), width)
-    variance = F.when(F.min("y") < F.max("y"), F.var_pop("y")).alias("variance")
-    fitted = linear.fit_groups(examples.agg(variance, linear.moment_sums(width)), width)
-    return fitted.withColumn("r_squared", 1 - 2 * F.try_divide("mean_loss", "variance")).drop("variance")
+    """The best possible linear model, as the yardstick for gradient training."""
+    return linear.fit_all(_usable_examples(Workspace(spark, data_dir, output_dir), width), width)
 
 
+@tidy
 def linreg_cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folds: int = 5, width: int = WIDTH
 ) -> DataFrame:
@@ -247,6 +256,7 @@ def linreg_cross_validation(
     return linear.cross_validate(_usable_examples(Workspace(spark, data_dir, output_dir), width), width, folds)
 
 
+@tidy
 def linreg_per_cohort(
     spark: SparkSession,
     data_dir: str,
@@ -257,12 +267,12 @@ def linreg_per_cohort(
 ) -> DataFrame:
     """Write ``cohort_models``: a least-squares model for each cohort that has enough examples.
 
-    A cohort of any size is reduced to one row of moments before it is fitted.
+    A cohort of any size is reduced to one small matrix before it is fitted.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     examples = _usable_examples(workspace, width).where("cohort_id IS NOT NULL")
-    sums = examples.groupBy("cohort_id").agg(linear.moment_sums(width))
-    return workspace.store("cohort_models", linear.fit_groups(sums, width, min_examples))
+    models = linear.fit_groups(factors_by(examples, F.col("cohort_id"), width), width, min_examples)
+    return workspace.store("cohort_models", models.withColumnRenamed("group", "cohort_id"))
 
 
 def _usable_examples(workspace: Workspace, width: int) -> DataFrame:
@@ -270,11 +280,11 @@ def _usable_examples(workspace: Workspace, width: int) -> DataFrame:
 
 
 def _epoch_report(
-    spark: SparkSession, moments: Moments, models: Sequence[LinearModel], counted: str, counts: Sequence[int]
+    spark: SparkSession, factor: Factors, models: Sequence[LinearModel], counted: str, counts: Sequence[int]
 ) -> DataFrame:
     rows = [
-        (epoch, count, *model.weights, model.bias, moments.mean_loss(model))
+        (epoch, count, *model.weights, model.bias, mean_loss(factor, model))
         for epoch, (count, model) in enumerate(zip(counts, models, strict=True), 1)
     ]
-    values = [f"{name} DOUBLE" for name in (*linear.parameter_names(moments.width), "mean_loss")]
+    values = [f"{name} DOUBLE" for name in (*linear.parameter_names(len(factor.matrix) - 2), "mean_loss")]
     return small_frame(spark, rows, ", ".join(["epoch INT", f"{counted} BIGINT", *values]))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.operators.learning.examples import Shape
-from ripplekit.operators.learning.linear import LinearModel, fit_groups, moment_sums, running_moments
+from ripplekit.operators.learning.factors import factors_by, merge_factors, running_factors
+from ripplekit.operators.learning.linear import LinearModel, fit_groups
+from ripplekit.operators.lineage import tidy
 from ripplekit.plans.learning.regression import BIAS, MIN_EXAMPLES, WEIGHTS, WIDTH
 from ripplekit.sources.versions import Version
 from ripplekit.sources.workspace import Workspace
@@ -16,6 +18,7 @@ from ripplekit.streaming.landing import Landing
 from ripplekit.streaming.sinks import append_batches, commit_batches, stored_or_empty, upsert_batches
 
 
+@tidy
 def stream_linreg_daily_refit(
     spark: SparkSession,
     data_dir: str,
@@ -27,23 +30,26 @@ def stream_linreg_daily_refit(
 ) -> DataFrame:
     """Keep ``daily_models`` up to date: for each day, least squares on all examples observed up to it.
 
-    The stream's state is one row of moments per calendar day, so a late example revises every later model
+    ``daily_factors`` keeps one small matrix per calendar day, so a late example revises every later model
     without any earlier example being read again.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     landing = Landing.of(workspace, "regression_examples", landing_dir)
-    daily_moments = _by_day(Shape(width).usable(landing.stream())).agg(moment_sums(width))
+    examples = Shape(width).usable(landing.stream()).where("observed_at IS NOT NULL")
+    no_days = factors_by(spark.createDataFrame([], examples.schema), _day(), width)
 
     def models(days: DataFrame) -> DataFrame:
-        return fit_groups(running_moments(days, "observed_day"), width, min_examples)
+        return fit_groups(running_factors(days, width), width, min_examples).withColumnRenamed("group", "observed_day")
 
-    def refit(version: Version, days: DataFrame) -> None:
-        version.replace("daily_models", models(days))
+    def refit(version: Version, batch: DataFrame) -> None:
+        days = factors_by(batch, _day(), width).union(stored_or_empty(workspace, "daily_factors", like=no_days))
+        version.replace("daily_models", models(version.replace("daily_factors", merge_factors(days, width))))
 
-    commit_batches(landing, "daily_models", daily_moments, "complete", refit)
-    return stored_or_empty(workspace, "daily_models", like=models(daily_moments))
+    commit_batches(landing, "daily_models", examples, "append", refit)
+    return stored_or_empty(workspace, "daily_models", like=models(no_days))
 
 
+@tidy
 def stream_linreg_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +64,7 @@ def stream_linreg_scoring(
     scored = LinearModel(weights, bias).score(landing.stream())
     predictions = scored.where("prediction IS NOT NULL").select("example_id", "observed_at", "prediction")
     append_batches(landing, "streamed_predictions", predictions)
-    days = _by_day(scored).agg(
+    days = scored.where("observed_at IS NOT NULL").groupBy(_day().alias("observed_day")).agg(
         F.count("*").alias("n_rows"),
         F.count("prediction").alias("n_scored"),
         F.count("error").alias("n_judged"),
@@ -68,5 +74,5 @@ def stream_linreg_scoring(
     return upsert_batches(landing, "daily_loss", days, ["observed_day"])
 
 
-def _by_day(examples: DataFrame) -> GroupedData:
-    return examples.where("observed_at IS NOT NULL").groupBy(F.col("observed_at").cast("date").alias("observed_day"))
+def _day() -> Column:
+    return F.col("observed_at").cast("date")

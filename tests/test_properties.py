@@ -8,7 +8,7 @@ from hypothesis.extra.numpy import arrays
 
 from ripplekit.operators.graph import pagerank
 from ripplekit.operators.graph.model import Graph
-from ripplekit.operators.learning.linear import Moments
+from ripplekit.operators.learning.factors import Factors
 from ripplekit.plans.risk.runs import risk_incremental_run
 from tests.brute_force import wallet
 from tests.brute_force.ranking import SmallGraph
@@ -39,11 +39,11 @@ def scorings(*channels):
 
 @settings(deadline=None, derandomize=True)
 @given(arrays(float, st.tuples(st.integers(1, 12), st.integers(2, 5)), elements=st.integers(-3, 3)))
-def test_least_squares_from_moments_is_the_smallest_best_fit(table):
+def test_least_squares_from_a_factor_is_the_smallest_best_fit(table):
     inputs, targets = np.column_stack([table[:, :-1], np.ones(len(table))]), table[:, -1]
     examples = np.column_stack([inputs, targets])
-    model = Moments(examples.T @ examples).least_squares()
-    assert model.vector[:-1] == pytest.approx(np.linalg.lstsq(inputs, targets, rcond=1e-10)[0], abs=1e-7)
+    parameters = (Factors.empty(table.shape[1] - 1) + Factors(examples, len(examples))).least_squares()
+    assert parameters == pytest.approx(np.linalg.lstsq(inputs, targets, rcond=1e-10)[0], abs=1e-7)
 
 
 @on_spark

@@ -6,14 +6,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ripplekit.operators.learning import sgd
+from ripplekit.operators.learning import factors, sgd
 from ripplekit.operators.learning.examples import Shape, shuffle
 from ripplekit.operators.learning.linear import LinearModel
 from ripplekit.operators.ordering import number_in_order
 from ripplekit.plans.learning import regression
 from ripplekit.session import sql_settings
 from ripplekit.sources.workspace import Workspace
+from ripplekit.streaming.regression import stream_linreg_daily_refit
 from tests.brute_force import models
+from tests.odd_rows import JULY
 from tests.support import Tables, after, assert_same_rows, dicts, stopped_at, watching
 
 
@@ -195,3 +197,36 @@ def test_models_per_cohort(case):
         cohorts[row["cohort_id"]].append(row)
     expected = [(cohort, *models.fitted(rows)) for cohort, rows in cohorts.items() if cohort is not None]
     assert_same_rows(case.rows, expected, absolute=1e-11)
+
+
+def test_groups_that_span_many_batches_and_tasks_are_merged(spark, odd, monkeypatch):
+    expected = regression.linreg_per_cohort(spark, odd.path).collect()
+    monkeypatch.setattr(factors, "_GROUPS_PER_TASK", 1)
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert_same_rows(regression.linreg_per_cohort(spark, odd.path), expected, absolute=1e-11)
+
+
+@pytest.mark.parametrize("trouble", ["offset", "outlier"])
+def test_least_squares_matches_a_qr_solution_on_badly_scaled_examples(spark, tmp_path, trouble):
+    draw = np.random.default_rng(1)
+    x = draw.normal(size=(1000, 8))
+    if trouble == "offset":
+        x[:, 0] += 1e6
+    else:
+        x[500] *= 1e9
+    y = x @ regression.WEIGHTS + regression.BIAS + 0.1 * draw.normal(size=1000)
+    tables = Tables.write(tmp_path, regression_examples=[(i, 7, list(x[i]), y[i], JULY) for i in range(1000)])
+
+    def solved(rows):
+        inputs, targets = models.arrays(rows)
+        q, r = np.linalg.qr(inputs)
+        parameters = np.linalg.solve(r, q.T @ targets)
+        return len(rows), *parameters.tolist(), models.mean_loss(parameters, rows)
+
+    best = solved(usable(tables))
+    assert best[1] == pytest.approx(1.5, abs=0.02) and best[-1] == pytest.approx(0.005, abs=0.001)
+    assert_same_rows(regression.linreg_least_squares(spark, tables.path).drop("r_squared"), [best], 1e-5)
+    assert_same_rows(regression.linreg_per_cohort(spark, tables.path), [(7, *best)], 1e-5)
+    assert_same_rows(stream_linreg_daily_refit(spark, tables.path), [(JULY.date(), *best)], 1e-5)
+    losses = [(fold, solved([row for row in usable(tables) if row["example_id"] % 5 != fold])[-1]) for fold in range(5)]
+    assert_same_rows(regression.linreg_cross_validation(spark, tables.path).select("fold", "train_loss"), losses, 1e-5)
