@@ -12,9 +12,6 @@ from ripplekit.operators.frames import union_all
 from ripplekit.operators.lineage import materialize
 from ripplekit.operators.skew import salted_join
 
-# Groups that together cannot add more than this to a member's largest one are counted by half, not merged.
-_MINOR_SHARE = 0.02
-
 
 def reach(starts: DataFrame, edges: DataFrame, steps: int, precision: int = 12) -> DataFrame:
     """For each start ``id``: the exact ``n_direct`` other ids one step away, and ``est_reach`` within ``steps``.
@@ -45,35 +42,28 @@ def reach(starts: DataFrame, edges: DataFrame, steps: int, precision: int = 12)
 def neighbours(memberships: DataFrame, member: str, group: str, precision: int = 14) -> DataFrame:
     """For each ``member``: its exact ``n_groups``, and ``est_neighbours``, the members of any of those groups.
 
-    The count includes the member. Only members with several *major* groups need sketches merged, and that is
-    done once for each set of such groups, so the big sketch of a crowded group is not copied to all its members.
+    The count includes the member. It is exact for one who shares at most one group with others. For the rest the
+    sketches of all shared groups are merged, once for each set of such groups, so that the big sketch of a crowded
+    group is not copied to all its members.
     """
-    size = F.count("*").alias("size")
     pairs = materialize(memberships.select(member, group).distinct())
-    sized = salted_join(pairs, pairs.groupBy(group).agg(size), group)
-    members = sized.groupBy(member).agg(F.count("*").alias("n_groups"), F.max("size").alias("largest"))
-    judged = materialize(salted_join(sized, members, member, keys_like=pairs))
+    groups = materialize(pairs.groupBy(group).agg(F.count("*").alias("size"), _sketch_of(member, precision)))
+    sized = materialize(salted_join(pairs, groups.drop("sketch"), group))
 
-    n_others = F.col("size") - 1
-    is_major = n_others * F.col("n_groups") > _MINOR_SHARE * F.col("largest")
-    group_set = F.when(F.count_if(is_major) > 1, F.bit_xor(F.when(is_major, F.xxhash64(group))))
-    profiles = materialize(
-        judged.groupBy(member, "n_groups", "largest").agg(
-            group_set.alias("group_set"), F.sum(F.when(is_major, 0).otherwise(n_others)).alias("n_in_minor")
-        )
-    )
+    is_shared = F.col("size") > 1
+    group_set = F.when(F.count_if(is_shared) > 1, F.bit_xor(F.when(is_shared, F.xxhash64(group))))
+    profile = F.count("*").alias("n_groups"), F.max("size").alias("largest"), group_set.alias("group_set")
+    profiles = materialize(sized.groupBy(member).agg(*profile))
 
     several = profiles.where("group_set IS NOT NULL")
-    sets = salted_join(judged.where(is_major), several.select(member, "group_set"), member)
-    sketches = pairs.groupBy(group).agg(_sketch_of(member, precision), size).where("size > 1")
+    sets = salted_join(sized.where(is_shared), several.select(member, "group_set"), member)
     merged = (
-        salted_join(sets.select("group_set", group).distinct(), sketches, group, keys_like=pairs)
+        salted_join(sets.select("group_set", group).distinct(), groups.where(is_shared), group, keys_like=pairs)
         .groupBy("group_set")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_in_major"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_in_union"))
     )
     counted = union_all(salted_join(several, merged, "group_set"), profiles.where("group_set IS NULL"))
-    estimate = F.greatest("n_in_major", "largest") + F.ceil(F.col("n_in_minor") / 2)
-    return counted.select(member, "n_groups", estimate.alias("est_neighbours"))
+    return counted.select(member, "n_groups", F.greatest("n_in_union", "largest").alias("est_neighbours"))
 
 
 def _sketch_of(column: str, precision: int) -> Column:

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import or_zero
-from ripplekit.operators.lineage import materialize, materialize_counted
+from ripplekit.operators.frames import observed
+from ripplekit.operators.lineage import materialize
 from ripplekit.operators.risk.edges import EDGE_KINDS, EdgeKind
 from ripplekit.operators.skew import salted_join
 
-# A list is built inside one task and stored in one row. A pair with more entries than this gets
-# parallel edges of up to about this length, which every job counts just like one long edge.
-MAX_LIST_LENGTH = 1_000_000
+# Spark and Parquet both address a row with 31 bits. An entry takes this much in it, besides its id.
+MAX_ROW_BYTES = 2**31 - 2**20
+_ENTRY_BYTES = 48
 
 _KINDS = [kind.kind for kind in EDGE_KINDS]
 _PAIR = ["user_id", "target_id"]
@@ -47,29 +48,41 @@ def rejected(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def not_held(transactions: DataFrame, edges: DataFrame, kind: EdgeKind) -> DataFrame:
-    """Those of some distinct transactions that are of this kind and on no edge of their pair."""
-    transactions = transactions.where(F.col("kind") == kind.kind)
-    return _with_is_held(transactions, _edges_of(transactions, edges, kind)).where("NOT is_held").drop("is_held")
+def transaction_key() -> Column:
+    """One string that tells a transaction of some kind and pair from all others."""
+    return F.to_json(F.array("kind", *_PAIR, "tx_id"))
 
 
-def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind, max_list_length: int = MAX_LIST_LENGTH) -> Rewrite:
-    """Append each new transaction of one kind to its pair's first edge, or to a new edge."""
+def held(edges: DataFrame, kind: EdgeKind) -> DataFrame:
+    """The distinct (kind, user_id, target_id, tx_id) on some edges."""
+    listed = _in_feed_terms(edges, kind).withColumn("tx_id", F.explode("entries.tx_id"))
+    return listed.select(F.lit(kind.kind).alias("kind"), *_PAIR, "tx_id").distinct()
+
+
+def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind) -> Rewrite:
+    """Append each new transaction of one kind to its pair's first edge, or to a new edge.
+
+    It is an error if a list outgrows what one row can hold, some 30 million entries.
+    """
     transactions = taken(feed).where(F.col("kind") == kind.kind).select(*_PAIR, *_ENTRY).distinct()
     concerned = materialize(_edges_of(transactions, edges, kind))
     transactions = materialize(_with_is_held(transactions, concerned))
+    is_new = ~F.col("is_held")
     arrived = transactions.groupBy(*_PAIR).agg(
-        F.count_if(~F.col("is_held")).alias("n_added"), F.count_if("is_held").alias("n_skipped")
+        F.count_if(is_new).alias("n_added"),
+        F.count_if("is_held").alias("n_skipped"),
+        F.sum(F.when(is_new, _entry_bytes(F.col("tx_id")))).alias("bytes_added"),
     )
+    list_bytes = F.aggregate("tx_ids", F.lit(0).cast("long"), lambda total, tx_id: total + _entry_bytes(tx_id))
     existing = concerned.groupBy(*_PAIR).agg(
-        F.min("edge_id").alias("edge_id"), F.sum(F.array_size("tx_ids")).alias("n_before")
+        F.min("edge_id").alias("edge_id"),
+        F.sum(F.array_size("tx_ids")).alias("n_before"),
+        F.min_by(list_bytes, "edge_id").alias("bytes_before"),
     )
-    pairs = materialize(arrived.join(existing, _PAIR, "left"))
+    pairs = _if_lists_fit(arrived.join(existing, _PAIR, "left"), F.col("bytes_added") + or_zero("bytes_before"))
 
-    new_entries = _with_piece(transactions.where("NOT is_held"), pairs.select(*_PAIR, "n_added"), max_list_length)
+    merged = _append(_in_feed_terms(edges, kind), transactions.where(is_new), pairs.select(*_PAIR, "edge_id"))
     n_total = or_zero("n_before") + F.col("n_added")
-    with_room = pairs.where(n_total <= max_list_length).select(*_PAIR, "edge_id")
-    merged = _append(_in_feed_terms(edges, kind), new_entries, with_room)
     action = F.when(F.isnull("edge_id"), "inserted").when(F.col("n_added") > 0, "extended").otherwise("unchanged")
     report = pairs.select(
         F.lit(kind.kind).alias("kind"), *_PAIR, action.alias("action"), "n_added", "n_skipped", n_total.alias("n_total")
@@ -77,56 +90,57 @@ def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind, max_list_length: in
     return Rewrite(_in_table_terms(merged, kind), report)
 
 
-def compact(edges: DataFrame, kind: EdgeKind, max_list_length: int = MAX_LIST_LENGTH) -> Rewrite:
+def compact(edges: DataFrame, kind: EdgeKind) -> Rewrite:
     """Fold the edges of each pair into its first one, without null entries and with equal entries once.
 
-    A null entry is put in front of every list to stand for its edge, so one aggregation sees empty edges too.
+    Repeats are removed entry by entry, across all tasks, before a pair's list is put together. A null entry is put
+    in front of every list to stand for its edge, so empty edges take part too. It is an error if a pair's distinct
+    entries are more than one row can hold, some 30 million.
     """
     with_head = F.concat(F.array(F.lit(None)), F.coalesce("entries", F.array()))
     listed = _in_feed_terms(edges, kind).select("edge_id", *_PAIR, F.posexplode(with_head).alias("position", "entry"))
-    listed, piece = listed.select("*", "entry.*"), F.lit(0)
-
-    lengths = kind.counted(edges).groupBy(kind.payer, kind.target).sum("n_entries").toDF(*_PAIR, "n_entries")
-    long_pairs, n_long_pairs = materialize_counted(lengths.where(F.col("n_entries") > max_list_length))
-    if n_long_pairs:
-        kept = salted_join(listed.where("entry IS NOT NULL"), long_pairs, _PAIR, "left_semi")
-        listed = _with_piece(listed, kept.select(*_PAIR, *_ENTRY).distinct().groupBy(*_PAIR).count(), max_list_length)
-        piece = F.when(F.isnull("entry"), 0).otherwise(F.col("piece"))
-
-    is_head = F.col("position") == 0
-    lists = materialize(
-        listed.groupBy(*_PAIR, piece.alias("piece")).agg(
-            F.min(F.when(is_head, F.col("edge_id"))).alias("edge_id"),
-            F.count_if(is_head).alias("n_edges"),
-            F.count_if(~is_head).alias("n_before"),
-            _as_list(F.col("entry")),
-        )
+    is_head, is_kept = F.col("position") == 0, F.col("is_kept")
+    distinct = materialize(
+        listed.select("*", "entry.*", F.isnotnull("entry").alias("is_kept"))
+        .groupBy(*_PAIR, "is_kept", *_ENTRY)
+        .agg(F.min("edge_id").alias("edge_id"), F.count_if(is_head).alias("n_heads"), F.count_if(~is_head).alias("n"))
+    )
+    pairs = distinct.groupBy(F.col("user_id").alias(kind.payer), F.col("target_id").alias(kind.target)).agg(
+        F.min("edge_id").alias("edge_id"),
+        F.sum("n_heads").alias("n_edges"),
+        F.sum("n").alias("n_before"),
+        F.count_if(is_kept).alias("n_after"),
+        F.sum("amount").alias("total_amount"),
+        F.min("tx_at").alias("first_at"),
+        F.max("tx_at").alias("last_at"),
+        F.sum(F.when(is_kept, _entry_bytes(F.col("tx_id")))).alias("n_bytes"),
     )
-    return Rewrite(_in_table_terms(_with_unused_ids(lists, edges), kind), _compaction_report(lists, kind))
+    report = _if_lists_fit(pairs, F.col("n_bytes")).drop("n_bytes")
+    lists = distinct.groupBy(*_PAIR).agg(F.min("edge_id").alias("edge_id"), _as_list(is_kept))
+    return Rewrite(_in_table_terms(lists.select("edge_id", *_PAIR, "entries"), kind), report)
 
 
-def _append(edges: DataFrame, new_entries: DataFrame, with_room: DataFrame) -> DataFrame:
-    """All edges, with each pair's new entries on its edge ``with_room`` or, without one, on new edges."""
-    lists = new_entries.groupBy(*_PAIR, "piece").agg(_as_list(F.struct(*_ENTRY)))
-    lists = materialize(lists.join(with_room, _PAIR, "left"))
+def _append(edges: DataFrame, new_entries: DataFrame, first_edges: DataFrame) -> DataFrame:
+    """All edges, with each pair's new entries on its first edge or, without one, on a new edge."""
+    lists = materialize(new_entries.groupBy(*_PAIR).agg(_as_list(F.lit(True))).join(first_edges, _PAIR))
     additions = lists.where("edge_id IS NOT NULL").select("edge_id", F.col("entries").alias("added"))
     longer = F.coalesce(F.concat("entries", "added"), "entries", "added")
     extended = edges.join(additions, "edge_id", "left").select("edge_id", *_PAIR, longer.alias("entries"))
     return extended.unionByName(_with_unused_ids(lists.where("edge_id IS NULL"), edges))
 
 
-def _compaction_report(lists: DataFrame, kind: EdgeKind) -> DataFrame:
-    amounts = F.array_compact("entries.amount")
-    list_total = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount))
-    return lists.groupBy(F.col("user_id").alias(kind.payer), F.col("target_id").alias(kind.target)).agg(
-        F.min("edge_id").alias("edge_id"),
-        F.sum("n_edges").alias("n_edges"),
-        F.sum("n_before").alias("n_before"),
-        F.sum(F.size("entries")).alias("n_after"),
-        F.sum(list_total).alias("total_amount"),
-        F.min(F.array_min("entries.tx_at")).alias("first_at"),
-        F.max(F.array_max("entries.tx_at")).alias("last_at"),
-    )
+def _entry_bytes(tx_id: Column) -> Column:
+    return or_zero(F.octet_length(tx_id)) + _ENTRY_BYTES
+
+
+def _if_lists_fit(pairs: DataFrame, list_bytes: Column) -> DataFrame:
+    """Compute a table of pairs, and refuse to go on if one of them would get a list too large for a row."""
+    too_large = F.when(list_bytes > MAX_ROW_BYTES, F.concat_ws(" to ", *pairs.columns[:2]))
+    pairs, seen = observed(pairs, F.max(too_large).alias("pair"))
+    pairs = materialize(pairs)
+    if seen.get["pair"]:
+        raise OverflowError(f"the transactions from {seen.get['pair']} do not fit the 2 GB that one edge can hold")
+    return pairs
 
 
 def _in_feed_terms(edges: DataFrame, kind: EdgeKind) -> DataFrame:
@@ -148,26 +162,18 @@ def _with_is_held(transactions: DataFrame, concerned: DataFrame) -> DataFrame:
     return transactions.join(held, [*_PAIR, "tx_id"], "left").fillna({"is_held": False})
 
 
-def _with_piece(entries: DataFrame, lengths: DataFrame, max_list_length: int) -> DataFrame:
-    """Add ``piece``, which of its pair's lists an entry goes to, given a pair and its length in each row."""
-    too_long = lengths.toDF(*_PAIR, "length").where(F.col("length") > max_list_length)
-    piece = F.pmod(F.xxhash64(*_ENTRY), F.ceil(F.col("length") / max_list_length))
-    return salted_join(entries, materialize(too_long), _PAIR, "left").withColumn("piece", or_zero(piece))
-
-
-def _as_list(entry: Column) -> Column:
-    """The aggregate ``entries``: the distinct non-null entries in time order. Adding 0 makes -0.0 equal 0.0."""
-    time_first = F.struct(entry.tx_at.alias("tx_at"), entry.tx_id.alias("tx_id"), (entry.amount + 0).alias("amount"))
-    in_order = F.sort_array(F.collect_set(F.when(entry.isNotNull(), time_first)))
+def _as_list(included: Column) -> Column:
+    """The aggregate ``entries``: the included rows as entries in time order."""
+    in_order = F.sort_array(F.collect_list(F.when(included, F.struct("tx_at", "tx_id", "amount"))))
     return F.transform(in_order, lambda kept: F.struct(*(kept[name].alias(name) for name in _ENTRY))).alias("entries")
 
 
 def _with_unused_ids(lists: DataFrame, edges: DataFrame) -> DataFrame:
-    """Fill each null ``edge_id`` from the widest gap after the ids of ``edges``, normally the one above them all."""
+    """Give new ``lists`` ids from the widest gap after the ids of ``edges``, normally the one above them all."""
     by_top_byte = edges.groupBy(F.shiftright("edge_id", 56)).agg(F.min("edge_id"), F.max("edge_id"))
     spans = {0: (0, 0)} | {byte: (lowest, highest) for byte, lowest, highest in by_top_byte.collect()}
     lows, highs = zip(*sorted(spans.values()))
     last_used, next_used = max(zip(highs, [*lows[1:], 2**63 - 1]), key=lambda gap: gap[1] - gap[0])
     numbered, unused = lists.withColumn("unused", F.monotonically_increasing_id() + last_used + 1), F.col("unused")
     checked = F.when(unused < next_used, unused).otherwise(F.raise_error("no gap is wide enough for new edge ids"))
-    return numbered.select(F.coalesce("edge_id", checked).alias("edge_id"), *_PAIR, "entries")
+    return numbered.select(checked.alias("edge_id"), *_PAIR, "entries")

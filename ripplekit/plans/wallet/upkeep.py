@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplekit.operators.frames import union_all
+from ripplekit.operators.lineage import tidy
 from ripplekit.operators.risk import feed
 from ripplekit.operators.risk.edges import EDGE_KINDS, TRANSFERS
 from ripplekit.operators.risk.labels import is_close
@@ -15,6 +16,7 @@ from ripplekit.sources.folders import FreshFolder
 from ripplekit.sources.workspace import Workspace
 
 
+@tidy
 def merge_feed_into_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring both edge tables up to date from the ledger feed, counting no transaction twice.
 
@@ -29,6 +31,7 @@ def merge_feed_into_edges(spark: SparkSession, data_dir: str, output_dir: str |
     return union_all(*(merged.report for merged in merges))
 
 
+@tidy
 def compact_transfer_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold parallel transfer edges and repeated entries, which inflate the risk sent. Returns a row per pair."""
     workspace = Workspace(spark, data_dir, output_dir)
@@ -37,6 +40,7 @@ def compact_transfer_edges(spark: SparkSession, data_dir: str, output_dir: str |
     return compacted.report
 
 
+@tidy
 def collection_save_and_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, file_format: str = "json"
 ) -> DataFrame:

@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ripplekit.operators.lineage import materialize
 from ripplekit.operators.risk import feed
 from ripplekit.operators.risk.edges import EDGE_KINDS, TRANSFERS
 from ripplekit.plans.risk import reports
 from ripplekit.plans.wallet import structure, upkeep
+from ripplekit.sources.schemas import ENTRY_LIST, SCHEMAS
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
 from tests.support import after, assert_same_rows, dicts
@@ -151,21 +153,21 @@ def test_compacting_leaves_one_edge_per_pair_and_nothing_more_to_remove(spark, o
     assert upkeep.compact_transfer_edges(spark, odd.path, output).where("n_after < n_before OR n_edges > 1").isEmpty()
 
 
-@pytest.mark.parametrize("operation", ["merge", "compact"])
-def test_a_list_that_is_too_long_for_one_row_goes_on_in_parallel_edges(spark, odd, operation):
-    deliveries, transfers = Workspace(spark, odd.path).tables("wallet_feed", "transfers")
-    arguments = (deliveries, transfers, TRANSFERS) if operation == "merge" else (transfers, TRANSFERS)
-    whole, split = getattr(feed, operation)(*arguments), getattr(feed, operation)(*arguments, max_list_length=2)
-    assert split.edges.count() > whole.edges.count()
-    assert entries_by_pair(dicts(split.edges), TRANSFERS) == entries_by_pair(dicts(whole.edges), TRANSFERS)
-    assert_same_rows(split.report, whole.report)
+def test_a_pair_with_over_a_million_entries_stays_one_edge(spark):
+    entries = "transform(sequence(id * 1000, id * 1000 + 1000), n -> struct(string(n), 1D, NULL))"
+    transfers = spark.range(1001).selectExpr("id", "'a'", "'b'", f"CAST({entries} AS {ENTRY_LIST})")
+    compacted = materialize(feed.compact(transfers.toDF("edge_id", "src", "dst", "transactions"), TRANSFERS).edges)
+    deliveries = [(tx_id, "transfer", "a", "b", 1.0, None, None) for tx_id in ("7", "new")]
+    merged = feed.merge(spark.createDataFrame(deliveries, SCHEMAS["wallet_feed"]), compacted, TRANSFERS).edges
+    assert merged.selectExpr("edge_id", "size(transactions)").collect() == [(0, 1_001_002)]
 
 
-def test_a_full_list_is_not_extended(spark, odd):
-    deliveries, transfers = Workspace(spark, odd.path).tables("wallet_feed", "transfers")
-    merged = dicts(feed.merge(deliveries, transfers, TRANSFERS, max_list_length=1).edges)
-    assert all(row in merged for row in odd["transfers"] if row["transactions"])
-    assert entries_by_pair(merged, TRANSFERS) == merged_entries(odd, TRANSFERS)
+@pytest.mark.parametrize("job", [upkeep.merge_feed_into_edges, upkeep.compact_transfer_edges])
+def test_a_list_that_no_row_can_hold_is_an_error(spark, odd, output, monkeypatch, job):
+    monkeypatch.setattr(feed, "MAX_ROW_BYTES", 100)
+    with pytest.raises(OverflowError, match="one edge"):
+        job(spark, odd.path, output)
+    assert not Workspace(spark, odd.path, output).is_stored("transfers")
 
 
 def test_other_collection_formats_work_too(spark, odd):
