@@ -6,20 +6,21 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ripplekit.session import min_rows_per_task
+from ripplekit.session import max_rows_per_task, min_rows_per_task
 
 SALT = "_salt"
 
-# Beyond this many partitions, a key is hot from the same share of all rows, so that the counts stay few.
-_MAX_PARTITIONS = 4096
+# Keys are counted in this many buckets per partition, and in at most so many in all.
 _BUCKETS_PER_PARTITION = 64
+_MAX_BUCKETS = 2**18
 
-# A hot key is cut into slices that each fill at most this part of an even partition.
+# A hot key is cut into slices that each fill at most this part of an even partition, and at most one task.
 _SLICE_OF_PARTITION = 1 / 8
 
 
@@ -46,17 +47,21 @@ class HotKeys:
     ) -> HotKeys | None:
         """The keys that would overfill an even partition and have work for over ``min_tasks`` tasks, or None.
 
-        A known and low ``most_per_key`` saves the pass.
+        A bucket's own keys are judged by what it holds beyond the typical bucket, which on a huge table is itself
+        more than a partition. A known and low ``most_per_key`` saves the pass.
         """
         spark = rows.sparkSession
         harmless = min_tasks * min_rows_per_task(spark)
         if most_per_key is not None and most_per_key <= harmless:
             return None
-        partitions = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
-        unsplit = cls([rows.schema[key].dataType for key in keys], partitions * _BUCKETS_PER_PARTITION, {})
+        partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
+        unsplit = cls([rows.schema[key].dataType for key in keys], n_buckets, {})
         counts = dict(rows.groupBy(unsplit._bucket(keys)).count().collect())
+        typical = median_low(counts.get(bucket, 0) for bucket in range(n_buckets))
         even = max(sum(counts.values()) / partitions, harmless)
-        slices = {bucket: math.ceil(n / even / _SLICE_OF_PARTITION) for bucket, n in counts.items() if n > even}
+        per_slice = min(even * _SLICE_OF_PARTITION, max_rows_per_task(spark))
+        slices = {bucket: math.ceil((n - typical) / per_slice) for bucket, n in counts.items() if n - typical > even}
         return cls(unsplit.key_types, unsplit.n_buckets, slices) if slices else None
 
     def contain(self, keys: Sequence[str]) -> Column:

@@ -75,10 +75,15 @@ def min_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_PER_TASK, "20000"))
 
 
+def max_rows_per_task(spark: SparkSession) -> int:
+    """The number of rows above which a task should be split."""
+    return int(spark.conf.get(MAX_ROWS_PER_TASK, "2000000"))
+
+
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """A partition count for ``n_rows``: every core once there is work for it, and more to keep tasks small."""
     worthwhile = min(math.ceil(n_rows / min_rows_per_task(spark)), spark.sparkContext.defaultParallelism)
-    needed = math.ceil(n_rows / int(spark.conf.get(MAX_ROWS_PER_TASK, "2000000")))
+    needed = math.ceil(n_rows / max_rows_per_task(spark))
     return max(2, worthwhile, needed)
 
 
