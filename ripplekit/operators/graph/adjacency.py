@@ -1,17 +1,20 @@
-"""Edges that are partitioned and cached once for a loop that joins them at every step."""
+"""Edges that are partitioned once, in memory or on disk, for loops that join them at every step."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import union_all
-from ripplekit.operators.lineage import materialize_counted, scratch_folder
+from ripplekit.operators.lineage import materialize_counted, scratch_folder, scratch_space
 from ripplekit.operators.skew import SALT, HotKeys
 from ripplekit.session import partitions_for, sql_settings
+from ripplekit.sources.buckets import read_buckets, write_buckets
+from ripplekit.sources.folders import Folder
 
 # Partitions are sized and hot keys are split before a loop starts, so re-planning at run time would only
 # lose the shared partitioning. Equal class names let all steps share one compiled and warmed-up class, and a
@@ -30,74 +33,123 @@ _TASKS_WORTH_SALTING = 3
 _EDGE_SALT = "_edge_salt"
 
 
-@contextmanager
-def pinned(edges: DataFrame) -> Iterator[Adjacency]:
-    """Pin a (src, dst, ...) table and set the session up for a loop over it.
-
-    Whatever is built on the adjacency must be computed before the block ends.
-    """
-    spark = edges.sparkSession
-    with ExitStack() as cleanup:
-        folder = scratch_folder(spark)
-        cleanup.callback(folder.remove)
-        edges, n_edges = materialize_counted(edges, folder)
-        partitions = partitions_for(spark, n_edges)
-        cleanup.enter_context(sql_settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}))
-        yield Adjacency(edges, n_edges, partitions, cleanup)
-
-
+@dataclass(frozen=True)
 class Adjacency:
-    """Cached edges, partitioned by ``src``, with those of hot sources spread over several partitions.
+    """Edges partitioned by ``src``, with those of ``hot`` sources spread over several partitions.
 
     The edges never move again. A step joins one row per source to them and aggregates by ``dst``; its
     result is partitioned the way the next step needs it, so a step costs one shuffle of combined messages.
     Hot destinations are tamed by that combining. Hot sources cost a second shuffle, of the values only.
-    A lost cache partition is rebuilt from the written table.
     """
 
-    def __init__(self, written: DataFrame, n_edges: int, partitions: int, cleanup: ExitStack):
-        self._written, self._n_edges, self._partitions, self._cleanup = written, n_edges, partitions, cleanup
-        self._hot = HotKeys.find(written, ["src"], partitions, n_edges, _TASKS_WORTH_SALTING)
-        self._recipient = F.col("dst").alias("node")
-        self._matches = F.col("src") == F.col("node")
-        keys = ["src"]
-        if self._hot:
-            written = self._hot.scatter(written, keys).withColumnRenamed(SALT, _EDGE_SALT)
-            self._matches &= F.col(_EDGE_SALT) == F.col(SALT)
-            keys.append(_EDGE_SALT)
-        self.edges = self.cache(written.repartition(partitions, *keys).sortWithinPartitions("src"))
-
-    def reversed(self) -> Adjacency:
-        """The same edges the other way, partitioned alike."""
-        turned = self._written.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-        return Adjacency(turned, self._n_edges, self._partitions, self._cleanup)
+    edges: DataFrame
+    partitions: int
+    hot: HotKeys | None
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep another table, with its partitioning, for as long as the edges."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
+    def looping(self) -> AbstractContextManager[None]:
+        """Set the session up for a loop over these edges."""
+        settings = {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": self.partitions}
+        return sql_settings(self.edges.sparkSession, settings)
 
-    def join(self, values: DataFrame) -> DataFrame:
+    def plus(self, more: DataFrame) -> Adjacency:
+        """These edges and some ``more``, which alone are shuffled."""
+        salted, keys = _salted(more, self.hot)
+        return replace(self, edges=union_all(self.edges, salted.repartition(self.partitions, *keys)))
+
+    def join(self, values: DataFrame, how: str = "inner", method: str = "shuffle_hash") -> DataFrame:
         """Each edge with the rows of ``values`` whose ``node`` is its source.
 
         The values go on the left: Spark re-analyses the right side when both read the same table.
         """
-        if self._hot:
-            values = self._hot.replicate(values, ["node"])
-        return values.hint("shuffle_hash").join(self.edges, self._matches)
+        matches = F.col("src") == F.col("node")
+        if self.hot:
+            values, matches = self.hot.replicate(values, ["node"]), matches & (F.col(_EDGE_SALT) == F.col(SALT))
+        return values.hint(method).join(self.edges, matches, how)
+
+    def send(self, values: DataFrame, *aggregates: Column, where: Column | None = None) -> DataFrame:
+        """Send along all edges, or those ``where`` holds: one row per ``node`` reached, with the aggregates."""
+        messages = self.join(values) if where is None else self.join(values).where(where)
+        return messages.groupBy(F.col("dst").alias("node")).agg(*aggregates)
+
+
+@dataclass(frozen=True)
+class PinnedAdjacency(Adjacency):
+    """Cached edges. A lost cache partition is rebuilt from the ``written`` table."""
+
+    written: DataFrame
+    n_edges: int
+    cleanup: ExitStack
+
+    @classmethod
+    def of(cls, written: DataFrame, n_edges: int, cleanup: ExitStack) -> PinnedAdjacency:
+        partitions, hot = _layout(written, n_edges)
+        salted, keys = _salted(written, hot)
+        edges = salted.repartition(partitions, *keys).sortWithinPartitions("src")
+        adjacency = cls(edges, partitions, hot, written, n_edges, cleanup)
+        cleanup.enter_context(adjacency.looping())
+        cleanup.callback(edges.persist().unpersist)
+        return adjacency
+
+    def reversed(self) -> PinnedAdjacency:
+        """The same edges the other way, partitioned alike."""
+        turned = self.written.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+        return self.of(turned, self.n_edges, self.cleanup)
 
     def join_many(self, values: DataFrame, most_per_node: int) -> DataFrame:
-        """As `join`, for values with many rows per node. The edges of a node with very many are sent to them."""
-        crowded = HotKeys.find(values, ["node"], self._partitions, most_per_node)
+        """As `join`, for values with many rows per node, which are sorted since they need not fit in memory.
+
+        The edges of a node with very many values are sent to them.
+        """
+        crowded = HotKeys.find(values, ["node"], self.partitions, most_per_node)
         if crowded is None:
-            return self.join(values)
+            return self.join(values, method="merge")
         key = ["node"]
-        their_edges = self._written.withColumn("node", F.col("src")).where(crowded.contain(key))
+        their_edges = self.written.withColumn("node", F.col("src")).where(crowded.contain(key))
         spread = crowded.scatter(values.where(crowded.contain(key)), key)
         joined = spread.join(crowded.replicate(their_edges, key), [*key, SALT])
-        return union_all(self.join(values.where(~crowded.contain(key))), joined)
+        return union_all(self.join(values.where(~crowded.contain(key)), method="merge"), joined)
 
-    def send(self, values: DataFrame, *aggregates: Column, where: Column | None = None) -> DataFrame:
-        """Send along all edges, or those ``where`` holds: one row per ``node`` reached, with the aggregates."""
-        messages = self.join(values)
-        return (messages if where is None else messages.where(where)).groupBy(self._recipient).agg(*aggregates)
+
+@contextmanager
+def pinned(edges: DataFrame) -> Iterator[PinnedAdjacency]:
+    """Pin a (src, dst, ...) table and set the session up for a loop over it.
+
+    Whatever is built on the adjacency must be computed before the block ends.
+    """
+    with ExitStack() as cleanup:
+        folder = scratch_folder(edges.sparkSession)
+        cleanup.callback(folder.remove)
+        yield PinnedAdjacency.of(*materialize_counted(edges, folder), cleanup)
+
+
+def stored_once(parent: Folder, name: str, compute: Callable[[], DataFrame]) -> Adjacency:
+    """The edges stored under ``name``. They are computed and written, already partitioned, only if they are not."""
+
+    def write(path: str) -> None:
+        with scratch_space():
+            edges, n_edges = materialize_counted(compute())
+            partitions, hot = _layout(edges, n_edges)
+            salted, keys = _salted(edges, hot)
+            write_buckets(salted, f"{path}/edges", keys, partitions)
+        buckets = {"schema": ", ".join(map(" ".join, salted.dtypes)), "keys": keys, "n_buckets": partitions}
+        salting = hot and {"n_buckets": hot.n_buckets, "slices": list(hot.slices.items())}
+        Folder(parent.spark, path).create_json("layout.json", {"buckets": buckets, "hot": salting})
+
+    folder = Folder(parent.spark, parent.create_once(name, write))
+    layout = folder.read_json("layout.json")
+    edges = read_buckets(parent.spark, (folder / "edges").path, **layout["buckets"])
+    if hot := layout["hot"]:
+        hot = HotKeys([edges.schema["src"].dataType], hot["n_buckets"], dict(hot["slices"]))
+    return Adjacency(edges, layout["buckets"]["n_buckets"], hot)
+
+
+def _layout(edges: DataFrame, n_edges: int) -> tuple[int, HotKeys | None]:
+    partitions = partitions_for(edges.sparkSession, n_edges)
+    return partitions, HotKeys.find(edges, ["src"], partitions, n_edges, _TASKS_WORTH_SALTING)
+
+
+def _salted(edges: DataFrame, hot: HotKeys | None) -> tuple[DataFrame, list[str]]:
+    """The edges with the columns to partition them by."""
+    if hot is None:
+        return edges, ["src"]
+    return hot.scatter(edges, ["src"]).withColumnRenamed(SALT, _EDGE_SALT), ["src", _EDGE_SALT]

@@ -3,15 +3,16 @@
 Thresholds look only at totals, so one ordinary run fixes who passed which receipt on in which round. Given
 that record, each label's portion moves linearly. Following every portion would pair all labels behind a
 busy device with all its users, so tiny messages are replaced by an upper bound on any one of them, which
-travels on like a portion. Each user thus ends with a proven bound on their error. Users whose bound is too
-wide are then computed exactly, by following their own receipts backwards.
+travels on like a portion. Each user thus ends with a proven bound on their error. For users whose bound is too
+wide, only the part of the run that feeds them is followed more finely, and the last few are computed exactly by
+following their own receipts backwards.
 
 A *slot* is one channel of one user or device.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,10 @@ from ripplekit.operators.graph.adjacency import pinned
 from ripplekit.operators.lineage import Loop, materialize, materialize_counted, scratch_folder, scratch_space
 from ripplekit.operators.risk.edges import TRANSFERS, id_of, is_user, user_node
 from ripplekit.operators.risk.labels import with_is_label, without
-from ripplekit.operators.risk.propagation import CHANNELS, risk_graph
+from ripplekit.operators.risk.propagation import CHANNELS, propagate
 from ripplekit.operators.risk.rules import Rules, is_whitelisted, share_of
 from ripplekit.operators.skew import salted_join
+from ripplekit.session import partitions_for, sql_settings
 
 
 def direct_contributions(users: DataFrame, transfers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -70,22 +72,21 @@ def attribute(
     if not 0 < tolerance <= min_amount:
         raise ValueError("tolerance must be positive and at most min_amount")
     users, routes = materialize(users), materialize(routes)
-    with risk_graph(users, devices, routes) as graph:
-        send_log = graph.send_log(rules)
-    flow = _Flow.of(send_log, routes, labels)
-    eligible = materialize(without(users.where(~is_whitelisted()).select("user_id"), labels))
+    flow = _Flow.of(propagate(users, devices, routes, rules).log(), routes, labels)
+    in_doubt = materialize(without(users.where(~is_whitelisted()).select("user_id"), labels))
     is_listed = F.isnotnull("label_id") & (F.col("amount") > min_amount - tolerance)
     is_wide_bound = F.isnull("label_id") & (F.col("amount") >= tolerance)
+    settled = []
     while True:
-        folder = scratch_folder(users.sparkSession)
+        folder, examined = scratch_folder(users.sparkSession), in_doubt
         with scratch_space():
             amounts = materialize(flow.forwards(resolution).where(is_listed | is_wide_bound), folder)
-        in_doubt, n_in_doubt = materialize_counted(eligible.join(amounts.where(is_wide_bound), "user_id", "left_semi"))
+        in_doubt, n_in_doubt = materialize_counted(examined.join(amounts.where(is_wide_bound), "user_id", "left_semi"))
+        settled.append(salted_join(amounts, without(examined, in_doubt), "user_id", "left_semi"))
         if n_in_doubt <= max_backward_users:
             break
-        resolution /= 4
-    amounts = salted_join(amounts, without(eligible, in_doubt), "user_id", "left_semi")
-    return (union_all(amounts, flow.backwards(in_doubt)) if n_in_doubt else amounts).where(is_listed)
+        flow, resolution = flow.feeding(in_doubt), resolution / 4
+    return union_all(*settled, *([flow.backwards(in_doubt)] if n_in_doubt else [])).where(is_listed)
 
 
 def _slot(channel: Column | str, node: Column | str) -> Column:
@@ -134,21 +135,36 @@ class _Flow:
     n_rounds: int
 
     @classmethod
-    def of(cls, send_log: DataFrame, routes: DataFrame, labels: DataFrame) -> _Flow:
+    def of(cls, log: DataFrame, routes: DataFrame, labels: DataFrame) -> _Flow:
         counts = [F.col(f"{channel}_entries").alias(channel) for channel in CHANNELS]
-        links = routes.unpivot(["src", "dst"], counts, "channel", "n_entries").where("n_entries > 0")
-        links = links.select(
+        links = routes.where("dst IS NOT NULL").unpivot(["src", "dst"], counts, "channel", "n_entries")
+        links = links.where("n_entries > 0").select(
             _slot("channel", "src").alias("src"),
             _slot("channel", "dst").alias("dst"),
             "n_entries",
             F.log2("n_entries").cast("int").alias("tier"),
         )
         tiers = links.groupBy(F.col("src").alias("slot")).agg(F.max("tier").alias("top_tier"))
-        sends = send_log.select(_slot("channel", "node").alias("slot"), "received", "sent", "factor")
-        sends = materialize(sends.join(tiers, "slot"))
+        factor = F.when(F.col("divided"), share_of(F.lit(1.0), "divisor")).otherwise(1.0)
+        sends = log.select(_slot("channel", "node").alias("slot"), "divisor", F.inline("sends"))
+        sends = materialize(sends.select("slot", "received", "sent", factor.alias("factor")).join(tiers, "slot"))
         imports = _with_slots(labels).withColumnRenamed("user_id", "label_id")
         return cls(sends, links, imports, sends.agg(F.max("sent")).first()[0] or 1)
 
+    def feeding(self, users: DataFrame) -> _Flow:
+        """The part of the run from which anything reaches some users: it gives them the same portions."""
+        own = _with_slots(users).select("slot")
+        needed, loop = self.sends.limit(0), Loop(users.sparkSession)
+        with pinned(self.links.select("dst", "src").toDF("src", "dst")) as inward:
+            for round_no in range(self.n_rounds, 0, -1):
+                recipients = own.union(needed.where(F.col("received") == round_no).select("slot")).toDF("node")
+                senders = inward.join(recipients).select(F.col("dst").alias("slot")).distinct()
+                sends = self.sends.where(F.col("sent") == round_no).join(senders, "slot", "left_semi")
+                needed = loop.save(needed.union(sends))
+        links = salted_join(self.links, needed.select(F.col("slot").alias("src")), "src", "left_semi")
+        links = salted_join(links, own.union(needed.select("slot")).toDF("dst"), "dst", "left_semi")
+        return replace(self, sends=needed, links=materialize(links))
+
     def forwards(self, resolution: float) -> DataFrame:
         """(user_id, label_id, amount), where a null label's amount bounds what any one label's lacks."""
         imported = self.imports.withColumns({"amount": F.lit(1.0), "received": F.lit(0)})
@@ -157,7 +173,7 @@ class _Flow:
         arrived = F.sum(F.col("share") * F.col("n_entries")).alias("amount")
         sent, received = F.col("sent"), F.col("received")
 
-        receipts = []
+        receipts, n_portions, spark = [], n_imports, portions.sparkSession
         with pinned(by_outlet) as links:
             for round_no in range(1, self.n_rounds + 1):
                 open_sends = self.sends.where((received < round_no) & (sent >= round_no))
@@ -165,7 +181,10 @@ class _Flow:
                 offers = _offers(due.where(sent == round_no), resolution)
                 messages = links.join_many(offers, most_per_node=n_imports).withColumnRenamed("dst", "slot")
                 fresh = messages.groupBy("slot", "label_id").agg(arrived).withColumn("received", F.lit(round_no))
-                portions = materialize(fresh.union(due.where(sent > round_no).select(*fresh.columns)))
+                waiting = due.where(sent > round_no).select(*fresh.columns)
+                partitions = max(links.partitions, partitions_for(spark, n_portions))
+                with sql_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+                    portions, n_portions = materialize_counted(fresh.union(waiting))
                 receipts.append(portions.where(received == round_no))
         to_users = union_all(*receipts).withColumn("node", F.substr("slot", F.lit(2))).where(is_user())
         return to_users.groupBy(id_of().alias("user_id"), "label_id").agg(F.sum("amount").alias("amount"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import or_zero
 from ripplekit.operators.frames import union_all
-from ripplekit.operators.graph.model import sum_parallel
 
 
 @dataclass(frozen=True)
@@ -68,9 +67,34 @@ def risk_routes(transfers: DataFrame, payments: DataFrame) -> DataFrame:
 
     It goes from a receiver back to the sender, over ``transfer_entries`` (which may be 0), and both ways
     between a user and a device that they have paid with, over ``device_entries``. The other count is null.
+    Each source has one more row, with a null ``dst``, that holds its totals.
     """
     backwards = transfers.select(user_node("dst"), user_node("src"), "n_entries").toDF("src", "dst", "transfer_entries")
     user, device = user_node(), device_node()
     ways = F.array(*(F.struct(src.alias("src"), dst.alias("dst")) for src, dst in [(user, device), (device, user)]))
     both_ways = payments.where("n_entries > 0").select(F.inline(ways), F.col("n_entries").alias("device_entries"))
-    return sum_parallel(union_all(backwards, both_ways))
+    return union_all(backwards, both_ways).groupingSets([["src", "dst"], ["src"]], "src", "dst").agg(*_entry_sums())
+
+
+def transaction_routes(transactions: DataFrame) -> DataFrame:
+    """The `risk_routes` of distinct ledger transactions."""
+    pairs = transactions.groupBy("kind", "user_id", "target_id").count()
+    edges = (
+        pairs.where(F.col("kind") == kind.kind).drop("kind").toDF(kind.payer, kind.target, "n_entries")
+        for kind in EDGE_KINDS
+    )
+    return risk_routes(*edges)
+
+
+def divisors(routes: DataFrame) -> DataFrame:
+    """(node, transfer_entries, device_entries): over how many transactions each source divides its risk."""
+    return routes.where("dst IS NULL").groupBy(F.col("src").alias("node")).agg(*_entry_sums())
+
+
+def entries_on_channel() -> Column:
+    """A route's count for the ``channel`` of the row that it was joined to."""
+    return F.when(F.col("channel") == "transfer", F.col("transfer_entries")).otherwise(F.col("device_entries"))
+
+
+def _entry_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("transfer_entries", "device_entries")]

@@ -14,7 +14,7 @@ as one Spark job.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ripplekit.functions.numeric import or_zero
 from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph.adjacency import Adjacency, pinned
-from ripplekit.operators.lineage import Loop, materialize, scratch_folder, scratch_space
-from ripplekit.operators.risk.edges import device_node, id_of, is_user, user_node
+from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.risk.edges import device_node, divisors, id_of, is_user, user_node
 from ripplekit.operators.risk.rules import Rules, exceeds, is_whitelisted, share_of
 from ripplekit.operators.risk.scoring import DEVICE_CHANNELS, USER_CHANNELS, Channel, stored, update_scoring
 
@@ -40,6 +40,11 @@ _FIXED = ["node", "accepts", *(f"{channel}_divisor" for channel in CHANNELS)]
 # recomputed its shares, and in which anything was sent to a channel.
 _CARRIED = ["shared_in", *(f"{channel}_{field}" for channel in CHANNELS for field in (*_VALUES, "reached_in"))]
 
+# A channel also carries the sum that it has ``passed`` on, and two sets of rounds as bits: those in which it sent,
+# with 0 for sending a stored share undivided, and those whose receipt it sent, with 0 for what it started with.
+_ROUND_SETS = ("sent_in", "sent_from")
+_WORD = 64
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -70,6 +75,34 @@ class Outcome:
         """The ``user_id`` of all existing users who were sent anything over transfers, whitelisted or not."""
         return self.state.where("transfer_reached_in IS NOT NULL").select(id_of().alias("user_id"))
 
+    def log(self) -> DataFrame:
+        """Who passed what on: (node, channel, divisor, passed, last_received, sends).
+
+        In each of ``sends``, what the channel got in round ``received``, or started with if that is 0, left it in
+        round ``sent``, ``divided`` over its transactions or else whole on each.
+        """
+
+        def rounds(channel: str, name: str) -> Column:
+            words = F.array(*(column for column in self.state.columns if column.startswith(f"{channel}_{name}_")))
+            numbers = F.sequence(F.lit(0), "round_no")
+            return F.filter(numbers, lambda n: F.getbit(words[(n / _WORD).cast("int")], n % _WORD) == 1)
+
+        def send(sent: Column, received: Column) -> Column:
+            return F.struct(
+                received.alias("received"), F.greatest(sent, F.lit(1)).alias("sent"), (sent > 0).alias("divided")
+            )
+
+        slots = (
+            F.struct(
+                F.lit(channel).alias("channel"),
+                *(F.col(f"{channel}_{name}").alias(name) for name in ("divisor", "passed")),
+                F.col(f"{channel}_reached_in").alias("last_received"),
+                F.zip_with(*(rounds(channel, name) for name in _ROUND_SETS), send).alias("sends"),
+            )
+            for channel in CHANNELS
+        )
+        return self.state.select("node", F.inline(F.array(*slots))).fillna({"passed": 0.0})
+
     def _apply(
         self, table: DataFrame, key: str, own: Column, channels: Mapping[str, Channel], changed_only: bool
     ) -> DataFrame:
@@ -86,7 +119,7 @@ class Outcome:
 def propagate(
     users: DataFrame,
     devices: DataFrame,
-    routes: DataFrame,
+    routes: DataFrame | Adjacency,
     rules: Rules = Rules(),
     loop: Loop | None = None,
     rounds_per_save: int = ROUNDS_PER_SAVE,
@@ -97,20 +130,22 @@ def propagate(
 
 
 @contextmanager
-def risk_graph(users: DataFrame, devices: DataFrame, routes: DataFrame) -> Iterator[RiskGraph]:
-    """Pin the stored scoring and the result of `risk_routes` for any number of runs."""
+def risk_graph(users: DataFrame, devices: DataFrame, routes: DataFrame | Adjacency) -> Iterator[RiskGraph]:
+    """Pin the stored scoring for any number of runs, and the result of `risk_routes` unless it is partitioned."""
     nodes = materialize(_nodes(users, devices))
-    to_itself = nodes.select("node", "node", F.lit(True)).toDF("src", "dst", "stays")
-    with pinned(union_all(routes, to_itself)) as adjacency:
-        divisors = adjacency.edges.groupBy(F.col("src").alias("node")).agg(
-            *(F.sum(f"{channel}_entries").alias(f"{channel}_divisor") for channel in CHANNELS)
-        )
-        yield RiskGraph(users, devices, adjacency, adjacency.cache(nodes.join(divisors.hint("shuffle_hash"), "node")))
+    with ExitStack() as cleanup:
+        if isinstance(routes, DataFrame):
+            routes = cleanup.enter_context(pinned(routes))
+        cleanup.enter_context(routes.looping())
+        totals = divisors(routes.edges).toDF("node", *(f"{channel}_divisor" for channel in CHANNELS))
+        nodes = nodes.join(totals.hint("shuffle_hash"), "node", "left").persist()
+        cleanup.callback(nodes.unpersist)
+        yield RiskGraph(users, devices, routes, nodes)
 
 
 @dataclass(frozen=True)
 class RiskGraph:
-    """Routes and nodes, partitioned alike and cached."""
+    """Routes and cached nodes, partitioned alike."""
 
     users: DataFrame
     devices: DataFrame
@@ -126,32 +161,9 @@ class RiskGraph:
         if rounds_per_save < 1:
             raise ValueError("rounds_per_save must be at least 1")
         loop = loop or Loop(self.nodes.sparkSession)
-        *_, state = _Round(self, rules).repeat(loop, rounds_per_save)
+        state = _Round(self, rules).repeat(loop, rounds_per_save)
         return Outcome(self.users, self.devices, state, loop.history)
 
-    def send_log(self, rules: Rules = Rules()) -> DataFrame:
-        """Do a run, and list who passed what on as (channel, node, received, sent, factor).
-
-        What the node got in round ``received``, or started with if that is 0, left it in round ``sent``,
-        times ``factor`` per transaction.
-        """
-        step, folder = _Round(self, rules), scratch_folder(self.nodes.sparkSession)
-        with scratch_space():
-            *before_each_round, _ = step.repeat(Loop(folder.spark, keep_states=True), 1)
-            shared = step.share(materialize(union_all(*before_each_round).where(step.may_send), folder))
-        divided = F.col("shared_in") == F.col("round_no")
-        sends = (
-            shared.where(F.isnotnull(f"{channel}_offer")).select(
-                F.lit(channel).alias("channel"),
-                "node",
-                or_zero(f"{channel}_reached_in").alias("received"),
-                F.col("round_no").alias("sent"),
-                F.when(divided, share_of(F.lit(1.0), f"{channel}_divisor")).otherwise(1.0).alias("factor"),
-            )
-            for channel in CHANNELS
-        )
-        return union_all(*sends)
-
 
 class _Round:
     """The steps of a round under one set of rules. Their expressions are built once and used every round."""
@@ -160,26 +172,30 @@ class _Round:
         self._rules = rules
         self._routes = graph.routes
         self._nodes = graph.nodes.withColumn("accepts", ~(F.col("whitelisted") & rules.honour_whitelist))
-        pending = F.greatest(*(f"{channel}_pending" for channel in CHANNELS))
+        self._size = F.abs if rules.signed else F.positive
+        self._words = range(rules.max_rounds // _WORD + 1)
+        self._logged = {f"{channel}_passed": "double" for channel in CHANNELS} | {
+            f"{channel}_{name}_{word}": "bigint" for channel in CHANNELS for name in _ROUND_SETS for word in self._words
+        }
+        pending = F.greatest(*(self._size(f"{channel}_pending") for channel in CHANNELS))
         self._is_active = F.col("accepts") & exceeds(pending, rules.pending_threshold)
-        self.may_send = self._is_active | F.col("transfer_flag") | F.col("device_flag")
+        self._may_send = self._is_active | F.col("transfer_flag") | F.col("device_flag")
         self._sharing = self._sharing_columns()
         self._carries, self._mail = self._mail_columns()
         self._receiving = self._receiving_columns()
 
-    def repeat(self, loop: Loop, rounds_per_save: int) -> Iterator[DataFrame]:
-        """Yield the state that the loop starts from, and then every state that it saves."""
+    def repeat(self, loop: Loop, rounds_per_save: int) -> DataFrame:
+        """The state after the last round."""
         mail_counts, state_counts = self._mail_counts(), self._state_counts()
         state = loop.state(self._first_state())
-        yield state
         while n_rounds := min(rounds_per_save, self._rules.max_rounds - loop.step):
             if loop.history and loop.history[-1]["is_quiet"]:
-                return
+                break
             for _ in range(n_rounds - 1):
                 state = self.receive(self.send(self.share(state)))
             mail = loop.measure(self.send(self.share(state)), *mail_counts)
             state = loop.save(loop.measure(self.receive(mail), *state_counts), n_rounds)
-            yield state
+        return state
 
     def share(self, state: DataFrame) -> DataFrame:
         """Step 1. A channel's ``offer`` is its share if it is about to send, and otherwise null."""
@@ -187,7 +203,8 @@ class _Round:
 
     def send(self, shared: DataFrame) -> DataFrame:
         """Step 2. A channel's ``added`` is null if nothing was sent, which unlike 0 leaves pending risk alone."""
-        return self._routes.send(shared, *self._mail, where=self._carries)
+        messages = self._routes.join(shared, "left").where(self._carries)
+        return messages.groupBy(F.coalesce("dst", "node").alias("node")).agg(*self._mail)
 
     def receive(self, mail: DataFrame) -> DataFrame:
         """Steps 3 and 4. A node that is reached for the first time starts from its stored scoring."""
@@ -196,7 +213,8 @@ class _Round:
     def _first_state(self) -> DataFrame:
         renamed = self._nodes.toDF(*(name.removeprefix("stored_") for name in self._nodes.columns))
         never = {name: F.lit(None).cast("int") for name in _CARRIED if name.endswith("_in")}
-        return renamed.where(self.may_send).withColumns({"round_no": F.lit(0), **never})
+        nothing = {name: F.lit(0).cast(kind) for name, kind in self._logged.items()}
+        return renamed.where(self._may_send).withColumns({"round_no": F.lit(0), **never, **nothing})
 
     def _sharing_columns(self) -> list[Column]:
         def if_active(value: Column | float, otherwise: str) -> Column:
@@ -206,21 +224,34 @@ class _Round:
         columns = {"round_no": round_no, "shared_in": if_active(round_no, "shared_in")}
         for channel in CHANNELS:
             divided = share_of(f"{channel}_pending", f"{channel}_divisor")
-            flag = if_active(exceeds(divided, self._rules.share_threshold), f"{channel}_flag")
+            flag = if_active(exceeds(self._size(divided), self._rules.share_threshold), f"{channel}_flag")
             columns[f"{channel}_share"] = if_active(divided, f"{channel}_share")
             columns[f"{channel}_pending"] = if_active(0.0, f"{channel}_pending")
             columns[f"{channel}_offer"] = F.when(flag, columns[f"{channel}_share"])
+            passed = F.when(self._is_active & flag, F.col(f"{channel}_pending"))
+            columns[f"{channel}_passed"] = or_zero(f"{channel}_passed") + or_zero(passed)
+            members = F.when(self._is_active, round_no).otherwise(0), or_zero(f"{channel}_reached_in")
+            for name, member in zip(_ROUND_SETS, members, strict=True):
+                columns |= self._with_member(f"{channel}_{name}", member, flag)
         return _select_list([*_FIXED, *_CARRIED], columns)
 
-    @staticmethod
-    def _mail_columns() -> tuple[Column, list[Column]]:
-        """Which routes carry anything, and how a recipient's messages are combined."""
-        stays = F.col("stays")
+    def _with_member(self, name: str, member: Column, condition: Column) -> dict[str, Column]:
+        """The words of a set of rounds after adding a member. A shift counts modulo the width of a word."""
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), member)
+        added = {f"{name}_{word}": F.when(condition & (F.floor(member / _WORD) == word), bit) for word in self._words}
+        return {word: or_zero(word).bitwiseOR(or_zero(bit)) for word, bit in added.items()}
+
+    def _mail_columns(self) -> tuple[Column, list[Column]]:
+        """Which routes carry anything, and how a recipient's messages are combined.
+
+        A node's own row travels on the route without a ``dst``, which the outer join supplies if it has no routes.
+        """
+        stays = F.isnull("dst")
         amounts = {f"{channel}_added": F.col(f"{channel}_offer") * F.col(f"{channel}_entries") for channel in CHANNELS}
         return stays | F.isnotnull(F.coalesce(*amounts.values())), [
             F.max("round_no").alias("round_no"),
-            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
-            *(F.max(F.when(stays, F.col(name))).alias(name) for name in _CARRIED),
+            *(F.sum(F.when(~stays, amount)).alias(name) for name, amount in amounts.items()),
+            *(F.max(F.when(stays, F.col(name))).alias(name) for name in (*_CARRIED, *self._logged)),
         ]
 
     def _receiving_columns(self) -> list[Column]:
@@ -237,7 +268,7 @@ class _Round:
                 f"{channel}_reached_in": F.nvl2(f"{channel}_added", "round_no", f"{channel}_reached_in"),
             }
         columns["gained"] = sum(gains)
-        return _select_list([*_FIXED, "round_no", "shared_in"], columns)
+        return _select_list([*_FIXED, *self._logged, "round_no", "shared_in"], columns)
 
     @staticmethod
     def _mail_counts() -> list[Column]:

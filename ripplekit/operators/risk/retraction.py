@@ -1,4 +1,9 @@
-"""Taking the risk of withdrawn labels back out of the stored scores."""
+"""Taking the risk of withdrawn labels back out of the stored scores.
+
+Thresholds look only at totals, so the `history` of the runs fixes who passed which receipt on. Given that, each
+label's portion moves linearly, and the withdrawn labels are followed through it together, as one origin. Only the
+places that their risk reached carry messages, and only those rows change.
+"""
 
 from __future__ import annotations
 
@@ -9,63 +14,107 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import or_zero
-from ripplekit.operators.lineage import materialize
-from ripplekit.operators.risk import steps
-from ripplekit.operators.risk.propagation import propagate
-from ripplekit.operators.risk.rules import Rules
+from ripplekit.operators.frames import union_all
+from ripplekit.operators.graph.adjacency import Adjacency
+from ripplekit.operators.lineage import materialize, materialize_counted
+from ripplekit.operators.risk import history
+from ripplekit.operators.risk.edges import device_node, divisors, entries_on_channel, user_node
+from ripplekit.operators.risk.history import NEVER, SLOT
+from ripplekit.operators.risk.rules import is_whitelisted, share_of
 from ripplekit.operators.risk.scoring import DEVICE_CHANNELS, USER_CHANNELS, Channel, stored, update_scoring
 
+# What remains of a value after taking nearly all of it out is rounding.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Retraction:
-    """The changed rows of both tables, with ``is_withdrawn``, ``risk_before`` and ``risk_after``."""
+    """The changed rows of both tables, with ``is_withdrawn``, ``risk_before`` and ``risk_after``, and new history."""
 
     users: DataFrame
     devices: DataFrame
+    history: DataFrame
 
 
 def retract(
-    users: DataFrame, devices: DataFrame, routes: DataFrame, withdrawn: DataFrame, rules: Rules = Rules()
+    users: DataFrame, devices: DataFrame, routes: Adjacency, past: DataFrame, withdrawn: DataFrame
 ) -> Retraction:
-    """Unmark withdrawn labels and subtract the risk that they spread when they are the only ones.
+    """Unmark the ``withdrawn`` users and subtract their portion of every score and pending risk.
 
-    Only their neighbourhood carries messages, and only its rows change. Thresholds make propagation
-    non-linear, so this is an estimate: risk that went on only in company with that of other labels stays
-    until the next full run. No score falls below 0, nor that of a remaining abuser below 1. Labels that
-    are not marked are skipped, so a repeat takes out nothing more.
+    What stays is the other labels' portion. That can be more than a rerun would give, since some of it went on
+    only in company with the withdrawn risk. No score falls below 0, nor that of a remaining abuser below 1.
     """
-    is_abuser, is_withdrawn = stored("abuse_score") > 0, F.col("is_withdrawn")
-    marked = withdrawn.join(users.where(is_abuser), "user_id", "left_semi")
-    alone = steps.import_labels(steps.reset_users(users, everyone=True), marked)
-    spread = propagate(materialize(alone), steps.reset_devices(devices, everyone=True), routes, rules)
-
-    caused = F.col("scoring").alias("caused")
-    reached_users = users.join(
-        spread.users(changed_only=True).select("user_id", caused, is_abuser.alias("is_withdrawn")), "user_id"
-    )
-    reached_devices = devices.join(
-        spread.devices(changed_only=True).select("device_id", caused, F.lit(False).alias("is_withdrawn")), "device_id"
+    origins = withdrawn.select(user_node().alias("node"))
+    imports = history.imports(past)
+    with routes.looping():
+        portions = _follow(imports.join(origins, "node", "left_semi"), history.departures(past), routes)
+    # An import overwrites the score, and with it whatever had arrived before.
+    held = portions.join(imports.toDF(*SLOT, "imported_at"), list(SLOT), "left")
+    held = held.where(F.isnull("imported_at") | (F.col("time") >= F.col("imported_at")))
+
+    def total(channel: str, condition: Column | bool = True) -> Column:
+        return F.sum(F.when((F.col("channel") == channel) & condition, F.col("amount")))
+
+    by_node = union_all(held, origins.withColumn("is_withdrawn", F.lit(True))).groupBy("node")
+    caused = by_node.agg(
+        (F.count("is_withdrawn") > 0).alias("is_withdrawn"),
+        *(total(name).alias(f"{name}_in_score") for name in USER_CHANNELS),
+        *(total(name, F.col("until") == NEVER).alias(f"{name}_in_pending") for name in USER_CHANNELS),
     )
-    unmarked = update_scoring(reached_users, is_withdrawn, {"abuse_score": F.lit(0)})
+    is_withdrawn = F.col("is_withdrawn")
+    reached = users.join(caused, user_node() == F.col("node")).where(is_withdrawn | ~is_whitelisted())
+    unmarked = update_scoring(reached, is_withdrawn, {"abuse_score": F.lit(0)})
+    taken_back = portions.where("divided").groupBy(*SLOT).agg((-F.sum("amount")).alias("passed"))
     return Retraction(
-        _subtract(unmarked, USER_CHANNELS, floor=F.when(is_abuser, 1.0).otherwise(0.0)),
-        _subtract(reached_devices, DEVICE_CHANNELS, floor=F.lit(0.0)),
+        _subtract(unmarked, USER_CHANNELS, floor=F.when(stored("abuse_score") > 0, 1.0).otherwise(0.0)),
+        _subtract(devices.join(caused, device_node() == F.col("node")), DEVICE_CHANNELS, floor=F.lit(0.0)),
+        history.corrections(taken_back),
     )
 
 
+def _follow(imports: DataFrame, departures: DataFrame, routes: Adjacency) -> DataFrame:
+    """(channel, node, time, amount, until, divided) for every receipt of the imported risk, hop by hop.
+
+    Time advances with each hop, so the history's end ends the walk. Amounts are divided over the present routes.
+    """
+    counted = departures.join(divisors(routes.edges), "node", "left")
+    departures = materialize(counted.select(*departures.columns, entries_on_channel().alias("divisor")))
+    later = departures.withColumnsRenamed({name: f"from_{name}" for name in SLOT})
+    leaves = [F.col(name) == F.col(f"from_{name}") for name in SLOT]
+    leaves += [F.col("since") <= F.col("time"), F.col("time") < F.col("until")]
+    share = F.when(F.col("divided"), share_of("amount", "divisor")).otherwise(F.col("amount"))
+
+    hops, arrived = [], imports.withColumn("amount", F.lit(1.0))
+    while True:
+        timed = arrived.join(later, leaves, "left").withColumn("share", share)
+        receipts, n_receipts = materialize_counted(timed.select(*SLOT, "time", "amount", "until", "divided", "share"))
+        hops.append(receipts)
+        if not n_receipts:
+            return union_all(*hops)
+        messages = routes.join(receipts.where(F.col("until") < NEVER))
+        arrived = (
+            messages.where(F.isnotnull("dst") & (entries_on_channel() > 0))
+            .groupBy("channel", F.col("dst").alias("node"), F.col("until").alias("time"))
+            .agg(F.sum(F.col("share") * entries_on_channel()).alias("amount"))
+        )
+
+
 def _subtract(reached: DataFrame, channels: Mapping[str, Channel], floor: Column) -> DataFrame:
-    """Take ``caused`` out of ``scoring``, leaving scores no lower than ``floor``, and keep the rows that change."""
+    """Take the portions out of ``scoring``, leaving scores no lower than ``floor``, and keep the rows that change."""
     is_withdrawn, zero = F.col("is_withdrawn"), F.lit(0)
 
-    def lowered(field: str, limit: Column) -> Column:
-        return stored(field) - F.least(f"caused.{field}", F.greatest(stored(field) - limit, zero))
+    def lowered(field: str, portion: str, limit: Column) -> Column:
+        rest = stored(field) - or_zero(portion)
+        return F.when(rest > limit + _ROUNDING, rest).when(stored(field) > limit, limit).otherwise(stored(field))
 
     changes = {}
-    for channel in channels.values():
-        changes[channel.score] = lowered(channel.score, floor)
-        changes[channel.pending] = F.when(is_withdrawn, zero).otherwise(lowered(channel.pending, zero))
+    for name, channel in channels.items():
+        reached = reached.withColumn(f"{name}_in_score", F.greatest(f"{name}_in_score", is_withdrawn.cast("double")))
+        changes[channel.score] = lowered(channel.score, f"{name}_in_score", floor)
+        pending = lowered(channel.pending, f"{name}_in_pending", zero)
+        changes[channel.pending] = F.when(is_withdrawn, zero).otherwise(pending)
         for field in (channel.share, channel.flag):
             changes[field] = F.when(is_withdrawn, zero).otherwise(stored(field))
     risk = sum(or_zero(stored(channel.score)) for channel in channels.values())
     after = update_scoring(reached.withColumn("risk_before", risk), F.lit(True), changes).withColumn("risk_after", risk)
-    return materialize(after.where("is_withdrawn OR risk_after < risk_before").drop("caused"))
+    return materialize(after.where("is_withdrawn OR risk_after < risk_before"))

@@ -20,12 +20,13 @@ MARGIN = 1e-12
 
 @dataclass(frozen=True)
 class Rules:
-    """The adjustable part of a propagation."""
+    """The adjustable part of a propagation. If it is ``signed``, risk that is given back spreads like risk."""
 
     pending_threshold: float = PENDING_THRESHOLD
     share_threshold: float = SHARE_THRESHOLD
     max_rounds: int = MAX_ROUNDS
     honour_whitelist: bool = True
+    signed: bool = False
 
     def __post_init__(self):
         if min(self.pending_threshold, self.share_threshold) < 0:

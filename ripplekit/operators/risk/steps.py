@@ -39,7 +39,6 @@ class Direction:
 RECEIVERS_TO_SENDERS = Direction(TRANSFERS, "dst", USER_TRANSFER, "src", USER_TRANSFER, empty_edges_send=True)
 DEVICES_TO_USERS = Direction(PAYMENTS, "device_id", DEVICE, "user_id", USER_DEVICE)
 USERS_TO_DEVICES = Direction(PAYMENTS, "user_id", USER_DEVICE, "device_id", DEVICE)
-DIRECTIONS = (RECEIVERS_TO_SENDERS, DEVICES_TO_USERS, USERS_TO_DEVICES)
 
 
 def reset_users(users: DataFrame, everyone: bool = False) -> DataFrame:
@@ -75,13 +74,10 @@ def share_devices(devices: DataFrame, payments: DataFrame, rules: Rules = Rules(
     return _share(devices, stored("pending") > rules.pending_threshold, {DEVICES_TO_USERS: payments}, rules)
 
 
-def send(direction: Direction, senders: DataFrame, counted_edges: DataFrame, who: Column | None = None) -> DataFrame:
-    """``added`` for each recipient: the sum of share times entries over its edges from flagged senders.
-
-    ``who`` chooses other senders than the flagged ones.
-    """
+def send(direction: Direction, senders: DataFrame, counted_edges: DataFrame) -> DataFrame:
+    """``added`` for each recipient: the sum of share times entries over its edges from flagged senders."""
     source = direction.source
-    sending = senders.where(stored(source.flag) == 1 if who is None else who)
+    sending = senders.where(stored(source.flag) == 1)
     shares = sending.select(source.key, or_zero(stored(source.share))).toDF(direction.sender, "share")
     edges = counted_edges if direction.empty_edges_send else counted_edges.where("n_entries > 0")
     return (
@@ -104,19 +100,6 @@ def receive(table: DataFrame, sent: DataFrame, channel: Channel) -> DataFrame:
     return update_scoring(judged, F.col("status") == "applied", changes)
 
 
-def catch_up(direction: Direction, senders: DataFrame, recipients: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """The recipients' table after counted edges that are newer than the stored shares have carried them too.
-
-    What arrives is added to the score and to the pending risk. Flagged senders are left out, as they are
-    about to send over all their edges anyway.
-    """
-    source, target = direction.source, direction.target
-    has_sent = (stored(source.share) > 0) & ~stored(source.flag).eqNullSafe(1)
-    reached = recipients.join(send(direction, senders, new_edges, has_sent), target.key, "left")
-    changes = {field: or_zero(stored(field)) + F.col("added") for field in (target.score, target.pending)}
-    return update_scoring(reached, F.isnotnull("added") & ~target.is_exempt(), changes).select(*recipients.columns)
-
-
 def clear_user_flags(users: DataFrame) -> DataFrame:
     """Lower both flags of users who have either one raised; adds ``cleared``."""
     return _update_and_mark(users, "cleared", _has_raised_flag(), {"transfer_flag": F.lit(0), "device_flag": F.lit(0)})
@@ -145,6 +128,12 @@ def audit_users(users: DataFrame, labels: DataFrame, rules: Rules = Rules()) ->
     return state.select("user_id", F.explode(found).alias("finding")).where("finding IS NOT NULL")
 
 
+def is_freshly_imported() -> Column:
+    """Whether a user is marked as an abuser and has yet to send the risk that the import gave them."""
+    is_fresh = (stored("abuse_score") > 0) & (stored("transfer_flag") == 1) & (stored("transfer_pending") == 1)
+    return is_fresh.eqNullSafe(True)
+
+
 def _is_marked() -> Column:
     return F.greatest(stored("abuse_score"), stored("avg_abuse_score")) > 0
 

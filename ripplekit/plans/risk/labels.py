@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import observed
-from ripplekit.operators.lineage import materialize
+from ripplekit.operators.lineage import materialize, tidy
 from ripplekit.operators.risk import steps
 from ripplekit.operators.risk.labels import (
     compare_snapshots,
@@ -23,6 +23,7 @@ from ripplekit.sources.workspace import Workspace
 _SNAPSHOT_NOTE = "label_snapshot"
 
 
+@tidy
 def label_import_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mark every label in the user table, inserting those it lacks, and save the label list.
 
@@ -33,6 +34,7 @@ def label_import_full(spark: SparkSession, data_dir: str, output_dir: str | None
     return _import(workspace, to_mark=labels, to_save=labels)
 
 
+@tidy
 def label_import_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mark only the labels that the last saved list lacks, and save the current list for the next run.
 
@@ -44,6 +46,7 @@ def label_import_incremental(spark: SparkSession, data_dir: str, output_dir: str
     return users.where("action <> 'unchanged'")
 
 
+@tidy
 def label_status_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Preview an import: which labels are new, kept or withdrawn, and whether the user table marks them."""
     workspace = Workspace(spark, data_dir, output_dir)
@@ -53,6 +56,7 @@ def label_status_diff(spark: SparkSession, data_dir: str, output_dir: str | None
     return statuses.join(marked, "user_id", "left").fillna({"is_marked": False})
 
 
+@tidy
 def label_snapshot_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the delivered label lists and the current one, and report how each differs from the one before.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import small_frame, union_all
-from ripplekit.operators.lineage import materialize
+from ripplekit.operators.lineage import materialize, tidy
 from ripplekit.operators.ordering import top
 from ripplekit.operators.risk import steps
 from ripplekit.operators.risk.attribution import attribute, direct_contributions
@@ -17,7 +17,8 @@ from ripplekit.operators.risk.propagation import Outcome, propagate, risk_graph
 from ripplekit.operators.risk.rules import Rules
 from ripplekit.operators.risk.scoring import USER_CHANNELS, all_risks, stored, user_scores
 from ripplekit.plans.risk.labels import saved_labels
-from ripplekit.plans.risk.runs import STATE_TABLES, starting_state, wallet_routes
+from ripplekit.plans.risk.runs import starting_state
+from ripplekit.plans.risk.stores import STATE_TABLES, wallet_routes
 from ripplekit.session import map_concurrently
 from ripplekit.sources.workspace import Workspace
 
@@ -35,6 +36,7 @@ _ROUND_COUNTS = {
 _EQUAL_RISK = 1e-9
 
 
+@tidy
 def risk_review_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, length: int = 100
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def risk_review_queue(
     )
 
 
+@tidy
 def risk_rescore_preview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_change: float = _EQUAL_RISK
 ) -> DataFrame:
@@ -60,6 +63,7 @@ def risk_rescore_preview(
     return both.where(F.abs(F.col("risk_after") - F.col("risk_before")) > min_change)
 
 
+@tidy
 def risk_round_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many users and devices share and receive risk in each propagation round of a full run."""
     outcome = propagate(*_full_run_input(Workspace(spark, data_dir, output_dir)), rounds_per_save=1)
@@ -67,6 +71,7 @@ def risk_round_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
     return small_frame(spark, rows, ", ".join(["round_no INT", *map(" ".join, _ROUND_COUNTS.items())]))
 
 
+@tidy
 def risk_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -93,6 +98,7 @@ def risk_threshold_sweep(
     return union_all(*summaries).fillna(0)
 
 
+@tidy
 def whitelist_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every user's risk after a full run with the whitelist and without it, to show what it hides or causes."""
     outcomes = _compare(Workspace(spark, data_dir, output_dir), [Rules(), Rules(honour_whitelist=False)])
@@ -101,6 +107,7 @@ def whitelist_impact(spark: SparkSession, data_dir: str, output_dir: str | None
     return with_it.join(ignored.select("user_id", F.col("risk").alias("risk_without")), "user_id")
 
 
+@tidy
 def risk_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -130,6 +137,7 @@ def risk_backtest(
     return counts.withColumns(rates)
 
 
+@tidy
 def risk_direct_contributors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, per_user: int = 3
 ) -> DataFrame:
@@ -143,6 +151,7 @@ def risk_direct_contributors(
     )
 
 
+@tidy
 def risk_origin_attribution(
     spark: SparkSession,
     data_dir: str,
@@ -159,12 +168,14 @@ def risk_origin_attribution(
     return attribute(*_full_run_input(workspace), _labels(workspace), min_amount=min_amount, tolerance=tolerance)
 
 
+@tidy
 def risk_state_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Users whose stored state would distort a run: stale scores, leftover flags, and missed or odd labels."""
     workspace = Workspace(spark, data_dir, output_dir)
     return steps.audit_users(workspace.table("wallet_users"), _labels(workspace))
 
 
+@tidy
 def approx_score_quantiles(
     spark: SparkSession,
     data_dir: str,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import union_all
-from ripplekit.operators.lineage import Loop, materialize, materialize_counted
-from ripplekit.operators.risk import steps
-from ripplekit.operators.risk.edges import EDGE_KINDS, risk_routes
+from ripplekit.operators.lineage import Loop, materialize, materialize_counted, tidy
+from ripplekit.operators.risk import history, steps
+from ripplekit.operators.risk.edges import id_of
 from ripplekit.operators.risk.labels import current_labels, with_is_label, without
 from ripplekit.operators.risk.profiles import unknown_ends
 from ripplekit.operators.risk.propagation import ROUNDS_PER_SAVE, propagate
@@ -24,16 +24,22 @@ from ripplekit.operators.risk.scoring import (
     user_scores,
 )
 from ripplekit.plans.risk.labels import save_labels, saved_labels
+from ripplekit.plans.risk.stores import (
+    EDGE_TABLES,
+    HISTORY_TABLE,
+    STATE_TABLES,
+    live_routes,
+    stored_history,
+    stored_routes,
+)
 from ripplekit.sources.collections import Collection
 from ripplekit.sources.workspace import Workspace
 
-STATE_TABLES = ("wallet_users", "devices")
-EDGE_TABLES = ("transfers", "device_payments")
-
 _INPUT_TABLES = (*EDGE_TABLES, "post_mortem")
 _RUN_NOTE = "risk_run"
 
 
+@tidy
 def risk_full_run(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +62,7 @@ def risk_full_run(
     return all_scores(*workspace.tables(*STATE_TABLES))
 
 
+@tidy
 def risk_incremental_run(
     spark: SparkSession,
     data_dir: str,
@@ -68,13 +75,15 @@ def risk_incremental_run(
     """The daily update: spread the risk of labels that are new since the last snapshot on top of stored scores.
 
     The changed rows are merged into the stored tables in the same version that saves the label list, so a
-    restart loses no label and adds no risk twice. Returns the scores of all users and devices.
+    restart loses no label and adds no risk twice. Edge tables are read only if they have changed since the last
+    run. Returns the scores of all users and devices.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     _rescore(workspace, False, Rules(pending_threshold, share_threshold, max_rounds), ROUNDS_PER_SAVE)
     return all_scores(*workspace.tables(*STATE_TABLES))
 
 
+@tidy
 def risk_score_publish(
     spark: SparkSession,
     data_dir: str,
@@ -100,6 +109,7 @@ def risk_score_publish(
     return Collection(location).load(spark, documents.schema)
 
 
+@tidy
 def risk_single_round(
     spark: SparkSession,
     data_dir: str,
@@ -114,7 +124,7 @@ def risk_single_round(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     rules = Rules(pending_threshold, share_threshold, max_rounds=1)
-    outcome = propagate(*workspace.tables(*STATE_TABLES), wallet_routes(workspace), rules)
+    outcome = propagate(*workspace.tables(*STATE_TABLES), stored_routes(workspace), rules)
     with workspace.new_version() as version:
         version.replace_all({"wallet_users": outcome.users(), "devices": outcome.devices()})
         version.notes["risk_single_round"] = outcome.counts[0]
@@ -127,6 +137,7 @@ def risk_single_round(
     return union_all(*channels).fillna(0.0)
 
 
+@tidy
 def risk_label_retraction(
     spark: SparkSession,
     data_dir: str,
@@ -136,7 +147,10 @@ def risk_label_retraction(
     share_threshold: float = SHARE_THRESHOLD,
     max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
-    """Unmark labels withdrawn since the last snapshot, and take an estimate of their risk out of stored scores.
+    """Unmark labels withdrawn since the last snapshot, and take their portion out of every stored score.
+
+    The portion is followed through the history that the runs in ``output_dir`` recorded. For scores that were
+    delivered without one, it is reconstructed once, under the given thresholds, and kept for later retractions.
 
     Run it before the day's import, which replaces that snapshot. The withdrawn labels leave the saved list,
     so a later report imports them again. Returns the users and devices that changed.
@@ -145,9 +159,11 @@ def risk_label_retraction(
     users, devices = workspace.tables(*STATE_TABLES)
     saved = saved_labels(workspace)
     withdrawn, n_withdrawn = materialize_counted(without(saved, current_labels(workspace.table("post_mortem"))))
-    rules = Rules(pending_threshold, share_threshold, max_rounds)
-    changed = retract(users, devices, wallet_routes(workspace), withdrawn, rules)
+    marked = materialize(withdrawn.join(users.where(stored("abuse_score") > 0), "user_id", "left_semi"))
+    missing = _missing_history(workspace, marked, Rules(pending_threshold, share_threshold, max_rounds))
+    changed = retract(users, devices, live_routes(workspace), stored_history(workspace).union(missing), marked)
     with workspace.new_version() as version:
+        version.append(HISTORY_TABLE, missing.union(changed.history))
         version.upsert("wallet_users", changed.users.select(*users.columns), ["user_id"], initial=users)
         version.upsert("devices", changed.devices.select(*devices.columns), ["device_id"], initial=devices)
         save_labels(workspace, version, without(saved, withdrawn))
@@ -160,11 +176,6 @@ def risk_label_retraction(
     )
 
 
-def wallet_routes(workspace: Workspace) -> DataFrame:
-    """The routes of the workspace's two edge tables."""
-    return risk_routes(*(kind.counted(workspace.table(kind.table)) for kind in EDGE_KINDS))
-
-
 def starting_state(workspace: Workspace, labels: DataFrame, reset: bool = True) -> tuple[DataFrame, DataFrame]:
     """The users and devices that a run starts from: reset if asked, and with ``labels`` imported."""
     users, devices = workspace.tables(*STATE_TABLES)
@@ -173,6 +184,20 @@ def starting_state(workspace: Workspace, labels: DataFrame, reset: bool = True)
     return steps.import_labels(users, labels).drop("action"), devices
 
 
+def _missing_history(workspace: Workspace, wanted: DataFrame, rules: Rules) -> DataFrame:
+    """How the saved labels that no recorded run imported spread from blank scores, if any of them is ``wanted``."""
+    users, devices = workspace.tables(*STATE_TABLES)
+    known = stored_history(workspace)
+    have_spread = users.where((stored("abuse_score") > 0) & ~steps.is_freshly_imported())
+    labels = saved_labels(workspace).join(have_spread, "user_id", "left_semi")
+    labels = materialize(without(labels, history.imports(known).select(id_of().alias("user_id"))))
+    if labels.join(wanted, "user_id", "left_semi").isEmpty():
+        return known.limit(0)
+    imported = materialize(steps.import_labels(steps.reset_users(users, everyone=True), labels))
+    outcome = propagate(imported, steps.reset_devices(devices, everyone=True), stored_routes(workspace), rules)
+    return materialize(history.record(outcome, run_number=-1 - workspace.version.number))
+
+
 def _rescore(workspace: Workspace, reset: bool, rules: Rules, rounds_per_save: int) -> None:
     """Do a run, unless the stored state is what the same run on the same input has left."""
     run_id = workspace.fingerprint(_INPUT_TABLES, reset, rules)
@@ -188,7 +213,7 @@ def _rescore(workspace: Workspace, reset: bool, rules: Rules, rounds_per_save: i
     users = materialize(users)
     depends_on = [*STATE_TABLES, *_INPUT_TABLES, *([] if reset else ["label_snapshots"])]
     loop = Loop(workspace.spark, workspace.progress_folder("risk", depends_on, reset, rules))
-    outcome = propagate(users, devices, wallet_routes(workspace), rules, loop, rounds_per_save)
+    outcome = propagate(users, devices, stored_routes(workspace), rules, loop, rounds_per_save)
 
     touched = with_is_label(outcome.reached_over_transfers(), imported, "full")
     whole_tables = {"touched_users": touched.withColumnRenamed("is_label", "is_new_label")}
@@ -200,6 +225,10 @@ def _rescore(workspace: Workspace, reset: bool, rules: Rules, rounds_per_save: i
         else:
             version.upsert("wallet_users", outcome.users(changed_only=True), ["user_id"])
             version.upsert("devices", outcome.devices(changed_only=True), ["device_id"])
+        if reset or not workspace.is_stored(HISTORY_TABLE):
+            whole_tables[HISTORY_TABLE] = history.record(outcome, version.number)
+        else:
+            version.append(HISTORY_TABLE, history.record(outcome, version.number))
         version.replace_all(whole_tables)
         save_labels(workspace, version, labels)
         version.notes[_RUN_NOTE] = {

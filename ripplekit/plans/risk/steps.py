@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import union_all
-from ripplekit.operators.lineage import materialize, materialize_counted
+from ripplekit.operators.lineage import materialize, materialize_counted, tidy
 from ripplekit.operators.risk import steps
 from ripplekit.operators.risk.rules import PENDING_THRESHOLD, SHARE_THRESHOLD, Rules
 from ripplekit.operators.risk.scoring import USER_CHANNELS, stored
 from ripplekit.sources.workspace import Workspace
 
 
+@tidy
 def reset_user_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, everyone: bool = False
 ) -> DataFrame:
@@ -26,6 +27,7 @@ def reset_user_scores(
     return users.select("user_id", "was_reset", "is_whitelist", "scoring.*")
 
 
+@tidy
 def reset_device_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, everyone: bool = False
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def reset_device_scores(
     return devices.select("device_id", "was_reset", "scoring.*")
 
 
+@tidy
 def set_user_shares(
     spark: SparkSession,
     data_dir: str,
@@ -53,6 +56,7 @@ def set_user_shares(
     return users.select("user_id", "active", *map(stored, fields))
 
 
+@tidy
 def set_device_shares(
     spark: SparkSession,
     data_dir: str,
@@ -69,21 +73,25 @@ def set_device_shares(
     return devices.select("device_id", "active", "scoring.*")
 
 
+@tidy
 def spread_over_transfers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass risk from flagged receivers back to the users who sent them money. Returns the recipients."""
     return _spread(Workspace(spark, data_dir, output_dir), "spread_over_transfers", steps.RECEIVERS_TO_SENDERS)
 
 
+@tidy
 def spread_devices_to_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass risk from flagged devices to the users who paid with them. Returns the recipients."""
     return _spread(Workspace(spark, data_dir, output_dir), "spread_devices_to_users", steps.DEVICES_TO_USERS)
 
 
+@tidy
 def spread_users_to_devices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass risk from flagged users to the devices they paid with. Returns the recipients."""
     return _spread(Workspace(spark, data_dir, output_dir), "spread_users_to_devices", steps.USERS_TO_DEVICES)
 
 
+@tidy
 def clear_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lower the sending flags of users and devices, leaving all scores alone."""
     workspace = Workspace(spark, data_dir, output_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph import paths, sketches
 from ripplekit.operators.graph.model import Graph
-from ripplekit.operators.lineage import materialize
+from ripplekit.operators.lineage import materialize, tidy
 from ripplekit.operators.risk import profiles
 from ripplekit.operators.risk.edges import (
     EDGE_KINDS,
@@ -27,12 +27,14 @@ from ripplekit.operators.skew import salted_join
 from ripplekit.sources.workspace import Workspace
 
 
+@tidy
 def user_degrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's transactions, payments and counterparties: the divisors of risk shares."""
     workspace = Workspace(spark, data_dir, output_dir)
     return profiles.user_profile(*workspace.tables("wallet_users", "transfers", "device_payments"))
 
 
+@tidy
 def device_degrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each device's payments, users and labels, to show shared and tainted devices."""
     workspace = Workspace(spark, data_dir, output_dir)
@@ -40,12 +42,14 @@ def device_degrees(spark: SparkSession, data_dir: str, output_dir: str | None =
     return profiles.device_profile(*workspace.tables("devices", "device_payments"), labels)
 
 
+@tidy
 def dangling_edge_ends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Edges that point at users or devices that do not exist, where risk would be lost."""
     workspace = Workspace(spark, data_dir, output_dir)
     return profiles.unknown_ends(*workspace.tables("wallet_users", "devices", "transfers", "device_payments"))
 
 
+@tidy
 def hops_from_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every user and device that risk could reach, how many steps away it is, and the nearest label."""
     workspace = Workspace(spark, data_dir, output_dir)
@@ -57,10 +61,11 @@ def hops_from_labels(spark: SparkSession, data_dir: str, output_dir: str | None
         devices.select(device_node().alias("node")),
     )
     routes = risk_routes(*(kind.non_empty(workspace.table(kind.table)) for kind in EDGE_KINDS))
-    reached = paths.nearest_start(materialize(vertices), materialize(routes.select("src", "dst")))
+    reached = paths.nearest_start(materialize(vertices), materialize(routes.select("src", "dst").dropna()))
     return reached.select(*kind_and_id(), "hops", F.col("start").alias("nearest_label"))
 
 
+@tidy
 def shared_device_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each user, the group of accounts that shared devices tie them to, and how many labels it holds."""
     workspace = Workspace(spark, data_dir, output_dir)
@@ -76,12 +81,14 @@ def shared_device_groups(spark: SparkSession, data_dir: str, output_dir: str | N
     return salted_join(members.where("user_id IS NOT NULL"), groups, "component").drop("component", "label")
 
 
+@tidy
 def approx_device_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """About how many accounts each user shares a device with, the user included, without listing any pairs."""
     payments = PAYMENTS.non_empty(Workspace(spark, data_dir, output_dir).table("device_payments"))
     return sketches.neighbours(payments, "user_id", "device_id").withColumnRenamed("n_groups", "n_devices")
 
 
+@tidy
 def approx_label_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, steps: int = 3
 ) -> DataFrame:
@@ -91,6 +98,7 @@ def approx_label_reach(
     return sketches.reach(current_labels(reports).toDF("id"), backwards, steps).withColumnRenamed("id", "user_id")
 
 
+@tidy
 def approx_heavy_vertices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_share: float = 0.004
 ) -> DataFrame:

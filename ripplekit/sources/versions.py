@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from ripplekit.session import map_concurrently
 from ripplekit.sources.folders import Folder, FreshFolder
 
-# An upserted table is rewritten as one folder when it has this many.
+# A table that grows by parts is rewritten as one folder when it has this many.
 MAX_PARTS = 8
 
 
@@ -47,7 +47,7 @@ class Version:
         table = self.tables[name]
         reader = self.root.spark.read.schema(StructType.fromJson(table["schema"]))
         base, *changes = [reader.parquet(folder) for folder in self.folders(name)]
-        return _overlay(base, changes, table["key"]) if changes else base
+        return overlay(base, changes, table["key"]) if "key" in table else reduce(DataFrame.union, changes, base)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the whole table and return it as stored."""
@@ -65,13 +65,22 @@ class Version:
         """
         table = self.tables.get(name)
         if table is None:
-            self.replace(name, rows if initial is None else _overlay(initial, [rows], key))
+            self.replace(name, rows if initial is None else overlay(initial, [rows], key))
         elif len(table["parts"]) >= MAX_PARTS:
-            self.replace(name, _overlay(self.read(name), [rows], key))
+            self.replace(name, overlay(self.read(name), [rows], key))
         else:
             table["parts"].append(self._write(name, rows))
             table["key"] = list(key)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that is never upserted. Usually only these rows are written."""
+        if name not in self.tables:
+            self.replace(name, rows)
+        elif len(self.parts(name)) >= MAX_PARTS:
+            self.replace(name, self.read(name).unionByName(rows))
+        else:
+            self.tables[name]["parts"].append(self._write(name, rows))
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.written[name] = FreshFolder(self.root / name, f"v{self.number:08d}")
         rows.write.parquet(folder.path)
@@ -98,7 +107,7 @@ class VersionedTables:
         self.latest = version
 
 
-def _overlay(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+def overlay(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """``base`` with the last change to each key in place of its row."""
     newest = changes[0]
     if len(changes) > 1:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import or_zero
-from ripplekit.operators.lineage import materialize
+from ripplekit.operators.lineage import materialize, tidy
 from ripplekit.operators.risk import feed
 from ripplekit.operators.risk.edges import PAYMENTS, TRANSFERS
 from ripplekit.operators.risk.labels import current_labels
@@ -17,6 +17,7 @@ from ripplekit.streaming.landing import Landing
 from ripplekit.streaming.sinks import append_batches, upsert_batches
 
 
+@tidy
 def stream_edge_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +38,7 @@ def stream_edge_counts(
     return upsert_batches(landing, "edge_counts", counts, pair)
 
 
+@tidy
 def stream_risk_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -64,6 +66,7 @@ def stream_risk_alerts(
     return append_batches(landing, "alerts", alerts.select(*columns))
 
 
+@tidy
 def stream_hourly_label_inflow(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import union_all
-from ripplekit.operators.lineage import materialize, scratch_folder
-from ripplekit.operators.risk import feed, steps
-from ripplekit.operators.risk.edges import EDGE_KINDS, EdgeKind, risk_routes
+from ripplekit.operators.graph.adjacency import Adjacency
+from ripplekit.operators.lineage import materialize, materialize_counted, scratch_folder, tidy
+from ripplekit.operators.risk import history, steps
+from ripplekit.operators.risk.edges import transaction_routes
 from ripplekit.operators.risk.labels import labelling_reports, without
 from ripplekit.operators.risk.propagation import propagate
+from ripplekit.operators.risk.rebalancing import rebalance
 from ripplekit.operators.risk.rules import MAX_ROUNDS, PENDING_THRESHOLD, SHARE_THRESHOLD, Rules
-from ripplekit.operators.risk.scoring import all_scores
-from ripplekit.plans.risk.labels import saved_labels
-from ripplekit.plans.risk.runs import STATE_TABLES
+from ripplekit.operators.risk.scoring import DEVICE_CHANNELS, USER_CHANNELS, Channel, all_scores, stored, update_scoring
+from ripplekit.plans.risk import stores
+from ripplekit.plans.risk.labels import save_labels, saved_labels
 from ripplekit.session import map_concurrently
-from ripplekit.sources.versions import Version
+from ripplekit.sources.versions import Version, overlay
 from ripplekit.sources.workspace import Workspace
 from ripplekit.streaming.landing import Landing
 from ripplekit.streaming.ledger import deliveries
@@ -24,9 +28,9 @@ from ripplekit.streaming.sinks import commit_batches, stored_or_empty
 
 # Reports and transactions travel in one stream, in which reports have this kind.
 _LABEL = "label"
-_UNMERGED = "unmerged_transactions"
 
 
+@tidy
 def stream_label_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +61,7 @@ def stream_label_import(
     return stored_or_empty(workspace, "streamed_labels", shape)
 
 
+@tidy
 def stream_risk_propagation(
     spark: SparkSession,
     data_dir: str,
@@ -70,53 +75,60 @@ def stream_risk_propagation(
 ) -> DataFrame:
     """Spread risk as reports and transactions arrive. Returns the scores of all users and devices.
 
-    In each batch, every transaction that no edge holds carries its counterparty's present share, so that
-    dealing with a known abuser counts at once. It then stays in ``unmerged_transactions`` as an extra edge
-    until the edge tables have it. Reported users who are not marked yet are imported, and risk spreads as in
-    the daily update, whose place this job takes. Thresholds make the scores depend a little on what arrives
-    together; a full run evens that out.
+    A transaction that no edge holds becomes an extra edge, kept in ``unmerged_transactions`` until the edge tables
+    have it. Risk that its counterparty has passed on already is divided anew, so dealing with a known abuser counts
+    at once and yet creates no risk. Reported users who are not marked are imported and join the saved label list.
+    Both then spread as in the daily update, gains and losses alike; differences below the thresholds stay where
+    they are. A batch shuffles no edge table and writes only the rows that it changes.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     reports, ledger = Landing.of(workspace, "post_mortem", reports_dir), Landing.of(workspace, "wallet_feed", feed_dir)
-    transactions = deliveries(ledger).select("kind", "user_id", "target_id", "tx_id")
+    transactions = deliveries(ledger).select("kind", "user_id", "target_id", "tx_id").dropDuplicates(["tx_id"])
     labels = labelling_reports(reports.stream()).select(F.lit(_LABEL).alias("kind"), "user_id")
-    rules = Rules(pending_threshold, share_threshold, max_rounds)
+    rules = Rules(pending_threshold, share_threshold, max_rounds, signed=True)
 
     def spread(version: Version, batch: DataFrame) -> None:
-        batch = materialize(batch, scratch_folder(spark))
-        unmerged = version.replace(_UNMERGED, _unmerged_transactions(workspace, batch))
-        users, devices = _state_after_arrivals(workspace, batch, unmerged.where("is_new"))
-        edges = (union_all(kind.counted(workspace.table(kind.table)), _as_edges(unmerged, kind)) for kind in EDGE_KINDS)
-        outcome = propagate(users, devices, risk_routes(*edges), rules)
-        version.replace_all({"wallet_users": outcome.users(), "devices": outcome.devices()})
-        version.notes["stream_risk_propagation"] = {"n_rounds": outcome.n_rounds}
-
-    commit_batches(ledger, "risk_propagation", union_all(transactions, labels).distinct(), "append", spread)
-    return all_scores(*workspace.tables(*STATE_TABLES))
-
-
-def _unmerged_transactions(workspace: Workspace, batch: DataFrame) -> DataFrame:
-    """All transactions so far that no edge holds; ``is_new`` marks those of this batch."""
-    known = batch.withColumn("is_new", F.lit(True))
-    if workspace.is_stored(_UNMERGED):
-        known = known.unionByName(workspace.table(_UNMERGED).withColumn("is_new", F.lit(False)))
-    return union_all(*(feed.not_held(known, workspace.table(kind.table), kind) for kind in EDGE_KINDS))
-
-
-def _state_after_arrivals(workspace: Workspace, batch: DataFrame, new_transactions: DataFrame) -> list[DataFrame]:
-    """Users and devices once new transactions have carried the stored shares and new labels are imported."""
-    state = {table: workspace.table(table) for table in STATE_TABLES}
-    for direction in steps.DIRECTIONS:
-        senders, recipients = workspace.table(direction.source.table), state[direction.target.table]
-        new_edges = _as_edges(new_transactions, direction.edges)
-        state[direction.target.table] = steps.catch_up(direction, senders, recipients, new_edges)
-    abusers = workspace.table("wallet_users").where("scoring.abuse_score > 0")
-    new_labels = without(batch.where(F.col("kind") == _LABEL).select("user_id"), abusers)
-    users = steps.import_labels(state["wallet_users"], new_labels).drop("action")
-    return map_concurrently(workspace.spark, materialize, [users, state["devices"]])
-
-
-def _as_edges(transactions: DataFrame, kind: EdgeKind) -> DataFrame:
-    """The transactions of one kind as counted edges."""
-    own = transactions.where(F.col("kind") == kind.kind)
-    return own.groupBy("user_id", "target_id").count().toDF(kind.payer, kind.target, "n_entries")
+        batch, is_label = materialize(batch, scratch_folder(spark)), F.col("kind") == _LABEL
+        reported = batch.where(is_label).select("user_id").distinct()
+        unsaved, n_unsaved = materialize_counted(without(reported, saved_labels(workspace)))
+        if n_unsaved:
+            save_labels(workspace, version, saved_labels(workspace).union(unsaved))
+        _update_scores(workspace, version, _routes_with(workspace, version, batch.where(~is_label)), reported, rules)
+
+    commit_batches(ledger, "risk_propagation", union_all(transactions, labels), "append", spread)
+    return all_scores(*workspace.tables(*stores.STATE_TABLES))
+
+
+def _routes_with(workspace: Workspace, version: Version, arrived: DataFrame) -> Adjacency:
+    """Store the ``arrived`` transactions that no edge holds, and add their routes, marked ``is_new``, to the others."""
+    table, new = stores.UNMERGED_TABLE, materialize(stores.not_held(workspace, arrived))
+    if stores.edges_changed_under_stream(workspace):
+        version.replace(table, stores.not_held(workspace, workspace.table(table)))
+    version.append(table, new)
+    version.notes[table] = workspace.fingerprint(stores.EDGE_TABLES)
+    return stores.live_routes(workspace).plus(materialize(transaction_routes(new).withColumn("is_new", F.lit(True))))
+
+
+def _update_scores(workspace: Workspace, version: Version, routes: Adjacency, labels: DataFrame, rules: Rules) -> None:
+    users, devices = workspace.tables(*stores.STATE_TABLES)
+    rebalanced = rebalance(users, devices, routes, stores.stored_history(workspace))
+    unmarked = without(labels, users.where(stored("abuse_score") > 0))
+    imported = steps.import_labels(users.join(unmarked, "user_id", "left_semi"), unmarked).drop("action")
+    arrivals = [overlay(rebalanced.users, [materialize(imported)], ["user_id"]), rebalanced.devices]
+    new_users, new_devices = map_concurrently(workspace.spark, materialize, arrivals)
+
+    start = overlay(users, [new_users], ["user_id"]), overlay(devices, [new_devices], ["device_id"])
+    outcome = propagate(*start, routes, rules)
+    _upsert(version, users, new_users, outcome.users(changed_only=True), USER_CHANNELS)
+    _upsert(version, devices, new_devices, outcome.devices(changed_only=True), DEVICE_CHANNELS)
+    version.append(stores.HISTORY_TABLE, rebalanced.history.union(history.record(outcome, version.number)))
+    version.notes["stream_risk_propagation"] = {"n_rounds": outcome.n_rounds}
+
+
+def _upsert(
+    version: Version, table: DataFrame, on_arrival: DataFrame, spread: DataFrame, channels: Mapping[str, Channel]
+) -> None:
+    """Store the changed rows. Nobody gives back more than they have, even if their score came from elsewhere."""
+    [(name, key)] = {(channel.table, channel.key) for channel in channels.values()}
+    scores = {channel.score: F.greatest(stored(channel.score), F.lit(0.0)) for channel in channels.values()}
+    version.upsert(name, update_scoring(overlay(on_arrival, [spread], [key]), F.lit(True), scores), [key], table)

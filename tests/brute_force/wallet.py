@@ -61,11 +61,7 @@ class Wallet:
                 values.clear()
             score, share, pending = (float(values[name]) for name in ("abuse_score", "share", "pending"))
             self.channels["device", row["device_id"]] = Channel(score, share, pending, values["flag"] == 1)
-        for user in imported:
-            self.abuse[user] = 1.0
-            for kind in ("transfer", "paying"):
-                origins = (Counter({user: 1.0} if trace_origins else {}) for _ in range(3))
-                self.channels[kind, user] = Channel(1.0, 1.0, 1.0, True, *origins)
+        self.import_labels(imported, trace_origins)
 
         self.outlets = defaultdict(list)
         for sender, receiver, n in transfers(tables):
@@ -74,6 +70,16 @@ class Wallet:
             self.outlets["paying", user].append((("device", device), n))
             self.outlets["device", device].append((("paying", user), n))
 
+    def import_labels(self, imported, trace_origins=False):
+        """Mark some users, which begins a new run."""
+        self.rounds = []
+        for user in imported:
+            self.abuse[user] = 1.0
+            for kind in ("transfer", "paying"):
+                origins = (Counter({user: 1.0} if trace_origins else {}) for _ in range(3))
+                self.channels[kind, user] = Channel(1.0, 1.0, 1.0, True, *origins)
+        return self
+
     def run(self, pending_threshold=0.1, share_threshold=0.001, max_rounds=20):
         while len(self.rounds) < max_rounds and not (self.rounds and self.rounds[-1][-1]):
             active = self._active(pending_threshold)

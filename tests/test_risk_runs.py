@@ -3,10 +3,11 @@
 import pytest
 
 from ripplekit.operators.lineage import Loop
-from ripplekit.operators.risk.attribution import attribute
+from ripplekit.operators.risk.attribution import _Flow, attribute
 from ripplekit.operators.risk.labels import current_labels
 from ripplekit.operators.risk.rules import Rules
-from ripplekit.plans.risk import reports, runs
+from ripplekit.operators.risk.scoring import all_scores
+from ripplekit.plans.risk import reports, runs, stores
 from ripplekit.plans.risk.labels import saved_labels
 from ripplekit.sources.snapshots import Snapshots
 from ripplekit.sources.workspace import Workspace
@@ -99,6 +100,17 @@ def test_the_next_day_imports_only_new_labels(spark, tmp_path, output):
     assert Workspace(spark, "", output).notes["risk_run"]["n_imported"] == 2
 
 
+def test_a_second_run_reads_no_edge_table_and_writes_only_changed_rows(spark, tmp_path, output):
+    tables = small_wallet(tmp_path / "it's here")
+    runs.risk_incremental_run(spark, tables.path, output)
+    Tables.write(tables.path, post_mortem=[(user, user, 0, None, None) for user in ("u1", "u3")])
+    with watching(Workspace, "table") as reads:
+        runs.risk_incremental_run(spark, tables.path, output)
+    assert {call.args[1] for call in reads.call_args_list}.isdisjoint(stores.EDGE_TABLES)
+    written = Workspace(spark, tables.path, output).version.folders("wallet_users")[-1]
+    assert {row.user_id for row in spark.read.parquet(written).collect()} == {"u3", "u5"}
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_publishing_twice_leaves_one_document_per_touched_user(spark, request, data, output):
     tables = request.getfixturevalue(data)
@@ -123,6 +135,38 @@ def test_retracting_the_only_label_undoes_its_run(spark, tmp_path, output):
     assert saved_labels(workspace).isEmpty()
 
 
+@pytest.mark.parametrize("recorded", [True, False], ids=["two recorded runs", "scores without history"])
+def test_retraction_removes_the_withdrawn_labels_portions(spark, data_dir, tmp_path, output, recorded):
+    given = Tables(data_dir / "sf0.01")
+    labels = sorted(wallet.labels(given))
+    withdrawn, days = set(labels[::10]), [labels[:70], labels[70:]] if recorded else [labels]
+    blank = {name: [row | {"scoring": None} for row in given[name]] for name in stores.STATE_TABLES}
+    tables = Tables.write(tmp_path, **blank, **{name: given[name] for name in stores.EDGE_TABLES})
+
+    def report(users):
+        Tables.write(tables.path, post_mortem=[(user, user, 0, None, None) for user in users])
+
+    expected, reported = wallet.Wallet(tables, imported=()), []
+    for new in days:
+        report(reported := reported + new)
+        runs.risk_incremental_run(spark, tables.path, output, max_rounds=8)
+        expected.import_labels(new, trace_origins=True).run(max_rounds=8)
+    if not recorded:
+        scored = {name: dicts(Workspace(spark, tables.path, output).table(name)) for name in stores.STATE_TABLES}
+        Tables.write(tables.path, **scored, label_snapshots=[(JULY, user) for user in labels])
+        output += " elsewhere"
+
+    report(set(labels) - withdrawn)
+    with watching(runs, "propagate") as reruns:
+        runs.risk_label_retraction(spark, tables.path, output, max_rounds=8)
+    assert reruns.called != recorded
+    for channel in expected.channels.values():
+        channel.score -= sum(channel.score_from[label] for label in withdrawn)
+    expected.abuse |= dict.fromkeys(withdrawn, 0.0)
+    after_retraction = all_scores(*Workspace(spark, tables.path, output).tables(*stores.STATE_TABLES))
+    assert_same_rows(after_retraction, expected.all_scores(), absolute=1e-9)
+
+
 def test_retraction_keeps_risk_from_elsewhere_and_the_marks_of_remaining_abusers(spark, tmp_path):
     abuser = {"abuse_score": 1.0, "transfer_score": 1.2, "device_score": 1.0}
     tables = small_wallet(
@@ -218,13 +262,16 @@ def test_origin_attribution(case):
     assert_attributed(case.rows, case.tables)
 
 
-@pytest.mark.parametrize(("resolution", "backwards"), [(0.5, 1000), (0.02, 10)])
+@pytest.mark.parametrize(("resolution", "backwards"), [(0.5, 1000), (0.02, 10), (0.1, 0)])
 def test_attribution_keeps_its_promise_however_coarsely_it_starts(spark, odd, as_if_large, resolution, backwards):
     workspace = Workspace(spark, odd.path)
     labels = current_labels(workspace.table("post_mortem"))
-    start = *runs.starting_state(workspace, labels), runs.wallet_routes(workspace)
-    report = attribute(*start, labels, Rules(max_rounds=3), resolution=resolution, max_backward_users=backwards)
+    start = *runs.starting_state(workspace, labels), stores.wallet_routes(workspace)
+    with watching(_Flow, "forwards") as passes:
+        report = attribute(*start, labels, Rules(max_rounds=3), resolution=resolution, max_backward_users=backwards)
     assert_attributed(report.collect(), odd, max_rounds=3)
+    whole, *refinements = (call.args[0].links.count() for call in passes.call_args_list)
+    assert bool(refinements) == (backwards == 0) and all(n_links < whole for n_links in refinements)
 
 
 @pytest.mark.parametrize("options", [{"max_rounds": 0}, {"pending_threshold": -0.1}, {"rounds_per_save": 0}])

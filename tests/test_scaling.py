@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ripplekit.operators.graph import paths
-from ripplekit.operators.graph.adjacency import pinned
+from ripplekit.operators.graph.adjacency import pinned, stored_once
 from ripplekit.operators.graph.model import Graph
 from ripplekit.operators.graph.sketches import neighbours, reach
 from ripplekit.operators.lineage import Loop, materialize, scratch_space
 from ripplekit.operators.ordering import number_at_random, number_in_order, top
-from ripplekit.operators.skew import salted_join
+from ripplekit.operators.skew import HotKeys, salted_join
 from ripplekit.plans.risk.runs import risk_full_run
-from ripplekit.plans.wallet.structure import user_degrees
-from ripplekit.session import shared_folder, sql_settings
+from ripplekit.plans.wallet.structure import approx_device_neighbours, user_degrees
+from ripplekit.session import MAX_ROWS_PER_TASK, shared_folder, sql_settings
+from ripplekit.sources.folders import Folder
 from tests.brute_force import wallet
 from tests.support import assert_same_rows
 
@@ -54,6 +55,11 @@ def test_a_salted_join_spreads_hot_keys(spark, many_partitions, skewed):
     assert fullest_share(salted_join(skewed, table, "key", "left")) < 1 / 6
 
 
+def test_no_slice_of_a_hot_key_is_larger_than_a_task(spark, many_partitions, skewed):
+    with sql_settings(spark, {MAX_ROWS_PER_TASK: 10}):
+        assert min(HotKeys.find(skewed, ["key"]).slices.values()) >= 2000 / 10
+
+
 def test_a_join_that_would_keep_salted_copies_is_refused(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, "key", "full")
@@ -83,6 +89,19 @@ def test_a_step_over_pinned_edges_is_one_stage(spark):
     assert len(context.statusTracker().getJobInfo(job).stageIds) == laying_out + 5 + collecting
 
 
+@pytest.mark.parametrize("source", ["id", "IF(id % 2 = 0, 7, id)"], ids=["even", "hot"])
+def test_a_join_with_stored_edges_shuffles_only_the_values_and_added_edges(spark, as_if_large, tmp_path, source):
+    folder, edges = Folder(spark, tmp_path / "it's 100% here"), spark.range(900).selectExpr(f"{source} src", "id dst")
+    stored_once(folder, "edges", lambda: edges)
+    adjacency = stored_once(folder, "edges", pytest.fail).plus(edges.where("dst < 9"))
+    assert bool(adjacency.hot) == (source != "id")
+    with adjacency.looping():
+        joined = adjacency.join(spark.range(10).toDF("node"), "left").select("src", "dst").dropna()
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+        assert_same_rows(joined, edges.union(edges.where("dst < 9")).where("src < 10"))
+    assert not spark.catalog.listTables()
+
+
 def test_numbering_is_exact_and_spread_over_tasks(spark, many_partitions):
     rows = spark.range(3000).select((F.col("id") * F.col("id") * F.col("id") - 1000).alias("key"), "id")
     in_order, at_random = number_in_order(rows, "key", 3000), number_at_random(rows, "key", 3000, 1, "order")
@@ -138,7 +157,9 @@ def test_a_job_leaves_no_settings_caches_or_scratch_data_behind(spark, odd, outp
 
     kept = materialize(spark.range(3))
     before = leftovers()
+    risk_full_run(spark, odd.path, output, max_rounds=3)
     with scratch_space():
-        risk_full_run(spark, odd.path, output, max_rounds=3)
+        report = approx_device_neighbours(spark, odd.path, output)
+        assert leftovers() != before and not report.isEmpty()
     assert leftovers() == before and kept.count() == 3
     assert len(list(Path(output).glob("_progress/*/state/*"))) == 1

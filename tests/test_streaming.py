@@ -1,20 +1,22 @@
 """Streaming jobs under stops, restarts and files that arrive later."""
 
 from collections import defaultdict
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ripplekit.catalog import sql_definition
-from ripplekit.plans.risk.runs import risk_incremental_run
+from ripplekit.plans.risk.runs import risk_incremental_run, risk_label_retraction
+from ripplekit.plans.risk.stores import EDGE_TABLES
 from ripplekit.sources.folders import Folder
 from ripplekit.sources.workspace import Workspace
 from ripplekit.streaming import ledger, regression, risk
 from ripplekit.streaming.landing import REPLAY_BATCHES, Landing
 from tests.brute_force import models, wallet
 from tests.odd_rows import JULY, entry
-from tests.support import Stopped, Tables, after, assert_same_rows, dicts, stopped_at, write_rows
+from tests.support import Stopped, Tables, after, assert_same_rows, dicts, stopped_at, watching, write_rows
 
 
 @pytest.mark.parametrize(
@@ -111,47 +113,83 @@ def test_replayed_risk_marks_every_label_and_spares_the_whitelist(case):
     assert all(users[user] == before.user_scores(user) for user in before.whitelisted - labels)
     gains = [sum(users[user][1:]) - risk for user, risk in before.risks().items() if user not in labels]
     gains += [devices[device] - score for device, score in before.device_scores().items()]
-    assert min(gains) == 0 < max(gains)
+    assert max(gains) > 0 <= min(*devices.values(), *map(min, users.values()))
 
 
-def test_risk_follows_reports_and_transactions_as_they_arrive(spark, tmp_path, output):
-    report = ("r1", "abuser", 0, None, None)
-    tables = Tables.write(
-        tmp_path / "tables",
-        wallet_users=[(user, int(user == "shop"), None) for user in ("early", "late", "friend", "shop")],
-        devices=[("phone", None)],
-        transfers=[(1, "early", "abuser", [entry("old")]), (2, "friend", "late", [entry("gift")])],
+@pytest.fixture
+def arrive(spark, tmp_path, output):
+    """A function that lets reports on some users and some transactions arrive, and works through them."""
+    folders = {"reports_dir": str(tmp_path / "reports"), "feed_dir": str(tmp_path / "feed")}
+    numbers = count()
+
+    def deliver(tables, reported=(), transactions=()):
+        name = f"{next(numbers)}.parquet"
+        write_rows(f"{folders['reports_dir']}/{name}", "post_mortem", reports_on(reported))
+        write_rows(f"{folders['feed_dir']}/{name}", "wallet_feed", [(*one, 1.0, JULY, JULY) for one in transactions])
+        return risk.stream_risk_propagation(spark, tables.path, output, **folders)
+
+    return deliver
+
+
+def reports_on(users):
+    return [(user, user, 0, None, None) for user in users]
+
+
+def blank_wallet(folder, users, transfers=(), devices=()):
+    return Tables.write(
+        folder / "tables",
+        wallet_users=[(user, int(user == "shop"), None) for user in users],
+        devices=[(device, None) for device in devices],
+        transfers=[(i, src, dst, [entry(tx_id)]) for i, (src, dst, tx_id) in enumerate(transfers)],
         device_payments=[],
-        post_mortem=[report],
+        post_mortem=reports_on(["abuser"]),
     )
-    folders = {"reports_dir": str(tmp_path / "reports"), "feed_dir": str(tmp_path / "feed")}
 
-    def arrive(number, reports, transactions):
-        write_rows(f"{folders['reports_dir']}/{number}.parquet", "post_mortem", reports)
-        deliveries = [(*transaction, 1.0, JULY, JULY) for transaction in transactions]
-        write_rows(f"{folders['feed_dir']}/{number}.parquet", "wallet_feed", deliveries)
 
-    arrive(1, [report], [])
-    scores = risk.stream_risk_propagation(spark, tables.path, output, **folders)
-    assert_same_rows(scores, risk_incremental_run(spark, tables.path))
+def test_new_transactions_divide_the_risk_anew_down_the_line(spark, tmp_path, output, arrive):
+    transfers = [("early", "abuser", "old"), ("friend", "late", "gift"), ("aunt", "early", "loan")]
+    tables = blank_wallet(tmp_path, ["early", "late", "friend", "aunt", "shop", "idle"], transfers, ["phone"])
+    assert_same_rows(arrive(tables, ["abuser"]), risk_incremental_run(spark, tables.path))
 
     new = [
         ("new", "transfer", "late", "abuser"),
         ("sale", "transfer", "shop", "abuser"),
         ("pay", "payment", "abuser", "phone"),
     ]
-    arrive(2, [report], [*new, *new, ("old", "transfer", "early", "abuser")])
     with stopped_at(risk, "propagate", error=StreamingQueryException):
-        risk.stream_risk_propagation(spark, tables.path, output, **folders)
+        arrive(tables, ["abuser"], [*new, *new, ("old", "transfer", "early", "abuser")])
     expected = [
-        ("user", "abuser", 1.0, 1.0, 1 + 1 / 2 + 1 / 8),
-        ("user", "early", 0.0, 0.5, 0.0),
-        ("user", "late", 0.0, 0.5, 0.0),
-        ("user", "friend", 0.0, 0.25, 0.0),
+        ("user", "abuser", 1.0, 1.0, 1 + 1 / 4 + 1 / 16),
+        ("user", "early", 0.0, 1 / 4, 0.0),
+        ("user", "aunt", 0.0, 1 / 8, 0.0),
+        ("user", "late", 0.0, 1 / 4, 0.0),
+        ("user", "friend", 0.0, 1 / 8, 0.0),
         ("user", "shop", 0.0, 0.0, 0.0),
-        ("device", "phone", 1 + 1 / 4 + 1 / 16, 0.0, 0.0),
+        ("user", "idle", 0.0, 0.0, 0.0),
+        ("device", "phone", 1 / 2 + 1 / 8, 0.0, 0.0),
     ]
-    assert_same_rows(risk.stream_risk_propagation(spark, tables.path, output, **folders), expected)
-
-    arrive(3, [report], new)
-    assert_same_rows(risk.stream_risk_propagation(spark, tables.path, output, **folders), expected)
+    with watching(Workspace, "table") as reads:
+        assert_same_rows(arrive(tables, ["abuser"], new), expected)
+    assert {call.args[1] for call in reads.call_args_list}.isdisjoint(EDGE_TABLES)
+    _, *changes = Workspace(spark, tables.path, output).version.folders("wallet_users")
+    assert spark.read.parquet(*changes).count() == 5
+    assert_same_rows(risk_incremental_run(spark, tables.path, output), expected)
+
+
+@pytest.mark.parametrize("with_the_report", [100, 0, 1])
+def test_a_hundred_transfers_carry_the_same_risk_whenever_they_arrive(tmp_path, arrive, with_the_report):
+    tables = blank_wallet(tmp_path, ["sender"])
+    transfers = [(str(number), "transfer", "sender", "abuser") for number in range(100)]
+    scores = arrive(tables, ["abuser"], transfers[:with_the_report])
+    if later := transfers[with_the_report:]:
+        scores = arrive(tables, [], later)
+    assert_same_rows(scores, [("user", "abuser", 1.0, 1.0, 1.0), ("user", "sender", 0.0, 100 / 101, 0.0)])
+
+
+def test_a_retracted_user_who_is_reported_again_is_imported_again(spark, tmp_path, output, arrive):
+    tables = blank_wallet(tmp_path, ["early", "late"], [("early", "abuser", "old")])
+    first = arrive(tables, ["abuser"], [("new", "transfer", "late", "abuser")]).collect()
+    Tables.write(tables.path, post_mortem=[])
+    removed = risk_label_retraction(spark, tables.path, output).select("id", "risk_removed", "risk_after")
+    assert_same_rows(removed, [("abuser", 2.0, 0.0), ("early", 1 / 3, 0.0), ("late", 1 / 3, 0.0)])
+    assert_same_rows(arrive(tables, ["abuser"]), first)
