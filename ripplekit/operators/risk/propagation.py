@@ -180,7 +180,7 @@ class _Round:
         pending = F.greatest(*(self._size(f"{channel}_pending") for channel in CHANNELS))
         self._is_active = F.col("accepts") & exceeds(pending, rules.pending_threshold)
         self._may_send = self._is_active | F.col("transfer_flag") | F.col("device_flag")
-        self._sharing = self._sharing_columns()
+        self._deciding, self._sharing = self._deciding_columns(), self._sharing_columns()
         self._carries, self._mail = self._mail_columns()
         self._receiving = self._receiving_columns()
 
@@ -199,7 +199,7 @@ class _Round:
 
     def share(self, state: DataFrame) -> DataFrame:
         """Step 1. A channel's ``offer`` is its share if it is about to send, and otherwise null."""
-        return state.select(*self._sharing)
+        return state.select("*", *self._deciding).select(*self._sharing)
 
     def send(self, shared: DataFrame) -> DataFrame:
         """Step 2. A channel's ``added`` is null if nothing was sent, which unlike 0 leaves pending risk alone."""
@@ -216,31 +216,33 @@ class _Round:
         nothing = {name: F.lit(0).cast(kind) for name, kind in self._logged.items()}
         return renamed.where(self._may_send).withColumns({"round_no": F.lit(0), **never, **nothing})
 
+    def _deciding_columns(self) -> list[Column]:
+        """Whether a node divides its pending risk, and which of its channels send."""
+        columns = {"divides": self._is_active}
+        for channel in CHANNELS:
+            divided = self._size(share_of(f"{channel}_pending", f"{channel}_divisor"))
+            flag = F.when(self._is_active, exceeds(divided, self._rules.share_threshold))
+            columns[f"{channel}_sends"] = flag.otherwise(F.col(f"{channel}_flag"))
+        return _select_list([], columns)
+
     def _sharing_columns(self) -> list[Column]:
-        def if_active(value: Column | float, otherwise: str) -> Column:
-            return F.when(self._is_active, value).otherwise(F.col(otherwise))
+        def if_dividing(value: Column | float, otherwise: Column | float) -> Column:
+            return F.when(F.col("divides"), value).otherwise(otherwise)
 
         round_no = F.col("round_no") + 1
-        columns = {"round_no": round_no, "shared_in": if_active(round_no, "shared_in")}
+        columns = {"round_no": round_no, "shared_in": if_dividing(round_no, F.col("shared_in"))}
         for channel in CHANNELS:
-            divided = share_of(f"{channel}_pending", f"{channel}_divisor")
-            flag = if_active(exceeds(self._size(divided), self._rules.share_threshold), f"{channel}_flag")
-            columns[f"{channel}_share"] = if_active(divided, f"{channel}_share")
-            columns[f"{channel}_pending"] = if_active(0.0, f"{channel}_pending")
-            columns[f"{channel}_offer"] = F.when(flag, columns[f"{channel}_share"])
-            passed = F.when(self._is_active & flag, F.col(f"{channel}_pending"))
-            columns[f"{channel}_passed"] = or_zero(f"{channel}_passed") + or_zero(passed)
-            members = F.when(self._is_active, round_no).otherwise(0), or_zero(f"{channel}_reached_in")
+            share, pending, sends = (F.col(f"{channel}_{name}") for name in ("share", "pending", "sends"))
+            columns[f"{channel}_share"] = if_dividing(share_of(pending, f"{channel}_divisor"), share)
+            columns[f"{channel}_pending"] = if_dividing(0.0, pending)
+            columns[f"{channel}_offer"] = F.when(sends, columns[f"{channel}_share"])
+            logged = {f"{channel}_passed": if_dividing(pending, 0.0)}
+            members = if_dividing(round_no, 0), or_zero(f"{channel}_reached_in")
             for name, member in zip(_ROUND_SETS, members, strict=True):
-                columns |= self._with_member(f"{channel}_{name}", member, flag)
+                logged |= {f"{channel}_{name}_{word}": _bit_in_word(member, word) for word in self._words}
+            columns |= {name: or_zero(name) + F.when(sends, more).otherwise(0) for name, more in logged.items()}
         return _select_list([*_FIXED, *_CARRIED], columns)
 
-    def _with_member(self, name: str, member: Column, condition: Column) -> dict[str, Column]:
-        """The words of a set of rounds after adding a member. A shift counts modulo the width of a word."""
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), member)
-        added = {f"{name}_{word}": F.when(condition & (F.floor(member / _WORD) == word), bit) for word in self._words}
-        return {word: or_zero(word).bitwiseOR(or_zero(bit)) for word, bit in added.items()}
-
     def _mail_columns(self) -> tuple[Column, list[Column]]:
         """Which routes carry anything, and how a recipient's messages are combined.
 
@@ -291,6 +293,12 @@ class _Round:
         ]
 
 
+def _bit_in_word(member: Column, word: int) -> Column:
+    """What a new member adds to one word of a set. A shift counts modulo the width of a word."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), member)
+    return F.when(member.between(word * _WORD, (word + 1) * _WORD - 1), bit).otherwise(0)
+
+
 def _select_list(kept: Sequence[str], computed: Mapping[str, Column]) -> list[Column]:
     unchanged = [F.col(name) for name in kept if name not in computed]
     return unchanged + [column.alias(name) for name, column in computed.items()]

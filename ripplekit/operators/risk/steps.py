@@ -39,6 +39,7 @@ class Direction:
 RECEIVERS_TO_SENDERS = Direction(TRANSFERS, "dst", USER_TRANSFER, "src", USER_TRANSFER, empty_edges_send=True)
 DEVICES_TO_USERS = Direction(PAYMENTS, "device_id", DEVICE, "user_id", USER_DEVICE)
 USERS_TO_DEVICES = Direction(PAYMENTS, "user_id", USER_DEVICE, "device_id", DEVICE)
+DIRECTIONS = (RECEIVERS_TO_SENDERS, DEVICES_TO_USERS, USERS_TO_DEVICES)
 
 
 def reset_users(users: DataFrame, everyone: bool = False) -> DataFrame:
@@ -96,8 +97,13 @@ def receive(table: DataFrame, sent: DataFrame, channel: Channel) -> DataFrame:
     status = F.when(F.isnull("known"), "unknown").when(channel.is_exempt(), "whitelisted").otherwise("applied")
     recipients = sent.join(table.withColumn("known", F.lit(True)), channel.key, "left")
     judged = recipients.select(*table.columns, "added", status.alias("status"))
-    changes = {channel.score: or_zero(stored(channel.score)) + F.col("added"), channel.pending: F.col("added")}
-    return update_scoring(judged, F.col("status") == "applied", changes)
+    return update_scoring(judged, F.col("status") == "applied", _receipt(channel))
+
+
+def after_receiving(table: DataFrame, sent: DataFrame, channel: Channel) -> DataFrame:
+    """The whole table as `receive` leaves it."""
+    reached = table.join(sent, channel.key, "left")
+    return update_scoring(reached, F.isnotnull("added") & ~channel.is_exempt(), _receipt(channel)).drop("added")
 
 
 def clear_user_flags(users: DataFrame) -> DataFrame:
@@ -134,6 +140,10 @@ def is_freshly_imported() -> Column:
     return is_fresh.eqNullSafe(True)
 
 
+def _receipt(channel: Channel) -> dict[str, Column]:
+    return {channel.score: or_zero(stored(channel.score)) + F.col("added"), channel.pending: F.col("added")}
+
+
 def _is_marked() -> Column:
     return F.greatest(stored("abuse_score"), stored("avg_abuse_score")) > 0
 

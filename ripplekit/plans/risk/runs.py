@@ -13,7 +13,7 @@ from ripplekit.operators.risk.labels import current_labels, with_is_label, witho
 from ripplekit.operators.risk.profiles import unknown_ends
 from ripplekit.operators.risk.propagation import ROUNDS_PER_SAVE, propagate
 from ripplekit.operators.risk.retraction import retract
-from ripplekit.operators.risk.rules import MAX_ROUNDS, PENDING_THRESHOLD, SHARE_THRESHOLD, Rules
+from ripplekit.operators.risk.rules import MARGIN, MAX_ROUNDS, PENDING_THRESHOLD, SHARE_THRESHOLD, Rules
 from ripplekit.operators.risk.scoring import (
     DEVICE,
     USER_DEVICE,
@@ -32,11 +32,13 @@ from ripplekit.plans.risk.stores import (
     stored_history,
     stored_routes,
 )
+from ripplekit.session import map_concurrently
 from ripplekit.sources.collections import Collection
 from ripplekit.sources.workspace import Workspace
 
 _INPUT_TABLES = (*EDGE_TABLES, "post_mortem")
 _RUN_NOTE = "risk_run"
+_RECIPIENT_COUNTS = ("transfer_recipients", "payment_recipients", "device_recipients")
 
 
 @tidy
@@ -123,11 +125,23 @@ def risk_single_round(
     Both tables change in one version. Returns every channel afterwards.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    rules = Rules(pending_threshold, share_threshold, max_rounds=1)
-    outcome = propagate(*workspace.tables(*STATE_TABLES), stored_routes(workspace), rules)
+    rules = Rules(pending_threshold + MARGIN, share_threshold)
+    users, devices, transfers, payments = workspace.tables(*STATE_TABLES, *EDGE_TABLES)
+    sharing = steps.share_users(users, transfers, payments, rules), steps.share_devices(devices, payments, rules)
+    senders = dict(zip(STATE_TABLES, map_concurrently(spark, materialize, sharing)))
+    state = {name: table.drop("active") for name, table in senders.items()}
+
+    def send(way: steps.Direction) -> tuple[DataFrame, int]:
+        edges = way.edges.counted(workspace.table(way.edges.table))
+        return materialize_counted(steps.send(way, senders[way.source.table], edges))
+
+    mail, n_recipients = zip(*map_concurrently(spark, send, steps.DIRECTIONS))
+    for way, sent in zip(steps.DIRECTIONS, mail):
+        state[way.target.table] = steps.after_receiving(state[way.target.table], sent, way.target)
+    users, devices = steps.clear_user_flags(state["wallet_users"]), steps.clear_device_flags(state["devices"])
     with workspace.new_version() as version:
-        version.replace_all({"wallet_users": outcome.users(), "devices": outcome.devices()})
-        version.notes["risk_single_round"] = outcome.counts[0]
+        version.replace_all({"wallet_users": users.drop("cleared"), "devices": devices.drop("cleared")})
+        version.notes["risk_single_round"] = dict(zip(_RECIPIENT_COUNTS, n_recipients))
     channels = (
         workspace.table(channel.table)
         .select(F.lit(name), channel.key, stored(channel.score), stored(channel.share), stored(channel.pending))

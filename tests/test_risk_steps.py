@@ -60,7 +60,7 @@ def test_resetting_everyone_also_wipes_propagated_scores(spark, odd):
 
 
 def test_a_round_writes_both_tables_or_neither(spark, odd, output):
-    with stopped_at(Version, "replace", call=3):
+    with stopped_at(Version, "replace", call=2):
         runs.risk_single_round(spark, odd.path, output)
     assert any(Path(output).glob("*/v*/*.parquet"))
     assert not any(map(Workspace(spark, odd.path, output).is_stored, runs.STATE_TABLES))

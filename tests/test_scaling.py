@@ -1,6 +1,7 @@
 """What keeps the jobs working at scale: balanced joins, global order without one task, and bounded loops."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,15 @@ from ripplekit.operators.graph.model import Graph
 from ripplekit.operators.graph.sketches import neighbours, reach
 from ripplekit.operators.lineage import Loop, materialize, scratch_space
 from ripplekit.operators.ordering import number_at_random, number_in_order, top
+from ripplekit.operators.risk.propagation import propagate
+from ripplekit.operators.risk.rules import Rules
 from ripplekit.operators.skew import HotKeys, salted_join
 from ripplekit.plans.risk.runs import risk_full_run
+from ripplekit.plans.risk.stores import STATE_TABLES, stored_routes
 from ripplekit.plans.wallet.structure import approx_device_neighbours, user_degrees
 from ripplekit.session import MAX_ROWS_PER_TASK, shared_folder, sql_settings
 from ripplekit.sources.folders import Folder
+from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
 from tests.support import assert_same_rows
 
@@ -163,3 +168,17 @@ def test_a_job_leaves_no_settings_caches_or_scratch_data_behind(spark, odd, outp
         assert leftovers() != before and not report.isEmpty()
     assert leftovers() == before and kept.count() == 3
     assert len(list(Path(output).glob("_progress/*/state/*"))) == 1
+
+
+def test_a_propagation_round_over_stored_routes_is_one_shuffle(spark, odd):
+    workspace, plans, save = Workspace(spark, odd.path), [], Loop.save
+
+    def note_the_plan_and_save(loop, state, steps):
+        plans.append(state._jdf.queryExecution().executedPlan().toString())
+        return save(loop, state, steps)
+
+    with mock.patch.object(Loop, "save", note_the_plan_and_save):
+        propagate(*workspace.tables(*STATE_TABLES), stored_routes(workspace), Rules(max_rounds=2))
+    [plan] = plans
+    laying_out_the_cached_nodes = plan.count("Exchange hashpartitioning(node")
+    assert plan.count("Exchange") - laying_out_the_cached_nodes == 2
