@@ -70,7 +70,8 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts. It depends on the row alone, so a retry repeats it."""
-        salt = F.when(self.contain(keys), F.pmod(F.hash(*rows.columns), self._n_slices(keys))).otherwise(0)
+        hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+        salt = F.when(self.contain(keys), F.pmod(F.hash(*hashable), self._n_slices(keys))).otherwise(0)
         return rows.withColumn(SALT, salt)
 
     def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
