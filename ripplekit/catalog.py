@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,16 +19,23 @@ _JOB_ARGUMENTS = ["spark", "data_dir", "output_dir"]
 
 
 def jobs() -> dict[str, Job]:
-    """All public functions of the job packages that take a session and the two folders, by name."""
+    """The jobs of all modules in the job packages, by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:3] == _JOB_ARGUMENTS:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that take a session and the two folders, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:3] == _JOB_ARGUMENTS
+    }
+
+
 def options_of(job: Job) -> list[inspect.Parameter]:
     """The keyword arguments of a job, all of which have defaults."""
     return list(inspect.signature(job).parameters.values())[len(_JOB_ARGUMENTS) :]

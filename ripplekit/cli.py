@@ -5,17 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from ripplekit.catalog import jobs, options_of
+from ripplekit.catalog import Job, jobs, options_of
 from ripplekit.operators.lineage import scratch_space
 from ripplekit.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ripplekit")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -28,8 +28,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``available`` jobs, by default those of the catalog."""
+    options = vars(build_parser(available).parse_args(arguments))
     job, report_folder = options.pop("job"), options.pop("report")
     with scratch_space():
         report = job(build_session(), **options)
