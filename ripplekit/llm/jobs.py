@@ -25,6 +25,9 @@ from ripplekit.sources.folders import FreshFolder
 from ripplekit.sources.versions import VersionedTables
 from ripplekit.sources.workspace import Workspace
 
+SEQUENCE_LENGTH = 2048
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+
 # Labels are split into folds by a checksum of the id, and those of fold 0 are never learned from.
 _FOLDS = 5
 
@@ -122,9 +125,19 @@ def page_texts(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return _report(report, "page_texts", output_dir)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, and list where each piece went."""
-    return _report(packing_plan(_texts(spark, data_dir)), "packed_pieces", output_dir)
+def packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    capacity: int = SEQUENCE_LENGTH,
+    vocabulary: str = PACKING_VOCABULARY,
+    tokenizer_dir: str | None = None,
+    end_id: int = 0,
+) -> DataFrame:
+    """Pack all documents into sequences of ``capacity`` tokens, and list where each piece went."""
+    plan = packing_plan(_texts(spark, data_dir), capacity, vocabulary, tokenizer_dir, end_id)
+    return _report(plan, "packed_pieces", output_dir)
 
 
 def token_export(
@@ -155,8 +168,8 @@ def fit_toxicity(documents: DataFrame, data_dir: str) -> ToxicityModel:
 
 def packing_plan(
     documents: DataFrame,
-    capacity: int = 2048,
-    vocabulary: str = "byte_bpe_50k.json",
+    capacity: int = SEQUENCE_LENGTH,
+    vocabulary: str = PACKING_VOCABULARY,
     tokenizer_dir: str | None = None,
     end_id: int = 0,
 ) -> DataFrame:
