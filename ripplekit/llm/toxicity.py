@@ -91,7 +91,7 @@ def fit_model(documents: DataFrame, labels: DataFrame, neighbours: int = 9, limi
 
     Of more than ``limits.max_examples`` a sample by hash of the id is used; inverse frequencies always come from
     all documents. Null ids and other labels are ignored, an id labelled both ways is toxic, and every row with a
-    labelled id is an example. Without a toxic example every score is 0.
+    labelled id is an example. If no term tells the labels apart, as without a toxic example, every score is 0.
     """
     with scratch_space():
         at_most_max_examples = F.broadcast(materialize(_sample(labels, limits.max_examples)))
@@ -104,7 +104,7 @@ def fit_model(documents: DataFrame, labels: DataFrame, neighbours: int = 9, limi
     owners = np.repeat(np.arange(len(vectors)), np.diff(vectors.bounds))
     index = BlockMaxIndex(owners, vectors.terms, vectors.weights, len(vocabulary.idf))
     model = ToxicityModel(vocabulary, index, example_ids, counts, neighbours)
-    return _calibrated(documents.sparkSession, model, vectors) if n_by_label[1] else model
+    return _calibrated(documents.sparkSession, model, vectors) if len(vocabulary.terms) else model
 
 
 def _calibrated(spark: SparkSession, model: ToxicityModel, vectors: Vectors) -> ToxicityModel:

@@ -23,9 +23,9 @@ STEM_LENGTH = 5
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
 
-# A term needs a G statistic that chance gives once in 10,000 terms, and these odds in favour of label 1.
-_MIN_SIGNIFICANCE = 15.1
-_MIN_ODDS_RATIO = 6.0
+# A term needs a G statistic that chance gives once in 1,000 terms, and these odds in favour of label 1.
+_MIN_SIGNIFICANCE = 10.8
+_MIN_ODDS_RATIO = 15.0
 
 
 @dataclass(frozen=True)

@@ -68,6 +68,11 @@ def test_without_toxic_examples_nothing_is_toxic(documents, labels):
     assert scores.collect() == [(0.0,)]
 
 
+def test_labels_that_no_term_explains_reject_nothing(spark, documents):
+    mostly_toxic = frame(spark, [(1, 1), (2, 1), (3, 0)], _LABELS)
+    assert fit_model(documents, mostly_toxic).drop_toxic(documents).count() == documents.count()
+
+
 def test_block_max_search_is_exact_and_skips_blocks():
     draw = np.random.default_rng(0)
     dense = draw.integers(1, 9, (3000, 40)) * (draw.random((3000, 40)) < 0.004) / 8
