@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -12,6 +12,7 @@ from typing import NamedTuple
 # Elements by the part they play in a page.
 _CONTAINERS = frozenset("article center div main section table td".split())
 _LANDMARKS = frozenset("article main".split())
+_LAYOUT = frozenset("div ol ul".split())
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template video".split()
 )
@@ -52,6 +53,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_VARIABLE_PART = re.compile(r"[\d/]+")
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -188,36 +190,49 @@ class Page:
             self._open[closed] -= 1
 
     def _mark_furniture(self) -> None:
-        """A suspect element stays if it wraps the headline and most of the text, and a header inside an article."""
+        """A suspect element stays if it wraps the headline and most of the text, or only highlights code.
+
+        A header stays inside an article, where it holds the headline.
+        """
         inner = self._elements[1:]
         for element in reversed(inner):
-            if not element.traits.unwanted:
-                element.parent.n_chars += element.n_chars
-                element.parent.has_headline |= element.has_headline
+            element.dropped = element.traits.unwanted or element.traits.header and not element.in_landmark
+            element.parent.n_chars += 0 if element.dropped else element.n_chars
+        self._mark_headlines()
         for element in inner:
-            traits = element.traits
             wraps_page = element.has_headline and 2 * element.n_chars > self._root.n_chars
-            site_header = traits.header and not element.in_landmark
-            furniture = traits.unwanted or site_header or traits.suspect and not wraps_page
-            element.dropped = element.parent.dropped or furniture
+            is_cleared = wraps_page or element.block.tag == "pre"
+            element.dropped |= element.parent.dropped or element.traits.suspect and not is_cleared
+        self._mark_headlines()
+
+    def _mark_headlines(self) -> None:
+        """Find the elements that hold a main heading which is not dropped."""
         for element in self._elements:
-            element.has_headline = element.tag == "h1" and not element.dropped
-        for element in reversed(inner):
-            element.parent.has_headline |= element.has_headline
+            element.has_headline = element.tag == "h1"
+        for element in reversed(self._elements[1:]):
+            element.parent.has_headline |= element.has_headline and not element.dropped
 
 
 def _traits(tag: str, attributes: str) -> _Traits:
+    by_tag = _Traits(tag, unwanted=tag in _FURNITURE, suspect=tag == "form", header=tag == "header")
     if not attributes:
-        return _Traits(tag, tag in _FURNITURE, tag == "form", tag == "header")
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = [name for name in values.get("class", "").split() if not _STATE_CLASS.match(name)]
-    names = " ".join([*classes, values.get("role", ""), values.get("id", "") if tag in ("div", "ul", "ol") else ""])
-    words = {word.lower() for word in _NAME_PART.findall(names)} | {values.get("id", "") if tag == "section" else ""}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    labels = classes or values.get("id", "").split()
-    step = ".".join([tag, *sorted({re.sub(r"[\d/]+", "#", label.lower()) for label in labels})])
-    suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-    return _Traits(step, tag in _FURNITURE or bool(hidden), suspect, tag == "header" or "header" in words)
+        return by_tag
+    values = defaultdict(str, ((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(attributes)))
+    classes = [name for name in values["class"].split() if not _STATE_CLASS.match(name)]
+    labels = {_VARIABLE_PART.sub("#", label.lower()) for label in classes or values["id"].split()}
+
+    # The ids of sections and headings are often made from their titles, so only layout ids are taken apart.
+    names = [*classes, values["role"], values["id"] if tag in _LAYOUT else ""]
+    words = {word.lower() for word in _NAME_PART.findall(" ".join(names))}
+    if tag == "section":
+        words.add(values["id"].lower())
+    is_hidden = "hidden" in values or values["aria-hidden"] == "true" or bool(_HIDING_STYLE.search(values["style"]))
+    return _Traits(
+        ".".join([tag, *sorted(labels)]),
+        unwanted=by_tag.unwanted or is_hidden,
+        suspect=by_tag.suspect or not words.isdisjoint(_FURNITURE_WORDS),
+        header=by_tag.header or "header" in words,
+    )
 
 
 def _decode(text: str) -> str:

@@ -48,6 +48,7 @@ def test_sample_pages_give_the_blocks_of_their_article(spark, sample):
         ("<main><p>One<div class='top-ad'>Buy</div><p hidden>No<p>Two<form>Sign up</form></main>", "One\n\nTwo"),
         ("<article><p>Short</p><section id=comments><p>A far longer remark</p></section></article>", "Short"),
         ("<form><div class='page sidebar-left'><h1>Title</h1><p>All of it</p></div></form>", "Title\n\nAll of it"),
+        ("<pre>x = 1 <span class=comment># one</span></pre><span class=ad>Buy</span>", "x = 1 # one"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></div></article>", "a\n\nb\n\nc\n\nd"),
         ("<div><a href=/>Home</a> <a href=/a>About all of us</a></div><div class=x>See <a>it</a></div>", "See it"),
     ],
