@@ -9,7 +9,6 @@ every stage, and an empty table passes through as one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ripplekit.llm.decontamination import drop_contaminated
 from ripplekit.llm.jobs import fit_toxicity, packing_plan, read_table

@@ -37,7 +37,7 @@ def odd_documents():
         (13, "one"),
         (14, "a " * 300),
         (15, "a " * 40 + "ab" * 200),
-        (16, "nul\x00 no break \x1c  wide \u0085 😀 " * 12),
+        (16, "nul\x00 no\u00a0break \x1c \u2003wide \u0085 😀 " * 12),
         (17, f"{prose(40, 5)} {prose(40, 5)}"),
         (None, base),
         (None, None),

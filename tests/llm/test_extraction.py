@@ -60,7 +60,7 @@ def test_single_pages(source, text):
 def test_very_long_and_deep_pages_are_read_whole():
     assert _alone("<div>" * 20_000 + "deep") == "deep"
     assert _alone("<article>" + "<p><b>word" * 20_000) == "\n\n".join(["word"] * 20_000)
-    assert _alone(f"<p>&#{'9' * 5000};") == "�"
+    assert _alone(f"<p>&#{'9' * 5000};") == "\ufffd"
 
 
 def test_the_hosts_vote_corrects_a_misleading_page(spark, as_if_large):

@@ -22,7 +22,8 @@ from tests.llm.corpus import frame, needs_vocabularies, prose
 from tests.support import assert_same_rows
 
 _BYTE_BPE, _WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
-_FRAGMENTS = [*" \n\t\x1c\x85\xa0 　a1.'Σ́世—😀", " ", " ", "'s", "word", "<|endoftext|>"]
+_FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u3000a1.'Σ\u0301世—😀"]
+_FRAGMENTS += [" ", " ", "'s", "word", " Word", " é", ",", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[_BYTE_BPE, _WORD_BPE])
