@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ripplekit.llm.grouping import Island
 from ripplekit.llm.texts import chunks, cut_at, free_name, ranges, valid_text
-from ripplekit.llm.tokens import ID_TYPE, encoder_factory
+from ripplekit.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, encoder_factory
 from ripplekit.operators.lineage import materialize_counted
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
@@ -51,7 +51,7 @@ def cut_documents(documents: DataFrame, vocabulary: str, end_id: int, capacity:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = make_encoder()
         for batch in batches:
-            for chunk in chunks(batch, batch["text"]):
+            for chunk in chunks(batch, batch["text"], ENCODING_CHUNK_BYTES):
                 yield _pieces(chunk["doc_id"], encoder.encode(chunk["text"]), capacity)
 
     return documents.select(F.col("doc_id").cast("long"), valid_text().alias("text")).mapInArrow(cut, _PIECES)

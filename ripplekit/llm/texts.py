@@ -73,10 +73,10 @@ def total_bytes(rows: DataFrame) -> int:
     return rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def chunks(rows: Rows, texts: pa.Array) -> Iterator[Rows]:
-    """Consecutive slices of ``rows`` with about `CHUNK_BYTES` of their ``texts`` each. No text is cut."""
+def chunks(rows: Rows, texts: pa.Array, n_bytes: int | None = None) -> Iterator[Rows]:
+    """Consecutive slices of ``rows`` with about ``n_bytes``, or `CHUNK_BYTES`, of their ``texts``. No text is cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // (n_bytes or CHUNK_BYTES), prepend=-1))
     for start, end in pairwise([*firsts.tolist(), len(rows)]):
         yield rows[start:end]
 
@@ -109,6 +109,11 @@ def per_text(compute: Callable[..., object], result_type: str, text: Column, *mo
     return per_chunk(lambda: over_rows, result_type, text, *more)
 
 
+def as_list(texts: pa.Array) -> list:
+    """Strings or bytes as Python values, many times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """All bytes of some texts, and where each text starts, followed by the end of the last."""
     texts = texts.cast(pa.large_binary())

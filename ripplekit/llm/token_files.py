@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.llm.texts import DOCUMENT, chunks, text_key, total_bytes, valid_text
-from ripplekit.llm.tokens import encoder_factory
+from ripplekit.llm.tokens import ENCODING_CHUNK_BYTES, encoder_factory
 from ripplekit.operators.frames import small_frame
+from ripplekit.session import sql_settings
 
 # Beyond this many shards they grow instead, so that their list stays small enough to collect and broadcast.
 MAX_SHARDS = 2**20
@@ -32,7 +33,7 @@ _SHARDS = "shard INT, first_token BIGINT"
 class Layout:
     """The sizes of the parts of the files: a shard is one file, and the row index has an entry per row group."""
 
-    text_bytes_per_shard: int = 2**25
+    text_bytes_per_shard: int = 2**27
     stripe_bytes: int = 2**23
     rows_per_group: int = 1000
     bloom_false_positives: float = 0.01
@@ -68,7 +69,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = make_encoder(), 0
         for batch in batches:
-            for chunk in chunks(batch, batch["text"]):
+            for chunk in chunks(batch, batch["text"], ENCODING_CHUNK_BYTES):
                 ids = encoder.encode(chunk["text"])
                 bounds = written + ids.offsets.to_numpy().astype(np.int64)
                 written = bounds[-1]
@@ -81,7 +82,8 @@ def write_token_files(
     order = [F.asc_nulls_last(column) for column in DOCUMENT]
     shards = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     shards = shards.select("doc_id", F.spark_partition_id().alias("shard"), valid_text().alias("text"))
-    shards.mapInArrow(encode, _DOCUMENTS).write.options(**layout.writer_options()).orc(f"{folder}/documents")
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": ENCODING_CHUNK_BYTES}):
+        shards.mapInArrow(encode, _DOCUMENTS).write.options(**layout.writer_options()).orc(f"{folder}/documents")
 
     sizes = dict(sorted(_stored(spark, folder).groupBy("shard").agg(F.sum("n_tokens")).collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=0))

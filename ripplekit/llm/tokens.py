@@ -3,29 +3,44 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ripplekit.llm.texts import concatenated, cut_at
+from ripplekit.llm.texts import as_list, concatenated, cut_at
 
 # Ids as bytes: little-endian, unsigned and 32 bits wide.
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers the ids of this many words, at about 130 bytes apiece.
-MAX_REMEMBERED_WORDS = 1_300_000
-_MAX_REMEMBERED_BYTES = 64
-_WORDS_PER_CALL = 1024
+# Encoding works on more text at a time than other steps do, as its cost follows the distinct words of a chunk.
+ENCODING_CHUNK_BYTES = 2**23
 
-# The first UTF-8 bytes of all white space characters.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# A Python worker remembers this much of words and their ids, about a million words, and then starts afresh.
+MAX_MEMORY_BYTES = 48 * 2**20
+_WORDS_PER_CALL = 128
 
-_PROBE = "It's  one of the 12 345 ways,\n\n to  say: (naïve)   世界 !\t end "
+
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+# The first UTF-8 bytes of all white space characters, and the punctuation that is cut off after an ASCII letter.
+_MAY_START_SPACE = _byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_PUNCTUATION = _byte_set(b".,:;!?")
+_LETTER = _byte_set(string.ascii_letters.encode())
+
+# How byte-level vocabularies spell a space.
+_SPACE_IN_TOKEN = "Ġ"
+
+_PROBE = "It's  one of the 12 345 ways,\n\n to  say: (naïve)\u00a0 \u2003世界 !\t e.g. a.b, end?! "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -54,11 +69,11 @@ def id_bytes(ids: Column | str) -> Column:
 class Encoder:
     """Encodes texts as the tokenizer does without added special tokens, and ends each with ``end_id``.
 
-    Byte-level tokenizers never merge across the space before a word. For them texts are cut there and each
-    distinct word is encoded once, which is many times faster. Any other tokenizer is given whole texts.
+    Byte-level tokenizers never merge across the space before a word or the punctuation after it. For them texts
+    are cut there and each distinct word is encoded once, which is many times faster. Others get whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int, memory: dict[bytes, bytes]):
+    def __init__(self, definition: str, end_id: int, memory: dict[str, pa.Array]):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -66,45 +81,76 @@ class Encoder:
         self._end_id, self._memory = end_id, memory
         self.by_word = self._encodes_words_apart()
 
+        # The tokens that end a word, if the vocabulary marks those, and otherwise those that begin one.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._marks_word[[number for token, number in tokens.items() if (self._suffix or _SPACE_IN_TOKEN) in token]] = 1
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = concatenated(texts)
         word_bounds = self._word_bounds(data, text_bounds) if self.by_word else text_bounds
         words = cut_at(data, word_bounds).dictionary_encode()
-        encoded, id_bounds = concatenated(self._encode_distinct(words.dictionary.to_pylist()).take(words.indices))
+        by_word = self._encode_distinct(words.dictionary.view(pa.large_string()))
+        encoded, id_bounds = concatenated(by_word.take(words.indices))
         bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
         ids = np.insert(np.frombuffer(encoded, ID_TYPE), bounds[1:], self._end_id)
         return pa.ListArray.from_arrays((bounds + np.arange(len(bounds))).astype(np.int32), ids.view(np.int32))
 
-    def _encode_distinct(self, words: list[bytes]) -> pa.Array:
-        encoded = list(map(self._memory.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[start : start + _WORDS_PER_CALL]
-            for index, ids in zip(indexes, self._tokenize([words[index] for index in indexes]), strict=True):
-                encoded[index] = ids
-                if len(self._memory) < MAX_REMEMBERED_WORDS and len(words[index]) <= _MAX_REMEMBERED_BYTES:
-                    self._memory[words[index]] = ids
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes, from memory where possible."""
+        known, ids = self._memory.get("words", words[:0]), self._memory.get("ids", self._tokenize([]))
+        positions, slots = pc.index_in(known, words), np.full(len(words), -1)
+        slots[positions.drop_null().to_numpy()] = pc.indices_nonzero(positions.is_valid()).to_numpy()
+
+        unknown = np.flatnonzero(slots < 0)
+        new = words.take(unknown)
+        is_plain = pc.and_(pc.starts_with(new, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(new, 1)))
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self.by_word
+        plain, others = new.filter(is_plain), new.filter(~is_plain)
+        slots[np.append(unknown[is_plain], unknown[~is_plain])] = len(known) + np.arange(len(new))
+        known = pa.concat_arrays([known, plain, others])
+        ids = pa.concat_arrays([ids, self._tokenize_plain(plain), self._tokenize(as_list(others))])
+
+        encoded, has_room = ids.take(slots), known.nbytes + ids.nbytes <= MAX_MEMORY_BYTES
+        self._memory.update({"words": known, "ids": ids} if has_room else {"words": words, "ids": encoded})
+        return encoded
+
+    def _tokenize(self, texts: list[str], per_call: int = _WORDS_PER_CALL) -> pa.Array:
+        parts = (texts[start : start + per_call] for start in range(0, len(texts), per_call))
+        batches = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        encoded = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in chain.from_iterable(batches)]
         return pa.array(encoded, pa.large_binary())
 
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _tokenize_plain(self, words: pa.Array) -> pa.Array:
+        """Encode words of a space and letters in a row, which costs half as much, and part them at their marks."""
+        data, bounds = concatenated(words)
+        rows = [data[start:end].decode() for start, end in pairwise([*bounds[:-1:_WORDS_PER_CALL], len(data)])]
+        encoded, _ = concatenated(self._tokenize(rows, per_call=1))
+        marks = np.flatnonzero(self._marks_word[np.frombuffer(encoded, ID_TYPE)]) * ID_TYPE.itemsize
+        if len(marks) != len(words):
+            return self._tokenize(as_list(words))
+        if self._suffix:
+            return cut_at(encoded, np.append(0, marks + ID_TYPE.itemsize))
+        return cut_at(encoded, np.append(marks, len(encoded)))
 
     def _encodes_words_apart(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.lstrip or token.rstrip or " " in token.content for token in added):
             return False
         probe = _PROBE.encode()
-        words = cut_at(probe, self._word_bounds(probe, np.array([0, len(probe)]))).to_pylist()
-        same_ids = [b"".join(self._tokenize(words))] == self._tokenize([probe])
+        words = cut_at(probe, self._word_bounds(probe, np.array([0, len(probe)]))).cast(pa.string())
+        same_ids = [b"".join(as_list(self._tokenize(as_list(words))))] == as_list(self._tokenize([_PROBE]))
         return same_ids and "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
 
     @staticmethod
     def _word_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
-        """The bounds of the texts, and each space that is certainly not followed by more white space."""
+        """The bounds of the texts, spaces that no white space can follow, and punctuation after a letter."""
         values = np.frombuffer(data, np.uint8)
         spaces = np.flatnonzero(values[:-1] == ord(" "))
+        punctuation = np.flatnonzero(np.frombuffer(data.translate(_PUNCTUATION.tobytes()), bool))
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[spaces[~_MAY_START_SPACE[values[spaces + 1]]]] = True
+        is_bound[punctuation[_LETTER[values[punctuation - 1]]]] = True
         is_bound[text_bounds] = True
         return np.flatnonzero(is_bound)
