@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ripplekit.llm.repeats import repeated_spans
 from ripplekit.llm.spans import or_no_spans, outside
-from ripplekit.llm.texts import DOCUMENT, Words, identified, per_text, ranges, utf8, with_fields, with_finding
+from ripplekit.llm.texts import DOCUMENT, Corpus, Words, as_list, per_text, ranges, utf8, with_fields
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
@@ -40,8 +40,9 @@ def remove_repeated_windows(documents: DataFrame, window: int = 13, *, keep_layo
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    removals = repeated_spans(identified(documents), partial(_windows, size=window), _seen_earlier, "removed")
-    marked = with_finding(documents, removals, "removed").withColumn("removed", or_no_spans("removed"))
+    corpus = Corpus.of(documents)
+    removals = repeated_spans(corpus.texts, partial(_windows, size=window), _seen_earlier, "removed")
+    marked = corpus.with_finding(removals, "removed").withColumn("removed", or_no_spans("removed"))
     cut = partial(_cut, keep_layout=keep_layout)
     trimmed = with_fields(marked, per_text(cut, "n_words BIGINT, kept_text BINARY", utf8(), F.col("removed")))
     return trimmed.withColumn("kept_text", F.col("kept_text").cast("string"))
@@ -63,7 +64,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 def _windows(chunk: pa.RecordBatch, size: int) -> np.ndarray:
     """One occurrence per window, with two independent hashes from the halves of its words' 128-bit digests."""
     words = Words.split(chunk["text"], _WHITE_SPACE)
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.distinct.to_pylist())), np.uint64)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, as_list(words.distinct))), np.uint64)
     hashes = rolling_hashes(digests.reshape(-1, 2).T.take(words.codes, axis=1), size).view(np.int64)
     n_windows = np.maximum(np.diff(words.bounds) - size + 1, 0)
     firsts = ranges(words.bounds[:-1], n_windows)

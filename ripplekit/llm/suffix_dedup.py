@@ -26,7 +26,7 @@ from ripplekit.llm.prefix_free import Parsing, slices
 from ripplekit.llm.repeats import repeated_spans
 from ripplekit.llm.spans import SPAN_ROWS, merge, or_no_spans, outside, span_rows, spans_by_document
 from ripplekit.llm.stages import staged
-from ripplekit.llm.texts import DOCUMENT, chunks, identified, per_text, total_bytes, utf8, with_finding
+from ripplekit.llm.texts import DOCUMENT, Corpus, chunks, per_text, total_bytes, utf8
 from ripplekit.operators.lineage import tidy
 from ripplekit.operators.skew import salted_join
 
@@ -53,8 +53,8 @@ def remove_repeated_bytes(documents: DataFrame, min_length: int = 100) -> DataFr
     """
     if min_length < 1:
         raise ValueError("a string needs at least one byte")
-    parsing = Parsing(min_length)
-    texts = identified(documents)
+    parsing, corpus = Parsing(min_length), Corpus.of(documents)
+    texts = corpus.texts
     everywhere = texts.withColumns({"start": F.lit(0), "end": F.length("text") - min_length + 1})
     triggers = partial(_triggers, parsing=parsing)
     suspects = repeated_spans(_passages(everywhere, min_length), triggers, _shared, "spans")
@@ -67,7 +67,7 @@ def remove_repeated_bytes(documents: DataFrame, min_length: int = 100) -> DataFr
     both = suspects.select(*DOCUMENT, F.inline("spans")).union(firsts)
     removals = staged(spans_by_document(both, "removed", partitions, partial(_removal, length=min_length)))
 
-    marked = with_finding(documents, removals, "removed").withColumn("removed", or_no_spans("removed"))
+    marked = corpus.with_finding(removals, "removed").withColumn("removed", or_no_spans("removed"))
     return marked.withColumn("kept_bytes", per_text(_cut, "BINARY", utf8(), F.col("removed")))
 
 

@@ -26,12 +26,12 @@ Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 def utf8(column: str = "text") -> Column:
     """A text column as bytes, with null as empty."""
-    return F.coalesce(F.col(column), F.lit("")).cast("binary")
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
 def valid_text(column: str = "text") -> Column:
     """A text column with null as empty and U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def text_key() -> Column:
@@ -39,18 +39,32 @@ def text_key() -> Column:
     return F.crc32(utf8())
 
 
-def identified(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, text as bytes) of the documents that have an id."""
-    columns = F.col("doc_id").cast("long"), text_key().alias("text_key"), utf8().alias("text")
-    return documents.where("doc_id IS NOT NULL").select(*columns)
+@dataclass(frozen=True)
+class Corpus:
+    """Documents from which findings are drawn and to which they are joined back."""
+
+    documents: DataFrame
+    key: Column
 
+    @classmethod
+    def of(cls, documents: DataFrame) -> Corpus:
+        """Unique ids all get the key 0, which costs nothing in a shuffle."""
+        repeated = documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+        has_own_id = F.isnotnull("doc_id") & repeated.isEmpty()
+        return cls(documents, F.when(has_own_id, 0).otherwise(text_key()))
 
-def with_finding(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Set the column ``name`` from a table with at most one row per `DOCUMENT`; null where it has none."""
-    alias = free_name(documents, "finding")
-    packed = findings.select(F.struct(*DOCUMENT, name).alias(alias))
-    same = F.col("doc_id").eqNullSafe(F.col(alias).doc_id) & (text_key() == F.col(alias).text_key)
-    return documents.join(packed, same, "left").withColumn(name, F.col(alias)[name]).drop(alias)
+    @property
+    def texts(self) -> DataFrame:
+        """(doc_id, text_key, text as bytes) of the documents that have an id."""
+        columns = F.col("doc_id").cast("long"), self.key.alias("text_key"), utf8().alias("text")
+        return self.documents.where("doc_id IS NOT NULL").select(*columns)
+
+    def with_finding(self, findings: DataFrame, name: str) -> DataFrame:
+        """All documents with the column ``name`` of a table with at most one row per `DOCUMENT`, or with null."""
+        alias = free_name(self.documents, "finding")
+        packed, finding = findings.select(F.struct(*DOCUMENT, name).alias(alias)), F.col(alias)
+        same = (F.col("doc_id") == finding.doc_id) & (self.key == finding.text_key)
+        return self.documents.join(packed, same, "left").withColumn(name, finding[name]).drop(alias)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
