@@ -43,5 +43,7 @@ def options_of(job: Job) -> list[inspect.Parameter]:
 
 def sql_definition(job: Job) -> str | None:
     """DuckDB SQL over the input tables for what a job returns under its default options, if it has any."""
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    file = resources.files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
