@@ -29,7 +29,8 @@ def _templated(number, story_words, remark_words):
 def test_sample_pages_give_the_blocks_of_their_article(spark, sample):
     expected = []
     for page in sample["pages"]:
-        parts = re.split(r"</?(?:p|h1|b|br)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        article = "".join(re.findall("<article>(.*)</article>", page["html"] or "", re.DOTALL))
+        parts = re.split(r"</?(?:p|h1|b|br)>", article)
         text = "\n\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(jobs.page_texts(spark, sample.path), expected)
