@@ -7,6 +7,9 @@ What leaks is a total over all vertices, and fetching a total would end the Spar
 So an extra vertex, the *pool*, holds it. The pool links to each vertex by its restart share, and each vertex
 links to the pool by how much of what it sends will leak in the following iteration. An iteration is then one
 join and one weighted sum, and a block of iterations is one Spark job with a stage for each.
+
+In a large graph the pool would be a hot source. There it works one more iteration ahead and gives out through
+about sqrt(N) *relays*, which changes no rank and keeps an iteration at one shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import math
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import small_frame
@@ -32,6 +35,9 @@ ITERATIONS = 100
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 1000
 
+# With more vertices than this, the pool reaches them through relays.
+MAX_POOL_LINKS = 20_000
+
 _ITERATIONS_PER_SAVE = 10
 _ITERATIONS_PER_TRACE = 5
 
@@ -123,9 +129,10 @@ def solve(
     loop = Loop(graph.links.sparkSession)
     edges, ranks = _with_pool(graph, damping, start=start, recycle_dead_ends=True)
     rank, change = F.col("rank"), F.col("rank") - F.col("earlier")
+    is_vertex = F.col("node") >= 0
     measures = [
-        F.sum(F.when(F.col("node") >= 0, rank)).alias("total"),
-        F.sum(F.abs(change)).alias("total_change"),
+        F.sum(F.when(is_vertex, rank)).alias("total"),
+        F.sum(F.when(is_vertex, F.abs(change))).alias("total_change"),
         F.max(F.abs(F.try_divide(change, rank))).alias("greatest_change"),
     ]
     converged, earlier_change = False, None
@@ -202,9 +209,9 @@ def _with_pool(
     start: Column | None = None,
     recycle_dead_ends: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """The weighted edges and the start vector of the graph and its pool, whose node is negative."""
+    """The weighted edges and the start vector of the graph with its pool and relays, whose nodes are negative."""
     if graph.within:
-        pool = (-1 - F.min("node")).alias("pool")
+        pool = (-1 - 2 * F.min("node")).alias("pool")
         pools = graph.vertices.groupBy(*graph.within).agg(pool, F.count("*").alias("size"))
         vertices, even = salted_join(graph.vertices, pools, graph.within), 1 / F.col("size")
     else:
@@ -216,16 +223,37 @@ def _with_pool(
         vertices = vertices.withColumn("leak", F.lit(1.0 - damping))
     restart = even if restart is None else restart
     start = restart if start is None else start
-    vertices = materialize(vertices.select("node", "pool", "leak", restart.alias("restart"), start.alias("rank")))
+    has_relays = graph.n_vertices > MAX_POOL_LINKS
+    columns = {"giver": _relay(even) if has_relays else F.col("pool"), "restart": restart, "rank": start}
+    vertices = materialize(vertices.withColumns(columns).select("node", "pool", "leak", *columns))
 
     links = with_probability(graph.links).select("src", "dst", (damping * F.col("probability")).alias("weight"))
-    restarts = vertices.where("restart > 0").select("pool", "node", "restart").toDF(*links.columns)
-    edges = links.union(restarts)
-    targets = vertices.select(F.col("node").alias("dst"), "pool", "leak")
-    leaking = salted_join(edges, targets, "dst", keys_like=graph.links)
-    to_pool = leaking.groupBy("src", "pool").agg(F.sum(F.col("weight") * F.col("leak")))
-    in_pool = vertices.groupBy("pool").agg(F.sum(F.col("rank") * F.col("leak")))
-    return edges.union(to_pool), vertices.select("node", "rank").union(in_pool)
+    edges = links.union(vertices.where("restart > 0").select("giver", "node", "restart"))
+    ranks, leaks, in_pool = vertices.select("node", "rank"), vertices.select("node", "pool", "leak"), _leaked(vertices)
+    if has_relays:
+        relays = materialize(vertices.select("pool", "giver").distinct().join(in_pool, "pool"))
+        leaks = materialize(_leaks_a_step_later(graph, edges, leaks))
+        edges = edges.union(relays.select("pool", "giver", F.lit(1.0)))
+        ranks = ranks.union(relays.select("giver", "rank"))
+        in_pool = _leaked(ranks.join(leaks, "node"))
+    return edges.union(_leaks_a_step_later(graph, edges, leaks)), ranks.union(in_pool)
+
+
+def _relay(even: Column) -> Column:
+    """The node of a vertex's relay, given its graph's ``even`` share. Pools have odd numbers, and relays the rest."""
+    lot = F.pmod(F.xxhash64("node"), F.ceil(F.sqrt(1 / even)))
+    return -2 - 2 * F.min("node").over(Window.partitionBy("pool", lot))
+
+
+def _leaked(nodes: DataFrame) -> DataFrame:
+    """(pool, rank): the total that leaks from some nodes."""
+    return nodes.groupBy("pool").agg(F.sum(F.col("rank") * F.col("leak")).alias("rank"))
+
+
+def _leaks_a_step_later(graph: Graph, edges: DataFrame, leaks: DataFrame) -> DataFrame:
+    """(node, pool, leak): the part of each node's value that ``leaks`` takes once it has gone along the edges."""
+    leaking = salted_join(edges, leaks.withColumnRenamed("node", "dst"), "dst", keys_like=graph.links)
+    return leaking.groupBy("src", "pool").agg(F.sum(F.col("weight") * F.col("leak"))).toDF(*leaks.columns)
 
 
 def _error_left(block: DataFrame, measured: dict, decay: float, leaders: int | None) -> float:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ripplekit.catalog import sql_definition
 from ripplekit.operators.graph import hits, pagerank
@@ -14,6 +15,7 @@ from ripplekit.operators.graph.model import Graph
 from ripplekit.operators.lineage import Loop
 from ripplekit.plans.ranking import links, matrices, trade
 from ripplekit.plans.ranking import wallet as wallet_jobs
+from ripplekit.session import MAX_ROWS_PER_TASK, sql_settings
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
 from tests.brute_force.ranking import SmallGraph, graph_of_matrix, well_formed_matrices
@@ -58,6 +60,39 @@ def test_every_iteration_runs_even_after_the_ranks_have_settled(spark, pairs, da
     assert column(ranks, "rank") == pytest.approx(expected, rel=1e-10, abs=0)
 
 
+def test_relays_change_no_rank(spark, monkeypatch):
+    pairs = [(0, 1), (0, 2), (1, 3), (2, 3), (2, 4), (3, 0), (5, 4), (6, 6)]
+    graph = graph_of(spark, 9, pairs)
+    edges = spark.createDataFrame([(part, *pair, 1.0) for part in (0, 1) for pair in pairs[3 * part :]])
+    vertices = spark.range(16).selectExpr("id DIV 9 AS part", "id % 9 AS id")
+    two_graphs = Graph.of(vertices, edges.toDF("part", "src", "dst", "weight"), ["part"])
+    uneven = {"restart": F.expr("IF(id < 2, 0.5D, 0)"), "start": F.col("id") / 36, "recycle_dead_ends": True}
+
+    def results():
+        runs = pagerank.iterate(graph, 4, **uneven), pagerank.iterate(two_graphs, 4), pagerank.trace(graph, 3)
+        return [run.collect() for run in runs]
+
+    direct = results()
+    monkeypatch.setattr(pagerank, "MAX_POOL_LINKS", 0)
+    for found, expected in zip(results(), direct, strict=True):
+        assert_same_rows(found, expected, rel=1e-12)
+
+
+def test_a_solution_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "MAX_POOL_LINKS", 0)
+    ranks = pagerank.solve(graph_of(spark, 3, [(0, 2), (1, 2)]), damping=0.5).checked().ranks
+    assert column(ranks, "rank") == pytest.approx([1 / 4, 1 / 4, 1 / 2], rel=SOLVED)
+
+
+@pytest.mark.parametrize(("max_pool_links", "is_hot"), [(900, True), (899, False)])
+def test_relays_keep_the_pool_from_being_a_hot_source(spark, as_if_large, monkeypatch, max_pool_links, is_hot):
+    monkeypatch.setattr(pagerank, "MAX_POOL_LINKS", max_pool_links)
+    ring = graph_of(spark, 900, [(node, (node + 1) % 900) for node in range(900)])
+    with sql_settings(spark, {MAX_ROWS_PER_TASK: 300}), watching(Adjacency, "send") as steps:
+        assert column(pagerank.iterate(ring, 3), "rank") == pytest.approx([1 / 900] * 900)
+    assert bool(steps.call_args.args[0].hot) == is_hot
+
+
 def test_hits_worked_out_by_hand(spark):
     graph = graph_of(spark, 4, [(0, 1), (0, 2), (1, 2), (3, 2), (3, 0)])
     scores = hits.hits(graph, 1)
