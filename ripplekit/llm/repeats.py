@@ -2,7 +2,8 @@
 
 A Spark row apiece would be many times the size of the text, so occurrences travel in compressed packs. The hash
 range is divided into buckets of a few megabytes of text each. A task writes to at most `MAX_FAN_OUT` buckets, which
-keeps the packs large; a corpus with more buckets takes one shuffle per digit of the bucket number.
+keeps the packs large; a corpus with more buckets takes one shuffle per digit of the bucket number. It then counts
+the hash range in as many passes as there are digits, so that its shuffle files take no more room than one shuffle.
 
 Occurrences are counted before every shuffle. Those found to be repeats need no further comparison and are spread
 evenly, so however frequent a hash is, its bucket hears of it from one document per sender.
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,16 +22,19 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ripplekit.llm.spans import SPAN_ROWS, span_rows, spans_by_document
 from ripplekit.llm.stages import staged
-from ripplekit.llm.texts import chunks, total_bytes
+from ripplekit.llm.texts import DOCUMENT, chunks, total_bytes
+from ripplekit.operators.frames import union_all
+from ripplekit.operators.lineage import tidy
 
 TEXT_BYTES_PER_BUCKET = 2**22
 MAX_FAN_OUT = 256
 _BUCKETS_PER_TASK = 4
 
-# Occurrences are the columns of an int64 matrix with these rows. ROUTE is a second hash, which picks the bucket.
+# Occurrences are the columns of an int64 matrix with these rows. ROUTE is a second hash, for pass and bucket.
 HASH, ROUTE, DOC_ID, TEXT_KEY, START, LENGTH = _FIELDS = range(6)
 
 _SETTLED = -1
@@ -41,36 +45,51 @@ _PACKS = "bucket BIGINT, pack BINARY"
 Rule = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+@tidy
 def repeated_spans(
     texts: DataFrame, occurrences_in: Callable[[pa.RecordBatch], np.ndarray], rule: Rule, name: str
 ) -> DataFrame:
     """(doc_id, text_key, ``name``): the merged spans of the occurrences that ``rule`` calls repeats."""
     cores = texts.sparkSession.sparkContext.defaultParallelism
     wanted = max(math.ceil(total_bytes(texts) / TEXT_BYTES_PER_BUCKET), cores * _BUCKETS_PER_TASK)
-    n_shuffles = math.ceil(math.log(wanted, MAX_FAN_OUT))
-    counter = _Counter(rule, math.ceil(wanted ** (1 / n_shuffles)))
-    n_buckets = counter.fan_out**n_shuffles
+    n_passes = n_digits = next(n for n in count(1) if n * MAX_FAN_OUT**n >= wanted)
+    counter = _Counter(rule, math.ceil((wanted / n_passes) ** (1 / n_digits)))
+    n_buckets = counter.fan_out**n_digits
     partitions = math.ceil(n_buckets / _BUCKETS_PER_TASK)
 
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch, batch["text"]):
-                occurrences = occurrences_in(chunk)
-                occurrences[ROUTE] %= n_buckets
-                anywhere = xxhash.xxh3_64_intdigest(occurrences[DOC_ID:].tobytes()) % n_buckets
-                yield from counter.forward(occurrences, anywhere, 0).to_batches()
-
     def by_bucket(packs: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return packs.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(step, schema)
 
     def relay(digit: int) -> Callable[[pa.Table], pa.Table]:
         return lambda packs: counter.forward(_unpack(packs), packs["bucket"][0].as_py(), digit)
 
-    packs = texts.mapInArrow(start, _PACKS)
-    for digit in range(1, n_shuffles):
-        packs = by_bucket(packs, relay(digit), _PACKS)
-    repeats = by_bucket(packs, lambda packs: counter.finish(_unpack(packs)), SPAN_ROWS)
-    return staged(spans_by_document(repeats, name, partitions))
+    def one_pass(number: int) -> DataFrame:
+        def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk in chunks(batch, batch["text"]):
+                    occurrences = _of_pass(occurrences_in(chunk), number, n_passes)
+                    occurrences[ROUTE] %= n_buckets
+                    anywhere = xxhash.xxh3_64_intdigest(occurrences[DOC_ID:].tobytes()) % n_buckets
+                    yield from counter.forward(occurrences, anywhere, 0).to_batches()
+
+        packs = texts.mapInArrow(start, _PACKS)
+        for digit in range(1, n_digits):
+            packs = by_bucket(packs, relay(digit), _PACKS)
+        repeats = by_bucket(packs, lambda packs: counter.finish(_unpack(packs)), SPAN_ROWS)
+        return staged(spans_by_document(repeats, name, partitions))
+
+    found = union_all(*map(one_pass, range(n_passes)))
+    if n_passes == 1:
+        return found
+    return staged(spans_by_document(found.select(*DOCUMENT, F.inline(name)), name, partitions))
+
+
+def _of_pass(occurrences: np.ndarray, number: int, n_passes: int) -> np.ndarray:
+    """The occurrences that one pass counts, with the rest of their routes."""
+    if n_passes == 1:
+        return occurrences
+    occurrences[ROUTE], passes = np.divmod(occurrences[ROUTE], n_passes)
+    return occurrences.compress(passes == number, axis=1)
 
 
 @dataclass(frozen=True)

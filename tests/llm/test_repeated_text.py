@@ -14,12 +14,12 @@ from ripplekit.llm.suffix_dedup import remove_repeated_bytes
 from ripplekit.llm.texts import Words, ranges
 from tests.llm import brute_force
 from tests.llm.corpus import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, watching
 
 
 @pytest.fixture
 def tiny_units(monkeypatch, as_if_large):
-    """Many chunks, two shuffles for counting, long texts in pieces, and crowded buckets."""
+    """Many chunks, two passes of two shuffles for counting, long texts in pieces, and crowded buckets."""
     monkeypatch.setattr(texts, "CHUNK_BYTES", 1500)
     monkeypatch.setattr(repeats, "MAX_FAN_OUT", 5)
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_PASSAGE", 700)
@@ -38,8 +38,12 @@ def test_byte_strings_match_brute_force(spark, corpus, rows):
     assert_same_rows(jobs.suffix_dedup(spark, corpus.path), brute_force.suffix_dedup(rows, 100))
 
 
-def test_windows_are_the_same_on_the_paths_of_a_large_corpus(spark, odd_corpus, tiny_units):
-    found = jobs.window_dedup(spark, odd_corpus.path, window=2)
+@pytest.mark.parametrize(("fan_out", "n_passes"), [(5, 2), (2, 3)])
+def test_windows_are_the_same_in_several_passes(spark, odd_corpus, tiny_units, monkeypatch, fan_out, n_passes):
+    monkeypatch.setattr(repeats, "MAX_FAN_OUT", fan_out)
+    with watching(repeats, "staged") as written:
+        found = jobs.window_dedup(spark, odd_corpus.path, window=2)
+    assert written.call_count == n_passes + 1
     assert_same_rows(found, brute_force.window_dedup(_rows(odd_corpus), 2))
 
 
