@@ -131,7 +131,8 @@ def _pack(occurrences: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _unpack(packs: pa.Table) -> np.ndarray:
+    """Packs arrive in any order. Sorting them makes a task that is run again write the same bytes."""
     decompress = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(decompress(pack), np.uint8) for pack in packs["pack"].to_pylist()]
+    parts = [np.frombuffer(decompress(pack), np.uint8) for pack in sorted(packs["pack"].to_pylist())]
     by_byte = np.concatenate([part.reshape(len(_FIELDS), 8, -1) for part in parts], axis=2)
     return np.stack(list(by_byte.transpose(1, 0, 2)), axis=2).view(np.int64)[:, :, 0]
