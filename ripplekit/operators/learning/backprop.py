@@ -7,6 +7,7 @@ because training makes thousands of short passes, and planning a query for each
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,12 +24,12 @@ from ripplekit.session import partitions_for
 _BLOCK_ROWS = 4096
 _CHUNK_VALUES = 32_768
 
-# A row of a training set is about this much more work than a row of a join.
-_WORK_PER_ROW = 20
-
 # With more tasks than this, their partial sums are added up by a shuffle before they are fetched.
 MAX_FETCHED_PARTIALS = 256
 
+# Only imported libraries leave a worker with this many objects for the garbage collector to walk.
+_OBJECTS_WORTH_FREEZING = 20_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -60,10 +61,8 @@ class TrainingSet:
 @contextmanager
 def training_set(examples: DataFrame, n_inputs: int) -> Iterator[TrainingSet]:
     """Cache usable (features, y) rows for many passes, spread evenly over the tasks."""
-    spark = examples.sparkSession
     n_examples = examples.count()
-    cores = min(partitions_for(spark, n_examples * _WORK_PER_ROW), spark.sparkContext.defaultParallelism)
-    n_tasks = max(cores, partitions_for(spark, n_examples))
+    n_tasks = partitions_for(examples.sparkSession, n_examples)
     packed = examples.select("features", "y").repartition(n_tasks).mapInArrow(_pack, "block BINARY")
     blocks = packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(n_inputs + 1, -1))
     try:
@@ -83,6 +82,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sum_over_blocks(
     task: int, blocks: Iterable[np.ndarray], vectors: np.ndarray, n_inputs: int
 ) -> Iterator[tuple[int, np.ndarray]]:
+    _freeze_libraries()
     layers = vectors.reshape(len(vectors), n_inputs + 1, -1)
     sums = np.zeros((len(vectors), 1 + vectors.shape[1]))
     for block in blocks:
@@ -92,6 +92,12 @@ def _sum_over_blocks(
     yield task, sums
 
 
+def _freeze_libraries() -> None:
+    """A worker collects garbage after every task, and walking its libraries takes longer than a short pass."""
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+        gc.freeze()
+
+
 def _back_propagate(inputs: np.ndarray, targets: np.ndarray, layers: np.ndarray) -> np.ndarray:
     """Loss and gradient of several networks on one block. Axes are (network, unit, example)."""
     w1, w2 = layers[:, :-1], layers[:, -1:]
