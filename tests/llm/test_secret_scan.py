@@ -66,6 +66,15 @@ def test_bare_keys_are_found_and_names_are_not(spark):
     assert len(tokens) >= 0.95 * len(keys)
 
 
+def test_keys_inside_paths_are_found_and_the_paths_are_not(spark):
+    keys = _keys("base62", 40, 100)
+    rows = [(i, f"né example.org/web_hooks/{token}/send-message") for i, token in enumerate(keys + _ORDINARY * 5)]
+    found = find_secrets(frame(spark, rows)).collect()
+    tokens = {row.text[start:end] for row in found for kind, start, end in row.secrets if kind == "random"}
+    assert tokens <= set(keys)
+    assert len(tokens) >= 0.95 * len(keys)
+
+
 def test_many_names_raise_the_bar_only_for_their_own_length(spark):
     keys = [(None, key) for length in (20, 70) for key in _keys("base62", length, 40)]
     alone = discovery_thresholds(frame(spark, keys), 0.05)
