@@ -71,9 +71,12 @@ def find_benchmark_text(
     return found
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, *, text_columns: Sequence[str] = ("text",)
+) -> DataFrame:
     """The documents, unchanged, in which `find_benchmark_text` finds nothing."""
-    scanned = find_benchmark_text(documents.select("text", F.struct("*").alias("row")), benchmark, window)
+    rows = documents.select("text", F.struct("*").alias("row"))
+    scanned = find_benchmark_text(rows, benchmark, window, text_columns=text_columns)
     return scanned.where(F.size("hits") == 0).select("row.*")
 
 
