@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,14 +10,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from ripplekit.functions.draws import uniform
 from ripplekit.llm.block_max import BlockMaxIndex
+from ripplekit.llm.sharded_index import ShardedIndex, index_of
+from ripplekit.llm.stages import staged
 from ripplekit.llm.texts import chunks, free_name, per_chunk, valid_text, with_fields
 from ripplekit.llm.vocabulary import Vectors, Vocabulary
-from ripplekit.operators.lineage import materialize, scratch_space
+from ripplekit.operators.lineage import materialize, scratch_folder, scratch_space, tidy
+from ripplekit.operators.skew import salted_join
 
 _VERDICT = "score DOUBLE, evidence ARRAY<STRUCT<example_id: BIGINT, similarity: DOUBLE, toxic_share: DOUBLE>>"
+_VOTES = "vote DOUBLE, label BIGINT, n BIGINT"
 
 # A vote weighs 1 / (cosine distance + this), so that an identical example does not outweigh all others.
 _SOFTENING = 0.1
@@ -26,13 +32,41 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Limits:
-    """Bounds on the model, which every task holds. At the defaults it takes at most about 150 MB."""
+    """Bounds on the model.
+
+    An index of more than ``max_postings`` is divided among tasks, which changes no result. Every telling term is
+    kept, unless ``max_terms`` asks for the most significant only.
+    """
 
     max_examples: int = 200_000
-    max_terms: int = 50_000
+    max_terms: int | None = None
     max_postings: int = 2_000_000
 
 
+@dataclass(frozen=True)
+class Jury:
+    """What a task needs to turn the nearest entries into a verdict, wherever they were found."""
+
+    example_ids: np.ndarray
+    counts: np.ndarray
+    neighbours: int
+    slope: float
+    intercept: float
+
+    def vote(self, entries: np.ndarray, similarities: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple]]:
+        """The weighted toxic share of the nearest examples, and their entries. Equal examples share the last seats."""
+        sizes = counts.sum(axis=1)
+        seats = np.diff(np.minimum(np.cumsum(sizes), self.neighbours), prepend=0)
+        entries, similarities, counts, seats = (values[seats > 0] for values in (entries, similarities, counts, seats))
+        shares, weights = counts[:, 1] / counts.sum(axis=1), seats / (1 - similarities + _SOFTENING)
+        evidence = list(zip(self.example_ids[entries].tolist(), similarities.tolist(), shares.tolist(), strict=True))
+        return weights @ shares / weights.sum() if evidence else 0.0, evidence
+
+    def verdict(self, entries: np.ndarray, similarities: np.ndarray) -> tuple[float, list[tuple]]:
+        vote, evidence = self.vote(entries, similarities, self.counts[entries])
+        return float(_logistic(self.slope * vote + self.intercept)), evidence
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Labelled examples in an index, and a logistic curve from their weighted vote to a probability.
@@ -41,49 +75,60 @@ class ToxicityModel:
     """
 
     vocabulary: Vocabulary
-    index: BlockMaxIndex
+    index: BlockMaxIndex | ShardedIndex
     example_ids: np.ndarray
     counts: np.ndarray
     neighbours: int
     slope: float = 0.0
     intercept: float = -np.inf
 
+    @property
+    def jury(self) -> Jury:
+        return Jury(self.example_ids, self.counts, self.neighbours, self.slope, self.intercept)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add or replace ``score``, the probability of being toxic, and ``evidence``, the examples that voted.
 
         Only ``text`` plays a part. A null, empty or wordless text has no neighbours and gets the lowest score.
         """
-        return with_fields(documents, self._verdict())
+        verdict = free_name(documents, "verdict")
+        return with_fields(self._with_verdict(documents, verdict), F.col(verdict)).drop(verdict)
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents, unchanged, that score below ``threshold``."""
-        score = free_name(documents, "score")
-        return documents.withColumn(score, self._verdict().score).where(F.col(score) < threshold).drop(score)
+        verdict = free_name(documents, "verdict")
+        return self._with_verdict(documents, verdict).where(F.col(verdict).score < threshold).drop(verdict)
 
-    def vote(self, entries: np.ndarray, similarities: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple]]:
-        """The weighted toxic share of the nearest examples, and their entries. Equal examples share the last seats."""
-        sizes = counts.sum(axis=1)
-        seats = np.diff(np.minimum(np.cumsum(sizes), self.neighbours), prepend=0)
-        entries, similarities, counts, seats = (values[seats > 0] for values in (entries, similarities, counts, seats))
-        shares, weights = counts[:, 1] / counts.sum(axis=1), seats / (1 - similarities + _SOFTENING)
-        evidence = list(zip(self.example_ids[entries].tolist(), similarities.tolist(), shares.tolist(), strict=True))
-        return weights @ shares / weights.sum() if evidence else 0.0, evidence
+    def _with_verdict(self, documents: DataFrame, name: str) -> DataFrame:
+        if isinstance(self.index, BlockMaxIndex):
+            return documents.withColumn(name, self._judge_in_place())
+        key, digest = free_name(documents, "digest"), F.sha2(valid_text(), 256)
+        verdicts = self._judge_in_shards(documents.select(digest.alias("query"), valid_text().alias("text")))
+        verdicts = verdicts.select(F.col("query").alias(key), F.col("verdict").alias(name))
+        return salted_join(documents.withColumn(key, digest), verdicts, key, "left").drop(key)
+
+    def _judge_in_place(self) -> Column:
+        vocabulary, index, jury = self.vocabulary, self.index, self.jury
+
+        def judge(texts: pa.Array) -> list[tuple[float, list[tuple]]]:
+            return vocabulary.vectors(texts).map(lambda *vector: jury.verdict(*index.search(*vector, jury.neighbours)))
 
-    def _verdict(self) -> Column:
-        return per_chunk(lambda: self._judge, _VERDICT, valid_text())
+        return per_chunk(lambda: judge, _VERDICT, valid_text())
 
-    def _judge(self, texts: pa.Array) -> list[tuple[float, list[tuple]]]:
-        """Most texts have no telling term and so the same vector, which is searched once."""
-        vectors = self.vocabulary.vectors(texts)
-        known, verdicts = {}, []
-        for number in range(len(vectors)):
-            terms, weights = vectors[number]
-            if (key := (terms.tobytes(), weights.tobytes())) not in known:
-                entries, similarities = self.index.search(terms, weights, self.neighbours)
-                vote, evidence = self.vote(entries, similarities, self.counts[entries])
-                known[key] = float(_logistic(self.slope * vote + self.intercept)), evidence
-            verdicts.append(known[key])
-        return verdicts
+    @tidy
+    def _judge_in_shards(self, texts: DataFrame) -> DataFrame:
+        """One (query, verdict) for each distinct (query, text)."""
+        jury, verdict_type = self.jury, DataType.fromDDL(_VERDICT)
+        arrow_type = to_arrow_type(verdict_type)
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                verdicts = [jury.verdict(entries, similarities) for _, entries, similarities in _found(batch)]
+                yield pa.record_batch({"query": batch["query"], "verdict": pa.array(verdicts, arrow_type)})
+
+        queries = staged(_vectorised(texts, self.vocabulary).dropDuplicates(["query"]))
+        found = self.index.search(queries, self.neighbours)
+        return staged(found.mapInArrow(judge, f"query STRING, verdict {verdict_type.simpleString()}"))
 
 
 def fit_model(documents: DataFrame, labels: DataFrame, neighbours: int = 9, limits: Limits = Limits()) -> ToxicityModel:
@@ -92,41 +137,62 @@ def fit_model(documents: DataFrame, labels: DataFrame, neighbours: int = 9, limi
     Of more than ``limits.max_examples`` a sample by hash of the id is used; inverse frequencies always come from
     all documents. Null ids and other labels are ignored, an id labelled both ways is toxic, and every row with a
     labelled id is an example. If no term tells the labels apart, as without a toxic example, every score is 0.
+
+    Copies of a text count once per label when terms are chosen, but each has its vote. An index of more than
+    ``limits.max_postings`` is scratch data, so use the model inside the `scratch_space` that it was fitted in.
     """
+    index_folder = scratch_folder(documents.sparkSession)
     with scratch_space():
         at_most_max_examples = F.broadcast(materialize(_sample(labels, limits.max_examples)))
         texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-        examples = texts.join(at_most_max_examples, "doc_id")
-        n_by_label = examples.select(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-        vocabulary = Vocabulary.learn(examples, n_by_label, limits.max_terms, limits.max_postings)
-        vocabulary = vocabulary.weighted_by(documents)
-        vectors, example_ids, counts = _distinct_examples(examples, vocabulary)
-    owners = np.repeat(np.arange(len(vectors)), np.diff(vectors.bounds))
-    index = BlockMaxIndex(owners, vectors.terms, vectors.weights, len(vocabulary.idf))
-    model = ToxicityModel(vocabulary, index, example_ids, counts, neighbours)
+        copies = texts.join(at_most_max_examples, "doc_id").groupBy("text", "label")
+        examples = staged(copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies")))
+        vocabulary = Vocabulary.learn(examples, limits.max_terms).weighted_by(documents)
+        entries = materialize(_distinct_examples(examples, vocabulary))
+        listed = entries.select("position", "id", "counts", F.size("terms").alias("size")).toArrow().sort_by("position")
+        if listed["size"].to_numpy().sum() <= limits.max_postings:
+            vectors = Vectors.of(entries.toArrow().sort_by("position"))
+            index = index_of(vectors, len(vocabulary.idf))
+        else:
+            vectors, index = None, ShardedIndex.write(entries, len(vocabulary.idf), limits.max_postings, index_folder)
+    counts = pc.list_flatten(listed["counts"]).to_numpy().reshape(-1, 2)
+    model = ToxicityModel(vocabulary, index, listed["id"].to_numpy(), counts, neighbours)
     return _calibrated(documents.sparkSession, model, vectors) if len(vocabulary.terms) else model
 
 
-def _calibrated(spark: SparkSession, model: ToxicityModel, vectors: Vectors) -> ToxicityModel:
-    """Fit the curve to the vote that each example gets from the others."""
+def _calibrated(spark: SparkSession, model: ToxicityModel, vectors: Vectors | None) -> ToxicityModel:
+    """Fit the curve to the vote that each example gets from the others. A sharded index has its own ``vectors``."""
+    jury, index, k = model.jury, model.index, model.neighbours + 1
 
-    def votes_of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def votes_of_others(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows = []
+        for entry, entries, similarities in found:
+            for label in np.flatnonzero(jury.counts[entry]):
+                others = jury.counts[entries]
+                others[entries == entry, label] -= 1
+                vote, _ = jury.vote(entries, similarities, others)
+                rows.append({"vote": vote, "label": label, "n": jury.counts[entry, label]})
+        return pa.RecordBatch.from_pylist(rows)
+
+    def search_and_vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for entry in batch["id"].to_pylist():
-                entries, similarities = model.index.search(*vectors[entry], model.neighbours + 1)
-                for label in np.flatnonzero(model.counts[entry]):
-                    others = model.counts[entries]
-                    others[entries == entry, label] -= 1
-                    vote, _ = model.vote(entries, similarities, others)
-                    rows.append({"vote": vote, "label": label, "n": model.counts[entry, label]})
-            yield pa.RecordBatch.from_pylist(rows)
-
-    votes = spark.range(len(vectors)).mapInArrow(votes_of_others, "vote DOUBLE, label BIGINT, n BIGINT").toArrow()
-    slope, intercept = _platt_scaling(*(column.to_numpy() for column in votes.columns))
+            yield votes_of_others((entry, *index.search(*vectors[entry], k)) for entry in batch["id"].to_pylist())
+
+    if isinstance(index, BlockMaxIndex):
+        votes = spark.range(len(vectors)).mapInArrow(search_and_vote, _VOTES)
+    else:
+        nearest = index.search(index.entries.withColumnRenamed("entry", "query"), k)
+        votes = nearest.mapInArrow(lambda batches: map(votes_of_others, map(_found, batches)), _VOTES)
+    slope, intercept = _platt_scaling(*(column.to_numpy() for column in votes.toArrow().columns))
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _found(batch: pa.RecordBatch) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
+    """The rows of a result of `ShardedIndex.search`."""
+    for query, entries, similarities in zip(*batch.columns, strict=True):
+        yield query.as_py(), entries.values.to_numpy(), similarities.values.to_numpy()
+
+
 def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` rows of (doc_id, label). Most of a larger table is dropped before it is sorted."""
     usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("label"))
@@ -135,23 +201,25 @@ def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
     return usable.where(draw * usable.count() < 2 * max_examples).orderBy(draw).limit(max_examples)
 
 
-def _distinct_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[Vectors, np.ndarray, np.ndarray]:
-    """The distinct vectors, ordered so that similar ones share a block, with their least ids and counts by label."""
+def _vectorised(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``text`` by the ``terms`` and ``weights`` of its vector."""
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch, batch["text"]):
-                vectors = vocabulary.vectors(chunk["text"])
+                vectors, rest = vocabulary.vectors(chunk["text"]), chunk.drop_columns("text")
                 lists = [pa.ListArray.from_arrays(vectors.bounds, part) for part in (vectors.terms, vectors.weights)]
-                yield pa.record_batch([chunk["doc_id"], chunk["label"], *lists], ["id", "label", "terms", "weights"])
-
-    rows = examples.mapInArrow(vectorise, "id BIGINT, label INT, terms ARRAY<BIGINT>, weights ARRAY<DOUBLE>")
-    counts = F.array(*(F.count_if(F.col("label") == label) for label in (0, 1)))
-    distinct = rows.groupBy("terms", "weights").agg(F.min("id").alias("id"), counts.alias("counts"))
-    table = distinct.orderBy("terms", "weights").toArrow()
-    terms, weights, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights", "counts"))
-    bounds = np.append(0, np.cumsum(pc.list_value_length(table["terms"]).to_numpy()))
-    return Vectors(bounds, terms, weights), table["id"].to_numpy(), counts.reshape(-1, 2)
+                yield pa.record_batch([*rest.columns, *lists], [*rest.column_names, "terms", "weights"])
+
+    return rows.mapInArrow(vectorise, f"{rows.drop('text').schema.toDDL()}, terms ARRAY<BIGINT>, weights ARRAY<DOUBLE>")
+
+
+def _distinct_examples(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The distinct vectors with their least ids and counts by label. By ``position``, similar ones share a block."""
+    counts = F.array(*(F.sum(F.when(F.col("label") == label, F.col("n_copies")).otherwise(0)) for label in (0, 1)))
+    equal = _vectorised(examples, vocabulary).groupBy("terms", "weights")
+    distinct = equal.agg(F.min("id").alias("id"), counts.alias("counts"))
+    return distinct.orderBy("terms", "weights").withColumn("position", F.monotonically_increasing_id())
 
 
 def _platt_scaling(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

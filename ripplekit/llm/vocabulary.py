@@ -6,7 +6,7 @@ The vocabulary therefore holds only the terms that are clearly tied to a label;
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -36,6 +36,12 @@ class Vectors:
     terms: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> Vectors:
+        """The vectors in the list columns ``terms`` and ``weights``."""
+        bounds = np.append(0, np.cumsum(pc.list_value_length(rows["terms"]).to_numpy()))
+        return cls(bounds, *(pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "weights")))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -43,6 +49,16 @@ class Vectors:
         entries = slice(self.bounds[number], self.bounds[number + 1])
         return self.terms[entries], self.weights[entries]
 
+    def map(self, compute: Callable[[np.ndarray, np.ndarray], object]) -> list:
+        """A result per vector. Most texts have no telling term and so the same vector, which is computed once."""
+        known, results = {}, []
+        for number in range(len(self)):
+            terms, weights = self[number]
+            if (key := (terms.tobytes(), weights.tobytes())) not in known:
+                known[key] = compute(terms, weights)
+            results.append(known[key])
+        return results
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -52,17 +68,18 @@ class Vocabulary:
     idf: np.ndarray
 
     @classmethod
-    def learn(cls, examples: DataFrame, n_by_label: tuple[int, int], max_terms: int, max_postings: int) -> Vocabulary:
-        """Choose terms from (text, label) rows: the most significant, while within both limits."""
+    def learn(cls, examples: DataFrame, max_terms: int | None = None) -> Vocabulary:
+        """All terms that pass both tests on distinct (text, label) rows, or the ``max_terms`` most significant."""
+        n_by_label = examples.select(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
         counts = examples.mapInArrow(_count_by_label, "term STRING, n_negative BIGINT, n_positive BIGINT")
         counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n_negative", "n_positive")))
         present = [F.col("n_negative"), F.col("n_positive")]
         absent = [total - count for total, count in zip(n_by_label, present, strict=True)]
         odds_ratio = (present[1] + 0.5) * (absent[0] + 0.5) / ((present[0] + 0.5) * (absent[1] + 0.5))
         tested = counts.where(odds_ratio >= _MIN_ODDS_RATIO).withColumn("g", _g_statistic(present, absent))
-        ranked = tested.where(F.col("g") >= _MIN_SIGNIFICANCE).orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
-        postings = np.cumsum(pc.add(ranked["n_negative"], ranked["n_positive"]).to_numpy())
-        terms = ranked["term"].combine_chunks().filter(postings <= max_postings).cast(pa.large_string())
+        telling = tested.where(F.col("g") >= _MIN_SIGNIFICANCE).select("term", "g").toArrow()
+        ranked = telling.sort_by([("g", "descending"), ("term", "ascending")]).slice(0, max_terms)
+        terms = ranked["term"].combine_chunks().cast(pa.large_string())
         return cls(terms, np.ones(len(terms) + 1))
 
     def weighted_by(self, documents: DataFrame) -> Vocabulary:

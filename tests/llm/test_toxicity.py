@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ripplekit.llm import jobs
 from ripplekit.llm.block_max import BlockMaxIndex
@@ -63,6 +64,30 @@ def test_the_model_keeps_within_its_limits(documents, labels):
     assert len(small.vocabulary.terms) == 3
 
 
+def test_a_crowd_of_toxic_copies_does_not_hide_other_toxic_documents(spark, documents, labels):
+    crowd = spark.range(1000, 6000).select(F.col("id").alias("doc_id"))
+    crowded = documents.union(crowd.withColumn("text", F.lit(f"{prose(900, 'crowd')} {_INSULTS[0]}")))
+    fitted = fit_model(crowded, labels.union(crowd.withColumn("toxic", F.lit(1))))
+    flagged = fitted.score(crowded).where("score >= 0.5").select("doc_id").collect()
+    assert {row.doc_id for row in flagged} == {*range(0, 600, 7), *range(1000, 6000)}
+    assert set(_INSULTS) <= set(fitted.vocabulary.terms.to_pylist())
+    assert fitted.counts.sum() == 5400
+
+
+def test_an_index_too_large_for_a_task_gives_the_same_verdicts(documents, labels, model, as_if_large):
+    sharded = fit_model(documents, labels, limits=Limits(max_postings=40))
+    assert sharded.vocabulary.terms == model.vocabulary.terms
+    shards = sharded.index.entries.groupBy("shard").agg(F.sum(F.size("terms")).alias("n")).collect()
+    assert len(shards) > 1 and all(shard.n < 40 + len(model.vocabulary.idf) for shard in shards)
+
+    found, expected = (one.score(documents).orderBy("doc_id", "text").collect() for one in (sharded, model))
+    assert [(*row[:2], row.evidence) for row in found] == [(*row[:2], row.evidence) for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected])
+    kept = sharded.drop_toxic(documents).orderBy("doc_id", "text").collect()
+    assert kept == [row[:2] for row in expected if row.score < 0.5]
+    assert sharded.score(documents.limit(0)).collect() == []
+
+
 def test_without_toxic_examples_nothing_is_toxic(documents, labels):
     scores = fit_model(documents, labels.limit(0)).score(documents).select("score").distinct()
     assert scores.collect() == [(0.0,)]
