@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ripplekit.llm.texts import concatenated, ranges
+from ripplekit.llm.texts import chunks, concatenated, cut_at, ranges
 
 _HASH_BASE = np.uint32(0x9E3779B1)
 _GRAM_BYTES = 4
@@ -65,6 +65,17 @@ class Parsing:
         digests = b"".join([xxhash.xxh3_64_digest(data[at : at + width]) for at in trigger.tolist()])
         return Phrases(data, text, first - bounds[text], first, last, trigger, np.frombuffer(digests, np.int64))
 
+    def parse(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Texts that start with a trigger as phrase ranks. Text ``i`` is ``ranks[bounds[i]:bounds[i + 1]]``.
+
+        A phrase is ranked without its overlap with the one before, on which texts that agree so far cannot differ.
+        The last phrase of a text ends where the text does.
+        """
+        data, text_bounds = concatenated(texts)
+        is_cut = np.concatenate([*map(self._starts_phrase, chunks(texts, texts)), [True]])
+        cuts = np.flatnonzero(is_cut)
+        return pc.rank(cut_at(data, cuts), tiebreaker="dense").to_numpy(), np.searchsorted(cuts, text_bounds)
+
     def sort_suffixes(
         self, contexts: list[bytes], leads: np.ndarray, owners: np.ndarray, starts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +108,15 @@ class Parsing:
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
         return np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[n_grams - 1 :]))
 
+    def _starts_phrase(self, texts: pa.Array) -> np.ndarray:
+        """For each byte, whether it is the first of its text or the first after a trigger in it."""
+        data, bounds = concatenated(texts)
+        trigger = self._triggers(np.frombuffer(data, np.uint8))
+        after, text_end = trigger + self.trigger_width, bounds[np.searchsorted(bounds, trigger, side="right")]
+        starts = np.zeros(len(data), bool)
+        starts[bounds[:-1]] = starts[after[after < text_end]] = True
+        return starts
+
     def _rank_in_dictionary(self, phrases: list[bytes], owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Look phrase suffixes up in the suffix array of the distinct phrases. Equal ones share a rank."""
         parse = pa.array(phrases, pa.binary()).dictionary_encode()
@@ -110,9 +130,11 @@ class Parsing:
     def _sort_parse(self, suffixes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The inverse suffix array of the parse, and the bytes that each entry shares with the one before it.
 
-        Phrases being prefix-free, the bytes that a parse suffix spells sort as its phrase ranks would.
+        Phrases being prefix-free, sequences of their ranks sort as the bytes that they spell.
         """
-        order = pc.sort_indices(pa.array(suffixes, pa.binary())).to_numpy()
+        ranks, bounds = self.parse(pa.array(suffixes, pa.binary()))
+        big_endian = ranks.astype(">u4")
+        order = pc.sort_indices(cut_at(big_endian.tobytes(), bounds * big_endian.itemsize)).to_numpy()
         padded = np.array(suffixes, f"S{self.depth}")[order].view(np.uint8).reshape(-1, self.depth)
         lengths = np.fromiter(map(len, suffixes), np.int64)[order]
         equal = np.logical_and.accumulate(padded[1:] == padded[:-1], axis=1).sum(axis=1)

@@ -1,5 +1,7 @@
 """Removing repeated word windows and byte strings."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,7 +15,7 @@ from ripplekit.llm.substrings import remove_repeated_windows, rolling_hashes
 from ripplekit.llm.suffix_dedup import remove_repeated_bytes
 from ripplekit.llm.texts import Words, ranges
 from tests.llm import brute_force
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, prose
 from tests.support import assert_same_rows, watching
 
 
@@ -95,3 +97,29 @@ def test_dictionary_and_parse_combine_into_the_suffix_array(parts, depth):
     strings = [text[position : position + depth] for position in order]
     assert strings == sorted(strings)
     assert [strings[change] for change in changes] == sorted(set(strings))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([b"a", b"\xff", b"\0", b"abc" * 4, b"xyzzy"]), min_size=24), st.integers(1, 24))
+def test_the_parse_is_the_ranks_of_the_phrases_between_triggers(parts, depth):
+    text, parsing = b"".join(parts), Parsing(depth)
+    triggers = parsing._triggers(np.frombuffer(text, np.uint8)).tolist()
+    spelled = []
+    for start in triggers:
+        end = min(start + depth, len(text))
+        cuts = [at + parsing.trigger_width for at in triggers if start <= at < end - parsing.trigger_width]
+        spelled.append([text[a:b] for a, b in pairwise([start, *cuts, end])])
+    dictionary = sorted({phrase for phrases in spelled for phrase in phrases})
+    ranks, bounds = parsing.parse(pa.array([text[start : start + depth] for start in triggers]))
+    assert [[dictionary[rank - 1] for rank in ranks[a:b].tolist()] for a, b in pairwise(bounds)] == spelled
+
+
+def test_sequences_of_many_phrase_ranks_sort_as_their_bytes(monkeypatch):
+    monkeypatch.setattr(texts, "CHUNK_BYTES", 1500)
+    text = " ".join(f"{prose(12, number % 5)} {prose(8, number)}" for number in range(300)).encode()
+    parsing = Parsing(100)
+    suffixes = [text[at : at + 100] for at in parsing.phrases(pa.array([text])).trigger]
+    with watching(Parsing, "parse") as parsed:
+        positions, _ = parsing._sort_parse(suffixes)
+    assert parsed.call_count == 1
+    assert [suffixes[number] for number in np.argsort(positions)] == sorted(suffixes)
