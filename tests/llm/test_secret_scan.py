@@ -44,6 +44,12 @@ def test_known_forms_match_brute_force_and_prose_adds_nothing(spark, corpus, row
     assert_same_rows(jobs.secret_spans(spark, corpus.path), expected)
 
 
+def test_an_assignment_spans_its_whole_match_and_is_judged_by_its_value(spark):
+    rows = [(1, 'é Token = "0123456789abcdef"'), (2, "password = elevenchars")]
+    found = {row.doc_id: _listed(row.secrets) for row in find_secrets(frame(spark, rows)).collect()}
+    assert found == {1: "assign:2:27,hex:11:27", 2: ""}
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_strings_pass_the_battery(encoding):
     keys = _keys(encoding, 40, 500)
