@@ -2,22 +2,25 @@
 
 From hubs of 1, an iteration sums hubs into authorities and then those new authorities into hubs, and both are
 scaled to sum 1. Scaling changes no proportion, so it is done only between blocks of iterations, and a block
-is one Spark job.
+is one Spark job. A few links are joined as rows at every step, and many are packed into arrays first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import zero_below
-from ripplekit.operators.frames import union_all
-from ripplekit.operators.graph.adjacency import pinned
+from ripplekit.operators.frames import small_frame, union_all
+from ripplekit.operators.graph import packed
+from ripplekit.operators.graph.adjacency import PinnedAdjacency
 from ripplekit.operators.graph.model import Graph, attach
 from ripplekit.operators.graph.vectors import SCORE_FLOOR, normalize
-from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.lineage import Loop, materialize, materialize_counted, scratch_folder
+from ripplekit.session import partitions_for
 
 # The default number of iterations, and the number that routine jobs use.
 ITERATIONS = 100
@@ -27,6 +30,9 @@ ROLES = ("authority", "hub")
 
 _ITERATIONS_PER_SAVE = 5
 
+# Over packed links, a save moves as much data as several iterations.
+_PACKED_ITERATIONS_PER_SAVE = 10
+
 
 def hits(graph: Graph, iterations: int = ITERATIONS, loop: Loop | None = None) -> DataFrame:
     """The graph's vertices with their ``authority`` and ``hub``; 0 for a role in which a vertex has no link."""
@@ -50,25 +56,69 @@ def score_link_ends(
     loop = loop or Loop(links.sparkSession)
     # With the heaviest link at 1, a block's unscaled scores can neither overflow nor vanish.
     links = normalize(links.select(*within, "src", "dst", "weight"), "weight", within, norm=F.max)
+    with ExitStack() as cleanup:
+        folder = scratch_folder(links.sparkSession)
+        cleanup.callback(folder.remove)
+        links, n_links = materialize_counted(links, folder)
+        if packed.is_worth_packing(links, n_links) and "score" not in loop.state(links).columns:
+            scores = _packed_scores(links, n_links, iterations, within, loop, cleanup)
+        else:
+            scores = _joined_scores(PinnedAdjacency.of(links, n_links, cleanup), iterations, within, loop)
+
+    scores = normalize(scores, "score", [*within, "role"])
+    return scores.select(*within, "role", "node", zero_below("score", SCORE_FLOOR))
+
+
+def _joined_scores(outward: PinnedAdjacency, iterations: int, within: Sequence[str], loop: Loop) -> DataFrame:
+    """The unscaled scores, by a join and a sum for each half of an iteration."""
     weighted_sum = F.sum(F.col("weight") * F.col("score")).alias("score")
     graph_columns = [F.max(name).alias(name) for name in within]
+    inward = outward.reversed()
+    ones = outward.edges.select(F.col("src").alias("node"), F.lit(1.0).alias("score")).distinct()
+    hubs = _rescaled(loop.state(ones), loop, within) if loop.step else ones
+    while steps := min(_ITERATIONS_PER_SAVE, iterations - 1 - loop.step):
+        for _ in range(steps - 1):
+            hubs = inward.send(outward.send(hubs, weighted_sum), weighted_sum)
+        hubs = inward.send(outward.send(hubs, weighted_sum), weighted_sum, *graph_columns)
+        hubs = _rescaled(loop.save(loop.measure(hubs, F.sum("score").alias("total")), steps), loop, within)
+    authorities = outward.send(hubs, weighted_sum, *graph_columns)
+    hubs = inward.send(authorities.drop(*within), weighted_sum, *graph_columns)
+    return _by_role(authorities, hubs)
+
+
+def _packed_scores(
+    links: DataFrame, n_links: int, iterations: int, within: Sequence[str], loop: Loop, cleanup: ExitStack
+) -> DataFrame:
+    """The same over packed links. A saved state fits only its own shards, so a restart keeps their number."""
+    spark = links.sparkSession
+    layout = small_frame(spark, [(partitions_for(spark, n_links),)], "n_shards INT")
+    n_shards = loop.constant("layout", layout).first().n_shards
+    placed, sources, targets = packed.keep_together(links, n_shards, within)
+    matrix = packed.PackedLinks.of(placed, n_shards, cleanup)
+    # Graphs whose hashes collide merely share a scale until the end.
+    members = sources.select("src", "src_shard", F.xxhash64(F.lit(0), *within).alias("dst"), F.lit(1.0).alias("weight"))
+    graphs = packed.PackedLinks.of(members, n_shards, cleanup)
+
+    def saved_hubs() -> packed.Values:
+        return graphs.scaled_by_target(matrix.from_state(loop.state(links))) if loop.step else matrix.ones()
+
+    while steps := min(_PACKED_ITERATIONS_PER_SAVE, iterations - 1 - loop.step):
+        with ExitStack() as block:
+            hubs = saved_hubs()
+            for _ in range(steps):
+                hubs = matrix.backwards(matrix.forwards(hubs, block), block)
+            loop.save(matrix.to_state(hubs), steps)
+    authorities = matrix.forwards(saved_hubs(), cleanup)
+    hubs = matrix.to_rows(score=matrix.backwards(authorities, cleanup))
+    authorities = matrix.to_rows(score=authorities)
+    if within:
+        authorities = authorities.join(targets.select(F.col("dst").alias("node"), *within), "node")
+        hubs = hubs.join(sources.select(F.col("src").alias("node"), *within), "node")
+    return _by_role(authorities, hubs)
 
-    with pinned(links) as outward:
-        inward = outward.reversed()
-        ones = outward.edges.select(F.col("src").alias("node"), F.lit(1.0).alias("score")).distinct()
-        hubs = _rescaled(loop.state(ones), loop, within) if loop.step else ones
-        while steps := min(_ITERATIONS_PER_SAVE, iterations - 1 - loop.step):
-            for _ in range(steps - 1):
-                hubs = inward.send(outward.send(hubs, weighted_sum), weighted_sum)
-            hubs = inward.send(outward.send(hubs, weighted_sum), weighted_sum, *graph_columns)
-            hubs = _rescaled(loop.save(loop.measure(hubs, F.sum("score").alias("total")), steps), loop, within)
-        authorities = outward.send(hubs, weighted_sum, *graph_columns)
-        hubs = inward.send(authorities.drop(*within), weighted_sum, *graph_columns)
-        both = (scores.withColumn("role", F.lit(role)) for role, scores in zip(ROLES, (authorities, hubs)))
-        scores = materialize(union_all(*both))
 
-    scores = normalize(scores, "score", [*within, "role"])
-    return scores.select(*within, "role", "node", zero_below("score", SCORE_FLOOR))
+def _by_role(*scores: DataFrame) -> DataFrame:
+    return materialize(union_all(*(rows.withColumn("role", F.lit(role)) for role, rows in zip(ROLES, scores))))
 
 
 def _rescaled(hubs: DataFrame, loop: Loop, within: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import or_zero
+from ripplekit.operators.lineage import materialize
 from ripplekit.operators.skew import salted_join
 
 # Final scores below this are given as 0.
@@ -22,5 +23,6 @@ def normalize(
     All zeros stay zeros.
     """
     norms = rows.groupBy(*within).agg(norm(F.abs(column)).alias("_norm"))
-    with_norm = salted_join(rows, norms, within) if within else rows.withColumn("_norm", norms.scalar())
+    # Once they are written, Spark knows whether the norms are few enough to leave the rows where they are.
+    with_norm = salted_join(rows, materialize(norms), within) if within else rows.withColumn("_norm", norms.scalar())
     return with_norm.withColumn(column, or_zero(F.try_divide(column, "_norm"))).drop("_norm")

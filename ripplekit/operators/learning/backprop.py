@@ -7,7 +7,6 @@ because training makes thousands of short passes, and planning a query for each
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from ripplekit.session import partitions_for
+from ripplekit.session import freeze_libraries, partitions_for
 
 # Rows per stored block, and values per numpy temporary; the latter keeps the work inside the CPU's cache.
 _BLOCK_ROWS = 4096
@@ -27,9 +26,6 @@ _CHUNK_VALUES = 32_768
 # With more tasks than this, their partial sums are added up by a shuffle before they are fetched.
 MAX_FETCHED_PARTIALS = 256
 
-# Only imported libraries leave a worker with this many objects for the garbage collector to walk.
-_OBJECTS_WORTH_FREEZING = 20_000
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -82,7 +78,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sum_over_blocks(
     task: int, blocks: Iterable[np.ndarray], vectors: np.ndarray, n_inputs: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    _freeze_libraries()
+    freeze_libraries()
     layers = vectors.reshape(len(vectors), n_inputs + 1, -1)
     sums = np.zeros((len(vectors), 1 + vectors.shape[1]))
     for block in blocks:
@@ -92,12 +88,6 @@ def _sum_over_blocks(
     yield task, sums
 
 
-def _freeze_libraries() -> None:
-    """A worker collects garbage after every task, and walking its libraries takes longer than a short pass."""
-    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
-        gc.freeze()
-
-
 def _back_propagate(inputs: np.ndarray, targets: np.ndarray, layers: np.ndarray) -> np.ndarray:
     """Loss and gradient of several networks on one block. Axes are (network, unit, example)."""
     w1, w2 = layers[:, :-1], layers[:, -1:]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -18,6 +19,9 @@ MAX_ROWS_PER_TASK = "spark.ripplekit.maxRowsPerTask"
 
 _MAX_CONCURRENT_JOBS = 6
 
+# Only imported libraries leave a worker with this many objects for the garbage collector to walk.
+_OBJECTS_WORTH_FREEZING = 20_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -87,6 +91,12 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(2, worthwhile, needed)
 
 
+def freeze_libraries() -> None:
+    """A worker collects garbage after every task, and walking its libraries takes longer than a short pass."""
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+        gc.freeze()
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``action`` on each item in a thread of its own, so that one job's idle cores serve the next.
 
