@@ -108,6 +108,10 @@ class Loop:
                 version.replace(name, rows)
         return self._store.latest.read(name)
 
+    def constants(self, prefix: str) -> list[DataFrame]:
+        """The tables kept by `constant` whose names begin with ``prefix``, oldest first."""
+        return [self._store.latest.read(name) for name in self._store.latest.tables if name.startswith(prefix)]
+
     def state(self, initial: DataFrame) -> DataFrame:
         """The last saved state, or ``initial`` if no step has finished."""
         return self._store.latest.read("state") if self.step else initial

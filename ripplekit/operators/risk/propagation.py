@@ -9,6 +9,9 @@ scoring of all nodes are partitioned once and stay in place. The moving *state*
 that risk has touched, and each of them keeps its row by sending it to itself. A round is therefore one
 shuffle, whose size follows the reach of the risk and not the size of the graph, and several rounds can run
 as one Spark job.
+
+Most touched nodes soon have nothing left to send. When a save finds many such rows, they are put to *rest*: they
+replace their nodes' stored scoring and leave the state, so later rounds move only the risk that is still alive.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +27,11 @@ from pyspark.sql import functions as F
 from ripplekit.functions.numeric import or_zero
 from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph.adjacency import Adjacency, pinned
-from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.lineage import Loop, materialize, materialize_counted
 from ripplekit.operators.risk.edges import device_node, divisors, id_of, is_user, user_node
 from ripplekit.operators.risk.rules import Rules, exceeds, is_whitelisted, share_of
 from ripplekit.operators.risk.scoring import DEVICE_CHANNELS, USER_CHANNELS, Channel, stored, update_scoring
+from ripplekit.session import min_rows_per_task
 
 CHANNELS = tuple(USER_CHANNELS)
 ROUNDS_PER_SAVE = 5
@@ -45,6 +50,10 @@ _CARRIED = ["shared_in", *(f"{channel}_{field}" for channel in CHANNELS for fiel
 _ROUND_SETS = ("sent_in", "sent_from")
 _WORD = 64
 
+# Putting rows to rest takes a pass over all nodes, so it waits until this part of them is moving idly.
+_IDLE_PART_WORTH_RESTING = 1 / 8
+_RESTING = "resting_after_"
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -132,7 +141,7 @@ def propagate(
 @contextmanager
 def risk_graph(users: DataFrame, devices: DataFrame, routes: DataFrame | Adjacency) -> Iterator[RiskGraph]:
     """Pin the stored scoring for any number of runs, and the result of `risk_routes` unless it is partitioned."""
-    nodes = materialize(_nodes(users, devices))
+    nodes, n_nodes = materialize_counted(_nodes(users, devices))
     with ExitStack() as cleanup:
         if isinstance(routes, DataFrame):
             routes = cleanup.enter_context(pinned(routes))
@@ -140,7 +149,7 @@ def risk_graph(users: DataFrame, devices: DataFrame, routes: DataFrame | Adjacen
         totals = divisors(routes.edges).toDF("node", *(f"{channel}_divisor" for channel in CHANNELS))
         nodes = nodes.join(totals.hint("shuffle_hash"), "node", "left").persist()
         cleanup.callback(nodes.unpersist)
-        yield RiskGraph(users, devices, routes, nodes)
+        yield RiskGraph(users, devices, routes, nodes, n_nodes)
 
 
 @dataclass(frozen=True)
@@ -151,6 +160,7 @@ class RiskGraph:
     devices: DataFrame
     routes: Adjacency
     nodes: DataFrame
+    n_nodes: int
 
     def run(self, rules: Rules = Rules(), loop: Loop | None = None, rounds_per_save: int = ROUNDS_PER_SAVE) -> Outcome:
         """Run rounds until one leaves nobody with enough pending risk, or up to the rules' limit.
@@ -171,12 +181,17 @@ class _Round:
     def __init__(self, graph: RiskGraph, rules: Rules):
         self._rules = rules
         self._routes = graph.routes
-        self._nodes = graph.nodes.withColumn("accepts", ~(F.col("whitelisted") & rules.honour_whitelist))
         self._size = F.abs if rules.signed else F.positive
         self._words = range(rules.max_rounds // _WORD + 1)
         self._logged = {f"{channel}_passed": "double" for channel in CHANNELS} | {
             f"{channel}_{name}_{word}": "bigint" for channel in CHANNELS for name in _ROUND_SETS for word in self._words
         }
+        self._remembered = ["round_no", *_CARRIED, *self._logged]
+        unset = {name: "int" for name in self._remembered if f"stored_{name}" not in graph.nodes.columns} | self._logged
+        blanks = {f"stored_{name}": F.lit(None).cast(kind) for name, kind in unset.items()}
+        self._nodes = graph.nodes.withColumns({"accepts": ~(F.col("whitelisted") & rules.honour_whitelist), **blanks})
+        worthwhile = graph.n_nodes * _IDLE_PART_WORTH_RESTING
+        self._least_resting = max(worthwhile, min_rows_per_task(graph.nodes.sparkSession))
         pending = F.greatest(*(self._size(f"{channel}_pending") for channel in CHANNELS))
         self._is_active = F.col("accepts") & exceeds(pending, rules.pending_threshold)
         self._may_send = self._is_active | F.col("transfer_flag") | F.col("device_flag")
@@ -188,14 +203,27 @@ class _Round:
         """The state after the last round."""
         mail_counts, state_counts = self._mail_counts(), self._state_counts()
         state = loop.state(self._first_state())
-        while n_rounds := min(rounds_per_save, self._rules.max_rounds - loop.step):
-            if loop.history and loop.history[-1]["is_quiet"]:
-                break
-            for _ in range(n_rounds - 1):
-                state = self.receive(self.send(self.share(state)))
-            mail = loop.measure(self.send(self.share(state)), *mail_counts)
-            state = loop.save(loop.measure(self.receive(mail), *state_counts), n_rounds)
-        return state
+        nodes, caches = reduce(self._settle, loop.constants(_RESTING), self._nodes), []
+        try:
+            while n_rounds := min(rounds_per_save, self._rules.max_rounds - loop.step):
+                if loop.history and loop.history[-1]["is_quiet"]:
+                    break
+                if loop.history and loop.history[-1].get("n_idle", 0) >= self._least_resting:
+                    idle = state.where(~self._is_active).select("node", *self._remembered)
+                    nodes = self._settle(nodes, loop.constant(f"{_RESTING}{loop.step}", idle))
+                    state = state.where(self._is_active)
+                if not any(nodes is cached for cached in (self._nodes, *caches)):
+                    caches.append(nodes.persist())
+                for _ in range(n_rounds - 1):
+                    state = self.receive(self.send(self.share(state)), nodes)
+                mail = loop.measure(self.send(self.share(state)), *mail_counts)
+                state = loop.save(loop.measure(self.receive(mail, nodes), *state_counts), n_rounds)
+                if len(caches) > 1:
+                    caches.pop(0).unpersist()
+            return state if nodes is self._nodes else materialize(self._touched(self._settle(nodes, state)))
+        finally:
+            for cached in caches:
+                cached.unpersist()
 
     def share(self, state: DataFrame) -> DataFrame:
         """Step 1. A channel's ``offer`` is its share if it is about to send, and otherwise null."""
@@ -206,15 +234,25 @@ class _Round:
         messages = self._routes.join(shared, "left").where(self._carries)
         return messages.groupBy(F.coalesce("dst", "node").alias("node")).agg(*self._mail)
 
-    def receive(self, mail: DataFrame) -> DataFrame:
-        """Steps 3 and 4. A node that is reached for the first time starts from its stored scoring."""
-        return mail.hint("shuffle_hash").join(self._nodes, "node").select(*self._receiving)
+    def receive(self, mail: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Steps 3 and 4. A recipient that has no row in the state starts from what ``nodes`` has stored."""
+        return mail.hint("shuffle_hash").join(nodes, "node").select(*self._receiving)
+
+    def _settle(self, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+        """The nodes with some rows of the state in place of what they have stored."""
+        newer = rows.groupBy("node").agg(*(F.max(name).alias(name) for name in self._remembered)).hint("shuffle_hash")
+        latest = {f"stored_{name}": F.coalesce(name, f"stored_{name}") for name in self._remembered}
+        return nodes.join(newer, "node", "left").select(*_select_list(_FIXED, latest))
+
+    def _touched(self, nodes: DataFrame) -> DataFrame:
+        """The rows of the state that have been settled in ``nodes``."""
+        remembered = {name: F.col(f"stored_{name}") for name in self._remembered}
+        return nodes.where("stored_round_no IS NOT NULL").select(*_select_list(_FIXED, remembered))
 
     def _first_state(self) -> DataFrame:
         renamed = self._nodes.toDF(*(name.removeprefix("stored_") for name in self._nodes.columns))
-        never = {name: F.lit(None).cast("int") for name in _CARRIED if name.endswith("_in")}
         nothing = {name: F.lit(0).cast(kind) for name, kind in self._logged.items()}
-        return renamed.where(self._may_send).withColumns({"round_no": F.lit(0), **never, **nothing})
+        return renamed.where(self._may_send).withColumns({"round_no": F.lit(0), **nothing})
 
     def _deciding_columns(self) -> list[Column]:
         """Whether a node divides its pending risk, and which of its channels send."""
@@ -257,9 +295,12 @@ class _Round:
         ]
 
     def _receiving_columns(self) -> list[Column]:
-        columns, gains = {}, []
+        def latest(name: str) -> Column:
+            return F.coalesce(name, f"stored_{name}")
+
+        columns, gains = {name: latest(name) for name in ("shared_in", *self._logged)}, []
         for channel in CHANNELS:
-            score, share, pending = (F.coalesce(f"{channel}_{field}", f"stored_{channel}_{field}") for field in _VALUES)
+            score, share, pending = (latest(f"{channel}_{field}") for field in _VALUES)
             accepted = F.when(F.col("accepts"), F.col(f"{channel}_added"))
             gains.append(or_zero(accepted))
             columns |= {
@@ -267,10 +308,10 @@ class _Round:
                 f"{channel}_share": share,
                 f"{channel}_pending": F.coalesce(accepted, pending),
                 f"{channel}_flag": F.lit(False),
-                f"{channel}_reached_in": F.nvl2(f"{channel}_added", "round_no", f"{channel}_reached_in"),
+                f"{channel}_reached_in": F.nvl2(f"{channel}_added", "round_no", latest(f"{channel}_reached_in")),
             }
         columns["gained"] = sum(gains)
-        return _select_list([*_FIXED, *self._logged, "round_no", "shared_in"], columns)
+        return _select_list([*_FIXED, "round_no"], columns)
 
     @staticmethod
     def _mail_counts() -> list[Column]:
@@ -289,6 +330,7 @@ class _Round:
             F.count_if(has_shared & ~is_user()).alias("devices_sharing"),
             or_zero(F.sum("gained")).alias("score_added"),
             (F.count_if(self._is_active) == 0).alias("is_quiet"),
+            F.count_if(~self._is_active).alias("n_idle"),
             F.max("shared_in").alias("last_sharing_round"),
         ]
 
