@@ -19,14 +19,21 @@ from pyspark.sql import functions as F
 
 from ripplekit.functions.numeric import or_zero
 from ripplekit.operators.frames import union_all
-from ripplekit.operators.graph.adjacency import pinned
+from ripplekit.operators.graph.adjacency import Adjacency, pinned
 from ripplekit.operators.lineage import Loop, materialize, materialize_counted, scratch_folder, scratch_space
-from ripplekit.operators.risk.edges import TRANSFERS, id_of, is_user, user_node
+from ripplekit.operators.risk.edges import TRANSFERS, entries_on_channel, id_of, is_user, user_node
 from ripplekit.operators.risk.labels import with_is_label, without
 from ripplekit.operators.risk.propagation import CHANNELS, propagate
 from ripplekit.operators.risk.rules import Rules, is_whitelisted, share_of
 from ripplekit.operators.skew import salted_join
 from ripplekit.session import partitions_for, sql_settings
+from ripplekit.sources.buckets import read_buckets, write_buckets
+
+# Tasks are sized for about this many portions arriving over each link.
+_PORTIONS_PER_LINK = 8
+
+# The intermediate tables are mostly ids, which this codec shrinks far better than the default one.
+_SCRATCH_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def direct_contributions(users: DataFrame, transfers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -71,22 +78,25 @@ def attribute(
     """
     if not 0 < tolerance <= min_amount:
         raise ValueError("tolerance must be positive and at most min_amount")
-    users, routes = materialize(users), materialize(routes)
-    flow = _Flow.of(propagate(users, devices, routes, rules).log(), routes, labels)
-    in_doubt = materialize(without(users.where(~is_whitelisted()).select("user_id"), labels))
-    is_listed = F.isnotnull("label_id") & (F.col("amount") > min_amount - tolerance)
-    is_wide_bound = F.isnull("label_id") & (F.col("amount") >= tolerance)
-    settled = []
-    while True:
-        folder, examined = scratch_folder(users.sparkSession), in_doubt
-        with scratch_space():
-            amounts = materialize(flow.forwards(resolution).where(is_listed | is_wide_bound), folder)
-        in_doubt, n_in_doubt = materialize_counted(examined.join(amounts.where(is_wide_bound), "user_id", "left_semi"))
-        settled.append(salted_join(amounts, without(examined, in_doubt), "user_id", "left_semi"))
-        if n_in_doubt <= max_backward_users:
-            break
-        flow, resolution = flow.feeding(in_doubt), resolution / 4
-    return union_all(*settled, *([flow.backwards(in_doubt)] if n_in_doubt else [])).where(is_listed)
+    with sql_settings(users.sparkSession, _SCRATCH_SETTINGS):
+        users = materialize(users)
+        with pinned(routes) as adjacency:
+            flow = _Flow.of(propagate(users, devices, adjacency, rules).log(), adjacency, labels)
+        in_doubt = materialize(without(users.where(~is_whitelisted()).select("user_id"), labels))
+        is_listed = F.isnotnull("label_id") & (F.col("amount") > min_amount - tolerance)
+        is_wide_bound = F.isnull("label_id") & (F.col("amount") >= tolerance)
+        settled = []
+        while True:
+            folder, examined = scratch_folder(users.sparkSession), in_doubt
+            with scratch_space():
+                amounts = materialize(flow.forwards(resolution, is_listed | is_wide_bound), folder)
+            doubted = examined.join(amounts.where(is_wide_bound), "user_id", "left_semi")
+            in_doubt, n_in_doubt = materialize_counted(doubted)
+            settled.append(salted_join(amounts, without(examined, in_doubt), "user_id", "left_semi"))
+            if n_in_doubt <= max_backward_users:
+                break
+            flow, resolution = flow.feeding(in_doubt), resolution / 4
+        return union_all(*settled, *([flow.backwards(in_doubt)] if n_in_doubt else [])).where(is_listed)
 
 
 def _slot(channel: Column | str, node: Column | str) -> Column:
@@ -104,19 +114,37 @@ def _outlet(slot: str) -> Column:
     return F.concat_ws(" ", slot, "tier")
 
 
+def _round_bit(round_no: Column | str) -> Column:
+    """A round as a member of a set of bits. Rounds that are 64 apart share one."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), round_no)
+
+
+def _in_buckets(rows: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
+    """As `materialize`, keeping the rows partitioned by ``keys``.
+
+    Columns are stored under other names, since a union forgets a partitioning by a catalog table's own columns.
+    """
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession).path
+    renamed, keys = rows.toDF(*(f"stored_{name}" for name in rows.columns)), [f"stored_{key}" for key in keys]
+    write_buckets(renamed, path, keys, n_buckets)
+    schema = ", ".join(map(" ".join, renamed.dtypes))
+    return read_buckets(spark, path, schema, keys, n_buckets).toDF(*rows.columns)
+
+
 def _offers(leaving: DataFrame, resolution: float) -> DataFrame:
     """(node, label_id, share) for each outlet of the slots that some portions are leaving.
 
-    A portion is followed over an outlet if the longest link there would carry ``resolution`` of it. It is then
-    alone in its group. All others fall into one group with the bound, which widens by the largest of them.
+    A portion is followed over an outlet if the longest link there would carry ``resolution`` of it. All others fall
+    into one group with the bound, which widens by the largest of them.
     """
     share, is_bound = F.col("amount") * F.col("factor"), F.isnull("label_id")
-    followed = F.when(share * F.pow(2.0, F.col("tier") + 1) >= resolution, F.col("label_id"))
+    is_followed = ~is_bound & (share * F.pow(2.0, F.col("tier") + 1) >= resolution)
     bound, largest = (or_zero(F.max(F.when(rows, share))) for rows in (is_bound, ~is_bound))
-    return (
-        leaving.withColumn("tier", F.explode(F.sequence(F.lit(0), "top_tier")))
-        .groupBy(_outlet("slot").alias("node"), followed.alias("label_id"))
-        .agg((bound + largest).alias("share"))
+    by_tier = leaving.withColumn("tier", F.explode(F.sequence(F.lit(0), "top_tier")))
+    outlet = _outlet("slot").alias("node")
+    return union_all(
+        by_tier.where(is_followed).select(outlet, "label_id", share.alias("share")),
+        by_tier.where(~is_followed).groupBy(outlet).agg((bound + largest).alias("share")),
     )
 
 
@@ -135,15 +163,15 @@ class _Flow:
     n_rounds: int
 
     @classmethod
-    def of(cls, log: DataFrame, routes: DataFrame, labels: DataFrame) -> _Flow:
-        counts = [F.col(f"{channel}_entries").alias(channel) for channel in CHANNELS]
-        links = routes.where("dst IS NOT NULL").unpivot(["src", "dst"], counts, "channel", "n_entries")
-        links = links.where("n_entries > 0").select(
+    def of(cls, log: DataFrame, routes: Adjacency, labels: DataFrame) -> _Flow:
+        """Only the routes of slots that sent anything become links."""
+        used = routes.join(log.where(F.size("sends") > 0).select("node", "channel")).where("dst IS NOT NULL")
+        links = used.select(
             _slot("channel", "src").alias("src"),
             _slot("channel", "dst").alias("dst"),
-            "n_entries",
-            F.log2("n_entries").cast("int").alias("tier"),
+            entries_on_channel().alias("n_entries"),
         )
+        links = materialize(links.where("n_entries > 0")).withColumn("tier", F.log2("n_entries").cast("int"))
         tiers = links.groupBy(F.col("src").alias("slot")).agg(F.max("tier").alias("top_tier"))
         factor = F.when(F.col("divided"), share_of(F.lit(1.0), "divisor")).otherwise(1.0)
         sends = log.select(_slot("channel", "node").alias("slot"), "divisor", F.inline("sends"))
@@ -165,29 +193,45 @@ class _Flow:
         links = salted_join(links, own.union(needed.select("slot")).toDF("dst"), "dst", "left_semi")
         return replace(self, sends=needed, links=materialize(links))
 
-    def forwards(self, resolution: float) -> DataFrame:
-        """(user_id, label_id, amount), where a null label's amount bounds what any one label's lacks."""
-        imported = self.imports.withColumns({"amount": F.lit(1.0), "received": F.lit(0)})
-        portions, n_imports = materialize_counted(imported)
-        by_outlet = self.links.select(_outlet("src").alias("src"), "dst", "n_entries")
-        arrived = F.sum(F.col("share") * F.col("n_entries")).alias("amount")
-        sent, received = F.col("sent"), F.col("received")
+    def forwards(self, resolution: float, wanted: Column) -> DataFrame:
+        """The ``wanted`` (user_id, label_id, amount), where a null label's amount bounds what any one label's lacks.
 
-        receipts, n_portions, spark = [], n_imports, portions.sparkSession
-        with pinned(by_outlet) as links:
-            for round_no in range(1, self.n_rounds + 1):
-                open_sends = self.sends.where((received < round_no) & (sent >= round_no))
-                due = salted_join(portions, open_sends, ["slot", "received"])
-                offers = _offers(due.where(sent == round_no), resolution)
-                messages = links.join_many(offers, most_per_node=n_imports).withColumnRenamed("dst", "slot")
-                fresh = messages.groupBy("slot", "label_id").agg(arrived).withColumn("received", F.lit(round_no))
-                waiting = due.where(sent > round_no).select(*fresh.columns)
-                partitions = max(links.partitions, partitions_for(spark, n_portions))
-                with sql_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-                    portions, n_portions = materialize_counted(fresh.union(waiting))
-                receipts.append(portions.where(received == round_no))
-        to_users = union_all(*receipts).withColumn("node", F.substr("slot", F.lit(2))).where(is_user())
-        return to_users.groupBy(id_of().alias("user_id"), "label_id").agg(F.sum("amount").alias("amount"))
+        Labels travel as numbers, so of a ``label_id`` the condition may only ask whether it is null. Every round's
+        receipts are written in the same buckets, where they add up at the end. Only those that will be passed on are
+        shuffled again.
+        """
+        spark, pair = self.links.sparkSession, ["node", "label_id"]
+        labels = self.imports.select("label_id").distinct()
+        numbers = materialize(labels.withColumn("number", F.monotonically_increasing_id()))
+        imported = self.imports.join(numbers, "label_id")
+        portions, n_imports = materialize_counted(imported.selectExpr("slot", "number AS label_id", "1.0D AS amount"))
+
+        passing = self.sends.groupBy(F.col("slot").alias("dst")).agg(F.bit_or(_round_bit("received")).alias("rounds"))
+        by_outlet = self.links.select(_outlet("src").alias("src"), "dst", "n_entries")
+        carried = F.col("share") * F.col("n_entries")
+        on_channel = {name: F.col("dst").startswith(_slot(F.lit(name), F.lit(""))) for name in CHANNELS}
+        arrived = [F.sum(F.when(is_on, carried)).alias(name) for name, is_on in on_channel.items()]
+
+        receipts, waiting = [], []
+        with pinned(salted_join(by_outlet, passing, "dst", "left")) as links:
+            n_buckets = partitions_for(spark, links.n_edges * _PORTIONS_PER_LINK)
+            with sql_settings(spark, {"spark.sql.shuffle.partitions": n_buckets}):
+                for round_no in range(1, self.n_rounds + 1):
+                    leaving = salted_join(portions, self.sends.where(F.col("received") == round_no - 1), "slot")
+                    leaving = materialize(union_all(leaving, *waiting))
+                    waiting = [leaving.where(F.col("sent") > round_no)]
+                    offers = _offers(leaving.where(F.col("sent") == round_no), resolution)
+                    messages = links.join_many(offers, most_per_node=n_imports)
+                    goes_on = F.bool_or(F.col("rounds").bitwiseAND(_round_bit(F.lit(round_no))) != 0).alias("goes_on")
+                    fresh = messages.groupBy(F.substr("dst", F.lit(2)).alias("node"), "label_id").agg(*arrived, goes_on)
+                    receipts.append(_in_buckets(fresh, pair, n_buckets))
+                    portions = receipts[-1].where("goes_on").unpivot(pair, list(CHANNELS), "channel", "amount")
+                    portions = portions.where("amount IS NOT NULL")
+                    portions = portions.select(_slot("channel", "node").alias("slot"), "label_id", "amount")
+        total = F.sum(sum(map(or_zero, CHANNELS))).alias("amount")
+        amounts = union_all(*receipts).where(is_user()).groupBy(*pair).agg(total).where(wanted)
+        amounts = materialize(amounts.select(id_of().alias("user_id"), F.col("label_id").alias("number"), "amount"))
+        return salted_join(amounts, numbers, "number", "left").select("user_id", "label_id", "amount")
 
     def backwards(self, users: DataFrame) -> DataFrame:
         """The exact (user_id, label_id, amount) of a few users.

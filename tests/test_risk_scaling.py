@@ -44,3 +44,20 @@ def test_idle_nodes_leave_the_moving_state_and_keep_their_scores_and_log(spark,
     expected = wallet.full_run(tables, max_rounds=6).all_scores()
     assert_same_rows(all_scores(outcome.users(), outcome.devices()), expected)
     assert_same_rows(outcome.log(), propagate(*start, Rules(max_rounds=6)).log())
+
+
+def test_attribution_follows_only_used_routes_and_adds_receipts_up_in_place(spark, tmp_path):
+    start, plans, materialize = run_input(spark, chain(tmp_path)), [], attribution.materialize
+
+    def note_the_plan_and_write(rows, *folder):
+        if rows.columns == ["user_id", "number", "amount"]:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, *folder)
+
+    with mock.patch.object(attribution, "materialize", note_the_plan_and_write):
+        with watching(attribution._Flow, "forwards") as passes:
+            report = attribution.attribute(*start, Rules(max_rounds=3))
+    assert_same_rows(report, [(f"u{i}", "u0", 0.9**i) for i in (1, 2, 3)])
+    assert passes.call_args.args[0].links.count() == 3
+    [plan] = plans
+    assert "Exchange" not in plan
