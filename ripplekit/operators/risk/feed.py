@@ -54,9 +54,9 @@ def transaction_key() -> Column:
 
 
 def held(edges: DataFrame, kind: EdgeKind) -> DataFrame:
-    """The distinct (kind, user_id, target_id, tx_id) on some edges."""
-    listed = _in_feed_terms(edges, kind).withColumn("tx_id", F.explode("entries.tx_id"))
-    return listed.select(F.lit(kind.kind).alias("kind"), *_PAIR, "tx_id").distinct()
+    """The (kind, user_id, target_id, tx_id) on some edges, once for each edge that holds it."""
+    listed = _in_feed_terms(edges, kind).withColumn("tx_id", F.explode(F.array_distinct("entries.tx_id")))
+    return listed.select(F.lit(kind.kind).alias("kind"), *_PAIR, "tx_id")
 
 
 def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind) -> Rewrite:

@@ -61,3 +61,9 @@ def test_attribution_follows_only_used_routes_and_adds_receipts_up_in_place(spar
     assert passes.call_args.args[0].links.count() == 3
     [plan] = plans
     assert "Exchange" not in plan
+
+
+def test_held_transactions_are_listed_without_a_shuffle(spark, tmp_path):
+    held = feed.held(Workspace(spark, chain(tmp_path).path).table("transfers"), TRANSFERS)
+    assert "Exchange" not in held._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(held, [("transfer", f"u{i + 1}", f"u{i}", "t") for i in range(19)])
