@@ -9,23 +9,29 @@ links to the pool by how much of what it sends will leak in the following iterat
 join and one weighted sum, and a block of iterations is one Spark job with a stage for each.
 
 In a large graph the pool would be a hot source. There it works one more iteration ahead and gives out through
-about sqrt(N) *relays*, which changes no rank and keeps an iteration at one shuffle.
+about sqrt(N) *relays*, which changes no rank and keeps an iteration at one shuffle. Many links are packed into
+arrays, which do the same sums without the join.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplekit.operators.frames import small_frame
-from ripplekit.operators.graph.adjacency import Adjacency, pinned
+from ripplekit.operators.graph import packed
+from ripplekit.operators.graph.adjacency import Adjacency, PinnedAdjacency
 from ripplekit.operators.graph.model import Graph, attach, with_probability
-from ripplekit.operators.lineage import Loop, materialize
+from ripplekit.operators.lineage import Loop, materialize, materialize_counted, scratch_folder
 from ripplekit.operators.skew import salted_join
+from ripplekit.session import partitions_for
 
 # The part of a rank that follows links, and the default number of iterations.
 DAMPING = 0.85
@@ -80,9 +86,9 @@ def iterate(
     loop = loop or Loop(graph.links.sparkSession)
     edges, initial = _with_pool(graph, damping, restart, start, recycle_dead_ends)
     ranks = loop.state(initial)
-    with pinned(edges) as adjacency:
+    with _advancing(edges) as advance:
         while steps := min(_ITERATIONS_PER_SAVE, iterations - loop.step):
-            ranks = loop.save(_iterates(adjacency, ranks, steps)[-1], steps)
+            ranks = loop.save(advance(ranks, rank=steps), steps)
     return attach(graph.vertices, ranks)
 
 
@@ -96,10 +102,10 @@ def trace(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING)
     spark = graph.links.sparkSession
     edges, ranks = _with_pool(graph, damping)
     loop, rows, totals = Loop(spark), [], [1.0]
-    with pinned(edges) as adjacency:
+    with _advancing(edges) as advance:
         while graph.n_vertices and (steps := min(_ITERATIONS_PER_TRACE, iterations - loop.step)):
             names = [f"rank_{step}" for step in range(steps + 1)]
-            block = _side_by_side([ranks, *_iterates(adjacency, ranks, steps)], names)
+            block = advance(ranks, **{name: step for step, name in enumerate(names)})
             block = loop.save(loop.measure(block, *(_total(name, totals[-1]) for name in names[1:])), steps)
             totals = [totals[-1], *(loop.history[-1][name] for name in names[1:])]
             shares = [F.try_divide(name, F.lit(total)) for name, total in zip(names, totals)]
@@ -136,9 +142,9 @@ def solve(
         F.max(F.abs(F.try_divide(change, rank))).alias("greatest_change"),
     ]
     converged, earlier_change = False, None
-    with pinned(edges) as adjacency:
+    with _advancing(edges) as advance:
         while not converged and (steps := min(_ITERATIONS_PER_TEST, max_iterations - loop.step)):
-            block = loop.save(loop.measure(_block(adjacency, ranks, steps), *measures), steps)
+            block = loop.save(loop.measure(advance(ranks, earlier=0, rank=steps), *measures), steps)
             measured, decay = loop.history[-1], damping**steps
             converged = _error_left(block, measured, decay, leaders) <= tolerance / (1 + tolerance)
             leap = _leap(measured["total_change"], earlier_change, decay)
@@ -170,18 +176,35 @@ def _check(damping: float, iterations: int) -> None:
         raise ValueError("too few iterations")
 
 
-def _iterates(adjacency: Adjacency, ranks: DataFrame, steps: int) -> list[DataFrame]:
-    """The (node, rank) vectors after each of the next ``steps`` iterations, none of them computed yet."""
+@contextmanager
+def _advancing(edges: DataFrame) -> Iterator[Callable[..., DataFrame]]:
+    """Lay the edges out for a loop, and yield the function that iterates.
+
+    It takes (node, rank) and named, rising numbers of steps, and gives each node with its rank after each number.
+    """
+    with ExitStack() as cleanup:
+        folder = scratch_folder(edges.sparkSession)
+        cleanup.callback(folder.remove)
+        edges, n_edges = materialize_counted(edges, folder)
+        if packed.is_worth_packing(edges, n_edges):
+            yield partial(_advance_packed, packed.PackedLinks.of(edges, partitions_for(folder.spark, n_edges), cleanup))
+        else:
+            yield partial(_advance_joined, PinnedAdjacency.of(edges, n_edges, cleanup))
+
+
+def _advance_joined(adjacency: Adjacency, ranks: DataFrame, **steps: int) -> DataFrame:
     inflow = F.sum(F.col("weight") * F.col("rank")).alias("rank")
     vectors = [ranks]
-    for _ in range(steps):
+    for _ in range(max(steps.values())):
         vectors.append(adjacency.send(vectors[-1], inflow))
-    return vectors[1:]
+    return _side_by_side([vectors[step] for step in steps.values()], list(steps))
 
 
-def _block(adjacency: Adjacency, ranks: DataFrame, steps: int) -> DataFrame:
-    """(node, rank, earlier): the ranks after ``steps`` more iterations, beside the present ones."""
-    return _side_by_side([ranks, _iterates(adjacency, ranks, steps)[-1]], ["earlier", "rank"])
+def _advance_packed(links: packed.PackedLinks, ranks: DataFrame, **steps: int) -> DataFrame:
+    vectors = [links.from_rows(ranks.where("rank IS NOT NULL"), "rank")]
+    for _ in range(max(steps.values())):
+        vectors.append(links.forwards(vectors[-1]))
+    return links.to_rows(**{name: vectors[step] for name, step in reversed(steps.items())})
 
 
 def _side_by_side(vectors: list[DataFrame], names: list[str]) -> DataFrame:

@@ -60,3 +60,10 @@ def test_stopped_hits_goes_on_with_its_own_shards(spark, tmp_path):
         scores = hits.hits(graph, 12, Loop(spark, str(tmp_path)))
     assert saves.call_count == 1
     assert_same_rows(scores.select("id", *hits.ROLES), expected.rows(*expected.hits(12)), rel=1e-12)
+
+
+def test_a_refresh_over_packed_links(spark, tmp_path):
+    edges = [(1, 2, 1.0, None), (2, 1, 1.0, JULY)]
+    tables = Tables.write(tmp_path, link_vertices=[(1, None), (2, None)], link_edges=edges)
+    refreshed = links.pagerank_refresh(spark, tables.path, damping=0.5)
+    assert_same_rows(refreshed, [(1, 0.4, 0.5, 1), (2, 0.6, 0.5, 0)], rel=1e-7)
