@@ -62,6 +62,12 @@ def test_stopped_hits_goes_on_with_its_own_shards(spark, tmp_path):
     assert_same_rows(scores.select("id", *hits.ROLES), expected.rows(*expected.hits(12)), rel=1e-12)
 
 
+def test_a_solution_over_packed_links(spark):
+    graph, expected = both_graphs(spark)
+    ranks = pagerank.solve(graph).checked().ranks
+    assert_same_rows(ranks.select("id", "rank"), expected.rows(expected.stationary_ranks()), rel=1e-7)
+
+
 def test_a_refresh_over_packed_links(spark, tmp_path):
     edges = [(1, 2, 1.0, None), (2, 1, 1.0, JULY)]
     tables = Tables.write(tmp_path, link_vertices=[(1, None), (2, None)], link_edges=edges)
