@@ -62,6 +62,10 @@ def test_stopped_hits_goes_on_with_its_own_shards(spark, tmp_path):
     assert_same_rows(scores.select("id", *hits.ROLES), expected.rows(*expected.hits(12)), rel=1e-12)
 
 
+def test_customers_and_suppliers_with_equal_keys_stay_apart(spark, odd):
+    assert_equals_its_sql(spark, odd, trade.trade_graph_hits)
+
+
 def test_a_solution_over_packed_links(spark):
     graph, expected = both_graphs(spark)
     ranks = pagerank.solve(graph).checked().ranks
