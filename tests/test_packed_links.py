@@ -77,3 +77,14 @@ def test_a_refresh_over_packed_links(spark, tmp_path):
     tables = Tables.write(tmp_path, link_vertices=[(1, None), (2, None)], link_edges=edges)
     refreshed = links.pagerank_refresh(spark, tables.path, damping=0.5)
     assert_same_rows(refreshed, [(1, 0.4, 0.5, 1), (2, 0.6, 0.5, 0)], rel=1e-7)
+
+
+def test_every_iteration_runs_from_an_uneven_restart_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "MAX_POOL_LINKS", 0)
+    graph, expected = both_graphs(spark)
+    with watching(packed.PackedLinks, "forwards") as steps:
+        ranks = pagerank.iterate(graph, 12, restart=F.expr("IF(id < 2, 0.5D, 0)"), recycle_dead_ends=True)
+    restart = np.array([0.5 * (vertex < 2) for vertex in expected.vertices])
+    history = expected.rank_history(12, restart=restart, recycle=True)
+    assert steps.call_count == 12
+    assert_same_rows(ranks.select("id", "rank"), expected.rows(history[-1]), rel=1e-12)
