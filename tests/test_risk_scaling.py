@@ -67,3 +67,13 @@ def test_held_transactions_are_listed_without_a_shuffle(spark, tmp_path):
     held = feed.held(Workspace(spark, chain(tmp_path).path).table("transfers"), TRANSFERS)
     assert "Exchange" not in held._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(held, [("transfer", f"u{i + 1}", f"u{i}", "t") for i in range(19)])
+
+
+def test_a_stopped_full_run_finds_its_resting_nodes_again(spark, tmp_path, output, as_if_large):
+    tables = chain(tmp_path / "tables")
+    with stopped_at(Loop, "save", call=4):
+        runs.risk_full_run(spark, tables.path, output, max_rounds=5)
+    with watching(Loop, "save") as saves:
+        scores = runs.risk_full_run(spark, tables.path, output, max_rounds=5)
+    assert saves.call_count == 2 and saves.call_args.args[0].state(None).count() == 3
+    assert_same_rows(scores, wallet.full_run(tables, max_rounds=5).all_scores())
