@@ -17,7 +17,7 @@ from ripplekit.functions.numeric import zero_below
 from ripplekit.operators.frames import small_frame, union_all
 from ripplekit.operators.graph import packed
 from ripplekit.operators.graph.adjacency import PinnedAdjacency
-from ripplekit.operators.graph.model import Graph, attach
+from ripplekit.operators.graph.model import ENDS, Graph, attach
 from ripplekit.operators.graph.vectors import SCORE_FLOOR, normalize
 from ripplekit.operators.lineage import Loop, materialize, materialize_counted, scratch_folder
 from ripplekit.session import partitions_for
@@ -89,27 +89,34 @@ def _joined_scores(outward: PinnedAdjacency, iterations: int, within: Sequence[s
 def _packed_scores(
     links: DataFrame, n_links: int, iterations: int, within: Sequence[str], loop: Loop, cleanup: ExitStack
 ) -> DataFrame:
-    """The same over packed links. A saved state fits only its own shards, so a restart keeps their number."""
+    """The same over packed links. A saved state fits only its own shards, so a restart keeps their layout."""
     spark = links.sparkSession
-    layout = small_frame(spark, [(partitions_for(spark, n_links),)], "n_shards INT")
-    n_shards = loop.constant("layout", layout).first().n_shards
-    placed, sources, targets = packed.keep_together(links, n_shards, within)
+    layout = packed.shards_for(spark, n_links), packed.is_dense(links, n_links)
+    layout = loop.constant("layout", small_frame(spark, [layout], "n_shards INT, is_dense BOOLEAN")).first().asDict()
+    n_shards, is_dense = layout["n_shards"], layout.get("is_dense")
+    if is_dense:
+        placed, sources, targets = links, *(links.select(end, *within).distinct() for end in ENDS)
+    else:
+        placed, sources, targets = packed.keep_together(links, n_shards, within)
     matrix = packed.PackedLinks.of(placed, n_shards, cleanup)
-    # Graphs whose hashes collide merely share a scale until the end.
-    members = sources.select("src", "src_shard", F.xxhash64(F.lit(0), *within).alias("dst"), F.lit(1.0).alias("weight"))
-    graphs = packed.PackedLinks.of(members, n_shards, cleanup)
+    scaled = matrix.scaled_by_total
+    if within:
+        # Graphs whose hashes collide merely share a scale until the end.
+        members = sources.withColumns({"dst": F.xxhash64(F.lit(0), *within), "weight": F.lit(1.0)})
+        scaled = packed.PackedLinks.of(members, n_shards, cleanup).scaled_by_target
 
     def saved_hubs() -> packed.Values:
-        return graphs.scaled_by_target(matrix.from_state(loop.state(links))) if loop.step else matrix.ones()
+        return scaled(matrix.from_state(loop.state(links))) if loop.step else matrix.ones()
 
     while steps := min(_PACKED_ITERATIONS_PER_SAVE, iterations - 1 - loop.step):
         with ExitStack() as block:
-            hubs = saved_hubs()
+            hubs, own_messages = saved_hubs(), None if is_dense else block
             for _ in range(steps):
-                hubs = matrix.backwards(matrix.forwards(hubs, block), block)
+                hubs = matrix.backwards(matrix.forwards(hubs, own_messages), own_messages)
             loop.save(matrix.to_state(hubs), steps)
-    authorities = matrix.forwards(saved_hubs(), cleanup)
-    hubs = matrix.to_rows(score=matrix.backwards(authorities, cleanup))
+    own_messages = None if is_dense else cleanup
+    authorities = matrix.forwards(saved_hubs(), own_messages)
+    hubs = matrix.to_rows(score=matrix.backwards(authorities, own_messages))
     authorities = matrix.to_rows(score=authorities)
     if within:
         authorities = authorities.join(targets.select(F.col("dst").alias("node"), *within), "node")

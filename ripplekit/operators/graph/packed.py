@@ -10,6 +10,7 @@ The shards are an RDD because a step reads its predecessor twice, which would do
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from ripplekit.operators.graph.model import ENDS
 from ripplekit.operators.lineage import materialize
 from ripplekit.operators.skew import salted_join
-from ripplekit.session import freeze_libraries
+from ripplekit.session import freeze_libraries, partitions_for
 
 # With fewer links than this, packing costs more than it saves.
 MIN_PACKED_LINKS = 250_000
@@ -34,9 +35,15 @@ MIN_PACKED_LINKS = 250_000
 # A source is busy if it has more links than this for every shard.
 _BUSY_LINKS_PER_SHARD = 16
 
+_DENSE_LINKS_PER_NODE = 8
+
+# Arrays are smaller than rows, so a shard can take the links of this many tasks. Fewer shards share fewer slots.
+_TASKS_PER_SHARD = 2
+
 # A record is (shard, (tag, content)), and a delivered message is tagged with the shard that sent it. Contents are
 # plain tuples, since executors need not have this package to unpickle a class from.
 _SOURCES, _TARGETS, _VECTOR, _TOTALS, _SENT = "_sources", "_targets", "_vector", "_totals", "_sent"
+_LINKS, _SLOTS = "_links", "_slots"
 
 
 class _Vector(NamedTuple):
@@ -62,26 +69,34 @@ class _Ends(NamedTuple):
     """The sources or the targets of one shard, as a sparse matrix between its ``nodes`` and its slots.
 
     Entries are in the order of their slots. The slots from ``bounds[i]`` on are shared with shard ``peers[i]``.
+    Every step reads all this anew, so numbers are as narrow as they can be, and repeated weights are held once.
     """
 
     nodes: np.ndarray
     node_of_entry: np.ndarray
-    opens_slot: np.ndarray
-    weights: np.ndarray | float
+    slot_sizes: np.ndarray
+    weights: np.ndarray
+    weight_of_entry: np.ndarray | None
     peers: list[int]
     bounds: list[int]
 
     def spread(self, vector: _Vector) -> Iterator[tuple[int, bytes]]:
         """The message for each peer."""
-        terms = vector.at(self.nodes)[self.node_of_entry] * self.weights
-        slots = np.add.reduceat(terms, np.flatnonzero(self.opens_slot))
+        slots = self._weighted(vector.at(self.nodes).take(self.node_of_entry))
+        if len(slots) > len(self.slot_sizes):
+            slots = np.add.reduceat(slots, np.cumsum(self.slot_sizes, dtype=np.intp) - self.slot_sizes)
         return zip(self.peers, map(_to_bytes, np.split(slots, self.bounds[1:])), strict=True)
 
     def gather(self, messages: dict) -> _Vector:
         """What the messages of all peers add up to."""
-        slots = np.concatenate([_from_bytes(messages[peer]) for peer in self.peers])
-        terms = slots[np.cumsum(self.opens_slot) - 1] * self.weights
-        return _Vector(self.nodes, np.bincount(self.node_of_entry, terms))
+        terms = np.concatenate([_from_bytes(messages[peer]) for peer in self.peers])
+        if len(terms) < len(self.node_of_entry):
+            terms = np.repeat(terms, self.slot_sizes)
+        return _Vector(self.nodes, np.bincount(self.node_of_entry, self._weighted(terms)))
+
+    def _weighted(self, terms: np.ndarray) -> np.ndarray:
+        terms *= self.weights if self.weight_of_entry is None else self.weights.take(self.weight_of_entry)
+        return terms
 
 
 @dataclass(frozen=True)
@@ -108,26 +123,29 @@ class PackedLinks:
 
     @classmethod
     def of(cls, links: DataFrame, n_shards: int, cleanup: ExitStack) -> PackedLinks:
-        """Pack (src, dst, weight) between BIGINT nodes, which is read several times, until ``cleanup`` is closed.
+        """Pack (src, dst, weight) between BIGINT nodes, which is read twice, until ``cleanup`` is closed.
 
-        Nodes are dealt by their hash, unless a column ``src_shard`` or ``dst_shard`` places that end.
+        Nodes are dealt by their hash, unless a column ``src_shard`` or ``dst_shard`` places that end. Each link is
+        shuffled once, to the shard that holds it, and that shard tells its peers which slots they share.
         """
         src_shard, dst_shard = (
             F.col(f"{end}_shard") if f"{end}_shard" in links.columns else _shard(end, n_shards) for end in ENDS
         )
-        placed = _with_is_busy(links, "src", n_shards).withColumn("weight", F.col("weight").cast("double"))
-        is_busy = F.col("is_busy")
-
-        def ends(tag: str, node: str, shard: Column, peer: Column, holds_link: Column) -> RDD:
-            slot = F.when(is_busy, F.col("src")).otherwise(F.col("dst"))
-            entries = placed.select(shard, peer, is_busy, slot, node, "weight")
-            entries = entries.toDF("shard", "peer", "is_busy", "slot", "node", "weight")
-            whole_slots = entries.where(~holds_link).drop("weight").distinct().withColumn("weight", F.lit(1.0))
-            return _cached(_dealt(entries.where(holds_link).union(whole_slots), n_shards, tag, _pack_ends), cleanup)
-
-        sources = ends(_SOURCES, "src", src_shard, dst_shard, ~is_busy)
-        targets = ends(_TARGETS, "dst", dst_shard, src_shard, is_busy)
-        return cls(links.sparkSession, n_shards, {_SOURCES: sources, _TARGETS: targets})
+        placed, is_busy = _with_is_busy(links, "src", n_shards), F.col("is_busy")
+
+        def near_and_far(src: Column, dst: Column) -> list[Column]:
+            return [F.when(is_busy, dst).otherwise(src), F.when(is_busy, src).otherwise(dst)]
+
+        node, slot = near_and_far(*map(F.col, ENDS))
+        weight = F.col("weight").cast("double")
+        entries = placed.select(*near_and_far(src_shard, dst_shard), is_busy, slot, node, weight)
+        held = _dealt(entries.toDF("shard", "peer", "is_busy", "slot", "node", "weight"), n_shards, _LINKS, _unchanged)
+        records = held.context.union([held, held.flatMap(_far_ends).partitionBy(n_shards)])
+        ends = {
+            tag: _cached(records.mapPartitions(partial(_ends_of, tag), preservesPartitioning=True), cleanup)
+            for tag in (_SOURCES, _TARGETS)
+        }
+        return cls(links.sparkSession, n_shards, ends)
 
     def forwards(self, values: Values, cleanup: ExitStack | None = None) -> Values:
         """The sum of weight times source value for each target.
@@ -151,6 +169,11 @@ class PackedLinks:
         totals = self.backwards(self.forwards(values)).apply(partial(_tagged, _TOTALS))
         return Values((*values.inputs, totals), partial(_scaled, values.read))
 
+    def scaled_by_total(self, values: Values) -> Values:
+        """Each value over the sum of all, or 0 if that is 0."""
+        totals = values.apply(partial(_total_for_all, self.n_shards)).flatMap(list).partitionBy(self.n_shards)
+        return Values((*values.inputs, totals), partial(_over_total, self.n_shards, values.read))
+
     def from_rows(self, rows: DataFrame, column: str) -> Values:
         """A column of a table with one row per ``node``."""
         placed = rows.select(_shard("node", self.n_shards), "node", F.col(column).cast("double"))
@@ -191,6 +214,17 @@ def is_worth_packing(links: DataFrame, n_links: int) -> bool:
     return n_links >= MIN_PACKED_LINKS and all(kind == "bigint" for _, kind in links.select("src", "dst").dtypes)
 
 
+def shards_for(spark: SparkSession, n_links: int) -> int:
+    """A number of shards that leaves no core idle while the last tasks of a step run."""
+    n_shards, n_cores = partitions_for(spark, n_links), spark.sparkContext.defaultParallelism
+    return n_shards if n_shards <= n_cores else max(2, math.ceil(n_shards / _TASKS_PER_SHARD / n_cores) * n_cores)
+
+
+def is_dense(links: DataFrame, n_links: int) -> bool:
+    """Whether nodes have so many links that `keep_together`, which saves one for each, is not worth its joins."""
+    return n_links > _DENSE_LINKS_PER_NODE * sum(links.agg(*map(F.approx_count_distinct, ENDS)).first())
+
+
 def keep_together(links: DataFrame, n_shards: int, within: Sequence[str] = ()) -> tuple[DataFrame, ...]:
     """Place the ends of a bipartite graph so that nearly every node has a link that stays inside its shard.
 
@@ -262,6 +296,36 @@ def _at_least(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def _unchanged(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    return columns
+
+
+def _far_ends(record: tuple) -> Iterator[tuple]:
+    """For each peer, the nodes at its end of the slots that a shard's links use."""
+    shard, (_, (peer, is_busy, slot, _, _)) = record
+    lanes = 2 * peer + is_busy
+    order = np.argsort(lanes)
+    for part in np.split(order, np.flatnonzero(np.diff(lanes[order])) + 1):
+        nodes = np.sort(slot[part])
+        distinct = nodes[np.append(True, nodes[1:] != nodes[:-1])]
+        yield int(peer[part[0]]), (_SLOTS, (shard, bool(is_busy[part[0]]), _to_bytes(distinct)))
+
+
+def _ends_of(side: str, records: Iterable[tuple]) -> Iterator[tuple]:
+    """A shard's sources or targets, from the links that it holds and the slots of those that its peers hold."""
+    entries, holds_busy = defaultdict(list), side == _TARGETS
+    for shard, (tag, content) in records:
+        if tag == _SLOTS:
+            peer, is_busy, nodes = content
+            if is_busy != holds_busy:
+                nodes = _from_bytes(nodes, "i8")
+                entries[shard].append(np.broadcast_arrays(np.int32(peer), is_busy, nodes, nodes, 1.0))
+        elif (is_own := content[1] == holds_busy).any():
+            entries[shard].append([column[is_own] for column in content])
+    for shard in list(entries):
+        yield shard, (side, tuple(_pack_ends(*map(np.concatenate, zip(*entries.pop(shard))))))
+
+
 def _pack_ends(peer: np.ndarray, is_busy: np.ndarray, slot: np.ndarray, node: np.ndarray, weight: np.ndarray) -> _Ends:
     """Two shards list the slots that they share in the same order, whatever the order of the rows."""
     lane = 2 * peer + is_busy
@@ -270,8 +334,22 @@ def _pack_ends(peer: np.ndarray, is_busy: np.ndarray, slot: np.ndarray, node: np
     opens_slot = np.append(True, (lane[1:] != lane[:-1]) | (slot[1:] != slot[:-1]))
     peers, bounds = np.unique(lane[opens_slot] // 2, return_index=True)
     nodes, node_of_entry = np.unique(node[order], return_inverse=True)
-    weights = 1.0 if np.all(weight == 1) else weight[order]
-    return _Ends(nodes, node_of_entry.astype(np.int32), opens_slot, weights, peers.tolist(), bounds.tolist())
+    slot_sizes = np.diff(np.flatnonzero(opens_slot), append=len(order))
+    weights = _pack_weights(weight[order])
+    return _Ends(nodes, _narrow(node_of_entry), _narrow(slot_sizes), *weights, peers.tolist(), bounds.tolist())
+
+
+def _pack_weights(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """The distinct weights and each entry's place among them, where that is smaller than a weight for each."""
+    distinct, places = np.unique(weights, return_inverse=True)
+    if len(distinct) == 1:
+        return distinct, None
+    places = _narrow(places)
+    return (distinct, places) if distinct.nbytes + places.nbytes < weights.nbytes / 2 else (weights, None)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _pack_vector(nodes: np.ndarray, values: np.ndarray) -> _Vector:
@@ -331,6 +409,17 @@ def _scaled(read: Callable[[dict], _Vector], held: dict) -> _Vector:
     return _Vector(nodes, np.divide(values, totals, out=np.zeros(len(nodes)), where=totals != 0))
 
 
+def _total_for_all(n_shards: int, shard: int, vector: _Vector, held: dict) -> Iterator[list[tuple]]:
+    total = float(vector.values.sum())
+    yield [(peer, ((_TOTALS, shard), total)) for peer in range(n_shards)]
+
+
+def _over_total(n_shards: int, read: Callable[[dict], _Vector], held: dict) -> _Vector:
+    nodes, values = read(held)
+    total = sum(held.get((_TOTALS, shard), 0.0) for shard in range(n_shards))
+    return _Vector(nodes, values / total if total else np.zeros(len(nodes)))
+
+
 def _state_row(shard: int, vector: _Vector, held: dict) -> list[tuple]:
     return [(shard, _to_bytes(vector.at(held[_SOURCES].nodes)))] if _SOURCES in held else []
 

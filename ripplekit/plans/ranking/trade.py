@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplekit.operators.frames import union_all
 from ripplekit.operators.graph import hits, pagerank
 from ripplekit.operators.graph.model import Graph, attach, sum_parallel
 from ripplekit.operators.graph.pagerank import DAMPING, ITERATIONS
 from ripplekit.operators.lineage import materialize, tidy
-from ripplekit.operators.skew import salted_join
+from ripplekit.operators.skew import HotKeys, salted_join
+from ripplekit.session import hashing_small_partitions
 from ripplekit.sources.workspace import Workspace
 
 
@@ -19,8 +21,11 @@ def trade_graph_hits(
 ) -> DataFrame:
     """Score suppliers as authorities and customers as hubs, weighing each pair by its order lines."""
     purchases = _purchases(Workspace(spark, data_dir, output_dir))
-    ends = purchases.unpivot("weight", [F.col("src").alias("hub"), F.col("dst").alias("authority")], "role", "node")
-    lines = ends.groupBy("role", "node").agg(F.sum("weight").alias("n_lines"))
+    n_lines = F.sum("weight").alias("n_lines")
+    lines = union_all(
+        purchases.groupBy(F.col("src").alias("node")).agg(n_lines, F.lit("hub").alias("role")),
+        purchases.groupBy(F.col("dst").alias("node")).agg(n_lines, F.lit("authority").alias("role")),
+    )
     kind = F.when(F.col("role") == "hub", "customer").otherwise("supplier")
     scores = hits.score_link_ends(purchases, iterations).join(lines, ["role", "node"])
     return scores.select(kind.alias("kind"), F.col("node").alias("id"), "n_lines", "score")
@@ -50,6 +55,11 @@ def nation_trade_pagerank(
 def _purchases(workspace: Workspace) -> DataFrame:
     """Links from customer to supplier that weigh their number of order lines."""
     orders, lines = (table.dropna() for table in workspace.tables("orders", "lineitem"))
-    supplied = lines.groupBy("l_orderkey", "l_suppkey").count()
-    bought = salted_join(supplied, orders.withColumnRenamed("o_orderkey", "l_orderkey"), "l_orderkey", keys_like=lines)
-    return materialize(sum_parallel(bought.select("o_custkey", "l_suppkey", "count").toDF("src", "dst", "weight")))
+    orders = orders.withColumnRenamed("o_orderkey", "l_orderkey")
+    if HotKeys.find(lines, ["l_orderkey"]):
+        # Folding copies takes a shuffle of all lines, and only salting needs it.
+        bought = salted_join(lines.groupBy("l_orderkey", "l_suppkey").count(), orders, "l_orderkey", keys_like=lines)
+    else:
+        bought = lines.join(orders, "l_orderkey").withColumn("count", F.lit(1))
+    with hashing_small_partitions(workspace.spark):
+        return materialize(sum_parallel(bought.select("o_custkey", "l_suppkey", "count").toDF("src", "dst", "weight")))

@@ -7,7 +7,7 @@ import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -60,6 +60,12 @@ def sql_settings(spark: SparkSession, values: Mapping[str, str | int | bool]) ->
                 spark.conf.set(key, value)
 
 
+def hashing_small_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark join without sorting wherever it finds all partitions of one side within their advisory size."""
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return sql_settings(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,6 +1,8 @@
 """Loops over packed links give the scores of the plain ones and shuffle less."""
 
+import pickle
 import random
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from ripplekit.operators.lineage import Loop
 from ripplekit.plans.ranking import links, trade
 from ripplekit.plans.ranking import wallet as wallet_jobs
 from ripplekit.session import MIN_ROWS_PER_TASK, sql_settings
+from ripplekit.sources.workspace import Workspace
 from tests.brute_force.ranking import SmallGraph
 from tests.odd_rows import JULY
 from tests.support import Tables, assert_same_rows, stopped_at, watching
@@ -66,6 +69,31 @@ def test_customers_and_suppliers_with_equal_keys_stay_apart(spark, odd):
     assert_equals_its_sql(spark, odd, trade.trade_graph_hits)
 
 
+def test_a_dense_graph_is_packed_once_and_without_placing_its_nodes(spark):
+    edges = [(src, dst, 1.0 + src * dst % 3) for src in range(40) for dst in range(30) if (src + dst) % 7]
+    edges += [(0, dst, 2.5) for dst in range(30, 70)]
+    graph = Graph.of(spark.range(70), spark.createDataFrame(edges, "src BIGINT, dst BIGINT, weight DOUBLE"))
+    with watching(packed, "keep_together") as placings, watching(packed, "_dealt") as shuffles:
+        scores = hits.hits(graph, 3)
+    assert not placings.called and shuffles.call_count == 1
+    expected = SmallGraph(range(70), edges)
+    assert_same_rows(scores.select("id", *hits.ROLES), expected.rows(*expected.hits(3)), rel=1e-12)
+
+
+def test_links_with_few_distinct_weights_take_few_bytes(spark):
+    grid = spark.range(40_000).selectExpr("id DIV 50 src", "id % 50 dst", "1 + id % 3 weight")
+    with ExitStack() as cleanup:
+        ends = packed.PackedLinks.of(grid, 4, cleanup).ends.values()
+        assert sum(len(pickle.dumps(side.collect())) for side in ends) < 4 * 40_000
+
+
+def test_order_lines_count_alike_with_and_without_a_huge_order(spark, tmp_path):
+    tables = Tables.write(tmp_path, orders=[(1, 7), (2, 7), (3, 8)], lineitem=[(1, 5)] * 40 + [(2, 5), (3, 6), (4, 6)])
+    for least_rows in (2, 1000):
+        with sql_settings(spark, {MIN_ROWS_PER_TASK: least_rows}):
+            assert_same_rows(trade._purchases(Workspace(spark, tables.path)), [(7, 5, 41), (8, 6, 1)])
+
+
 def test_a_solution_over_packed_links(spark):
     graph, expected = both_graphs(spark)
     ranks = pagerank.solve(graph).checked().ranks
