@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ripplekit.operators.lineage import Loop, materialize
 from ripplekit.operators.skew import salted_join
+from ripplekit.session import hashing_small_partitions
 
 ENDS = ("src", "dst")
 
@@ -29,13 +30,22 @@ class Graph:
     within: Sequence[str] = ()
 
     @classmethod
-    def of(cls, vertices: DataFrame, edges: DataFrame, within: Sequence[str] = (), loop: Loop | None = None) -> Graph:
+    def of(
+        cls,
+        vertices: DataFrame,
+        edges: DataFrame,
+        within: Sequence[str] = (),
+        loop: Loop | None = None,
+        *,
+        receives: Column | None = None,
+    ) -> Graph:
         """Build a graph from vertices with a unique ``id`` of any type and edges between such ids.
 
         Edges with an unknown end are left out, and parallel edges add up in every other column. A run that
-        may be resumed passes its ``loop``, so that the numbers stay the same.
+        may be resumed passes its ``loop``, so that the numbers stay the same. With ``receives``, a condition on the
+        vertices, edges lead only to those that meet it, which takes no join of its own.
         """
-        return cls._numbered(vertices, sum_parallel(edges, within), edges, within, loop)
+        return cls._numbered(vertices, sum_parallel(edges, within), edges, within, loop, receives)
 
     @classmethod
     def spanned_by(cls, edges: DataFrame, within: Sequence[str] = ()) -> Graph:
@@ -50,15 +60,23 @@ class Graph:
 
     @classmethod
     def _numbered(
-        cls, vertices: DataFrame, links: DataFrame, keys_like: DataFrame, within: Sequence[str], loop: Loop | None
+        cls,
+        vertices: DataFrame,
+        links: DataFrame,
+        keys_like: DataFrame,
+        within: Sequence[str],
+        loop: Loop | None,
+        receives: Column | None = None,
     ) -> Graph:
         vertices = vertices.withColumn("node", F.monotonically_increasing_id())
         vertices = loop.constant("vertices", vertices) if loop else materialize(vertices)
         for end in ENDS:
-            nodes = vertices.select(*within, F.col("id").alias(end), "node")
+            allowed = vertices if end == "src" or receives is None else vertices.where(receives)
+            nodes = allowed.select(*within, F.col("id").alias(end), "node")
             links = salted_join(links, nodes, [*within, end], keys_like=keys_like)
             links = links.drop(end).withColumnRenamed("node", end)
-        return cls(vertices, materialize(links), vertices.count(), within)
+        with hashing_small_partitions(links.sparkSession):
+            return cls(vertices, materialize(links), vertices.count(), within)
 
 
 def sum_parallel(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:

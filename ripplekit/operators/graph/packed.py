@@ -14,7 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -43,7 +43,7 @@ _TASKS_PER_SHARD = 2
 # A record is (shard, (tag, content)), and a delivered message is tagged with the shard that sent it. Contents are
 # plain tuples, since executors need not have this package to unpickle a class from.
 _SOURCES, _TARGETS, _VECTOR, _TOTALS, _SENT = "_sources", "_targets", "_vector", "_totals", "_sent"
-_LINKS, _SLOTS = "_links", "_slots"
+_LINKS, _SLOTS, _POOL = "_links", "_slots", "_pool"
 
 
 class _Vector(NamedTuple):
@@ -99,6 +99,15 @@ class _Ends(NamedTuple):
         return terms
 
 
+class _Pool(NamedTuple):
+    """For all ``nodes`` of a shard: the part of its value that each gives up, and its share of what all give up."""
+
+    nodes: np.ndarray
+    leaks: np.ndarray
+    shares: np.ndarray
+    damping: float
+
+
 @dataclass(frozen=True)
 class Values:
     """A vector that is not computed yet: ``read`` gives a shard's part from the tagged records of ``inputs``."""
@@ -120,38 +129,54 @@ class PackedLinks:
     spark: SparkSession
     n_shards: int
     ends: dict[str, RDD]
+    pool: RDD | None = None
 
     @classmethod
-    def of(cls, links: DataFrame, n_shards: int, cleanup: ExitStack) -> PackedLinks:
+    def of(cls, links: DataFrame, n_shards: int, cleanup: ExitStack, *, as_shares: bool = False) -> PackedLinks:
         """Pack (src, dst, weight) between BIGINT nodes, which is read twice, until ``cleanup`` is closed.
 
         Nodes are dealt by their hash, unless a column ``src_shard`` or ``dst_shard`` places that end. Each link is
         shuffled once, to the shard that holds it, and that shard tells its peers which slots they share.
+        ``as_shares`` scales the weights of each source to sum 1.
         """
         src_shard, dst_shard = (
             F.col(f"{end}_shard") if f"{end}_shard" in links.columns else _shard(end, n_shards) for end in ENDS
         )
-        placed, is_busy = _with_is_busy(links, "src", n_shards), F.col("is_busy")
+        weight, is_busy = F.col("weight").cast("double"), F.col("is_busy")
+        placed = _with_is_busy(links, "src", n_shards, *([F.sum(weight).alias("out_weight")] if as_shares else []))
+        if as_shares:
+            # Any other source has all its links in one shard, where they are added up without a join.
+            weight = F.when(is_busy, weight / F.col("out_weight")).otherwise(weight)
 
         def near_and_far(src: Column, dst: Column) -> list[Column]:
             return [F.when(is_busy, dst).otherwise(src), F.when(is_busy, src).otherwise(dst)]
 
         node, slot = near_and_far(*map(F.col, ENDS))
-        weight = F.col("weight").cast("double")
         entries = placed.select(*near_and_far(src_shard, dst_shard), is_busy, slot, node, weight)
         held = _dealt(entries.toDF("shard", "peer", "is_busy", "slot", "node", "weight"), n_shards, _LINKS, _unchanged)
         records = held.context.union([held, held.flatMap(_far_ends).partitionBy(n_shards)])
         ends = {
-            tag: _cached(records.mapPartitions(partial(_ends_of, tag), preservesPartitioning=True), cleanup)
+            tag: _cached(records.mapPartitions(partial(_ends_of, tag, as_shares), preservesPartitioning=True), cleanup)
             for tag in (_SOURCES, _TARGETS)
         }
         return cls(links.sparkSession, n_shards, ends)
 
+    def with_pool(self, shares: Values, damping: float, drain_dead_ends: bool, cleanup: ExitStack) -> PackedLinks:
+        """Links along which `forwards` sends only the damped part of a value, and gives the rest out by ``shares``.
+
+        The shares must name every node. With ``drain_dead_ends``, a node that no link leaves gives up all it has.
+        Each shard adds its total to its messages, so the pool needs no links and no shuffle of its own.
+        """
+        pool = shares.apply(partial(_pool_record, damping, drain_dead_ends), self.ends[_SOURCES])
+        return replace(self, pool=_cached(pool, cleanup))
+
     def forwards(self, values: Values, cleanup: ExitStack | None = None) -> Values:
         """The sum of weight times source value for each target.
 
         With ``cleanup``, what a shard sends to itself waits in the cache until that is closed, and is not shuffled.
         """
+        if self.pool is not None:
+            return self._send_with_pool(values)
         return self._send(values, _SOURCES, _TARGETS, cleanup)
 
     def backwards(self, values: Values, cleanup: ExitStack | None = None) -> Values:
@@ -204,6 +229,11 @@ class PackedLinks:
         delivered = sent.flatMap(partial(_addressed, bool(cleanup))).partitionBy(self.n_shards)
         return Values((self.ends[arriving], delivered, *([sent] if cleanup else [])), partial(_received, arriving))
 
+    def _send_with_pool(self, values: Values) -> Values:
+        sent = values.apply(partial(_pooled_messages, self.n_shards), self.ends[_SOURCES], self.pool)
+        delivered = sent.flatMap(partial(_addressed, False)).partitionBy(self.n_shards)
+        return Values((self.ends[_TARGETS], self.pool, delivered), partial(_pooled_received, self.n_shards))
+
     def _frame(self, packs: RDD, names: list[str]) -> DataFrame:
         schema = ", ".join(["shard INT", *(f"`{name}` BINARY" for name in names)])
         return self.spark.createDataFrame(packs, schema, verifySchema=False)
@@ -245,9 +275,10 @@ def keep_together(links: DataFrame, n_shards: int, within: Sequence[str] = ()) -
     return materialize(placed), sources, targets
 
 
-def _with_is_busy(links: DataFrame, end: str, n_shards: int) -> DataFrame:
-    busy = links.groupBy(end).count().where(F.col("count") > _BUSY_LINKS_PER_SHARD * n_shards)
-    marked = materialize(busy.select(end, F.lit(True).alias("is_busy")))
+def _with_is_busy(links: DataFrame, end: str, n_shards: int, *totals: Column) -> DataFrame:
+    """Add ``is_busy`` for one end, and where it holds some ``totals`` over the links of that end."""
+    is_busy = (F.count("*") > _BUSY_LINKS_PER_SHARD * n_shards).alias("is_busy")
+    marked = materialize(links.groupBy(end).agg(is_busy, *totals).where("is_busy"))
     return salted_join(links, marked, end, "left").fillna({"is_busy": False})
 
 
@@ -311,7 +342,7 @@ def _far_ends(record: tuple) -> Iterator[tuple]:
         yield int(peer[part[0]]), (_SLOTS, (shard, bool(is_busy[part[0]]), _to_bytes(distinct)))
 
 
-def _ends_of(side: str, records: Iterable[tuple]) -> Iterator[tuple]:
+def _ends_of(side: str, as_shares: bool, records: Iterable[tuple]) -> Iterator[tuple]:
     """A shard's sources or targets, from the links that it holds and the slots of those that its peers hold."""
     entries, holds_busy = defaultdict(list), side == _TARGETS
     for shard, (tag, content) in records:
@@ -321,11 +352,17 @@ def _ends_of(side: str, records: Iterable[tuple]) -> Iterator[tuple]:
                 nodes = _from_bytes(nodes, "i8")
                 entries[shard].append(np.broadcast_arrays(np.int32(peer), is_busy, nodes, nodes, 1.0))
         elif (is_own := content[1] == holds_busy).any():
-            entries[shard].append([column[is_own] for column in content])
+            *place, node, weight = (column[is_own] for column in content)
+            entries[shard].append([*place, node, _shares(node, weight) if as_shares and not holds_busy else weight])
     for shard in list(entries):
         yield shard, (side, tuple(_pack_ends(*map(np.concatenate, zip(*entries.pop(shard))))))
 
 
+def _shares(node: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    _, numbers = np.unique(node, return_inverse=True)
+    return weight / np.bincount(numbers, weight)[numbers]
+
+
 def _pack_ends(peer: np.ndarray, is_busy: np.ndarray, slot: np.ndarray, node: np.ndarray, weight: np.ndarray) -> _Ends:
     """Two shards list the slots that they share in the same order, whatever the order of the rows."""
     lane = 2 * peer + is_busy
@@ -390,6 +427,30 @@ def _received(arriving: str, held: dict) -> _Vector:
     return held[arriving].gather(held.get(_SENT, {}) | held) if arriving in held else _NOTHING
 
 
+def _pool_record(damping: float, drain_dead_ends: bool, shard: int, shares: _Vector, held: dict) -> list[tuple]:
+    is_drained = drain_dead_ends & ~np.isin(shares.nodes, held.get(_SOURCES, _NOTHING).nodes, assume_unique=True)
+    return [(shard, (_POOL, (shares.nodes, np.where(is_drained, 1.0, 1.0 - damping), shares.values, damping)))]
+
+
+def _pooled_messages(n_shards: int, shard: int, vector: _Vector, held: dict) -> Iterator[tuple]:
+    if _POOL in held:
+        pool = _Pool(*held[_POOL])
+        leaked = float(np.sum(vector.at(pool.nodes) * pool.leaks))
+        damped = _Vector(vector.nodes, pool.damping * vector.values)
+        messages = dict(held[_SOURCES].spread(damped)) if _SOURCES in held else {}
+        yield shard, (_SENT, {peer: (leaked, messages.get(peer)) for peer in range(n_shards)})
+
+
+def _pooled_received(n_shards: int, held: dict) -> _Vector:
+    if _POOL not in held:
+        return _NOTHING
+    pool, delivered = _Pool(*held[_POOL]), {peer: held[peer] for peer in range(n_shards) if peer in held}
+    values = sum(leaked for leaked, _ in delivered.values()) * pool.shares
+    if _TARGETS in held:
+        values += held[_TARGETS].gather({peer: message for peer, (_, message) in delivered.items()}).at(pool.nodes)
+    return _Vector(pool.nodes, values)
+
+
 def _ones(held: dict) -> _Vector:
     nodes = held.get(_SOURCES, _NOTHING).nodes
     return _Vector(nodes, np.ones(len(nodes)))

@@ -10,7 +10,8 @@ join and one weighted sum, and a block of iterations is one Spark job with a sta
 
 In a large graph the pool would be a hot source. There it works one more iteration ahead and gives out through
 about sqrt(N) *relays*, which changes no rank and keeps an iteration at one shuffle. Many links are packed into
-arrays, which do the same sums without the join.
+arrays, which do the same sums without the join. A single packed graph needs neither the extra vertices nor their
+links, because its shards tell each other what they leak.
 """
 
 from __future__ import annotations
@@ -28,10 +29,9 @@ from pyspark.sql import functions as F
 from ripplekit.operators.frames import small_frame
 from ripplekit.operators.graph import packed
 from ripplekit.operators.graph.adjacency import Adjacency, PinnedAdjacency
-from ripplekit.operators.graph.model import Graph, attach, with_probability
+from ripplekit.operators.graph.model import ENDS, Graph, attach, with_probability
 from ripplekit.operators.lineage import Loop, materialize, materialize_counted, scratch_folder
 from ripplekit.operators.skew import salted_join
-from ripplekit.session import partitions_for
 
 # The part of a rank that follows links, and the default number of iterations.
 DAMPING = 0.85
@@ -84,9 +84,8 @@ def iterate(
     """
     _check(damping, iterations)
     loop = loop or Loop(graph.links.sparkSession)
-    edges, initial = _with_pool(graph, damping, restart, start, recycle_dead_ends)
-    ranks = loop.state(initial)
-    with _advancing(edges) as advance:
+    with _advancing(graph, damping, restart, start, recycle_dead_ends) as (advance, initial):
+        ranks = loop.state(initial)
         while steps := min(_ITERATIONS_PER_SAVE, iterations - loop.step):
             ranks = loop.save(advance(ranks, rank=steps), steps)
     return attach(graph.vertices, ranks)
@@ -100,9 +99,8 @@ def trace(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING)
     """
     _check(damping, iterations)
     spark = graph.links.sparkSession
-    edges, ranks = _with_pool(graph, damping)
     loop, rows, totals = Loop(spark), [], [1.0]
-    with _advancing(edges) as advance:
+    with _advancing(graph, damping) as (advance, ranks):
         while graph.n_vertices and (steps := min(_ITERATIONS_PER_TRACE, iterations - loop.step)):
             names = [f"rank_{step}" for step in range(steps + 1)]
             block = advance(ranks, **{name: step for step, name in enumerate(names)})
@@ -133,7 +131,6 @@ def solve(
     """
     _check(damping, max_iterations - 1)
     loop = Loop(graph.links.sparkSession)
-    edges, ranks = _with_pool(graph, damping, start=start, recycle_dead_ends=True)
     rank, change = F.col("rank"), F.col("rank") - F.col("earlier")
     is_vertex = F.col("node") >= 0
     measures = [
@@ -142,7 +139,7 @@ def solve(
         F.max(F.abs(F.try_divide(change, rank))).alias("greatest_change"),
     ]
     converged, earlier_change = False, None
-    with _advancing(edges) as advance:
+    with _advancing(graph, damping, start=start, recycle_dead_ends=True) as (advance, ranks):
         while not converged and (steps := min(_ITERATIONS_PER_TEST, max_iterations - loop.step)):
             block = loop.save(loop.measure(advance(ranks, earlier=0, rank=steps), *measures), steps)
             measured, decay = loop.history[-1], damping**steps
@@ -177,19 +174,37 @@ def _check(damping: float, iterations: int) -> None:
 
 
 @contextmanager
-def _advancing(edges: DataFrame) -> Iterator[Callable[..., DataFrame]]:
-    """Lay the edges out for a loop, and yield the function that iterates.
+def _advancing(
+    graph: Graph,
+    damping: float,
+    restart: Column | None = None,
+    start: Column | None = None,
+    recycle_dead_ends: bool = False,
+) -> Iterator[tuple[Callable[..., DataFrame], DataFrame]]:
+    """Lay the graph out for a loop, and yield the function that iterates and the ranks to start from.
 
     It takes (node, rank) and named, rising numbers of steps, and gives each node with its rank after each number.
     """
+    spark = graph.links.sparkSession
     with ExitStack() as cleanup:
-        folder = scratch_folder(edges.sparkSession)
+        if not graph.within and packed.is_worth_packing(graph.links, size := graph.links.count() + graph.n_vertices):
+            restart = even_share(graph) if restart is None else restart
+            shares = graph.vertices.select("node", F.when(restart > 0, restart).otherwise(0.0).alias("share"))
+            ranks = graph.vertices.select("node", (restart if start is None else start).alias("rank"))
+            links = graph.links.select(*ENDS, "weight")
+            links = packed.PackedLinks.of(links, packed.shards_for(spark, size), cleanup, as_shares=True)
+            links = links.with_pool(links.from_rows(shares, "share"), damping, recycle_dead_ends, cleanup)
+            yield partial(_advance_packed, links), ranks
+            return
+        edges, ranks = _with_pool(graph, damping, restart, start, recycle_dead_ends)
+        folder = scratch_folder(spark)
         cleanup.callback(folder.remove)
         edges, n_edges = materialize_counted(edges, folder)
         if packed.is_worth_packing(edges, n_edges):
-            yield partial(_advance_packed, packed.PackedLinks.of(edges, partitions_for(folder.spark, n_edges), cleanup))
+            links = packed.PackedLinks.of(edges, packed.shards_for(spark, n_edges), cleanup)
+            yield partial(_advance_packed, links), ranks
         else:
-            yield partial(_advance_joined, PinnedAdjacency.of(edges, n_edges, cleanup))
+            yield partial(_advance_joined, PinnedAdjacency.of(edges, n_edges, cleanup)), ranks
 
 
 def _advance_joined(adjacency: Adjacency, ranks: DataFrame, **steps: int) -> DataFrame:

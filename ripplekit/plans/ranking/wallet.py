@@ -15,7 +15,6 @@ from ripplekit.operators.ordering import top
 from ripplekit.operators.risk.edges import TRANSFERS, kind_and_id
 from ripplekit.operators.risk.labels import current_labels, with_is_label
 from ripplekit.operators.risk.rules import is_whitelisted
-from ripplekit.operators.skew import salted_join
 from ripplekit.plans.wallet.structure import payment_graph
 from ripplekit.sources.workspace import Workspace
 
@@ -56,12 +55,9 @@ def label_anchored_pagerank(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     users, transfers, reports = workspace.tables("wallet_users", "transfers", "post_mortem")
-    whitelisted = users.where(is_whitelisted()).select(F.col("user_id").alias("src"))
-    open_edges = salted_join(TRANSFERS.non_empty(transfers), whitelisted, "src", "left_anti")
-    graph = Graph.of(
-        with_is_label(users.select("user_id"), current_labels(reports), "full").withColumnRenamed("user_id", "id"),
-        open_edges.select("dst", "src", "n_entries").toDF("src", "dst", "weight"),
-    )
+    vertices = with_is_label(users.select("user_id", "is_whitelist"), current_labels(reports), "full")
+    backwards = TRANSFERS.non_empty(transfers).select("dst", "src", "n_entries").toDF("src", "dst", "weight")
+    graph = Graph.of(vertices.withColumnRenamed("user_id", "id"), backwards, receives=~is_whitelisted())
     n_labels = graph.vertices.where("is_label").count()
     restart = F.when(F.col("is_label"), 1 / max(n_labels, 1)).otherwise(0.0)
     ranks = pagerank.iterate(graph, iterations, damping, restart=restart, recycle_dead_ends=True)

@@ -116,3 +116,21 @@ def test_every_iteration_runs_from_an_uneven_restart_through_relays(spark, monke
     history = expected.rank_history(12, restart=restart, recycle=True)
     assert steps.call_count == 12
     assert_same_rows(ranks.select("id", "rank"), expected.rows(history[-1]), rel=1e-12)
+
+
+@pytest.mark.parametrize("recycle", [False, True])
+def test_a_single_graph_is_ranked_without_joining_its_links_to_totals(spark, recycle):
+    graph, expected = both_graphs(spark)
+    with watching(pagerank, "with_probability") as shares, watching(pagerank, "salted_join") as joins:
+        ranks = pagerank.iterate(graph, 3, recycle_dead_ends=recycle)
+    assert not shares.called and not joins.called
+    history = expected.rank_history(3, recycle=recycle)
+    assert_same_rows(ranks.select("id", "rank"), expected.rows(history[-1]), rel=1e-12)
+
+
+def test_separate_graphs_keep_their_own_pools_and_relays(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "MAX_POOL_LINKS", 0)
+    vertices = spark.createDataFrame([(1, 0), (1, 1), (2, 0)], "part INT, id INT")
+    edges = spark.createDataFrame([(1, 0, 1, 3.0), (2, 0, 0, 1.0)], "part INT, src INT, dst INT, weight DOUBLE")
+    ranks = pagerank.iterate(Graph.of(vertices, edges, ["part"]), 2, 0.5, recycle_dead_ends=True)
+    assert_same_rows(ranks.select("part", "id", "rank"), [(1, 0, 13 / 32), (1, 1, 19 / 32), (2, 0, 1.0)], rel=1e-12)
