@@ -43,7 +43,7 @@ _TASKS_PER_SHARD = 2
 # A record is (shard, (tag, content)), and a delivered message is tagged with the shard that sent it. Contents are
 # plain tuples, since executors need not have this package to unpickle a class from.
 _SOURCES, _TARGETS, _VECTOR, _TOTALS, _SENT = "_sources", "_targets", "_vector", "_totals", "_sent"
-_LINKS, _SLOTS, _POOL = "_links", "_slots", "_pool"
+_LINKS, _SLOTS, _POOL, _RESIDUAL = "_links", "_slots", "_pool", "_residual"
 
 
 class _Vector(NamedTuple):
@@ -80,16 +80,18 @@ class _Ends(NamedTuple):
     peers: list[int]
     bounds: list[int]
 
-    def spread(self, vector: _Vector) -> Iterator[tuple[int, bytes]]:
+    def spread(self, vector: _Vector, short: bool = False) -> Iterator[tuple[int, bytes]]:
         """The message for each peer."""
         slots = self._weighted(vector.at(self.nodes).take(self.node_of_entry))
         if len(slots) > len(self.slot_sizes):
             slots = np.add.reduceat(slots, np.cumsum(self.slot_sizes, dtype=np.intp) - self.slot_sizes)
-        return zip(self.peers, map(_to_bytes, np.split(slots, self.bounds[1:])), strict=True)
+        encode = _to_short_bytes if short else _to_bytes
+        return zip(self.peers, map(encode, np.split(slots, self.bounds[1:])), strict=True)
 
-    def gather(self, messages: dict) -> _Vector:
+    def gather(self, messages: dict, short: bool = False) -> _Vector:
         """What the messages of all peers add up to."""
-        terms = np.concatenate([_from_bytes(messages[peer]) for peer in self.peers])
+        decode = _from_short_bytes if short else _from_bytes
+        terms = np.concatenate([decode(messages[peer]) for peer in self.peers])
         if len(terms) < len(self.node_of_entry):
             terms = np.repeat(terms, self.slot_sizes)
         return _Vector(self.nodes, np.bincount(self.node_of_entry, self._weighted(terms)))
@@ -183,6 +185,19 @@ class PackedLinks:
         """As `forwards`, from the targets to the sources."""
         return self._send(values, _TARGETS, _SOURCES, cleanup)
 
+    def refined(self, start: Values, steps: int, cleanup: ExitStack) -> Values:
+        """Some steps of `forwards` with a pool from the result of `from_rows`, for a loop that seeks a fixed point.
+
+        This is iterative refinement. The first step finds the residual in full precision. The others send only how
+        far values have moved from the start, in half the bytes, and so are exact to about 1e-7 of that movement.
+        The next call's residual makes up for the rest.
+        """
+        residual = _added(self.forwards(start), start, -1.0).apply(partial(_tagged, _RESIDUAL))
+        moved = residual = Values((_cached(residual, cleanup),), partial(_untagged, _RESIDUAL))
+        for _ in range(steps - 1):
+            moved = _added(self._send_with_pool(moved, short=True), residual)
+        return _added(moved, start)
+
     def ones(self) -> Values:
         """1 for every source."""
         return Values((self.ends[_SOURCES],), _ones)
@@ -229,10 +244,10 @@ class PackedLinks:
         delivered = sent.flatMap(partial(_addressed, bool(cleanup))).partitionBy(self.n_shards)
         return Values((self.ends[arriving], delivered, *([sent] if cleanup else [])), partial(_received, arriving))
 
-    def _send_with_pool(self, values: Values) -> Values:
-        sent = values.apply(partial(_pooled_messages, self.n_shards), self.ends[_SOURCES], self.pool)
+    def _send_with_pool(self, values: Values, short: bool = False) -> Values:
+        sent = values.apply(partial(_pooled_messages, self.n_shards, short), self.ends[_SOURCES], self.pool)
         delivered = sent.flatMap(partial(_addressed, False)).partitionBy(self.n_shards)
-        return Values((self.ends[_TARGETS], self.pool, delivered), partial(_pooled_received, self.n_shards))
+        return Values((self.ends[_TARGETS], self.pool, delivered), partial(_pooled_received, self.n_shards, short))
 
     def _frame(self, packs: RDD, names: list[str]) -> DataFrame:
         schema = ", ".join(["shard INT", *(f"`{name}` BINARY" for name in names)])
@@ -403,6 +418,17 @@ def _from_bytes(data: bytes, kind: str = "f8") -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
 
 
+def _to_short_bytes(numbers: np.ndarray) -> bytes:
+    """Single precision after one shared exponent, so that numbers of any scale fit."""
+    _, exponent = np.frexp(np.abs(numbers).max())
+    return _to_bytes(np.append(exponent, np.ldexp(numbers, -exponent)).astype("f4"))
+
+
+def _from_short_bytes(data: bytes) -> np.ndarray:
+    numbers = _from_bytes(data, "f4").astype("f8")
+    return np.ldexp(numbers[1:], int(numbers[0]))
+
+
 def _by_shard(read: Callable, compute: Callable, records: Iterable[tuple]) -> Iterator:
     freeze_libraries()
     shards = defaultdict(dict)
@@ -432,25 +458,36 @@ def _pool_record(damping: float, drain_dead_ends: bool, shard: int, shares: _Vec
     return [(shard, (_POOL, (shares.nodes, np.where(is_drained, 1.0, 1.0 - damping), shares.values, damping)))]
 
 
-def _pooled_messages(n_shards: int, shard: int, vector: _Vector, held: dict) -> Iterator[tuple]:
+def _pooled_messages(n_shards: int, short: bool, shard: int, vector: _Vector, held: dict) -> Iterator[tuple]:
     if _POOL in held:
         pool = _Pool(*held[_POOL])
         leaked = float(np.sum(vector.at(pool.nodes) * pool.leaks))
         damped = _Vector(vector.nodes, pool.damping * vector.values)
-        messages = dict(held[_SOURCES].spread(damped)) if _SOURCES in held else {}
+        messages = dict(held[_SOURCES].spread(damped, short)) if _SOURCES in held else {}
         yield shard, (_SENT, {peer: (leaked, messages.get(peer)) for peer in range(n_shards)})
 
 
-def _pooled_received(n_shards: int, held: dict) -> _Vector:
+def _pooled_received(n_shards: int, short: bool, held: dict) -> _Vector:
     if _POOL not in held:
         return _NOTHING
     pool, delivered = _Pool(*held[_POOL]), {peer: held[peer] for peer in range(n_shards) if peer in held}
     values = sum(leaked for leaked, _ in delivered.values()) * pool.shares
     if _TARGETS in held:
-        values += held[_TARGETS].gather({peer: message for peer, (_, message) in delivered.items()}).at(pool.nodes)
+        messages = {peer: message for peer, (_, message) in delivered.items()}
+        values += held[_TARGETS].gather(messages, short).at(pool.nodes)
     return _Vector(pool.nodes, values)
 
 
+def _added(values: Values, more: Values, factor: float = 1.0) -> Values:
+    """The sum at the nodes of ``values``. The two must not use the same tag for different records."""
+    return Values((*values.inputs, *more.inputs), partial(_sum, values.read, more.read, factor))
+
+
+def _sum(read: Callable[[dict], _Vector], read_more: Callable[[dict], _Vector], factor: float, held: dict) -> _Vector:
+    nodes, values = read(held)
+    return _Vector(nodes, values + factor * read_more(held).at(nodes))
+
+
 def _ones(held: dict) -> _Vector:
     nodes = held.get(_SOURCES, _NOTHING).nodes
     return _Vector(nodes, np.ones(len(nodes)))

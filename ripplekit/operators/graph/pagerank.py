@@ -50,6 +50,9 @@ _ITERATIONS_PER_TRACE = 5
 # Rank that circles a closed loop of 1, 2, 3, 4 or 6 vertices is back in its place after this many iterations.
 _ITERATIONS_PER_TEST = 12
 
+# A residual is itself rounded, so only plain iterations settle in the last digits.
+_LEAST_REFINED_TOLERANCE = 1e-13
+
 
 @dataclass(frozen=True)
 class Solution:
@@ -139,7 +142,9 @@ def solve(
         F.max(F.abs(F.try_divide(change, rank))).alias("greatest_change"),
     ]
     converged, earlier_change = False, None
-    with _advancing(graph, damping, start=start, recycle_dead_ends=True) as (advance, ranks):
+    # Undamped ranks may vanish, and any rounding of their change would then outweigh them.
+    refine = damping < 1 and tolerance >= _LEAST_REFINED_TOLERANCE
+    with _advancing(graph, damping, start=start, recycle_dead_ends=True, refine=refine) as (advance, ranks):
         while not converged and (steps := min(_ITERATIONS_PER_TEST, max_iterations - loop.step)):
             block = loop.save(loop.measure(advance(ranks, earlier=0, rank=steps), *measures), steps)
             measured, decay = loop.history[-1], damping**steps
@@ -180,10 +185,12 @@ def _advancing(
     restart: Column | None = None,
     start: Column | None = None,
     recycle_dead_ends: bool = False,
+    refine: bool = False,
 ) -> Iterator[tuple[Callable[..., DataFrame], DataFrame]]:
     """Lay the graph out for a loop, and yield the function that iterates and the ranks to start from.
 
     It takes (node, rank) and named, rising numbers of steps, and gives each node with its rank after each number.
+    A loop that runs until the ranks settle may ``refine`` them, which shuffles less over packed links.
     """
     spark = graph.links.sparkSession
     with ExitStack() as cleanup:
@@ -194,7 +201,8 @@ def _advancing(
             links = graph.links.select(*ENDS, "weight")
             links = packed.PackedLinks.of(links, packed.shards_for(spark, size), cleanup, as_shares=True)
             links = links.with_pool(links.from_rows(shares, "share"), damping, recycle_dead_ends, cleanup)
-            yield partial(_advance_packed, links), ranks
+            block = cleanup.enter_context(ExitStack())
+            yield partial(_advance_refined, links, block) if refine else partial(_advance_packed, links), ranks
             return
         edges, ranks = _with_pool(graph, damping, restart, start, recycle_dead_ends)
         folder = scratch_folder(spark)
@@ -222,6 +230,14 @@ def _advance_packed(links: packed.PackedLinks, ranks: DataFrame, **steps: int) -
     return links.to_rows(**{name: vectors[step] for name, step in reversed(steps.items())})
 
 
+def _advance_refined(links: packed.PackedLinks, block: ExitStack, ranks: DataFrame, **steps: int) -> DataFrame:
+    """The result of the call before must be saved by now, since what it cached in ``block`` is released."""
+    block.close()
+    start = links.from_rows(ranks.where("rank IS NOT NULL"), "rank")
+    vectors = {name: links.refined(start, step, block) if step else start for name, step in reversed(steps.items())}
+    return links.to_rows(**vectors)
+
+
 def _side_by_side(vectors: list[DataFrame], names: list[str]) -> DataFrame:
     """The nodes of the last vector, with their rank in each under its name."""
     *earlier, joined = (vector.withColumnRenamed("rank", name) for vector, name in zip(vectors, names, strict=True))

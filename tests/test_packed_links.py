@@ -134,3 +134,13 @@ def test_separate_graphs_keep_their_own_pools_and_relays(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 0, 1, 3.0), (2, 0, 0, 1.0)], "part INT, src INT, dst INT, weight DOUBLE")
     ranks = pagerank.iterate(Graph.of(vertices, edges, ["part"]), 2, 0.5, recycle_dead_ends=True)
     assert_same_rows(ranks.select("part", "id", "rank"), [(1, 0, 13 / 32), (1, 1, 19 / 32), (2, 0, 1.0)], rel=1e-12)
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-60])
+def test_a_solution_sends_short_numbers_and_keeps_its_digits(spark, scale):
+    graph, expected = both_graphs(spark)
+    with watching(packed.PackedLinks, "forwards") as long_steps:
+        solution = pagerank.solve(graph, 0.5, tolerance=1e-12, start=F.lit(scale)).checked()
+    assert solution.iterations == 12 * long_steps.call_count
+    history = expected.rank_history(60, 0.5, recycle=True)
+    assert_same_rows(solution.ranks.select("id", "rank"), expected.rows(history[-1]), rel=1e-12)
