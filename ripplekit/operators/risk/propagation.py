@@ -92,9 +92,8 @@ class Outcome:
         """
 
         def rounds(channel: str, name: str) -> Column:
-            words = F.array(*(column for column in self.state.columns if column.startswith(f"{channel}_{name}_")))
-            numbers = F.sequence(F.lit(0), "round_no")
-            return F.filter(numbers, lambda n: F.getbit(words[(n / _WORD).cast("int")], n % _WORD) == 1)
+            words = [F.col(column) for column in self.state.columns if column.startswith(f"{channel}_{name}_")]
+            return _members(words, F.col("round_no"))
 
         def send(sent: Column, received: Column) -> Column:
             return F.struct(
@@ -341,6 +340,16 @@ def _bit_in_word(member: Column, word: int) -> Column:
     return F.when(member.between(word * _WORD, (word + 1) * _WORD - 1), bit).otherwise(0)
 
 
+def _members(words: Sequence[Column], greatest: Column) -> Column:
+    """The members of a set, in rising order. Most sets have one at most, which is found without trying every bit."""
+    size = sum(map(F.bit_count, words))
+    places = (F.rint(F.log2(F.abs(word.cast("double")))) + number * _WORD for number, word in enumerate(words))
+    every = F.filter(
+        F.sequence(F.lit(0), greatest), lambda n: F.getbit(F.array(*words)[(n / _WORD).cast("int")], n % _WORD) == 1
+    )
+    return F.when(size == 0, F.array()).when(size == 1, F.array(F.coalesce(*places).cast("int"))).otherwise(every)
+
+
 def _select_list(kept: Sequence[str], computed: Mapping[str, Column]) -> list[Column]:
     unchanged = [F.col(name) for name in kept if name not in computed]
     return unchanged + [column.alias(name) for name, column in computed.items()]

@@ -32,7 +32,7 @@ from ripplekit.plans.risk.stores import (
     stored_history,
     stored_routes,
 )
-from ripplekit.session import map_concurrently
+from ripplekit.session import hashing_small_partitions, map_concurrently
 from ripplekit.sources.collections import Collection
 from ripplekit.sources.workspace import Workspace
 
@@ -233,7 +233,7 @@ def _rescore(workspace: Workspace, reset: bool, rules: Rules, rounds_per_save: i
     whole_tables = {"touched_users": touched.withColumnRenamed("is_label", "is_new_label")}
     if reset:
         whole_tables["unknown_edge_ends"] = unknown_ends(users, devices, *workspace.tables(*EDGE_TABLES))
-    with workspace.new_version() as version:
+    with hashing_small_partitions(workspace.spark), workspace.new_version() as version:
         if reset or not all(map(workspace.is_stored, STATE_TABLES)):
             whole_tables |= {"wallet_users": outcome.users(), "devices": outcome.devices()}
         else:

@@ -11,14 +11,20 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ripplekit.session import sql_settings
 
 
 def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
-    """Write one file per bucket, sorted by the keys, to a new folder."""
+    """Write one file per bucket, sorted by the keys, to a new folder.
+
+    Spark's writer sorts by bucket first, and hashes the keys anew for every comparison. So it is given rows that are
+    in order already, which take one comparison each. Observing them keeps the optimizer from dropping that order.
+    """
+    in_order = rows.repartition(n_buckets, *keys).sortWithinPartitions(*keys)
     with _passing_table(rows.sparkSession, n_buckets) as table:
-        writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+        writer = in_order.observe(table, F.count("*")).write.bucketBy(n_buckets, *keys).sortBy(*keys)
         writer.saveAsTable(table, "parquet", path=path)
 
 

@@ -2,8 +2,11 @@
 
 from unittest import mock
 
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from ripplekit.operators.lineage import Loop
-from ripplekit.operators.risk import attribution, feed
+from ripplekit.operators.risk import attribution, feed, propagation
 from ripplekit.operators.risk.edges import TRANSFERS
 from ripplekit.operators.risk.labels import current_labels
 from ripplekit.operators.risk.propagation import propagate
@@ -11,6 +14,8 @@ from ripplekit.operators.risk.rules import Rules
 from ripplekit.operators.risk.scoring import all_scores
 from ripplekit.plans.risk import runs, stores
 from ripplekit.session import sql_settings
+from ripplekit.sources.buckets import read_buckets, write_buckets
+from ripplekit.sources.versions import Version
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
 from tests.odd_rows import entry
@@ -77,3 +82,36 @@ def test_a_stopped_full_run_finds_its_resting_nodes_again(spark, tmp_path, outpu
         scores = runs.risk_full_run(spark, tables.path, output, max_rounds=5)
     assert saves.call_count == 2 and saves.call_args.args[0].state(None).count() == 3
     assert_same_rows(scores, wallet.full_run(tables, max_rounds=5).all_scores())
+
+
+def test_rows_reach_the_bucket_writer_in_order(spark, output):
+    rows = spark.range(50).selectExpr("CAST(id * 37 % 50 AS STRING) src")
+    with watching(DataFrameWriter, "saveAsTable") as writes:
+        write_buckets(rows, output, ["src"], 3)
+    buckets = writes.call_args.args[0]._df.rdd.glom().collect()
+    assert len(buckets) == 3 and all(bucket == sorted(bucket) for bucket in buckets)
+    assert_same_rows(read_buckets(spark, output, "src STRING", ["src"], 3), rows)
+
+
+def test_unknown_ends_are_found_without_sorting_all_edges(spark, tmp_path, as_if_large):
+    plans, replace = [], Version.replace
+
+    def note_the_plan_and_write(version, name, rows):
+        if name == "unknown_edge_ends":
+            assert not rows.collect()
+            plans.append(rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return replace(version, name, rows)
+
+    with mock.patch.object(Version, "replace", note_the_plan_and_write):
+        runs.risk_full_run(spark, chain(tmp_path).path, max_rounds=1)
+    [plan] = plans
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sets_of_rounds_are_read_back_across_words(spark):
+    sets = [[], *([n] for n in range(128)), [0, 63], [5, 64], [1, 2, 127]]
+    words = [F.sum(propagation._bit_in_word(F.col("member"), word)).alias(f"word_{word}") for word in range(2)]
+    rows = spark.createDataFrame([(members,) for members in sets], "members ARRAY<INT>")
+    bits = rows.withColumn("member", F.explode_outer("members")).groupBy("members").agg(*words)
+    found = bits.select("members", propagation._members([bits.word_0, bits.word_1], F.lit(127))).collect()
+    assert len(found) == len(sets) and all(members == read for members, read in found)
