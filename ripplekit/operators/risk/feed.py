compact_transfer_edges: count edges without an extra row for each

Symptom: Compacting shuffled, saved and reread a placeholder row for every edge, on top of its transactions.
Evidence: 1,000,000 edges with 2,283,070 entries were exploded into 3,283,070 rows, because a null was put in front of every list to count its edge.
Fix: Count an edge at its first entry, with an outer explode, so that only null and empty lists take a row of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 633 s, shuffle 4.82 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.83 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 3226 -> 2494 s, shuffle 30.49 -> 18.92 GB, spill 7.17 -> 0.00 GB, read 20.75 -> 11.23 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 668 -> 483 s, shuffle 4.63 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.77 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -93,18 +93,10 @@ def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind) -> Rewrite:
 def compact(edges: DataFrame, kind: EdgeKind) -> Rewrite:
     """Fold the edges of each pair into its first one, without null entries and with equal entries once.
 
-    Repeats are removed entry by entry, across all tasks, before a pair's list is put together. A null entry is put
-    in front of every list to stand for its edge, so empty edges take part too. It is an error if a pair's distinct
-    entries are more than one row can hold, some 30 million.
+    Repeats are removed entry by entry, across all tasks, before a pair's list is put together. It is an error if a
+    pair's distinct entries are more than one row can hold, some 30 million.
     """
-    with_head = F.concat(F.array(F.lit(None)), F.coalesce("entries", F.array()))
-    listed = _in_feed_terms(edges, kind).select("edge_id", *_PAIR, F.posexplode(with_head).alias("position", "entry"))
-    is_head, is_kept = F.col("position") == 0, F.col("is_kept")
-    distinct = materialize(
-        listed.select("*", "entry.*", F.isnotnull("entry").alias("is_kept"))
-        .groupBy(*_PAIR, "is_kept", *_ENTRY)
-        .agg(F.min("edge_id").alias("edge_id"), F.count_if(is_head).alias("n_heads"), F.count_if(~is_head).alias("n"))
-    )
+    distinct, is_kept = materialize(_distinct_entries(_in_feed_terms(edges, kind))), F.col("is_kept")
     pairs = distinct.groupBy(F.col("user_id").alias(kind.payer), F.col("target_id").alias(kind.target)).agg(
         F.min("edge_id").alias("edge_id"),
         F.sum("n_heads").alias("n_edges"),
@@ -120,6 +112,23 @@ def compact(edges: DataFrame, kind: EdgeKind) -> Rewrite:
     return Rewrite(_in_table_terms(lists.select("edge_id", *_PAIR, "entries"), kind), report)
 
 
+def _distinct_entries(edges: DataFrame) -> DataFrame:
+    """Each pair's entries once, with their least ``edge_id``, their number ``n`` and the ``n_heads`` lists they begin.
+
+    A pair's null entries and empty edges share one row, for which ``is_kept`` is false.
+    """
+    listed = edges.select("edge_id", *_PAIR, F.posexplode_outer("entries").alias("position", "entry"))
+    return (
+        listed.select("*", "entry.*", F.isnotnull("entry").alias("is_kept"))
+        .groupBy(*_PAIR, "is_kept", *_ENTRY)
+        .agg(
+            F.min("edge_id").alias("edge_id"),
+            F.count_if(or_zero("position") == 0).alias("n_heads"),
+            F.count("position").alias("n"),
+        )
+    )
+
+
 def _append(edges: DataFrame, new_entries: DataFrame, first_edges: DataFrame) -> DataFrame:
     """All edges, with each pair's new entries on its first edge or, without one, on a new edge."""
     lists = materialize(new_entries.groupBy(*_PAIR).agg(_as_list(F.lit(True))).join(first_edges, _PAIR))

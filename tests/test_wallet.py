@@ -1,6 +1,7 @@
 """The shape of the wallet graph, the estimates on it, and the upkeep of its edge tables."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -12,7 +13,7 @@ from ripplekit.plans.wallet import structure, upkeep
 from ripplekit.sources.schemas import ENTRY_LIST, SCHEMAS
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
-from tests.support import after, assert_same_rows, dicts
+from tests.support import Tables, after, assert_same_rows, dicts
 
 
 def ties(tables, users):
@@ -153,6 +154,45 @@ def test_compacting_leaves_one_edge_per_pair_and_nothing_more_to_remove(spark, o
     assert upkeep.compact_transfer_edges(spark, odd.path, output).where("n_after < n_before OR n_edges > 1").isEmpty()
 
 
+def test_compacting_counts_null_ends_repeated_ids_and_empty_lists(spark, tmp_path, output):
+    # Deliberately dirty edges, made up for this test.
+    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    first, second, blank = ("y", 1.0, early), ("x", 2.0, late), (None, None, None)
+    transfers = [
+        (2, "a", "b", [second, first, second]),
+        (2, "a", "b", [second, first, second]),
+        (3, "a", "b", [None, blank, blank]),
+        (1, "a", "b", []),
+        (4, "b", "a", None),
+        (5, "b", "a", []),
+        (6, "b", "a", [None, None]),
+        (7, None, "b", [first]),
+        (8, None, "b", [first]),
+        (None, None, None, [blank]),
+    ]
+    tables = Tables.write(tmp_path / "input", transfers=transfers)
+    expected = [
+        ("a", "b", 1, 4, 9, 3, 3.0, early, late),
+        ("b", "a", 4, 3, 2, 0, None, None, None),
+        (None, "b", 7, 2, 2, 1, 1.0, early, early),
+        (None, None, None, 1, 1, 1, None, None, None),
+    ]
+    assert_same_rows(upkeep.compact_transfer_edges(spark, tables.path, output), expected)
+    stored = Workspace(spark, tables.path, output).table("transfers").collect()
+    assert sorted(stored, key=lambda edge: edge.edge_id or 0) == [
+        (None, None, None, [blank]),
+        (1, "a", "b", [blank, first, second]),
+        (4, "b", "a", []),
+        (7, None, "b", [first]),
+    ]
+
+
+def test_only_an_edge_without_entries_takes_a_row_of_its_own(spark):
+    rows = [(1, "a", "b", [("x", 1.0, None), ("y", 2.0, None)]), (2, "a", "c", [("z", 3.0, None)]), (3, "a", "d", [])]
+    edges = spark.createDataFrame(rows, SCHEMAS["transfers"])
+    assert feed._distinct_entries(feed._in_feed_terms(edges, TRANSFERS)).count() == 4
+
+
 def test_a_pair_with_over_a_million_entries_stays_one_edge(spark):
     entries = "transform(sequence(id * 1000, id * 1000 + 1000), n -> struct(string(n), 1D, NULL))"
     transfers = spark.range(1001).selectExpr("id", "'a'", "'b'", f"CAST({entries} AS {ENTRY_LIST})")
