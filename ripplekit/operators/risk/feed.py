compact_transfer_edges: group each pair once for edges and report

Symptom: Compacting saved every distinct entry, then scanned and shuffled that table twice, for the report and for the edges.
Evidence: For 1,000,000 edges, the two scans of its 2,288,830 rows made up 70% of the 6,550,841 rows read.
Fix: Group once, save one row per pair, and read the edges and the report from those lists. A narrow pass over ends and ids still refuses a pair too large for a row before any list is built.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 633 s, shuffle 4.82 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.83 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 3226 -> 2494 s, shuffle 30.49 -> 18.92 GB, spill 7.17 -> 0.00 GB, read 20.75 -> 11.23 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 668 -> 483 s, shuffle 4.63 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.77 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -73,11 +73,10 @@ def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind) -> Rewrite:
         F.count_if("is_held").alias("n_skipped"),
         F.sum(F.when(is_new, _entry_bytes(F.col("tx_id")))).alias("bytes_added"),
     )
-    list_bytes = F.aggregate("tx_ids", F.lit(0).cast("long"), lambda total, tx_id: total + _entry_bytes(tx_id))
     existing = concerned.groupBy(*_PAIR).agg(
         F.min("edge_id").alias("edge_id"),
         F.sum(F.array_size("tx_ids")).alias("n_before"),
-        F.min_by(list_bytes, "edge_id").alias("bytes_before"),
+        F.min_by(_list_bytes("tx_ids"), "edge_id").alias("bytes_before"),
     )
     pairs = _if_lists_fit(arrived.join(existing, _PAIR, "left"), F.col("bytes_added") + or_zero("bytes_before"))
 
@@ -93,23 +92,45 @@ def merge(feed: DataFrame, edges: DataFrame, kind: EdgeKind) -> Rewrite:
 def compact(edges: DataFrame, kind: EdgeKind) -> Rewrite:
     """Fold the edges of each pair into its first one, without null entries and with equal entries once.
 
-    Repeats are removed entry by entry, across all tasks, before a pair's list is put together. It is an error if a
-    pair's distinct entries are more than one row can hold, some 30 million.
+    Repeats are removed entry by entry, across all tasks, before a pair's list is put together. The edges and the
+    report are both read from those lists. It is an error if a pair's distinct entries are more than one row can hold,
+    some 30 million. That is found out first, as putting such a list together would exhaust an executor.
     """
-    distinct, is_kept = materialize(_distinct_entries(_in_feed_terms(edges, kind))), F.col("is_kept")
-    pairs = distinct.groupBy(F.col("user_id").alias(kind.payer), F.col("target_id").alias(kind.target)).agg(
-        F.min("edge_id").alias("edge_id"),
-        F.sum("n_heads").alias("n_edges"),
-        F.sum("n").alias("n_before"),
-        F.count_if(is_kept).alias("n_after"),
-        F.sum("amount").alias("total_amount"),
-        F.min("tx_at").alias("first_at"),
-        F.max("tx_at").alias("last_at"),
-        F.sum(F.when(is_kept, _entry_bytes(F.col("tx_id")))).alias("n_bytes"),
+    edges = _in_feed_terms(edges, kind)
+    _refuse_oversized_pairs(edges)
+    by_pair = _distinct_entries(edges).groupBy(*_PAIR)
+    counts = F.sum("n_heads").alias("n_edges"), F.sum("n").alias("n_before")
+    pairs = materialize(by_pair.agg(F.min("edge_id").alias("edge_id"), *counts, _as_list(F.col("is_kept"))))
+    report = pairs.select(
+        F.col("user_id").alias(kind.payer),
+        F.col("target_id").alias(kind.target),
+        "edge_id",
+        "n_edges",
+        "n_before",
+        F.array_size("entries.amount").cast("long").alias("n_after"),
+        _list_sum("entries.amount").alias("total_amount"),
+        F.array_min("entries.tx_at").alias("first_at"),
+        F.array_max("entries.tx_at").alias("last_at"),
     )
-    report = _if_lists_fit(pairs, F.col("n_bytes")).drop("n_bytes")
-    lists = distinct.groupBy(*_PAIR).agg(F.min("edge_id").alias("edge_id"), _as_list(is_kept))
-    return Rewrite(_in_table_terms(lists.select("edge_id", *_PAIR, "entries"), kind), report)
+    return Rewrite(_in_table_terms(pairs.select("edge_id", *_PAIR, "entries"), kind), report)
+
+
+def _refuse_oversized_pairs(edges: DataFrame) -> None:
+    """Refuse to go on if the distinct entries of a pair are too large for a row.
+
+    What fits with its repeats fits without them, and one sum over the ids of each edge tells that. Only the other
+    pairs, at most one for every 2 GB of entries, are measured again entry by entry.
+    """
+    n_bytes = F.col("n_bytes")
+    listed = edges.select(*_PAIR, F.col("entries.tx_id").alias("tx_ids"))
+    large = listed.groupBy(*_PAIR).agg(F.sum(_list_bytes("tx_ids")).alias("n_bytes")).where(n_bytes > MAX_ROW_BYTES)
+    try:
+        _if_lists_fit(large, n_bytes)
+    except OverflowError:
+        pair = F.struct(*_PAIR)  # Unlike its fields, a struct also matches where an end is null.
+        doubtful = edges.join(F.broadcast(large.select(pair.alias("pair"))), pair == F.col("pair"), "left_semi")
+        kept = _distinct_entries(doubtful).where("is_kept")
+        _if_lists_fit(kept.groupBy(*_PAIR).agg(F.sum(_entry_bytes(F.col("tx_id"))).alias("n_bytes")), n_bytes)
 
 
 def _distinct_entries(edges: DataFrame) -> DataFrame:
@@ -142,6 +163,15 @@ def _entry_bytes(tx_id: Column) -> Column:
     return or_zero(F.octet_length(tx_id)) + _ENTRY_BYTES
 
 
+def _list_bytes(tx_ids: str) -> Column:
+    return F.aggregate(tx_ids, F.lit(0).cast("long"), lambda total, tx_id: total + _entry_bytes(tx_id))
+
+
+def _list_sum(amounts: str) -> Column:
+    """The sum of a list's non-null numbers, or null if it has none."""
+    return F.aggregate(amounts, F.lit(None).cast("double"), lambda total, term: F.coalesce(total + term, total, term))
+
+
 def _if_lists_fit(pairs: DataFrame, list_bytes: Column) -> DataFrame:
     """Compute a table of pairs, and refuse to go on if one of them would get a list too large for a row."""
     too_large = F.when(list_bytes > MAX_ROW_BYTES, F.concat_ws(" to ", *pairs.columns[:2]))

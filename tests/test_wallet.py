@@ -13,7 +13,7 @@ from ripplekit.plans.wallet import structure, upkeep
 from ripplekit.sources.schemas import ENTRY_LIST, SCHEMAS
 from ripplekit.sources.workspace import Workspace
 from tests.brute_force import wallet
-from tests.support import Tables, after, assert_same_rows, dicts
+from tests.support import Tables, after, assert_same_rows, dicts, watching
 
 
 def ties(tables, users):
@@ -193,6 +193,14 @@ def test_only_an_edge_without_entries_takes_a_row_of_its_own(spark):
     assert feed._distinct_entries(feed._in_feed_terms(edges, TRANSFERS)).count() == 4
 
 
+def test_compacted_edges_and_their_report_come_from_one_saved_row_per_pair(spark, odd):
+    with watching(feed, "materialize") as saves:
+        compacted = feed.compact(Workspace(spark, odd.path).table("transfers"), TRANSFERS)
+    assert sum(call.args[0].count() for call in saves.call_args_list) == len(distinct_entries(odd))
+    for result in (compacted.edges, compacted.report):
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_pair_with_over_a_million_entries_stays_one_edge(spark):
     entries = "transform(sequence(id * 1000, id * 1000 + 1000), n -> struct(string(n), 1D, NULL))"
     transfers = spark.range(1001).selectExpr("id", "'a'", "'b'", f"CAST({entries} AS {ENTRY_LIST})")
@@ -210,6 +218,19 @@ def test_a_list_that_no_row_can_hold_is_an_error(spark, odd, output, monkeypatch
     assert not Workspace(spark, odd.path, output).is_stored("transfers")
 
 
+@pytest.mark.parametrize("src", ["a", None])
+def test_only_distinct_entries_count_against_a_row_and_before_lists_are_built(spark, monkeypatch, src):
+    entries = [("x", 1.0, None), None, ("x", 2.0, None)] * 3
+    transfers = spark.createDataFrame([(1, src, "b", entries), (2, src, "b", entries)], SCHEMAS["transfers"])
+    two_entries = 2 * (feed._ENTRY_BYTES + len("x"))
+    monkeypatch.setattr(feed, "MAX_ROW_BYTES", two_entries)
+    assert feed.compact(transfers, TRANSFERS).report.select("n_before", "n_after").collect() == [(18, 2)]
+    monkeypatch.setattr(feed, "MAX_ROW_BYTES", two_entries - 1)
+    with watching(feed, "_as_list") as lists, pytest.raises(OverflowError, match="one edge"):
+        feed.compact(transfers, TRANSFERS)
+    lists.assert_not_called()
+
+
 def test_other_collection_formats_work_too(spark, odd):
     loaded = upkeep.collection_save_and_load(spark, odd.path, file_format="parquet")
     assert_same_rows(loaded, [row.values() for row in odd["post_mortem"]])
